@@ -6,22 +6,33 @@ from functools import wraps
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+class _UdfCache(dict):
+    """UDFs by the context that they are tied to. It stays behind when a kernel is shipped to executors."""
+
+    def __reduce__(self) -> tuple:
+        return dict, ()
+
+
 def vectorized(returns: DataType) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
     """Turn a function of Arrow arrays into one of Columns or SQL text. Keywords pass through as constants."""
 
     def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
+        udfs = _UdfCache()
+
         @wraps(function, assigned=("__name__", "__doc__"))
         def call(*columns: Column | str, **constants: object) -> Column:
             def on_batch(*arrays: pa.Array) -> pa.Array:
                 return function(*arrays, **constants)
 
             on_batch.__name__ = function.__name__
-            return F.arrow_udf(on_batch, returns)(*(F.expr(column) if isinstance(column, str) else column for column in columns))
+            udf = udfs.setdefault((SparkContext.getOrCreate(), *constants.items()), F.arrow_udf(on_batch, returns))
+            return udf(*(F.expr(column) if isinstance(column, str) else column for column in columns))
 
         return call
 

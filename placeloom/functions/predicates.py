@@ -114,8 +114,9 @@ def tile_covers(outer_tile: pa.Array, inner_tile: pa.Array) -> pa.Array:
     """
     outer, inner = _Tiles(outer_tile), _Tiles(inner_tile)
     covered = np.ones(len(outer_tile), dtype=bool)
+    has_border = _occurs(outer.edges.row, len(outer_tile))
     for legs, cutter in ((inner.edges, outer), (outer.edges, inner)):
-        legs = legs.take(legs.start != legs.end)
+        legs = legs.take(has_border[legs.row] & (legs.start != legs.end))
         points, leg = cutter.probes(legs)
         step = (legs.end - legs.start)[leg]
         aside = 1j * step * (_SIDESTEP / norm(step))

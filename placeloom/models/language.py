@@ -91,3 +91,8 @@ class LanguageDetector:
             "round(1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - best)), 9) AS confidence",
         )
         return lookup(rows, answers, [text]).selectExpr(*rows.columns, "detected", "confidence")
+
+
+def load_or_train(path: str, articles: DataFrame) -> LanguageDetector:
+    """The detector saved at `path`, or else a new one from all article titles."""
+    return LanguageDetector.load(articles.sparkSession, path) or LanguageDetector.train(examples_from(articles), path)

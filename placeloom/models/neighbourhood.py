@@ -66,8 +66,20 @@ def fit(nodes: DataFrame, encoder: NameEncoder) -> np.ndarray:
     partial = nodes.select("context", "name").mapInArrow(partial_moments, "row BIGINT, sums ARRAY<DOUBLE>")
     # One row per dimension, however many nodes there are.
     moments = np.array([row.sums for row in sorted(_add_up(partial, "row").collect())])
-    size = len(moments)
-    return np.linalg.solve(moments[:, :size] + RIDGE * np.eye(size), moments[:, size:]) if size else moments
+    return _solve_ridge(moments) if len(moments) else moments
+
+
+def _solve_ridge(moments: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination on [X'X | X'Y], which needs no pivoting once the ridge is added.
+
+    `numpy.linalg.solve` can deadlock in a process that has forked, as PySpark's does at start-up.
+    """
+    system = moments + RIDGE * np.eye(*moments.shape)
+    for pivot in range(len(system)):
+        unit_row = system[pivot] / system[pivot, pivot]
+        system -= np.outer(system[:, pivot], unit_row)
+        system[pivot] = unit_row
+    return system[:, len(system) :]
 
 
 def prediction_errors(nodes: DataFrame, encoder: NameEncoder, correction: np.ndarray) -> DataFrame:

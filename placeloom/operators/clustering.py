@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from placeloom.functions import grid, planar
+from placeloom.functions import planar
 from placeloom.functions.arrays import nest, run_starts, sizes, unnest, vectorized
+from placeloom.functions.grid import CELL, visits
 from placeloom.functions.segments import Segments, as_lines, distance, gaps, in_chunks
 from placeloom.functions.sql import literal, record
 from placeloom.functions.surface import hatched
-from placeloom.operators import graph
+from placeloom.operators.graph import connected_components, relabel, unite
 from placeloom.operators.proximity import box_around, with_box_cells
 from placeloom.operators.relational import Names, compute_once, listed, lookup, summarize, union_all
 from placeloom.schemas import LINE, LONG
@@ -41,26 +42,26 @@ def with_clusters(
     equal, null being equal to null, and they come within `gap` of each other. Ids are unique among
     equal keys. `shapes` is read more than once and should be materialized.
     """
-    grouped = shapes.selectExpr("*", f"struct({listed(keys)}) AS _group")
-    heavy = _heavy_groups(shapes, keys, planar.vertices("way") if areas else "way", gap, task_vertices)
-    if heavy.isEmpty():
+    hashed = shapes.selectExpr("*", f"xxhash64({listed(keys)}) AS _hash")
+    heavy = _heavy_hashes(hashed, planar.vertices("way") if areas else "way", gap, task_vertices)
+    if heavy.count() == 0:
         return _cluster_in_tasks(shapes, keys, shape_id, gap, areas)
-    heavy = materialize(heavy)
-    light_shapes, heavy_shapes = (lookup(grouped, heavy, _GROUP, how) for how in ("left_anti", "left_semi"))
+    heavy = stage_table(heavy, "heavy-groups")
+    light_shapes = hashed.join(heavy, "_hash", "left_anti").drop("_hash")
+    heavy_shapes = hashed.join(heavy, "_hash", "left_semi").selectExpr(*shapes.columns, f"struct({listed(keys)}) AS _group")
     segments = heavy_shapes.select("_group", F.col(shape_id).alias("node"), F.explode(_outlines("way", gap=gap, areas=areas)).alias("segment"))
     labels = _components_by_bundles(segments, gap, task_links=10 * task_vertices)
-    labelled = graph.relabel(heavy_shapes.selectExpr("*", f"{shape_id} AS cluster_id"), labels, _GROUP, "cluster_id")
-    return _cluster_in_tasks(light_shapes.drop("_group"), keys, shape_id, gap, areas).unionByName(labelled.drop("_group"))
+    labelled = relabel(heavy_shapes.selectExpr("*", f"{shape_id} AS cluster_id"), labels, _GROUP, "cluster_id")
+    return _cluster_in_tasks(light_shapes, keys, shape_id, gap, areas).unionByName(labelled.drop("_group"))
 
 
-def _heavy_groups(shapes: DataFrame, keys: Names, vertices: str, gap: float, task_vertices: int) -> DataFrame:
-    """The groups with too many vertices or, judged by where each shape starts, too many near pairs."""
-    cells = (f"floor({vertices}[0].{axis} / {literal(_CELL_PER_GAP * gap)}) AS cell_{axis}" for axis in "xy")
-    per_cell = summarize(
-        shapes.selectExpr(*keys, *cells, f"size({vertices}) AS n"), [*keys, *grid.CELL], n="sum(n)", pairs="(pow(sum(n), 2) - sum(pow(n, 2))) / 2"
-    )
-    per_group = summarize(per_cell, keys, too_much=f"sum(n) > {task_vertices} OR sum(pairs) > {TASK_PAIRS}")
-    return per_group.where("too_much").selectExpr(f"struct({listed(keys)}) AS _group")
+def _heavy_hashes(hashed: DataFrame, vertices: str, gap: float, task_vertices: int) -> DataFrame:
+    """The key hashes with too many vertices or, judged by where each shape starts, too many near pairs."""
+    cells = (f"floor(corners[0].{axis} / {literal(_CELL_PER_GAP * gap)}) AS cell_{axis}" for axis in "xy")
+    sized = hashed.selectExpr("_hash", f"{vertices} AS corners").selectExpr("_hash", *cells, "size(corners) AS n")
+    per_cell = summarize(sized, ["_hash", *CELL], n="sum(n)", pairs="(pow(sum(n), 2) - sum(pow(n, 2))) / 2")
+    per_group = summarize(per_cell, ["_hash"], too_much=f"sum(n) > {task_vertices} OR sum(pairs) > {TASK_PAIRS}")
+    return per_group.where("too_much").select("_hash")
 
 
 def _outline(geometry: pa.Array, gap: float, areas: bool) -> Segments:
@@ -77,7 +78,7 @@ def _outlines(geometry: pa.Array, gap: float, areas: bool) -> pa.Array:
 def _label_groups(id_lists: pa.Array, shape_lists: pa.Array, gap: float, areas: bool) -> pa.Array:
     """Each shape's cluster id. Only segments near one cell, of shapes not yet joined, are compared."""
     shapes, group = unnest(shape_lists)
-    legs, cell_x, cell_y = grid.visits(_outline(shapes, gap, areas), np.full(len(shapes), _CELL_PER_GAP * gap), gap / 2)
+    legs, cell_x, cell_y = visits(_outline(shapes, gap, areas), np.full(len(shapes), _CELL_PER_GAP * gap), gap / 2)
     order = np.lexsort((legs.row, cell_y, cell_x, group[legs.row]))
     legs, cell = legs.take(order), np.cumsum(run_starts(group[legs.row[order]], cell_x[order], cell_y[order]))
     visitor = np.cumsum(run_starts(cell, legs.row))
@@ -86,7 +87,7 @@ def _label_groups(id_lists: pa.Array, shape_lists: pa.Array, gap: float, areas:
         apart = root[legs.row[a]] != root[legs.row[b]]
         a, b = legs.take(a[apart]), legs.take(b[apart])
         linked = gaps(a.start, a.end, b.start, b.end) <= gap
-        root = graph.unite(root, a.row[linked], b.row[linked])
+        root = unite(root, a.row[linked], b.row[linked])
     smallest = np.full(len(shapes), np.iinfo(np.int64).max)
     np.minimum.at(smallest, root, id_lists.flatten().to_numpy())
     return nest(smallest[root], sizes(shape_lists))
@@ -138,7 +139,7 @@ def _neighbouring(bundles: DataFrame) -> DataFrame:
     homes = _as_end(bundles, "a").selectExpr("*", *(f"floor(bundle_a.{axis}1 / {literal(_BLOCK)}) AS cell_{axis}" for axis in "xy"))
     visitors = with_box_cells(_as_end(bundles, "b"), box_around("bundle_b.x1", "bundle_b.y1", reach), _BLOCK)
     in_reach = " AND ".join(f"abs(bundle_a.{axis}1 - bundle_b.{axis}1) <= {reach}" for axis in "xy")
-    return homes.join(visitors, [*grid.CELL, *_GROUP]).where(f"a < b AND {in_reach}")
+    return homes.join(visitors, [*CELL, *_GROUP]).where(f"a < b AND {in_reach}")
 
 
 def _components_by_bundles(segments: DataFrame, gap: float, task_links: int) -> DataFrame:
@@ -161,11 +162,11 @@ def _components_by_bundles(segments: DataFrame, gap: float, task_links: int) ->
     judged = judge(_neighbouring(_bundles(snippets, 0)), 0)
     to_part = snippets.where("node != part").selectExpr("_group", "part AS a", "node AS b")
     sure = materialize(to_part.unionByName(judged.where("linked").select(*link)).distinct())
-    labels = materialize(graph.connected_components(sure, _GROUP, task_links))
+    labels = materialize(connected_components(sure, _GROUP, task_links))
 
     undecided = judged.where("NOT linked").selectExpr("*", "a AS whole_a", "b AS whole_b")
     for end in ("whole_a", "whole_b"):
-        undecided = graph.relabel(undecided, labels, _GROUP, end)
+        undecided = relabel(undecided, labels, _GROUP, end)
     undecided = materialize(undecided.where("whole_a != whole_b"))
     late_links = []
     while not undecided.isEmpty():
@@ -179,4 +180,4 @@ def _components_by_bundles(segments: DataFrame, gap: float, task_links: int) ->
     if not late_links:
         return labels
     known = labels.where("node != component").selectExpr("_group", "component AS a", "node AS b")
-    return graph.connected_components(materialize(union_all([known, *late_links])), _GROUP, task_links)
+    return connected_components(materialize(union_all([known, *late_links])), _GROUP, task_links)

@@ -17,7 +17,10 @@ from placeloom.storage.scratch import materialize
 
 FINEST_CELL = 512.0
 GRID_RATIO = 8
+# An index that is measured to be smaller than this is broadcast; a larger one is shuffled.
+MAX_BROADCAST_BYTES = 16 << 20
 
+_BYTES_PER_TILE = 256
 _TILE_KEY = [*grid.CELL, "cell_size", "country_code"]
 _INTERNAL = {*grid.CELL, "cell_size", "area_box", "tile", "n_tiles", "way"}
 
@@ -57,6 +60,7 @@ class AreaIndex:
 
     tiles: DataFrame
     grids: dict[float, int]
+    n_bytes: int
 
     @classmethod
     def of(cls, areas: DataFrame, carry: Names, finest: float = FINEST_CELL) -> "AreaIndex":
@@ -66,10 +70,11 @@ class AreaIndex:
         )
         # With twice the other side's slack, whatever lies in an area finds a tile in each of its cells.
         tiles = materialize(_cut(sized, grid.tiles("way", "cell_size", margin=grid.SLACK), "tile"))
-        return cls(tiles, dict(sorted(summarize(tiles, ["cell_size"], most="max(n_tiles)").collect())))
+        grids = summarize(tiles, ["cell_size"], most="max(n_tiles)", n_bytes=f"sum(length(tile.segments) + {_BYTES_PER_TILE})").collect()
+        return cls(tiles, {row.cell_size: row.most for row in sorted(grids)}, sum(row.n_bytes for row in grids))
 
     def labelled(self, labels: DataFrame, on: Names) -> "AreaIndex":
-        """Keep the areas that `labels` has a row for, and carry its columns along."""
+        """Keep the areas that `labels` has its one row for, and carry its columns along."""
         return replace(self, tiles=self.tiles.join(labels, list(on)))
 
     def covering_points(self, points: DataFrame) -> DataFrame:
@@ -108,18 +113,22 @@ class AreaIndex:
         """
         fitting = (f"IF(plane_area <= {literal(most * size**2)}, {literal(size)}, NULL)" for size, most in self.grids.items())
         visits = _on_grids(areas, fitting, f"{planar.bounds(planar.vertices('way'))} AS box").where("cell_size IS NOT NULL")
-        near = _cut(visits, grid.tiles("way", "cell_size"), "part").join(self.tiles, _TILE_KEY).where(planar.box_within("box", "area_box"))
+        near = self._meet(_cut(visits, grid.tiles("way", "cell_size"), "part")).where(planar.box_within("box", "area_box"))
         verdicts = summarize(
             near.withColumn("passes", predicates.tile_covers("tile", "part")), _own_columns(areas, self.tiles),
             covered="count_if(passes) = max(n_parts)",
         )
         return verdicts.where("covered").drop("covered")
 
+    def _meet(self, visits: DataFrame) -> DataFrame:
+        """Spark cannot estimate the size of cut geometry, so the strategy follows the measured one."""
+        return visits.join(self.tiles.hint("broadcast" if self.n_bytes < MAX_BROADCAST_BYTES else "merge"), _TILE_KEY)
+
     def _near_points(self, points: DataFrame) -> DataFrame:
         visits = _on_grids(points, map(literal, self.grids)).selectExpr("*", *(f"floor({axis} / cell_size) AS cell_{axis}" for axis in "xy"))
         in_box = " AND ".join(f"{axis} >= area_box.min_{axis} AND {axis} <= area_box.max_{axis}" for axis in "xy")
-        return visits.join(self.tiles, _TILE_KEY).where(in_box)
+        return self._meet(visits).where(in_box)
 
     def _near_lines(self, lines: DataFrame) -> DataFrame:
         visits = _on_grids(lines, map(literal, self.grids), f"{planar.bounds('way')} AS box")
-        return _cut(visits, grid.pieces("way", "cell_size"), "part").join(self.tiles, _TILE_KEY)
+        return self._meet(_cut(visits, grid.pieces("way", "cell_size"), "part"))

@@ -7,27 +7,30 @@ from placeloom.operators.relational import Names, listed, summarize
 from placeloom.storage.scratch import materialize
 
 
-def with_position(rows: DataFrame, groups: Names, order: Names) -> DataFrame:
+def with_position(rows: DataFrame, groups: Names, order: Names, **wider: Names) -> DataFrame:
     """Add each row's `position` from 1 within its group, and the `group_size`.
 
     `order` holds expressions that sort ascending and leave no ties. Groups are not null and few,
-    such as countries, but may be of any size. The rows are sorted across range partitions and
-    stored; then each partition's rows are shifted by the counts of the partitions before it.
+    such as countries, but may be of any size. Each keyword in `wider` adds another position, one
+    that counts on through all groups that agree in the given leading columns of `groups`.
+
+    The rows are sorted across range partitions and stored; then each partition's rows are shifted
+    by the counts of the partitions before it.
     """
     sort_key = [F.expr(expression) for expression in (*groups, *order)]
     ordered = rows.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
     ordered = materialize(ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"))
-    by_group = f"PARTITION BY {listed(groups)}"
-    shifts = summarize(ordered, [*groups, "_range"], n="count(*)", first_row="min(_row)").selectExpr(
-        *groups,
-        "_range",
-        f"sum(n) OVER ({by_group} ORDER BY _range) - n + 1 - first_row AS _shift",
-        f"sum(n) OVER ({by_group}) AS group_size",
-    )
-    # A group's rows are contiguous, so there are fewer shifts than partitions and groups together.
-    return ordered.join(F.broadcast(shifts), [*groups, "_range"]).selectExpr(
-        *rows.columns, "_row + _shift AS position", "group_size"
-    )
+    scopes, run = {"position": groups, **wider}, [*groups, "_range"]
+
+    def shift(scope: Names) -> str:
+        within = f"PARTITION BY {listed(scope)} " if scope else ""
+        return f"sum(n) OVER ({within}ORDER BY {listed(run)}) - n + 1 - first_row"
+
+    # A group's rows are contiguous, so there are fewer runs than partitions and groups together.
+    shifts = materialize(summarize(ordered, run, n="count(*)", first_row="min(_row)").selectExpr(
+        *run, f"sum(n) OVER (PARTITION BY {listed(groups)}) AS group_size", *(f"{shift(scope)} AS {name}" for name, scope in scopes.items())
+    ))
+    return ordered.join(F.broadcast(shifts), run).selectExpr(*rows.columns, "group_size", *(f"_row + {name} AS {name}" for name in scopes))
 
 
 def flag_top_percent(rows: DataFrame, groups: Names, score: str, tie: str) -> DataFrame:

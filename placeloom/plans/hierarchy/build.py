@@ -1,5 +1,6 @@
 """The address build as a whole: which step feeds which, and the finished tables."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -7,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom import schemas
-from placeloom.functions import projection
-from placeloom.functions.sql import record
 from placeloom.operators.containment import AreaIndex
-from placeloom.operators.relational import conform, lookup, summarize, union_all
-from placeloom.plans.hierarchy import buildings, cities, ids, importance, natural, postcodes, regions, streets
+from placeloom.operators.relational import lookup, union_all
+from placeloom.plans.hierarchy import buildings, cities, ids, importance, natural, objects, postcodes, regions, streets
 from placeloom.plans.hierarchy.tables import AddressTables
 from placeloom.session import run_together
 from placeloom.sources.tables import Layers
-from placeloom.storage.scratch import materialize, stage_table
+from placeloom.storage.scratch import materialize
 
 
 class AddressBuild:
@@ -27,7 +26,6 @@ class AddressBuild:
 
     def __init__(self, layers: Layers, wiki: DataFrame | None = None):
         self.layers, self._wiki = layers, wiki
-        self._spark = layers.areas.sparkSession
 
     @cached_property
     def articles(self) -> DataFrame | None:
@@ -134,76 +132,44 @@ class AddressBuild:
     def merged_features(self) -> DataFrame:
         return natural.merge_pieces(importance.score_features(self.located_features, self.articles))
 
-    def objects(self) -> DataFrame:
-        """All objects in their common columns, still without ids."""
-        self.cities
-        branches = run_together(self._spark, [self._address_objects, self._surrounding_objects])
-        return union_all(branches)
-
     def tables(self, id_offset: int = 0, run_time: datetime | None = None) -> AddressTables:
-        """Build everything, and number each country on from `id_offset`."""
-        objects = self.objects().withColumn("updated_at", F.lit(run_time or datetime.now(UTC)))
-        numbered = ids.number_each_country(objects.where("osm_id IS NOT NULL"), id_offset)
-        finished = stage_table(_resolve_ids(numbered).unionByName(objects.where("osm_id IS NULL")), "objects")
-        ids.require_unique_compact_ids(finished)
-        return AddressTables(finished, ids.registry_of(numbered), ids.aliases_of(finished))
-
-    def _address_objects(self) -> DataFrame:
-        """Streets, buildings and the postcodes derived from them."""
-        houses = materialize(self.buildings)
-
-        def street_objects() -> DataFrame:
-            moved = streets.move_out_of_boroughs(self.described_streets, self.linked_cities)
-            complete = postcodes.with_postcodes(importance.score_streets(moved, self.scored_cities), houses)
-            return materialize(_from_plane(complete, "street", lines="lines"))
-
-        def derived_postcodes() -> DataFrame:
-            outlines = postcodes.derive_outlines(houses, self.postal_areas, self.state_index)
-            geometry = record(
-                points="IF(size(hull) = 1, hull, array())",
-                lines="IF(size(hull) = 3, array(slice(hull, 1, 2)), array())",
-                polygons="IF(size(hull) > 3, array(array(hull)), array())",
-            )
-            return materialize(_as_objects(outlines.withColumnRenamed("postal_code", "postcode"), "postcode", geometry))
-
-        others = run_together(self._spark, [street_objects, derived_postcodes])
-        return union_all([_from_plane(houses, "building", points="points", polygons="polygons"), *others])
-
-    def _surrounding_objects(self) -> DataFrame:
-        """Everything that does not depend on streets."""
-        towns = importance.score_cities(self.linked_cities, self.articles).join(self.city_polygons, cities.POLYGON_KEY)
-        centre = record(points=f"array({record(x='lon', y='lat')})", lines="array()", polygons="array()")
-        identity = (*regions.OBJECT_KEY, "name", "tags", "x", "y", "way")
-        return materialize(union_all([
-            _from_plane(self.countries.select(*identity), "country", polygons="way"),
-            _from_plane(self.states.select(*identity, "country_osm_id"), "state", polygons="way"),
-            _from_plane(towns.withColumnRenamed("postal_code", "postcode"), "city", polygons="way"),
-            _from_plane(self.postal_areas.withColumnRenamed("postal_code", "postcode"), "postcode", polygons="polygons"),
-            _as_objects(self.merged_features, "natural_feature", centre),
-        ]))
-
-
-def _as_objects(rows: DataFrame, object_type: str, geometry: str) -> DataFrame:
-    return conform(rows.selectExpr("*", f"'{object_type}' AS object_type", f"{geometry} AS geometry"), schemas.OBJECTS)
-
-
-def _from_plane(rows: DataFrame, object_type: str, points: str = "", lines: str = "", polygons: str = "") -> DataFrame:
-    """Objects from rows whose position and geometry columns are in the plane."""
-    converted = {
-        "points": projection.points_in_degrees(points) if points else F.array(),
-        "lines": projection.lines_in_degrees(lines) if lines else F.array(),
-        "polygons": projection.polygons_in_degrees(polygons) if polygons else F.array(),
-    }
-    return _as_objects(rows.withColumns(converted).selectExpr("*", *projection.lon_lat()), object_type, "struct(points, lines, polygons)")
-
-
-def _resolve_ids(numbered: DataFrame) -> DataFrame:
-    """Point buildings at their street's compact id, and give a postal area one id in all its states."""
-    street_ids = numbered.where("object_type = 'street'").selectExpr(
-        "country_code", "osm_id AS street_osm_id", "compact_id AS street_id"
-    )
-    houses = lookup(numbered.where("object_type = 'building'").drop("street_id"), street_ids, ["street_osm_id", "country_code"])
-    postal = numbered.where("object_type = 'postcode'")
-    lowest = summarize(postal, regions.OBJECT_KEY, internal_id="min(internal_id)")
-    others = numbered.where("object_type NOT IN ('building', 'postcode')")
-    return union_all([others, houses, postal.drop("internal_id").join(lowest, regions.OBJECT_KEY)])
+        """Build everything, and number each country on from `id_offset`.
+
+        Branches that do not depend on each other run side by side. Ids are drawn on a few narrow
+        columns and joined back, so that geometry is never sorted.
+        """
+        ranking = importance.score_cities(self.linked_cities, self.articles)
+        towns, _ = self._together(lambda: materialize(ranking), lambda: self.streets)
+        houses, ranked_streets, surroundings = self._together(
+            lambda: materialize(self.buildings),
+            lambda: materialize(importance.score_streets(streets.move_out_of_boroughs(self.described_streets, towns), towns)),
+            lambda: materialize(self._surroundings(towns)),
+        )
+        mapped = union_all([
+            surroundings,
+            objects.from_plane(postcodes.with_postcodes(ranked_streets, houses), "street", lines="lines"),
+            objects.from_plane(houses, "building", points="points", polygons="polygons"),
+        ])
+        positions = union_all([
+            surroundings.selectExpr(*objects.POSITION.names), objects.positions(ranked_streets, "street"), objects.positions(houses, "building")
+        ])
+        (drawn, final), outlines = self._together(
+            lambda: ids.draw(positions, id_offset),
+            lambda: materialize(objects.of_outlines(postcodes.derive_outlines(houses, self.postal_areas, self.state_index))),
+        )
+        finished = mapped.drop("internal_id", "compact_id", "street_id").join(final, ids.IDENTITY).unionByName(outlines)
+        stamped = finished.withColumn("updated_at", F.lit(run_time or datetime.now(UTC))).selectExpr(*schemas.OBJECTS.names)
+        return AddressTables(stamped, ids.registry_of(drawn), ids.aliases_of(final))
+
+    def _together(self, *jobs: Callable[[], object]) -> list:
+        return run_together(self.layers.areas.sparkSession, jobs)
+
+    def _surroundings(self, towns: DataFrame) -> DataFrame:
+        """All objects that do not depend on streets."""
+        own = (*regions.OBJECT_KEY, "name", "tags", "x", "y", "way")
+        return objects.of_areas(
+            country=self.countries.selectExpr(*own),
+            state=self.states.selectExpr(*own, "country_osm_id"),
+            city=lookup(towns, self.city_polygons, cities.POLYGON_KEY),
+            postcode=self.postal_areas,
+        ).unionByName(objects.of_features(self.merged_features))

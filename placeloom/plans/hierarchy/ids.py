@@ -11,10 +11,12 @@ from placeloom.functions.sql import case_of, one_of
 from placeloom.operators.numbering import with_position
 from placeloom.operators.relational import Names, conform, lookup, summarize
 from placeloom.schemas import ALIASES, REGISTRY
+from placeloom.storage.scratch import materialize
 
 # The order in which the types draw their internal ids.
 NUMBERING_ORDER = ("street", "building", "city", "state", "country", "natural_feature", "postcode")
 HAS_COMPACT_ID = one_of("object_type", ("street", "building"))
+IDENTITY = ["osm_id", "country_code", "object_type"]
 
 _TYPE_RANK = case_of("object_type", {name: rank for rank, name in enumerate(NUMBERING_ORDER)})
 _TABLE = ["country_code", "object_type"]
@@ -25,33 +27,33 @@ def highest_id(rows: DataFrame) -> int:
     return rows.selectExpr("coalesce(max(internal_id), 0)").first()[0]
 
 
-def _along_curve(objects: DataFrame, ties: Names) -> DataFrame:
-    """Add the `position` within country and type, and how many rows earlier types and countries have."""
-    keyed = objects.selectExpr("*", f"{geohash_number()} AS curve")
-    placed = with_position(keyed, _TABLE, ["curve", *ties]).drop("group_size")
-    # Seven rows per country code at most, so the window and the broadcast are tiny.
-    before = summarize(objects, _TABLE, n="count(*)").selectExpr(
-        *_TABLE,
-        f"sum(n) OVER (PARTITION BY country_code ORDER BY {_TYPE_RANK}) - n AS before_in_country",
-        f"sum(n) OVER (ORDER BY country_code, {_TYPE_RANK}) - n AS before_in_all",
-    )
-    return placed.join(before.hint("broadcast"), _TABLE)
+def _along_curve(objects: DataFrame, ties: Names, **wider: Names) -> DataFrame:
+    keyed = objects.selectExpr("*", f"{geohash_number()} AS curve", f"{_TYPE_RANK} AS type_rank")
+    return with_position(keyed, ["country_code", "type_rank"], ["curve", "osm_id", *ties], **wider)
+
 
+def draw(objects: DataFrame, offset: int) -> tuple[DataFrame, DataFrame]:
+    """Number new objects, each country on from `offset`. Returns all drawn ids, and each object's final ones.
 
-def number_each_country(objects: DataFrame, offset: int) -> DataFrame:
-    """Give new objects their `internal_id` and `compact_id`, each country counting on from `offset`."""
-    return _along_curve(objects, ["osm_id", "state_osm_id"]).selectExpr(
-        "* EXCEPT (internal_id, compact_id)",
-        f"{max(offset, 1)} + before_in_country + position AS internal_id",
+    They differ for a postal area, which draws an id for every state that it is in and goes by the
+    lowest. Among a building's final ids is `street_id`, the compact id of its street.
+    """
+    drawn = _along_curve(objects, ["state_osm_id"], in_country=["country_code"]).selectExpr(
+        *IDENTITY, "street_osm_id", f"{max(offset, 1)} + in_country AS internal_id",
         f"IF({HAS_COMPACT_ID}, {offset} + position, NULL) AS compact_id",
-    ).selectExpr(*objects.columns)
+    )
+    street_ids = drawn.where("object_type = 'street'").selectExpr("country_code", "osm_id AS street_osm_id", "compact_id AS street_id")
+    final = materialize(summarize(
+        lookup(drawn, street_ids, ["street_osm_id", "country_code"]), IDENTITY,
+        internal_id="min(internal_id)", compact_id="min(compact_id)", street_id="min(street_id)",
+    ))
+    require_unique_compact_ids(final)
+    return drawn, final
 
 
 def renumber_internally(objects: DataFrame, offset: int) -> DataFrame:
     """Add a `new_internal_id` from one counter that runs through all countries."""
-    return _along_curve(objects, ["osm_id", "internal_id"]).selectExpr(
-        *objects.columns, f"{max(offset, 1)} + before_in_all + position AS new_internal_id"
-    )
+    return _along_curve(objects, ["internal_id"], overall=[]).selectExpr(*objects.columns, f"{max(offset, 1)} + overall AS new_internal_id")
 
 
 def renumber_compactly(objects: DataFrame, offset: int) -> DataFrame:
@@ -64,7 +66,7 @@ def renumber_compactly(objects: DataFrame, offset: int) -> DataFrame:
         "country_code", f"{offset} + sum(n) OVER (ORDER BY country_code) - n AS start"
     )
     needed = objects.where(HAS_COMPACT_ID).select(*_TABLE, "osm_id", "internal_id", "compact_id", "street_id", "lon", "lat")
-    numbered = _along_curve(needed, ["osm_id", "internal_id"]).join(starts.hint("broadcast"), "country_code").selectExpr(
+    numbered = _along_curve(needed, ["internal_id"]).join(starts.hint("broadcast"), "country_code").selectExpr(
         *_TABLE, "osm_id", f"{geohash_text('curve')} AS geohash", "start + position AS new_id", "compact_id",
         "IF(object_type = 'building', street_id, NULL) AS street_id",
     )

@@ -19,7 +19,7 @@ MIN_BUILDINGS = 5
 def locate_postal_areas(areas: DataFrame, states: AreaIndex) -> DataFrame:
     """One row per mapped postcode boundary and state around its centroid."""
     coded = areas.where("layer = 'postal'").selectExpr(
-        *OBJECT_KEY, f"coalesce(postal_code, {tag('postal_code')}) AS postal_code", "x", "y", "way AS polygons"
+        *OBJECT_KEY, f"coalesce(postal_code, {tag('postal_code')}) AS postal_code", "x", "y", "way"
     ).where("postal_code IS NOT NULL")
     return states.containing_points(coded)
 

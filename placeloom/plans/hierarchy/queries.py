@@ -22,7 +22,7 @@ from placeloom.storage.scratch import materialize, new_folder
 _CITY = ("country_code", "osm_id", "name", "place", "postal_code", "admin_level", "state_osm_id", *lon_lat())
 
 
-def _build(spark: SparkSession, data_dir: str, codes: countries.Codes | None = None) -> AddressBuild:
+def start_build(spark: SparkSession, data_dir: str, codes: countries.Codes | None = None) -> AddressBuild:
     return AddressBuild(Layers.read(spark, data_dir).only(codes), read_optional_table(spark, data_dir, "wiki_articles"))
 
 
@@ -31,7 +31,7 @@ def build_address_tables(
 ) -> DataFrame:
     """Build the whole ranked hierarchy with ids, write its nine tables, and list what was written."""
     store = Store(spark, out_dir or new_folder(spark, "address-tables"))
-    store.write(_build(spark, data_dir, codes).tables(id_offset), codes)
+    store.write(start_build(spark, data_dir, codes).tables(id_offset), codes)
     return overview(countries.only(store.objects(), codes))
 
 
@@ -43,58 +43,58 @@ def build_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's states; all candidates if its outline contains none."""
-    return _build(spark, data_dir).states.selectExpr("country_code", "osm_id", "name", "country_osm_id", "fallback", *lon_lat())
+    return start_build(spark, data_dir).states.selectExpr("country_code", "osm_id", "name", "country_osm_id", "fallback", *lon_lat())
 
 
 def admin_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities made from administrative boundaries that a state covers."""
-    return _build(spark, data_dir).boundary_cities.selectExpr(*_CITY)
+    return start_build(spark, data_dir).boundary_cities.selectExpr(*_CITY)
 
 
 def place_area_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlements that have a polygon but no administrative boundary."""
-    return _build(spark, data_dir).polygon_cities.where("origin = 'area'").selectExpr(*_CITY)
+    return start_build(spark, data_dir).polygon_cities.where("origin = 'area'").selectExpr(*_CITY)
 
 
 def backfill_point_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlements mapped only as a point, with the boundary that each borrows."""
-    return _build(spark, data_dir).point_cities.selectExpr(*_CITY, "polygon_osm_id")
+    return start_build(spark, data_dir).point_cities.selectExpr(*_CITY, "polygon_osm_id")
 
 
 def link_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cities, the smaller ones linked to their county."""
-    return _build(spark, data_dir).linked_cities.selectExpr(
+    return start_build(spark, data_dir).linked_cities.selectExpr(
         "country_code", "osm_id", "origin", "name", "place", "admin_level", "state_osm_id", "county_osm_id"
     )
 
 
 def city_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's score from its population, overridden by encyclopedia importance."""
-    return _build(spark, data_dir).scored_cities.selectExpr(
+    return start_build(spark, data_dir).scored_cities.selectExpr(
         "country_code", "osm_id", "population", "population_score", "importance", "from_wiki"
     )
 
 
 def postal_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapped postcode boundaries, assigned to states."""
-    return _build(spark, data_dir).postal_areas.selectExpr("country_code", "osm_id", "state_osm_id", "postal_code", *lon_lat())
+    return start_build(spark, data_dir).postal_areas.selectExpr("country_code", "osm_id", "state_osm_id", "postal_code", *lon_lat())
 
 
 def synthetic_postcodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive and write postcode outlines for countries with few mapped ones."""
-    build = _build(spark, data_dir)
+    build = start_build(spark, data_dir)
     outlines = postcodes.derive_outlines(build.buildings, build.postal_areas, build.state_index)
     return partitioned.save(outlines, f"{out_dir or new_folder(spark, 'postcodes')}/postcode_outlines").drop("hull")
 
 
 def assign_roads_to_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each street-class road piece with the one city that wholly contains it."""
-    return _build(spark, data_dir).roads.selectExpr("country_code", "osm_id", "name", "city_osm_id", "place_order")
+    return start_build(spark, data_dir).roads.selectExpr("country_code", "osm_id", "name", "city_osm_id", "place_order")
 
 
 def dropped_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named roads that never become a street, and why."""
-    build = _build(spark, data_dir)
+    build = start_build(spark, data_dir)
     return streets.explain_dropped(build.layers.lines, build.city_index)
 
 
@@ -109,78 +109,78 @@ def cluster_road_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streets merged from near road pieces with one name in one city."""
-    return _build(spark, data_dir).described_streets.selectExpr(
+    return start_build(spark, data_dir).described_streets.selectExpr(
         "country_code", "osm_id", "name", "city_osm_id", "osm_ids", "rel_osm_ids", "city_area", *lon_lat()
     )
 
 
 def reassign_borough_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street's final city, and its district if it lies in a borough."""
-    build = _build(spark, data_dir)
+    build = start_build(spark, data_dir)
     moved = streets.move_out_of_boroughs(build.streets, build.linked_cities)
     return moved.selectExpr("country_code", "osm_id", "name", "city_osm_id", "district_osm_id")
 
 
 def street_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street's rank from its city, its state, its road class and its length."""
-    build = _build(spark, data_dir)
+    build = start_build(spark, data_dir)
     scored = importance.score_streets(streets.move_out_of_boroughs(build.streets, build.linked_cities), build.scored_cities)
     return scored.selectExpr("country_code", "osm_id", "base", "class_weight", "length_m", "importance")
 
 
 def street_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each street's postcodes, most frequent first."""
-    build = _build(spark, data_dir)
+    build = start_build(spark, data_dir)
     return postcodes.with_postcodes(build.streets, build.buildings).selectExpr("country_code", "osm_id", "postcodes")
 
 
 def locate_natural_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named peaks, waters, islands and rivers, each in its state and town."""
-    return _build(spark, data_dir).located_features.selectExpr(
+    return start_build(spark, data_dir).located_features.selectExpr(
         "country_code", "osm_id", "source", "name", "kind", "state_osm_id", "city_osm_id", *lon_lat()
     )
 
 
 def score_natural_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural features scored by area, height or kind, overridden by encyclopedia importance."""
-    build = _build(spark, data_dir)
+    build = start_build(spark, data_dir)
     scored = importance.score_features(build.features, build.articles)
     return scored.selectExpr("country_code", "osm_id", "kind", "own_score", "importance")
 
 
 def merge_natural_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of each river, lake or other feature as one scored point per state."""
-    return _build(spark, data_dir).merged_features.selectExpr(
+    return start_build(spark, data_dir).merged_features.selectExpr(
         "country_code", "osm_id", "name", "kind", "state_osm_id", "city_osm_id", "n_members", "importance", "lon", "lat"
     )
 
 
 def match_addresses_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footprints and address points, paired with every near street of the name they give."""
-    return _build(spark, data_dir).name_matches.selectExpr("country_code", "source", "osm_id", "street_osm_id", "distance")
+    return start_build(spark, data_dir).name_matches.selectExpr("country_code", "source", "osm_id", "street_osm_id", "distance")
 
 
 def match_buildings_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footprints, paired with streets through street relations."""
-    build = _build(spark, data_dir)
+    build = start_build(spark, data_dir)
     return buildings.match_by_relation(build.layers.buildings, build.layers.street_members, build.street_relations)
 
 
 def building_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one street of every footprint and address point that any rule matched."""
-    return _build(spark, data_dir).candidates.drop("polygons", "point")
+    return start_build(spark, data_dir).candidates.drop("way")
 
 
 def build_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buildings merged from near footprints and points with one address."""
-    return _build(spark, data_dir).buildings.selectExpr(
+    return start_build(spark, data_dir).buildings.selectExpr(
         "country_code", "osm_id", "osm_ids", "street_osm_id", "housenumber", "unit", "postcode", *lon_lat()
     )
 
 
 def clean_housenumbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw house number, cleaned, and whether it is usable."""
-    numbered = _build(spark, data_dir).addresses.where("housenumber IS NOT NULL")
+    numbered = start_build(spark, data_dir).addresses.where("housenumber IS NOT NULL")
     distinct = numbered.selectExpr("country_code", "source", "osm_id", "housenumber AS raw").distinct()
     return distinct.selectExpr("*", f"{clean_housenumber('raw')} AS cleaned").selectExpr("*", f"{starts_with_digit('cleaned')} AS usable")
 
@@ -192,7 +192,7 @@ def address_points_in_buildings(spark: SparkSession, data_dir: str) -> DataFrame
 
 def address_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, how many footprints reach the address table and why the others do not."""
-    build = _build(spark, data_dir)
+    build = start_build(spark, data_dir)
     return buildings.match_report(build.layers.buildings, build.name_matches, build.best_relation_matches, build.streets)
 
 

@@ -38,6 +38,9 @@ class Dump:
         if len(self.seal) != _SEAL_LENGTH:
             raise MissingDump(f"no finished dump of {code} in {root}")
 
+    def path(self, table: str) -> str:
+        return f"{_folder(self.root, self.code)}/table_name={table}"
+
     def objects(self, types: Sequence[str] = schemas.OBJECT_TYPES) -> DataFrame:
         return self._read(types, schemas.OBJECTS)
 
@@ -48,7 +51,7 @@ class Dump:
         return self._read([ALIAS_TABLE], schemas.ALIASES)
 
     def _read(self, tables: Sequence[str], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{_folder(self.root, self.code)}/table_name={table}" for table in tables))
+        return self._spark.read.schema(schema).parquet(*map(self.path, tables))
 
 
 def export(tables: AddressTables, root: str, codes: countries.Codes) -> list[Dump]:
@@ -70,9 +73,9 @@ def export(tables: AddressTables, root: str, codes: countries.Codes) -> list[Dum
 
 
 def read_objects(spark: SparkSession, root: str, codes: countries.Codes) -> DataFrame:
-    """The objects of several dumps together."""
-    folders = [f"{_folder(root, code)}/table_name={table}" for code in countries.normalize(codes) for table in schemas.OBJECT_TYPES]
-    return spark.read.schema(schemas.OBJECTS).parquet(*folders)
+    """The objects of several finished dumps together."""
+    finished = [Dump(spark, root, code) for code in countries.normalize(codes)]
+    return spark.read.schema(schemas.OBJECTS).parquet(*(dump.path(table) for dump in finished for table in schemas.OBJECT_TYPES))
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:

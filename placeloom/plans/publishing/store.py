@@ -59,7 +59,7 @@ class Store:
 
     def write(self, tables: AddressTables, codes: countries.Codes | None = None, only: Sequence[str] = TABLE_NAMES) -> None:
         """Set some countries of some tables to the given rows; by default all that there are."""
-        codes = countries.present_in(tables.objects) if codes is None else countries.normalize(codes)
+        codes = countries.present_in(tables.registry) if codes is None else countries.normalize(codes)
         parts = ((rows, [name for name in names if name in only]) for rows, names in tables.routed())
         run_together(self.spark, (partial(self._replace, rows, names, codes) for rows, names in parts if names))
 

@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from placeloom import countries
 from placeloom.functions.sql import literal, one_of
 from placeloom.functions.text import divergence
 from placeloom.models import transliteration
@@ -38,11 +37,9 @@ def translated_names(objects: DataFrame) -> DataFrame:
     )
 
 
-def flag_wrong_languages(
-    objects: DataFrame, detector: LanguageDetector, flags: FlagTable, codes: countries.Codes | None = None
-) -> DataFrame:
+def flag_wrong_languages(objects: DataFrame, detector: LanguageDetector, flags: FlagTable) -> DataFrame:
     """Append and return the translated names that the detector firmly takes for another language."""
-    judged = detector.detect(translated_names(countries.only(objects, codes)), "tag_value")
+    judged = detector.detect(translated_names(objects), "tag_value")
     findings = materialize(judged.where(f"confidence >= {literal(MIN_CONFIDENCE)} AND detected != lang").selectExpr(
         "internal_id", "tag_key AS old_value", "country_code", "'name_lang_mismatch' AS flag_type",
         "format_string('%s (%.2f)', detected, confidence) AS new_value", "detected", "confidence", f"'{detector.name}' AS source",

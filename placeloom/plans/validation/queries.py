@@ -125,12 +125,9 @@ def validate_name_languages(
 ) -> DataFrame:
     """Flag translated names in the wrong language, with the detector saved in `out_dir` or a new one."""
     out_dir = _folder(spark, out_dir)
-    model_dir = f"{out_dir}/language_detector"
-    detector = LanguageDetector.load(spark, model_dir) or LanguageDetector.train(
-        language.examples_from(read_table(spark, data_dir, "wiki_articles")), model_dir
-    )
-    objects = read_table(spark, data_dir, "store_objects")
-    return languages.flag_wrong_languages(objects, detector, _flags(spark, out_dir), codes).drop("source")
+    detector = language.load_or_train(f"{out_dir}/language_detector", read_table(spark, data_dir, "wiki_articles"))
+    objects = countries.only(read_table(spark, data_dir, "store_objects"), codes)
+    return languages.flag_wrong_languages(objects, detector, _flags(spark, out_dir)).drop("source")
 
 
 def translation_consistency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

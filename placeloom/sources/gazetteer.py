@@ -17,6 +17,7 @@ from placeloom.storage.scratch import materialize
 
 # Feature classes of populated places and of administrative areas.
 KEPT_CLASSES = ("P", "A")
+PLAIN_LAYOUT = tuple(schemas.GAZETTEER.names)
 # The columns of the public GeoNames country files.
 GEONAMES_LAYOUT = (
     "place_id", "name", "ascii_name", "alternate_names", "lat", "lon", "feature_class", "feature_code", "country_code",
@@ -36,7 +37,7 @@ def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         yield pa.record_batch({"line": pa.array(lines, pa.string())})
 
 
-def read_gazetteer(spark: SparkSession, folder: str, layout: Sequence[str] = tuple(schemas.GAZETTEER.names)) -> DataFrame:
+def read_gazetteer(spark: SparkSession, folder: str, layout: Sequence[str] = PLAIN_LAYOUT) -> DataFrame:
     """The populated places and administrative areas in `<folder>/*.zip`, whose columns `layout` names.
 
     There is no header and no quoting. An empty field is null, except for the name.
@@ -53,6 +54,6 @@ def read_gazetteer(spark: SparkSession, folder: str, layout: Sequence[str] = tup
     return typed.where(one_of("feature_class", KEPT_CLASSES))
 
 
-def load_gazetteer(spark: SparkSession, folder: str, target: str, layout: Sequence[str] = tuple(schemas.GAZETTEER.names)) -> DataFrame:
+def load_gazetteer(spark: SparkSession, folder: str, target: str, layout: Sequence[str] = PLAIN_LAYOUT) -> DataFrame:
     """Replace the table of places at `target`, which a bad archive leaves untouched."""
     return partitioned.save(materialize(read_gazetteer(spark, folder, layout)), target)

@@ -11,7 +11,6 @@ from placeloom.plans.hierarchy.buildings import DISTANCE_TOLERANCE, STREET_REACH
 from placeloom.plans.hierarchy.regions import OBJECT_KEY
 from placeloom.plans.hierarchy.streets import highways
 from placeloom.storage import partitioned
-from placeloom.storage.scratch import stage_table
 from placeloom.streaming.arrivals import batch_name
 
 OUTCOMES = ("matched", "unmatched")
@@ -44,8 +43,11 @@ def attach_arrivals(points: DataFrame, roads: LineIndex, out_dir: str, checkpoin
 
     def write(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch, batch_id)
-        attached = attach(stage_table(batch, "arrivals"), roads).selectExpr("*", f"'{name}' AS batch")
-        partitioned.replace(attached, out_dir, outcome=OUTCOMES, batch=[name])
+        batch.persist()
+        try:
+            partitioned.replace(attach(batch, roads).selectExpr("*", f"'{name}' AS batch"), out_dir, outcome=OUTCOMES, batch=[name])
+        finally:
+            batch.unpersist()
 
     addresses = points.where("layer = 'housenumber'").selectExpr(*OBJECT_KEY, "kind AS housenumber", "addr_street", "way AS point")
     return addresses.dropDuplicates(OBJECT_KEY).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
