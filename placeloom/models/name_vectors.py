@@ -1,4 +1,4 @@
-"""Names as unit vectors of their character n-grams, weighted by how rare each is.
+"""Names as unit vectors of their character n-grams, weighted by how established each is.
 
 Grams are hashed into a fixed number of buckets, so the model is half a megabyte for any amount of
 data. Names travel through shuffles as text and become vectors only inside a task.
@@ -64,9 +64,13 @@ class NameEncoder:
 
     @classmethod
     def fit(cls, names: DataFrame) -> "NameEncoder":
-        """Weigh grams by their inverse frequency among the distinct values of `name`."""
+        """Weigh grams by the number of distinct values of `name` that have them.
+
+        Common grams are what makes a name look at home, while a rare one seldom matches any peer
+        and mostly adds noise. So, unlike in text retrieval, weight rises gently with frequency.
+        """
         (counts,) = _per_bucket(names.select("name").distinct().select(_distinct_buckets("name").alias("buckets")), n="count(*)")
-        return cls(1 + np.log((1 + counts[-1]) / (1 + counts[:-1])))
+        return cls(np.sqrt(np.log(2 + counts[:-1])))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NameEncoder":

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from placeloom.functions.geohash import geohash_number
 from placeloom.functions.sql import literal
+from placeloom.operators.crowding import Pairs, nearest_match, salted_join
 from placeloom.operators.numbering import with_position
 from placeloom.operators.relational import Names, first_per_key, listed, lookup, summarize, top_per_key
 from placeloom.storage.scratch import materialize
@@ -61,13 +62,18 @@ def _searching(queries: DataFrame, metres: str, step: str) -> DataFrame:
     )
 
 
-def _measured(pairs: DataFrame, metres: str) -> DataFrame:
-    return (
+def _search(queries: DataFrame, targets: DataFrame, on: Names, metres: str, step: str) -> Pairs:
+    pairs, crowded = salted_join(_searching(queries, metres, step), _at_home(targets, step), [*_CELL, *on])
+    measured = (
         pairs.where(f"abs(target_lat - lat) * {literal(METRES_PER_DEGREE * 0.999999)} <= {metres}")
         .selectExpr("*", f"{great_circle('lon', 'lat', 'target_lon', 'target_lat')} AS distance_m")
         .where(f"distance_m <= {metres}")
-        .drop(*_CELL, "target_lon", "target_lat")
     )
+    return Pairs(measured.drop(*_CELL, "target_lon", "target_lat"), crowded)
+
+
+def _search_radius(queries: DataFrame, targets: DataFrame, on: Names, metres: float) -> Pairs:
+    return _search(queries, targets, on, literal(float(metres)), literal(1.5 * max(metres, 0.01) / METRES_PER_DEGREE))
 
 
 def pairs_within(queries: DataFrame, targets: DataFrame, on: Names, metres: float) -> DataFrame:
@@ -75,8 +81,7 @@ def pairs_within(queries: DataFrame, targets: DataFrame, on: Names, metres: floa
 
     The result has the columns of both, the position being the query's, and `distance_m`.
     """
-    radius, step = literal(float(metres)), literal(1.5 * max(metres, 1.0) / METRES_PER_DEGREE)
-    return _measured(_searching(queries, radius, step).join(_at_home(targets, step), [*_CELL, *on]), radius)
+    return _search_radius(queries, targets, on, metres).rows
 
 
 def nearest_within(
@@ -84,7 +89,7 @@ def nearest_within(
 ) -> DataFrame:
     """Like `pairs_within`, but only the nearest target; equal distances go to the smallest id."""
     one_per_spot = first_per_key(targets, [*_SPOT, *on], [target_id])
-    return first_per_key(pairs_within(queries, one_per_spot, on, metres), [query_id], ["distance_m", target_id])
+    return nearest_match(queries, query_id, metres, lambda pending, radius: _search_radius(pending, one_per_spot, on, radius), ["distance_m", target_id])
 
 
 def count_within(rows: DataFrame, on: Names, metres: float) -> DataFrame:
@@ -112,10 +117,8 @@ def k_nearest(rows: DataFrame, on: Names, row_id: str, k: int) -> DataFrame:
     queries = bounded.where("_nth = 1").select(*spot, "_radius", "_step")
     steps = ", ".join(literal(row[0]) for row in queries.select("_step").distinct().collect())
     targets = bounded.selectExpr(*spot, "peer_id", f"explode(CAST(array({steps}) AS ARRAY<DOUBLE>)) AS _step")
-    pairs = _searching(queries, "_radius", "_step").join(_at_home(targets, "_step"), [*_CELL, "_step", "_group"])
-    nearest = top_per_key(
-        _measured(pairs, "_radius").select(*spot, "distance_m", "peer_id"), spot, ["distance_m", "peer_id"], k + 1, "_nth"
-    )
+    pairs = _search(queries, targets, ["_step", "_group"], "_radius", "_step").rows.select(*spot, "distance_m", "peer_id")
+    nearest = top_per_key(pairs, spot, ["distance_m", "peer_id"], k + 1, "_nth")
     per_spot = summarize(nearest, spot, peers="sort_array(collect_list(struct(distance_m, peer_id)))")
     others = f"slice(filter(peers, peer -> peer.peer_id != {row_id}), 1, {k})"
     return (

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from placeloom.functions import grid, planar
 from placeloom.functions.segments import distance
 from placeloom.functions.sql import literal, record
-from placeloom.operators.relational import Names, first_per_key, summarize
+from placeloom.operators.crowding import Pairs, nearest_match, salted_join
+from placeloom.operators.relational import Names, summarize
 from placeloom.storage.scratch import materialize
 
 CELL_PER_REACH = 2.5
@@ -63,14 +64,13 @@ def nearest_point(queries: DataFrame, targets: DataFrame, query_id: str, target_
 
     Equal distances go to the smallest id, so targets on one spot shrink to one before the join.
     """
-    size = 2.0 * reach
-    spots = summarize(targets, ["x", "y"], **{target_id: f"min({target_id})"}).selectExpr(
-        target_id, "x AS target_x", "y AS target_y", *(f"floor({axis} / {literal(size)}) AS cell_{axis}" for axis in "xy")
-    )
-    pairs = (
-        with_box_cells(queries.selectExpr(query_id, "x", "y"), box_around("x", "y", reach + grid.SLACK), size)
-        .join(spots, list(grid.CELL))
-        .selectExpr(query_id, target_id, "sqrt((x - target_x) * (x - target_x) + (y - target_y) * (y - target_y)) AS distance")
-        .where(f"distance <= {literal(float(reach))}")
-    )
-    return first_per_key(pairs, [query_id], ["distance", target_id])
+    spots = summarize(targets.selectExpr(target_id, "x AS to_x", "y AS to_y"), ["to_x", "to_y"], **{target_id: f"min({target_id})"})
+
+    def search(pending: DataFrame, radius: float) -> Pairs:
+        size = 2 * radius
+        homes = spots.selectExpr("*", *(f"floor(to_{axis} / {literal(size)}) AS cell_{axis}" for axis in "xy"))
+        pairs, crowded = salted_join(with_box_cells(pending, box_around("x", "y", 1.001 * radius), size), homes, grid.CELL)
+        measured = pairs.selectExpr(query_id, target_id, "sqrt((x - to_x) * (x - to_x) + (y - to_y) * (y - to_y)) AS distance")
+        return Pairs(measured.where(f"distance <= {literal(radius)}"), crowded)
+
+    return nearest_match(queries.selectExpr(query_id, "x", "y"), query_id, float(reach), search, ["distance", target_id])

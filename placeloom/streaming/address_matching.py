@@ -6,10 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from placeloom import schemas
 from placeloom.functions import planar
 from placeloom.operators.proximity import LineIndex
-from placeloom.operators.relational import cheapest_per_key
+from placeloom.operators.relational import cheapest_per_key, summarize
 from placeloom.plans.hierarchy.buildings import DISTANCE_TOLERANCE, STREET_REACH
 from placeloom.plans.hierarchy.regions import OBJECT_KEY
-from placeloom.plans.hierarchy.streets import highways
 from placeloom.storage import partitioned
 from placeloom.streaming.arrivals import batch_name
 
@@ -21,9 +20,9 @@ ATTACHED = schemas.columns(
 
 
 def index_roads(lines: DataFrame) -> LineIndex:
-    """The named highways, cut into cells once for all batches."""
-    roads = highways(lines).where("name != ''").selectExpr("country_code", "name AS addr_street", "osm_id AS road_osm_id", "way")
-    return LineIndex.of(roads, STREET_REACH).materialized()
+    """The named highways, cut into cells once for all batches. Of exact twins only the first can win."""
+    named = lines.where("layer = 'highway' AND name != ''").withColumnRenamed("name", "addr_street")
+    return LineIndex.of(summarize(named, ["country_code", "addr_street", "way"], road_osm_id="min(osm_id)"), STREET_REACH).materialized()
 
 
 def attach(addresses: DataFrame, roads: LineIndex) -> DataFrame:

@@ -6,12 +6,12 @@ from itertools import product
 
 import pytest
 
-from placeloom.operators import containment
+from placeloom.operators import containment, crowding
 from placeloom.operators.clustering import with_clusters
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.hull import convex_hulls
-from placeloom.operators.neighbours import count_within, k_nearest, pairs_within
-from placeloom.operators.proximity import LineIndex
+from placeloom.operators.neighbours import count_within, k_nearest, nearest_within, pairs_within
+from placeloom.operators.proximity import LineIndex, nearest_point
 from placeloom.schemas import DOUBLE, INT, LINE, LONG, POLYGONS, TEXT, columns
 from placeloom.storage.scratch import materialize
 from tests.brute.geometry import Shape, chains, great_circle, hull_area, plain
@@ -135,9 +135,10 @@ def test_hulls_across_batches_and_partitions(spark, setting):
     assert (hulls[None], hulls[9]) == ([(1, 1)], [(0, 0), (2, 2), (0, 0)])
 
 
-@pytest.fixture(scope="module")
-def globe(spark):
+@pytest.fixture(params=[2000, 25], ids=["plain", "salted"])
+def globe(request, spark, monkeypatch):
     """Positions all over the globe, around the antimeridian and a pole, in a crowd and on one spot."""
+    monkeypatch.setattr(crowding, "ROWS_PER_SALT", request.param)
     rng = random.Random(7)
     spots = [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(80)]
     spots += [(rng.choice((-1, 1)) * rng.uniform(179.9, 180), rng.uniform(-0.1, 0.1)) for _ in range(40)]
@@ -167,3 +168,17 @@ def test_nearest_peers_however_far_away(globe):
     ]
     assert max(row["distance_m"] for row in expected) > math.pi * 1e6
     assert_same_rows(k_nearest(frame, ["team"], "id", 5), expected)
+
+
+def test_nearest_target_on_the_sphere_and_in_the_plane(globe):
+    rows, frame = globe
+    queries, targets = frame.where("team IS NULL").drop("team"), frame.where("team = 1").selectExpr("id AS target", "lon", "lat")
+
+    def expected(measure, reach):
+        nearest = {row["id"]: min((measure(row, other), other["id"]) for other in rows if other["team"] == 1) for row in rows if row["team"] is None}
+        return [(query, target) for query, (distance, target) in nearest.items() if distance <= reach]
+
+    assert pairs_of(nearest_within(queries, targets, [], "id", "target", 10_000), "id", "target") == expected(great_circle, 10_000)
+    in_plane = (side.withColumnsRenamed({"lon": "x", "lat": "y"}) for side in (queries, targets))
+    found = pairs_of(nearest_point(*in_plane, "id", "target", 0.1), "id", "target")
+    assert found == expected(lambda a, b: math.hypot(a["lon"] - b["lon"], a["lat"] - b["lat"]), 0.1)
