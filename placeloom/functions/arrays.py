@@ -1,6 +1,6 @@
 """Moving between nested Arrow arrays and flat numpy arrays without a loop over rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import wraps
 
 import numpy as np
@@ -80,6 +80,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def key_run_starts(keys: Iterable[pa.Array]) -> np.ndarray:
+    """`run_starts` for Arrow columns, in which null equals null."""
+    return run_starts(*(key.dictionary_encode("encode").indices.to_numpy() for key in keys))
+
+
 def expand(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All the integer ranges [first, stop) in a row: which range each value is from, and the value."""
     counts = np.maximum(stop - first, 0)

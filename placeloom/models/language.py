@@ -5,8 +5,9 @@ examples nor the model ever have to fit into one machine.
 """
 
 import json
+import logging
+import math
 from dataclasses import dataclass
-from math import log
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from placeloom.operators.relational import lookup, summarize
 from placeloom.storage.files import Files
 from placeloom.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Shorter texts say too little about their language.
 MIN_TEXT_LENGTH = 5
 LONGEST_GRAM = 4
@@ -60,7 +63,8 @@ class LanguageDetector:
             n_grams="sum(value)", n_examples="sum(IF(gram = '^', value, 0))", n_distinct="count_if(pos = 0)",
         ).collect())
         if not totals:
-            raise ValueError("there are no examples to learn languages from")
+            log.warning("there are no examples to learn languages from, so none will be detected")
+            return cls({}, counts)
         unseen = SMOOTHING * sum(row.n_distinct for row in totals)
         likelihoods = ", ".join(
             f"ln((coalesce(counts[{literal(row.key)}], 0) + {literal(SMOOTHING)}) / {literal(row.n_grams + unseen)})" for row in totals
@@ -68,7 +72,7 @@ class LanguageDetector:
         files = Files(examples.sparkSession, path)
         files.write_text(f"{path}/priors.json")
         counts.selectExpr("gram", f"array({likelihoods}) AS likelihoods").write.parquet(f"{path}/grams", "overwrite")
-        files.write_text(f"{path}/priors.json", json.dumps({row.key: log(row.n_examples) for row in totals}))
+        files.write_text(f"{path}/priors.json", json.dumps({row.key: math.log(row.n_examples) for row in totals}))
         return cls.load(examples.sparkSession, path)
 
     @classmethod
@@ -81,6 +85,8 @@ class LanguageDetector:
 
     def detect(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the language `detected` in the column `text`, and the `confidence` in it from 0 to 1."""
+        if not self.priors:
+            return rows.selectExpr("*", "CAST(NULL AS STRING) AS detected", "0D AS confidence")
         evidence = lookup(_with_grams(rows.select(text).distinct(), text), self.grams, ["gram"], "inner")
         totals = ", ".join(
             f"{literal(prior)} + sum(likelihoods[{nth}]) / {literal(TEMPERATURE)}" for nth, prior in enumerate(self.priors.values())

@@ -74,8 +74,8 @@ class AreaIndex:
         return cls(tiles, {row.cell_size: row.most for row in sorted(grids)}, sum(row.n_bytes for row in grids))
 
     def labelled(self, labels: DataFrame, on: Names) -> "AreaIndex":
-        """Keep the areas that `labels` has its one row for, and carry its columns along."""
-        return replace(self, tiles=self.tiles.join(labels, list(on)))
+        """Keep some of the areas, given as one row each in `labels`, and carry its columns along."""
+        return replace(self, tiles=self.tiles.join(labels.hint(self._strategy), list(on)))
 
     def covering_points(self, points: DataFrame) -> DataFrame:
         """Pair rows at `x`, `y` with each area that they lie in or, if `on_boundary`, on."""
@@ -120,9 +120,13 @@ class AreaIndex:
         )
         return verdicts.where("covered").drop("covered")
 
+    @property
+    def _strategy(self) -> str:
+        """Spark cannot estimate the size of cut geometry, so joins follow the measured one."""
+        return "broadcast" if self.n_bytes < MAX_BROADCAST_BYTES else "merge"
+
     def _meet(self, visits: DataFrame) -> DataFrame:
-        """Spark cannot estimate the size of cut geometry, so the strategy follows the measured one."""
-        return visits.join(self.tiles.hint("broadcast" if self.n_bytes < MAX_BROADCAST_BYTES else "merge"), _TILE_KEY)
+        return visits.join(self.tiles.hint(self._strategy), _TILE_KEY)
 
     def _near_points(self, points: DataFrame) -> DataFrame:
         visits = _on_grids(points, map(literal, self.grids)).selectExpr("*", *(f"floor({axis} / cell_size) AS cell_{axis}" for axis in "xy"))

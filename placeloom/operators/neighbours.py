@@ -5,15 +5,20 @@ square. Searches wrap around the antimeridian and reach over the poles. Rows on
 folded together before any join, so a pile of them costs no more than one.
 """
 
+from collections.abc import Iterator
 from math import pi
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from placeloom.functions.arrays import key_run_starts
 from placeloom.functions.geohash import geohash_number
 from placeloom.functions.sql import literal
 from placeloom.operators.crowding import Pairs, nearest_match, salted_join
-from placeloom.operators.numbering import with_position
 from placeloom.operators.relational import Names, first_per_key, listed, lookup, summarize, top_per_key
+from placeloom.schemas import DOUBLE, columns
 from placeloom.storage.scratch import materialize
 
 MEAN_EARTH_RADIUS = 6371008.8
@@ -21,7 +26,6 @@ METRES_PER_DEGREE = MEAN_EARTH_RADIUS * pi / 180
 
 _CELL = ["sector", "band"]
 _SPOT = ["lon", "lat"]
-_CURVE_BLOCK = 4096
 _GRID_RATIO = 4
 
 
@@ -129,15 +133,23 @@ def k_nearest(rows: DataFrame, on: Names, row_id: str, k: int) -> DataFrame:
 
 
 def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
-    """Add a `_radius` that holds at least `k` other points, and the `_step` of the grid to search."""
-    along_curve = with_position(points, ["_group"], [geohash_number(precision=12), "peer_id"])
-    nearby = f"""collect_list(struct(lon, lat)) OVER (
-        PARTITION BY _group, least(position, greatest(group_size - {_CURVE_BLOCK}, 0)) DIV {_CURVE_BLOCK}
-        ORDER BY position ROWS BETWEEN {2 * k} PRECEDING AND {2 * k} FOLLOWING)"""
-    distances = f"sort_array(transform(_nearby, other -> {great_circle('lon', 'lat', 'other.lon', 'other.lat')}))"
-    steps_up = f"ceil(log({_GRID_RATIO}, greatest(_radius, 0.01D) / {literal(2 * METRES_PER_DEGREE)}))"
-    return (
-        along_curve.selectExpr(*points.columns, f"{nearby} AS _nearby")
-        .selectExpr(*points.columns, f"coalesce(get({distances}, {k}), {literal(180 * METRES_PER_DEGREE)}) * 1.000001D AS _radius")
-        .selectExpr("*", f"pow({_GRID_RATIO}, {steps_up}) AS _step")
-    )
+    """Add a `_radius` that holds at least `k` other points, and the `_step` of the grid to search.
+
+    Any `k` others of the group give a valid radius, so it does not matter where batches end.
+    """
+
+    def add_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = np.cumsum(key_run_starts(batch["_group"].flatten()))
+            lon, lat = (np.radians(batch[axis].to_numpy()) for axis in _SPOT)
+            on_sphere = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+            chords = np.full((4 * k, len(group)), 2.0)
+            for lag in range(1, 2 * k + 1):
+                apart = np.where(group[lag:] == group[:-lag], np.linalg.norm(on_sphere[lag:] - on_sphere[:-lag], axis=1), 2.0)
+                chords[lag - 1, lag:] = chords[-lag, :-lag] = apart
+            angle = 2 * np.arcsin(np.minimum(np.sort(chords, axis=0)[k - 1] / 2, 1))
+            yield batch.append_column("_radius", pa.array(MEAN_EARTH_RADIUS * angle * 1.000001 + 1e-3))
+
+    curve = ["_group", F.expr(geohash_number(precision=12))]
+    bounded = points.repartitionByRange(*curve).sortWithinPartitions(*curve).mapInArrow(add_radius, columns(points.schema, _radius=DOUBLE))
+    return bounded.selectExpr("*", f"pow({_GRID_RATIO}, ceil(log({_GRID_RATIO}, _radius / {literal(2 * METRES_PER_DEGREE)}))) AS _step")

@@ -1,8 +1,6 @@
 """The address build as a whole: which step feeds which, and the finished tables."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,164 +10,201 @@ from placeloom.operators.containment import AreaIndex
 from placeloom.operators.relational import lookup, union_all
 from placeloom.plans.hierarchy import buildings, cities, ids, importance, natural, objects, postcodes, regions, streets
 from placeloom.plans.hierarchy.tables import AddressTables
+from placeloom.plans.steps import Steps, step
 from placeloom.session import run_together
-from placeloom.sources.tables import Layers
+from placeloom.sources.tables import Layers, without_copies
 from placeloom.storage.scratch import materialize
 
 
-class AddressBuild:
+class AddressBuild(Steps):
     """The steps of the build, for any number of countries at once.
 
     A step runs when it is first asked for, so a caller pays only for what it uses. Results that
-    several later steps read are materialized.
+    several later steps read are materialized, and the large tables are prepared while the small
+    boundary steps wait for each other.
     """
 
     def __init__(self, layers: Layers, wiki: DataFrame | None = None):
+        super().__init__(layers.areas.sparkSession)
         self.layers, self._wiki = layers, wiki
 
-    @cached_property
+    @step
     def articles(self) -> DataFrame | None:
         return importance.best_articles(self._wiki)
 
-    @cached_property
+    @step
     def areas(self) -> DataFrame:
         return materialize(regions.measure_areas(self.layers.areas.where("layer != 'natural'")))
 
-    @cached_property
+    @step
     def countries(self) -> DataFrame:
         return regions.pick_countries(self.areas)
 
-    @cached_property
+    @step
     def states(self) -> DataFrame:
-        return materialize(regions.find_states(self.areas, self.countries))
+        return materialize(regions.find_states(regions.state_candidates(self.areas), self.countries))
 
-    @cached_property
+    @step
+    def possible_state_index(self) -> AreaIndex:
+        return AreaIndex.of(regions.state_candidates(self.areas), ["osm_id AS state_osm_id"])
+
+    @step
     def state_index(self) -> AreaIndex:
-        return AreaIndex.of(self.states, ["osm_id AS state_osm_id"])
+        self.prepare("states", "possible_state_index")
+        return self.possible_state_index.labelled(self.states.selectExpr("osm_id AS state_osm_id", "country_code"), cities.STATE_KEY)
+
+    @step
+    def covered_boundaries(self) -> DataFrame:
+        return materialize(cities.covered_boundaries(self.areas, self.possible_state_index))
 
-    @cached_property
+    @step
     def boundary_cities(self) -> DataFrame:
-        return cities.from_boundaries(self.areas, self.state_index)
+        self.prepare("states", "covered_boundaries")
+        return cities.from_boundaries(self.areas, self.covered_boundaries, self.states)
 
-    @cached_property
+    @step
     def polygon_cities(self) -> DataFrame:
         return materialize(cities.add_place_areas(self.boundary_cities, self.areas, self.state_index))
 
-    @cached_property
+    @step
     def city_polygons(self) -> DataFrame:
         return self.polygon_cities.select(*cities.POLYGON_KEY, "way")
 
-    @cached_property
+    @step
     def city_index(self) -> AreaIndex:
         return AreaIndex.of(self.polygon_cities, ["polygon_osm_id", "polygon_area", "place AS polygon_place"])
 
-    @cached_property
+    @step
     def point_cities(self) -> DataFrame:
         return cities.from_points(self.layers.points, self.polygon_cities, self.city_index, self.state_index)
 
-    @cached_property
+    @step
     def cities(self) -> DataFrame:
         return materialize(self.polygon_cities.drop("way").unionByName(self.point_cities))
 
-    @cached_property
+    @step
     def linked_cities(self) -> DataFrame:
         return cities.with_counties(self.cities, self.city_index)
 
-    @cached_property
+    @step
     def scored_cities(self) -> DataFrame:
         return importance.score_cities(self.cities, self.articles)
 
-    @cached_property
+    @step
+    def all_roads(self) -> DataFrame:
+        return materialize(streets.street_class_roads(self.layers.lines))
+
+    @step
+    def road_holders(self) -> DataFrame:
+        self.prepare("city_index", "all_roads")
+        return materialize(self.city_index.containing_lines(self.all_roads.select(*regions.OBJECT_KEY, "way")))
+
+    @step
     def roads(self) -> DataFrame:
-        return streets.assign_roads(self.layers.lines, self.cities, self.city_index)
+        self.prepare("cities", "road_holders")
+        return streets.assign_roads(self.all_roads, self.road_holders, self.cities)
 
-    @cached_property
+    @step
     def streets(self) -> DataFrame:
         return materialize(streets.merge_roads(materialize(self.roads)))
 
-    @cached_property
+    @step
     def street_relations(self) -> DataFrame:
         return streets.street_relations(self.streets, self.layers.street_members)
 
-    @cached_property
-    def described_streets(self) -> DataFrame:
-        return streets.describe(self.streets, self.street_relations, self.city_polygons)
-
-    @cached_property
+    @step
     def addresses(self) -> DataFrame:
-        return buildings.pool_addresses(self.layers.buildings, self.layers.points)
+        return materialize(without_copies(buildings.pool_addresses(self.layers.buildings, self.layers.points)))
 
-    @cached_property
+    @step
     def name_matches(self) -> DataFrame:
+        self.prepare("addresses", "streets")
         return buildings.match_by_name(self.addresses, self.streets)
 
-    @cached_property
+    @step
+    def relation_matches(self) -> DataFrame:
+        self.prepare("addresses", "streets")
+        return buildings.match_by_relation(self.addresses, self.layers.street_members, self.street_relations)
+
+    @step
     def best_relation_matches(self) -> DataFrame:
         contenders = buildings.first_street_of(self.street_relations)
-        return buildings.match_by_relation(self.layers.buildings, self.layers.street_members, contenders)
+        return buildings.match_by_relation(self.addresses, self.layers.street_members, contenders)
 
-    @cached_property
+    @step
     def candidates(self) -> DataFrame:
+        self.prepare("name_matches", "best_relation_matches")
         return buildings.choose_streets(self.addresses, self.name_matches, self.best_relation_matches)
 
-    @cached_property
+    @step
     def buildings(self) -> DataFrame:
         return buildings.merge_candidates(materialize(self.candidates))
 
-    @cached_property
+    @step
     def postal_areas(self) -> DataFrame:
         return postcodes.locate_postal_areas(self.areas, self.state_index)
 
-    @cached_property
+    @step
     def features(self) -> DataFrame:
-        return natural.collect_features(self.layers.points, self.layers.areas, self.layers.lines)
+        return materialize(natural.collect_features(self.layers.points, self.layers.areas, self.layers.lines))
 
-    @cached_property
+    @step
     def located_features(self) -> DataFrame:
-        return natural.locate(materialize(self.features), self.state_index, self.scored_cities, self.city_index)
+        self.prepare("features", "cities")
+        return natural.locate(self.features, self.state_index, self.scored_cities, self.city_index)
 
-    @cached_property
+    @step
     def merged_features(self) -> DataFrame:
         return natural.merge_pieces(importance.score_features(self.located_features, self.articles))
 
+    @step
+    def finished_cities(self) -> DataFrame:
+        return materialize(importance.score_cities(self.linked_cities, self.articles))
+
+    @step
+    def moved_streets(self) -> DataFrame:
+        self.prepare("finished_cities", "streets")
+        return streets.move_out_of_boroughs(self.streets, self.finished_cities)
+
+    @step
+    def ranked_streets(self) -> DataFrame:
+        return importance.score_streets(self.moved_streets, self.finished_cities)
+
+    @step
+    def finished_streets(self) -> DataFrame:
+        return materialize(streets.describe(self.ranked_streets, self.street_relations, self.city_polygons))
+
+    @step
+    def finished_buildings(self) -> DataFrame:
+        return materialize(self.buildings)
+
+    @step
+    def surroundings(self) -> DataFrame:
+        """All finished objects that do not depend on streets."""
+        self.prepare("finished_cities", "merged_features")
+        own = (*regions.OBJECT_KEY, "name", "tags", "x", "y", "way")
+        outlined = objects.of_areas(
+            country=self.countries.selectExpr(*own),
+            state=self.states.selectExpr(*own, "country_osm_id"),
+            city=lookup(self.finished_cities, self.city_polygons, cities.POLYGON_KEY),
+            postcode=self.postal_areas,
+        )
+        return materialize(outlined.unionByName(objects.of_features(self.merged_features)))
+
     def tables(self, id_offset: int = 0, run_time: datetime | None = None) -> AddressTables:
         """Build everything, and number each country on from `id_offset`.
 
-        Branches that do not depend on each other run side by side. Ids are drawn on a few narrow
-        columns and joined back, so that geometry is never sorted.
+        Ids are drawn on a few narrow columns and joined back, so that geometry is never range-sorted.
         """
-        ranking = importance.score_cities(self.linked_cities, self.articles)
-        towns, _ = self._together(lambda: materialize(ranking), lambda: self.streets)
-        houses, ranked_streets, surroundings = self._together(
-            lambda: materialize(self.buildings),
-            lambda: materialize(importance.score_streets(streets.move_out_of_boroughs(self.described_streets, towns), towns)),
-            lambda: materialize(self._surroundings(towns)),
-        )
-        mapped = union_all([
-            surroundings,
-            objects.from_plane(postcodes.with_postcodes(ranked_streets, houses), "street", lines="lines"),
-            objects.from_plane(houses, "building", points="points", polygons="polygons"),
-        ])
-        positions = union_all([
-            surroundings.selectExpr(*objects.POSITION.names), objects.positions(ranked_streets, "street"), objects.positions(houses, "building")
-        ])
-        (drawn, final), outlines = self._together(
-            lambda: ids.draw(positions, id_offset),
+        self.prepare("finished_buildings", "finished_streets", "surroundings")
+        roads, houses = self.finished_streets, self.finished_buildings
+        positions = [self.surroundings.selectExpr(*objects.POSITION.names), objects.positions(roads, "street"), objects.positions(houses, "building")]
+        (drawn, final), street_objects, outlines = run_together(self.spark, [
+            lambda: ids.draw(union_all(positions), id_offset),
+            lambda: materialize(objects.from_plane(postcodes.with_postcodes(roads, houses), "street", lines="lines")),
             lambda: materialize(objects.of_outlines(postcodes.derive_outlines(houses, self.postal_areas, self.state_index))),
-        )
+        ])
+        mapped = union_all([self.surroundings, street_objects, objects.from_plane(houses, "building", points="points", polygons="polygons")])
         finished = mapped.drop("internal_id", "compact_id", "street_id").join(final, ids.IDENTITY).unionByName(outlines)
         stamped = finished.withColumn("updated_at", F.lit(run_time or datetime.now(UTC))).selectExpr(*schemas.OBJECTS.names)
         return AddressTables(stamped, ids.registry_of(drawn), ids.aliases_of(final))
-
-    def _together(self, *jobs: Callable[[], object]) -> list:
-        return run_together(self.layers.areas.sparkSession, jobs)
-
-    def _surroundings(self, towns: DataFrame) -> DataFrame:
-        """All objects that do not depend on streets."""
-        own = (*regions.OBJECT_KEY, "name", "tags", "x", "y", "way")
-        return objects.of_areas(
-            country=self.countries.selectExpr(*own),
-            state=self.states.selectExpr(*own, "country_osm_id"),
-            city=lookup(towns, self.city_polygons, cities.POLYGON_KEY),
-            postcode=self.postal_areas,
-        ).unionByName(objects.of_features(self.merged_features))

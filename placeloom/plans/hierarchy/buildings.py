@@ -43,16 +43,16 @@ def match_by_name(addresses: DataFrame, streets: DataFrame) -> DataFrame:
     return LineIndex.of(named, STREET_REACH).near(shapes, ["addr_street", "country_code"]).drop("addr_street")
 
 
-def match_by_relation(footprints: DataFrame, members: DataFrame, street_relations: DataFrame) -> DataFrame:
+def match_by_relation(addresses: DataFrame, members: DataFrame, street_relations: DataFrame) -> DataFrame:
     """Pair footprints with the streets of the relations that list them, whatever their tags say."""
     houses = summarize(
         members.where(one_of("member_role", HOUSE_ROLES)).withColumnRenamed("member_osm_id", "osm_id"),
         ["osm_id", *_RELATION_KEY], relation_postcode="min(addr_postcode)",
     )
-    tagged = without_copies(footprints.select(*OBJECT_KEY, "housenumber", "addr_unit", "addr_postcode"))
+    tagged = addresses.where("source = 'building'").select(*OBJECT_KEY, "housenumber", "unit", "postcode")
     return lookup(lookup(houses, tagged, OBJECT_KEY, "inner"), street_relations, _RELATION_KEY, "inner").selectExpr(
-        "country_code", "osm_id", "rel_osm_id", "street_osm_id", "housenumber", "addr_unit AS unit",
-        "coalesce(addr_postcode, relation_postcode) AS postcode",
+        "country_code", "osm_id", "rel_osm_id", "street_osm_id", "housenumber", "unit",
+        "coalesce(postcode, relation_postcode) AS postcode",
     )
 
 
@@ -74,7 +74,7 @@ def choose_streets(addresses: DataFrame, by_name: DataFrame, by_relation: DataFr
         offers.selectExpr("*", f"{case_of('method', METHOD_PREFERENCE)} AS preference"),
         OBJECT_KEY, "distance", DISTANCE_TOLERANCE, ties=["street_osm_id", "rel_osm_id"], tiers=["preference"],
     )
-    return addresses.dropDuplicates(ADDRESS_KEY).join(winners, ADDRESS_KEY).selectExpr(
+    return addresses.join(winners, ADDRESS_KEY).selectExpr(
         "country_code", "osm_id", "method", "street_osm_id", "housenumber", "unit",
         "coalesce(postcode, offered_postcode) AS postcode", "way",
     )
@@ -114,14 +114,14 @@ def points_in_footprints(points: DataFrame, footprints: DataFrame) -> DataFrame:
     )
 
 
-def match_report(footprints: DataFrame, by_name: DataFrame, by_relation: DataFrame, streets: DataFrame) -> DataFrame:
+def match_report(addresses: DataFrame, by_name: DataFrame, by_relation: DataFrame, streets: DataFrame) -> DataFrame:
     """Per country, how many footprints reach the address table and why the others do not."""
     matches = by_name.where("source = 'building'").selectExpr(*OBJECT_KEY, "true AS named").unionByName(
         by_relation.selectExpr(*OBJECT_KEY, "false AS named")
     )
     matched = summarize(matches, OBJECT_KEY, named="bool_or(named)")
     names = streets.selectExpr("country_code", "name AS addr_street", "true AS street_exists").distinct()
-    tagged = without_copies(footprints.select(*OBJECT_KEY, "housenumber", "addr_street"))
+    tagged = addresses.where("source = 'building'").select(*OBJECT_KEY, "housenumber", "addr_street")
     outcome = f"""CASE
         WHEN coalesce(housenumber, '') = '' THEN 'no_number'
         WHEN NOT {_IS_USABLE} THEN 'bad_number'

@@ -16,6 +16,7 @@ from placeloom.plans.hierarchy.regions import OBJECT_KEY
 SETTLEMENTS = ("city", "town", "village", "hamlet")
 COUNTY_LEVEL = 6
 
+STATE_KEY = ["state_osm_id", "country_code"]
 POLYGON_KEY = ["polygon_osm_id", "country_code"]
 
 _FROM_TAGS = ("kind AS place", f"{tag('postal_code')} AS postal_code", f"{as_integer(tag('admin_level'))} AS admin_level")
@@ -27,11 +28,16 @@ def _as_cities(rows: DataFrame, origin: str, attributes: Names, outline: Names)
     return rows.selectExpr(*OBJECT_KEY, f"'{origin}' AS origin", "name", *attributes, "state_osm_id", "tags", "x", "y", *outline)
 
 
-def from_boundaries(areas: DataFrame, states: AreaIndex) -> DataFrame:
-    """Boundaries of county level or below, or of a settlement, that one state covers or equals."""
+def covered_boundaries(areas: DataFrame, possible_states: AreaIndex) -> DataFrame:
+    """Pair boundaries of county level or below, or of a settlement, with what covers or equals them."""
     candidates = areas.where(f"layer = 'admin' AND (admin_level >= {COUNTY_LEVEL} OR {one_of('place', SETTLEMENTS)})")
-    covered = states.covering_areas(candidates.select(*OBJECT_KEY, "plane_area", "way"))
-    located = candidates.join(summarize(covered, OBJECT_KEY, state_osm_id="min(state_osm_id)"), OBJECT_KEY)
+    return possible_states.covering_areas(candidates.select(*OBJECT_KEY, "plane_area", "way")).drop("plane_area")
+
+
+def from_boundaries(areas: DataFrame, covered: DataFrame, states: DataFrame) -> DataFrame:
+    """The boundaries that a true state covers; of overlapping states the smallest id counts."""
+    in_states = covered.join(states.selectExpr("osm_id AS state_osm_id", "country_code"), STATE_KEY, "left_semi")
+    located = areas.where("layer = 'admin'").join(summarize(in_states, OBJECT_KEY, state_osm_id="min(state_osm_id)"), OBJECT_KEY)
     return _as_cities(located, "admin", ["place", "postal_code", "admin_level"], _OWN_OUTLINE)
 
 

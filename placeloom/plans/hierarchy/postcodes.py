@@ -16,12 +16,16 @@ WELL_MAPPED = 1000
 MIN_BUILDINGS = 5
 
 
+def coded_areas(areas: DataFrame) -> DataFrame:
+    """The mapped postcode boundaries that have a `postal_code`, in the column or else as a tag."""
+    postal = areas.where("layer = 'postal'")
+    coded = postal.selectExpr("* EXCEPT (postal_code)", f"coalesce(postal_code, {tag('postal_code')}) AS postal_code")
+    return coded.where("postal_code IS NOT NULL")
+
+
 def locate_postal_areas(areas: DataFrame, states: AreaIndex) -> DataFrame:
     """One row per mapped postcode boundary and state around its centroid."""
-    coded = areas.where("layer = 'postal'").selectExpr(
-        *OBJECT_KEY, f"coalesce(postal_code, {tag('postal_code')}) AS postal_code", "x", "y", "way"
-    ).where("postal_code IS NOT NULL")
-    return states.containing_points(coded)
+    return states.containing_points(coded_areas(areas).select(*OBJECT_KEY, "postal_code", "x", "y", "way"))
 
 
 def derive_outlines(

@@ -10,7 +10,7 @@ from placeloom.functions.projection import lon_lat
 from placeloom.functions.text import clean_housenumber, starts_with_digit
 from placeloom.operators.clustering import with_clusters
 from placeloom.operators.relational import lookup, summarize
-from placeloom.plans.hierarchy import buildings, ids, importance, postcodes, regions, streets
+from placeloom.plans.hierarchy import audits, buildings, ids, importance, postcodes, regions, streets
 from placeloom.plans.hierarchy.build import AddressBuild
 from placeloom.plans.hierarchy.tables import overview
 from placeloom.plans.publishing.store import Store
@@ -95,7 +95,7 @@ def assign_roads_to_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named roads that never become a street, and why."""
     build = start_build(spark, data_dir)
-    return streets.explain_dropped(build.layers.lines, build.city_index)
+    return streets.explain_dropped(build.layers.lines, build.road_holders, build.city_index)
 
 
 def cluster_road_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,28 +109,27 @@ def cluster_road_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streets merged from near road pieces with one name in one city."""
-    return start_build(spark, data_dir).described_streets.selectExpr(
+    build = start_build(spark, data_dir)
+    return streets.describe(build.streets, build.street_relations, build.city_polygons).selectExpr(
         "country_code", "osm_id", "name", "city_osm_id", "osm_ids", "rel_osm_ids", "city_area", *lon_lat()
     )
 
 
 def reassign_borough_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street's final city, and its district if it lies in a borough."""
-    build = start_build(spark, data_dir)
-    moved = streets.move_out_of_boroughs(build.streets, build.linked_cities)
-    return moved.selectExpr("country_code", "osm_id", "name", "city_osm_id", "district_osm_id")
+    return start_build(spark, data_dir).moved_streets.selectExpr("country_code", "osm_id", "name", "city_osm_id", "district_osm_id")
 
 
 def street_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street's rank from its city, its state, its road class and its length."""
-    build = start_build(spark, data_dir)
-    scored = importance.score_streets(streets.move_out_of_boroughs(build.streets, build.linked_cities), build.scored_cities)
+    scored = start_build(spark, data_dir).ranked_streets
     return scored.selectExpr("country_code", "osm_id", "base", "class_weight", "length_m", "importance")
 
 
 def street_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each street's postcodes, most frequent first."""
     build = start_build(spark, data_dir)
+    build.prepare("addresses", "streets")
     return postcodes.with_postcodes(build.streets, build.buildings).selectExpr("country_code", "osm_id", "postcodes")
 
 
@@ -162,8 +161,7 @@ def match_addresses_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_buildings_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footprints, paired with streets through street relations."""
-    build = start_build(spark, data_dir)
-    return buildings.match_by_relation(build.layers.buildings, build.layers.street_members, build.street_relations)
+    return start_build(spark, data_dir).relation_matches
 
 
 def building_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,8 +178,8 @@ def build_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_housenumbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw house number, cleaned, and whether it is usable."""
-    numbered = start_build(spark, data_dir).addresses.where("housenumber IS NOT NULL")
-    distinct = numbered.selectExpr("country_code", "source", "osm_id", "housenumber AS raw").distinct()
+    pooled = buildings.pool_addresses(read_table(spark, data_dir, "imp_buildings"), read_table(spark, data_dir, "imp_points"))
+    distinct = pooled.where("housenumber IS NOT NULL").selectExpr("country_code", "source", "osm_id", "housenumber AS raw").distinct()
     return distinct.selectExpr("*", f"{clean_housenumber('raw')} AS cleaned").selectExpr("*", f"{starts_with_digit('cleaned')} AS usable")
 
 
@@ -193,7 +191,23 @@ def address_points_in_buildings(spark: SparkSession, data_dir: str) -> DataFrame
 def address_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, how many footprints reach the address table and why the others do not."""
     build = start_build(spark, data_dir)
-    return buildings.match_report(build.layers.buildings, build.name_matches, build.best_relation_matches, build.streets)
+    build.prepare("addresses", "streets")
+    return buildings.match_report(build.addresses, build.name_matches, build.best_relation_matches, build.streets)
+
+
+def street_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For addresses whose street name matches nothing in reach, the street that they probably mean."""
+    build = start_build(spark, data_dir)
+    build.prepare("addresses", "streets")
+    return audits.suggest_streets(build.addresses, build.name_matches, build.streets).selectExpr(
+        "country_code", "source", "osm_id", "addr_street", "street_osm_id", "street_name", "divergence", "distance"
+    )
+
+
+def postcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Footprints whose postcode contradicts the mapped postcode boundaries around them."""
+    found = audits.postcode_conflicts(read_table(spark, data_dir, "imp_buildings"), read_table(spark, data_dir, "imp_areas"))
+    return found.selectExpr("country_code", "osm_id", "addr_postcode", "mapped_postcodes")
 
 
 def assign_compact_ids(spark: SparkSession, data_dir: str) -> DataFrame:

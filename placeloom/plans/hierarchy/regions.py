@@ -6,6 +6,7 @@ from placeloom.functions import planar
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.relational import first_per_key, summarize
 from placeloom.sources.tables import without_copies
+from placeloom.storage.scratch import stage_table
 
 OBJECT_KEY = ["osm_id", "country_code"]
 
@@ -22,14 +23,17 @@ def pick_countries(areas: DataFrame) -> DataFrame:
     return first_per_key(outlines, ["country_code"], ["plane_area DESC", "osm_id"])
 
 
-def find_states(areas: DataFrame, countries: DataFrame) -> DataFrame:
-    """The states within each country's outline.
+def state_candidates(areas: DataFrame) -> DataFrame:
+    return areas.where("layer = 'admin' AND (place = 'state' OR admin_level = 4)")
+
+
+def find_states(candidates: DataFrame, countries: DataFrame) -> DataFrame:
+    """The candidates within their country's outline.
 
     An outline that holds none is taken to be broken, and all candidates are kept as a `fallback`.
     """
-    candidates = areas.where("layer = 'admin' AND (place = 'state' OR admin_level = 4)")
-    inside = AreaIndex.of(countries, carry=[]).covering_areas(candidates.select(*OBJECT_KEY, "plane_area", "way"))
-    inside = inside.selectExpr(*OBJECT_KEY, "true AS inside")
+    outlines = AreaIndex.of(countries, carry=["true AS inside"])
+    inside = stage_table(outlines.covering_areas(candidates.select(*OBJECT_KEY, "plane_area", "way")).drop("plane_area"), "states")
     evidence = countries.selectExpr(*OBJECT_KEY, "false AS inside").unionByName(inside)
     verdicts = summarize(
         evidence, ["country_code"], country_osm_id="max(IF(inside, NULL, osm_id))", fallback="NOT bool_or(inside)"

@@ -9,7 +9,7 @@ from placeloom.functions.text import as_integer, tag
 from placeloom.operators.clustering import with_clusters
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.relational import first_per_key, lookup, summarize
-from placeloom.plans.hierarchy.cities import POLYGON_KEY, index_by_city
+from placeloom.plans.hierarchy.cities import POLYGON_KEY
 from placeloom.plans.hierarchy.regions import OBJECT_KEY
 from placeloom.sources.tables import without_copies
 from placeloom.storage.scratch import materialize
@@ -31,28 +31,28 @@ BOROUGH_LEVEL = 9
 _IS_STREET_KIND = one_of("kind", STREET_KINDS)
 
 
-def highways(lines: DataFrame) -> DataFrame:
-    return without_copies(lines.where("layer = 'highway'").drop("layer"))
+def street_class_roads(lines: DataFrame) -> DataFrame:
+    return without_copies(lines.where(f"layer = 'highway' AND {_IS_STREET_KIND}").drop("layer"))
 
 
-def assign_roads(lines: DataFrame, cities: DataFrame, polygons: AreaIndex) -> DataFrame:
-    """The street-class roads that lie wholly in a city, with `city_osm_id` and its `place_order`."""
-    labels = [
+def assign_roads(roads: DataFrame, holders: DataFrame, cities: DataFrame) -> DataFrame:
+    """The roads that a polygon in `holders` wholly contains, with `city_osm_id` and its `place_order`."""
+    claimants = cities.selectExpr(
+        *POLYGON_KEY,
         "osm_id AS city_osm_id",
         f"{case_of('place', PLACE_ORDER, OTHER_PLACE_ORDER)} AS place_order",
         f"{as_integer(tag('admin_level'))} AS tagged_level",
-    ]
+    )
     rank = ["place_order", "tagged_level DESC NULLS FIRST"]
-    roads = highways(lines.where(_IS_STREET_KIND))
-    around = index_by_city(polygons, cities, labels, [*rank, "city_osm_id"]).containing_lines(roads.select(*OBJECT_KEY, "way"))
-    claims = first_per_key(around, OBJECT_KEY, [*rank, "polygon_area", "city_osm_id"])
+    per_polygon = first_per_key(claimants, POLYGON_KEY, [*rank, "city_osm_id"])
+    claims = first_per_key(lookup(holders, per_polygon, POLYGON_KEY, "inner"), OBJECT_KEY, [*rank, "polygon_area", "city_osm_id"])
     return roads.join(claims.select(*OBJECT_KEY, "city_osm_id", "place_order", "polygon_osm_id"), OBJECT_KEY)
 
 
-def explain_dropped(lines: DataFrame, polygons: AreaIndex) -> DataFrame:
+def explain_dropped(lines: DataFrame, holders: DataFrame, polygons: AreaIndex) -> DataFrame:
     """The highways that `assign_roads` leaves out, each with the `reason`."""
-    contained = polygons.containing_lines(highways(lines.where(_IS_STREET_KIND)).select(*OBJECT_KEY, "way"))
-    dropped = materialize(highways(lines).drop("tags").join(contained, OBJECT_KEY, "left_anti"))
+    highways = without_copies(lines.where("layer = 'highway'").drop("layer", "tags"))
+    dropped = materialize(highways.join(holders, OBJECT_KEY, "left_anti"))
     touching = polygons.touching_lines(dropped.where(_IS_STREET_KIND).select(*OBJECT_KEY, "way"))
     reason = f"CASE WHEN NOT {_IS_STREET_KIND} THEN 'excluded_kind' WHEN touches THEN 'on_boundary' ELSE 'outside_cities' END"
     return dropped.join(touching.selectExpr("*", "true AS touches"), OBJECT_KEY, "left").selectExpr(

@@ -14,7 +14,7 @@ from placeloom.plans.publishing.store import Store
 from placeloom.sources.pbf import read_pbf
 from placeloom.sources.tables import Elements
 from placeloom.sources.xml import read_xml
-from placeloom.storage.scratch import new_folder
+from placeloom.storage.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +43,11 @@ def extract(
     absent = sorted(set(codes) - set(countries.present_in(elements.nodes)))
     if absent:
         raise FileNotFoundError(f"{source_dir} holds no nodes of {', '.join(absent)}")
-    layers = import_layers(elements).write(new_folder(spark, "import"))
-    return dumps.export(AddressBuild(layers, wiki).tables(id_offset), dumps_dir, codes)
+    imported = temporary_folder(spark, "import")
+    layers = import_layers(elements).write(imported.path)
+    written = dumps.export(AddressBuild(layers, wiki).tables(id_offset), dumps_dir, codes)
+    imported.discard()
+    return written
 
 
 def extract_and_publish(

@@ -13,7 +13,7 @@ from placeloom.functions.sql import case_of, one_of
 from placeloom.operators.relational import first_per_key, lookup, summarize
 from placeloom.plans.hierarchy import ids
 from placeloom.plans.hierarchy.tables import ALIAS_TABLE, REGISTRY_TABLE, AddressTables, overview
-from placeloom.plans.publishing import dumps, extraction, merge
+from placeloom.plans.publishing import dumps, extraction, merge, preview
 from placeloom.plans.publishing.restore import restore
 from placeloom.plans.publishing.store import Store
 from placeloom.session import run_together
@@ -131,3 +131,13 @@ def upsert_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def store_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts and highest ids of the store's seven tables."""
     return merge.row_counts(read_table(spark, data_dir, "store_objects"))
+
+
+def id_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that restoring the dumps retires, each with its successor, for whoever has saved one."""
+    return preview.id_redirects(read_table(spark, data_dir, "store_objects"), read_table(spark, data_dir, "dump_objects"))
+
+
+def reload_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each dump would change, and which ones lose so much that they should be held back."""
+    return preview.reload_impact(read_table(spark, data_dir, "store_objects"), read_table(spark, data_dir, "dump_objects"))

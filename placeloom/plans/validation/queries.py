@@ -36,13 +36,13 @@ def _dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dump_objects")
 
 
-def flagged_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ("store_objects", "dump_objects", "wiki_articles", "gazetteer")
     return review.flagged_objects(*(read_table(spark, data_dir, name) for name in tables))
 
 
 def _centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged = flagged_objects(spark, data_dir).where(anomalies.IS_COMPARED)
+    flagged = _flagged(spark, data_dir).where(anomalies.IS_COMPARED)
     return materialize(flagged.selectExpr("internal_id", "country_code", "object_type", "name", "lon", "lat"))
 
 
@@ -103,7 +103,7 @@ def validate_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def review_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each country's queue of flagged objects, most important first."""
-    return partitioned.save(review.queue(flagged_objects(spark, data_dir)), f"{_folder(spark, out_dir)}/review_queue")
+    return partitioned.save(review.queue(_flagged(spark, data_dir)), f"{_folder(spark, out_dir)}/review_queue")
 
 
 def name_language_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,10 @@ MAX_CONCURRENT_JOBS = 12
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Geometry costs much time per byte, so small partitions should not be merged eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A build has several hundred generated classes, and a run repeats them for every country.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

@@ -97,4 +97,4 @@ class Layers:
 
 def without_copies(layer_rows: DataFrame) -> DataFrame:
     """Imported areas, lines, points or buildings, each once."""
-    return layer_rows.dropDuplicates([name for name in ("osm_id", "country_code", "layer") if name in layer_rows.columns])
+    return layer_rows.dropDuplicates([name for name in ("osm_id", "country_code", "layer", "source") if name in layer_rows.columns])

@@ -7,6 +7,7 @@ articles, and the fields are parsed in parallel.
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from placeloom import schemas
@@ -38,9 +39,11 @@ def read_wiki_dump(spark: SparkSession, folder: str, table: str = ARTICLE_TABLE)
     if not blocks:
         raise UnreadableFile(f"{folder} holds no rows of {table}")
 
-    layout = " ".join(f"WHEN line > {first} AND line < {last} THEN array{places}" for first, last, places in blocks)
-    rows = lines.selectExpr("file", r"split(value, '\t') AS fields", f"CASE {layout} END AS places").where("places IS NOT NULL")
-    checked = "IF(size(fields) = element_at(places, -1), fields, raise_error(concat('wrong number of fields in ', file)))"
+    # Fewer rows than MAX_MARKERS.
+    ranges = spark.createDataFrame(pa.Table.from_pylist(blocks)).hint("broadcast")
+    within = lines.join(ranges, "file").where("line > opening AND line < closing")
+    rows = within.selectExpr("file", "places", "width", r"split(value, '\t') AS fields")
+    checked = "IF(size(fields) = width, fields, raise_error(concat('wrong number of fields in ', file)))"
     return rows.selectExpr("places", f"{checked} AS fields").selectExpr(*(
         f"CAST({_unescaped(f'fields[places[{number}]]')} AS {column.dataType.simpleString()}) AS {column.name}"
         for number, column in enumerate(schemas.WIKI_ARTICLES)
@@ -53,8 +56,8 @@ def load_wiki_dump(spark: SparkSession, folder: str, target: str) -> DataFrame:
     return spark.read.schema(schemas.WIKI_ARTICLES).parquet(target)
 
 
-def _article_blocks(markers: list[Row], table: str) -> list[tuple[int, int, tuple[int, ...]]]:
-    """Each article block's opening and closing line, and the places of our columns plus its width."""
+def _article_blocks(markers: list[Row], table: str) -> list[dict]:
+    """Each article block's file, opening and closing line, width, and the places of our columns."""
     if len(markers) > MAX_MARKERS:
         raise UnreadableFile(f"more than {MAX_MARKERS} lines open or close a block")
     blocks, opening = [], None
@@ -68,7 +71,10 @@ def _article_blocks(markers: list[Row], table: str) -> list[tuple[int, int, tupl
             if name == table:
                 listed = re.findall(r'[^\s,"]+', column_list) if column_list else schemas.WIKI_ARTICLES.names
                 columns = [COLUMN_SYNONYMS.get(column, column) for column in listed]
-                blocks.append((opening.line, marker.line, (*map(columns.index, schemas.WIKI_ARTICLES.names), len(columns))))
+                blocks.append({
+                    "file": marker.file, "opening": opening.line, "closing": marker.line, "width": len(columns),
+                    "places": [columns.index(name) for name in schemas.WIKI_ARTICLES.names],
+                })
             opening = None
     if opening:
         raise UnreadableFile(f"{opening.file} ends within a block")

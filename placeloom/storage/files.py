@@ -78,3 +78,6 @@ class OwnFolder(Files):
 
     def discard(self) -> None:
         self._fs.delete(self._path(self.path), True)
+
+    def discard_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path(self.path))

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeloom.storage.files import OwnFolder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
@@ -20,10 +22,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for output that is to stay."""
     return f"{shared_folder(spark)}/placeloom/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder in the shared folder, which is gone at the latest when the application ends."""
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/placeloom", label)
+    folder.discard_at_exit()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that several steps read."""
     shared_folder(rows.sparkSession)
@@ -36,6 +45,6 @@ def stage_table(rows: DataFrame, label: str) -> DataFrame:
     It costs more to write. In return readers scan only the columns they need and the optimizer
     knows the true size, which pays for wide tables and inside loops.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    path = temporary_folder(rows.sparkSession, label).path
+    rows.write.parquet(path, "append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

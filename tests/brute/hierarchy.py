@@ -6,7 +6,7 @@ from collections import Counter
 from functools import cached_property
 
 from tests.brute.geometry import Shape, box_holds, chains, geodesic_areas, geodesic_lengths, geohash, hull_area, plain, to_degrees
-from tests.brute.rows import TYPE_ORDER, as_integer, first, grouped, once, table, where, words
+from tests.brute.rows import TYPE_ORDER, as_integer, divergence, first, grouped, once, table, where, words
 
 SETTLEMENTS = words("city town village hamlet")
 STREET_KINDS = words(
@@ -357,6 +357,29 @@ class Country:
         counts = Counter(map(outcome, self.footprints))
         return [{"country_code": self.code, "outcome": name, "n_buildings": n, "share": n / counts.total()} for name, n in counts.items()]
 
+    @cached_property
+    def street_name_suggestions(self):
+        matched, found = grouped(self.match_addresses_by_name, "source", "osm_id"), []
+        for row in self.addresses:
+            if row["housenumber"] and row["addr_street"] and (row["source"], row["osm_id"]) not in matched:
+                near = [street for street in self.build_streets if row["shape"].within(street["shape"], 400)]
+                options = sorted(
+                    (divergence(row["addr_street"].lower(), street["name"].lower()), row["shape"].distance(street["shape"]), street["osm_id"], street["name"])
+                    for street in near
+                )
+                found += [row | dict(zip(words("divergence distance street_osm_id street_name"), best)) for best in options[:1] if best[0] <= 0.3]
+        return found
+
+    @cached_property
+    def postcode_conflicts(self):
+        postal, found = where(self.areas, layer="postal"), []
+        for row in self.footprints:
+            holders = around(postal, row["shape"].surface_point()) if row["addr_postcode"] else []
+            codes = {area["tags"].get("postal_code") if area["postal_code"] is None else area["postal_code"] for area in holders} - {None}
+            if codes and row["addr_postcode"] not in codes:
+                found.append(row | {"mapped_postcodes": sorted(codes)})
+        return found
+
     @cached_property
     def build_address_tables(self):
         tables = {

@@ -8,22 +8,13 @@ from statistics import fmean
 from tests.brute.geometry import geohash, great_circle
 from tests.brute.hierarchy import Country, Hierarchy
 from tests.brute.importing import Import
-from tests.brute.rows import TYPE_ORDER, first, grouped, table, where, words
+from tests.brute.rows import TYPE_ORDER, divergence, first, grouped, table, where, words
 
 SHARED = words("country state city natural_feature")
 NAMED = words("state city street natural_feature")
 LANGUAGES = {"AT": "de", "BE": "fr", "CH": "de", "DE": "de", "ES": "es", "FR": "fr", "GB": "en", "LU": "fr", "RU": "ru"}
 
 
-def divergence(a, b):
-    costs = list(range(len(b) + 1))
-    for i, letter in enumerate(a, 1):
-        above, costs = costs, [i]
-        for j, other in enumerate(b, 1):
-            costs.append(min(above[j] + 1, costs[-1] + 1, above[j - 1] + (letter != other)))
-    return costs[-1] / max(len(a), len(b), 1)
-
-
 def in_numbering_order(rows):
     return sorted(rows, key=lambda row: (row["country_code"], TYPE_ORDER.index(row["object_type"]), geohash(row["lon"], row["lat"]), row["osm_id"]))
 

@@ -22,7 +22,7 @@ STEPS = words("""
     assign_roads_to_cities dropped_roads cluster_road_pieces build_streets reassign_borough_streets street_importance
     match_addresses_by_name match_buildings_by_relation building_candidates build_buildings street_postcodes synthetic_postcodes
     address_points_in_buildings address_match_report locate_natural_features score_natural_features merge_natural_features
-    build_address_tables
+    street_name_suggestions postcode_conflicts build_address_tables
 """)
 
 brute_force = cache(Hierarchy.of)

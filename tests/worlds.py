@@ -153,6 +153,8 @@ def _layers() -> dict[str, list[dict]]:
         _house(25, "9", 5090, 990, postcode="B"),
         _house(26, "7", 60_600, 520, street=""),
         _house(27, None, 2500, 2500),
+        _house(28, None, 49_000, 500, postcode="01"),
+        _house(29, None, 49_000, 600, postcode=" 01"),
     ]
     entries = [(7, "Main", 102, "street"), (7, "Main", 20, "house"), (7, "Main", 20, ""), (7, "Main", 21, "address"), (7, "Main", 1, "house")]
     entries += [(7, "Main", 999, "house"), (7, "Main", 22, "sidewalk"), (7, "Main", 104, "street"), (8, None, 103, "street"), (8, None, 23, "house")]
