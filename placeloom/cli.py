@@ -53,13 +53,17 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Check the names in dumps against rules, the encyclopedia and the gazetteer."""
     places = partitioned.read(spark, args.gazetteer, schemas.GAZETTEER)
-    _, flags = phase.validate(dumps.read_objects(spark, args.dumps, args.countries), _wiki(spark, args), places, args.checks, args.skip)
+    _, flags = phase.validate(
+        dumps.read_objects(spark, args.dumps, args.countries), _wiki(spark, args), places, args.checks, args.skip
+    )
     log.info("raised %d flags", flags.count())
 
 
 def flag_changes(spark: SparkSession, args: Namespace) -> None:
     """Flag the names that restoring dumps would change, delete or add."""
-    changes = names.changes_by_reload(Store(spark, args.store).objects(), dumps.read_objects(spark, args.dumps, args.countries))
+    changes = names.changes_by_reload(
+        Store(spark, args.store).objects(), dumps.read_objects(spark, args.dumps, args.countries)
+    )
     FlagTable(spark, f"{args.checks}/flags").append(changes)
 
 
@@ -70,7 +74,9 @@ def restore_dumps(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Extract and restore countries in turn."""
-    extraction.extract_and_publish(spark, args.source, args.dumps, args.store, args.countries, _wiki(spark, args), args.format)
+    extraction.extract_and_publish(
+        spark, args.source, args.dumps, args.store, args.countries, _wiki(spark, args), args.format
+    )
 
 
 def check_languages(spark: SparkSession, args: Namespace) -> None:
@@ -81,10 +87,14 @@ def check_languages(spark: SparkSession, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="placeloom", description="Build, check and publish ranked addresses from map extracts.")
+    parser = ArgumentParser(
+        prog="placeloom", description="Build, check and publish ranked addresses from map extracts."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(job: Callable[[SparkSession, Namespace], None], *paths: str, per_country: bool = True) -> ArgumentParser:
+    def command(
+        job: Callable[[SparkSession, Namespace], None], *paths: str, per_country: bool = True
+    ) -> ArgumentParser:
         options = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
         if per_country:
@@ -94,13 +104,17 @@ def _parser() -> ArgumentParser:
         return options
 
     command(load_wiki, "source", "target", per_country=False)
-    command(load_gazetteer, "source", "target", per_country=False).add_argument("--layout", choices=("geonames", "plain"), default="geonames")
+    command(load_gazetteer, "source", "target", per_country=False).add_argument(
+        "--layout", choices=("geonames", "plain"), default="geonames"
+    )
     extracting, running = command(extract, "source", "dumps"), command(run, "source", "dumps", "store")
     for options in (extracting, running):
         options.add_argument("--format", choices=extraction.READERS, default="pbf")
         options.add_argument("--wiki", help=PATHS["wiki"])
     extracting.add_argument("--id-offset", type=int, default=0, help="ids start above this number")
-    command(validate, "dumps", "wiki", "gazetteer", "checks").add_argument("--skip", action="store_true", help="mark all as fine")
+    command(validate, "dumps", "wiki", "gazetteer", "checks").add_argument(
+        "--skip", action="store_true", help="mark all as fine"
+    )
     command(flag_changes, "dumps", "store", "checks")
     command(restore_dumps, "dumps", "store")
     command(check_languages, "store", "wiki", "checks")

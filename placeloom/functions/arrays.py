@@ -1,6 +1,6 @@
 """Moving between nested Arrow arrays and flat numpy arrays without a loop over rows."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import wraps
 
 import numpy as np
@@ -64,7 +64,9 @@ def fields(structs: pa.Array) -> list[np.ndarray]:
 
 def structs(**columns: pa.Array | np.ndarray) -> pa.Array:
     """A struct array, in which NaN becomes null."""
-    arrays = [column if isinstance(column, pa.Array) else pa.array(column, from_pandas=True) for column in columns.values()]
+    arrays = [
+        column if isinstance(column, pa.Array) else pa.array(column, from_pandas=True) for column in columns.values()
+    ]
     return pa.StructArray.from_arrays(arrays, names=list(columns))
 
 
@@ -80,9 +82,9 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
-def key_run_starts(keys: Iterable[pa.Array]) -> np.ndarray:
-    """`run_starts` for Arrow columns, in which null equals null."""
-    return run_starts(*(key.dictionary_encode("encode").indices.to_numpy() for key in keys))
+def value_numbers(values: pa.Array) -> np.ndarray:
+    """A number for each distinct value, null being one of them."""
+    return values.dictionary_encode("encode").indices.to_numpy()
 
 
 def expand(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,7 +35,9 @@ class _Geodesics:
     def __init__(self, legs: Segments):
         nodes, weights = np.polynomial.legendre.leggauss(_QUADRATURE_POINTS)
         self._nodes, self._weights = (nodes + 1) / 2, weights / 2
-        self._beta1, self._beta2 = (np.arctan((1 - FLATTENING) * np.sinh(end.imag / EARTH_RADIUS)) for end in (legs.start, legs.end))
+        self._beta1, self._beta2 = (
+            np.arctan((1 - FLATTENING) * np.sinh(end.imag / EARTH_RADIUS)) for end in (legs.start, legs.end)
+        )
         sweep = (legs.end - legs.start).real / EARTH_RADIUS
         self.sweep = sweep - 2 * np.pi * np.rint(sweep / (2 * np.pi))
         omega = self.sweep / np.sqrt(1 - ECCENTRICITY_SQUARED * np.cos((self._beta1 + self._beta2) / 2) ** 2)

@@ -27,7 +27,9 @@ def _cell(coordinate: np.ndarray, size: np.ndarray) -> np.ndarray:
 def _height_at(legs: Segments, x: np.ndarray, if_upright: np.ndarray) -> np.ndarray:
     step = legs.end - legs.start
     slanted = step.real != 0
-    return np.where(slanted, legs.start.imag + (x - legs.start.real) / np.where(slanted, step.real, 1) * step.imag, if_upright)
+    return np.where(
+        slanted, legs.start.imag + (x - legs.start.real) / np.where(slanted, step.real, 1) * step.imag, if_upright
+    )
 
 
 def visits(legs: Segments, size: np.ndarray, margin: float) -> tuple[Segments, np.ndarray, np.ndarray]:
@@ -39,12 +41,17 @@ def visits(legs: Segments, size: np.ndarray, margin: float) -> tuple[Segments, n
     leg, cell_x = expand(_cell(west - pad, size[legs.row]), _cell(east + pad, size[legs.row]) + 1)
     legs = legs.take(leg)
     side = size[legs.row]
-    clipped = [_height_at(legs, np.clip(end.real, cell_x * side - pad, (cell_x + 1) * side + pad), end.imag) for end in (legs.start, legs.end)]
+    clipped = [
+        _height_at(legs, np.clip(end.real, cell_x * side - pad, (cell_x + 1) * side + pad), end.imag)
+        for end in (legs.start, legs.end)
+    ]
     leg, cell_y = expand(_cell(np.minimum(*clipped) - pad, side), _cell(np.maximum(*clipped) + pad, side) + 1)
     return legs.take(leg), cell_x[leg], cell_y
 
 
-def _gather(legs: Segments, row: np.ndarray, cell_x: np.ndarray, cell_y: np.ndarray, flips: np.ndarray, size: np.ndarray) -> pa.Array:
+def _gather(
+    legs: Segments, row: np.ndarray, cell_x: np.ndarray, cell_y: np.ndarray, flips: np.ndarray, size: np.ndarray
+) -> pa.Array:
     """Group entries into one part per row and cell. The first entries stand for `legs`."""
     order = np.lexsort((cell_y, cell_x, row))
     is_new = run_starts(row[order], cell_x[order], cell_y[order])
@@ -85,5 +92,7 @@ def tiles(shapes: pa.Array, cell_sizes: pa.Array, margin: float = 0.0) -> pa.Arr
     crossings = crossings[np.lexsort((cell_y[crossings], cell_x[crossings], walls.row[crossings]))]
     pair, filled_y = expand(cell_y[crossings[0::2]], cell_y[crossings[1::2]])
     filled = crossings[0::2][pair]
-    entries = (walls.row, walls.row[filled]), (cell_x, cell_x[filled]), (cell_y, filled_y), (flips, np.ones(len(filled)))
+    entries = (walls.row, walls.row[filled]), (cell_x, cell_x[filled]), (cell_y, filled_y), (
+        flips, np.ones(len(filled))
+    )
     return _gather(walls, *map(np.concatenate, entries), size)

@@ -31,7 +31,9 @@ def bounds(points: str) -> str:
 
 
 def box_within(inner: str, outer: str) -> str:
-    return " AND ".join(f"{inner}.min_{axis} >= {outer}.min_{axis} AND {inner}.max_{axis} <= {outer}.max_{axis}" for axis in "xy")
+    return " AND ".join(
+        f"{inner}.min_{axis} >= {outer}.min_{axis} AND {inner}.max_{axis} <= {outer}.max_{axis}" for axis in "xy"
+    )
 
 
 def _anchors(group: np.ndarray, points: np.ndarray, n_groups: int) -> np.ndarray:

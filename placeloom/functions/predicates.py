@@ -15,8 +15,16 @@ ON_EDGE_TOLERANCE = 1e-8
 _SIDESTEP = 10 * ON_EDGE_TOLERANCE
 
 
-def _between(value: np.ndarray, a: np.ndarray, b: np.ndarray, tolerance: float) -> np.ndarray:
-    return (np.minimum(a, b) - value <= tolerance) & (value - np.maximum(a, b) <= tolerance)
+def _in_box(point: np.ndarray, corner: np.ndarray, opposite: np.ndarray, tolerance: float = 0.0) -> np.ndarray:
+    within = True
+    for axis in (np.real, np.imag):
+        low, high = np.minimum(axis(corner), axis(opposite)), np.maximum(axis(corner), axis(opposite))
+        within &= (low - axis(point) <= tolerance) & (axis(point) - high <= tolerance)
+    return within
+
+
+def _occurs(rows: np.ndarray, n_rows: int) -> np.ndarray:
+    return np.bincount(rows, minlength=n_rows) > 0
 
 
 class _Tiles:
@@ -24,61 +32,63 @@ class _Tiles:
 
     def __init__(self, parts: pa.Array):
         cell_x, cell_y, size, segments, parity = parts.flatten()
-        self.edges, self._parity, self._size = Segments.of(segments), parity.to_numpy(zero_copy_only=False), size.to_numpy()
-        self._west, self._south = cell_x.to_numpy() * self._size, cell_y.to_numpy() * self._size
+        cell = cell_x.to_numpy() + 1j * cell_y.to_numpy()
+        self.edges = Segments.of(segments)
+        self._parity = parity.to_numpy(zero_copy_only=False)
+        self._south_west, self._north_east = cell * size.to_numpy(), (cell + 1 + 1j) * size.to_numpy()
 
     def sides(self, points: np.ndarray, row: np.ndarray, tolerance: float = 0.0) -> np.ndarray:
         """Count the edges on the way out from each point: east to the cell's side, then north."""
-        crossings, on_edge = self._parity[row].astype(np.int64), np.zeros(len(row), dtype=bool)
-        east = (self._west + self._size)[row]
+        crossings = self._parity[row].astype(np.int64)
+        on_edge = np.zeros(len(row), dtype=bool)
+        east = self._north_east.real[row]
         for item, start, end in self.edges.against(row):
             point, step = points[item], end - start
             beyond = [(vertex.real > east[item]) & (vertex.imag > point.imag) for vertex in (start, end)]
             np.add.at(crossings, item[ray_crosses(start, end, point) ^ beyond[0] ^ beyond[1]], 1)
-            in_line = np.abs(cross(step, point - start)) <= tolerance * (np.abs(step.real) + np.abs(step.imag))
-            item, point, start, end = item[in_line], point[in_line], start[in_line], end[in_line]
-            on_edge[item[_between(point.real, start.real, end.real, tolerance) & _between(point.imag, start.imag, end.imag, tolerance)]] = True
+            in_line = np.flatnonzero(np.abs(cross(step, point - start)) <= tolerance * norm(step))
+            on_edge[item[in_line][_in_box(point[in_line], start[in_line], end[in_line], tolerance)]] = True
         return np.where(on_edge, BOUNDARY, np.where(crossings % 2, INSIDE, OUTSIDE))
 
     def probes(self, legs: Segments) -> tuple[np.ndarray, np.ndarray]:
-        """A point from every stretch of the legs between the tile's edges, and the leg that it is on.
+        """A point from every stretch of the legs between two cuts, and the leg that it is on.
 
         A leg cannot change sides within such a stretch, so these points speak for all of it that is
         in the cell.
         """
+        leg, share = self._cuts(legs)
+        ends = np.flatnonzero(~run_starts(leg))
+        leg, middle = leg[ends], (share[ends - 1] + share[ends]) / 2
+        points = legs.start[leg] + middle * (legs.end - legs.start)[leg]
+        in_cell = _in_box(points, self._south_west[legs.row[leg]], self._north_east[legs.row[leg]])
+        return points[in_cell], leg[in_cell]
+
+    def sides_of_legs(self, legs: Segments) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and sides of all probes of the legs."""
+        points, leg = self.probes(legs)
+        return legs.row[leg], self.sides(points, legs.row[leg], ON_EDGE_TOLERANCE)
+
+    def _cuts(self, legs: Segments) -> tuple[np.ndarray, np.ndarray]:
+        """In order, the shares of each leg at which it starts, ends, or passes an edge or a cell's side."""
         every, step = np.arange(len(legs.row)), legs.end - legs.start
-        west, south, size = self._west[legs.row], self._south[legs.row], self._size[legs.row]
         cuts = [(every, np.zeros(len(every))), (every, np.ones(len(every)))]
 
         def cut_where_sign_changes(leg: np.ndarray, at_start: np.ndarray, at_end: np.ndarray) -> None:
             changes = at_start * at_end < 0
             cuts.append((leg[changes], at_start[changes] / (at_start - at_end)[changes]))
 
-        for offset in (0, size):
-            cut_where_sign_changes(every, legs.start.real - (west + offset), legs.end.real - (west + offset))
-            cut_where_sign_changes(every, legs.start.imag - (south + offset), legs.end.imag - (south + offset))
+        for corner in (self._south_west[legs.row], self._north_east[legs.row]):
+            for axis in (np.real, np.imag):
+                cut_where_sign_changes(every, axis(legs.start - corner), axis(legs.end - corner))
         for leg, start, end in self.edges.against(legs.row):
             reaches = cross(step[leg], start - legs.start[leg]) * cross(step[leg], end - legs.start[leg]) <= 0
-            leg, start, end = leg[reaches], start[reaches], end[reaches]
-            cut_where_sign_changes(leg, cross(end - start, legs.start[leg] - start), cross(end - start, legs.end[leg] - start))
+            leg, start, edge = leg[reaches], start[reaches], (end - start)[reaches]
+            cut_where_sign_changes(leg, cross(edge, legs.start[leg] - start), cross(edge, legs.end[leg] - start))
 
         leg, share = map(np.concatenate, zip(*cuts))
         order = np.lexsort((share, leg))
         order = order[run_starts(leg[order], share[order])]
-        ends = np.flatnonzero(~run_starts(leg[order]))
-        leg, middle = leg[order[ends]], (share[order[ends - 1]] + share[order[ends]]) / 2
-        points = legs.start[leg] + middle * step[leg]
-        in_cell = _between(points.real, west[leg], (west + size)[leg], 0) & _between(points.imag, south[leg], (south + size)[leg], 0)
-        return points[in_cell], leg[in_cell]
-
-    def sides_of_legs(self, legs: Segments) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and sides of all probes of the legs."""
-        points, leg = self.probes(legs)
-        return legs.row[leg], self.sides(points, legs.row[leg], ON_EDGE_TOLERANCE)
-
-
-def _occurs(rows: np.ndarray, n_rows: int) -> np.ndarray:
-    return np.bincount(rows, minlength=n_rows) > 0
+        return leg[order], share[order]
 
 
 @vectorized(LONG)
@@ -101,7 +111,8 @@ def line_touches(tile: pa.Array, segments: pa.Array) -> pa.Array:
     row, side = area.sides_of_legs(legs)
     touches = _occurs(row[side == INSIDE], len(tile))
     for leg, start, end in area.edges.against(legs.row):
-        touches[legs.row[leg[gaps(start, end, legs.start[leg], legs.end[leg]) == 0]]] = True
+        meets = gaps(start, end, legs.start[leg], legs.end[leg]) == 0
+        touches[legs.row[leg[meets]]] = True
     return pa.array(touches)
 
 
@@ -120,7 +131,7 @@ def tile_covers(outer_tile: pa.Array, inner_tile: pa.Array) -> pa.Array:
         points, leg = cutter.probes(legs)
         step = (legs.end - legs.start)[leg]
         aside = 1j * step * (_SIDESTEP / norm(step))
-        points, row = np.r_[points + aside, points - aside], np.tile(legs.row[leg], 2)
+        points, row = np.concatenate([points + aside, points - aside]), np.tile(legs.row[leg], 2)
         astray = outer.sides(points, row) == OUTSIDE
         covered[row[astray][inner.sides(points[astray], row[astray]) == INSIDE]] = False
     return pa.array(covered)

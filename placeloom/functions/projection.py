@@ -38,7 +38,9 @@ def lon_lat(x: str = "x", y: str = "y") -> tuple[str, str]:
 
 def _to_degrees(geometry: pa.Array) -> pa.Array:
     if pa.types.is_list(geometry.type):
-        return pa.ListArray.from_arrays(offsets(sizes(geometry)), _to_degrees(geometry.flatten()), mask=geometry.is_null())
+        return pa.ListArray.from_arrays(
+            offsets(sizes(geometry)), _to_degrees(geometry.flatten()), mask=geometry.is_null()
+        )
     x, y = fields(geometry)
     degrees = [np.degrees(x / EARTH_RADIUS), np.degrees(2 * np.arctan(np.exp(y / EARTH_RADIUS)) - np.pi / 2)]
     return pa.StructArray.from_arrays(degrees, ["x", "y"], mask=geometry.is_null())

@@ -61,7 +61,9 @@ def _nest(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     shells: dict[int, list[np.ndarray]] = {}
     for number, ring in enumerate(rings):
         probe = _inner_point(ring)
-        boxed = np.flatnonzero(((west < probe.real) & (probe.real < east) & (south < probe.imag) & (probe.imag < north))[:number])
+        boxed = np.flatnonzero(
+            ((west < probe.real) & (probe.real < east) & (south < probe.imag) & (probe.imag < north))[:number]
+        )
         around = (other for other in boxed[::-1] if (_crossings(rings[other], probe.imag) > probe.real).sum() % 2)
         parent = next(around, None)
         shells.setdefault(parent if parent in shells else number, []).append(ring)

@@ -70,7 +70,12 @@ class Segments:
             packed = geometry.cast(pa.binary()).fill_null(b"")
             bounds = np.frombuffer(packed.buffers()[1], np.int32, len(packed) + 1, 4 * packed.offset)
             ends = np.frombuffer(packed.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]].view(complex)
-            return cls(ends[0::2], ends[1::2], np.repeat(np.arange(len(packed)), np.diff(bounds) // _SEGMENT_BYTES), len(packed))
+            return cls(
+                ends[0::2],
+                ends[1::2],
+                np.repeat(np.arange(len(packed)), np.diff(bounds) // _SEGMENT_BYTES),
+                len(packed),
+            )
         items, row = unnest(geometry)
         if pa.types.is_list(items.type):
             inner = cls.of(items)

@@ -121,5 +121,7 @@ def hatched(walls: Segments, spacing: float) -> Segments:
     low, high = np.sort(np.floor(np.array([walls.start.imag, walls.end.imag]) / spacing).astype(np.int64), axis=0)
     wall, level = expand(low, high + 2)
     lines = _stretches(walls.take(wall), level * spacing)
-    both = Segments(np.r_[walls.start, lines.start], np.r_[walls.end, lines.end], np.r_[walls.row, lines.row], walls.n_rows)
+    both = Segments(
+        np.r_[walls.start, lines.start], np.r_[walls.end, lines.end], np.r_[walls.row, lines.row], walls.n_rows
+    )
     return both.take(np.argsort(both.row, kind="stable"))

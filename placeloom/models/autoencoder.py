@@ -29,12 +29,14 @@ _FORMAT = "coalesce(number_format, 'none')"
 
 def _with_pattern(features: DataFrame, vocabularies: DataFrame) -> DataFrame:
     levels = (
-        f"IF({feature} IS NULL, -1, CAST(least(rint({steps} * log2(1 + {feature})), {TOP_LEVEL}) AS INT)) AS {feature}_level"
+        f"IF({feature} IS NULL, -1, least(int(rint({steps} * log2(1 + {feature}))), {TOP_LEVEL})) AS {feature}_level"
         for feature, steps in LEVELS_PER_DOUBLING.items()
     )
     # One row per country code, of at most a hundred formats.
     known = features.join(vocabularies.select("country_code", "formats").hint("broadcast"), "country_code")
-    return known.selectExpr(*features.columns, "size(formats) AS n_formats", f"array_position(formats, {_FORMAT}) AS format_number", *levels)
+    return known.selectExpr(
+        *features.columns, "size(formats) AS n_formats", f"array_position(formats, {_FORMAT}) AS format_number", *levels
+    )
 
 
 def _inputs(patterns: pd.DataFrame) -> np.ndarray:
@@ -68,8 +70,12 @@ def _train(histogram: pd.DataFrame) -> pd.DataFrame:
             blame = blame @ weights[depth][:-1].T * (1 - layers[depth] ** 2)
             drift[depth] += 0.1 * (gradient - drift[depth])
             spread[depth] += 0.001 * (gradient**2 - spread[depth])
-            weights[depth] -= LEARNING_RATE * drift[depth] / (1 - 0.9**step) / (np.sqrt(spread[depth] / (1 - 0.999**step)) + 1e-8)
-    return pd.DataFrame({"country_code": [histogram["country_code"].iloc[0]], "weights": [[matrix.tolist() for matrix in weights]]})
+            weights[depth] -= LEARNING_RATE * drift[depth] / (1 - 0.9**step) / (
+                np.sqrt(spread[depth] / (1 - 0.999**step)) + 1e-8
+            )
+    return pd.DataFrame(
+        {"country_code": [histogram["country_code"].iloc[0]], "weights": [[matrix.tolist() for matrix in weights]]}
+    )
 
 
 def _score(patterns: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
@@ -78,14 +84,20 @@ def _score(patterns: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     inputs = _inputs(patterns)
     outputs = _forward([np.stack(matrix) for matrix in model["weights"].iloc[0]], inputs)[-1]
     # A rare format is a unit that the network lacks, so all of it is lost.
-    return patterns.assign(reconstruction_error=((outputs - inputs) ** 2).sum(axis=1) + (patterns["format_number"] == 0))
+    return patterns.assign(
+        reconstruction_error=((outputs - inputs) ** 2).sum(axis=1) + (patterns["format_number"] == 0)
+    )
 
 
 def fit(features: DataFrame) -> DataFrame:
     """One model per country: its common `formats` and the network's `weights`."""
-    counts = summarize(features.selectExpr("country_code", f"{_FORMAT} AS format"), ["country_code", "format"], n="count(*)")
+    counts = summarize(
+        features.selectExpr("country_code", f"{_FORMAT} AS format"), ["country_code", "format"], n="count(*)"
+    )
     shares = lookup(counts, summarize(counts, ["country_code"], total="sum(n)"), ["country_code"])
-    vocabularies = summarize(shares, ["country_code"], formats=f"sort_array(collect_list(IF(n * {COMMON_ONE_IN} >= total, format, NULL)))")
+    vocabularies = summarize(
+        shares, ["country_code"], formats=f"sort_array(collect_list(IF(n * {COMMON_ONE_IN} >= total, format, NULL)))"
+    )
     histograms = summarize(_with_pattern(features, vocabularies), _PATTERN, n="count(*)")
     return histograms.groupBy("country_code").applyInPandas(_train, MODEL_SCHEMA).join(vocabularies, "country_code")
 
@@ -94,7 +106,7 @@ def reconstruction_errors(features: DataFrame, models: DataFrame) -> DataFrame:
     """Add `reconstruction_error` to the buildings of the countries that have a model."""
     encoded = _with_pattern(features, models)
     patterns = encoded.select(*_PATTERN).distinct()
-    errors = patterns.groupBy("country_code").cogroup(models.selectExpr("country_code AS modelled", "weights").groupBy("modelled")).applyInPandas(
-        _score, patterns.selectExpr("*", "0D AS reconstruction_error").schema
-    )
+    networks = models.selectExpr("country_code AS modelled", "weights").groupBy("modelled")
+    scored_schema = patterns.selectExpr("*", "0D AS reconstruction_error").schema
+    errors = patterns.groupBy("country_code").cogroup(networks).applyInPandas(_score, scored_schema)
     return lookup(encoded, errors, _PATTERN).selectExpr(*features.columns, "reconstruction_error")

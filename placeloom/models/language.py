@@ -35,7 +35,9 @@ def examples_from(articles: DataFrame) -> DataFrame:
 def _with_grams(rows: DataFrame, text: str) -> DataFrame:
     """Repeat each row for every `gram` of its text, which is padded so that grams see its ends."""
     return (
-        rows.selectExpr("*", f"concat('^', lower({text}), '$') AS _padded", f"explode(sequence(1, {LONGEST_GRAM})) AS _n")
+        rows.selectExpr(
+            "*", f"concat('^', lower({text}), '$') AS _padded", f"explode(sequence(1, {LONGEST_GRAM})) AS _n"
+        )
         .selectExpr("*", "explode(sequence(1, greatest(length(_padded) - _n + 1, 1))) AS _at")
         .selectExpr(*rows.columns, "substr(_padded, _at, _n) AS gram")
     )
@@ -55,24 +57,31 @@ class LanguageDetector:
         """Learn to tell `lang` from `title`, and save the model at `path`."""
         grams = _with_grams(examples.select("title", "lang"), "title")
         counts = materialize(summarize(
-            summarize(grams, ["gram", "lang"], n="count(*)"), ["gram"], counts="map_from_entries(collect_list(struct(lang, n)))"
+            summarize(grams, ["gram", "lang"], n="count(*)"),
+            ["gram"],
+            counts="map_from_entries(collect_list(struct(lang, n)))",
         ))
         # Every example has the opening pad, and each gram counts as vocabulary in its first language.
-        totals = sorted(summarize(
-            counts.selectExpr("gram", "posexplode(counts)"), ["key"],
-            n_grams="sum(value)", n_examples="sum(IF(gram = '^', value, 0))", n_distinct="count_if(pos = 0)",
-        ).collect())
+        per_language = summarize(
+            counts.selectExpr("gram", "posexplode(counts) AS (nth, lang, n)"),
+            ["lang"],
+            n_grams="sum(n)",
+            n_examples="sum(IF(gram = '^', n, 0))",
+            n_distinct="count_if(nth = 0)",
+        )
+        totals = sorted(per_language.collect())
         if not totals:
             log.warning("there are no examples to learn languages from, so none will be detected")
             return cls({}, counts)
         unseen = SMOOTHING * sum(row.n_distinct for row in totals)
         likelihoods = ", ".join(
-            f"ln((coalesce(counts[{literal(row.key)}], 0) + {literal(SMOOTHING)}) / {literal(row.n_grams + unseen)})" for row in totals
+            f"ln((coalesce(counts[{literal(row.lang)}], 0) + {literal(SMOOTHING)}) / {literal(row.n_grams + unseen)})"
+            for row in totals
         )
         files = Files(examples.sparkSession, path)
         files.write_text(f"{path}/priors.json")
         counts.selectExpr("gram", f"array({likelihoods}) AS likelihoods").write.parquet(f"{path}/grams", "overwrite")
-        files.write_text(f"{path}/priors.json", json.dumps({row.key: math.log(row.n_examples) for row in totals}))
+        files.write_text(f"{path}/priors.json", json.dumps({row.lang: math.log(row.n_examples) for row in totals}))
         return cls.load(examples.sparkSession, path)
 
     @classmethod
@@ -81,7 +90,9 @@ class LanguageDetector:
         priors = Files(spark, path).read_text(f"{path}/priors.json")
         if not priors:
             return None
-        return cls(json.loads(priors), spark.read.schema("gram STRING, likelihoods ARRAY<DOUBLE>").parquet(f"{path}/grams"))
+        return cls(
+            json.loads(priors), spark.read.schema("gram STRING, likelihoods ARRAY<DOUBLE>").parquet(f"{path}/grams")
+        )
 
     def detect(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the language `detected` in the column `text`, and the `confidence` in it from 0 to 1."""
@@ -89,11 +100,14 @@ class LanguageDetector:
             return rows.selectExpr("*", "CAST(NULL AS STRING) AS detected", "0D AS confidence")
         evidence = lookup(_with_grams(rows.select(text).distinct(), text), self.grams, ["gram"], "inner")
         totals = ", ".join(
-            f"{literal(prior)} + sum(likelihoods[{nth}]) / {literal(TEMPERATURE)}" for nth, prior in enumerate(self.priors.values())
+            f"{literal(prior)} + sum(likelihoods[{nth}]) / {literal(TEMPERATURE)}"
+            for nth, prior in enumerate(self.priors.values())
         )
-        answers = summarize(evidence, [text], scores=f"array({totals})").selectExpr("*", "array_max(scores) AS best").selectExpr(
+        languages = f"array({', '.join(map(literal, self.priors))})"
+        scored = summarize(evidence, [text], scores=f"array({totals})").selectExpr("*", "array_max(scores) AS best")
+        answers = scored.selectExpr(
             text,
-            f"element_at(array({', '.join(map(literal, self.priors))}), CAST(array_position(scores, best) AS INT)) AS detected",
+            f"element_at({languages}, CAST(array_position(scores, best) AS INT)) AS detected",
             "round(1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - best)), 9) AS confidence",
         )
         return lookup(rows, answers, [text]).selectExpr(*rows.columns, "detected", "confidence")

@@ -69,7 +69,9 @@ class NameEncoder:
         Common grams are what makes a name look at home, while a rare one seldom matches any peer
         and mostly adds noise. So, unlike in text retrieval, weight rises gently with frequency.
         """
-        (counts,) = _per_bucket(names.select("name").distinct().select(_distinct_buckets("name").alias("buckets")), n="count(*)")
+        (counts,) = _per_bucket(
+            names.select("name").distinct().select(_distinct_buckets("name").alias("buckets")), n="count(*)"
+        )
         return cls(np.sqrt(np.log(2 + counts[:-1])))
 
     @classmethod
@@ -84,7 +86,8 @@ class NameEncoder:
         """One row of unit length per name; all zeros for an empty name."""
         row, bucket = _grams(names)
         signed = np.where(bucket & DIMENSIONS, -1, 1) * self.weights[bucket]
-        vectors = np.bincount(row * DIMENSIONS + bucket % DIMENSIONS, signed, len(names) * DIMENSIONS).reshape(-1, DIMENSIONS)
+        slot = row * DIMENSIONS + bucket % DIMENSIONS
+        vectors = np.bincount(slot, signed, len(names) * DIMENSIONS).reshape(-1, DIMENSIONS)
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
     def similarity(self, first: str, second: str) -> Column:
@@ -103,7 +106,9 @@ class NameEncoder:
         harmless names apart lose it. Both kinds of pair count the same in total.
         """
         telling = F.array_except(_distinct_buckets("name"), _distinct_buckets("peer_name"))
-        odd, harmless = _per_bucket(pairs.select("apart", telling.alias("buckets")), odd="count_if(apart)", harmless="count_if(NOT apart)")
+        odd, harmless = _per_bucket(
+            pairs.select("apart", telling.alias("buckets")), odd="count_if(apart)", harmless="count_if(NOT apart)"
+        )
         per_kind = (odd[-1] + harmless[-1]) / 2
         push, pull = (counts[:-1] * per_kind / max(counts[-1], 1) for counts in (odd, harmless))
         return NameEncoder(self.weights * np.exp(FEEDBACK_STRENGTH * (push - pull) / (push + pull + FEEDBACK_INERTIA)))

@@ -47,7 +47,9 @@ def mean_vectors(edges: DataFrame, encoder: NameEncoder) -> DataFrame:
     ordered = edges.select("internal_id", "name").sortWithinPartitions("internal_id")
     totals = _add_up(ordered.mapInArrow(partial_sums, "internal_id BIGINT, sums ARRAY<DOUBLE>"), "internal_id")
     return totals.selectExpr("*", "CAST(rint(element_at(sums, -1)) AS BIGINT) AS n_neighbours").selectExpr(
-        "internal_id", "n_neighbours", "transform(slice(sums, 1, size(sums) - 1), total -> total / n_neighbours) AS context"
+        "internal_id",
+        "n_neighbours",
+        "transform(slice(sums, 1, size(sums) - 1), total -> total / n_neighbours) AS context",
     )
 
 

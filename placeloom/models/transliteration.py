@@ -35,12 +35,15 @@ def _letters(texts: DataFrame) -> DataFrame:
 def _align(pairs: DataFrame) -> DataFrame:
     """For each target letter, the `place` of the source letter that it most likely stems from."""
     diagonal = "(target_place - 0.5D) * length(source) / length(target) + 0.5D"
-    band = f"sequence(greatest(floor(diagonal) - {ALIGNMENT_BAND}, 1), least(ceil(diagonal) + {ALIGNMENT_BAND}, length(source)))"
+    first = f"greatest(floor(diagonal) - {ALIGNMENT_BAND}, 1)"
+    band = f"sequence({first}, least(ceil(diagonal) + {ALIGNMENT_BAND}, length(source)))"
     options = (
         pairs.selectExpr("*", "explode(sequence(1, length(target))) AS target_place")
         .selectExpr("*", "substr(target, target_place, 1) AS output", f"{diagonal} AS diagonal")
         .selectExpr("*", f"explode(CAST({band} AS ARRAY<INT>)) AS place")
-        .selectExpr("* EXCEPT (diagonal)", "substr(source, place, 1) AS letter", "exp(-abs(place - diagonal) / 2) AS nearness")
+        .selectExpr(
+            "* EXCEPT (diagonal)", "substr(source, place, 1) AS letter", "exp(-abs(place - diagonal) / 2) AS nearness"
+        )
     )
     slot = [*_PAIR, "target_place"]
     weighted = options.selectExpr("*", "nearness AS weight")
@@ -56,10 +59,13 @@ def _align(pairs: DataFrame) -> DataFrame:
 def learn_rules(pairs: DataFrame) -> DataFrame:
     """From non-empty `source` and `target` texts and their languages, each `context`'s `spelling`."""
     links = summarize(
-        _align(pairs.select(*_PAIR).distinct()), _PAIR, links="sort_array(collect_list(struct(target_place, place, output)))"
+        _align(pairs.select(*_PAIR).distinct()),
+        _PAIR,
+        links="sort_array(collect_list(struct(target_place, place, output)))",
     )
     examples = _letters(links).selectExpr(
-        "array_join(filter(links, link -> link.place = place).output, '') AS spelling", f"explode({_contexts()}) AS context"
+        "array_join(filter(links, link -> link.place = place).output, '') AS spelling",
+        f"explode({_contexts()}) AS context",
     )
     supported = summarize(examples, ["context", "spelling"], n="count(*)").where(f"n >= {MIN_RULE_SUPPORT}")
     return materialize(first_per_key(supported, ["context"], ["n DESC", "spelling"]).drop("n"))
@@ -68,9 +74,14 @@ def learn_rules(pairs: DataFrame) -> DataFrame:
 def render(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the `rendering` of each `source` in its `target_lang`. Letters without a rule stay."""
     text = [*LANGUAGES, "source"]
-    asked = _letters(rows.select(*text).distinct()).selectExpr("*", f"posexplode({_contexts()}) AS (vagueness, context)")
+    asked = _letters(rows.select(*text).distinct()).selectExpr(
+        "*", f"posexplode({_contexts()}) AS (vagueness, context)"
+    )
     spelled = summarize(
-        lookup(asked, rules, ["context"]), [*text, "place"], spelling="min_by(spelling, vagueness) FILTER (WHERE spelling IS NOT NULL)"
+        lookup(asked, rules, ["context"]),
+        [*text, "place"],
+        spelling="min_by(spelling, vagueness) FILTER (WHERE spelling IS NOT NULL)",
     )
     parts = "sort_array(collect_list(struct(place, coalesce(spelling, substr(source, place, 1)) AS letters))).letters"
-    return lookup(rows, summarize(spelled, text, rendering=f"array_join({parts}, '')"), text).selectExpr(*rows.columns, "rendering")
+    renderings = summarize(spelled, text, rendering=f"array_join({parts}, '')")
+    return lookup(rows, renderings, text).selectExpr(*rows.columns, "rendering")

@@ -1,67 +1,110 @@
 """Single-link clustering: shapes with equal keys belong together if chains of short gaps join them.
 
 Groups are sized up first. An ordinary one is solved within a task, which takes one shuffle in all.
-One that is huge, or piled on one spot, is solved by joins over bundles of similar segments, looking
-inside a bundle only while its verdict is open. Both ways are exact.
+One that is huge, or piled on one spot, is solved by the joins in `bundles`. Both ways are exact.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from placeloom.functions import planar
-from placeloom.functions.arrays import nest, run_starts, sizes, unnest, vectorized
+from placeloom.functions.arrays import nest, run_starts, unnest, value_numbers, vectorized
 from placeloom.functions.grid import CELL, visits
-from placeloom.functions.segments import Segments, as_lines, distance, gaps, in_chunks
-from placeloom.functions.sql import literal, record
+from placeloom.functions.planar import vertices
+from placeloom.functions.segments import Segments, as_lines, gaps, in_chunks
+from placeloom.functions.sql import literal
 from placeloom.functions.surface import hatched
-from placeloom.operators.graph import connected_components, relabel, unite
-from placeloom.operators.proximity import box_around, with_box_cells
-from placeloom.operators.relational import Names, compute_once, listed, lookup, summarize, union_all
-from placeloom.schemas import LINE, LONG
+from placeloom.operators.bundles import GROUP, components_of_segments
+from placeloom.operators.graph import TASK_LINKS, relabel, unite
+from placeloom.operators.relational import Names, listed, lookup, summarize
+from placeloom.schemas import INT, LINE
 from placeloom.storage.scratch import materialize, stage_table
 
 # The most vertices, and pairs of vertices in one cell, of a group that a task solves on its own.
 TASK_VERTICES = 100_000
 TASK_PAIRS = 5_000_000
 
-_GROUP = ["_group"]
 _CELL_PER_GAP = 2.0
-_ZOOM = 4
-_BLOCK = 8.0
 
 
-def with_clusters(
-    shapes: DataFrame, keys: Names, shape_id: str, gap: float, areas: bool = False, task_vertices: int = TASK_VERTICES
-) -> DataFrame:
-    """Add `cluster_id`, the smallest id among the shapes that chains of links lead to.
+@dataclass(frozen=True)
+class Clustering:
+    """Links shapes whose `keys` are equal, null being equal to null, and that come within `gap`.
 
-    The geometry is in `way`: a line or, for `areas`, polygons. Shapes are linked if their keys are
-    equal, null being equal to null, and they come within `gap` of each other. Ids are unique among
-    equal keys. `shapes` is read more than once and should be materialized.
+    A shape's geometry is in `way`: a line or, for `areas`, polygons. Its `shape_id` is unique among
+    equal keys. The shapes are read more than once and should be materialized.
     """
-    hashed = shapes.selectExpr("*", f"xxhash64({listed(keys)}) AS _hash")
-    heavy = _heavy_hashes(hashed, planar.vertices("way") if areas else "way", gap, task_vertices)
-    if heavy.count() == 0:
-        return _cluster_in_tasks(shapes, keys, shape_id, gap, areas)
-    heavy = stage_table(heavy, "heavy-groups")
-    light_shapes = hashed.join(heavy, "_hash", "left_anti").drop("_hash")
-    heavy_shapes = hashed.join(heavy, "_hash", "left_semi").selectExpr(*shapes.columns, f"struct({listed(keys)}) AS _group")
-    segments = heavy_shapes.select("_group", F.col(shape_id).alias("node"), F.explode(_outlines("way", gap=gap, areas=areas)).alias("segment"))
-    labels = _components_by_bundles(segments, gap, task_links=10 * task_vertices)
-    labelled = relabel(heavy_shapes.selectExpr("*", f"{shape_id} AS cluster_id"), labels, _GROUP, "cluster_id")
-    return _cluster_in_tasks(light_shapes, keys, shape_id, gap, areas).unionByName(labelled.drop("_group"))
-
-
-def _heavy_hashes(hashed: DataFrame, vertices: str, gap: float, task_vertices: int) -> DataFrame:
-    """The key hashes with too many vertices or, judged by where each shape starts, too many near pairs."""
-    cells = (f"floor(corners[0].{axis} / {literal(_CELL_PER_GAP * gap)}) AS cell_{axis}" for axis in "xy")
-    sized = hashed.selectExpr("_hash", f"{vertices} AS corners").selectExpr("_hash", *cells, "size(corners) AS n")
-    per_cell = summarize(sized, ["_hash", *CELL], n="sum(n)", pairs="(pow(sum(n), 2) - sum(pow(n, 2))) / 2")
-    per_group = summarize(per_cell, ["_hash"], too_much=f"sum(n) > {task_vertices} OR sum(pairs) > {TASK_PAIRS}")
-    return per_group.where("too_much").select("_hash")
+
+    keys: Names
+    shape_id: str
+    gap: float
+    areas: bool = False
+    task_vertices: int = TASK_VERTICES
+    task_links: int = TASK_LINKS
+
+    def label(self, shapes: DataFrame) -> DataFrame:
+        """Add each shape's `cluster_id`, the smallest id in its cluster, and the `cluster_size`."""
+        light, heavy = self._by_weight(shapes)
+        described = self._solve_in_tasks(light, None).selectExpr(
+            "*", f"members[0].{self.shape_id} AS cluster_id", "CAST(size(members) AS BIGINT) AS cluster_size"
+        )
+        labelled = described.selectExpr(*self.keys, "inline(members)", "cluster_id", "cluster_size")
+        if heavy is None:
+            return labelled
+        solved, cluster = materialize(self._solve_by_joins(heavy)), ["cluster_id", GROUP]
+        sized = lookup(solved, summarize(solved, cluster, cluster_size="count(*)"), cluster)
+        return labelled.unionByName(sized.drop(GROUP))
+
+    def gather(self, shapes: DataFrame, split_by: str | None = None) -> DataFrame:
+        """One row per cluster: the keys, and all other columns as its `members` in order of id.
+
+        With `split_by`, a finished cluster gives one row for each value of that column.
+        """
+        light, heavy = self._by_weight(shapes)
+        gathered = self._solve_in_tasks(light, split_by)
+        if heavy is None:
+            return gathered
+        by_id = f"(a, b) -> IF(a.{self.shape_id} < b.{self.shape_id}, -1, 1)"
+        members = f"array_sort(collect_list({self._member(shapes)}), {by_id})"
+        cluster = [*self.keys, "cluster_id", *filter(None, [split_by])]
+        collected = summarize(self._solve_by_joins(heavy), cluster, members=members)
+        return gathered.unionByName(collected.select(*self.keys, "members"))
+
+    def _member(self, shapes: DataFrame) -> str:
+        return f"struct({listed(name for name in shapes.columns if name not in self.keys)})"
+
+    def _by_weight(self, shapes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Set apart groups with too many vertices or, judged by where shapes start, too many near pairs."""
+        hashed = shapes.selectExpr("*", f"xxhash64({listed(self.keys)}) AS _hash")
+        cell_size = literal(_CELL_PER_GAP * self.gap)
+        placed = hashed.selectExpr("_hash", f"{vertices('way') if self.areas else 'way'} AS corners").selectExpr(
+            "_hash", "size(corners) AS n", *(f"floor(corners[0].{axis} / {cell_size}) AS cell_{axis}" for axis in "xy")
+        )
+        cells = summarize(placed, ["_hash", *CELL], n="sum(n)", pairs="(pow(sum(n), 2) - sum(pow(n, 2))) / 2")
+        groups = summarize(cells, ["_hash"], n="sum(n)", pairs="sum(pairs)")
+        heavy = groups.where(f"n > {self.task_vertices} OR pairs > {TASK_PAIRS}").select("_hash")
+        if heavy.count() == 0:
+            return shapes, None
+        heavy = stage_table(heavy, "heavy-groups")
+        return tuple(hashed.join(heavy, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+
+    def _solve_in_tasks(self, shapes: DataFrame, split_by: str | None) -> DataFrame:
+        groups = summarize(shapes, self.keys, everyone=f"collect_list({self._member(shapes)})")
+        # Most groups are a single shape, whose geometry need not leave the JVM.
+        needed = (f"IF(size(everyone) > 1, everyone.{name}, NULL)" for name in ("way", self.shape_id, split_by) if name)
+        solved = groups.withColumn("clusters", _find_clusters(*needed, gap=self.gap, areas=self.areas))
+        picked = "transform(clusters, places -> transform(places, place -> everyone[place]))"
+        return solved.selectExpr(*self.keys, f"explode(IF(size(everyone) > 1, {picked}, array(everyone))) AS members")
+
+    def _solve_by_joins(self, shapes: DataFrame) -> DataFrame:
+        alone = shapes.selectExpr("*", f"struct({listed(self.keys)}) AS {GROUP}", f"{self.shape_id} AS cluster_id")
+        segments = alone.withColumn("segment", F.explode(_outline_segments("way", gap=self.gap, areas=self.areas)))
+        nodes = segments.selectExpr(GROUP, "cluster_id AS node", "segment")
+        return relabel(alone, components_of_segments(nodes, self.gap, self.task_links), [GROUP], "cluster_id")
 
 
 def _outline(geometry: pa.Array, gap: float, areas: bool) -> Segments:
@@ -70,114 +113,34 @@ def _outline(geometry: pa.Array, gap: float, areas: bool) -> Segments:
 
 
 @vectorized(ArrayType(LINE))
-def _outlines(geometry: pa.Array, gap: float, areas: bool) -> pa.Array:
+def _outline_segments(geometry: pa.Array, gap: float, areas: bool) -> pa.Array:
     return as_lines(_outline(geometry, gap, areas))
 
 
-@vectorized(ArrayType(LONG))
-def _label_groups(id_lists: pa.Array, shape_lists: pa.Array, gap: float, areas: bool) -> pa.Array:
-    """Each shape's cluster id. Only segments near one cell, of shapes not yet joined, are compared."""
-    shapes, group = unnest(shape_lists)
-    legs, cell_x, cell_y = visits(_outline(shapes, gap, areas), np.full(len(shapes), _CELL_PER_GAP * gap), gap / 2)
+def _link(outlines: Segments, group: np.ndarray, gap: float) -> np.ndarray:
+    """A number per cluster for each shape. Only segments near one cell, and not yet joined, are compared."""
+    legs, cell_x, cell_y = visits(outlines, np.full(outlines.n_rows, _CELL_PER_GAP * gap), gap / 2)
     order = np.lexsort((legs.row, cell_y, cell_x, group[legs.row]))
-    legs, cell = legs.take(order), np.cumsum(run_starts(group[legs.row[order]], cell_x[order], cell_y[order]))
-    visitor = np.cumsum(run_starts(cell, legs.row))
-    root = np.arange(len(shapes))
-    for a, b in in_chunks(np.searchsorted(visitor, visitor, "right"), np.searchsorted(cell, cell, "right")):
-        apart = root[legs.row[a]] != root[legs.row[b]]
-        a, b = legs.take(a[apart]), legs.take(b[apart])
+    legs = legs.take(order)
+    cell = np.cumsum(run_starts(group[legs.row], cell_x[order], cell_y[order]))
+    shape_in_cell = np.cumsum(run_starts(cell, legs.row))
+    next_shape, next_cell = (np.searchsorted(run, run, "right") for run in (shape_in_cell, cell))
+    root = np.arange(outlines.n_rows)
+    for first, second in in_chunks(next_shape, next_cell):
+        apart = root[legs.row[first]] != root[legs.row[second]]
+        a, b = legs.take(first[apart]), legs.take(second[apart])
         linked = gaps(a.start, a.end, b.start, b.end) <= gap
         root = unite(root, a.row[linked], b.row[linked])
-    smallest = np.full(len(shapes), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, root, id_lists.flatten().to_numpy())
-    return nest(smallest[root], sizes(shape_lists))
-
-
-def _cluster_in_tasks(shapes: DataFrame, keys: Names, shape_id: str, gap: float, areas: bool) -> DataFrame:
-    payload = [name for name in shapes.columns if name not in keys]
-    groups = summarize(shapes, keys, members=f"collect_list(struct({listed(payload)}))")
-    in_company = "IF(size(members) > 1, members.{}, NULL)"
-    labels = _label_groups(in_company.format(shape_id), in_company.format("way"), gap=gap, areas=areas)
-    labelled = groups.withColumn("labels", labels).selectExpr(*keys, "inline(arrays_zip(members, labels)) AS (member, label)")
-    return labelled.selectExpr(*keys, "member.*", f"coalesce(label, member.{shape_id}) AS cluster_id")
-
-
-def _snippets(segments: DataFrame, unit: float) -> DataFrame:
-    """Each `segment` with its `snippet`s: parts at most `unit` long, measured in that unit."""
-    dx, dy = (f"(segment[1].{axis} - segment[0].{axis})" for axis in "xy")
-    ends = {
-        f"{axis}{end + 1}": f"(segment[0].{axis} + (nth + {end}) / n * {step}) / {literal(unit)}"
-        for end in (0, 1)
-        for axis, step in (("x", dx), ("y", dy))
-    }
-    return (
-        segments.selectExpr("*", f"greatest(ceil(hypot({dx}, {dy}) / {literal(unit)}), 1) AS n")
-        .selectExpr("*", "explode(sequence(0, n - 1)) AS nth")
-        .selectExpr("_group", "node", "segment", f"{record(**ends)} AS snippet")
-    )
-
-
-def _bundle(depth: int) -> str:
-    """Snippets are bundled by the cells of both their ends, on a grid that gets finer with depth."""
-    return record(**{end: f"floor(snippet.{end} * {_ZOOM**depth}D)" for end in ("x1", "y1", "x2", "y2")})
-
-
-def _bundles(snippets: DataFrame, depth: int) -> DataFrame:
-    """Each bundle with one `sample` segment, and whether it holds anything that differs from it."""
-    placed = snippets.selectExpr("*", f"{_bundle(max(depth - 1, 0))} AS parent", f"{_bundle(depth)} AS bundle")
-    return summarize(placed, [*_GROUP, "part", "parent", "bundle"], sample="min(segment)", mixed="min(snippet) != max(snippet)")
-
-
-def _as_end(bundles: DataFrame, end: str) -> DataFrame:
-    renamed = (f"{name} AS {name}_{end}" for name in ("parent", "bundle", "sample", "mixed"))
-    return bundles.selectExpr("_group", f"part AS {end}", *renamed)
-
-
-def _neighbouring(bundles: DataFrame) -> DataFrame:
-    """Pairs of coarsest bundles near enough to hold a link: two units of gap and one of each snippet."""
-    reach = 5
-    homes = _as_end(bundles, "a").selectExpr("*", *(f"floor(bundle_a.{axis}1 / {literal(_BLOCK)}) AS cell_{axis}" for axis in "xy"))
-    visitors = with_box_cells(_as_end(bundles, "b"), box_around("bundle_b.x1", "bundle_b.y1", reach), _BLOCK)
-    in_reach = " AND ".join(f"abs(bundle_a.{axis}1 - bundle_b.{axis}1) <= {reach}" for axis in "xy")
-    return homes.join(visitors, [*CELL, *_GROUP]).where(f"a < b AND {in_reach}")
-
-
-def _components_by_bundles(segments: DataFrame, gap: float, task_links: int) -> DataFrame:
-    """Components of groups of any size and density, in work near their number of segments.
-
-    The shapes of a coarsest bundle are all within `gap` of each other and form one `part`. Samples
-    within `gap` link two parts; samples beyond `gap` by more than their bundles' spread rule a link
-    out. Pairs in between are split and tried again, unless their parts are connected anyway.
-    """
-    unit, limit, link = gap / 2, literal(float(gap)), [*_GROUP, "a", "b"]
-
-    def judge(pairs: DataFrame, depth: int) -> DataFrame:
-        doubt = literal(gap + 3 * unit / _ZOOM**depth)
-        kept = compute_once(pairs, "gap", distance("sample_a", "sample_b")).where(f"gap <= IF(mixed_a OR mixed_b, {doubt}, {limit})")
-        return stage_table(kept.selectExpr(*link, "bundle_a", "bundle_b", f"gap <= {limit} AS linked"), "bundle-pairs")
-
-    placed = _snippets(segments, unit).selectExpr("*", f"{_bundle(0)} AS bundle")
-    parts = summarize(placed, [*_GROUP, "bundle"], part="min(node)")
-    snippets = materialize(lookup(placed, parts, [*_GROUP, "bundle"], "inner").drop("bundle"))
-    judged = judge(_neighbouring(_bundles(snippets, 0)), 0)
-    to_part = snippets.where("node != part").selectExpr("_group", "part AS a", "node AS b")
-    sure = materialize(to_part.unionByName(judged.where("linked").select(*link)).distinct())
-    labels = materialize(connected_components(sure, _GROUP, task_links))
-
-    undecided = judged.where("NOT linked").selectExpr("*", "a AS whole_a", "b AS whole_b")
-    for end in ("whole_a", "whole_b"):
-        undecided = relabel(undecided, labels, _GROUP, end)
-    undecided = materialize(undecided.where("whole_a != whole_b"))
-    late_links = []
-    while not undecided.isEmpty():
-        depth = len(late_links) + 1
-        pairs, finer = undecided.selectExpr(*link, "bundle_a AS parent_a", "bundle_b AS parent_b"), _bundles(snippets, depth)
-        for end in "ab":
-            pairs = pairs.join(_as_end(finer, end), [*_GROUP, end, f"parent_{end}"])
-        judged = judge(pairs, depth)
-        late_links.append(judged.where("linked").select(*link).distinct())
-        undecided = judged.join(late_links[-1], link, "left_anti")
-    if not late_links:
-        return labels
-    known = labels.where("node != component").selectExpr("_group", "component AS a", "node AS b")
-    return connected_components(materialize(union_all([known, *late_links])), _GROUP, task_links)
+    return root
+
+
+@vectorized(ArrayType(ArrayType(INT)))
+def _find_clusters(groups: pa.Array, id_lists: pa.Array, *splitters: pa.Array, gap: float, areas: bool) -> pa.Array:
+    """Each group's clusters, as the places of their members within the group, in order of id."""
+    shapes, group = unnest(groups)
+    roots = _link(_outline(shapes, gap, areas), group, gap)
+    cluster = [*(value_numbers(values.flatten()) for values in splitters), roots]
+    order = np.lexsort((id_lists.flatten().to_numpy(), *cluster))
+    starts = np.flatnonzero(run_starts(*(part[order] for part in cluster)))
+    places = (order - np.searchsorted(group, group)).astype(np.int32)
+    return nest(nest(places, np.diff(starts, append=len(order))), np.bincount(group[starts], minlength=len(groups)))

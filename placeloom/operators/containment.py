@@ -66,11 +66,16 @@ class AreaIndex:
     def of(cls, areas: DataFrame, carry: Names, finest: float = FINEST_CELL) -> "AreaIndex":
         """Index the polygons in `way`. The expressions in `carry` appear in every match."""
         sized = areas.selectExpr(
-            "country_code", *carry, "way", f"{_cell_size(finest)} AS cell_size", f"{planar.bounds(planar.vertices('way'))} AS area_box"
+            "country_code",
+            *carry,
+            "way",
+            f"{_cell_size(finest)} AS cell_size",
+            f"{planar.bounds(planar.vertices('way'))} AS area_box",
         )
         # With twice the other side's slack, whatever lies in an area finds a tile in each of its cells.
         tiles = materialize(_cut(sized, grid.tiles("way", "cell_size", margin=grid.SLACK), "tile"))
-        grids = summarize(tiles, ["cell_size"], most="max(n_tiles)", n_bytes=f"sum(length(tile.segments) + {_BYTES_PER_TILE})").collect()
+        n_bytes = f"sum(length(tile.segments) + {_BYTES_PER_TILE})"
+        grids = summarize(tiles, ["cell_size"], most="max(n_tiles)", n_bytes=n_bytes).collect()
         return cls(tiles, {row.cell_size: row.most for row in sorted(grids)}, sum(row.n_bytes for row in grids))
 
     def labelled(self, labels: DataFrame, on: Names) -> "AreaIndex":
@@ -93,7 +98,8 @@ class AreaIndex:
 
         The line is in `way`; its other columns identify it and are kept.
         """
-        near, pair = self._near_lines(lines).where(planar.box_within("box", "area_box")), _own_columns(lines, self.tiles)
+        near = self._near_lines(lines).where(planar.box_within("box", "area_box"))
+        pair = _own_columns(lines, self.tiles)
         verdicts = summarize(
             near.withColumn("sides", predicates.line_sides("tile", "part.segments")), pair,
             contained="count_if(NOT sides.leaves) = max(n_parts) AND bool_or(sides.enters)",
@@ -111,9 +117,12 @@ class AreaIndex:
         They have `way` and `plane_area`; all columns but `way` identify them and are kept. An area
         skips the grids on which nothing is large enough to cover it.
         """
-        fitting = (f"IF(plane_area <= {literal(most * size**2)}, {literal(size)}, NULL)" for size, most in self.grids.items())
-        visits = _on_grids(areas, fitting, f"{planar.bounds(planar.vertices('way'))} AS box").where("cell_size IS NOT NULL")
-        near = self._meet(_cut(visits, grid.tiles("way", "cell_size"), "part")).where(planar.box_within("box", "area_box"))
+        fitting = (
+            f"IF(plane_area <= {literal(most * size**2)}, {literal(size)}, NULL)" for size, most in self.grids.items()
+        )
+        visits = _on_grids(areas, fitting, f"{planar.bounds(planar.vertices('way'))} AS box")
+        parts = _cut(visits.where("cell_size IS NOT NULL"), grid.tiles("way", "cell_size"), "part")
+        near = self._meet(parts).where(planar.box_within("box", "area_box"))
         verdicts = summarize(
             near.withColumn("passes", predicates.tile_covers("tile", "part")), _own_columns(areas, self.tiles),
             covered="count_if(passes) = max(n_parts)",
@@ -129,7 +138,9 @@ class AreaIndex:
         return visits.join(self.tiles.hint(self._strategy), _TILE_KEY)
 
     def _near_points(self, points: DataFrame) -> DataFrame:
-        visits = _on_grids(points, map(literal, self.grids)).selectExpr("*", *(f"floor({axis} / cell_size) AS cell_{axis}" for axis in "xy"))
+        visits = _on_grids(points, map(literal, self.grids)).selectExpr(
+            "*", *(f"floor({axis} / cell_size) AS cell_{axis}" for axis in "xy")
+        )
         in_box = " AND ".join(f"{axis} >= area_box.min_{axis} AND {axis} <= area_box.max_{axis}" for axis in "xy")
         return self._meet(visits).where(in_box)
 

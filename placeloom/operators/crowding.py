@@ -29,11 +29,17 @@ def salted_join(probes: DataFrame, targets: DataFrame, on: Names) -> Pairs:
     if crowded.count() == 0:
         return Pairs(probes.join(targets, list(on)), crowded=False)
     crowded, shares = stage_table(crowded, "crowded-cells"), "coalesce(_shares, 1)"
-    visiting = probes.join(crowded, list(on), "left").selectExpr(*probes.columns, f"explode(sequence(0, {shares} - 1)) AS _salt")
-    dealt = targets.join(crowded, list(on), "left").selectExpr(*targets.columns, f"pmod(xxhash64({listed(targets.columns)}), {shares}) AS _salt")
+    visiting = probes.join(crowded, list(on), "left").selectExpr(
+        *probes.columns, f"explode(sequence(0, {shares} - 1)) AS _salt"
+    )
+    dealt = targets.join(crowded, list(on), "left").selectExpr(
+        *targets.columns, f"pmod(xxhash64({listed(targets.columns)}), {shares}) AS _salt"
+    )
     # A fixed number of partitions keeps the shares from being merged again for their few bytes.
     key, n_tasks = [*on, "_salt"], 2 * int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return Pairs(visiting.repartition(n_tasks, *key).join(dealt.repartition(n_tasks, *key), key).drop("_salt"), crowded=True)
+    return Pairs(
+        visiting.repartition(n_tasks, *key).join(dealt.repartition(n_tasks, *key), key).drop("_salt"), crowded=True
+    )
 
 
 def nearest_match(

@@ -77,7 +77,8 @@ def connected_components(links: DataFrame, keys: Names, task_links: int = TASK_L
     members, passes = None, 0
     while _largest_graph(links, keys) > task_links:
         passes += 1
-        lower_end = f"least(struct(xxhash64(a, {passes}) AS draw, a AS id), struct(xxhash64(b, {passes}) AS draw, b AS id))"
+        draws = (f"struct(xxhash64({end}, {passes}) AS draw, {end} AS id)" for end in "ab")
+        lower_end = f"least({', '.join(draws)})"
         ends = links.selectExpr(*keys, "explode(array(a, b)) AS node", f"{lower_end} AS choice")
         merges = stage_table(summarize(ends, [*keys, "node"], merged="min(choice).id"), "merges")
         members = merges if members is None else stage_table(relabel(members, merges, keys, "merged"), "members")

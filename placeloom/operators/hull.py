@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from placeloom.functions.arrays import fields, key_run_starts, nest, run_starts, structs, unnest
+from placeloom.functions.arrays import fields, nest, run_starts, structs, unnest, value_numbers
 from placeloom.operators.relational import Names
 from placeloom.schemas import LINE
 
@@ -24,7 +24,7 @@ def _chain(group: np.ndarray, x: np.ndarray, y: np.ndarray, walk: np.ndarray) ->
 def _hull_per_run(batch: pa.RecordBatch) -> pa.RecordBatch:
     """One row for each run of equal keys, with its points replaced by their closed hull."""
     *keys, point_lists = batch.columns
-    is_first = key_run_starts(keys)
+    is_first = run_starts(*map(value_numbers, keys))
     points, row = unnest(point_lists)
     group, (x, y) = (np.cumsum(is_first) - 1)[row], fields(points)
     walk = np.lexsort((y, x, group))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.functions.arrays import key_run_starts
+from placeloom.functions.arrays import run_starts, value_numbers
 from placeloom.functions.geohash import geohash_number
 from placeloom.functions.sql import literal
 from placeloom.operators.crowding import Pairs, nearest_match, salted_join
@@ -93,7 +93,13 @@ def nearest_within(
 ) -> DataFrame:
     """Like `pairs_within`, but only the nearest target; equal distances go to the smallest id."""
     one_per_spot = first_per_key(targets, [*_SPOT, *on], [target_id])
-    return nearest_match(queries, query_id, metres, lambda pending, radius: _search_radius(pending, one_per_spot, on, radius), ["distance_m", target_id])
+    return nearest_match(
+        queries,
+        query_id,
+        metres,
+        lambda pending, radius: _search_radius(pending, one_per_spot, on, radius),
+        ["distance_m", target_id],
+    )
 
 
 def count_within(rows: DataFrame, on: Names, metres: float) -> DataFrame:
@@ -121,7 +127,8 @@ def k_nearest(rows: DataFrame, on: Names, row_id: str, k: int) -> DataFrame:
     queries = bounded.where("_nth = 1").select(*spot, "_radius", "_step")
     steps = ", ".join(literal(row[0]) for row in queries.select("_step").distinct().collect())
     targets = bounded.selectExpr(*spot, "peer_id", f"explode(CAST(array({steps}) AS ARRAY<DOUBLE>)) AS _step")
-    pairs = _search(queries, targets, ["_step", "_group"], "_radius", "_step").rows.select(*spot, "distance_m", "peer_id")
+    found = _search(queries, targets, ["_step", "_group"], "_radius", "_step")
+    pairs = found.rows.select(*spot, "distance_m", "peer_id")
     nearest = top_per_key(pairs, spot, ["distance_m", "peer_id"], k + 1, "_nth")
     per_spot = summarize(nearest, spot, peers="sort_array(collect_list(struct(distance_m, peer_id)))")
     others = f"slice(filter(peers, peer -> peer.peer_id != {row_id}), 1, {k})"
@@ -140,16 +147,22 @@ def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
 
     def add_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            group = np.cumsum(key_run_starts(batch["_group"].flatten()))
+            group = np.cumsum(run_starts(*map(value_numbers, batch["_group"].flatten())))
             lon, lat = (np.radians(batch[axis].to_numpy()) for axis in _SPOT)
             on_sphere = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
             chords = np.full((4 * k, len(group)), 2.0)
             for lag in range(1, 2 * k + 1):
-                apart = np.where(group[lag:] == group[:-lag], np.linalg.norm(on_sphere[lag:] - on_sphere[:-lag], axis=1), 2.0)
+                apart = np.where(
+                    group[lag:] == group[:-lag], np.linalg.norm(on_sphere[lag:] - on_sphere[:-lag], axis=1), 2.0
+                )
                 chords[lag - 1, lag:] = chords[-lag, :-lag] = apart
             angle = 2 * np.arcsin(np.minimum(np.sort(chords, axis=0)[k - 1] / 2, 1))
             yield batch.append_column("_radius", pa.array(MEAN_EARTH_RADIUS * angle * 1.000001 + 1e-3))
 
     curve = ["_group", F.expr(geohash_number(precision=12))]
-    bounded = points.repartitionByRange(*curve).sortWithinPartitions(*curve).mapInArrow(add_radius, columns(points.schema, _radius=DOUBLE))
-    return bounded.selectExpr("*", f"pow({_GRID_RATIO}, ceil(log({_GRID_RATIO}, _radius / {literal(2 * METRES_PER_DEGREE)}))) AS _step")
+    bounded = points.repartitionByRange(*curve).sortWithinPartitions(*curve).mapInArrow(
+        add_radius, columns(points.schema, _radius=DOUBLE)
+    )
+    return bounded.selectExpr(
+        "*", f"pow({_GRID_RATIO}, ceil(log({_GRID_RATIO}, _radius / {literal(2 * METRES_PER_DEGREE)}))) AS _step"
+    )

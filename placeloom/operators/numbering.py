@@ -19,7 +19,9 @@ def with_position(rows: DataFrame, groups: Names, order: Names, **wider: Names)
     """
     sort_key = [F.expr(expression) for expression in (*groups, *order)]
     ordered = rows.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
-    ordered = materialize(ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"))
+    ordered = materialize(
+        ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row")
+    )
     scopes, run = {"position": groups, **wider}, [*groups, "_range"]
 
     def shift(scope: Names) -> str:
@@ -28,9 +30,13 @@ def with_position(rows: DataFrame, groups: Names, order: Names, **wider: Names)
 
     # A group's rows are contiguous, so there are fewer runs than partitions and groups together.
     shifts = materialize(summarize(ordered, run, n="count(*)", first_row="min(_row)").selectExpr(
-        *run, f"sum(n) OVER (PARTITION BY {listed(groups)}) AS group_size", *(f"{shift(scope)} AS {name}" for name, scope in scopes.items())
+        *run,
+        f"sum(n) OVER (PARTITION BY {listed(groups)}) AS group_size",
+        *(f"{shift(scope)} AS {name}" for name, scope in scopes.items()),
     ))
-    return ordered.join(F.broadcast(shifts), run).selectExpr(*rows.columns, "group_size", *(f"_row + {name} AS {name}" for name in scopes))
+    return ordered.join(F.broadcast(shifts), run).selectExpr(
+        *rows.columns, "group_size", *(f"_row + {name} AS {name}" for name in scopes)
+    )
 
 
 def flag_top_percent(rows: DataFrame, groups: Names, score: str, tie: str) -> DataFrame:

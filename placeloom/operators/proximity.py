@@ -53,9 +53,15 @@ class LineIndex:
         line's and their `distance`; copies of a row give one pair. The cell is part of the join
         key, so a very common value of `on` is spread over all the places where it occurs.
         """
-        pair = [name for name in dict.fromkeys(shapes.columns + self.pieces.columns) if name not in ("way", "segments", *grid.CELL)]
+        pair = [
+            name
+            for name in dict.fromkeys(shapes.columns + self.pieces.columns)
+            if name not in ("way", "segments", *grid.CELL)
+        ]
         visits = with_box_cells(shapes, planar.bounds(planar.vertices("way")), CELL_PER_REACH * self.reach)
-        measured = visits.join(self.pieces, [*grid.CELL, *on]).withColumn("gap", distance("way", "segments", first_is_area=True))
+        measured = visits.join(self.pieces, [*grid.CELL, *on]).withColumn(
+            "gap", distance("way", "segments", first_is_area=True)
+        )
         return summarize(measured, pair, distance="min(gap)").where(f"distance <= {literal(self.reach)}")
 
 
@@ -64,13 +70,21 @@ def nearest_point(queries: DataFrame, targets: DataFrame, query_id: str, target_
 
     Equal distances go to the smallest id, so targets on one spot shrink to one before the join.
     """
-    spots = summarize(targets.selectExpr(target_id, "x AS to_x", "y AS to_y"), ["to_x", "to_y"], **{target_id: f"min({target_id})"})
+    spots = summarize(
+        targets.selectExpr(target_id, "x AS to_x", "y AS to_y"), ["to_x", "to_y"], **{target_id: f"min({target_id})"}
+    )
 
     def search(pending: DataFrame, radius: float) -> Pairs:
         size = 2 * radius
         homes = spots.selectExpr("*", *(f"floor(to_{axis} / {literal(size)}) AS cell_{axis}" for axis in "xy"))
-        pairs, crowded = salted_join(with_box_cells(pending, box_around("x", "y", 1.001 * radius), size), homes, grid.CELL)
-        measured = pairs.selectExpr(query_id, target_id, "sqrt((x - to_x) * (x - to_x) + (y - to_y) * (y - to_y)) AS distance")
+        pairs, crowded = salted_join(
+            with_box_cells(pending, box_around("x", "y", 1.001 * radius), size), homes, grid.CELL
+        )
+        measured = pairs.selectExpr(
+            query_id, target_id, "sqrt((x - to_x) * (x - to_x) + (y - to_y) * (y - to_y)) AS distance"
+        )
         return Pairs(measured.where(f"distance <= {literal(radius)}"), crowded)
 
-    return nearest_match(queries.selectExpr(query_id, "x", "y"), query_id, float(reach), search, ["distance", target_id])
+    return nearest_match(
+        queries.selectExpr(query_id, "x", "y"), query_id, float(reach), search, ["distance", target_id]
+    )

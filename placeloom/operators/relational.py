@@ -59,7 +59,9 @@ def cheapest_per_key(
     band = f"dense_rank() OVER ({by_key} ORDER BY {listed(tiers, [f'floor({cost} / {margin})'])}) AS _band"
     least = f"min({cost}) OVER (PARTITION BY {listed(keys, tiers)}) AS _least"
     tied = rows.selectExpr("*", band).where("_band <= 3").selectExpr("*", least).where(f"{cost} - _least <= {margin}")
-    return first_per_key(tied.selectExpr(f"* EXCEPT (_band, _least, {cost})", f"_least AS {cost}"), keys, [*tiers, *ties])
+    return first_per_key(
+        tied.selectExpr(f"* EXCEPT (_band, _least, {cost})", f"_least AS {cost}"), keys, [*tiers, *ties]
+    )
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> DataFrame:

@@ -30,7 +30,8 @@ def planar_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def measure(shapes: DataFrame, mass: Column, vertices: str, area: str, length: str) -> DataFrame:
         return shapes.withColumns({"mass": mass, "box": F.expr(planar.bounds(vertices))}).selectExpr(
-            *SHAPE_KEY, f"{area} AS plane_area", f"{length} AS plane_length", "mass.x AS centroid_x", "mass.y AS centroid_y", "box.*"
+            *SHAPE_KEY, f"{area} AS plane_area", f"{length} AS plane_length", "mass.x AS centroid_x",
+            "mass.y AS centroid_y", "box.*",
         )
 
     polygons, lines = _polygons_and_lines(spark, data_dir)
@@ -51,7 +52,8 @@ def surface_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A representative point on every polygon and line."""
     polygons, lines = _polygons_and_lines(spark, data_dir)
     on_polygons = polygons.withColumn("way", surface.on_polygons("way"))
-    return on_polygons.unionByName(lines.withColumn("way", surface.on_lines("array(way)", "way"))).selectExpr(*SHAPE_KEY, "way.*")
+    on_lines = lines.withColumn("way", surface.on_lines("array(way)", "way"))
+    return on_polygons.unionByName(on_lines).selectExpr(*SHAPE_KEY, "way.*")
 
 
 def points_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +67,16 @@ def points_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of administrative areas in which one covers the other; the smallest is the parent."""
     boundaries = without_copies(read_table(spark, data_dir, "imp_areas").where("layer = 'admin'"))
-    areas = materialize(boundaries.select("country_code", "osm_id", planar.area_mass("way")["weight"].alias("plane_area"), "way"))
+    areas = materialize(
+        boundaries.select("country_code", "osm_id", planar.area_mass("way")["weight"].alias("plane_area"), "way")
+    )
     index = AreaIndex.of(areas, ["osm_id AS outer_osm_id", "plane_area AS outer_area"])
     covered = index.covering_areas(areas.withColumnRenamed("osm_id", "inner_osm_id"))
     pairs, inner = covered.where("inner_osm_id != outer_osm_id"), ["country_code", "inner_osm_id"]
     parents = summarize(pairs, inner, parent="min(struct(outer_area, outer_osm_id)).outer_osm_id")
-    return lookup(pairs, parents, inner, "inner").selectExpr(*inner, "outer_osm_id", "outer_osm_id = parent AS is_parent")
+    return lookup(pairs, parents, inner, "inner").selectExpr(
+        *inner, "outer_osm_id", "outer_osm_id = parent AS is_parent"
+    )
 
 
 def export_geometry_wkb(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

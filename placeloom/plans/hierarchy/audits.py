@@ -27,7 +27,9 @@ def suggest_streets(addresses: DataFrame, by_name: DataFrame, streets: DataFrame
     near = LineIndex.of(named, STREET_REACH).near(lost.select(*ADDRESS_KEY, "addr_street", "way"), ["country_code"])
     compared = near.selectExpr("*", f"{divergence('lower(addr_street)', 'lower(street_name)')} AS divergence")
     alike = compared.where(f"divergence <= {literal(MAX_MISSPELLING)}")
-    return cheapest_per_key(alike, ADDRESS_KEY, "distance", DISTANCE_TOLERANCE, ties=["street_osm_id"], tiers=["divergence"])
+    return cheapest_per_key(
+        alike, ADDRESS_KEY, "distance", DISTANCE_TOLERANCE, ties=["street_osm_id"], tiers=["divergence"]
+    )
 
 
 def postcode_conflicts(footprints: DataFrame, areas: DataFrame) -> DataFrame:

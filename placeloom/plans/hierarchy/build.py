@@ -51,7 +51,9 @@ class AddressBuild(Steps):
     @step
     def state_index(self) -> AreaIndex:
         self.prepare("states", "possible_state_index")
-        return self.possible_state_index.labelled(self.states.selectExpr("osm_id AS state_osm_id", "country_code"), cities.STATE_KEY)
+        return self.possible_state_index.labelled(
+            self.states.selectExpr("osm_id AS state_osm_id", "country_code"), cities.STATE_KEY
+        )
 
     @step
     def covered_boundaries(self) -> DataFrame:
@@ -191,20 +193,34 @@ class AddressBuild(Steps):
         )
         return materialize(outlined.unionByName(objects.of_features(self.merged_features)))
 
+    @step
+    def street_objects(self) -> DataFrame:
+        complete = postcodes.with_postcodes(self.finished_streets, self.finished_buildings)
+        return materialize(objects.from_plane(complete, "street", lines="lines"))
+
+    @step
+    def derived_postcodes(self) -> DataFrame:
+        outlines = postcodes.derive_outlines(self.finished_buildings, self.postal_areas, self.state_index)
+        return materialize(objects.of_outlines(outlines))
+
     def tables(self, id_offset: int = 0, run_time: datetime | None = None) -> AddressTables:
-        """Build everything, and number each country on from `id_offset`.
+        """Build everything, and number each country on from `id_offset`. Derived postcodes get no ids.
 
         Ids are drawn on a few narrow columns and joined back, so that geometry is never range-sorted.
         """
         self.prepare("finished_buildings", "finished_streets", "surroundings")
-        roads, houses = self.finished_streets, self.finished_buildings
-        positions = [self.surroundings.selectExpr(*objects.POSITION.names), objects.positions(roads, "street"), objects.positions(houses, "building")]
-        (drawn, final), street_objects, outlines = run_together(self.spark, [
-            lambda: ids.draw(union_all(positions), id_offset),
-            lambda: materialize(objects.from_plane(postcodes.with_postcodes(roads, houses), "street", lines="lines")),
-            lambda: materialize(objects.of_outlines(postcodes.derive_outlines(houses, self.postal_areas, self.state_index))),
+        positions = union_all([
+            self.surroundings.selectExpr(*objects.POSITION.names),
+            objects.positions(self.finished_streets, "street"),
+            objects.positions(self.finished_buildings, "building"),
+        ])
+        (drawn, final), _ = run_together(self.spark, [
+            lambda: ids.draw(positions, id_offset),
+            lambda: self.prepare("street_objects", "derived_postcodes"),
         ])
-        mapped = union_all([self.surroundings, street_objects, objects.from_plane(houses, "building", points="points", polygons="polygons")])
-        finished = mapped.drop("internal_id", "compact_id", "street_id").join(final, ids.IDENTITY).unionByName(outlines)
-        stamped = finished.withColumn("updated_at", F.lit(run_time or datetime.now(UTC))).selectExpr(*schemas.OBJECTS.names)
+        houses = objects.from_plane(self.finished_buildings, "building", points="points", polygons="polygons")
+        unnumbered = union_all([self.surroundings, self.street_objects, houses])
+        numbered = unnumbered.drop("internal_id", "compact_id", "street_id").join(final, ids.IDENTITY)
+        finished = numbered.unionByName(self.derived_postcodes).selectExpr(*schemas.OBJECTS.names)
+        stamped = finished.withColumn("updated_at", F.lit(run_time or datetime.now(UTC)))
         return AddressTables(stamped, ids.registry_of(drawn), ids.aliases_of(final))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from placeloom.functions import planar, surface
 from placeloom.functions.sql import case_of, one_of
 from placeloom.functions.text import clean_housenumber, starts_with_digit
-from placeloom.operators.clustering import with_clusters
+from placeloom.operators.clustering import Clustering
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.proximity import LineIndex
 from placeloom.operators.relational import cheapest_per_key, lookup, summarize
@@ -37,7 +37,9 @@ def pool_addresses(footprints: DataFrame, points: DataFrame) -> DataFrame:
 
 def match_by_name(addresses: DataFrame, streets: DataFrame) -> DataFrame:
     """Pair numbered addresses with every street in reach that bears the name they give."""
-    numbered = addresses.where("housenumber != '' AND addr_street IS NOT NULL AND (source = 'building' OR addr_street != '')")
+    numbered = addresses.where(
+        "housenumber != '' AND addr_street IS NOT NULL AND (source = 'building' OR addr_street != '')"
+    )
     named = streets.selectExpr("country_code", "name AS addr_street", "osm_id AS street_osm_id", "segments AS way")
     shapes = numbered.select(*ADDRESS_KEY, "addr_street", "way")
     return LineIndex.of(named, STREET_REACH).near(shapes, ["addr_street", "country_code"]).drop("addr_street")
@@ -86,17 +88,21 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
     Numbers are compared as they were typed and cleaned only afterwards.
     """
     address = ["street_osm_id", "housenumber", "unit", "country_code"]
-    merged = summarize(
-        with_clusters(candidates.where(_IS_USABLE), address, "osm_id", BUILDING_GAP, areas=True), ["cluster_id", *address, "postcode"],
-        parts="sort_array(collect_list(struct(osm_id, IF(method = 'point', NULL, way) AS area, IF(method = 'point', way[0][0][0], NULL) AS dot)))",
-    )
-    shaped = merged.selectExpr(
-        "country_code", "parts[0].osm_id AS osm_id", "parts.osm_id AS osm_ids", "street_osm_id",
-        f"{clean_housenumber('housenumber')} AS housenumber", "unit", "postcode",
-        "flatten(array_compact(parts.area)) AS polygons", "array_compact(parts.dot) AS points",
+    clustering = Clustering(address, "osm_id", BUILDING_GAP, areas=True)
+    merged = clustering.gather(candidates.where(_IS_USABLE), split_by="postcode").selectExpr(
+        "country_code",
+        "members[0].osm_id AS osm_id",
+        "members.osm_id AS osm_ids",
+        "street_osm_id",
+        f"{clean_housenumber('housenumber')} AS housenumber",
+        "unit",
+        "members[0].postcode AS postcode",
+        "flatten(filter(members, member -> member.method != 'point').way) AS polygons",
+        "transform(filter(members, member -> member.method = 'point'), member -> member.way[0][0][0]) AS points",
     )
-    placed = shaped.withColumns({"on_area": surface.on_polygons("polygons"), "on_dot": surface.among_points("points")})
-    return placed.selectExpr(*shaped.columns, *(f"coalesce(on_area.{axis}, on_dot.{axis}) AS {axis}" for axis in "xy"))
+    spots = {"on_area": surface.on_polygons("polygons"), "on_dot": surface.among_points("points")}
+    position = (f"coalesce(on_area.{axis}, on_dot.{axis}) AS {axis}" for axis in "xy")
+    return merged.withColumns(spots).selectExpr(*merged.columns, *position)
 
 
 def points_in_footprints(points: DataFrame, footprints: DataFrame) -> DataFrame:
@@ -131,5 +137,7 @@ def match_report(addresses: DataFrame, by_name: DataFrame, by_relation: DataFram
         WHEN street_exists THEN 'too_far'
         ELSE 'unknown_street' END"""
     judged = lookup(tagged.join(matched, OBJECT_KEY, "left"), names, ["addr_street", "country_code"])
-    counts = summarize(judged.selectExpr("country_code", f"{outcome} AS outcome"), ["country_code", "outcome"], n_buildings="count(*)")
+    counts = summarize(
+        judged.selectExpr("country_code", f"{outcome} AS outcome"), ["country_code", "outcome"], n_buildings="count(*)"
+    )
     return counts.selectExpr("*", "n_buildings / sum(n_buildings) OVER (PARTITION BY country_code) AS share")

@@ -19,13 +19,17 @@ COUNTY_LEVEL = 6
 STATE_KEY = ["state_osm_id", "country_code"]
 POLYGON_KEY = ["polygon_osm_id", "country_code"]
 
-_FROM_TAGS = ("kind AS place", f"{tag('postal_code')} AS postal_code", f"{as_integer(tag('admin_level'))} AS admin_level")
+_FROM_TAGS = (
+    "kind AS place", f"{tag('postal_code')} AS postal_code", f"{as_integer(tag('admin_level'))} AS admin_level"
+)
 _OWN_OUTLINE = ("osm_id AS polygon_osm_id", "plane_area AS polygon_area", "way")
 _IS_NAMED_SETTLEMENT = f"layer = 'place' AND {one_of('kind', SETTLEMENTS)} AND name IS NOT NULL"
 
 
 def _as_cities(rows: DataFrame, origin: str, attributes: Names, outline: Names) -> DataFrame:
-    return rows.selectExpr(*OBJECT_KEY, f"'{origin}' AS origin", "name", *attributes, "state_osm_id", "tags", "x", "y", *outline)
+    return rows.selectExpr(
+        *OBJECT_KEY, f"'{origin}' AS origin", "name", *attributes, "state_osm_id", "tags", "x", "y", *outline
+    )
 
 
 def covered_boundaries(areas: DataFrame, possible_states: AreaIndex) -> DataFrame:
@@ -37,7 +41,9 @@ def covered_boundaries(areas: DataFrame, possible_states: AreaIndex) -> DataFram
 def from_boundaries(areas: DataFrame, covered: DataFrame, states: DataFrame) -> DataFrame:
     """The boundaries that a true state covers; of overlapping states the smallest id counts."""
     in_states = covered.join(states.selectExpr("osm_id AS state_osm_id", "country_code"), STATE_KEY, "left_semi")
-    located = areas.where("layer = 'admin'").join(summarize(in_states, OBJECT_KEY, state_osm_id="min(state_osm_id)"), OBJECT_KEY)
+    located = areas.where("layer = 'admin'").join(
+        summarize(in_states, OBJECT_KEY, state_osm_id="min(state_osm_id)"), OBJECT_KEY
+    )
     return _as_cities(located, "admin", ["place", "postal_code", "admin_level"], _OWN_OUTLINE)
 
 
@@ -54,7 +60,9 @@ def from_points(points: DataFrame, cities: DataFrame, polygons: AreaIndex, state
     """
     candidates = points.where(_IS_NAMED_SETTLEMENT).selectExpr(*OBJECT_KEY, "name", "kind", "tags", "way.x", "way.y")
     surrounded = polygons.containing_points(states.containing_points(candidates))
-    best = first_per_key(surrounded, OBJECT_KEY, ["polygon_place IS NULL", "polygon_area", "polygon_osm_id", "state_osm_id"])
+    best = first_per_key(
+        surrounded, OBJECT_KEY, ["polygon_place IS NULL", "polygon_area", "polygon_osm_id", "state_osm_id"]
+    )
     new = best.where("polygon_place IS NULL").join(cities, OBJECT_KEY, "left_anti")
     return _as_cities(new, "point", _FROM_TAGS, ["polygon_osm_id", "polygon_area"])
 

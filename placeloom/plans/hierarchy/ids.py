@@ -42,7 +42,9 @@ def draw(objects: DataFrame, offset: int) -> tuple[DataFrame, DataFrame]:
         *IDENTITY, "street_osm_id", f"{max(offset, 1)} + in_country AS internal_id",
         f"IF({HAS_COMPACT_ID}, {offset} + position, NULL) AS compact_id",
     )
-    street_ids = drawn.where("object_type = 'street'").selectExpr("country_code", "osm_id AS street_osm_id", "compact_id AS street_id")
+    street_ids = drawn.where("object_type = 'street'").selectExpr(
+        "country_code", "osm_id AS street_osm_id", "compact_id AS street_id"
+    )
     final = materialize(summarize(
         lookup(drawn, street_ids, ["street_osm_id", "country_code"]), IDENTITY,
         internal_id="min(internal_id)", compact_id="min(compact_id)", street_id="min(street_id)",
@@ -53,7 +55,9 @@ def draw(objects: DataFrame, offset: int) -> tuple[DataFrame, DataFrame]:
 
 def renumber_internally(objects: DataFrame, offset: int) -> DataFrame:
     """Add a `new_internal_id` from one counter that runs through all countries."""
-    return _along_curve(objects, ["internal_id"], overall=[]).selectExpr(*objects.columns, f"{max(offset, 1)} + overall AS new_internal_id")
+    return _along_curve(objects, ["internal_id"], overall=[]).selectExpr(
+        *objects.columns, f"{max(offset, 1)} + overall AS new_internal_id"
+    )
 
 
 def renumber_compactly(objects: DataFrame, offset: int) -> DataFrame:
@@ -65,14 +69,17 @@ def renumber_compactly(objects: DataFrame, offset: int) -> DataFrame:
     starts = summarize(objects, ["country_code"], n="count(*)").selectExpr(
         "country_code", f"{offset} + sum(n) OVER (ORDER BY country_code) - n AS start"
     )
-    needed = objects.where(HAS_COMPACT_ID).select(*_TABLE, "osm_id", "internal_id", "compact_id", "street_id", "lon", "lat")
+    needed = objects.where(HAS_COMPACT_ID).select(
+        *_TABLE, "osm_id", "internal_id", "compact_id", "street_id", "lon", "lat"
+    )
     numbered = _along_curve(needed, ["internal_id"]).join(starts.hint("broadcast"), "country_code").selectExpr(
         *_TABLE, "osm_id", f"{geohash_text('curve')} AS geohash", "start + position AS new_id", "compact_id",
         "IF(object_type = 'building', street_id, NULL) AS street_id",
     )
     streets = numbered.where("object_type = 'street'").selectExpr("country_code", "compact_id AS street_id", "new_id")
     street = ["street_id", "country_code"]
-    return lookup(numbered, summarize(streets, street, new_street_id="min(new_id)"), street).drop("street_id", "compact_id")
+    new_streets = summarize(streets, street, new_street_id="min(new_id)")
+    return lookup(numbered, new_streets, street).drop("street_id", "compact_id")
 
 
 def keep_known_ids(objects: DataFrame, stored: DataFrame) -> DataFrame:
@@ -100,4 +107,6 @@ def require_unique_compact_ids(objects: DataFrame) -> None:
     counts = summarize(objects.where(HAS_COMPACT_ID), ["compact_id", *_TABLE], n="count(*)")
     repeated = counts.where("n > 1").first()
     if repeated:
-        raise ValueError(f"{repeated.country_code} has {repeated.n} {repeated.object_type}s with compact id {repeated.compact_id}")
+        raise ValueError(
+            f"{repeated.country_code} has {repeated.n} {repeated.object_type}s with compact id {repeated.compact_id}"
+        )

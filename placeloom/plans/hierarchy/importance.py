@@ -48,14 +48,17 @@ def _overridden(rows: DataFrame, own_score: str, articles: DataFrame | None) ->
         return rows.selectExpr("*", f"{own_score} AS importance", "false AS from_wiki")
     matched = lookup(rows.selectExpr("*", f"{tag('wikidata')} AS wd_page_title"), articles, ["wd_page_title"])
     return matched.selectExpr(
-        *rows.columns, f"coalesce(wiki_importance, {own_score}) AS importance", "wiki_importance IS NOT NULL AS from_wiki"
+        *rows.columns,
+        f"coalesce(wiki_importance, {own_score}) AS importance",
+        "wiki_importance IS NOT NULL AS from_wiki",
     )
 
 
 def score_cities(cities: DataFrame, articles: DataFrame | None) -> DataFrame:
     """Add `population`, its logarithmic `population_score`, and the final `importance`."""
     fewest, most = POPULATION_RANGE
-    population = f"coalesce({digits_as_number(tag('population'))}, {case_of('place', TYPICAL_POPULATION, OTHER_POPULATION)})"
+    typical = case_of("place", TYPICAL_POPULATION, OTHER_POPULATION)
+    population = f"coalesce({digits_as_number(tag('population'))}, {typical})"
     scored = cities.selectExpr("*", f"{population} AS population").selectExpr(
         "*", f"least(1D, ln(greatest({fewest}, population)) / ln({most})) AS population_score"
     )

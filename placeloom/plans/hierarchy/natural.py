@@ -18,7 +18,8 @@ from placeloom.storage.scratch import materialize
 
 # Values of the natural tag that make a point, or an area, a feature worth searching for.
 POINT_KINDS = (
-    "peak", "volcano", "glacier", "cliff", "cave_entrance", "hot_spring", "geyser", "saddle", "rock", "stone", "sinkhole",
+    "peak", "volcano", "glacier", "cliff", "cave_entrance", "hot_spring", "geyser", "saddle", "rock", "stone",
+    "sinkhole",
 )
 AREA_KINDS = ("water", "bay", "strait", "lake", "reservoir", "island", "islet", "glacier", "beach", "peninsula", "cape")
 SOURCE_PREFERENCE = {"point": 1, "area": 2, "line": 3}
@@ -43,7 +44,9 @@ def collect_features(points: DataFrame, areas: DataFrame, lines: DataFrame) -> D
 
 
 def _with_mass(features: DataFrame) -> DataFrame:
-    by_source = F.when(F.expr("source = 'area'"), planar.area_mass("polygons")).when(F.expr("source = 'line'"), planar.line_mass("vertices"))
+    by_source = F.when(F.expr("source = 'area'"), planar.area_mass("polygons")).when(
+        F.expr("source = 'line'"), planar.line_mass("vertices")
+    )
     return features.withColumn("mass", by_source.otherwise(planar.point_mass("vertices")))
 
 
@@ -54,7 +57,8 @@ def locate(features: DataFrame, states: AreaIndex, cities: DataFrame, polygons:
     towns = index_by_city(polygons, notable, ["osm_id AS city_osm_id", "importance AS city_importance"], preference)
     centroids = features.select(*OBJECT_KEY, "x", "y")
     in_state = summarize(states.containing_points(centroids), OBJECT_KEY, state_osm_id="min(state_osm_id)")
-    in_town = first_per_key(towns.containing_points(centroids), OBJECT_KEY, preference).select(*OBJECT_KEY, "city_osm_id")
+    best_towns = first_per_key(towns.containing_points(centroids), OBJECT_KEY, preference)
+    in_town = best_towns.select(*OBJECT_KEY, "city_osm_id")
     return features.join(in_state, OBJECT_KEY, "left").join(in_town, OBJECT_KEY, "left")
 
 

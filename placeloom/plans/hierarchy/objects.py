@@ -10,10 +10,14 @@ from placeloom.operators.relational import conform, union_all
 
 # What drawing ids needs to know of an object.
 POSITION = schemas.columns(**{
-    name: schemas.OBJECTS[name].dataType for name in ("country_code", "object_type", "osm_id", "state_osm_id", "street_osm_id", "lon", "lat")
+    name: schemas.OBJECTS[name].dataType
+    for name in ("country_code", "object_type", "osm_id", "state_osm_id", "street_osm_id", "lon", "lat")
 })
 
-_IN_DEGREES = {"points": projection.points_in_degrees, "lines": projection.lines_in_degrees, "polygons": projection.polygons_in_degrees}
+_IN_DEGREES = {
+    "points": projection.points_in_degrees, "lines": projection.lines_in_degrees,
+    "polygons": projection.polygons_in_degrees,
+}
 
 
 def _typed(rows: DataFrame, object_type: str, *more: str) -> DataFrame:
@@ -21,7 +25,10 @@ def _typed(rows: DataFrame, object_type: str, *more: str) -> DataFrame:
 
 
 def _with_geometry(rows: DataFrame, **plane_columns: str) -> DataFrame:
-    parts = ((convert(plane_columns[part]) if part in plane_columns else F.array()).alias(part) for part, convert in _IN_DEGREES.items())
+    parts = (
+        (convert(plane_columns[part]) if part in plane_columns else F.array()).alias(part)
+        for part, convert in _IN_DEGREES.items()
+    )
     return conform(rows.withColumn("geometry", F.struct(*parts)), schemas.OBJECTS)
 
 
@@ -37,7 +44,9 @@ def from_plane(rows: DataFrame, object_type: str, **plane_columns: str) -> DataF
 def of_areas(**by_type: DataFrame) -> DataFrame:
     """Objects of several types, all at `x`, `y` and with polygons in `way`."""
     with_way = schemas.columns(schemas.OBJECT_CORE, way=schemas.POLYGONS)
-    pooled = union_all(conform(_typed(rows, object_type, *projection.lon_lat()), with_way) for object_type, rows in by_type.items())
+    pooled = union_all(
+        conform(_typed(rows, object_type, *projection.lon_lat()), with_way) for object_type, rows in by_type.items()
+    )
     return _with_geometry(pooled, polygons="way")
 
 

@@ -38,12 +38,12 @@ def derive_outlines(
     covered = summarize(postal_areas, ["country_code"], n="count(*)").where(f"n >= {well_mapped}")
     # At most one row per country code.
     coded = buildings.where("postcode != ''").join(covered.hint("broadcast"), "country_code", "left_anti")
-    reduced = coded.withColumns({
+    weighed = coded.withColumns({
         "built": planar.area_mass(projection.polygons_in_degrees("polygons")),
         "dotted": planar.point_mass(projection.points_in_degrees("points")),
-    }).selectExpr(
-        "country_code", "postcode AS postal_code", "x", "y", "built", "dotted", f"concat({planar.vertices('polygons')}, points) AS corners"
-    )
+    })
+    corners = f"concat({planar.vertices('polygons')}, points) AS corners"
+    reduced = weighed.selectExpr("country_code", "postcode AS postal_code", "x", "y", "built", "dotted", corners)
     located, code = materialize(states.containing_points(reduced)), ["country_code", "postal_code", "state_osm_id"]
 
     def centre(axis: str) -> str:
@@ -52,9 +52,11 @@ def derive_outlines(
 
     totals = summarize(located, code, n_buildings="count(*)", lon=centre("x"), lat=centre("y"))
     outlines = totals.where(f"n_buildings >= {MIN_BUILDINGS}").join(convex_hulls(located, code, "corners"), code)
-    return outlines.withColumns({"mass": planar.area_mass("array(array(hull))"), "hull": projection.points_in_degrees("hull")}).selectExpr(
-        *code, "n_buildings", "mass.weight AS hull_area", "lon", "lat", "hull"
-    )
+    measured = outlines.withColumns({
+        "mass": planar.area_mass("array(array(hull))"),
+        "hull": projection.points_in_degrees("hull"),
+    })
+    return measured.selectExpr(*code, "n_buildings", "mass.weight AS hull_area", "lon", "lat", "hull")
 
 
 def with_postcodes(streets: DataFrame, buildings: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placeloom import countries
 from placeloom.functions.projection import lon_lat
 from placeloom.functions.text import clean_housenumber, starts_with_digit
-from placeloom.operators.clustering import with_clusters
-from placeloom.operators.relational import lookup, summarize
+from placeloom.operators.clustering import Clustering
 from placeloom.plans.hierarchy import audits, buildings, ids, importance, postcodes, regions, streets
 from placeloom.plans.hierarchy.build import AddressBuild
 from placeloom.plans.hierarchy.tables import overview
@@ -27,7 +26,11 @@ def start_build(spark: SparkSession, data_dir: str, codes: countries.Codes | Non
 
 
 def build_address_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, codes: countries.Codes | None = None, id_offset: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    codes: countries.Codes | None = None,
+    id_offset: int = 0,
 ) -> DataFrame:
     """Build the whole ranked hierarchy with ids, write its nine tables, and list what was written."""
     store = Store(spark, out_dir or new_folder(spark, "address-tables"))
@@ -43,7 +46,9 @@ def build_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's states; all candidates if its outline contains none."""
-    return start_build(spark, data_dir).states.selectExpr("country_code", "osm_id", "name", "country_osm_id", "fallback", *lon_lat())
+    return start_build(spark, data_dir).states.selectExpr(
+        "country_code", "osm_id", "name", "country_osm_id", "fallback", *lon_lat()
+    )
 
 
 def admin_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,9 @@ def city_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postal_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapped postcode boundaries, assigned to states."""
-    return start_build(spark, data_dir).postal_areas.selectExpr("country_code", "osm_id", "state_osm_id", "postal_code", *lon_lat())
+    return start_build(spark, data_dir).postal_areas.selectExpr(
+        "country_code", "osm_id", "state_osm_id", "postal_code", *lon_lat()
+    )
 
 
 def synthetic_postcodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,11 +107,9 @@ def dropped_roads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_road_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected runs of same-name roads, rails and rivers, regardless of city limits."""
-    scope = ["country_code", "layer"]
     lines = materialize(without_copies(read_table(spark, data_dir, "imp_lines").drop("tags", "kind")))
-    runs = materialize(with_clusters(lines, ["name", *scope], "osm_id", streets.PIECE_GAP).drop("name", "way"))
-    run = ["cluster_id", *scope]
-    return lookup(runs, summarize(runs, run, cluster_size="count(*)"), run).selectExpr(*scope, "osm_id", "cluster_id", "cluster_size")
+    runs = Clustering(["name", "country_code", "layer"], "osm_id", streets.PIECE_GAP).label(lines)
+    return runs.selectExpr("country_code", "layer", "osm_id", "cluster_id", "cluster_size")
 
 
 def build_streets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +122,9 @@ def build_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reassign_borough_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street's final city, and its district if it lies in a borough."""
-    return start_build(spark, data_dir).moved_streets.selectExpr("country_code", "osm_id", "name", "city_osm_id", "district_osm_id")
+    return start_build(spark, data_dir).moved_streets.selectExpr(
+        "country_code", "osm_id", "name", "city_osm_id", "district_osm_id"
+    )
 
 
 def street_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +163,9 @@ def merge_natural_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_addresses_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footprints and address points, paired with every near street of the name they give."""
-    return start_build(spark, data_dir).name_matches.selectExpr("country_code", "source", "osm_id", "street_osm_id", "distance")
+    return start_build(spark, data_dir).name_matches.selectExpr(
+        "country_code", "source", "osm_id", "street_osm_id", "distance"
+    )
 
 
 def match_buildings_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,14 +187,21 @@ def build_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_housenumbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw house number, cleaned, and whether it is usable."""
-    pooled = buildings.pool_addresses(read_table(spark, data_dir, "imp_buildings"), read_table(spark, data_dir, "imp_points"))
-    distinct = pooled.where("housenumber IS NOT NULL").selectExpr("country_code", "source", "osm_id", "housenumber AS raw").distinct()
-    return distinct.selectExpr("*", f"{clean_housenumber('raw')} AS cleaned").selectExpr("*", f"{starts_with_digit('cleaned')} AS usable")
+    pooled = buildings.pool_addresses(
+        read_table(spark, data_dir, "imp_buildings"), read_table(spark, data_dir, "imp_points")
+    )
+    numbered = pooled.where("housenumber IS NOT NULL")
+    distinct = numbered.selectExpr("country_code", "source", "osm_id", "housenumber AS raw").distinct()
+    return distinct.selectExpr("*", f"{clean_housenumber('raw')} AS cleaned").selectExpr(
+        "*", f"{starts_with_digit('cleaned')} AS usable"
+    )
 
 
 def address_points_in_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address points, paired with the footprints that they lie in or on."""
-    return buildings.points_in_footprints(read_table(spark, data_dir, "imp_points"), read_table(spark, data_dir, "imp_buildings"))
+    return buildings.points_in_footprints(
+        read_table(spark, data_dir, "imp_points"), read_table(spark, data_dir, "imp_buildings")
+    )
 
 
 def address_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +222,9 @@ def street_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footprints whose postcode contradicts the mapped postcode boundaries around them."""
-    found = audits.postcode_conflicts(read_table(spark, data_dir, "imp_buildings"), read_table(spark, data_dir, "imp_areas"))
+    found = audits.postcode_conflicts(
+        read_table(spark, data_dir, "imp_buildings"), read_table(spark, data_dir, "imp_areas")
+    )
     return found.selectExpr("country_code", "osm_id", "addr_postcode", "mapped_postcodes")
 
 

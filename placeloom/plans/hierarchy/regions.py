@@ -33,7 +33,9 @@ def find_states(candidates: DataFrame, countries: DataFrame) -> DataFrame:
     An outline that holds none is taken to be broken, and all candidates are kept as a `fallback`.
     """
     outlines = AreaIndex.of(countries, carry=["true AS inside"])
-    inside = stage_table(outlines.covering_areas(candidates.select(*OBJECT_KEY, "plane_area", "way")).drop("plane_area"), "states")
+    inside = stage_table(
+        outlines.covering_areas(candidates.select(*OBJECT_KEY, "plane_area", "way")).drop("plane_area"), "states"
+    )
     evidence = countries.selectExpr(*OBJECT_KEY, "false AS inside").unionByName(inside)
     verdicts = summarize(
         evidence, ["country_code"], country_osm_id="max(IF(inside, NULL, osm_id))", fallback="NOT bool_or(inside)"

@@ -6,7 +6,7 @@ from placeloom.functions import planar, projection, surface
 from placeloom.functions.segments import distinct_segments
 from placeloom.functions.sql import case_of, one_of
 from placeloom.functions.text import as_integer, tag
-from placeloom.operators.clustering import with_clusters
+from placeloom.operators.clustering import Clustering
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.relational import first_per_key, lookup, summarize
 from placeloom.plans.hierarchy.cities import POLYGON_KEY
@@ -45,7 +45,9 @@ def assign_roads(roads: DataFrame, holders: DataFrame, cities: DataFrame) -> Dat
     )
     rank = ["place_order", "tagged_level DESC NULLS FIRST"]
     per_polygon = first_per_key(claimants, POLYGON_KEY, [*rank, "city_osm_id"])
-    claims = first_per_key(lookup(holders, per_polygon, POLYGON_KEY, "inner"), OBJECT_KEY, [*rank, "polygon_area", "city_osm_id"])
+    claims = first_per_key(
+        lookup(holders, per_polygon, POLYGON_KEY, "inner"), OBJECT_KEY, [*rank, "polygon_area", "city_osm_id"]
+    )
     return roads.join(claims.select(*OBJECT_KEY, "city_osm_id", "place_order", "polygon_osm_id"), OBJECT_KEY)
 
 
@@ -54,7 +56,8 @@ def explain_dropped(lines: DataFrame, holders: DataFrame, polygons: AreaIndex) -
     highways = without_copies(lines.where("layer = 'highway'").drop("layer", "tags"))
     dropped = materialize(highways.join(holders, OBJECT_KEY, "left_anti"))
     touching = polygons.touching_lines(dropped.where(_IS_STREET_KIND).select(*OBJECT_KEY, "way"))
-    reason = f"CASE WHEN NOT {_IS_STREET_KIND} THEN 'excluded_kind' WHEN touches THEN 'on_boundary' ELSE 'outside_cities' END"
+    reason = f"""CASE WHEN NOT {_IS_STREET_KIND} THEN 'excluded_kind'
+        WHEN touches THEN 'on_boundary' ELSE 'outside_cities' END"""
     return dropped.join(touching.selectExpr("*", "true AS touches"), OBJECT_KEY, "left").selectExpr(
         "country_code", "osm_id", "name", "kind", f"{reason} AS reason"
     )
@@ -63,13 +66,14 @@ def explain_dropped(lines: DataFrame, holders: DataFrame, polygons: AreaIndex) -
 def merge_roads(roads: DataFrame) -> DataFrame:
     """One street per run of same-name roads in a city. It takes the id and tags of its first road."""
     keys = ["city_osm_id", "name", "country_code"]
-    runs = summarize(
-        with_clusters(roads.select(*keys, "osm_id", "polygon_osm_id", "tags", "way"), keys, "osm_id", PIECE_GAP), ["cluster_id", *keys, "polygon_osm_id"],
-        parts="sort_array(collect_list(struct(osm_id, way)))", tags="min_by(tags, osm_id)",
+    runs = Clustering(keys, "osm_id", PIECE_GAP).gather(roads.select(*keys, "osm_id", "polygon_osm_id", "tags", "way"))
+    merged = runs.selectExpr(
+        *keys,
+        *(f"members[0].{column} AS {column}" for column in ("osm_id", "polygon_osm_id", "tags")),
+        "members.osm_id AS osm_ids",
+        "members.way AS lines",
     )
-    return runs.selectExpr(
-        "cluster_id AS osm_id", *keys, "polygon_osm_id", "tags", "parts.osm_id AS osm_ids", "parts.way AS lines"
-    ).withColumn("segments", distinct_segments("lines"))
+    return merged.withColumn("segments", distinct_segments("lines"))
 
 
 def street_relations(streets: DataFrame, members: DataFrame) -> DataFrame:
@@ -84,7 +88,9 @@ def describe(streets: DataFrame, relations: DataFrame, city_polygons: DataFrame)
     relation_lists = summarize(
         relations.withColumnRenamed("street_osm_id", "osm_id"), OBJECT_KEY, rels="sort_array(collect_list(rel_osm_id))"
     )
-    areas = city_polygons.select(*POLYGON_KEY, planar.area_mass(projection.polygons_in_degrees("way")).alias("city_mass"))
+    areas = city_polygons.select(
+        *POLYGON_KEY, planar.area_mass(projection.polygons_in_degrees("way")).alias("city_mass")
+    )
     placed = streets.withColumn("spot", surface.on_lines("lines", "segments")).join(relation_lists, OBJECT_KEY, "left")
     return lookup(placed, areas, POLYGON_KEY).selectExpr(
         *streets.columns, "coalesce(rels, array()) AS rel_osm_ids", "city_mass.weight AS city_area", "spot.x", "spot.y"

@@ -19,7 +19,9 @@ def _resolve(owners: DataFrame, parts: DataFrame) -> DataFrame:
 
     The tags ride along on the first reference only, which saves joining them back.
     """
-    references = owners.selectExpr("country_code", "osm_id", "tags", "size(refs) AS n_refs", "posexplode(refs) AS (nth, ref_id)")
+    references = owners.selectExpr(
+        "country_code", "osm_id", "tags", "size(refs) AS n_refs", "posexplode(refs) AS (nth, ref_id)"
+    )
     found = lookup(
         references.selectExpr("* EXCEPT (tags)", "IF(nth = 0, tags, NULL) AS tags"),
         parts.selectExpr("country_code", "osm_id AS ref_id", "way AS part"),
@@ -27,9 +29,12 @@ def _resolve(owners: DataFrame, parts: DataFrame) -> DataFrame:
         "inner",
     )
     gathered = summarize(
-        found, ["osm_id", "country_code", "n_refs"], tags="any_value(tags, true)", found="collect_list(struct(nth, part))"
+        found, ["osm_id", "country_code", "n_refs"], tags="any_value(tags, true)",
+        found="collect_list(struct(nth, part))",
+    )
+    return gathered.where("size(found) = n_refs").selectExpr(
+        "country_code", "osm_id", "tags", "sort_array(found).part AS parts"
     )
-    return gathered.where("size(found) = n_refs").selectExpr("country_code", "osm_id", "tags", "sort_array(found).part AS parts")
 
 
 def assemble_lines(ways: DataFrame, nodes: DataFrame) -> DataFrame:

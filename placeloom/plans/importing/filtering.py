@@ -15,7 +15,9 @@ def matches(kind: str, rules: Sequence[Keep] = ADDRESS_FILTER) -> str:
     """The condition under which a node, way or relation is kept for its own tags."""
     options = [rule.tagged.condition() for rule in rules if kind in rule.kinds]
     if kind == "relation":
-        options += [f"({POLYGON_RELATION.condition()} AND {rule.tagged.condition()})" for rule in rules if "area" in rule.kinds]
+        options += [
+            f"({POLYGON_RELATION.condition()} AND {rule.tagged.condition()})" for rule in rules if "area" in rule.kinds
+        ]
     return "(" + " OR ".join(options or ["false"]) + ")"
 
 
@@ -38,7 +40,9 @@ def filter_elements(elements: Elements, rules: Sequence[Keep] = ADDRESS_FILTER)
     once = elements.distinct()
     relations = materialize(keep(once.relations, "relation", nested))
     ways = materialize(keep(once.ways, "way", _members(relations, "way")))
-    used_nodes = ways.selectExpr("country_code", "explode(refs) AS ref_id").unionByName(_members(relations, "node").drop("relation_id"))
+    used_nodes = ways.selectExpr("country_code", "explode(refs) AS ref_id").unionByName(
+        _members(relations, "node").drop("relation_id")
+    )
     return Elements(keep(once.nodes, "node", used_nodes), ways, relations)
 
 

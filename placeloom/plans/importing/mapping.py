@@ -31,14 +31,23 @@ def _value(layer: Layer, column: StructField) -> str:
 def map_layers(shapes: DataFrame, layers: Sequence[Layer], schema: StructType) -> DataFrame:
     """One row per shape and layer that it matches, with the columns of `schema` and the shape's own."""
     derived = [column for column in schema if column.name not in _FROM_SHAPE]
-    options = (record(fits=layer.condition(), **{column.name: _value(layer, column) for column in derived}) for layer in layers)
+    options = (
+        record(fits=layer.condition(), **{column.name: _value(layer, column) for column in derived}) for layer in layers
+    )
     expanded = shapes.where(in_any(layers)).selectExpr("* EXCEPT (tags)", f"inline(array({', '.join(options)}))")
     return expanded.where("fits").drop("fits")
 
 
 def street_members(relations: DataFrame, rule: Tagged = STREET_RELATION) -> DataFrame:
     """One row per entry in the member list of each distinct street relation."""
-    return relations.where(rule.condition()).selectExpr("*", "posexplode(members) AS (member_index, member)").selectExpr(
-        "country_code", "relation_id AS rel_osm_id", "member_index", "member.ref_id AS member_osm_id", "member.member_role",
-        f"{tag('name')} AS name", f"{tag('addr:postcode')} AS addr_postcode", "tags",
+    entries = relations.where(rule.condition()).selectExpr("*", "posexplode(members) AS (member_index, member)")
+    return entries.selectExpr(
+        "country_code",
+        "relation_id AS rel_osm_id",
+        "member_index",
+        "member.ref_id AS member_osm_id",
+        "member.member_role",
+        f"{tag('name')} AS name",
+        f"{tag('addr:postcode')} AS addr_postcode",
+        "tags",
     )

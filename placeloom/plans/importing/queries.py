@@ -22,7 +22,9 @@ def _distinct(spark: SparkSession, data_dir: str, kind: str, condition: str = "t
 
 
 def _lines(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
-    return assembly.assemble_lines(_distinct(spark, data_dir, "way", condition), read_table(spark, data_dir, "map_nodes"))
+    return assembly.assemble_lines(
+        _distinct(spark, data_dir, "way", condition), read_table(spark, data_dir, "map_nodes")
+    )
 
 
 def _polygons(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
@@ -52,7 +54,9 @@ def filter_elements(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the elements that addresses need, and tell which were kept for their own tags."""
     kept = filtering.filter_elements(Elements.read(spark, data_dir)).write(out_dir or new_folder(spark, "filtered"))
     return union_all(
-        rows.selectExpr("country_code", f"'{kind}' AS kind", f"{kind}_id AS element_id", f"{filtering.matches(kind)} AS matched")
+        rows.selectExpr(
+            "country_code", f"'{kind}' AS kind", f"{kind}_id AS element_id", f"{filtering.matches(kind)} AS matched"
+        )
         for kind, rows in kept.by_kind().items()
     )
 
@@ -88,22 +92,27 @@ def assemble_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_street_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of street relations, which tie houses to roads."""
-    return mapping.street_members(_distinct(spark, data_dir, "relation", rules.STREET_RELATION.condition())).drop("tags")
+    relations = _distinct(spark, data_dir, "relation", rules.STREET_RELATION.condition())
+    return mapping.street_members(relations).drop("tags")
 
 
 def map_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Building footprints with their address tags."""
     layers = rules.BUILDING_LAYERS
     return mapping.map_layers(_polygons(spark, data_dir, mapping.in_any(layers)), layers, schemas.BUILDINGS).selectExpr(
-        "country_code", "osm_id", "kind", "name", "housenumber", "addr_street", "addr_postcode", "addr_unit", "plane_area"
+        "country_code", "osm_id", "kind", "name", "housenumber", "addr_street", "addr_postcode", "addr_unit",
+        "plane_area",
     )
 
 
-def map_point_layers(spark: SparkSession, data_dir: str, layers: Sequence[rules.Layer] = rules.POINT_LAYERS) -> DataFrame:
+def map_point_layers(
+    spark: SparkSession, data_dir: str, layers: Sequence[rules.Layer] = rules.POINT_LAYERS
+) -> DataFrame:
     """Tagged nodes, sorted into the place, natural and house number layers."""
     shapes = assembly.project_nodes(_distinct(spark, data_dir, "node", mapping.in_any(layers)))
     return mapping.map_layers(shapes, layers, schemas.POINTS).selectExpr(
-        "country_code", "layer", "osm_id", "kind", "name", "addr_street", "addr_postcode", "addr_city", "addr_unit", "way.x", "way.y"
+        "country_code", "layer", "osm_id", "kind", "name", "addr_street", "addr_postcode", "addr_city",
+        "addr_unit", "way.x", "way.y",
     )
 
 

@@ -17,7 +17,9 @@ class Tagged:
     values: tuple[str, ...] = ()
 
     def condition(self) -> str:
-        return f"coalesce({one_of(tag(self.key), self.values)}, false)" if self.values else f"{tag(self.key)} IS NOT NULL"
+        if not self.values:
+            return f"{tag(self.key)} IS NOT NULL"
+        return f"coalesce({one_of(tag(self.key), self.values)}, false)"
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,9 @@ ADDRESS_FILTER = (
 )
 
 # Keys of editors' notes and import bookkeeping; a closing * stands for any ending.
-REJECTED_TAGS = ("source", "source:*", "fixme", "FIXME", "note", "todo", "created_by", "tiger:*", "gnis:*", "nhd:*", "is_in:*")
+REJECTED_TAGS = (
+    "source", "source:*", "fixme", "FIXME", "note", "todo", "created_by", "tiger:*", "gnis:*", "nhd:*", "is_in:*"
+)
 
 # Columns whose tag is not spelled like the column.
 COLUMN_TAGS = {
@@ -94,7 +98,11 @@ POINT_LAYERS = (
     Layer("housenumber", Tagged("addr:housenumber"), _ADDRESS, requires=None),
 )
 AREA_LAYERS = (
-    Layer("admin", Tagged("boundary", ("administrative",)), ("name", "kind", "place", "postal_code", "admin_level", "tags")),
+    Layer(
+        "admin",
+        Tagged("boundary", ("administrative",)),
+        ("name", "kind", "place", "postal_code", "admin_level", "tags"),
+    ),
     Layer("place", Tagged("place", ("city", "town", "village", "hamlet"))),
     Layer("natural", Tagged("natural", NATURAL_AREAS)),
     Layer("postal", Tagged("boundary", ("postal_code",)), ("postal_code", "tags"), requires=None),

@@ -75,13 +75,17 @@ def export(tables: AddressTables, root: str, codes: countries.Codes) -> list[Dum
 def read_objects(spark: SparkSession, root: str, codes: countries.Codes) -> DataFrame:
     """The objects of several finished dumps together."""
     finished = [Dump(spark, root, code) for code in countries.normalize(codes)]
-    return spark.read.schema(schemas.OBJECTS).parquet(*(dump.path(table) for dump in finished for table in schemas.OBJECT_TYPES))
+    return spark.read.schema(schemas.OBJECTS).parquet(
+        *(dump.path(table) for dump in finished for table in schemas.OBJECT_TYPES)
+    )
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:
     """For every dump and each of its nine tables, the number of rows and the range of their ids."""
     ids = spark.read.schema("internal_id BIGINT, dump STRING, table_name STRING").parquet(root)
-    filled = summarize(ids, ["dump", "table_name"], figures="struct(count(*) AS n, min(internal_id) AS low, max(internal_id) AS high)")
+    filled = summarize(
+        ids, ["dump", "table_name"], figures="struct(count(*) AS n, min(internal_id) AS low, max(internal_id) AS high)"
+    )
     return (
         summarize(filled, ["dump"], tables="map_from_entries(collect_list(struct(table_name, figures)))")
         .selectExpr("*", f"explode(array{TABLE_NAMES}) AS table_name")

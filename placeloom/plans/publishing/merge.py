@@ -29,7 +29,9 @@ def detach_features(features: DataFrame, parents: DataFrame) -> Rewrite:
     """Clear natural features' links to `parents`, the cities and states that are about to go."""
     marked = features
     for parent in ("city", "state"):
-        going = parents.where(f"object_type = '{parent}'").selectExpr(f"osm_id AS {parent}_osm_id", f"true AS {parent}_goes")
+        going = parents.where(f"object_type = '{parent}'").selectExpr(
+            f"osm_id AS {parent}_osm_id", f"true AS {parent}_goes"
+        )
         marked = lookup(marked, going.distinct(), [f"{parent}_osm_id"])
     codes = countries.present_in(marked.where("city_goes OR state_goes"))
     cleared = countries.only(marked, codes).selectExpr(
@@ -58,7 +60,9 @@ def upsert_aliases(stored: DataFrame, offered: DataFrame) -> Rewrite:
 
 def row_counts(objects: DataFrame) -> DataFrame:
     """For each of the seven types, its `n_rows` and `max_internal_id`; both 0 without rows."""
-    every_type = objects.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode(array{OBJECT_TYPES}) AS object_type", "0L AS n")
+    every_type = objects.sparkSession.range(0, 1, 1, 1).selectExpr(
+        f"explode(array{OBJECT_TYPES}) AS object_type", "0L AS n"
+    )
     counted = objects.where(one_of("object_type", OBJECT_TYPES)).selectExpr("object_type", "1L AS n", "internal_id")
     return summarize(
         counted.unionByName(every_type, allowMissingColumns=True), ["object_type"],

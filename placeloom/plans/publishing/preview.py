@@ -18,10 +18,13 @@ def _side_by_side(stored: DataFrame, dumps: DataFrame) -> DataFrame:
     """The reloaded countries' mapped objects as they are (`old`) and will be (`new`); either may be null."""
 
     def versions(objects: DataFrame, name: str) -> DataFrame:
-        mapped = objects.where("osm_id IS NOT NULL").selectExpr(*IDENTITY, f"struct(internal_id, name, lon, lat) AS {name}")
+        mapped = objects.where("osm_id IS NOT NULL").selectExpr(
+            *IDENTITY, f"struct(internal_id, name, lon, lat) AS {name}"
+        )
         return first_per_key(mapped, IDENTITY, [f"{name}.internal_id"])
 
-    return versions(countries.only(stored, countries.present_in(dumps)), "old").join(versions(dumps, "new"), IDENTITY, "full")
+    reloaded = countries.only(stored, countries.present_in(dumps))
+    return versions(reloaded, "old").join(versions(dumps, "new"), IDENTITY, "full")
 
 
 def id_redirects(stored: DataFrame, dumps: DataFrame) -> DataFrame:

@@ -57,21 +57,26 @@ def restore_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Restore all dumps in ascending order of country, and list the final store."""
     store, root, codes = prepare_restore(spark, data_dir, out_dir or new_folder(spark, "publishing"))
     restore(spark, root, store.root, codes)
-    return store.objects().selectExpr(*_IDENTITY, "internal_id", "compact_id", "street_id", "name", "state_osm_id", "city_osm_id")
+    return store.objects().selectExpr(
+        *_IDENTITY, "internal_id", "compact_id", "street_id", "name", "state_osm_id", "city_osm_id"
+    )
 
 
 def run_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract and publish every supported country in turn, and report the ids that each was given."""
     out_dir = out_dir or new_folder(spark, "publishing")
-    store, root = Store(spark, f"{out_dir}/store").load(read_table(spark, data_dir, "store_objects")), f"{out_dir}/dumps"
+    store = Store(spark, f"{out_dir}/store").load(read_table(spark, data_dir, "store_objects"))
+    root = f"{out_dir}/dumps"
     codes = countries.present_in(read_table(spark, data_dir, "map_nodes"))
     wiki = read_optional_table(spark, data_dir, "wiki_articles")
     offsets = extraction.extract_and_publish(spark, data_dir, root, store.root, codes, wiki)
     table = ["country_code", "object_type"]
     extracted = summarize(
-        dumps.read_objects(spark, root, offsets), table, n_extracted="count(*)", first_id="min(internal_id)", last_id="max(internal_id)"
+        dumps.read_objects(spark, root, offsets), table, n_extracted="count(*)", first_id="min(internal_id)",
+        last_id="max(internal_id)",
     )
-    return extracted.join(summarize(countries.only(store.objects(), offsets), table, n="count(*)"), table, "left").selectExpr(
+    stored = summarize(countries.only(store.objects(), offsets), table, n="count(*)")
+    return extracted.join(stored, table, "left").selectExpr(
         *table, f"CAST({case_of('country_code', offsets)} AS BIGINT) AS id_offset",
         "n_extracted", "coalesce(n, 0) AS n_stored", "first_id", "last_id",
     )
@@ -81,7 +86,9 @@ def replace_country_partitions(spark: SparkSession, data_dir: str, out_dir: str
     """Swap in the dumps' streets and buildings, and list both final tables."""
     stored, offered, store = _inputs(spark, data_dir, out_dir)
     store.load(stored, merge.BULK_TYPES).replace_objects(offered, merge.BULK_TYPES, countries.present_in(offered))
-    return store.objects(merge.BULK_TYPES).selectExpr(*_IDENTITY, "internal_id", "compact_id", "street_id", "name", "housenumber")
+    return store.objects(merge.BULK_TYPES).selectExpr(
+        *_IDENTITY, "internal_id", "compact_id", "street_id", "name", "housenumber"
+    )
 
 
 def delete_country(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,9 +106,12 @@ def delete_country(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def insert_absent_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Offer the dumps' shared objects to the store, and tell for each who holds it in the end."""
     stored, offered, store = _inputs(spark, data_dir, out_dir)
-    accepted = store.load(stored, merge.SHARED_TYPES).insert_absent(offered).selectExpr("internal_id", "true AS accepted")
+    accepted = store.load(stored, merge.SHARED_TYPES).insert_absent(offered).selectExpr(
+        "internal_id", "true AS accepted"
+    )
     holders = first_per_key(store.objects(merge.SHARED_TYPES), merge.SHARED_KEY, ["internal_id"]).selectExpr(
-        *merge.SHARED_KEY, "country_code AS holder_country_code", "internal_id AS holder_internal_id", "name AS holder_name"
+        *merge.SHARED_KEY, "country_code AS holder_country_code", "internal_id AS holder_internal_id",
+        "name AS holder_name",
     )
     return lookup(offered.join(accepted, "internal_id", "left"), holders, merge.SHARED_KEY, "inner").selectExpr(
         *_IDENTITY, "accepted IS NOT NULL AS inserted", "holder_country_code", "holder_internal_id", "holder_name"
@@ -125,7 +135,9 @@ def upsert_aliases(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     before = summarize(stored, ["osm_id"], previous_internal_id="max(internal_id)")
     change = """CASE WHEN previous_internal_id IS NULL THEN 'inserted'
         WHEN previous_internal_id != internal_id THEN 'updated' ELSE 'unchanged' END"""
-    return store.aliases().join(before, "osm_id", "left").selectExpr("osm_id", "internal_id", "previous_internal_id", f"{change} AS change")
+    return store.aliases().join(before, "osm_id", "left").selectExpr(
+        "osm_id", "internal_id", "previous_internal_id", f"{change} AS change"
+    )
 
 
 def store_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +147,13 @@ def store_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that restoring the dumps retires, each with its successor, for whoever has saved one."""
-    return preview.id_redirects(read_table(spark, data_dir, "store_objects"), read_table(spark, data_dir, "dump_objects"))
+    return preview.id_redirects(
+        read_table(spark, data_dir, "store_objects"), read_table(spark, data_dir, "dump_objects")
+    )
 
 
 def reload_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each dump would change, and which ones lose so much that they should be held back."""
-    return preview.reload_impact(read_table(spark, data_dir, "store_objects"), read_table(spark, data_dir, "dump_objects"))
+    return preview.reload_impact(
+        read_table(spark, data_dir, "store_objects"), read_table(spark, data_dir, "dump_objects")
+    )

@@ -111,7 +111,9 @@ class Restorer:
             features = store.features_without([dump.code])
             held_by_others = store.objects(merge.SHARED_TYPES).where(f"country_code != {literal(dump.code)}")
             accepted = merge.absent_from(held_by_others, dump.objects(merge.SHARED_TYPES))
-            features.rows.unionByName(accepted).unionByName(dump.objects(["postcode"])).write.parquet(f"{staging.path}/objects")
+            features.rows.unionByName(accepted).unionByName(dump.objects(["postcode"])).write.parquet(
+                f"{staging.path}/objects"
+            )
             return features.codes
 
         def stage_aliases() -> list[str]:
@@ -135,7 +137,9 @@ class Restorer:
         run_together(store.spark, [
             lambda: store.replace_objects(objects, (*merge.SHARED_TYPES, "postcode"), [code]),
             lambda: store.replace_objects(objects, ["natural_feature"], feature_codes),
-            lambda: store.replace_aliases(partitioned.read(store.spark, f"{folder}/aliases", schemas.ALIASES), alias_codes),
+            lambda: store.replace_aliases(
+                partitioned.read(store.spark, f"{folder}/aliases", schemas.ALIASES), alias_codes
+            ),
         ])
         self._progress(code, CHANGES_APPLIED)
         self._journal.note(f"{entry}.done")

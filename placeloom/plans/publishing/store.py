@@ -57,7 +57,9 @@ class Store:
         counts = dict(merge.row_counts(self.objects()).select("object_type", "n_rows").collect())
         return {table: counts[table] for table in schemas.OBJECT_TYPES}
 
-    def write(self, tables: AddressTables, codes: countries.Codes | None = None, only: Sequence[str] = TABLE_NAMES) -> None:
+    def write(
+        self, tables: AddressTables, codes: countries.Codes | None = None, only: Sequence[str] = TABLE_NAMES
+    ) -> None:
         """Set some countries of some tables to the given rows; by default all that there are."""
         codes = countries.present_in(tables.registry) if codes is None else countries.normalize(codes)
         parts = ((rows, [name for name in names if name in only]) for rows, names in tables.routed())

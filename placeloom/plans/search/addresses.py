@@ -28,7 +28,9 @@ def streets_by_compact_id(objects: DataFrame, *carry: str) -> DataFrame:
 def _with_parent(rows: DataFrame, objects: DataFrame, role: str, object_type: str, *carry: str) -> DataFrame:
     """Resolve `<role>_osm_id` to `<role>_name` under any country, since border objects are stored once."""
     key = [f"{role}_osm_id"]
-    parents = _of_type(objects, object_type).selectExpr(f"osm_id AS {key[0]}", f"name AS {role}_name", "internal_id", *carry)
+    parents = _of_type(objects, object_type).selectExpr(
+        f"osm_id AS {key[0]}", f"name AS {role}_name", "internal_id", *carry
+    )
     return lookup(rows, first_per_key(parents, key, ["internal_id"]).drop("internal_id"), key).drop(*key)
 
 
@@ -39,7 +41,9 @@ def flatten(objects: DataFrame) -> DataFrame:
     streets = _with_parent(streets, objects, "city", "city", "state_osm_id")
     streets = _with_parent(streets, objects, "state", "state", "country_osm_id")
     streets = _with_parent(streets, objects, "country", "country")
-    houses = _of_type(objects, "building").select("internal_id", *STREET_LINK, "housenumber", "unit", "postcode", "lon", "lat")
+    houses = _of_type(objects, "building").select(
+        "internal_id", *STREET_LINK, "housenumber", "unit", "postcode", "lon", "lat"
+    )
     return lookup(houses, streets, STREET_LINK).selectExpr(
         "internal_id", "country_code", "country_name", "state_name", "city_name", "district_name", "street_name",
         "housenumber", "unit", "postcode", "importance", "lon", "lat",
@@ -56,7 +60,11 @@ def house_lists(objects: DataFrame) -> DataFrame:
     )
     streets = _of_type(objects, "street").selectExpr("internal_id", "country_code", "name", "compact_id AS street_id")
     return lookup(streets, lists, STREET_LINK).selectExpr(
-        "internal_id", "country_code", "name", "coalesce(n, 0) AS n_buildings", "coalesce(numbers, array()) AS housenumbers"
+        "internal_id",
+        "country_code",
+        "name",
+        "coalesce(n, 0) AS n_buildings",
+        "coalesce(numbers, array()) AS housenumbers",
     )
 
 
@@ -68,7 +76,12 @@ def nearest_addresses(positions: DataFrame, objects: DataFrame, position_id: str
         positions.selectExpr(position_id, *in_plane), houses.selectExpr("building_internal_id", *in_plane),
         position_id, "building_internal_id", GEOCODING_REACH,
     )
-    numbered = lookup(nearest, houses.select("building_internal_id", *STREET_LINK, "housenumber", "postcode"), ["building_internal_id"], "inner")
+    numbered = lookup(
+        nearest,
+        houses.select("building_internal_id", *STREET_LINK, "housenumber", "postcode"),
+        ["building_internal_id"],
+        "inner",
+    )
     addressed = lookup(numbered, streets_by_compact_id(objects, "name AS street_name"), STREET_LINK)
     return positions.select(position_id).join(addressed, position_id, "left").selectExpr(
         position_id, "building_internal_id", "street_name", "housenumber", "postcode", "distance"
@@ -78,8 +91,15 @@ def nearest_addresses(positions: DataFrame, objects: DataFrame, position_id: str
 def suggestions(objects: DataFrame) -> DataFrame:
     """Per country, the most important streets for each short beginning that someone has `typed`."""
     streets = _of_type(objects, "street").where("name != ''").selectExpr("*", "lower(name) AS lowered")
-    beginnings = streets.selectExpr("*", f"explode(sequence(1, least(length(lowered), {LONGEST_TYPED}))) AS n_typed").selectExpr(
-        "country_code", "substr(lowered, 1, n_typed) AS typed", "internal_id", "name", "city_osm_id", "importance"
+    lengths = f"explode(sequence(1, least(length(lowered), {LONGEST_TYPED}))) AS n_typed"
+    beginnings = streets.selectExpr("*", lengths).selectExpr("*", "substr(lowered, 1, n_typed) AS typed")
+    ranked = top_per_key(
+        beginnings,
+        ["country_code", "typed"],
+        ["importance DESC NULLS LAST", "internal_id"],
+        N_SUGGESTIONS,
+        "suggestion_rank",
+    )
+    return ranked.selectExpr(
+        "country_code", "typed", "suggestion_rank", "internal_id", "name", "city_osm_id", "importance"
     )
-    ranked = top_per_key(beginnings, ["country_code", "typed"], ["importance DESC NULLS LAST", "internal_id"], N_SUGGESTIONS, "suggestion_rank")
-    return ranked.selectExpr("country_code", "typed", "suggestion_rank", "internal_id", "name", "city_osm_id", "importance")

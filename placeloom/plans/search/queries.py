@@ -20,7 +20,9 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one complete address per building, for search indexes and export."""
-    return partitioned.save(addresses.flatten(_store(spark, data_dir)), f"{out_dir or new_folder(spark, 'search')}/addresses")
+    return partitioned.save(
+        addresses.flatten(_store(spark, data_dir)), f"{out_dir or new_folder(spark, 'search')}/addresses"
+    )
 
 
 def street_house_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def geohash_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None
     laid_out = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     return summarize(
         partitioned.save(laid_out, f"{out_dir or new_folder(spark, 'search')}/objects_by_geohash"), order[:2],
-        n_objects="count(*)", n_streets="count_if(object_type = 'street')", n_buildings="count_if(object_type = 'building')",
+        n_objects="count(*)",
+        n_streets="count_if(object_type = 'street')",
+        n_buildings="count_if(object_type = 'building')",
         min_internal_id="min(internal_id)",
     )
 

@@ -14,14 +14,21 @@ FREQUENT_ONE_IN = 100
 
 def address_cardinalities(addresses: DataFrame) -> DataFrame:
     """Estimated distinct street names, postcodes and addresses per country, and for `ALL` together."""
+    address = "xxhash64(addr_street, housenumber, postcode IS NULL, postcode)"
     counted = {
         "n_street_names": "nullif(addr_street, '')",
         "n_postcodes": "nullif(postcode, '')",
-        "n_addresses": "IF(addr_street != '' AND housenumber != '', xxhash64(addr_street, housenumber, postcode IS NULL, postcode), NULL)",
+        "n_addresses": f"IF(addr_street != '' AND housenumber != '', {address}, NULL)",
     }
-    sketches = summarize(addresses, ["country_code"], **{name: f"hll_sketch_agg({value}, {SKETCH_BITS})" for name, value in counted.items()})
+    sketches = summarize(
+        addresses,
+        ["country_code"],
+        **{name: f"hll_sketch_agg({value}, {SKETCH_BITS})" for name, value in counted.items()},
+    )
     scoped = sketches.selectExpr("explode(array(country_code, 'ALL')) AS country_code", *counted)
-    return summarize(scoped, ["country_code"], **{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted})
+    return summarize(
+        scoped, ["country_code"], **{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
+    )
 
 
 def importance_quantiles(objects: DataFrame) -> DataFrame:
@@ -51,7 +58,9 @@ def frequent_street_names(footprints: DataFrame) -> DataFrame:
 def importance_ties(objects: DataFrame) -> DataFrame:
     """Per city, how many of its streets share the most common importance."""
     city = ["country_code", "city_osm_id"]
-    values = summarize(objects.where("object_type = 'street' AND importance IS NOT NULL"), [*city, "importance"], n="count(*)")
+    values = summarize(
+        objects.where("object_type = 'street' AND importance IS NOT NULL"), [*city, "importance"], n="count(*)"
+    )
     return summarize(
         values, city, n_streets="sum(n)", n_values="count(*)",
         modal_importance="max(struct(n, importance)).importance", modal_share="max(n) / sum(n)",

@@ -36,7 +36,8 @@ def named_peers(objects: DataFrame) -> DataFrame:
     """One row per named object and named peer, with `name` and `peer_name`."""
     named = compared_names(objects)
     peer_names = named.selectExpr("internal_id AS peer_internal_id", "name AS peer_name")
-    return lookup(nearest_peers(objects), peer_names, ["peer_internal_id"], "inner").select("internal_id", "peer_name").join(named, "internal_id")
+    peers = lookup(nearest_peers(objects), peer_names, ["peer_internal_id"], "inner")
+    return peers.select("internal_id", "peer_name").join(named, "internal_id")
 
 
 def unlikeness(peers: DataFrame, encoder: NameEncoder) -> DataFrame:
@@ -65,7 +66,9 @@ def _edges(centres: DataFrame, objects: DataFrame, *carry: str) -> DataFrame:
 
 def neighbour_edges(centres: DataFrame, objects: DataFrame) -> DataFrame:
     """The regional graph around the centres: both ids, `distance_m`, and whether it leads `to_centre`."""
-    marked = objects.where(IS_COMPARED).join(centres.selectExpr("internal_id", "true AS is_centre"), "internal_id", "left")
+    marked = objects.where(IS_COMPARED).join(
+        centres.selectExpr("internal_id", "true AS is_centre"), "internal_id", "left"
+    )
     return _edges(centres, marked, "is_centre IS NOT NULL AS to_centre")
 
 
@@ -73,19 +76,32 @@ def regional_anomalies(centres: DataFrame, objects: DataFrame, encoder: NameEnco
     """For named centres with named neighbours, how badly those predict the centre's name vector."""
     edges = _edges(centres.where("name IS NOT NULL"), objects.where("name IS NOT NULL"), "name")
     contexts = materialize(neighbourhood.mean_vectors(edges, encoder).join(compared_names(centres), "internal_id"))
-    errors = materialize(neighbourhood.prediction_errors(contexts, encoder, neighbourhood.fit(contexts, encoder)).drop("context"))
-    usual = summarize(errors, _TABLE, limit=f"avg(prediction_error) + {ANOMALY_DEVIATIONS} * stddev_pop(prediction_error)")
+    errors = materialize(
+        neighbourhood.prediction_errors(contexts, encoder, neighbourhood.fit(contexts, encoder)).drop("context")
+    )
+    usual = summarize(
+        errors, _TABLE, limit=f"avg(prediction_error) + {ANOMALY_DEVIATIONS} * stddev_pop(prediction_error)"
+    )
     # Two rows per country code.
     return errors.join(usual.hint("broadcast"), _TABLE).selectExpr(
-        "internal_id", *_TABLE, "name", "n_neighbours", "prediction_error", "prediction_error > limit + 1e-9 AS is_anomaly"
+        "internal_id",
+        *_TABLE,
+        "name",
+        "n_neighbours",
+        "prediction_error",
+        "prediction_error > limit + 1e-9 AS is_anomaly",
     )
 
 
 def address_features(objects: DataFrame) -> DataFrame:
     """Each building's number format, distance to its street, street name length and neighbour count."""
     houses = objects.where("object_type = 'building'").select("internal_id", *STREET_LINK, "housenumber", "lon", "lat")
-    streets = streets_by_compact_id(objects, "length(name) AS street_name_length", "lon AS street_lon", "lat AS street_lat")
+    streets = streets_by_compact_id(
+        objects, "length(name) AS street_name_length", "lon AS street_lon", "lat AS street_lat"
+    )
     return lookup(count_within(houses, ["country_code"], BUILDING_REACH_M), streets, STREET_LINK).selectExpr(
         "internal_id", "country_code", f"{housenumber_format('housenumber')} AS number_format",
-        f"{great_circle('lon', 'lat', 'street_lon', 'street_lat')} AS street_distance_m", "street_name_length", "n_neighbours",
+        f"{great_circle('lon', 'lat', 'street_lon', 'street_lat')} AS street_distance_m",
+        "street_name_length",
+        "n_neighbours",
     )

@@ -28,7 +28,9 @@ def find_violations(objects: DataFrame) -> DataFrame:
         check("unknown_street", "object_type = 'building'", "'street'", "street_id"),
         *(check(f"unknown_{role}", "true", literal(kind), f"{role}_osm_id") for role, kind in PARENT_TYPES.items()),
     ]
-    keys = objects.selectExpr("country_code", "object_type AS target_type", f"IF({HAS_COMPACT_ID}, compact_id, osm_id) AS key")
+    keys = objects.selectExpr(
+        "country_code", "object_type AS target_type", f"IF({HAS_COMPACT_ID}, compact_id, osm_id) AS key"
+    )
     asked = objects.selectExpr(*owner, f"inline(array({', '.join(checks)}))").where("key IS NOT NULL")
     broken = lookup(asked, summarize(keys, target, bearers="count(*)"), target).where(
         "IF(violation = 'repeated_compact_id', bearers > 1, bearers IS NULL)"

@@ -33,7 +33,8 @@ def translated_names(objects: DataFrame) -> DataFrame:
     tags = objects.where("object_type IN ('city', 'state')").selectExpr("internal_id", "country_code", "explode(tags)")
     checked = one_of("key", [f"name:{code}" for code in CHECKED_LANGUAGES])
     return tags.where(f"{checked} AND length(value) >= {MIN_TEXT_LENGTH}").selectExpr(
-        "internal_id", "key AS tag_key", "country_code", "substring_index(key, ':', -1) AS lang", r"replace(value, '\n', ' ') AS tag_value"
+        "internal_id", "key AS tag_key", "country_code", "substring_index(key, ':', -1) AS lang",
+        r"replace(value, '\n', ' ') AS tag_value",
     )
 
 
@@ -42,7 +43,10 @@ def flag_wrong_languages(objects: DataFrame, detector: LanguageDetector, flags:
     judged = detector.detect(translated_names(objects), "tag_value")
     findings = materialize(judged.where(f"confidence >= {literal(MIN_CONFIDENCE)} AND detected != lang").selectExpr(
         "internal_id", "tag_key AS old_value", "country_code", "'name_lang_mismatch' AS flag_type",
-        "format_string('%s (%.2f)', detected, confidence) AS new_value", "detected", "confidence", f"'{detector.name}' AS source",
+        "format_string('%s (%.2f)', detected, confidence) AS new_value",
+        "detected",
+        "confidence",
+        f"'{detector.name}' AS source",
     ))
     flags.append(findings)
     counts = dict(sorted(findings.groupBy("country_code").count().collect()))
@@ -58,14 +62,19 @@ def compare_translations(objects: DataFrame) -> DataFrame:
     """
     names = translated_names(objects.where("object_type = 'city'"))
     per_city = summarize(
-        names, ["internal_id", "country_code"], names="sort_array(collect_list(struct(lang != 'en', lang, lower(tag_value) AS text)))"
+        names,
+        ["internal_id", "country_code"],
+        names="sort_array(collect_list(struct(lang != 'en', lang, lower(tag_value) AS text)))",
     )
     pairs = materialize(per_city.selectExpr("*", "explode(slice(names, 2, size(names))) AS other").selectExpr(
-        "internal_id", "country_code", "other.lang AS source_lang", "other.text AS source", "names[0].lang AS target_lang", "names[0].text AS target"
+        "internal_id", "country_code", "other.lang AS source_lang", "other.text AS source",
+        "names[0].lang AS target_lang", "names[0].text AS target",
     ))
     rendered = transliteration.render(pairs, transliteration.learn_rules(pairs))
     compared = materialize(rendered.selectExpr("*", f"{divergence('rendering', 'target')} AS divergence"))
-    spread = summarize(compared, transliteration.LANGUAGES, n="count(*)", quartiles="percentile(divergence, array(0.25D, 0.75D))")
+    spread = summarize(
+        compared, transliteration.LANGUAGES, n="count(*)", quartiles="percentile(divergence, array(0.25D, 0.75D))"
+    )
     fence = f"greatest(least(2 * quartiles[1] - quartiles[0], 0.9D), {literal(MIN_TRANSLATION_DIVERGENCE)})"
     # One row per pair of checked languages.
     return compared.join(spread.hint("broadcast"), transliteration.LANGUAGES).selectExpr(

@@ -30,9 +30,14 @@ def _cities(objects: DataFrame) -> DataFrame:
 def _compare_names(stored: DataFrame, arriving: DataFrame, how: str) -> DataFrame:
     before = stored.where(IS_NAMED_TYPE).selectExpr(*IDENTITY, "internal_id AS stored_id", "name AS old_value")
     after = arriving.where(IS_NAMED_TYPE).selectExpr(*IDENTITY, "internal_id", "name AS new_value", "updated_at")
-    flag_type = "CASE WHEN old_value IS NULL THEN 'name_added' WHEN new_value IS NULL THEN 'name_deleted' ELSE 'name_changed' END"
+    flag_type = """CASE WHEN old_value IS NULL THEN 'name_added'
+        WHEN new_value IS NULL THEN 'name_deleted' ELSE 'name_changed' END"""
     return after.join(before, IDENTITY[::-1], how).where("NOT old_value <=> new_value").selectExpr(
-        *IDENTITY, "coalesce(internal_id, stored_id) AS internal_id", f"{flag_type} AS flag_type", "old_value", "new_value",
+        *IDENTITY,
+        "coalesce(internal_id, stored_id) AS internal_id",
+        f"{flag_type} AS flag_type",
+        "old_value",
+        "new_value",
         f"'{RELOAD_SOURCE}' AS source", "updated_at",
     )
 
@@ -48,7 +53,9 @@ def changes_on_arrival(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 
 
 def with_status(objects: DataFrame, status: str) -> DataFrame:
-    return objects.selectExpr("*", f"{status} AS validation_status").selectExpr("*", "1 - validation_status / 2 AS validation_score")
+    return objects.selectExpr("*", f"{status} AS validation_status").selectExpr(
+        "*", "1 - validation_status / 2 AS validation_score"
+    )
 
 
 def apply_rules(objects: DataFrame) -> DataFrame:
@@ -91,7 +98,9 @@ def wiki_mismatches(objects: DataFrame, wiki: DataFrame) -> DataFrame:
 def nearest_places(objects: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The cities that have a gazetteer place of their country in reach, each with the nearest."""
     cities = _cities(objects).select("internal_id", "country_code", "name", "lon", "lat")
-    places = gazetteer.where("feature_class IN ('P', 'A')").selectExpr("country_code", "place_id", "name AS place_name", "lon", "lat")
+    places = gazetteer.where("feature_class IN ('P', 'A')").selectExpr(
+        "country_code", "place_id", "name AS place_name", "lon", "lat"
+    )
     return nearest_within(cities, places, ["country_code"], "internal_id", "place_id", GAZETTEER_REACH_M)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from placeloom import countries, schemas
+from placeloom.operators.relational import union_all
 from placeloom.plans.validation import names
 from placeloom.plans.validation.flags import FINDING, FlagTable
 from placeloom.session import run_together
@@ -18,14 +19,17 @@ def validate(
     Returns the written objects and this run's flags.
     """
     spark, codes = objects.sparkSession, countries.present_in(objects)
-    judged = names.with_status(objects.where(names.IS_NAMED_TYPE), str(names.FINE)) if skip else names.apply_rules(objects)
-    findings = names.wiki_mismatches(objects, wiki).select(*FINDING).unionByName(
-        names.gazetteer_mismatches(objects, gazetteer).select(*FINDING)
-    )
+    if skip:
+        judged = names.with_status(objects.where(names.IS_NAMED_TYPE), str(names.FINE))
+        findings = spark.createDataFrame([], schemas.FLAGS)
+    else:
+        judged = names.apply_rules(objects)
+        checks = names.wiki_mismatches(objects, wiki), names.gazetteer_mismatches(objects, gazetteer)
+        findings = union_all(check.select(*FINDING) for check in checks)
     flags, tables = FlagTable(spark, f"{out_dir}/flags"), f"{out_dir}/objects"
     routed = judged.selectExpr("*", "object_type AS table_name")
     run_id, _ = run_together(spark, [
-        lambda: flags.append(findings.limit(0) if skip else findings),
+        lambda: flags.append(findings),
         lambda: partitioned.replace(routed, tables, table_name=names.NAMED_TYPES, country_code=codes),
     ])
     written = partitioned.read(spark, tables, schemas.columns(judged.schema, table_name=schemas.TEXT))

@@ -53,7 +53,9 @@ def check_dump_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_change_flags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag the names that a reload changes, deletes or adds, as a sign of possible vandalism."""
-    changes = materialize(names.changes_by_reload(read_table(spark, data_dir, "store_objects"), _dumps(spark, data_dir)))
+    changes = materialize(
+        names.changes_by_reload(read_table(spark, data_dir, "store_objects"), _dumps(spark, data_dir))
+    )
     _flags(spark, out_dir).append(changes)
     return changes.drop("source")
 
@@ -93,7 +95,10 @@ def validate_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     sources = (read_table(spark, data_dir, name) for name in ("dump_objects", "wiki_articles", "gazetteer"))
     objects, flags = phase.validate(*sources, _folder(spark, out_dir), skip)
     counts = summarize(
-        flags, ["internal_id"], wiki=f"count_if(source = '{names.WIKI_SOURCE}')", gazetteer=f"count_if(source = '{names.GAZETTEER_SOURCE}')"
+        flags,
+        ["internal_id"],
+        wiki=f"count_if(source = '{names.WIKI_SOURCE}')",
+        gazetteer=f"count_if(source = '{names.GAZETTEER_SOURCE}')",
     )
     return objects.join(counts, "internal_id", "left").selectExpr(
         "internal_id", "country_code", "object_type", "validation_status", "validation_score",
@@ -116,7 +121,9 @@ def train_language_detector(spark: SparkSession, data_dir: str, out_dir: str | N
     examples = language.examples_from(read_table(spark, data_dir, "wiki_articles"))
     detector = LanguageDetector.train(examples.where("NOT held_out"), f"{_folder(spark, out_dir)}/language_detector")
     judged = materialize(detector.detect(examples, "title"))
-    log.info("held-out accuracy: %s", judged.where("held_out").selectExpr("avg(CAST(detected = lang AS INT))").first()[0])
+    log.info(
+        "held-out accuracy: %s", judged.where("held_out").selectExpr("avg(CAST(detected = lang AS INT))").first()[0]
+    )
     return judged
 
 
@@ -148,7 +155,9 @@ def nearest_peer_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_embedding_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score how unlike its peers' each city and street name is, and flag the oddest percent."""
     objects = _dumps(spark, data_dir)
-    peers, encoder = run_together(spark, [lambda: anomalies.named_peers(objects), lambda: NameEncoder.fit(anomalies.compared_names(objects))])
+    peers, encoder = run_together(
+        spark, [lambda: anomalies.named_peers(objects), lambda: NameEncoder.fit(anomalies.compared_names(objects))]
+    )
     scored = anomalies.name_outliers(peers, encoder)
     _flags(spark, out_dir).append(scored.where("flagged").selectExpr(
         "internal_id", "country_code", "'name_vectors' AS source", "'name_outlier' AS flag_type",
@@ -160,17 +169,27 @@ def name_embedding_outliers(spark: SparkSession, data_dir: str, out_dir: str | N
 def spatial_neighbour_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the edges around flagged cities and streets, and describe each one's neighbourhood."""
     centres = _centres(spark, data_dir)
-    edges = partitioned.save(anomalies.neighbour_edges(centres, _dumps(spark, data_dir)), f"{_folder(spark, out_dir)}/neighbour_edges")
-    around = summarize(edges, ["internal_id"], n="count(*)", n_centres="count_if(to_centre)", mean_distance_m="avg(distance_m)")
+    edges = partitioned.save(
+        anomalies.neighbour_edges(centres, _dumps(spark, data_dir)), f"{_folder(spark, out_dir)}/neighbour_edges"
+    )
+    around = summarize(
+        edges, ["internal_id"], n="count(*)", n_centres="count_if(to_centre)", mean_distance_m="avg(distance_m)"
+    )
     return centres.join(around, "internal_id", "left").selectExpr(
-        "internal_id", "object_type", "coalesce(n, 0) AS n_neighbours", "coalesce(n_centres, 0) AS n_flagged_neighbours", "mean_distance_m"
+        "internal_id",
+        "object_type",
+        "coalesce(n, 0) AS n_neighbours",
+        "coalesce(n_centres, 0) AS n_flagged_neighbours",
+        "mean_distance_m",
     )
 
 
 def regional_graph_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each flagged city's and street's name vector from its neighbours; large errors are anomalies."""
     objects = _dumps(spark, data_dir)
-    centres, encoder = run_together(spark, [lambda: _centres(spark, data_dir), lambda: NameEncoder.fit(anomalies.compared_names(objects))])
+    centres, encoder = run_together(
+        spark, [lambda: _centres(spark, data_dir), lambda: NameEncoder.fit(anomalies.compared_names(objects))]
+    )
     return anomalies.regional_anomalies(centres, objects, encoder)
 
 
@@ -183,5 +202,7 @@ def address_format_anomalies(spark: SparkSession, data_dir: str, out_dir: str |
     """Train and save an autoencoder per country, and flag the percent of buildings that fit it worst."""
     features = materialize(address_format_features(spark, data_dir))
     models = partitioned.save(autoencoder.fit(features), f"{_folder(spark, out_dir)}/address_models")
-    errors = autoencoder.reconstruction_errors(features, models).select("internal_id", "country_code", "reconstruction_error")
+    errors = autoencoder.reconstruction_errors(features, models).select(
+        "internal_id", "country_code", "reconstruction_error"
+    )
     return flag_top_percent(materialize(errors), ["country_code"], "reconstruction_error", "internal_id")

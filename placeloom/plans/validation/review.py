@@ -39,7 +39,9 @@ def _with_region(objects: DataFrame) -> DataFrame:
     """Cities and streets with their `state_osm_id`, which a street has through its city."""
     city = ["city_osm_id", "country_code"]
     cities = objects.where("object_type = 'city'").selectExpr("country_code", "osm_id AS city_osm_id", "state_osm_id")
-    located = lookup(objects.where(anomalies.IS_COMPARED), summarize(cities, city, city_state="min(state_osm_id)"), city)
+    located = lookup(
+        objects.where(anomalies.IS_COMPARED), summarize(cities, city, city_state="min(state_osm_id)"), city
+    )
     return located.selectExpr("internal_id", "coalesce(state_osm_id, city_state) AS state_osm_id")
 
 
@@ -65,11 +67,21 @@ def tune(objects: DataFrame, verdicts: DataFrame, encoder: NameEncoder) -> tuple
     the region's own, the country's or the default, and what flagging at it gives.
     """
     peers = materialize(anomalies.named_peers(objects))
-    votes = summarize(verdicts, ["internal_id"], vote=f"signum(count_if(verdict = '{CONFIRMED}') - count_if(verdict = '{FALSE_POSITIVE}'))")
-    refined = encoder.refined(peers.join(votes.where("vote != 0"), "internal_id").selectExpr("name", "peer_name", "vote > 0 AS apart"))
-    scored = anomalies.unlikeness(peers, refined).join(_with_region(objects), "internal_id").join(votes, "internal_id", "left")
+    votes = summarize(
+        verdicts,
+        ["internal_id"],
+        vote=f"signum(count_if(verdict = '{CONFIRMED}') - count_if(verdict = '{FALSE_POSITIVE}'))",
+    )
+    refined = encoder.refined(
+        peers.join(votes.where("vote != 0"), "internal_id").selectExpr("name", "peer_name", "vote > 0 AS apart")
+    )
+    scored = anomalies.unlikeness(peers, refined).join(_with_region(objects), "internal_id").join(
+        votes, "internal_id", "left"
+    )
     histogram = materialize(summarize(
-        scored.selectExpr("*", "struct(country_code, state_osm_id) AS region", f"floor(anomaly_score * {_SCORE_STEPS}) AS step"),
+        scored.selectExpr(
+            "*", "struct(country_code, state_osm_id) AS region", f"floor(anomaly_score * {_SCORE_STEPS}) AS step"
+        ),
         ["country_code", "region", "step"], n="count(*)", hits="count_if(vote > 0)", misses="count_if(vote < 0)",
     ))
     fitted = (
@@ -77,7 +89,7 @@ def tune(objects: DataFrame, verdicts: DataFrame, encoder: NameEncoder) -> tuple
         .join(_best_thresholds(histogram, ["country_code"], "national"), "country_code", "left")
         .selectExpr(
             "*", f"coalesce(regional, national, {round(DEFAULT_THRESHOLD * _SCORE_STEPS)}) AS cut",
-            "CASE WHEN regional IS NOT NULL THEN 'region' WHEN national IS NOT NULL THEN 'country' ELSE 'default' END AS basis",
+            "nvl2(regional, 'region', nvl2(national, 'country', 'default')) AS basis",
         )
     )
     report = summarize(

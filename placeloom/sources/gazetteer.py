@@ -21,7 +21,8 @@ PLAIN_LAYOUT = tuple(schemas.GAZETTEER.names)
 # The columns of the public GeoNames country files.
 GEONAMES_LAYOUT = (
     "place_id", "name", "ascii_name", "alternate_names", "lat", "lon", "feature_class", "feature_code", "country_code",
-    "other_countries", "admin1", "admin2", "admin3", "admin4", "population", "elevation", "terrain", "timezone", "modified",
+    "other_countries", "admin1", "admin2", "admin3", "admin4", "population", "elevation", "terrain",
+    "timezone", "modified",
 )
 
 _LINES_PER_BATCH = 10_000
@@ -49,8 +50,14 @@ def read_gazetteer(spark: SparkSession, folder: str, layout: Sequence[str] = PLA
     lines = one_task_each(spark, archives, uri=pa.string()).mapInArrow(_unzip_lines, "line STRING").where("line != ''")
     checked = f"IF(size(fields) = {len(layout)}, fields, raise_error(concat('wrong number of fields: ', line)))"
     rows = lines.selectExpr("line", r"split(line, '\t') AS fields").selectExpr(f"explode(array({checked})) AS fields")
-    values = {name: f"nullif(fields[{place}], '')" for place, name in enumerate(layout)} | {"name": f"fields[{layout.index('name')}]"}
-    typed = rows.selectExpr(*(f"CAST({values[column.name]} AS {column.dataType.simpleString()}) AS {column.name}" for column in schemas.GAZETTEER))
+    values = {name: f"nullif(fields[{place}], '')" for place, name in enumerate(layout)}
+    values["name"] = f"fields[{layout.index('name')}]"
+    typed = rows.selectExpr(
+        *(
+            f"CAST({values[column.name]} AS {column.dataType.simpleString()}) AS {column.name}"
+            for column in schemas.GAZETTEER
+        )
+    )
     return typed.where(one_of("feature_class", KEPT_CLASSES))
 
 

@@ -175,7 +175,9 @@ def _elements(block: Message) -> Iterator[tuple[str, dict]]:
         if nodes:
             yield "node", located(nodes) | {"tags": own_tags(nodes)}
         if ways:
-            yield "way", {"element_id": _numbers(ways, ID)[0], "tags": own_tags(ways), "refs": nest(*_deltas(ways, REFS))}
+            yield "way", {
+                "element_id": _numbers(ways, ID)[0], "tags": own_tags(ways), "refs": nest(*_deltas(ways, REFS))
+            }
         if relations:
             member_ids, counts = _deltas(relations, MEMBER_IDS)
             members = structs(
@@ -183,7 +185,9 @@ def _elements(block: Message) -> Iterator[tuple[str, dict]]:
                 ref_id=member_ids,
                 member_role=strings.take(_numbers(relations, MEMBER_ROLES)[0]),
             )
-            yield "relation", {"element_id": _numbers(relations, ID)[0], "tags": own_tags(relations), "members": nest(members, counts)}
+            yield "relation", {
+                "element_id": _numbers(relations, ID)[0], "tags": own_tags(relations), "members": nest(members, counts)
+            }
 
 
 def _dense_tags(dense: Message, n_nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -40,7 +40,9 @@ def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFram
 
 def _write_tables(tables: dict[str, DataFrame], prefix: str, folder: str, codes: countries.Codes | None) -> None:
     spark = next(iter(tables.values())).sparkSession
-    writes = (partial(partitioned.write, rows, table_path(folder, prefix + name), codes) for name, rows in tables.items())
+    writes = (
+        partial(partitioned.write, rows, table_path(folder, prefix + name), codes) for name, rows in tables.items()
+    )
     run_together(spark, writes)
 
 
@@ -97,4 +99,6 @@ class Layers:
 
 def without_copies(layer_rows: DataFrame) -> DataFrame:
     """Imported areas, lines, points or buildings, each once."""
-    return layer_rows.dropDuplicates([name for name in ("osm_id", "country_code", "layer", "source") if name in layer_rows.columns])
+    return layer_rows.dropDuplicates(
+        [name for name in ("osm_id", "country_code", "layer", "source") if name in layer_rows.columns]
+    )

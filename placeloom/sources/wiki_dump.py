@@ -33,8 +33,11 @@ def read_wiki_dump(spark: SparkSession, folder: str, table: str = ARTICLE_TABLE)
     if not archives or not all(archives.values()):
         raise UnreadableFile(f"{folder} holds no dump, or an empty one")
     text = spark.read.option("ignoreCorruptFiles", "false").text(f"{folder}/*.sql.gz", lineSep="\n")
-    lines = stage_table(text.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS line", "value"), "dump-lines")
-    is_marker = f"value = {literal(_BLOCK_END)} OR (startswith(value, 'COPY ') AND value RLIKE {literal(f'^{_BLOCK_START}$')})"
+    lines = stage_table(
+        text.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS line", "value"), "dump-lines"
+    )
+    opens_block = f"startswith(value, 'COPY ') AND value RLIKE {literal(f'^{_BLOCK_START}$')}"
+    is_marker = f"value = {literal(_BLOCK_END)} OR ({opens_block})"
     blocks = _article_blocks(lines.where(is_marker).limit(MAX_MARKERS + 1).collect(), table)
     if not blocks:
         raise UnreadableFile(f"{folder} holds no rows of {table}")

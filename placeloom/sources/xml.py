@@ -80,7 +80,9 @@ class _Collector:
         if name in ("node", "way", "relation"):
             if self._element:
                 raise ValueError(f"a {name} within a {self._element['kind']}")
-            self._element = {"country_code": self._country_code, "kind": name, "element_id": int(attributes["id"]), "tags": {}}
+            self._element = {
+                "country_code": self._country_code, "kind": name, "element_id": int(attributes["id"]), "tags": {}
+            }
             if name == "node":
                 self._element.update(lon=float(attributes["lon"]), lat=float(attributes["lat"]))
             else:

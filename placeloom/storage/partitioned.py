@@ -26,7 +26,8 @@ def replace(rows: DataFrame, root: str, **levels: Sequence[str]) -> None:
     """
     files = Files(rows.sparkSession, root)
     folders = [
-        "/".join([root, *(f"{column}={value}" for column, value in zip(levels, values))]) for values in product(*levels.values())
+        "/".join([root, *(f"{column}={value}" for column, value in zip(levels, values))])
+        for values in product(*levels.values())
     ]
     files.make_folder(root)
     if not folders:
@@ -34,7 +35,9 @@ def replace(rows: DataFrame, root: str, **levels: Sequence[str]) -> None:
     old_entries = {folder: files.any_entry(folder) for folder in folders}
     wanted = rows.where(" AND ".join(one_of(column, values) for column, values in levels.items()))
     wanted.write.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", list(levels))
-    unwritten = [folder for folder, old in old_entries.items() if (files.exists(old) if old else not files.exists(folder))]
+    unwritten = [
+        folder for folder, old in old_entries.items() if (files.exists(old) if old else not files.exists(folder))
+    ]
     nothing = rows.drop(*levels).limit(0)
     run_together(rows.sparkSession, (partial(nothing.write.parquet, folder, "overwrite") for folder in unwritten))
 

@@ -22,15 +22,23 @@ ATTACHED = schemas.columns(
 def index_roads(lines: DataFrame) -> LineIndex:
     """The named highways, cut into cells once for all batches. Of exact twins only the first can win."""
     named = lines.where("layer = 'highway' AND name != ''").withColumnRenamed("name", "addr_street")
-    return LineIndex.of(summarize(named, ["country_code", "addr_street", "way"], road_osm_id="min(osm_id)"), STREET_REACH).materialized()
+    roads = summarize(named, ["country_code", "addr_street", "way"], road_osm_id="min(osm_id)")
+    return LineIndex.of(roads, STREET_REACH).materialized()
 
 
 def attach(addresses: DataFrame, roads: LineIndex) -> DataFrame:
     """Each distinct address point with its nearest road of that name in reach, or nulls."""
     shapes = addresses.selectExpr(*OBJECT_KEY, "addr_street", f"{planar.as_polygons('point')} AS way")
-    nearest = cheapest_per_key(roads.near(shapes, ["addr_street", "country_code"]), OBJECT_KEY, "distance", DISTANCE_TOLERANCE, ["road_osm_id"])
+    nearest = cheapest_per_key(
+        roads.near(shapes, ["addr_street", "country_code"]), OBJECT_KEY, "distance", DISTANCE_TOLERANCE, ["road_osm_id"]
+    )
     return addresses.join(nearest.select(*OBJECT_KEY, "road_osm_id", "distance"), OBJECT_KEY, "left").selectExpr(
-        "country_code", "osm_id", "housenumber", "road_osm_id", "distance", "IF(road_osm_id IS NULL, 'unmatched', 'matched') AS outcome"
+        "country_code",
+        "osm_id",
+        "housenumber",
+        "road_osm_id",
+        "distance",
+        "IF(road_osm_id IS NULL, 'unmatched', 'matched') AS outcome",
     )
 
 
@@ -44,12 +52,18 @@ def attach_arrivals(points: DataFrame, roads: LineIndex, out_dir: str, checkpoin
         name = batch_name(batch, batch_id)
         batch.persist()
         try:
-            partitioned.replace(attach(batch, roads).selectExpr("*", f"'{name}' AS batch"), out_dir, outcome=OUTCOMES, batch=[name])
+            partitioned.replace(
+                attach(batch, roads).selectExpr("*", f"'{name}' AS batch"), out_dir, outcome=OUTCOMES, batch=[name]
+            )
         finally:
             batch.unpersist()
 
-    addresses = points.where("layer = 'housenumber'").selectExpr(*OBJECT_KEY, "kind AS housenumber", "addr_street", "way AS point")
-    return addresses.dropDuplicates(OBJECT_KEY).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    addresses = points.where("layer = 'housenumber'").selectExpr(
+        *OBJECT_KEY, "kind AS housenumber", "addr_street", "way AS point"
+    )
+    return addresses.dropDuplicates(OBJECT_KEY).writeStream.foreachBatch(write).option(
+        "checkpointLocation", checkpoint_dir
+    )
 
 
 def read_attached(spark: SparkSession, out_dir: str) -> DataFrame:

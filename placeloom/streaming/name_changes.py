@@ -20,4 +20,6 @@ def flag_arrivals(objects: DataFrame, stored: DataFrame, flags_dir: str, checkpo
     appear exactly once.
     """
     flags = changes_on_arrival(stored, objects).selectExpr("*", "current_timestamp() AS detected_at")
-    return flags.writeStream.format("parquet").partitionBy("country_code").options(path=flags_dir, checkpointLocation=checkpoint_dir)
+    return flags.writeStream.format("parquet").partitionBy("country_code").options(
+        path=flags_dir, checkpointLocation=checkpoint_dir
+    )

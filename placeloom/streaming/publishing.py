@@ -30,7 +30,8 @@ def publish_arrivals(objects: DataFrame, store: Store, checkpoint_dir: str) -> D
             for code in new:
                 files.write_text(f"{retired_folder}/{code}")
         if known:
-            offered = countries.only(batch, known).where(one_of("object_type", STREAMED_TYPES)).selectExpr("*", _ROW_IDENTITY)
+            streamed = countries.only(batch, known).where(one_of("object_type", STREAMED_TYPES))
+            offered = streamed.selectExpr("*", _ROW_IDENTITY)
             stored = countries.only(store.objects(STREAMED_TYPES), known).selectExpr(_ROW_IDENTITY)
             store.append_objects(offered.join(stored, "_identity", "left_anti"))
 

@@ -14,7 +14,9 @@ E2 = FLATTENING * (2 - FLATTENING)
 
 def plain(way):
     """Nested lists of {x, y} as nested lists of tuples."""
-    return (way["x"], way["y"]) if isinstance(way, dict) else way if isinstance(way, tuple) else [plain(part) for part in way]
+    return (way["x"], way["y"]) if isinstance(way, dict) else way if isinstance(way, tuple) else [
+        plain(part) for part in way
+    ]
 
 
 def to_plane(lon, lat):
@@ -50,7 +52,9 @@ def box_holds(outer, inner):
 
 
 def meet(s, t):
-    return boxes_near(box_of(s), box_of(t)) and turn(*s, t[0]) * turn(*s, t[1]) <= 0 and turn(*t, s[0]) * turn(*t, s[1]) <= 0
+    return boxes_near(
+        box_of(s), box_of(t)
+    ) and turn(*s, t[0]) * turn(*s, t[1]) <= 0 and turn(*t, s[0]) * turn(*t, s[1]) <= 0
 
 
 def point_to_segment(p, segment):
@@ -72,7 +76,9 @@ class Shape:
 
     @classmethod
     def together(cls, shapes):
-        return cls(*([part for shape in shapes for part in getattr(shape, kind)] for kind in ("polygons", "lines", "points")))
+        return cls(
+            *([part for shape in shapes for part in getattr(shape, kind)] for kind in ("polygons", "lines", "points"))
+        )
 
     def in_degrees(self):
         return Shape(to_degrees(self.polygons), to_degrees(self.lines), to_degrees(self.points))
@@ -101,7 +107,9 @@ class Shape:
                 if boxes_near(box, edge_box) and (at_a := turn(*edge, a)) * (at_b := turn(*edge, b)) < 0:
                     cuts.add(at_a / (at_a - at_b))
             for low, high in pairwise(sorted(cuts)):
-                found.add(self.side(tuple(start + (low + high) / 2 * (end - start) for start, end in zip(exact(a), exact(b)))))
+                found.add(
+                    self.side(tuple(start + (low + high) / 2 * (end - start) for start, end in zip(exact(a), exact(b))))
+                )
         return found
 
     @cached_property
@@ -122,10 +130,17 @@ class Shape:
     def distance(self, other):
         if boxes_near(self.box, other.box) and (
             any(meet(s, t) for s in self.segments for t in other.segments)
-            or any(outer.side(vertex) == 1 for outer, inner in ((self, other), (other, self)) for vertex in inner.vertices)
+            or any(
+                outer.side(vertex) == 1 for outer, inner in ((self, other), (other, self)) for vertex in inner.vertices
+            )
         ):
             return 0.0
-        return min(point_to_segment(p, s) for one, two in ((self, other), (other, self)) for p in one.vertices for s in two.segments)
+        return min(
+            point_to_segment(p, s)
+            for one, two in ((self, other), (other, self))
+            for p in one.vertices
+            for s in two.segments
+        )
 
     def within(self, other, reach):
         return boxes_near(self.box, other.box, reach) and self.distance(other) <= reach
@@ -138,7 +153,9 @@ class Shape:
                 terms = [(a, b, a[0] * b[1] - b[0] * a[1]) for a, b in pairwise(map(exact, ring))]
                 sign = (1 if sum(term[2] for term in terms) > 0 else -1) * (-1 if number else 1)
                 for a, b, wedge in terms:
-                    area, x, y = area + sign * wedge / 2, x + sign * wedge * (a[0] + b[0]) / 6, y + sign * wedge * (a[1] + b[1]) / 6
+                    area, x, y = area + sign * wedge / 2, x + sign * wedge * (a[0] + b[0]) / 6, y + sign * wedge * (
+                        a[1] + b[1]
+                    ) / 6
         return area, x, y
 
     @cached_property
@@ -155,7 +172,11 @@ class Shape:
             return tuple(float(moment / self._moments[0]) for moment in self._moments[1:])
         weights = [Fraction(math.dist(a, b)) if self.lines else 1 for a, b in self.segments]
         return tuple(
-            float(sum(weight * (exact(a)[axis] + exact(b)[axis]) / 2 for weight, (a, b) in zip(weights, self.segments)) / sum(weights))
+            float(
+                sum(
+                    weight * (exact(a)[axis] + exact(b)[axis]) / 2 for weight, (a, b) in zip(weights, self.segments)
+                ) / sum(weights)
+            )
             for axis in (0, 1)
         )
 
@@ -211,12 +232,16 @@ def geohash(lon, lat, precision=7):
 
 def great_circle(a, b):
     north, east = (math.sin(math.radians(b[axis] - a[axis]) / 2) ** 2 for axis in ("lat", "lon"))
-    return 2 * 6371008.8 * math.asin(min(1, math.sqrt(north + math.cos(math.radians(a["lat"])) * math.cos(math.radians(b["lat"])) * east)))
+    return 2 * 6371008.8 * math.asin(
+        min(1, math.sqrt(north + math.cos(math.radians(a["lat"])) * math.cos(math.radians(b["lat"])) * east))
+    )
 
 
 def shoot_geodesics(segments, steps=16):
     """Length and area to the equator of each geodesic, by integrating its differential equation."""
-    (lon1, lat1), (lon2, lat2) = np.radians(np.array([to_degrees(list(segment)) for segment in segments])).transpose(1, 2, 0)
+    (lon1, lat1), (lon2, lat2) = np.radians(
+        np.array([to_degrees(list(segment)) for segment in segments])
+    ).transpose(1, 2, 0)
 
     def radii(lat):
         w = np.sqrt(1 - E2 * np.sin(lat) ** 2)
@@ -251,6 +276,10 @@ def geodesic_lengths(shapes):
 def geodesic_areas(shapes):
     areas = iter(shoot_geodesics([segment for shape in shapes for segment in shape.segments])[1] if shapes else ())
     return [
-        sum((-1 if nth else 1) * abs(math.fsum(next(areas) for _ in ring[1:])) for polygon in shape.polygons for nth, ring in enumerate(polygon))
+        sum(
+            (-1 if nth else 1) * abs(math.fsum(next(areas) for _ in ring[1:]))
+            for polygon in shape.polygons
+            for nth, ring in enumerate(polygon)
+        )
         for shape in shapes
     ]

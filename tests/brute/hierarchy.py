@@ -5,7 +5,17 @@ import re
 from collections import Counter
 from functools import cached_property
 
-from tests.brute.geometry import Shape, box_holds, chains, geodesic_areas, geodesic_lengths, geohash, hull_area, plain, to_degrees
+from tests.brute.geometry import (
+    Shape,
+    box_holds,
+    chains,
+    geodesic_areas,
+    geodesic_lengths,
+    geohash,
+    hull_area,
+    plain,
+    to_degrees,
+)
 from tests.brute.rows import TYPE_ORDER, as_integer, divergence, first, grouped, once, table, where, words
 
 SETTLEMENTS = words("city town village hamlet")
@@ -14,7 +24,8 @@ STREET_KINDS = words(
     "living_street unclassified road pedestrian footway steps track construction proposed unknown"
 )
 CLASS_WEIGHTS = {
-    "motorway": 1.0, "trunk": 1.0, "primary": 0.92, "secondary": 0.85, "tertiary": 0.78, "residential": 0.66, "unclassified": 0.64,
+    "motorway": 1.0, "trunk": 1.0, "primary": 0.92, "secondary": 0.85, "tertiary": 0.78, "residential": 0.66,
+    "unclassified": 0.64,
     "living_street": 0.62, "pedestrian": 0.58, "service": 0.5, "track": 0.45, "path": 0.42, "footway": 0.4,
 }
 LAYERS = words("areas lines points buildings street_members")
@@ -37,7 +48,11 @@ def usable(number):
 
 
 def from_tags(row):
-    return {"place": row["kind"], "postal_code": row["tags"].get("postal_code"), "admin_level": as_integer(row["tags"].get("admin_level"))}
+    return {
+        "place": row["kind"],
+        "postal_code": row["tags"].get("postal_code"),
+        "admin_level": as_integer(row["tags"].get("admin_level")),
+    }
 
 
 class Country:
@@ -52,19 +67,25 @@ class Country:
         self.points = shaped("points", lambda way: Shape(points=[way]), "layer")
         self.members = where(layers["street_members"], country_code=code)
         rated = [row for row in wiki if row["wd_page_title"] is not None and row["importance"] is not None]
-        self.wiki = {item: max(row["importance"] for row in rows) for item, rows in grouped(rated, "wd_page_title").items()}
+        self.wiki = {
+            item: max(row["importance"] for row in rows) for item, rows in grouped(rated, "wd_page_title").items()
+        }
 
     def state_at(self, point):
         return first(around(self.build_states, point), "osm_id").get("osm_id")
 
     @cached_property
     def build_country(self):
-        ranked = sorted(where(self.areas, layer="admin", admin_level=2), key=lambda row: (-row["shape"].area, row["osm_id"]))
+        ranked = sorted(
+            where(self.areas, layer="admin", admin_level=2), key=lambda row: (-row["shape"].area, row["osm_id"])
+        )
         return [row | position(row["shape"].centroid) | {"plane_area": row["shape"].area} for row in ranked[:1]]
 
     @cached_property
     def build_states(self):
-        candidates = [row for row in where(self.areas, layer="admin") if row["place"] == "state" or row["admin_level"] == 4]
+        candidates = [
+            row for row in where(self.areas, layer="admin") if row["place"] == "state" or row["admin_level"] == 4
+        ]
         inside = [row for country in self.build_country for row in candidates if country["shape"].covers(row["shape"])]
         return [
             row | position(row["shape"].centroid) | {"country_osm_id": country["osm_id"], "fallback": not inside}
@@ -87,7 +108,9 @@ class Country:
         return [
             row | position(row["shape"].centroid) | from_tags(row) | {"state_osm_id": state, "origin": "area"}
             for row in where(self.areas, layer="place", kind=SETTLEMENTS)
-            if row["name"] is not None and row["osm_id"] not in taken and (state := self.state_at(row["shape"].centroid)) is not None
+            if row["name"] is not None
+            and row["osm_id"] not in taken
+            and (state := self.state_at(row["shape"].centroid)) is not None
         ]
 
     @cached_property
@@ -97,10 +120,14 @@ class Country:
         for row in where(self.points, layer="place", kind=SETTLEMENTS):
             point = row["shape"].points[0]
             state, holders = self.state_at(point), around(known, point)
-            if row["name"] is not None and state is not None and {city["place"] for city in holders} == {None} and row["osm_id"] not in taken:
+            if row["name"] is not None and state is not None and {
+                city["place"] for city in holders
+            } == {None} and row["osm_id"] not in taken:
                 smallest = min(holders, key=lambda city: (city["shape"].area, city["osm_id"]))
                 borrowed = {"shape": smallest["shape"], "polygon_osm_id": smallest["osm_id"]}
-                found.append(row | position(point) | from_tags(row) | borrowed | {"state_osm_id": state, "origin": "point"})
+                found.append(
+                    row | position(point) | from_tags(row) | borrowed | {"state_osm_id": state, "origin": "point"}
+                )
         return found
 
     @cached_property
@@ -109,7 +136,9 @@ class Country:
         counties = where(cities, admin_level=6)
         for city in cities:
             seeks = city["place"] in ("village", "hamlet") if city["admin_level"] is None else city["admin_level"] > 7
-            options = [(county["shape"].area, county["osm_id"]) for county in around(counties, city["at"])] if seeks else []
+            options = [
+                (county["shape"].area, county["osm_id"]) for county in around(counties, city["at"])
+            ] if seeks else []
             found.append(city | {"county_osm_id": min(options)[1] if options else None})
         return found
 
@@ -117,9 +146,17 @@ class Country:
     def city_importance(self):
         found, typical = [], {"state": 2e6, "city": 5e5, "town": 3e4, "village": 2e3, "hamlet": 300}
         for city in self.link_counties:
-            population = float(re.sub("[^0-9]", "", city["tags"].get("population", "")) or typical.get(city["place"], 5000))
+            population = float(
+                re.sub("[^0-9]", "", city["tags"].get("population", "")) or typical.get(city["place"], 5000)
+            )
             score, item = min(1.0, math.log(max(100, population)) / math.log(1e7)), city["tags"].get("wikidata")
-            found.append(city | {"population": population, "population_score": score, "importance": self.wiki.get(item, score), "from_wiki": item in self.wiki})
+            found.append(
+                city
+                | {
+                    "population": population, "population_score": score,
+                    "importance": self.wiki.get(item, score), "from_wiki": item in self.wiki,
+                }
+            )
         return found
 
     @cached_property
@@ -131,7 +168,9 @@ class Country:
         return [
             row | position(row["shape"].centroid) | {"postal_code": code, "state_osm_id": state["osm_id"]}
             for row in where(self.areas, layer="postal")
-            if (code := row["tags"].get("postal_code") if row["postal_code"] is None else row["postal_code"]) is not None
+            if (
+                code := row["tags"].get("postal_code") if row["postal_code"] is None else row["postal_code"]
+            ) is not None
             for state in around(self.build_states, row["shape"].centroid)
         ]
 
@@ -154,10 +193,16 @@ class Country:
         def reason(road):
             if road["kind"] not in STREET_KINDS:
                 return "excluded_kind"
-            return "on_boundary" if any(city["shape"].within(road["shape"], 0) for city in self.link_counties) else "outside_cities"
+            return "on_boundary" if any(
+                city["shape"].within(road["shape"], 0) for city in self.link_counties
+            ) else "outside_cities"
 
         assigned = grouped(self.assign_roads_to_cities, "osm_id")
-        return [road | {"reason": reason(road)} for road in where(self.lines, layer="highway") if road["osm_id"] not in assigned]
+        return [
+            road | {"reason": reason(road)}
+            for road in where(self.lines, layer="highway")
+            if road["osm_id"] not in assigned
+        ]
 
     @cached_property
     def cluster_road_pieces(self):
@@ -178,7 +223,9 @@ class Country:
                 shape.segments = list({tuple(sorted(segment)) for segment in shape.segments})
                 found.append(first(run, "osm_id") | position(shape.surface_point()) | {
                     "shape": shape, "city_area": city_areas[city], "osm_ids": sorted(road["osm_id"] for road in run),
-                    "rel_osm_ids": sorted({member["rel_osm_id"] for road in run for member in listed[road["osm_id"], name]}),
+                    "rel_osm_ids": sorted(
+                        {member["rel_osm_id"] for road in run for member in listed[road["osm_id"], name]}
+                    ),
                 })
         return found
 
@@ -186,42 +233,76 @@ class Country:
     def reassign_borough_streets(self):
         def placed(city):
             moves = (city["admin_level"] or 0) >= 9 and city["county_osm_id"] is not None
-            return {"city_osm_id": city["county_osm_id"], "district_osm_id": city["osm_id"]} if moves else {"district_osm_id": None}
+            return {
+                "city_osm_id": city["county_osm_id"], "district_osm_id": city["osm_id"]
+            } if moves else {"district_osm_id": None}
 
         return [street | placed(self.city[street["city_osm_id"]]) for street in self.build_streets]
 
     @cached_property
     def street_importance(self):
-        best = {state: max(city["importance"] for city in cities) for state, cities in grouped(self.city_importance, "state_osm_id").items()}
+        best = {
+            state: max(city["importance"] for city in cities)
+            for state, cities in grouped(self.city_importance, "state_osm_id").items()
+        }
         streets, found = self.reassign_borough_streets, []
         for street, length in zip(streets, geodesic_lengths([street["shape"] for street in streets])):
-            city, weight = self.city[street["city_osm_id"]], CLASS_WEIGHTS.get(street["tags"].get("highway", "").lower(), 0.6)
+            city, weight = self.city[street["city_osm_id"]], CLASS_WEIGHTS.get(
+                street["tags"].get("highway", "").lower(), 0.6
+            )
             base = max(city["importance"], 0.8 * best[city["state_osm_id"]])
             nudge = min(0.1, max(0, math.log(max(length, 50) / 100) / math.log(50) * 0.1))
-            found.append(street | {"base": base, "class_weight": weight, "length_m": length, "importance": base * min(1, weight + nudge)})
+            found.append(
+                street
+                | {
+                    "base": base, "class_weight": weight, "length_m": length,
+                    "importance": base * min(1, weight + nudge),
+                }
+            )
         return found
 
     @cached_property
     def street_postcodes(self):
         houses, found = grouped(self.build_buildings, "street_osm_id"), []
         for street in self.street_importance:
-            counts, own = Counter(house["postcode"] for house in houses[street["osm_id"]] if house["postcode"]), street["tags"].get("addr:postcode")
-            codes = ([own] if own and own not in counts else []) + sorted(counts, key=lambda code: (-counts[code], code))
+            counts, own = Counter(
+                house["postcode"] for house in houses[street["osm_id"]] if house["postcode"]
+            ), street["tags"].get("addr:postcode")
+            codes = ([own] if own and own not in counts else []) + sorted(
+                counts, key=lambda code: (-counts[code], code)
+            )
             found.append(street | {"postcodes": codes or None})
         return found
 
     @cached_property
     def locate_natural_features(self):
         sources = {
-            "point": where(self.points, layer="natural", kind=words("peak volcano glacier cliff cave_entrance hot_spring geyser saddle rock stone sinkhole")),
-            "area": where(self.areas, layer="natural", kind=words("water bay strait lake reservoir island islet glacier beach peninsula cape")),
+            "point": where(
+                self.points,
+                layer="natural",
+                kind=words("peak volcano glacier cliff cave_entrance hot_spring geyser saddle rock stone sinkhole"),
+            ),
+            "area": where(
+                self.areas,
+                layer="natural",
+                kind=words("water bay strait lake reservoir island islet glacier beach peninsula cape"),
+            ),
             "line": where(self.lines, layer="waterway", kind=("river", "canal")),
         }
-        towns = [city | {"rank": -city["importance"]} for city in where(self.city_importance, place=("city", "town")) if city["importance"] >= 0.5]
+        towns = [
+            city | {"rank": -city["importance"]}
+            for city in where(self.city_importance, place=("city", "town"))
+            if city["importance"] >= 0.5
+        ]
         return [
             row | position(at := row["shape"].centroid)
-            | {"state_osm_id": self.state_at(at), "city_osm_id": first(around(towns, at), "rank", "osm_id").get("osm_id")}
-            for row in once([row | {"source": source} for source, rows in sources.items() for row in rows if row["name"]], "osm_id")
+            | {
+                "state_osm_id": self.state_at(at),
+                "city_osm_id": first(around(towns, at), "rank", "osm_id").get("osm_id"),
+            }
+            for row in once(
+                [row | {"source": source} for source, rows in sources.items() for row in rows if row["name"]], "osm_id"
+            )
         ]
 
     @cached_property
@@ -232,7 +313,10 @@ class Country:
             by_area = 0.25 + math.log(max(1, math.sqrt(square_metres.get(row["osm_id"], 0) / 1e6))) / 15
             height = re.sub("[^0-9.]", "", row["tags"].get("ele", ""))
             height = float(height) if re.fullmatch(r"\d+\.?\d*|\.\d+", height) else 500
-            scores = {"water": min(1, by_area), "island": min(0.9, by_area), "peak": min(0.9, 0.2 + height / 10000), "volcano": 0.55, "glacier": 0.4}
+            scores = {
+                "water": min(1, by_area), "island": min(0.9, by_area), "peak": min(0.9, 0.2 + height / 10000),
+                "volcano": 0.55, "glacier": 0.4,
+            }
             score = None if row["source"] == "line" else scores.get(row["kind"], 0.2)
             found.append(row | {"own_score": score, "importance": self.wiki.get(row["tags"].get("wikidata"), score)})
         return found
@@ -244,20 +328,33 @@ class Country:
         for members in grouped(self.score_natural_features, "name", "kind", "state_osm_id").values():
             lon, lat = Shape.together([member["shape"] for member in members]).in_degrees().surface_point(1e-11)
             if members[0]["source"] == "line":
-                importance = min(0.55, 0.25 + math.log(max(1, sum(metres[member["osm_id"]] for member in members) / 1000)) / 20)
+                importance = min(
+                    0.55, 0.25 + math.log(max(1, sum(metres[member["osm_id"]] for member in members) / 1000)) / 20
+                )
             else:
                 importance = max(member["importance"] for member in members)
-            found.append(first(members, "osm_id") | {"n_members": len(members), "importance": importance, "lon": lon, "lat": lat})
+            found.append(
+                first(members, "osm_id") | {"n_members": len(members), "importance": importance, "lon": lon, "lat": lat}
+            )
         return found
 
     @cached_property
     def addresses(self):
-        points = [row | {"source": "point", "housenumber": row["kind"]} for row in where(self.points, layer="housenumber")]
-        return [{"source": "building", "unit": row["addr_unit"], "postcode": row["addr_postcode"]} | row for row in self.footprints + points]
+        points = [
+            row | {"source": "point", "housenumber": row["kind"]} for row in where(self.points, layer="housenumber")
+        ]
+        return [
+            {"source": "building", "unit": row["addr_unit"], "postcode": row["addr_postcode"]} | row
+            for row in self.footprints + points
+        ]
 
     @cached_property
     def clean_housenumbers(self):
-        return [row | {"raw": raw, "cleaned": cleaned(raw), "usable": usable(raw)} for row in self.addresses if (raw := row["housenumber"]) is not None]
+        return [
+            row | {"raw": raw, "cleaned": cleaned(raw), "usable": usable(raw)}
+            for row in self.addresses
+            if (raw := row["housenumber"]) is not None
+        ]
 
     @cached_property
     def match_addresses_by_name(self):
@@ -274,7 +371,11 @@ class Country:
     def stream_address_matching(self):
         roads, found = grouped(where(self.lines, layer="highway"), "name"), []
         for row in where(self.addresses, source="point"):
-            near = {road["osm_id"]: row["shape"].distance(road["shape"]) for road in roads[row["addr_street"] or None] if row["shape"].within(road["shape"], 400)}
+            near = {
+                road["osm_id"]: row["shape"].distance(road["shape"])
+                for road in roads[row["addr_street"] or None]
+                if row["shape"].within(road["shape"], 400)
+            }
             least = min(near.values(), default=None)
             road = min((osm_id for osm_id, distance in near.items() if distance - least <= 1e-6), default=None)
             found.append(row | {"road_osm_id": road, "distance": least, "outcome": "matched" if near else "unmatched"})
@@ -283,12 +384,21 @@ class Country:
     @cached_property
     def match_buildings_by_relation(self):
         footprints, found = grouped(where(self.addresses, source="building"), "osm_id"), []
-        streets = grouped([street | {"rel": rel} for street in self.build_streets for rel in street["rel_osm_ids"]], "rel")
+        streets = grouped(
+            [street | {"rel": rel} for street in self.build_streets for rel in street["rel_osm_ids"]], "rel"
+        )
         houses = where(self.members, member_role=("house", "address", "building", ""))
         for (osm_id, relation), entries in grouped(houses, "member_osm_id", "rel_osm_id").items():
-            fallback = min((entry["addr_postcode"] for entry in entries if entry["addr_postcode"] is not None), default=None)
+            fallback = min(
+                (entry["addr_postcode"] for entry in entries if entry["addr_postcode"] is not None), default=None
+            )
             found += [
-                row | {"rel_osm_id": relation, "street_osm_id": street["osm_id"], "postcode": fallback if row["postcode"] is None else row["postcode"]}
+                row
+                | {
+                    "rel_osm_id": relation,
+                    "street_osm_id": street["osm_id"],
+                    "postcode": fallback if row["postcode"] is None else row["postcode"],
+                }
                 for row in footprints[osm_id]
                 for street in streets[relation]
             ]
@@ -296,20 +406,32 @@ class Country:
 
     @cached_property
     def building_candidates(self):
-        named = [row | {"method": "name" if row["source"] == "building" else "point", "rel_osm_id": 0} for row in self.match_addresses_by_name]
+        named = [
+            row | {"method": "name" if row["source"] == "building" else "point", "rel_osm_id": 0}
+            for row in self.match_addresses_by_name
+        ]
         related, found = [row | {"method": "relation", "distance": 0} for row in self.match_buildings_by_relation], []
         for offers in grouped(named + related, "osm_id").values():
             offers = where(offers, method="name") or where(offers, method="relation") or offers
             least = min(offer["distance"] for offer in offers)
-            found.append(first([offer for offer in offers if offer["distance"] - least <= 1e-6], "street_osm_id", "rel_osm_id"))
+            found.append(
+                first([offer for offer in offers if offer["distance"] - least <= 1e-6], "street_osm_id", "rel_osm_id")
+            )
         return found
 
     @cached_property
     def build_buildings(self):
         return [
-            first(members, "osm_id") | position((shape := Shape.together([member["shape"] for member in members])).surface_point())
-            | {"shape": shape, "housenumber": cleaned(number), "osm_ids": sorted(member["osm_id"] for member in members)}
-            for (_, number, _), rows in grouped(self.building_candidates, "street_osm_id", "housenumber", "unit").items()
+            first(members, "osm_id")
+            | position((shape := Shape.together([member["shape"] for member in members])).surface_point())
+            | {
+                "shape": shape,
+                "housenumber": cleaned(number),
+                "osm_ids": sorted(member["osm_id"] for member in members),
+            }
+            for (_, number, _), rows in grouped(
+                self.building_candidates, "street_osm_id", "housenumber", "unit"
+            ).items()
             if usable(number)
             for cluster in chains(rows, lambda a, b: a["shape"].within(b["shape"], 100))
             for members in grouped(cluster, "postcode").values()
@@ -318,24 +440,34 @@ class Country:
     @cached_property
     def synthetic_postcodes(self):
         houses = [house for house in self.build_buildings if house["postcode"] and len(self.postal_areas) < 1000]
-        located, found = [house | {"state": state["osm_id"]} for house in houses for state in around(self.build_states, house["at"])], []
+        located, found = [
+            house | {"state": state["osm_id"]} for house in houses for state in around(self.build_states, house["at"])
+        ], []
         for (code, state), members in grouped(located, "postcode", "state").items():
             if len(members) >= 5:
                 shape = Shape.together([member["shape"] for member in members])
                 found.append(dict(zip(("lon", "lat"), shape.in_degrees().centroid)) | {
-                    "country_code": self.code, "postal_code": code, "state_osm_id": state, "n_buildings": len(members), "hull_area": hull_area(shape.vertices),
+                    "country_code": self.code, "postal_code": code, "state_osm_id": state,
+                    "n_buildings": len(members), "hull_area": hull_area(shape.vertices),
                 })
         return found
 
     @cached_property
     def address_points_in_buildings(self):
         strips = grouped([
-            row | {"strip": strip} for row in self.footprints for strip in range(int(row["shape"].box[0] // 100), int(row["shape"].box[2] // 100) + 1)
+            row | {"strip": strip}
+            for row in self.footprints
+            for strip in range(int(row["shape"].box[0] // 100), int(row["shape"].box[2] // 100) + 1)
         ], "strip")
         return [
             {
-                "country_code": self.code, "point_osm_id": point["osm_id"], "building_osm_id": house["osm_id"], "housenumber": point["kind"],
-                "agreement": "fills" if not house["housenumber"] else "same" if house["housenumber"] == point["kind"] else "differs",
+                "country_code": self.code, "point_osm_id": point["osm_id"],
+                "building_osm_id": house["osm_id"], "housenumber": point["kind"],
+                "agreement": "fills"
+                if not house["housenumber"]
+                else "same"
+                if house["housenumber"] == point["kind"]
+                else "differs",
             }
             for point in where(self.points, layer="housenumber")
             for house in strips[int(point["shape"].box[0] // 100)]
@@ -344,18 +476,26 @@ class Country:
 
     @cached_property
     def address_match_report(self):
-        methods, names = {row["osm_id"]: row["method"] for row in self.building_candidates}, grouped(self.build_streets, "name")
+        methods, names = {
+            row["osm_id"]: row["method"] for row in self.building_candidates
+        }, grouped(self.build_streets, "name")
 
         def outcome(row):
             applies = {
                 "no_number": not row["housenumber"], "bad_number": not usable(row["housenumber"]),
-                "by_name": methods.get(row["osm_id"]) == "name", "by_relation": methods.get(row["osm_id"]) == "relation",
-                "no_street_name": not row["addr_street"], "unknown_street": row["addr_street"] not in names, "too_far": True,
+                "by_name": methods.get(row["osm_id"]) == "name",
+                "by_relation": methods.get(row["osm_id"]) == "relation",
+                "no_street_name": not row["addr_street"],
+                "unknown_street": row["addr_street"] not in names,
+                "too_far": True,
             }
             return next(name for name, holds in applies.items() if holds)
 
         counts = Counter(map(outcome, self.footprints))
-        return [{"country_code": self.code, "outcome": name, "n_buildings": n, "share": n / counts.total()} for name, n in counts.items()]
+        return [
+            {"country_code": self.code, "outcome": name, "n_buildings": n, "share": n / counts.total()}
+            for name, n in counts.items()
+        ]
 
     @cached_property
     def street_name_suggestions(self):
@@ -364,10 +504,19 @@ class Country:
             if row["housenumber"] and row["addr_street"] and (row["source"], row["osm_id"]) not in matched:
                 near = [street for street in self.build_streets if row["shape"].within(street["shape"], 400)]
                 options = sorted(
-                    (divergence(row["addr_street"].lower(), street["name"].lower()), row["shape"].distance(street["shape"]), street["osm_id"], street["name"])
+                    (
+                        divergence(row["addr_street"].lower(), street["name"].lower()),
+                        row["shape"].distance(street["shape"]),
+                        street["osm_id"],
+                        street["name"],
+                    )
                     for street in near
                 )
-                found += [row | dict(zip(words("divergence distance street_osm_id street_name"), best)) for best in options[:1] if best[0] <= 0.3]
+                found += [
+                    row | dict(zip(words("divergence distance street_osm_id street_name"), best))
+                    for best in options[:1]
+                    if best[0] <= 0.3
+                ]
         return found
 
     @cached_property
@@ -375,7 +524,10 @@ class Country:
         postal, found = where(self.areas, layer="postal"), []
         for row in self.footprints:
             holders = around(postal, row["shape"].surface_point()) if row["addr_postcode"] else []
-            codes = {area["tags"].get("postal_code") if area["postal_code"] is None else area["postal_code"] for area in holders} - {None}
+            codes = {
+                area["tags"].get("postal_code") if area["postal_code"] is None else area["postal_code"]
+                for area in holders
+            } - {None}
             if codes and row["addr_postcode"] not in codes:
                 found.append(row | {"mapped_postcodes": sorted(codes)})
         return found
@@ -383,22 +535,33 @@ class Country:
     @cached_property
     def build_address_tables(self):
         tables = {
-            "street": (self.street_postcodes, "city_osm_id", "name"), "building": (self.build_buildings, "street_osm_id", "housenumber"),
-            "city": (self.city_importance, "state_osm_id", "name"), "state": (self.build_states, "country_osm_id", "name"),
-            "country": (self.build_country, None, "name"), "natural_feature": (self.merge_natural_features, "state_osm_id", "name"),
+            "street": (self.street_postcodes, "city_osm_id", "name"),
+            "building": (self.build_buildings, "street_osm_id", "housenumber"),
+            "city": (self.city_importance, "state_osm_id", "name"),
+            "state": (self.build_states, "country_osm_id", "name"),
+            "country": (self.build_country, None, "name"),
+            "natural_feature": (self.merge_natural_features, "state_osm_id", "name"),
             "postcode": (self.postal_areas, "state_osm_id", "postal_code"),
         }
-        blank, found, counter = dict.fromkeys(words("osm_id internal_id compact_id importance")), [], max(self.offset, 1)
+        blank, found, counter = dict.fromkeys(
+            words("osm_id internal_id compact_id importance")
+        ), [], max(self.offset, 1)
         for kind in TYPE_ORDER:
             (rows, parent, label), drawn = tables[kind], {}
-            for place, row in enumerate(sorted(rows, key=lambda row: (geohash(row["lon"], row["lat"]), row["osm_id"])), 1):
+            for place, row in enumerate(
+                sorted(rows, key=lambda row: (geohash(row["lon"], row["lat"]), row["osm_id"])), 1
+            ):
                 counter += 1
                 found.append(blank | row | {
-                    "object_type": kind, "parent_osm_id": row.get(parent), "label": row[label], "internal_id": drawn.setdefault(row["osm_id"], counter),
+                    "object_type": kind,
+                    "parent_osm_id": row.get(parent),
+                    "label": row[label],
+                    "internal_id": drawn.setdefault(row["osm_id"], counter),
                     "drawn_id": counter, "compact_id": self.offset + place if kind in ("street", "building") else None,
                 })
         return found + [
-            blank | row | {"object_type": "postcode", "parent_osm_id": row["state_osm_id"], "label": row["postal_code"]} for row in self.synthetic_postcodes
+            blank | row | {"object_type": "postcode", "parent_osm_id": row["state_osm_id"], "label": row["postal_code"]}
+            for row in self.synthetic_postcodes
         ]
 
 

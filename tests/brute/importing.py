@@ -8,9 +8,10 @@ from tests.brute.rows import as_integer, grouped, table, words
 
 RAILWAYS = words("rail tram light_rail subway narrow_gauge preserved funicular monorail disused")
 MAIN_ROADS = words("motorway trunk primary secondary tertiary")
-OTHER_ROADS = words(
-    "road path track service footway bridleway cycleway steps pedestrian living_street unclassified residential raceway construction proposed unknown"
-)
+OTHER_ROADS = words("""
+    road path track service footway bridleway cycleway steps pedestrian living_street unclassified residential
+    raceway construction proposed unknown
+""")
 LINE_VALUES = {
     "waterway": ("river", "canal"), "man_made": ("pier", "groyne"), "railway": RAILWAYS,
     "highway": MAIN_ROADS + tuple(f"{road}_link" for road in MAIN_ROADS) + OTHER_ROADS,
@@ -24,9 +25,22 @@ def is_wanted(kind, tags):
         or "place" in tags
         or tags.get("boundary") == "postal_code"
         or (kind == "node" and "addr:housenumber" in tags)
-        or (kind == "way" and ("highway" in tags or tags.get("man_made") in ("pier", "groyne") or tags.get("railway") in RAILWAYS))
-        or (way_or_area and ("building" in tags or tags.get("boundary") == "administrative" or tags.get("waterway") in words("river canal stream drain")))
-        or ((way_or_area or kind == "node") and tags.get("natural") in words("peak volcano spring cape bay water island wood wetland glacier"))
+        or (
+            kind == "way"
+            and ("highway" in tags or tags.get("man_made") in ("pier", "groyne") or tags.get("railway") in RAILWAYS)
+        )
+        or (
+            way_or_area
+            and (
+                "building" in tags
+                or tags.get("boundary") == "administrative"
+                or tags.get("waterway") in words("river canal stream drain")
+            )
+        )
+        or (
+            (way_or_area or kind == "node")
+            and tags.get("natural") in words("peak volcano spring cape bay water island wood wetland glacier")
+        )
     )
 
 
@@ -72,7 +86,13 @@ class Import:
     @classmethod
     def of(cls, folder):
         kinds = words("node way relation")
-        return cls({(row["country_code"], kind, row[f"{kind}_id"]): row for kind in kinds for row in table(folder, f"map_{kind}s")})
+        return cls(
+            {
+                (row["country_code"], kind, row[f"{kind}_id"]): row
+                for kind in kinds
+                for row in table(folder, f"map_{kind}s")
+            }
+        )
 
     def of_kind(self, wanted):
         return [row for (_, kind, _), row in self.elements.items() if kind == wanted]
@@ -83,7 +103,9 @@ class Import:
         pending = list(kept)
         while pending:
             row = self.elements[pending.pop()]
-            for child in [("node", ref) for ref in row.get("refs", ())] + [(m["kind"], m["ref_id"]) for m in row.get("members", ())]:
+            for child in [("node", ref) for ref in row.get("refs", ())] + [
+                (m["kind"], m["ref_id"]) for m in row.get("members", ())
+            ]:
                 if (key := (row["country_code"], *child)) in self.elements and key not in kept:
                     kept[key] = False
                     pending.append(key)
@@ -91,12 +113,21 @@ class Import:
 
     @property
     def filter_elements(self):
-        return [dict(zip(words("country_code kind element_id matched"), (*key, matched))) for key, matched in self.kept.items()]
+        return [
+            dict(zip(words("country_code kind element_id matched"), (*key, matched)))
+            for key, matched in self.kept.items()
+        ]
 
     @property
     def reject_tags(self):
         return [
-            {"country_code": code, "kind": kind, "element_id": number, "tag_list": tag_list(rest := remaining(row["tags"])), "n_dropped": len(row["tags"]) - len(rest)}
+            {
+                "country_code": code,
+                "kind": kind,
+                "element_id": number,
+                "tag_list": tag_list(rest := remaining(row["tags"])),
+                "n_dropped": len(row["tags"]) - len(rest),
+            }
             for (code, kind, number), row in self.elements.items()
             if row["tags"]
         ]
@@ -107,7 +138,8 @@ class Import:
             {
                 "country_code": code, "kind": kind, "element_id": number, "tag_list": tag_list(row["tags"]),
                 **{axis: round(row[axis], 7) if kind == "node" else None for axis in ("lon", "lat")},
-                "children": [str(ref) for ref in row.get("refs", ())] + ["{kind}:{ref_id}:{member_role}".format(**m) for m in row.get("members", ())],
+                "children": [str(ref) for ref in row.get("refs", ())]
+                + ["{kind}:{ref_id}:{member_role}".format(**m) for m in row.get("members", ())],
             }
             for (code, kind, number), row in self.elements.items()
         ]
@@ -121,7 +153,8 @@ class Import:
             line = [point for point, before in zip(points, [None, *points]) if point != before]
             if len(line) > 1:
                 found.append(row | dict(zip(words("start_x start_y end_x end_y"), line[0] + line[-1])) | {
-                    "osm_id": row["way_id"], "way": line, "n_points": len(line), "closed": line[0] == line[-1], "plane_length": Shape(lines=[line]).length,
+                    "osm_id": row["way_id"], "way": line, "n_points": len(line),
+                    "closed": line[0] == line[-1], "plane_length": Shape(lines=[line]).length,
                 })
         return found
 
@@ -130,12 +163,20 @@ class Import:
         lines = {(row["country_code"], row["way_id"]): row["way"] for row in self.assemble_lines}
         rows = [row | {"way": [[row["way"]]]} for row in self.assemble_lines if row["closed"] and row["n_points"] >= 4]
         for row in self.of_kind("relation"):
-            parts = [lines.get((row["country_code"], ref)) for ref in {m["ref_id"] for m in row["members"] if m["kind"] == "way"}]
-            if row["tags"].get("type") in ("multipolygon", "boundary") and parts and all(parts) and (polygons := stitch(parts)):
+            parts = [
+                lines.get((row["country_code"], ref))
+                for ref in {m["ref_id"] for m in row["members"] if m["kind"] == "way"}
+            ]
+            if row["tags"].get("type") in ("multipolygon", "boundary") and parts and all(parts) and (
+                polygons := stitch(parts)
+            ):
                 rows.append(row | {"osm_id": -row["relation_id"], "way": polygons})
         return [
             row | dict(zip("xy", shape.centroid)) | {
-                "n_shells": len(row["way"]), "n_holes": sum(len(polygon) - 1 for polygon in row["way"]), "n_points": len(shape.vertices), "plane_area": shape.area,
+                "n_shells": len(row["way"]),
+                "n_holes": sum(len(polygon) - 1 for polygon in row["way"]),
+                "n_points": len(shape.vertices),
+                "plane_area": shape.area,
             }
             for row in rows
             if (shape := Shape(row["way"])).area > 0
@@ -144,7 +185,13 @@ class Import:
     @property
     def map_street_members(self):
         return [
-            row | address(row["tags"]) | member | {"rel_osm_id": row["relation_id"], "member_index": nth, "member_osm_id": member["ref_id"], "name": row["tags"].get("name")}
+            row
+            | address(row["tags"])
+            | member
+            | {
+                "rel_osm_id": row["relation_id"], "member_index": nth, "member_osm_id": member["ref_id"],
+                "name": row["tags"].get("name"),
+            }
             for row in self.of_kind("relation")
             if row["tags"].get("type") in ("associatedStreet", "street")
             for nth, member in enumerate(row["members"])
@@ -153,7 +200,9 @@ class Import:
     @property
     def map_buildings(self):
         return [
-            row | address(tags) | {"kind": tags["building"], "name": tags.get("name"), "housenumber": tags.get("addr:housenumber")}
+            row
+            | address(tags)
+            | {"kind": tags["building"], "name": tags.get("name"), "housenumber": tags.get("addr:housenumber")}
             for row in self.assemble_polygons
             if "building" in (tags := row["tags"])
         ]
@@ -162,15 +211,26 @@ class Import:
     def map_point_layers(self):
         values = {
             "place": words("country state region county city town village hamlet suburb locality"),
-            "natural": words("peak volcano glacier cliff cave_entrance spring hot_spring geyser saddle rock stone sinkhole"),
+            "natural": words(
+                "peak volcano glacier cliff cave_entrance spring hot_spring geyser saddle rock stone sinkhole"
+            ),
         }
         found = []
         for node in self.of_kind("node"):
             tags, point = node["tags"], to_plane(node["lon"], node["lat"])
-            row = node | address({}) | {"osm_id": node["node_id"], "name": tags.get("name"), "way": point, "x": point[0], "y": point[1], "n_points": 1}
-            found += [row | {"layer": key, "kind": tags[key]} for key in values if "name" in tags and tags.get(key) in values[key]]
+            row = node | address({}) | {
+                "osm_id": node["node_id"], "name": tags.get("name"), "way": point, "x": point[0],
+                "y": point[1], "n_points": 1,
+            }
+            found += [
+                row | {"layer": key, "kind": tags[key]}
+                for key in values
+                if "name" in tags and tags.get(key) in values[key]
+            ]
             if "addr:housenumber" in tags:
-                found.append(row | address(tags) | {"layer": "housenumber", "kind": tags["addr:housenumber"], "tags": None})
+                found.append(
+                    row | address(tags) | {"layer": "housenumber", "kind": tags["addr:housenumber"], "tags": None}
+                )
         return found
 
     @property
@@ -180,14 +240,22 @@ class Import:
             tags = shape["tags"]
             row = shape | dict.fromkeys(words("place postal_code admin_level")) | {"name": tags.get("name")}
             if "name" in tags and tags.get("boundary") == "administrative":
-                details = {"place": tags.get("place"), "postal_code": tags.get("postal_code"), "admin_level": as_integer(tags.get("admin_level"))}
+                details = {
+                    "place": tags.get("place"),
+                    "postal_code": tags.get("postal_code"),
+                    "admin_level": as_integer(tags.get("admin_level")),
+                }
                 found.append(row | details | {"layer": "admin", "kind": "administrative"})
             if "name" in tags and tags.get("place") in words("city town village hamlet"):
                 found.append(row | {"layer": "place", "kind": tags["place"]})
-            if "name" in tags and tags.get("natural") in words("water bay strait island islet glacier beach wetland peninsula cape"):
+            if "name" in tags and tags.get("natural") in words(
+                "water bay strait island islet glacier beach wetland peninsula cape"
+            ):
                 found.append(row | {"layer": "natural", "kind": tags["natural"]})
             if tags.get("boundary") == "postal_code":
-                found.append(row | {"layer": "postal", "kind": None, "name": None, "postal_code": tags.get("postal_code")})
+                found.append(
+                    row | {"layer": "postal", "kind": None, "name": None, "postal_code": tags.get("postal_code")}
+                )
         return found
 
     @property
@@ -205,14 +273,22 @@ class Import:
         slim = Import({key: self.elements[key] | {"tags": remaining(self.elements[key]["tags"])} for key in self.kept})
         return {
             "areas": slim.map_area_layers, "lines": slim.map_line_layers, "points": slim.map_point_layers,
-            "buildings": [row | {"tags": None} for row in slim.map_buildings], "street_members": slim.map_street_members,
+            "buildings": [row | {"tags": None} for row in slim.map_buildings],
+            "street_members": slim.map_street_members,
         }
 
     @property
     def import_extracts(self):
         written = [
-            {"target": target, "layer": target, "osm_id": row.get("rel_osm_id"), "n_points": 0, "n_tags": len(row["tags"] or ())} | row
+            {
+                "target": target, "layer": target, "osm_id": row.get("rel_osm_id"), "n_points": 0,
+                "n_tags": len(row["tags"] or ()),
+            }
+            | row
             for target, rows in self.layers.items()
             for row in rows
         ]
-        return [rows[0] | {"n_rows": len(rows)} for rows in grouped(written, "country_code", "target", "layer", "osm_id").values()]
+        return [
+            rows[0] | {"n_rows": len(rows)}
+            for rows in grouped(written, "country_code", "target", "layer", "osm_id").values()
+        ]

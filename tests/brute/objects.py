@@ -16,7 +16,12 @@ LANGUAGES = {"AT": "de", "BE": "fr", "CH": "de", "DE": "de", "ES": "es", "FR": "
 
 
 def in_numbering_order(rows):
-    return sorted(rows, key=lambda row: (row["country_code"], TYPE_ORDER.index(row["object_type"]), geohash(row["lon"], row["lat"]), row["osm_id"]))
+    return sorted(
+        rows,
+        key=lambda row: (
+            row["country_code"], TYPE_ORDER.index(row["object_type"]), geohash(row["lon"], row["lat"]), row["osm_id"]
+        ),
+    )
 
 
 def restored(store, dump):
@@ -24,7 +29,12 @@ def restored(store, dump):
     code = dump[0]["country_code"]
     leaving = {(row["object_type"], row["osm_id"]) for row in where(store, country_code=code)}
     staying = [
-        row | {f"{kind}_osm_id": None for kind in ("city", "state") if row["object_type"] == "natural_feature" and (kind, row[f"{kind}_osm_id"]) in leaving}
+        row
+        | {
+            f"{kind}_osm_id": None
+            for kind in ("city", "state")
+            if row["object_type"] == "natural_feature" and (kind, row[f"{kind}_osm_id"]) in leaving
+        }
         for row in store
         if row["country_code"] != code
     ]
@@ -35,7 +45,9 @@ def restored(store, dump):
 class Objects:
     def __init__(self, folder):
         self.folder = folder
-        self.store, self.dumps, self.wiki, self.gazetteer = (table(folder, name) for name in words("store_objects dump_objects wiki_articles gazetteer"))
+        self.store, self.dumps, self.wiki, self.gazetteer = (
+            table(folder, name) for name in words("store_objects dump_objects wiki_articles gazetteer")
+        )
         self.stored = grouped(self.store, "country_code", "object_type", "osm_id")
         self.top = max((row["internal_id"] for row in self.store), default=0)
 
@@ -47,7 +59,10 @@ class Objects:
         found, offset = [], self.top
         for _, rows in sorted(grouped(self.dumps, "country_code").items()):
             streets, houses = (
-                [row | {"new_id": offset + nth, "geohash": geohash(row["lon"], row["lat"]), "new_street_id": None} for nth, row in enumerate(ordered, 1)]
+                [
+                    row | {"new_id": offset + nth, "geohash": geohash(row["lon"], row["lat"]), "new_street_id": None}
+                    for nth, row in enumerate(ordered, 1)
+                ]
                 for ordered in (in_numbering_order(where(rows, object_type=kind)) for kind in ("street", "building"))
             )
             new_ids = {street["compact_id"]: street["new_id"] for street in reversed(streets)} | {None: None}
@@ -57,22 +72,35 @@ class Objects:
 
     @property
     def assign_internal_ids(self):
-        rows = [row | {"new_internal_id": max(self.top, 1) + nth} for nth, row in enumerate(in_numbering_order(self.dumps), 1)]
-        return [row | {"owns_alias": nth == 0} for sharers in grouped(rows, "country_code", "osm_id").values() for nth, row in enumerate(sharers)]
+        rows = [
+            row | {"new_internal_id": max(self.top, 1) + nth}
+            for nth, row in enumerate(in_numbering_order(self.dumps), 1)
+        ]
+        return [
+            row | {"owns_alias": nth == 0}
+            for sharers in grouped(rows, "country_code", "osm_id").values()
+            for nth, row in enumerate(sharers)
+        ]
 
     @property
     def reuse_internal_ids(self):
         fresh = in_numbering_order(row for row in self.dumps if not self.before(row))
-        return [row | {"stable_id": old["internal_id"], "reused": True} for row in self.dumps if (old := self.before(row))] + [
+        return [
+            row | {"stable_id": old["internal_id"], "reused": True} for row in self.dumps if (old := self.before(row))
+        ] + [
             row | {"stable_id": max(self.top, 1) + nth, "reused": False} for nth, row in enumerate(fresh, 1)
         ]
 
     @property
     def geohash_cells(self):
-        cells = grouped([row | {"geohash": geohash(row["lon"], row["lat"])} for row in self.store], "country_code", "geohash")
+        cells = grouped(
+            [row | {"geohash": geohash(row["lon"], row["lat"])} for row in self.store], "country_code", "geohash"
+        )
         return [
             rows[0] | {
-                "n_objects": len(rows), "n_streets": len(where(rows, object_type="street")), "n_buildings": len(where(rows, object_type="building")),
+                "n_objects": len(rows),
+                "n_streets": len(where(rows, object_type="street")),
+                "n_buildings": len(where(rows, object_type="building")),
                 "min_internal_id": min(row["internal_id"] for row in rows),
             }
             for rows in cells.values()
@@ -97,11 +125,20 @@ class Objects:
     def run_countries(self):
         store, offset, extracted = self.store, self.top, []
         for code in sorted(grouped(table(self.folder, "map_nodes"), "country_code").keys() & LANGUAGES.keys()):
-            dump = [row | {"id_offset": offset} for row in Country(code, self.imported, self.wiki, offset).build_address_tables]
-            store, offset, extracted = restored(store, dump), max(row.get("drawn_id", 0) for row in dump), extracted + dump
+            dump = [
+                row | {"id_offset": offset}
+                for row in Country(code, self.imported, self.wiki, offset).build_address_tables
+            ]
+            store, offset, extracted = restored(store, dump), max(
+                row.get("drawn_id", 0) for row in dump
+            ), extracted + dump
         stored = grouped(store, "country_code", "object_type")
         return [
-            rows[0] | {"n_extracted": len(rows), "n_stored": len(stored[key]), "first_id": min(ids, default=None), "last_id": max(ids, default=None)}
+            rows[0]
+            | {
+                "n_extracted": len(rows), "n_stored": len(stored[key]), "first_id": min(ids, default=None),
+                "last_id": max(ids, default=None),
+            }
             for key, rows in grouped(extracted, "country_code", "object_type").items()
             for ids in [{row["internal_id"] for row in rows} - {None}]
         ]
@@ -117,12 +154,19 @@ class Objects:
             is_empty_city = row["object_type"] == "city" and (row["country_code"], row["osm_id"]) not in with_streets
             return int(len(categories) < 3 or "Cc" in categories or is_empty_city)
 
-        return [row | {"validation_status": status(row), "validation_score": (1.0, 0.5, 0.0)[status(row)]} for row in where(self.dumps, object_type=NAMED)]
+        return [
+            row | {"validation_status": status(row), "validation_score": (1.0, 0.5, 0.0)[status(row)]}
+            for row in where(self.dumps, object_type=NAMED)
+        ]
 
     @staticmethod
     def _flags(pairs, source, limit):
         return [
-            city | {"source": source, "flag_type": "name_changed", "old_value": other, "new_value": city["name"], "divergence": share}
+            city
+            | {
+                "source": source, "flag_type": "name_changed", "old_value": other, "new_value": city["name"],
+                "divergence": share,
+            }
             for city, other in pairs
             if None not in (city["name"], other) and (share := divergence(city["name"], other)) > limit
         ]
@@ -133,7 +177,9 @@ class Objects:
         pairs = [
             (city, title)
             for city in where(self.dumps, object_type="city")
-            for title in grouped(articles[(city["tags"] or {}).get("wikidata"), LANGUAGES.get(city["country_code"])], "title")
+            for title in grouped(
+                articles[(city["tags"] or {}).get("wikidata"), LANGUAGES.get(city["country_code"])], "title"
+            )
         ]
         return self._flags(pairs, "wikidata", 0.30)
 
@@ -141,7 +187,9 @@ class Objects:
     def nearest_gazetteer_place(self):
         places, found = grouped(where(self.gazetteer, feature_class=("P", "A")), "country_code"), []
         for city in where(self.dumps, object_type="city"):
-            options = [(great_circle(city, place), place["place_id"], place["name"]) for place in places[city["country_code"]]]
+            options = [
+                (great_circle(city, place), place["place_id"], place["name"]) for place in places[city["country_code"]]
+            ]
             nearest = min((option for option in options if option[0] <= 10000), default=(None, None, None))
             found.append(city | dict(zip(words("distance_m place_id place_name"), nearest)))
         return found
@@ -152,29 +200,49 @@ class Objects:
 
     @property
     def validate_dumps(self):
-        wiki, gazetteer = grouped(self.wiki_name_flags, "internal_id"), grouped(self.gazetteer_name_flags, "internal_id")
-        return [row | {"n_wiki_flags": len(wiki[row["internal_id"]]), "n_gazetteer_flags": len(gazetteer[row["internal_id"]])} for row in self.name_rule_status]
+        wiki, gazetteer = grouped(self.wiki_name_flags, "internal_id"), grouped(
+            self.gazetteer_name_flags, "internal_id"
+        )
+        return [
+            row
+            | {"n_wiki_flags": len(wiki[row["internal_id"]]), "n_gazetteer_flags": len(gazetteer[row["internal_id"]])}
+            for row in self.name_rule_status
+        ]
 
     @cached_property
     def review_queue(self):
         doubts = {
             "gazetteer": self.gazetteer_name_flags,
-            "renamed": [row for row in self.name_rule_status if len({row["name"], self.before(row).get("name")} - {None}) == 2],
+            "renamed": [
+                row for row in self.name_rule_status if len({row["name"], self.before(row).get("name")} - {None}) == 2
+            ],
             "rules": where(self.name_rule_status, validation_status=(1, 2)),
             "wiki": self.wiki_name_flags,
         }
         doubted = {reason: grouped(rows, "internal_id") for reason, rows in doubts.items()}
-        rows = [row | {"reasons": reasons} for row in self.dumps if (reasons := [reason for reason in doubted if row["internal_id"] in doubted[reason]])]
+        rows = [
+            row | {"reasons": reasons}
+            for row in self.dumps
+            if (reasons := [reason for reason in doubted if row["internal_id"] in doubted[reason]])
+        ]
         rows.sort(key=lambda row: (row["importance"] is None, -(row["importance"] or 0), row["internal_id"]))
-        return [row | {"queue_position": nth} for queue in grouped(rows, "country_code").values() for nth, row in enumerate(queue, 1)]
+        return [
+            row | {"queue_position": nth}
+            for queue in grouped(rows, "country_code").values()
+            for nth, row in enumerate(queue, 1)
+        ]
 
     @cached_property
     def nearest_peer_objects(self):
         return [
             {"internal_id": row["internal_id"], "peer_internal_id": peer, "peer_rank": rank, "distance_m": metres}
-            for rows in grouped(where(self.dumps, object_type=("city", "street")), "country_code", "object_type", "admin_level").values()
+            for rows in grouped(
+                where(self.dumps, object_type=("city", "street")), "country_code", "object_type", "admin_level"
+            ).values()
             for row in rows
-            for rank, (metres, peer) in enumerate(sorted((great_circle(row, other), other["internal_id"]) for other in rows if other is not row)[:10], 1)
+            for rank, (metres, peer) in enumerate(
+                sorted((great_circle(row, other), other["internal_id"]) for other in rows if other is not row)[:10], 1
+            )
         ]
 
     @property
@@ -183,20 +251,32 @@ class Objects:
         alike = grouped(self.dumps, "country_code", "object_type")
         for number, (centre,) in centres.items():
             reach = 50000 if centre["object_type"] == "city" else 1000
-            lengths = {row["internal_id"]: great_circle(centre, row) for row in alike[centre["country_code"], centre["object_type"]]}
+            lengths = {
+                row["internal_id"]: great_circle(centre, row)
+                for row in alike[centre["country_code"], centre["object_type"]]
+            }
             edges = {other: metres for other, metres in lengths.items() if metres <= reach and other != number}
             found.append(centre | {
-                "n_neighbours": len(edges), "n_flagged_neighbours": len(edges.keys() & centres.keys()), "mean_distance_m": fmean(edges.values()) if edges else None,
+                "n_neighbours": len(edges),
+                "n_flagged_neighbours": len(edges.keys() & centres.keys()),
+                "mean_distance_m": fmean(edges.values()) if edges else None,
             })
         return found
 
     @cached_property
     def address_format_features(self):
         def number_format(text):
-            classes = ("9" if letter in "0123456789" else "a" if unicodedata.category(letter)[0] == "L" else letter for letter in text)
+            classes = (
+                "9" if letter in "0123456789" else "a" if unicodedata.category(letter)[0] == "L" else letter
+                for letter in text
+            )
             return "".join(kind if kind in "9a" else "".join(run) for kind, run in groupby(classes))
 
-        streets = grouped([row for row in where(self.dumps, object_type="street") if row["compact_id"] is not None], "country_code", "compact_id")
+        streets = grouped(
+            [row for row in where(self.dumps, object_type="street") if row["compact_id"] is not None],
+            "country_code",
+            "compact_id",
+        )
         houses, found = [row | {"band": row["lat"] // 0.01} for row in where(self.dumps, object_type="building")], []
         bands = grouped(houses, "country_code", "band")
         for house in houses:

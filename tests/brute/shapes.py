@@ -27,7 +27,8 @@ def wkb(shape, order="<"):
 
 class Shapes:
     def __init__(self, hierarchy):
-        self.countries, self.areas, self.lines, self.points = hierarchy.countries, hierarchy.areas, hierarchy.lines, hierarchy.points
+        self.countries = hierarchy.countries
+        self.areas, self.lines, self.points = hierarchy.areas, hierarchy.lines, hierarchy.points
         self.buildings = [row | {"layer": "building"} for row in hierarchy.footprints]
 
     @classmethod
@@ -37,7 +38,9 @@ class Shapes:
     @property
     def reproject_lines(self):
         return [
-            row | {"vertex_index": nth, "lon": lon, "lat": lat} for row in self.lines for nth, (lon, lat) in enumerate(to_degrees(row["shape"].vertices))
+            row | {"vertex_index": nth, "lon": lon, "lat": lat}
+            for row in self.lines
+            for nth, (lon, lat) in enumerate(to_degrees(row["shape"].vertices))
         ]
 
     @property
@@ -50,7 +53,9 @@ class Shapes:
 
     @property
     def geodesic_measures(self):
-        areas, lengths = geodesic_areas([row["shape"] for row in self.areas]), geodesic_lengths([row["shape"] for row in self.lines])
+        areas, lengths = geodesic_areas([row["shape"] for row in self.areas]), geodesic_lengths(
+            [row["shape"] for row in self.lines]
+        )
         return [row | {"length_m": 0.0, "area_m2": area} for row, area in zip(self.areas, areas)] + [
             row | {"length_m": length, "area_m2": 0.0} for row, length in zip(self.lines, lengths)
         ]
@@ -69,7 +74,8 @@ class Shapes:
             for country in self.countries
             for point in country.points
             for area in country.areas
-            if box_holds(area["shape"].box, point["shape"].box) and (side := area["shape"].side(point["shape"].points[0])) >= 0
+            if box_holds(area["shape"].box, point["shape"].box)
+            and (side := area["shape"].side(point["shape"].points[0])) >= 0
         ]
 
     @property
@@ -78,9 +84,16 @@ class Shapes:
         for country in self.countries:
             areas = where(country.areas, layer="admin")
             for inner in areas:
-                outers = sorted((outer["shape"].area, outer["osm_id"]) for outer in areas if outer is not inner and outer["shape"].covers(inner["shape"]))
+                outers = sorted(
+                    (outer["shape"].area, outer["osm_id"])
+                    for outer in areas
+                    if outer is not inner and outer["shape"].covers(inner["shape"])
+                )
                 found += [
-                    {"country_code": country.code, "inner_osm_id": inner["osm_id"], "outer_osm_id": outer, "is_parent": nth == 0}
+                    {
+                        "country_code": country.code, "inner_osm_id": inner["osm_id"], "outer_osm_id": outer,
+                        "is_parent": nth == 0,
+                    }
                     for nth, (_, outer) in enumerate(outers)
                 ]
         return found
@@ -88,4 +101,8 @@ class Shapes:
     @property
     def export_geometry_wkb(self):
         sources = words("areas buildings lines points")
-        return [row | {"source": source, "wkb_hex": wkb(row["shape"]).hex().upper()} for source in sources for row in getattr(self, source)]
+        return [
+            row | {"source": source, "wkb_hex": wkb(row["shape"]).hex().upper()}
+            for source in sources
+            for row in getattr(self, source)
+        ]

@@ -39,7 +39,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], toler
     """Expected rows may have more columns than the result."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     columns = list(actual[0]) if actual else []
-    inexact = {name for row in actual for name in columns if isinstance(row[name], float) or hasattr(row[name], "tzinfo")}
+    inexact = {
+        name for row in actual for name in columns if isinstance(row[name], float) or hasattr(row[name], "tzinfo")
+    }
     for got, wanted in zip(_ordered(actual, columns, inexact), _ordered(expected, columns, inexact)):
         assert all(_same(got[name], wanted[name], tolerance) for name in columns), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected)

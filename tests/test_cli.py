@@ -10,7 +10,8 @@ from placeloom.plans.validation.flags import FlagTable
 
 # A made-up country that is also its only state and town, with one road and one address.
 EXTRACT = """<osm>
-  <node id="1" lon="10" lat="47"/><node id="2" lon="10.1" lat="47"/><node id="3" lon="10.1" lat="47.1"/><node id="4" lon="10" lat="47.1"/>
+  <node id="1" lon="10" lat="47"/><node id="2" lon="10.1" lat="47"/>
+  <node id="3" lon="10.1" lat="47.1"/><node id="4" lon="10" lat="47.1"/>
   <node id="5" lon="10.04" lat="47.05"/><node id="6" lon="10.06" lat="47.05"/>
   <node id="7" lon="10.05" lat="47.0501"><tag k="addr:housenumber" v="#7"/><tag k="addr:street" v="Lindenweg"/></node>
   <way id="1"><nd ref="1"/><nd ref="2"/><nd ref="3"/><nd ref="4"/><nd ref="1"/></way>
@@ -18,7 +19,8 @@ EXTRACT = """<osm>
   {}
 </osm>"""
 BOUNDARY = """<relation id="{0}"><member type="way" ref="1" role="outer"/><tag k="type" v="boundary"/>
-  <tag k="boundary" v="administrative"/><tag k="admin_level" v="{0}"/><tag k="name" v="{1}"/><tag k="name:ru" v="{2}"/></relation>"""
+  <tag k="boundary" v="administrative"/><tag k="admin_level" v="{0}"/>
+  <tag k="name" v="{1}"/><tag k="name:ru" v="{2}"/></relation>"""
 ARTICLES = "COPY wikipedia_article FROM stdin;\nQ1\tde\tLindenhausen\t0.5\nQ1\tru\tВерхний край\t0.5\n\\.\n"
 
 
@@ -26,7 +28,9 @@ def test_from_source_files_to_a_checked_store(spark, tmp_path):
     source = tmp_path / "source"
     (source / "AT").mkdir(parents=True)
     boundaries = [(2, "Testland", "Тест"), (4, "Oberland", "Верхний край"), (8, "Lindenhausen", "Lindenhausen")]
-    (source / "AT" / "map.osm").write_text(EXTRACT.format("".join(BOUNDARY.format(*boundary) for boundary in boundaries)), "utf-8")
+    (source / "AT" / "map.osm").write_text(
+        EXTRACT.format("".join(BOUNDARY.format(*boundary) for boundary in boundaries)), "utf-8"
+    )
     (source / "articles.sql.gz").write_bytes(gzip.compress(ARTICLES.encode()))
     with zipfile.ZipFile(source / "AT.zip", "w") as archive:
         archive.writestr("AT.txt", "1\tOrtsburg\t47.05\t10.05\tP\tPPL\tAT\t100\n")
@@ -43,8 +47,12 @@ def test_from_source_files_to_a_checked_store(spark, tmp_path):
     run("check-languages at", "store", "wiki", "checks")
 
     store = Store(spark, str(tmp_path / "store"))
-    (address,) = flatten(store.objects()).select("internal_id", "country_name", "state_name", "city_name", "street_name", "housenumber").collect()
+    (address,) = flatten(store.objects()).select(
+        "internal_id", "country_name", "state_name", "city_name", "street_name", "housenumber"
+    ).collect()
     assert address == (102, "Testland", "Oberland", "Lindenhausen", "Lindenweg", "7")
     assert store.next_offset() == 105
     flags = FlagTable(spark, str(tmp_path / "checks" / "flags")).read()
-    assert dict(flags.groupBy("flag_type").count().collect()) == {"name_changed": 1, "name_added": 3, "name_lang_mismatch": 1}
+    assert dict(flags.groupBy("flag_type").count().collect()) == {
+        "name_changed": 1, "name_added": 3, "name_lang_mismatch": 1
+    }

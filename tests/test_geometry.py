@@ -26,7 +26,10 @@ def apply(spark, function, kind, values):
     return [row["result"] for row in rows_of(frame.select(function("way").alias("result")))]
 
 
-@pytest.mark.parametrize("query", words("planar_measures geodesic_measures surface_points points_in_areas area_containment export_geometry_wkb"))
+@pytest.mark.parametrize(
+    "query",
+    words("planar_measures geodesic_measures surface_points points_in_areas area_containment export_geometry_wkb"),
+)
 def test_query_agrees_with_brute_force(spark, data_dir, query):
     # The brute force takes geodesic areas as small differences of sums that reach down to the equator.
     tolerance = 1e-7 if query == "geodesic_measures" else 1e-9
@@ -34,7 +37,9 @@ def test_query_agrees_with_brute_force(spark, data_dir, query):
 
 
 def test_projection_has_known_values_and_inverts(spark):
-    plane = spark.sql("SELECT 30.5234D AS lon, 50.4501D AS lat").selectExpr(f"inline(array({projection.plane_point()}))")
+    plane = spark.sql("SELECT 30.5234D AS lon, 50.4501D AS lat").selectExpr(
+        f"inline(array({projection.plane_point()}))"
+    )
     assert tuple(plane.first()) == pytest.approx((3397849.345279, 6524593.221532), abs=1e-6)
     assert tuple(plane.selectExpr(*projection.lon_lat()).first()) == pytest.approx((30.5234, 50.4501), abs=1e-12)
 
@@ -42,18 +47,30 @@ def test_projection_has_known_values_and_inverts(spark):
 @pytest.mark.parametrize("precision", [1, 6, 7, 12])
 def test_geohash_at_and_just_short_of_cell_edges(spark, precision):
     edges = [0.0, 45.0, -45.0, 12345 * 360 / 2**18, -54321 * 360 / 2**18]
-    spots = [(value, value) for edge in edges for value in (edge, math.nextafter(edge, -90))] + [(180.0, 90.0), (-180.0, -90.0), (-5.6, 42.6)]
-    frame = spark.createDataFrame(spots, "lon DOUBLE, lat DOUBLE").selectExpr(f"{geohash_number(precision=precision)} AS curve")
-    assert [row[0] for row in frame.selectExpr(geohash_text("curve", precision)).collect()] == [geohash(*spot, precision) for spot in spots]
+    spots = [
+        (value, value) for edge in edges for value in (edge, math.nextafter(edge, -90))
+    ] + [(180.0, 90.0), (-180.0, -90.0), (-5.6, 42.6)]
+    frame = spark.createDataFrame(spots, "lon DOUBLE, lat DOUBLE").selectExpr(
+        f"{geohash_number(precision=precision)} AS curve"
+    )
+    assert [
+        row[0] for row in frame.selectExpr(geohash_text("curve", precision)).collect()
+    ] == [geohash(*spot, precision) for spot in spots]
     assert geohash(-5.6, 42.6, 5) == "ezs42"
 
 
 def test_geodesics_have_known_values(spark):
-    quarter_of_equator, textbook_line, over_antimeridian = [(0, 0), (90, 0)], [(144.424867889, -37.951033417), (143.926495528, -37.652821139)], [(179.5, 0), (-179.5, 0)]
+    quarter_of_equator, textbook_line, over_antimeridian = [(0, 0), (90, 0)], [
+        (144.424867889, -37.951033417), (143.926495528, -37.652821139)
+    ], [(179.5, 0), (-179.5, 0)]
     lines = [[to_plane(*end) for end in line] for line in (quarter_of_equator, textbook_line, over_antimeridian)]
-    assert apply(spark, geodesic_length, schemas.LINE, [*lines, None]) == pytest.approx([10018754.171, 54972.271, 111319.491, 0], abs=2e-3)
+    assert apply(spark, geodesic_length, schemas.LINE, [*lines, None]) == pytest.approx(
+        [10018754.171, 54972.271, 111319.491, 0], abs=2e-3
+    )
     square = [[[to_plane(*corner) for corner in ring(0, 0, 1, 1)]]]
-    assert apply(spark, geodesic_area, schemas.POLYGONS, [square, None]) == pytest.approx([12308778361.469, 0], abs=0.01)
+    assert apply(
+        spark, geodesic_area, schemas.POLYGONS, [square, None]
+    ) == pytest.approx([12308778361.469, 0], abs=0.01)
 
 
 def test_small_footprints_far_from_the_origin_keep_their_precision(spark):

@@ -18,10 +18,11 @@ from tests.compare import assert_same_rows, rows_of
 from tests.worlds import as_frame, box
 
 STEPS = words("""
-    build_country build_states admin_cities place_area_cities backfill_point_cities link_counties city_importance postal_areas
-    assign_roads_to_cities dropped_roads cluster_road_pieces build_streets reassign_borough_streets street_importance
-    match_addresses_by_name match_buildings_by_relation building_candidates build_buildings street_postcodes synthetic_postcodes
-    address_points_in_buildings address_match_report locate_natural_features score_natural_features merge_natural_features
+    build_country build_states admin_cities place_area_cities backfill_point_cities link_counties
+    city_importance postal_areas assign_roads_to_cities dropped_roads cluster_road_pieces build_streets
+    reassign_borough_streets street_importance match_addresses_by_name match_buildings_by_relation
+    building_candidates build_buildings street_postcodes synthetic_postcodes address_points_in_buildings
+    address_match_report locate_natural_features score_natural_features merge_natural_features
     street_name_suggestions postcode_conflicts build_address_tables
 """)
 
@@ -58,7 +59,9 @@ def test_city_can_be_its_own_state_but_cannot_span_two(german):
 
 
 def test_only_points_in_unsettled_boundaries_become_cities(german):
-    assert {osm_id: city["polygon_osm_id"] for osm_id, city in german(queries.backfill_point_cities).items()} == {200: -20, 201: -20}
+    assert {
+        osm_id: city["polygon_osm_id"] for osm_id, city in german(queries.backfill_point_cities).items()
+    } == {200: -20, 201: -20}
 
 
 def test_pieces_chain_across_gaps_of_exactly_the_limit(german):
@@ -70,7 +73,9 @@ def test_pieces_chain_across_gaps_of_exactly_the_limit(german):
 
 def test_roads_are_dropped_for_the_right_reason(german):
     reasons = {osm_id: road["reason"] for osm_id, road in german(queries.dropped_roads).items()}
-    assert reasons == {107: "on_boundary", 109: "on_boundary", 110: "outside_cities", 114: "excluded_kind", 115: "on_boundary"}
+    assert reasons == {
+        107: "on_boundary", 109: "on_boundary", 110: "outside_cities", 114: "excluded_kind", 115: "on_boundary"
+    }
 
 
 def test_buildings_are_clustered_before_they_are_split_by_postcode(german):
@@ -81,18 +86,24 @@ def test_buildings_are_clustered_before_they_are_split_by_postcode(german):
 
 def test_own_postcode_leads_the_counted_ones(german):
     streets = german(queries.street_postcodes)
-    assert [streets[osm_id]["postcodes"] for osm_id in (101, 112, 113)] == [["D", "C", "LINE", "A", "B", "R"], ["N"], None]
+    assert [streets[osm_id]["postcodes"] for osm_id in (101, 112, 113)] == [
+        ["D", "C", "LINE", "A", "B", "R"], ["N"], None
+    ]
 
 
 @pytest.mark.parametrize(("well_mapped", "n_derived"), [(3, 0), (4, 2)])
 def test_outlines_are_derived_only_below_the_number_of_mapped_areas(spark, traps_dir, well_mapped, n_derived):
     build = queries.start_build(spark, traps_dir)
-    assert postcodes.derive_outlines(build.buildings, build.postal_areas, build.state_index, well_mapped).count() == n_derived
+    assert postcodes.derive_outlines(
+        build.buildings, build.postal_areas, build.state_index, well_mapped
+    ).count() == n_derived
 
 
 def test_without_articles_population_decides(spark, traps_dir, caplog):
     with caplog.at_level(logging.WARNING):
-        scored = rows_of(importance.score_cities(queries.start_build(spark, traps_dir).cities, importance.best_articles(None)))
+        scored = rows_of(
+            importance.score_cities(queries.start_build(spark, traps_dir).cities, importance.best_articles(None))
+        )
     assert "no encyclopedia table" in caplog.text
     assert all(city["importance"] == city["population_score"] and not city["from_wiki"] for city in scored)
     assert where(scored, osm_id=30)[0]["importance"] == pytest.approx(0.353874, abs=1e-6)
@@ -102,13 +113,17 @@ def test_written_tables_of_one_country_with_an_offset(spark, traps_dir, tmp_path
     started = datetime.now(UTC)
     queries.build_address_tables(spark, traps_dir, str(tmp_path), "de", id_offset=50)
     store = Store(spark, str(tmp_path))
-    expected = Country("DE", {name: table(traps_dir, f"imp_{name}") for name in LAYERS}, table(traps_dir, "wiki_articles"), 50).build_address_tables
+    expected = Country(
+        "DE", {name: table(traps_dir, f"imp_{name}") for name in LAYERS}, table(traps_dir, "wiki_articles"), 50
+    ).build_address_tables
     assert_same_rows(overview(store.objects()), expected)
 
     objects = rows_of(store.objects())
     street_ids = {row["osm_id"]: row["compact_id"] for row in where(objects, object_type="street")}
     assert all(row["street_id"] == street_ids[row["street_osm_id"]] for row in where(objects, object_type="building"))
-    assert all(row["updated_at"] >= started and row["deleted_at"] is None and any(row["geometry"].values()) for row in objects)
+    assert all(
+        row["updated_at"] >= started and row["deleted_at"] is None and any(row["geometry"].values()) for row in objects
+    )
     outline = plain(where(objects, object_type="country")[0]["geometry"]["polygons"])
     assert outline[0][0][2] == pytest.approx(to_degrees(box(0, 0, 100_000, 100_000))[0][0][2])
 

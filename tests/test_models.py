@@ -34,8 +34,15 @@ def planted_dir(tmp_path_factory):
     def city(number):
         name, odd = invent(), number in PLANTED
         return {
-            "internal_id": number, "osm_id": number, "country_code": "CH", "object_type": "city", "state_osm_id": number // 280,
-            "name": "".join(rng.choices("жщюяфц", k=9)) if odd else None if number == 1 else "" if number == 2 else name,
+            "internal_id": number, "osm_id": number, "country_code": "CH", "object_type": "city",
+            "state_osm_id": number // 280,
+            "name": "".join(rng.choices("жщюяфц", k=9))
+            if odd
+            else None
+            if number == 1
+            else ""
+            if number == 2
+            else name,
             "tags": {"name:en": name, "name:ru": (invent()[::-1] if odd else name).translate(CYRILLIC)},
             "lon": rng.uniform(8, 9), "lat": rng.uniform(47, 48),
         }
@@ -47,7 +54,9 @@ def planted_dir(tmp_path_factory):
 def assert_top_percent_flagged(rows, score, *group):
     for members in grouped(rows, *group).values():
         ranked = sorted(members, key=lambda row: (-row[score], row["internal_id"]))
-        assert [row["flagged"] for row in ranked] == [rank < math.ceil(len(ranked) / 100) for rank in range(len(ranked))]
+        assert [row["flagged"] for row in ranked] == [
+            rank < math.ceil(len(ranked) / 100) for rank in range(len(ranked))
+        ]
 
 
 def test_detector_is_accurate_on_held_out_titles_and_is_reused(spark, sample_dir, tmp_path, monkeypatch):
@@ -60,15 +69,24 @@ def test_detector_is_accurate_on_held_out_titles_and_is_reused(spark, sample_dir
 
     monkeypatch.delattr(LanguageDetector, "train")
     candidates = queries.name_language_candidates(spark, sample_dir).where("country_code IN ('CH', 'GB')")
-    detected = rows_of(LanguageDetector.load(spark, str(tmp_path / "language_detector")).detect(candidates, "tag_value"))
+    detected = rows_of(
+        LanguageDetector.load(spark, str(tmp_path / "language_detector")).detect(candidates, "tag_value")
+    )
     expected = [
-        row | {"old_value": row["tag_key"], "flag_type": "name_lang_mismatch", "new_value": "{detected} ({confidence:.2f})".format(**row)}
+        row
+        | {
+            "old_value": row["tag_key"],
+            "flag_type": "name_lang_mismatch",
+            "new_value": "{detected} ({confidence:.2f})".format(**row),
+        }
         for row in detected
         if row["confidence"] >= 0.7 and row["detected"] != row["lang"]
     ]
     assert 0 < len(expected) < len(detected) / 4
     assert_same_rows(queries.validate_name_languages(spark, sample_dir, str(tmp_path), ["ch", "Gb"]), expected)
-    assert FlagTable(spark, str(tmp_path / "flags")).read().where(f"source = '{LanguageDetector.name}'").count() == len(expected)
+    assert FlagTable(spark, str(tmp_path / "flags")).read().where(
+        f"source = '{LanguageDetector.name}'"
+    ).count() == len(expected)
 
 
 def test_outlier_scores_are_mean_cosines_and_single_out_foreign_names(spark, planted_dir):
@@ -78,9 +96,18 @@ def test_outlier_scores_are_mean_cosines_and_single_out_foreign_names(spark, pla
     vectors, peers = encoder.encode(pa.array(names)), grouped(Objects(planted_dir).nearest_peer_objects, "internal_id")
     assert len(scored) == len(names) - 1
     for row in scored:
-        named = [peer["peer_internal_id"] for peer in peers[row["internal_id"]] if names[peer["peer_internal_id"]] is not None]
-        assert (row["n_peers"], row["anomaly_score"]) == pytest.approx((len(named), 1 - (vectors[named] * vectors[row["internal_id"]]).sum(axis=1).mean()))
-    odd, usual = ([row["anomaly_score"] for row in scored if (row["internal_id"] in PLANTED) == planted] for planted in (True, False))
+        named = [
+            peer["peer_internal_id"]
+            for peer in peers[row["internal_id"]]
+            if names[peer["peer_internal_id"]] is not None
+        ]
+        assert (row["n_peers"], row["anomaly_score"]) == pytest.approx(
+            (len(named), 1 - (vectors[named] * vectors[row["internal_id"]]).sum(axis=1).mean())
+        )
+    odd, usual = (
+        [row["anomaly_score"] for row in scored if (row["internal_id"] in PLANTED) == planted]
+        for planted in (True, False)
+    )
     assert fmean(odd) > fmean(usual) + 0.1
     assert_top_percent_flagged(scored, "anomaly_score", "country_code", "object_type")
 
@@ -99,7 +126,9 @@ def test_translations_are_learned_and_unrelated_ones_flagged(spark, planted_dir)
 
 def test_verdicts_sharpen_the_name_model_and_set_regional_thresholds(spark, planted_dir, tmp_path):
     objects = read_table(spark, planted_dir, "dump_objects")
-    verdicts = [(number, review.CONFIRMED if number in PLANTED else review.FALSE_POSITIVE) for number in range(3, 150)] + [(290, review.UNCLEAR)]
+    verdicts = [
+        (number, review.CONFIRMED if number in PLANTED else review.FALSE_POSITIVE) for number in range(3, 150)
+    ] + [(290, review.UNCLEAR)]
     encoder = NameEncoder.fit(anomalies.compared_names(objects))
     refined, report = review.tune(objects, spark.createDataFrame(verdicts, ["internal_id", "verdict"]), encoder)
     reviewed, unreviewed = sorted(rows_of(report), key=lambda row: row["state_osm_id"])
@@ -115,13 +144,19 @@ def test_verdicts_sharpen_the_name_model_and_set_regional_thresholds(spark, plan
 
 def test_rare_number_formats_reconstruct_worst(spark, data_dir, tmp_path):
     features = grouped(Objects(data_dir).address_format_features, "internal_id")
-    rows = [features[row["internal_id"]][0] | row for row in rows_of(queries.address_format_anomalies(spark, data_dir, str(tmp_path)))]
+    rows = [
+        features[row["internal_id"]][0] | row
+        for row in rows_of(queries.address_format_anomalies(spark, data_dir, str(tmp_path)))
+    ]
     assert len(rows) == len(features) and all(0 <= row["reconstruction_error"] < math.inf for row in rows)
     assert_top_percent_flagged(rows, "reconstruction_error", "country_code")
     for code, houses in grouped(rows, "country_code").items():
         assert (tmp_path / "address_models" / f"country_code={code}").is_dir()
         formats = Counter(house["number_format"] for house in houses)
-        rare, usual = ([h["reconstruction_error"] for h in houses if (100 * formats[h["number_format"]] < len(houses)) == is_rare] for is_rare in (True, False))
+        rare, usual = (
+            [h["reconstruction_error"] for h in houses if (100 * formats[h["number_format"]] < len(houses)) == is_rare]
+            for is_rare in (True, False)
+        )
         assert median(usual) < 0.1 and min(rare, default=1) > median(usual)
         alike = grouped(houses, "number_format", "street_distance_m", "street_name_length", "n_neighbours")
         assert all(len(grouped(twins, "reconstruction_error")) == 1 for twins in alike.values())

@@ -30,7 +30,9 @@ def statement(name):
 
 def assert_fully_restored(store, folder):
     assert_same_rows(store.objects().select(*schemas.OBJECT_CORE.names), Objects(folder).restore_dumps)
-    assert_same_rows(store.registry().select("internal_id", "object_type"), run_sql(statement("merge_registry"), folder))
+    assert_same_rows(
+        store.registry().select("internal_id", "object_type"), run_sql(statement("merge_registry"), folder)
+    )
     assert_same_rows(store.aliases().drop("country_code"), run_sql(statement("upsert_aliases"), folder))
 
 
@@ -54,7 +56,9 @@ def test_restore_survives_a_stop_after_every_step(spark, traps_dir, tmp_path):
             restore.restore(spark, root, store.root, codes, stop_once_everywhere)
     counts = restore.restore(spark, root, store.root, [code.lower() for code in codes], stop_once_everywhere)
     assert_fully_restored(store, traps_dir)
-    assert counts[codes[-1]] == {kind: len(rows) for kind, rows in grouped(Objects(traps_dir).restore_dumps, "object_type").items()}
+    assert counts[codes[-1]] == {
+        kind: len(rows) for kind, rows in grouped(Objects(traps_dir).restore_dumps, "object_type").items()
+    }
     assert untouched and files_in(store.path("building"), "country_code=GB/*") == untouched
 
 
@@ -76,7 +80,9 @@ def test_export_replaces_one_dump_wholly_and_keeps_empty_tables_readable(spark,
     earlier, other = files_in(tmp_path / "dump=CH"), files_in(tmp_path / "dump=ES")
     (new,) = dumps.export(AddressTables.of(objects.where("object_type = 'city'")), root, "ch")
     assert new.seal != old.seal and not earlier & files_in(tmp_path) and other == files_in(tmp_path / "dump=ES")
-    assert {path.name for path in (tmp_path / "dump=CH").iterdir() if path.is_dir()} == {f"table_name={name}" for name in TABLE_NAMES}
+    assert {
+        path.name for path in (tmp_path / "dump=CH").iterdir() if path.is_dir()
+    } == {f"table_name={name}" for name in TABLE_NAMES}
     streets = spark.read.parquet(new.path("street"))
     assert streets.columns == schemas.OBJECTS.names and streets.isEmpty()
 
@@ -90,7 +96,9 @@ def test_single_steps_can_be_repeated(spark, traps_dir, tmp_path):
         store.replace_objects(offered, ["street", "building"], ["CH", "ES", "LU"])
         store.register(ids.registry_of(offered))
         store.upsert_aliases(ids.aliases_of(offered))
-        return store.insert_absent(offered).count(), [rows_of(rows) for rows in (store.objects(), store.registry(), store.aliases())]
+        return store.insert_absent(offered).count(), [
+            rows_of(rows) for rows in (store.objects(), store.registry(), store.aliases())
+        ]
 
     (n_first, first), (n_second, second) = apply_all(), apply_all()
     assert n_first > 0 and n_second == 0
@@ -109,5 +117,7 @@ def test_countries_are_numbered_on_from_the_store(spark, traps_dir, caplog):
 
 def test_country_without_elements_does_not_get_an_empty_dump(spark, traps_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="FR"):
-        extraction.extract_and_publish(spark, traps_dir, str(tmp_path / "dumps"), str(tmp_path / "store"), ["atlantis", "fr"])
+        extraction.extract_and_publish(
+            spark, traps_dir, str(tmp_path / "dumps"), str(tmp_path / "store"), ["atlantis", "fr"]
+        )
     assert not files_in(tmp_path)

@@ -29,22 +29,30 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, se
 
 def test_lookup_matches_no_nulls(spark):
     keys = spark.createDataFrame([(1, None), (1, 2)], "a INT, b INT")
-    assert sorted(lookup(keys, keys.selectExpr("*", "'hit' AS found"), ["a", "b"]).fillna("miss").select("found").collect()) == [("hit",), ("miss",)]
+    assert sorted(
+        lookup(keys, keys.selectExpr("*", "'hit' AS found"), ["a", "b"]).fillna("miss").select("found").collect()
+    ) == [("hit",), ("miss",)]
 
 
 def test_first_per_key_discards_rows_before_the_shuffle(spark, capsys):
-    assert "Partial" in final_plan(first_per_key(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], ["id DESC"]), capsys)
+    assert "Partial" in final_plan(
+        first_per_key(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], ["id DESC"]), capsys
+    )
 
 
 def test_costs_within_the_tolerance_tie_and_lower_tiers_win(spark):
     rows = [(1, 1, 5.0000009, 9), (1, 1, 5.0000018, 2), (1, 1, 5.0000021, 1), (2, 1, 7.0, 5), (2, 2, 0.0, 1)]
-    chosen = cheapest_per_key(spark.createDataFrame(rows, ["key", "tier", "cost", "id"]), ["key"], "cost", 1e-6, ["id"], ["tier"])
+    chosen = cheapest_per_key(
+        spark.createDataFrame(rows, ["key", "tier", "cost", "id"]), ["key"], "cost", 1e-6, ["id"], ["tier"]
+    )
     assert sorted(chosen.select("key", "id", "cost").collect()) == [(1, 2, 5.0000009), (2, 5, 7.0)]
 
 
 def test_positions_run_on_across_partitions(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(3000).selectExpr("id", "IF(id % 10 = 0, 'a', 'b') AS land", "IF(id % 7 = 0, 1, 2) AS kind", "xxhash64(id) % 50 AS score")
+    rows = spark.range(3000).selectExpr(
+        "id", "IF(id % 10 = 0, 'a', 'b') AS land", "IF(id % 7 = 0, 1, 2) AS kind", "xxhash64(id) % 50 AS score"
+    )
     numbered = with_position(rows, ["land", "kind"], ["-score", "id"], in_land=["land"], overall=[])
     order = "ORDER BY land, kind, score DESC, id"
     expected = rows.selectExpr(
@@ -56,7 +64,9 @@ def test_positions_run_on_across_partitions(spark, setting):
 
 def test_top_percent_takes_the_ceiling_and_breaks_ties_by_id(spark):
     rows = spark.range(201).selectExpr("id", "IF(id < 100, 'a', 'b') AS land", "0.5D AS score")
-    assert sorted(row.id for row in flag_top_percent(rows, ["land"], "score", "id").where("flagged").collect()) == [0, 100, 101]
+    assert sorted(
+        row.id for row in flag_top_percent(rows, ["land"], "score", "id").where("flagged").collect()
+    ) == [0, 100, 101]
 
 
 @pytest.mark.parametrize("task_links", [10_000, 40], ids=["within a task", "by contraction"])
@@ -70,15 +80,26 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, task_links):
     expected = [
         (name, node, min(component))
         for name, links in graphs.items()
-        for component in chains({node for link in links for node in link}, lambda a, b: (a, b) in links or (b, a) in links)
+        for component in chains(
+            {node for link in links for node in link}, lambda a, b: (a, b) in links or (b, a) in links
+        )
         for node in component
     ]
-    links = materialize(spark.createDataFrame([(name, *link) for name, links in graphs.items() for link in links], ["graph", "a", "b"]))
-    assert sorted(connected_components(links, ["graph"], task_links).select("graph", "node", "component").collect()) == sorted(expected)
+    links = materialize(
+        spark.createDataFrame([(name, *link) for name, links in graphs.items() for link in links], ["graph", "a", "b"])
+    )
+    assert sorted(
+        connected_components(links, ["graph"], task_links).select("graph", "node", "component").collect()
+    ) == sorted(expected)
 
 
 @pytest.mark.parametrize(("depth", "task_links"), [(5000, 10_000), (5, 4)], ids=["deep within a task", "sliced"])
 def test_reach_follows_direction_and_survives_cycles(spark, depth, task_links):
     links = [("x", node, node + 1) for node in range(depth)] + [("x", depth, 2), ("x", -1, 0), ("y", 0, 1)]
-    found = reachable(spark.createDataFrame(links, ["graph", "a", "b"]), spark.createDataFrame([("x", 0)], ["graph", "node"]), ["graph"], task_links)
+    found = reachable(
+        spark.createDataFrame(links, ["graph", "a", "b"]),
+        spark.createDataFrame([("x", 0)], ["graph", "node"]),
+        ["graph"],
+        task_links,
+    )
     assert sorted(found.collect()) == [("x", node) for node in range(1, depth + 1)]

@@ -16,30 +16,48 @@ def test_house_numbers_are_in_natural_order(spark, traps_dir):
 def test_cells_are_counted_and_files_are_in_geohash_order(spark, data_dir, tmp_path):
     assert_same_rows(queries.geohash_cells(spark, data_dir, str(tmp_path)), Objects(data_dir).geohash_cells)
     for country in (tmp_path / "objects_by_geohash").glob("country_code=*"):
-        keys = [(row["geohash"], row["osm_id"]) for file in sorted(country.glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
+        keys = [
+            (row["geohash"], row["osm_id"])
+            for file in sorted(country.glob("*.parquet"))
+            for row in pq.read_table(file).to_pylist()
+        ]
         assert keys and keys == sorted(keys)
 
 
 def test_cardinalities_are_close(spark, data_dir):
-    pool = table(data_dir, "imp_buildings") + [row | {"housenumber": row["kind"]} for row in where(table(data_dir, "imp_points"), layer="housenumber")]
-    scopes, estimates = grouped(pool, "country_code") | {"ALL": pool}, rows_of(queries.approx_address_cardinalities(spark, data_dir))
+    pool = table(data_dir, "imp_buildings") + [
+        row | {"housenumber": row["kind"]} for row in where(table(data_dir, "imp_points"), layer="housenumber")
+    ]
+    scopes, estimates = grouped(pool, "country_code") | {"ALL": pool}, rows_of(
+        queries.approx_address_cardinalities(spark, data_dir)
+    )
     assert sorted(row["country_code"] for row in estimates) == sorted(scopes)
     for estimate in estimates:
         rows = scopes[estimate["country_code"]]
         values = {
             "n_street_names": {row["addr_street"] for row in rows if row["addr_street"]},
             "n_postcodes": {row["addr_postcode"] for row in rows if row["addr_postcode"]},
-            "n_addresses": {(row["addr_street"], row["housenumber"], row["addr_postcode"]) for row in rows if row["addr_street"] and row["housenumber"]},
+            "n_addresses": {
+                (row["addr_street"], row["housenumber"], row["addr_postcode"])
+                for row in rows
+                if row["addr_street"] and row["housenumber"]
+            },
         }
         assert all(abs(estimate[name] - len(distinct)) <= 0.03 * len(distinct) for name, distinct in values.items())
 
 
 def test_quantiles_occur_and_are_close_in_rank(spark, data_dir):
-    groups = grouped([row for row in table(data_dir, "store_objects") if row["importance"] is not None], "country_code", "object_type")
+    groups = grouped(
+        [row for row in table(data_dir, "store_objects") if row["importance"] is not None],
+        "country_code",
+        "object_type",
+    )
     found = rows_of(queries.approx_importance_quantiles(spark, data_dir))
     assert len(found) == 5 * len(groups)
     for row in found:
-        values, share = [member["importance"] for member in groups[row["country_code"], row["object_type"]]], row["percent"] / 100
+        values, share = [
+            member["importance"] for member in groups[row["country_code"], row["object_type"]]
+        ], row["percent"] / 100
         assert row["n_objects"] == len(values) and row["importance"] in values
         assert sum(value < row["importance"] for value in values) <= (share + 0.01) * len(values) + 1
         assert sum(value <= row["importance"] for value in values) >= (share - 0.01) * len(values) - 1

@@ -45,14 +45,28 @@ def steps(*values):
 
 
 STRINGS = (1, message(*((1, text.encode()) for text in ("", "name", "Hoch\nstraße 🏠", "outer"))))
-DENSE = message((1, steps(2**40, -1, 5)), (5, b""), (8, steps(475_000_001, -950_000_002, 0)), (9, steps(-1_800_000_000, 3_600_000_000, -1)), (10, [1, 2, 0, 0, 1, 0, 0]))
+DENSE = message(
+    (1, steps(2**40, -1, 5)),
+    (5, b""),
+    (8, steps(475_000_001, -950_000_002, 0)),
+    (9, steps(-1_800_000_000, 3_600_000_000, -1)),
+    (10, [1, 2, 0, 0, 1, 0, 0]),
+)
 PLAIN_NODE = message((1, signed(3)), (2, [1]), (3, [3]), (8, signed(-5)), (9, signed(7)))
-WAYS = message((3, message((1, 8), (8, steps(3, 0, 300)))), (3, message((1, 9))), (3, message((1, 10), (2, [1]), (3, [2]), (8, steps(4)))))
+WAYS = message(
+    (3, message((1, 8), (8, steps(3, 0, 300)))),
+    (3, message((1, 9))),
+    (3, message((1, 10), (2, [1]), (3, [2]), (8, steps(4)))),
+)
 RELATION = message((1, 11), (8, [3, 0]), (9, steps(8, 3)), (10, [1, 2]))
 PBF_HEADER = block(b"OSMHeader", message((4, b"OsmSchema-V0.6"), (4, b"DenseNodes")))
 PBF = (
     PBF_HEADER
-    + block(b"OSMData", message(STRINGS, (2, message((1, PLAIN_NODE))), (17, 1000), (19, 10**9), (20, -(10**9))), compress=False)
+    + block(
+        b"OSMData",
+        message(STRINGS, (2, message((1, PLAIN_NODE))), (17, 1000), (19, 10**9), (20, -(10**9))),
+        compress=False,
+    )
     + block(b"OSMData", message(STRINGS, (2, message((2, DENSE))), (2, WAYS), (2, message((4, RELATION)))))
 )
 XML = """<?xml version="1.0" encoding="UTF-8"?>
@@ -99,17 +113,28 @@ def put(folder, name, content):
 def test_binary_extract(spark, tmp_path):
     put(tmp_path / "with space", "BE/other.osm.pbf", b"never opened")
     put(tmp_path / "with space", "at/empty.osm.pbf", PBF_HEADER)
-    assert sorted(listing(read_pbf(spark, put(tmp_path / "with space", "at/map.osm.pbf", PBF), "AT")).collect()) == ELEMENTS
+    assert sorted(
+        listing(read_pbf(spark, put(tmp_path / "with space", "at/map.osm.pbf", PBF), "AT")).collect()
+    ) == ELEMENTS
 
 
 @pytest.mark.parametrize("bytes_per_task", [1 << 20, 61])
 def test_xml_extract_whole_and_in_ranges(spark, tmp_path, bytes_per_task):
-    assert sorted(listing(read_xml(spark, put(tmp_path, "AT/map.osm", XML), bytes_per_task=bytes_per_task)).collect()) == ELEMENTS
+    assert sorted(
+        listing(read_xml(spark, put(tmp_path, "AT/map.osm", XML), bytes_per_task=bytes_per_task)).collect()
+    ) == ELEMENTS
 
 
 @pytest.mark.parametrize(
     "content",
-    [b"", PBF[:-1], PBF + b"\0\0", PBF[:-9] + b"?" + PBF[-8:], PBF[len(PBF_HEADER) :], block(b"OSMHeader", message((4, b"HistoricalInformation")))],
+    [
+        b"",
+        PBF[:-1],
+        PBF + b"\0\0",
+        PBF[:-9] + b"?" + PBF[-8:],
+        PBF[len(PBF_HEADER) :],
+        block(b"OSMHeader", message((4, b"HistoricalInformation"))),
+    ],
     ids=["empty", "cut in a block", "cut in a header", "flipped byte", "no header", "unknown feature"],
 )
 def test_bad_binary_extract_is_named(spark, tmp_path, content):
@@ -117,7 +142,11 @@ def test_bad_binary_extract_is_named(spark, tmp_path, content):
         read_pbf(spark, put(tmp_path, "AT/damaged.osm.pbf", content))
 
 
-@pytest.mark.parametrize("content", [b"", XML[:-8], XML.replace(b"</way>", b"", 1), XML.replace(b'ref="4"', b'ref="x"')], ids=["empty", "cut", "unclosed", "no number"])
+@pytest.mark.parametrize(
+    "content",
+    [b"", XML[:-8], XML.replace(b"</way>", b"", 1), XML.replace(b'ref="4"', b'ref="x"')],
+    ids=["empty", "cut", "unclosed", "no number"],
+)
 def test_bad_xml_extract_is_named(spark, tmp_path, content):
     with pytest.raises(Exception, match=r"cannot read \S*damaged.osm"):
         read_xml(spark, put(tmp_path, "AT/damaged.osm", content), bytes_per_task=200)
@@ -150,9 +179,15 @@ def test_article_dump_loads_and_bad_archives_leave_the_table_alone(spark, tmp_pa
 def test_gazetteer_keeps_text_as_it_is(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "NO.zip", "w") as archive:
         archive.writestr("readme.txt", "not data")
-        archive.writestr("NO.txt", '1\t "Å" \\ \t60.5\t-1e-3\tP\t\tNO\t0\n2\t\t1\t2\tA\tADM1\tNO\t\n3\tHill\t1\t2\tp\tX\tNO\t5\n4\tVoid\t1\t2\t\t\tNO\t5')
+        archive.writestr(
+            "NO.txt",
+            '1\t "Å" \\ \t60.5\t-1e-3\tP\t\tNO\t0\n2\t\t1\t2\tA\tADM1\tNO\t\n'
+            '3\tHill\t1\t2\tp\tX\tNO\t5\n4\tVoid\t1\t2\t\t\tNO\t5',
+        )
     places = gazetteer.load_gazetteer(spark, str(tmp_path), str(tmp_path / "places"))
-    assert sorted(places.collect()) == [(1, ' "Å" \\ ', 60.5, -0.001, "P", None, "NO", 0), (2, "", 1.0, 2.0, "A", "ADM1", "NO", None)]
+    assert sorted(places.collect()) == [
+        (1, ' "Å" \\ ', 60.5, -0.001, "P", None, "NO", 0), (2, "", 1.0, 2.0, "A", "ADM1", "NO", None)
+    ]
     assert (tmp_path / "places" / "country_code=NO").is_dir()
     with pytest.raises(Exception, match="wrong number of fields"):
         gazetteer.load_gazetteer(spark, str(tmp_path), str(tmp_path / "places"), gazetteer.GEONAMES_LAYOUT)

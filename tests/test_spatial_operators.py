@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from placeloom.operators import containment, crowding
-from placeloom.operators.clustering import with_clusters
+from placeloom.operators.clustering import Clustering
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.hull import convex_hulls
 from placeloom.operators.neighbours import count_within, k_nearest, nearest_within, pairs_within
@@ -27,12 +27,17 @@ def spot(rng, span=8):
 
 
 def star(rng, centre, shortest, longest):
-    corners = [(centre[0] + dx * STEP * (arm := rng.randint(shortest, longest)), centre[1] + dy * STEP * arm) for dx, dy in COMPASS]
+    corners = [
+        (centre[0] + dx * STEP * (arm := rng.randint(shortest, longest)), centre[1] + dy * STEP * arm)
+        for dx, dy in COMPASS
+    ]
     return [*corners, corners[0]][:: rng.choice((1, -1))]
 
 
 def random_areas(rng):
-    shapes = [box(-2e7, -2e7, 2e7, 2e7), [[ring(0, 0, 1024, 1024)], [[(1024, 512), (2048, 0), (2048, 1024), (1024, 512)]]]]
+    shapes = [
+        box(-2e7, -2e7, 2e7, 2e7), [[ring(0, 0, 1024, 1024)], [[(1024, 512), (2048, 0), (2048, 1024), (1024, 512)]]]
+    ]
     for _ in range(12):
         centre, (x, y) = spot(rng, 3), spot(rng, 5)
         shell, hole = star(rng, centre, 4, 7), star(rng, centre, 1, 2)
@@ -51,8 +56,15 @@ def random_lines(rng, n, span=8, reach=3):
 
 
 def frame_of(spark, shapes, name):
-    rows = [{name: nth, "country_code": "DE", "way": shape.polygons or shape.lines[0], "plane_area": shape.area} for nth, shape in enumerate(shapes)]
-    return as_frame(spark, rows, columns(**{name: LONG}, country_code=TEXT, way=POLYGONS if shapes[0].polygons else LINE, plane_area=DOUBLE))
+    rows = [
+        {name: nth, "country_code": "DE", "way": shape.polygons or shape.lines[0], "plane_area": shape.area}
+        for nth, shape in enumerate(shapes)
+    ]
+    return as_frame(
+        spark,
+        rows,
+        columns(**{name: LONG}, country_code=TEXT, way=POLYGONS if shapes[0].polygons else LINE, plane_area=DOUBLE),
+    )
 
 
 def pairs_of(frame, *names):
@@ -63,7 +75,9 @@ def pairs_where(lefts, rights, test):
     return [(i, j) for (i, left), (j, right) in product(enumerate(lefts), enumerate(rights)) if test(left, right)]
 
 
-@pytest.fixture(params=[(1, 128.0, 1 << 30), (2, 512.0, 0), (3, 333.3, 1 << 30)], ids=["fine", "shuffled", "off-lattice"])
+@pytest.fixture(
+    params=[(1, 128.0, 1 << 30), (2, 512.0, 0), (3, 333.3, 1 << 30)], ids=["fine", "shuffled", "off-lattice"]
+)
 def scene(request, spark, monkeypatch):
     seed, finest, broadcast_limit = request.param
     monkeypatch.setattr(containment, "MAX_BROADCAST_BYTES", broadcast_limit)
@@ -75,7 +89,11 @@ def scene(request, spark, monkeypatch):
 def test_points_in_areas(spark, scene):
     _, areas, index = scene
     points = list(product(range(-8 * STEP, 9 * STEP, STEP), repeat=2))
-    found = index.covering_points(spark.createDataFrame([("DE", nth, float(x), float(y)) for nth, (x, y) in enumerate(points)], ["country_code", "point", "x", "y"]))
+    found = index.covering_points(
+        spark.createDataFrame(
+            [("DE", nth, float(x), float(y)) for nth, (x, y) in enumerate(points)], ["country_code", "point", "x", "y"]
+        )
+    )
     sides = [(i, j, area.side(point)) for (i, area), (j, point) in product(enumerate(areas), enumerate(points))]
     assert pairs_of(found, "area", "point", "on_boundary") == [(i, j, side == 0) for i, j, side in sides if side >= 0]
 
@@ -86,20 +104,31 @@ def test_lines_in_areas(spark, scene):
     frame = frame_of(spark, lines, "line")
     assert pairs_of(index.containing_lines(frame), "area", "line") == pairs_where(areas, lines, Shape.contains_line)
     holed = index.labelled(spark.range(2, 3).toDF("area"), ["area"])
-    assert pairs_of(holed.touching_lines(frame), "line") == [(nth,) for nth, line in enumerate(lines) if areas[2].within(line, 0)]
+    assert pairs_of(holed.touching_lines(frame), "line") == [
+        (nth,) for nth, line in enumerate(lines) if areas[2].within(line, 0)
+    ]
 
 
 def test_areas_in_areas(spark, scene):
     _, areas, index = scene
-    assert pairs_of(index.covering_areas(frame_of(spark, areas, "inner")), "area", "inner") == pairs_where(areas, areas, Shape.covers)
+    assert pairs_of(
+        index.covering_areas(frame_of(spark, areas, "inner")), "area", "inner"
+    ) == pairs_where(areas, areas, Shape.covers)
 
 
 def test_shapes_near_lines(spark):
     rng = random.Random(4)
-    shapes, lines = random_areas(rng)[1:25], random_lines(rng, 30, span=12) + [Shape(lines=[[(-1e6, -1e6), (1e6, 1e6)]])]
-    found = LineIndex.of(frame_of(spark, lines, "line").drop("plane_area"), 2.0 * STEP).near(frame_of(spark, shapes, "shape"), ["country_code"])
+    shapes, lines = random_areas(rng)[1:25], random_lines(rng, 30, span=12) + [
+        Shape(lines=[[(-1e6, -1e6), (1e6, 1e6)]])
+    ]
+    found = LineIndex.of(frame_of(spark, lines, "line").drop("plane_area"), 2.0 * STEP).near(
+        frame_of(spark, shapes, "shape"), ["country_code"]
+    )
     near = pairs_where(shapes, lines, lambda shape, line: shape.within(line, 2 * STEP))
-    assert_same_rows(found.select("shape", "line", "distance"), [{"shape": i, "line": j, "distance": shapes[i].distance(lines[j])} for i, j in near])
+    assert_same_rows(
+        found.select("shape", "line", "distance"),
+        [{"shape": i, "line": j, "distance": shapes[i].distance(lines[j])} for i, j in near],
+    )
 
 
 def crowd(rng, x, y, n):
@@ -117,11 +146,22 @@ def test_clusters(spark, areas, task_vertices):
     else:
         shapes = random_lines(rng, 150, span=25, reach=2)
         # Crowds of which only the outermost members reach each other, or just fail to.
-        shapes += [line for row, apart in enumerate((330, 340, 348)) for x in (0, apart) for line in crowd(rng, 20_000 + x, 2000 * row, 40)]
-    frame = materialize(frame_of(spark, shapes, "id").selectExpr("*", "IF(id = 0, 7, nullif(id % 2, 0)) AS team"))
+        shapes += [
+            line
+            for row, apart in enumerate((330, 340, 348))
+            for x in (0, apart)
+            for line in crowd(rng, 20_000 + x, 2000 * row, 40)
+        ]
+    extra = ("IF(id = 0, 7, nullif(id % 2, 0)) AS team", "nullif(id % 3, 0) AS colour")
+    frame = materialize(frame_of(spark, shapes, "id").selectExpr("*", *extra))
     teams = [[0], range(1, len(shapes), 2), range(2, len(shapes), 2)]
-    expected = [(nth, min(run)) for team in teams for run in chains(team, lambda a, b: shapes[a].within(shapes[b], gap)) for nth in run]
-    assert pairs_of(with_clusters(frame, ["team"], "id", gap, areas, task_vertices), "id", "cluster_id") == sorted(expected)
+    runs = [sorted(run) for team in teams for run in chains(team, lambda a, b: shapes[a].within(shapes[b], gap))]
+    clustering = Clustering(["team"], "id", gap, areas, task_vertices, task_links=10 * task_vertices)
+
+    labels = sorted((nth, run[0], len(run)) for run in runs for nth in run)
+    assert pairs_of(clustering.label(frame), "id", "cluster_id", "cluster_size") == labels
+    pieces = [[nth for nth in run if nth % 3 == colour] for run in runs for colour in range(3)]
+    assert pairs_of(clustering.gather(frame, "colour"), "members.id") == sorted((piece,) for piece in pieces if piece)
 
 
 def test_hulls_across_batches_and_partitions(spark, setting):
@@ -129,9 +169,15 @@ def test_hulls_across_batches_and_partitions(spark, setting):
     rng = random.Random(6)
     clouds = {nth: [[spot(rng) for _ in range(3)] for _ in range(rng.randint(1, 60))] for nth in range(8)}
     clouds |= {None: [[(1, 1)], [(1, 1)]], 9: [[(0, 0), (2, 2)], [(1, 1)]]}
-    frame = as_frame(spark, [{"key": key, "points": points} for key, cloud in clouds.items() for points in cloud], columns(key=INT, points=LINE))
+    frame = as_frame(
+        spark,
+        [{"key": key, "points": points} for key, cloud in clouds.items() for points in cloud],
+        columns(key=INT, points=LINE),
+    )
     hulls = {row["key"]: plain(row["hull"]) for row in rows_of(convex_hulls(frame.repartition(3), ["key"], "points"))}
-    assert {key: Shape([[hull]]).area for key, hull in hulls.items()} == {key: hull_area(sum(cloud, [])) for key, cloud in clouds.items()}
+    assert {key: Shape([[hull]]).area for key, hull in hulls.items()} == {
+        key: hull_area(sum(cloud, [])) for key, cloud in clouds.items()
+    }
     assert (hulls[None], hulls[9]) == ([(1, 1)], [(0, 0), (2, 2), (0, 0)])
 
 
@@ -144,7 +190,10 @@ def globe(request, spark, monkeypatch):
     spots += [(rng.choice((-1, 1)) * rng.uniform(179.9, 180), rng.uniform(-0.1, 0.1)) for _ in range(40)]
     spots += [(rng.uniform(-180, 180), rng.uniform(89.8, 90)) for _ in range(40)]
     spots += [(10 + rng.gauss(0, 1e-3), 50 + rng.gauss(0, 1e-3)) for _ in range(300)] + [(10.0, 50.0)] * 30
-    rows = [{"id": nth, "team": (None, 1)[nth % 2] if nth > 3 else 2 + nth // 3, "lon": lon, "lat": lat} for nth, (lon, lat) in enumerate(spots)]
+    rows = [
+        {"id": nth, "team": (None, 1)[nth % 2] if nth > 3 else 2 + nth // 3, "lon": lon, "lat": lat}
+        for nth, (lon, lat) in enumerate(spots)
+    ]
     return rows, as_frame(spark, rows, columns(id=LONG, team=INT, lon=DOUBLE, lat=DOUBLE))
 
 
@@ -153,7 +202,9 @@ def test_pairs_and_counts_within_a_radius(globe, metres):
     rows, frame = globe
     expected = pairs_where(rows, rows, lambda a, b: great_circle(a, b) <= metres)
     frame = frame.selectExpr("id", "lon", "lat", "'all' AS team")
-    assert pairs_of(pairs_within(frame, frame.withColumnRenamed("id", "other"), ["team"], metres), "id", "other") == expected
+    assert pairs_of(
+        pairs_within(frame, frame.withColumnRenamed("id", "other"), ["team"], metres), "id", "other"
+    ) == expected
     counts = [(row["id"], sum(great_circle(row, other) <= metres for other in rows) - 1) for row in rows]
     assert pairs_of(count_within(frame, ["team"], metres), "id", "n_neighbours") == counts
 
@@ -163,7 +214,13 @@ def test_nearest_peers_however_far_away(globe):
     expected = [
         {"id": row["id"], "peer_id": peer, "peer_rank": rank, "distance_m": metres}
         for row in rows
-        for others in [sorted((great_circle(row, other), other["id"]) for other in rows if other is not row and other["team"] == row["team"])]
+        for others in [
+            sorted(
+                (great_circle(row, other), other["id"])
+                for other in rows
+                if other is not row and other["team"] == row["team"]
+            )
+        ]
         for rank, (metres, peer) in enumerate(others[:5], 1)
     ]
     assert max(row["distance_m"] for row in expected) > math.pi * 1e6
@@ -172,13 +229,21 @@ def test_nearest_peers_however_far_away(globe):
 
 def test_nearest_target_on_the_sphere_and_in_the_plane(globe):
     rows, frame = globe
-    queries, targets = frame.where("team IS NULL").drop("team"), frame.where("team = 1").selectExpr("id AS target", "lon", "lat")
+    queries, targets = frame.where("team IS NULL").drop("team"), frame.where("team = 1").selectExpr(
+        "id AS target", "lon", "lat"
+    )
 
     def expected(measure, reach):
-        nearest = {row["id"]: min((measure(row, other), other["id"]) for other in rows if other["team"] == 1) for row in rows if row["team"] is None}
+        nearest = {
+            row["id"]: min((measure(row, other), other["id"]) for other in rows if other["team"] == 1)
+            for row in rows
+            if row["team"] is None
+        }
         return [(query, target) for query, (distance, target) in nearest.items() if distance <= reach]
 
-    assert pairs_of(nearest_within(queries, targets, [], "id", "target", 10_000), "id", "target") == expected(great_circle, 10_000)
+    assert pairs_of(
+        nearest_within(queries, targets, [], "id", "target", 10_000), "id", "target"
+    ) == expected(great_circle, 10_000)
     in_plane = (side.withColumnsRenamed({"lon": "x", "lat": "y"}) for side in (queries, targets))
     found = pairs_of(nearest_point(*in_plane, "id", "target", 0.1), "id", "target")
     assert found == expected(lambda a, b: math.hypot(a["lon"] - b["lon"], a["lat"] - b["lat"]), 0.1)

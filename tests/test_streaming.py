@@ -35,7 +35,9 @@ def stream(spark, traps_dir, tmp_path):
 
 
 def test_countries_are_retired_once_and_no_row_is_doubled(spark, traps_dir, tmp_path, stream):
-    store, model = Store(spark, str(tmp_path / "store")).load(read_table(spark, traps_dir, "store_objects")), Objects(traps_dir)
+    store, model = Store(spark, str(tmp_path / "store")).load(
+        read_table(spark, traps_dir, "store_objects")
+    ), Objects(traps_dir)
     stream("dump_objects", lambda rows, checkpoint: publishing.publish_arrivals(rows, store, checkpoint))
     expected = where(model.dumps + where(model.store, country_code="GB"), object_type=publishing.STREAMED_TYPES)
     assert_same_rows(store.objects(publishing.STREAMED_TYPES).select(*schemas.OBJECT_CORE.names), expected)

@@ -37,7 +37,10 @@ def box(*sides):
 
 
 def _shape(osm_id, layer, kind, way, name="Name", code="DE", tags=None, **columns):
-    return {"osm_id": osm_id, "country_code": code, "layer": layer, "kind": kind, "name": name, "way": way, "tags": tags or {}, **columns}
+    return {
+        "osm_id": osm_id, "country_code": code, "layer": layer, "kind": kind, "name": name, "way": way,
+        "tags": tags or {}, **columns,
+    }
 
 
 def _admin(osm_id, level, way, code="DE", place=None, **tags):
@@ -50,11 +53,16 @@ def _road(osm_id, name, *way, kind="residential", code="DE", **tags):
 
 
 def _house(osm_id, number, x, y, street="Main", postcode=None, unit=None, size=10):
-    return _shape(osm_id, None, "yes", box(x, y, x + size, y + size), housenumber=number, addr_street=street, addr_postcode=postcode, addr_unit=unit)
+    return _shape(
+        osm_id, None, "yes", box(x, y, x + size, y + size), housenumber=number, addr_street=street,
+        addr_postcode=postcode, addr_unit=unit,
+    )
 
 
 def _address(osm_id, number, x, y, street="Main", postcode=None):
-    return _shape(osm_id, "housenumber", number, (x, y), None, addr_street=street, addr_postcode=postcode) | {"tags": None}
+    return _shape(
+        osm_id, "housenumber", number, (x, y), None, addr_street=street, addr_postcode=postcode
+    ) | {"tags": None}
 
 
 def _layers() -> dict[str, list[dict]]:
@@ -71,11 +79,18 @@ def _layers() -> dict[str, list[dict]]:
         _admin(-23, 8, box(48_500, 0, 49_500, 1000)),
         _admin(-24, 8, box(47_000, 5000, 51_000, 6000)),
         _admin(-25, 8, box(39_000, 89_000, 46_000, 96_000)),
-        _admin(-26, 8, [[ring(60_000, 0, 70_000, 10_000), ring(64_000, 4000, 66_000, 6000)], [ring(72_000, 0, 73_000, 1000)]], place="town"),
+        _admin(
+            -26,
+            8,
+            [[ring(60_000, 0, 70_000, 10_000), ring(64_000, 4000, 66_000, 6000)], [ring(72_000, 0, 73_000, 1000)]],
+            place="town",
+        ),
         _admin(-27, 8, box(80_000, 0, 84_000, 4000)),
         _admin(-28, 7, box(79_000, 0, 85_000, 5000), admin_level="8;9"),
         _shape(-26, "place", "village", box(60_000, 0, 70_000, 10_000)),
-        _shape(-24, "place", "village", box(47_000, 5000, 51_000, 6000), tags={"postal_code": "77", "admin_level": "8"}),
+        _shape(
+            -24, "place", "village", box(47_000, 5000, 51_000, 6000), tags={"postal_code": "77", "admin_level": "8"}
+        ),
         _shape(30, "place", "hamlet", box(60_000, 0, 62_000, 2000), ""),
         _shape(31, "place", "hamlet", box(-1000, 50_000, 1000, 52_000)),
         _shape(32, "place", "village", box(14_000, 14_000, 16_000, 16_000), None),
@@ -144,7 +159,10 @@ def _layers() -> dict[str, list[dict]]:
         _house(5, "1", 1000, 1030, postcode="B", unit=""),
         _house(6, "2", 1000, 1400, postcode="A"),
         _house(7, "2", 1000, 1401),
-        *(_house(10 + nth, number, 1500, 1100, postcode="C") for nth, number in enumerate(['"#12 "', "12", "№7", "'5a'", "# 12", "bldg 3", "", None])),
+        *(
+            _house(10 + nth, number, 1500, 1100, postcode="C")
+            for nth, number in enumerate(['"#12 "', "12", "№7", "'5a'", "# 12", "bldg 3", "", None])
+        ),
         _house(20, "3", 7000, 7000, street="Elsewhere"),
         _house(21, "4", 7000, 7100, street=None, postcode=""),
         _house(22, "5", 7000, 7200, street="main"),
@@ -153,16 +171,30 @@ def _layers() -> dict[str, list[dict]]:
         _house(25, "9", 5090, 990, postcode="B"),
         _house(26, "7", 60_600, 520, street=""),
         _house(27, None, 2500, 2500),
+        _house(30, "11", 4800, 1100, street="MAINE"),
+        _house(31, "11", 4800, 1100, street="Mine"),
         _house(28, None, 49_000, 500, postcode="01"),
         _house(29, None, 49_000, 600, postcode=" 01"),
     ]
-    entries = [(7, "Main", 102, "street"), (7, "Main", 20, "house"), (7, "Main", 20, ""), (7, "Main", 21, "address"), (7, "Main", 1, "house")]
-    entries += [(7, "Main", 999, "house"), (7, "Main", 22, "sidewalk"), (7, "Main", 104, "street"), (8, None, 103, "street"), (8, None, 23, "house")]
+    entries = [
+        (7, "Main", 102, "street"), (7, "Main", 20, "house"), (7, "Main", 20, ""), (7, "Main", 21, "address"),
+        (7, "Main", 1, "house"),
+    ]
+    entries += [
+        (7, "Main", 999, "house"), (7, "Main", 22, "sidewalk"), (7, "Main", 104, "street"),
+        (8, None, 103, "street"), (8, None, 23, "house"),
+    ]
     members = [
-        {"rel_osm_id": relation, "country_code": "DE", "name": name, "addr_postcode": "R", "member_osm_id": member, "member_role": role, "tags": {}}
+        {
+            "rel_osm_id": relation, "country_code": "DE", "name": name, "addr_postcode": "R",
+            "member_osm_id": member, "member_role": role, "tags": {},
+        }
         for relation, name, member, role in entries
     ]
-    tables = {"imp_areas": areas, "imp_lines": lines, "imp_points": points, "imp_buildings": buildings, "imp_street_members": members}
+    tables = {
+        "imp_areas": areas, "imp_lines": lines, "imp_points": points, "imp_buildings": buildings,
+        "imp_street_members": members,
+    }
     return {name: rows + rows[::3] for name, rows in tables.items()}
 
 
@@ -173,15 +205,27 @@ def _elements() -> dict[str, list[dict]]:
         return [100 * x + y + 1 for x, y in corners]
 
     def members(**ids_by_kind):
-        return [{"kind": kind, "ref_id": ref, "member_role": "street" if ref == 20 else ""} for kind, refs in ids_by_kind.items() for ref in refs]
+        return [
+            {"kind": kind, "ref_id": ref, "member_role": "street" if ref == 20 else ""}
+            for kind, refs in ids_by_kind.items()
+            for ref in refs
+        ]
 
     node_tags = {
-        at((2, 2))[0]: {"addr:housenumber": "007", "addr:street": "Lane", "place": "village", "name": ' "A"\t<b>&\n🏠 ', "source:geometry": "x"},
+        at((2, 2))[0]: {
+            "addr:housenumber": "007", "addr:street": "Lane", "place": "village", "name": ' "A"\t<b>&\n🏠 ',
+            "source:geometry": "x",
+        },
         at((1, 1))[0]: {"natural": "cliff", "name": "On a road"},
         at((7, 8))[0]: {"natural": "cliff", "name": "Alone"},
         at((8, 8))[0]: {"source": "x", "Fixme": "", "note:de": "y", "is_in": "z", "tiger:a": "b"},
     }
-    nodes = [{"node_id": node, "lon": -0.001 + x / 2000, "lat": 47 + y / 2000, "tags": node_tags.get(node, {})} for x in range(10) for y in range(10) for node in at((x, y))]
+    nodes = [
+        {"node_id": node, "lon": -0.001 + x / 2000, "lat": 47 + y / 2000, "tags": node_tags.get(node, {})}
+        for x in range(10)
+        for y in range(10)
+        for node in at((x, y))
+    ]
     boundary = {"type": "boundary", "boundary": "administrative", "name": "Land"}
     ways = {
         1: (at((0, 0), (9, 0), (9, 9)), {}),
@@ -206,7 +250,9 @@ def _elements() -> dict[str, list[dict]]:
         5: (members(way=[4, 9]), boundary),
         6: ([], boundary),
         7: (members(way=[20, 5, 5], node=[404_404]), {"type": "associatedStreet", "name": "Lane", "note": "x"}),
-        8: (members(way=[4]), {"type": "boundary", "boundary": "postal_code", "postal_code": "1010", "name": "Dropped"}),
+        8: (
+            members(way=[4]), {"type": "boundary", "boundary": "postal_code", "postal_code": "1010", "name": "Dropped"}
+        ),
         10: (members(relation=[11, 404]), {}),
         11: (members(relation=[10, 12]), {}),
         12: (members(node=at((8, 8))), {}),
@@ -215,9 +261,18 @@ def _elements() -> dict[str, list[dict]]:
     tables = {
         "map_nodes": nodes,
         "map_ways": [{"way_id": number, "refs": refs, "tags": tags} for number, (refs, tags) in ways.items()],
-        "map_relations": [{"relation_id": number, "members": listed, "tags": tags} for number, (listed, tags) in relations.items()],
+        "map_relations": [
+            {"relation_id": number, "members": listed, "tags": tags} for number, (listed, tags) in relations.items()
+        ],
+    }
+    return {
+        name: [
+            row | {"country_code": code}
+            for code, step in (("AT", 1), ("AT", 4), ("BE", 1), ("ZZ", 2))
+            for row in rows[::step]
+        ]
+        for name, rows in tables.items()
     }
-    return {name: [row | {"country_code": code} for code, step in (("AT", 1), ("AT", 4), ("BE", 1), ("ZZ", 2)) for row in rows[::step]] for name, rows in tables.items()}
 
 
 def _objects() -> dict[str, list[dict]]:
@@ -226,9 +281,15 @@ def _objects() -> dict[str, list[dict]]:
     def row(code, kind, osm_id, name=None, lon=8.0, lat=47.0, **columns):
         number = next(ids)
         written = datetime(2025, 1, 1, tzinfo=UTC) + timedelta(minutes=5 * number)
-        return {"internal_id": number, "country_code": code, "object_type": kind, "osm_id": osm_id, "name": name, "lon": lon, "lat": lat, "updated_at": written, **columns}
-
-    translations = {"name:en": "Westfield", "name:ru": "Вестфилд", "name:de": "West\nfeld", "name:DE": "Westfeld", "name:fr": "Oues", "name:xx": "Westfeld"}
+        return {
+            "internal_id": number, "country_code": code, "object_type": kind, "osm_id": osm_id, "name": name,
+            "lon": lon, "lat": lat, "updated_at": written, **columns,
+        }
+
+    translations = {
+        "name:en": "Westfield", "name:ru": "Вестфилд", "name:de": "West\nfeld", "name:DE": "Westfeld",
+        "name:fr": "Oues", "name:xx": "Westfeld",
+    }
     numbers = ["10a", "2", "10", "010", "a", "", None, "2", "1" + "0" * 30, "0"]
     store = [
         row("CH", "country", -1, "Confederation"),
@@ -244,7 +305,10 @@ def _objects() -> dict[str, list[dict]]:
         row("GB", "street", 10, "ÉÉ", compact_id=1, city_osm_id=-3, district_osm_id=-7, importance=0.25),
         row("GB", "street", 11, "", compact_id=1, importance=0.25),
         *(row("GB", "street", 20 + nth, "éa Road", importance=None if nth == 0 else nth % 2 / 2) for nth in range(12)),
-        *(row("GB", "building", 40 + nth, lon=0.0, lat=-1e-20, street_id=1, housenumber=number) for nth, number in enumerate(numbers)),
+        *(
+            row("GB", "building", 40 + nth, lon=0.0, lat=-1e-20, street_id=1, housenumber=number)
+            for nth, number in enumerate(numbers)
+        ),
         row("GB", "building", 60, lon=180.0, lat=85.0),
         row("LU", "state", -9, "Moves Away"),
         row("LU", "building", 61),
@@ -263,20 +327,40 @@ def _objects() -> dict[str, list[dict]]:
         row("CH", "natural_feature", 8, "Shared Lake"),
         row("CH", "natural_feature", 12, "Hill", state_osm_id=-9),
         row("CH", "postcode", -3, postcode=None),
-        *(row("CH", "building", 5 + nth, lat=47 + nth // 2 * 0.0006, compact_id=nth, street_id=(7, None, 404)[nth % 3], housenumber=number) for nth, number in enumerate(["12b/3", None, "", "٣Ж"] + ["1"] * 4)),
+        *(
+            row(
+                "CH", "building", 5 + nth, lat=47 + nth // 2 * 0.0006, compact_id=nth,
+                street_id=(7, None, 404)[nth % 3], housenumber=number,
+            )
+            for nth, number in enumerate(["12b/3", None, "", "٣Ж"] + ["1"] * 4)
+        ),
         row("ES", "city", -3, "Bordertown", tags={"wikidata": "Q1"}),
         row("ES", "postcode", -30, postcode=""),
         row("LU", "state", -9, "Moves Away") | {"internal_id": 1},
     ]
-    articles = [("Q1", "de", "Bordertown", 0.1), ("Q1", "de", "Bordertown", 0.2), ("Q1", "de", "Xxxxxxtown", None), ("Q2", "de", "Datelinexy", None)]
-    articles += [(None, "en", "Back\\slash\\N\ttab\r\n", 0.9), ("", "en", "\\N", 1e-7), ("Q3", "ru", "Вестфилдово", 0.3), ("Q3", "en", "\\.", 0.3)]
-    places = [("Bordertown", 8.0, 47.001, "P"), ("Xxxxxxtown", 8.0, 47.001, "A"), (' "Peak"\t', 8.0, 47.0, "T"), ("", -179.999, -60.0, "P"), ("Null\nIsland", 0.001, 0.0, "P")]
+    articles = [
+        ("Q1", "de", "Bordertown", 0.1), ("Q1", "de", "Bordertown", 0.2), ("Q1", "de", "Xxxxxxtown", None),
+        ("Q2", "de", "Datelinexy", None),
+    ]
+    articles += [
+        (None, "en", "Back\\slash\\N\ttab\r\n", 0.9),
+        ("", "en", "\\N", 1e-7),
+        ("Q3", "ru", "Вестфилдово", 0.3),
+        ("Q3", "en", "\\.", 0.3),
+    ]
+    places = [
+        ("Bordertown", 8.0, 47.001, "P"), ("Xxxxxxtown", 8.0, 47.001, "A"), (' "Peak"\t', 8.0, 47.0, "T"),
+        ("", -179.999, -60.0, "P"), ("Null\nIsland", 0.001, 0.0, "P"),
+    ]
     return {
         "store_objects": store,
         "dump_objects": dumps,
         "wiki_articles": [dict(zip(SCHEMAS["wiki_articles"].names, article)) for article in articles + articles[:1]],
         "gazetteer": [
-            {"place_id": nth, "name": name, "lon": lon, "lat": lat, "feature_class": kind, "feature_code": "", "country_code": "CH", "population": nth or None}
+            {
+                "place_id": nth, "name": name, "lon": lon, "lat": lat, "feature_class": kind,
+                "feature_code": "", "country_code": "CH", "population": nth or None,
+            }
             for nth, (name, lon, lat, kind) in enumerate(places)
         ],
     }
