@@ -58,7 +58,10 @@ def _gather(
     part, first, is_leg = np.cumsum(is_new) - 1, order[is_new], order < len(legs.row)
     segments = Segments(legs.start[order[is_leg]], legs.end[order[is_leg]], part[is_leg], len(first))
     parts = structs(
-        cell_x=cell_x[first], cell_y=cell_y[first], cell_size=size[row[first]], segments=segments.packed(),
+        cell_x=cell_x[first],
+        cell_y=cell_y[first],
+        cell_size=size[row[first]],
+        segments=segments.packed(),
         parity=np.bincount(part, flips[order], len(first)) % 2 == 1,
     )
     return nest(parts, np.bincount(row[first], minlength=legs.n_rows))

@@ -25,8 +25,10 @@ def as_polygons(point: str) -> str:
 
 def bounds(points: str) -> str:
     return record(
-        min_x=f"array_min({points}.x)", min_y=f"array_min({points}.y)",
-        max_x=f"array_max({points}.x)", max_y=f"array_max({points}.y)",
+        min_x=f"array_min({points}.x)",
+        min_y=f"array_min({points}.y)",
+        max_x=f"array_max({points}.x)",
+        max_y=f"array_max({points}.y)",
     )
 
 

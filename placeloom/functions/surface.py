@@ -53,8 +53,9 @@ def _stretches(walls: Segments, heights: np.ndarray) -> Segments:
     """Where horizontal lines run inside outlines, given each wall with the height to cut it at."""
     crossed = (walls.start.imag > heights) != (walls.end.imag > heights)
     walls, heights = walls.take(crossed), heights[crossed]
-    step = walls.end - walls.start
-    x = walls.start.real + (heights - walls.start.imag) * step.real / step.imag
+    # Measuring from the lower end gives the same bits whichever way a ring runs.
+    foot, step = np.where(walls.start.imag > heights, walls.end, walls.start), walls.end - walls.start
+    x = foot.real + (heights - foot.imag) * step.real / step.imag
     order = np.lexsort((x, heights, walls.row))
     crossings = (x + 1j * heights)[order]
     return Segments(crossings[0::2], crossings[1::2], walls.row[order][0::2], walls.n_rows)

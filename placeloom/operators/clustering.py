@@ -35,8 +35,8 @@ _CELL_PER_GAP = 2.0
 class Clustering:
     """Links shapes whose `keys` are equal, null being equal to null, and that come within `gap`.
 
-    A shape's geometry is in `way`: a line or, for `areas`, polygons. Its `shape_id` is unique among
-    equal keys. The shapes are read more than once and should be materialized.
+    A shape's geometry is in `way`: a line or, for `areas`, polygons. Its `shape_id` is a bigint that is
+    unique among equal keys. The shapes are read more than once and should be materialized.
     """
 
     keys: Names

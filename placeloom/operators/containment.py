@@ -101,7 +101,8 @@ class AreaIndex:
         near = self._near_lines(lines).where(planar.box_within("box", "area_box"))
         pair = _own_columns(lines, self.tiles)
         verdicts = summarize(
-            near.withColumn("sides", predicates.line_sides("tile", "part.segments")), pair,
+            near.withColumn("sides", predicates.line_sides("tile", "part.segments")),
+            pair,
             contained="count_if(NOT sides.leaves) = max(n_parts) AND bool_or(sides.enters)",
         )
         return verdicts.where("contained").drop("contained")
@@ -124,7 +125,8 @@ class AreaIndex:
         parts = _cut(visits.where("cell_size IS NOT NULL"), grid.tiles("way", "cell_size"), "part")
         near = self._meet(parts).where(planar.box_within("box", "area_box"))
         verdicts = summarize(
-            near.withColumn("passes", predicates.tile_covers("tile", "part")), _own_columns(areas, self.tiles),
+            near.withColumn("passes", predicates.tile_covers("tile", "part")),
+            _own_columns(areas, self.tiles),
             covered="count_if(passes) = max(n_parts)",
         )
         return verdicts.where("covered").drop("covered")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from placeloom.operators.relational import Names, first_per_key, listed, summarize
 from placeloom.storage.scratch import stage_table
 
-ROWS_PER_SALT = 2000
+# A key is crowded if it gives more pairs than this, and many for each probe.
+PAIRS_PER_SALT = 200_000
+FEW_TARGETS = 32
 
 _NARROWING = 16
 _NARROWEST_REACH = 1e-3
@@ -20,26 +22,29 @@ class Pairs(NamedTuple):
 
 
 def salted_join(probes: DataFrame, targets: DataFrame, on: Names) -> Pairs:
-    """An inner join that spreads every key with more than `ROWS_PER_SALT` targets over several tasks.
+    """An inner join that spreads every crowded key over several tasks.
 
     Adaptive execution splits by bytes, and so overlooks a key that is light to read but heavy to
-    pair. Here the targets of such keys are dealt into shares, and their probes visit every share.
+    pair. Here the probes of such keys are dealt into shares, and each share gets all the targets.
     """
-    crowded = summarize(targets, on, _shares=f"ceil(count(*) / {ROWS_PER_SALT})").where("_shares > 1")
-    if crowded.count() == 0:
-        return Pairs(probes.join(targets, list(on)), crowded=False)
-    crowded, shares = stage_table(crowded, "crowded-cells"), "coalesce(_shares, 1)"
-    visiting = probes.join(crowded, list(on), "left").selectExpr(
-        *probes.columns, f"explode(sequence(0, {shares} - 1)) AS _salt"
-    )
-    dealt = targets.join(crowded, list(on), "left").selectExpr(
-        *targets.columns, f"pmod(xxhash64({listed(targets.columns)}), {shares}) AS _salt"
-    )
-    # A fixed number of partitions keeps the shares from being merged again for their few bytes.
-    key, n_tasks = [*on, "_salt"], 2 * int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return Pairs(
-        visiting.repartition(n_tasks, *key).join(dealt.repartition(n_tasks, *key), key).drop("_salt"), crowded=True
+    on, n_tasks = list(on), 2 * int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = probes.selectExpr(*on, "true AS probing").unionByName(targets.selectExpr(*on, "false AS probing"))
+    loads = summarize(sides, on, n_probes="double(count_if(probing))", n_targets="count_if(NOT probing)")
+    crowded = loads.where(f"n_targets > {FEW_TARGETS} AND n_probes * n_targets > {PAIRS_PER_SALT}").selectExpr(
+        *on, f"least(ceil(n_probes * n_targets / {PAIRS_PER_SALT}), {n_tasks}) AS _shares"
     )
+    if crowded.count() == 0:
+        return Pairs(probes.join(targets, on), crowded=False)
+    crowded = stage_table(crowded, "crowded-cells")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        # A fixed number of partitions keeps the shares from being merged again for their few bytes.
+        marked = side.join(crowded, on, "left").selectExpr(*side.columns, f"{salt} AS _salt")
+        return marked.repartition(n_tasks, *on, "_salt")
+
+    dealt = salted(probes, f"pmod(xxhash64({listed(probes.columns)}), coalesce(_shares, 1))")
+    repeated = salted(targets, "explode(sequence(0, coalesce(_shares, 1) - 1))")
+    return Pairs(dealt.join(repeated.hint("merge"), [*on, "_salt"]).drop("_salt"), crowded=True)
 
 
 def nearest_match(

@@ -121,7 +121,7 @@ def reachable(links: DataFrame, starts: DataFrame, keys: Names, task_links: int
         return slices.select(*keys, F.explode(_follow_links("links")).alias("node"))
 
     if n_slices == 1:
-        return materialize(follow(starts))
+        return follow(starts)
     found, n_found, n_before = starts.limit(0), 0, -1
     while n_found > n_before:
         found = stage_table(follow(starts.unionByName(found)).distinct(), "reached")

@@ -46,7 +46,9 @@ def _at_home(targets: DataFrame, step: str) -> DataFrame:
         targets.selectExpr("*", f"floor(lat / {step}) AS band")
         .selectExpr("*", f"{_sectors(step)} AS _sectors")
         .selectExpr(
-            "* EXCEPT (lon, lat, _sectors)", "lon AS target_lon", "lat AS target_lat",
+            "* EXCEPT (lon, lat, _sectors)",
+            "lon AS target_lon",
+            "lat AS target_lat",
             "pmod(floor(lon / 360 * _sectors), _sectors) AS sector",
         )
     )

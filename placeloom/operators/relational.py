@@ -71,6 +71,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> D
     builds on its partitioning. That rules out the most common case, a join to an aggregate of the
     same key. Joining on a hash of the key as well gives the join a partitioning of its own.
     """
+    left_types, right_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(left_types[key] != right_types[key] for key in on):
+        raise TypeError(f"{listed(on)} must have the same types on both sides to hash alike")
     digest = f"xxhash64({listed(on)}) AS _digest"
     return rows.selectExpr("*", digest).join(table.selectExpr("*", digest), ["_digest", *on], how).drop("_digest")
 

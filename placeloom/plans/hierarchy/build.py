@@ -32,6 +32,8 @@ class AddressBuild(Steps):
     def articles(self) -> DataFrame | None:
         return importance.best_articles(self._wiki)
 
+    # Countries and states
+
     @step
     def areas(self) -> DataFrame:
         return materialize(regions.measure_areas(self.layers.areas.where("layer != 'natural'")))
@@ -55,6 +57,8 @@ class AddressBuild(Steps):
             self.states.selectExpr("osm_id AS state_osm_id", "country_code"), cities.STATE_KEY
         )
 
+    # Cities
+
     @step
     def covered_boundaries(self) -> DataFrame:
         return materialize(cities.covered_boundaries(self.areas, self.possible_state_index))
@@ -92,6 +96,8 @@ class AddressBuild(Steps):
     def scored_cities(self) -> DataFrame:
         return importance.score_cities(self.cities, self.articles)
 
+    # Streets
+
     @step
     def all_roads(self) -> DataFrame:
         return materialize(streets.street_class_roads(self.layers.lines))
@@ -114,6 +120,8 @@ class AddressBuild(Steps):
     def street_relations(self) -> DataFrame:
         return streets.street_relations(self.streets, self.layers.street_members)
 
+    # Buildings
+
     @step
     def addresses(self) -> DataFrame:
         return materialize(without_copies(buildings.pool_addresses(self.layers.buildings, self.layers.points)))
@@ -142,6 +150,8 @@ class AddressBuild(Steps):
     def buildings(self) -> DataFrame:
         return buildings.merge_candidates(materialize(self.candidates))
 
+    # Postcodes and natural features
+
     @step
     def postal_areas(self) -> DataFrame:
         return postcodes.locate_postal_areas(self.areas, self.state_index)
@@ -159,6 +169,8 @@ class AddressBuild(Steps):
     def merged_features(self) -> DataFrame:
         return natural.merge_pieces(importance.score_features(self.located_features, self.articles))
 
+    # Ranking and finishing
+
     @step
     def finished_cities(self) -> DataFrame:
         return materialize(importance.score_cities(self.linked_cities, self.articles))

@@ -49,11 +49,17 @@ def match_by_relation(addresses: DataFrame, members: DataFrame, street_relations
     """Pair footprints with the streets of the relations that list them, whatever their tags say."""
     houses = summarize(
         members.where(one_of("member_role", HOUSE_ROLES)).withColumnRenamed("member_osm_id", "osm_id"),
-        ["osm_id", *_RELATION_KEY], relation_postcode="min(addr_postcode)",
+        ["osm_id", *_RELATION_KEY],
+        relation_postcode="min(addr_postcode)",
     )
     tagged = addresses.where("source = 'building'").select(*OBJECT_KEY, "housenumber", "unit", "postcode")
     return lookup(lookup(houses, tagged, OBJECT_KEY, "inner"), street_relations, _RELATION_KEY, "inner").selectExpr(
-        "country_code", "osm_id", "rel_osm_id", "street_osm_id", "housenumber", "unit",
+        "country_code",
+        "osm_id",
+        "rel_osm_id",
+        "street_osm_id",
+        "housenumber",
+        "unit",
         "coalesce(postcode, relation_postcode) AS postcode",
     )
 
@@ -74,11 +80,21 @@ def choose_streets(addresses: DataFrame, by_name: DataFrame, by_relation: DataFr
     )
     winners = cheapest_per_key(
         offers.selectExpr("*", f"{case_of('method', METHOD_PREFERENCE)} AS preference"),
-        OBJECT_KEY, "distance", DISTANCE_TOLERANCE, ties=["street_osm_id", "rel_osm_id"], tiers=["preference"],
+        OBJECT_KEY,
+        "distance",
+        DISTANCE_TOLERANCE,
+        ties=["street_osm_id", "rel_osm_id"],
+        tiers=["preference"],
     )
     return addresses.join(winners, ADDRESS_KEY).selectExpr(
-        "country_code", "osm_id", "method", "street_osm_id", "housenumber", "unit",
-        "coalesce(postcode, offered_postcode) AS postcode", "way",
+        "country_code",
+        "osm_id",
+        "method",
+        "street_osm_id",
+        "housenumber",
+        "unit",
+        "coalesce(postcode, offered_postcode) AS postcode",
+        "way",
     )
 
 

@@ -39,15 +39,20 @@ def draw(objects: DataFrame, offset: int) -> tuple[DataFrame, DataFrame]:
     lowest. Among a building's final ids is `street_id`, the compact id of its street.
     """
     drawn = _along_curve(objects, ["state_osm_id"], in_country=["country_code"]).selectExpr(
-        *IDENTITY, "street_osm_id", f"{max(offset, 1)} + in_country AS internal_id",
+        *IDENTITY,
+        "street_osm_id",
+        f"{max(offset, 1)} + in_country AS internal_id",
         f"IF({HAS_COMPACT_ID}, {offset} + position, NULL) AS compact_id",
     )
     street_ids = drawn.where("object_type = 'street'").selectExpr(
         "country_code", "osm_id AS street_osm_id", "compact_id AS street_id"
     )
     final = materialize(summarize(
-        lookup(drawn, street_ids, ["street_osm_id", "country_code"]), IDENTITY,
-        internal_id="min(internal_id)", compact_id="min(compact_id)", street_id="min(street_id)",
+        lookup(drawn, street_ids, ["street_osm_id", "country_code"]),
+        IDENTITY,
+        internal_id="min(internal_id)",
+        compact_id="min(compact_id)",
+        street_id="min(street_id)",
     ))
     require_unique_compact_ids(final)
     return drawn, final
@@ -73,7 +78,11 @@ def renumber_compactly(objects: DataFrame, offset: int) -> DataFrame:
         *_TABLE, "osm_id", "internal_id", "compact_id", "street_id", "lon", "lat"
     )
     numbered = _along_curve(needed, ["internal_id"]).join(starts.hint("broadcast"), "country_code").selectExpr(
-        *_TABLE, "osm_id", f"{geohash_text('curve')} AS geohash", "start + position AS new_id", "compact_id",
+        *_TABLE,
+        "osm_id",
+        f"{geohash_text('curve')} AS geohash",
+        "start + position AS new_id",
+        "compact_id",
         "IF(object_type = 'building', street_id, NULL) AS street_id",
     )
     streets = numbered.where("object_type = 'street'").selectExpr("country_code", "compact_id AS street_id", "new_id")

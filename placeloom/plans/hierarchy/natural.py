@@ -44,10 +44,12 @@ def collect_features(points: DataFrame, areas: DataFrame, lines: DataFrame) -> D
 
 
 def _with_mass(features: DataFrame) -> DataFrame:
-    by_source = F.when(F.expr("source = 'area'"), planar.area_mass("polygons")).when(
-        F.expr("source = 'line'"), planar.line_mass("vertices")
+    mass = (
+        F.when(F.col("source") == "area", planar.area_mass("polygons"))
+        .when(F.col("source") == "line", planar.line_mass("vertices"))
+        .otherwise(planar.point_mass("vertices"))
     )
-    return features.withColumn("mass", by_source.otherwise(planar.point_mass("vertices")))
+    return features.withColumn("mass", mass)
 
 
 def locate(features: DataFrame, states: AreaIndex, cities: DataFrame, polygons: AreaIndex) -> DataFrame:
@@ -75,13 +77,24 @@ def merge_pieces(features: DataFrame) -> DataFrame:
     })
     members = materialize(converted.selectExpr(
         "struct(name, kind, state_osm_id, country_code) AS feature",
-        "osm_id", "source", "city_osm_id", "tags", "importance", "length_m", "vertices", "polygons",
+        "osm_id",
+        "source",
+        "city_osm_id",
+        "tags",
+        "importance",
+        "length_m",
+        "vertices",
+        "polygons",
     ))
     centre = record(**{axis: f"try_divide(sum(mass.weight * mass.{axis}), sum(mass.weight))" for axis in "xy"})
     groups = summarize(
-        _with_mass(members), ["feature"],
-        leader="min_by(struct(osm_id, city_osm_id, tags), osm_id)", n_members="count(*)",
-        best="max(importance)", total_length="sum(length_m)", centre=centre,
+        _with_mass(members),
+        ["feature"],
+        leader="min_by(struct(osm_id, city_osm_id, tags), osm_id)",
+        n_members="count(*)",
+        best="max(importance)",
+        total_length="sum(length_m)",
+        centre=centre,
     )
     eligible = "IF(size(vertices) > 2, slice(vertices, 2, size(vertices) - 2), vertices)"
     candidates = F.concat(
@@ -91,6 +104,10 @@ def merge_pieces(features: DataFrame) -> DataFrame:
     tier = F.expr("CASE WHEN source = 'area' THEN 1 WHEN size(vertices) > 2 THEN 2 ELSE 3 END AS tier")
     offers = lookup(members, groups, ["feature"], "inner").select(*groups.columns, tier, F.inline(candidates))
     return cheapest_per_key(offers, ["feature"], "cost", surface.DEGREE_TOLERANCE, ["x", "y"], ["tier"]).selectExpr(
-        "feature.*", "leader.*", "n_members", "x AS lon", "y AS lat",
+        "feature.*",
+        "leader.*",
+        "n_members",
+        "x AS lon",
+        "y AS lat",
         f"IF({one_of('feature.kind', WATERWAYS)}, {waterway_score('total_length')}, best) AS importance",
     )

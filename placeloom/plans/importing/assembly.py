@@ -29,7 +29,9 @@ def _resolve(owners: DataFrame, parts: DataFrame) -> DataFrame:
         "inner",
     )
     gathered = summarize(
-        found, ["osm_id", "country_code", "n_refs"], tags="any_value(tags, true)",
+        found,
+        ["osm_id", "country_code", "n_refs"],
+        tags="any_value(tags, true)",
         found="collect_list(struct(nth, part))",
     )
     return gathered.where("size(found) = n_refs").selectExpr(
@@ -54,7 +56,9 @@ def assemble_polygons(lines: DataFrame, relations: DataFrame) -> DataFrame:
     """
     closed = lines.where(f"size(way) >= {MIN_RING_POINTS} AND way[0] = element_at(way, -1)")
     outlined = relations.where(POLYGON_RELATION.condition()).selectExpr(
-        "country_code", "-relation_id AS osm_id", "tags",
+        "country_code",
+        "-relation_id AS osm_id",
+        "tags",
         "sort_array(array_distinct(filter(members, member -> member.kind = 'way').ref_id)) AS refs",
     )
     stitched = _resolve(outlined, lines).withColumn("way", polygons_from_lines("parts")).drop("parts")

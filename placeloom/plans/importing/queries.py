@@ -78,15 +78,22 @@ def assemble_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir).withColumn("mass", planar.line_mass("way"))
     return lines.selectExpr("*", "way[0] AS head", "element_at(way, -1) AS tail").selectExpr(
         "country_code", "osm_id AS way_id", "size(way) AS n_points", "head = tail AS closed",
-        "mass.weight AS plane_length", "head.x AS start_x", "head.y AS start_y", "tail.x AS end_x", "tail.y AS end_y",
+        "mass.weight AS plane_length", "head.x AS start_x", "head.y AS start_y", "tail.x AS end_x",
+        "tail.y AS end_y",
     )
 
 
 def assemble_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polygon of a closed way or a relation, described by its rings, area and centroid."""
     return _polygons(spark, data_dir).selectExpr(
-        "country_code", "osm_id", "size(way) AS n_shells", "size(flatten(way)) - size(way) AS n_holes",
-        f"size({planar.vertices('way')}) AS n_points", "plane_area", "x", "y",
+        "country_code",
+        "osm_id",
+        "size(way) AS n_shells",
+        "size(flatten(way)) - size(way) AS n_holes",
+        f"size({planar.vertices('way')}) AS n_points",
+        "plane_area",
+        "x",
+        "y",
     )
 
 

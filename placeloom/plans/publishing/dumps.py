@@ -90,7 +90,10 @@ def inventory(spark: SparkSession, root: str) -> DataFrame:
         summarize(filled, ["dump"], tables="map_from_entries(collect_list(struct(table_name, figures)))")
         .selectExpr("*", f"explode(array{TABLE_NAMES}) AS table_name")
         .selectExpr(
-            "dump AS country_code", "table_name", "coalesce(tables[table_name].n, 0) AS n_rows",
-            "tables[table_name].low AS min_internal_id", "tables[table_name].high AS max_internal_id",
+            "dump AS country_code",
+            "table_name",
+            "coalesce(tables[table_name].n, 0) AS n_rows",
+            "tables[table_name].low AS min_internal_id",
+            "tables[table_name].high AS max_internal_id",
         )
     )

@@ -65,6 +65,8 @@ def row_counts(objects: DataFrame) -> DataFrame:
     )
     counted = objects.where(one_of("object_type", OBJECT_TYPES)).selectExpr("object_type", "1L AS n", "internal_id")
     return summarize(
-        counted.unionByName(every_type, allowMissingColumns=True), ["object_type"],
-        n_rows="sum(n)", max_internal_id="coalesce(max(internal_id), 0)",
+        counted.unionByName(every_type, allowMissingColumns=True),
+        ["object_type"],
+        n_rows="sum(n)",
+        max_internal_id="coalesce(max(internal_id), 0)",
     )

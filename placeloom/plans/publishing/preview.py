@@ -38,7 +38,8 @@ def id_redirects(stored: DataFrame, dumps: DataFrame) -> DataFrame:
 def reload_impact(stored: DataFrame, dumps: DataFrame) -> DataFrame:
     """Per country and type, how many objects come, go, are renamed or move, and whether to `hold_back`."""
     return summarize(
-        _side_by_side(stored, dumps), ["country_code", "object_type"],
+        _side_by_side(stored, dumps),
+        ["country_code", "object_type"],
         n_stored="count(old)",
         n_added="count_if(old IS NULL)",
         n_gone="count_if(new IS NULL)",

@@ -72,13 +72,20 @@ def run_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None
     offsets = extraction.extract_and_publish(spark, data_dir, root, store.root, codes, wiki)
     table = ["country_code", "object_type"]
     extracted = summarize(
-        dumps.read_objects(spark, root, offsets), table, n_extracted="count(*)", first_id="min(internal_id)",
+        dumps.read_objects(spark, root, offsets),
+        table,
+        n_extracted="count(*)",
+        first_id="min(internal_id)",
         last_id="max(internal_id)",
     )
     stored = summarize(countries.only(store.objects(), offsets), table, n="count(*)")
     return extracted.join(stored, table, "left").selectExpr(
-        *table, f"CAST({case_of('country_code', offsets)} AS BIGINT) AS id_offset",
-        "n_extracted", "coalesce(n, 0) AS n_stored", "first_id", "last_id",
+        *table,
+        f"CAST({case_of('country_code', offsets)} AS BIGINT) AS id_offset",
+        "n_extracted",
+        "coalesce(n, 0) AS n_stored",
+        "first_id",
+        "last_id",
     )
 
 
@@ -110,7 +117,9 @@ def insert_absent_objects(spark: SparkSession, data_dir: str, out_dir: str | Non
         "internal_id", "true AS accepted"
     )
     holders = first_per_key(store.objects(merge.SHARED_TYPES), merge.SHARED_KEY, ["internal_id"]).selectExpr(
-        *merge.SHARED_KEY, "country_code AS holder_country_code", "internal_id AS holder_internal_id",
+        *merge.SHARED_KEY,
+        "country_code AS holder_country_code",
+        "internal_id AS holder_internal_id",
         "name AS holder_name",
     )
     return lookup(offered.join(accepted, "internal_id", "left"), holders, merge.SHARED_KEY, "inner").selectExpr(

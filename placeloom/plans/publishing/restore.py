@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from placeloom import countries, schemas
 from placeloom.functions.sql import literal
+from placeloom.operators.relational import union_all
 from placeloom.plans.publishing import merge
 from placeloom.plans.publishing.dumps import Dump
 from placeloom.plans.publishing.store import Store
@@ -111,9 +112,7 @@ class Restorer:
             features = store.features_without([dump.code])
             held_by_others = store.objects(merge.SHARED_TYPES).where(f"country_code != {literal(dump.code)}")
             accepted = merge.absent_from(held_by_others, dump.objects(merge.SHARED_TYPES))
-            features.rows.unionByName(accepted).unionByName(dump.objects(["postcode"])).write.parquet(
-                f"{staging.path}/objects"
-            )
+            union_all([features.rows, accepted, dump.objects(["postcode"])]).write.parquet(f"{staging.path}/objects")
             return features.codes
 
         def stage_aliases() -> list[str]:
@@ -134,12 +133,11 @@ class Restorer:
         self._lease.check()
         store, folder = self._store, f"{self._journal.folder}/{staging}"
         objects = partitioned.read(store.spark, f"{folder}/objects", schemas.OBJECTS)
+        aliases = partitioned.read(store.spark, f"{folder}/aliases", schemas.ALIASES)
         run_together(store.spark, [
             lambda: store.replace_objects(objects, (*merge.SHARED_TYPES, "postcode"), [code]),
             lambda: store.replace_objects(objects, ["natural_feature"], feature_codes),
-            lambda: store.replace_aliases(
-                partitioned.read(store.spark, f"{folder}/aliases", schemas.ALIASES), alias_codes
-            ),
+            lambda: store.replace_aliases(aliases, alias_codes),
         ])
         self._progress(code, CHANGES_APPLIED)
         self._journal.note(f"{entry}.done")

@@ -45,8 +45,8 @@ def flatten(objects: DataFrame) -> DataFrame:
         "internal_id", *STREET_LINK, "housenumber", "unit", "postcode", "lon", "lat"
     )
     return lookup(houses, streets, STREET_LINK).selectExpr(
-        "internal_id", "country_code", "country_name", "state_name", "city_name", "district_name", "street_name",
-        "housenumber", "unit", "postcode", "importance", "lon", "lat",
+        "internal_id", "country_code", "country_name", "state_name", "city_name", "district_name",
+        "street_name", "housenumber", "unit", "postcode", "importance", "lon", "lat",
     )
 
 
@@ -55,7 +55,9 @@ def house_lists(objects: DataFrame) -> DataFrame:
     houses = _of_type(objects, "building").where("street_id IS NOT NULL")
     numbers = summarize(houses, [*STREET_LINK, "housenumber"], n="count(*)")
     lists = summarize(
-        numbers, STREET_LINK, n="sum(n)",
+        numbers,
+        STREET_LINK,
+        n="sum(n)",
         numbers=f"sort_array(collect_list(IF(housenumber IS NULL, NULL, {housenumber_order('housenumber')}))).text",
     )
     streets = _of_type(objects, "street").selectExpr("internal_id", "country_code", "name", "compact_id AS street_id")
@@ -73,8 +75,11 @@ def nearest_addresses(positions: DataFrame, objects: DataFrame, position_id: str
     in_plane = (f"{projection.plane_x('lon')} AS x", f"{projection.plane_y('lat')} AS y")
     houses = _of_type(objects, "building").withColumnRenamed("internal_id", "building_internal_id")
     nearest = nearest_point(
-        positions.selectExpr(position_id, *in_plane), houses.selectExpr("building_internal_id", *in_plane),
-        position_id, "building_internal_id", GEOCODING_REACH,
+        positions.selectExpr(position_id, *in_plane),
+        houses.selectExpr("building_internal_id", *in_plane),
+        position_id,
+        "building_internal_id",
+        GEOCODING_REACH,
     )
     numbered = lookup(
         nearest,

@@ -48,7 +48,8 @@ def geohash_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
     laid_out = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     return summarize(
-        partitioned.save(laid_out, f"{out_dir or new_folder(spark, 'search')}/objects_by_geohash"), order[:2],
+        partitioned.save(laid_out, f"{out_dir or new_folder(spark, 'search')}/objects_by_geohash"),
+        order[:2],
         n_objects="count(*)",
         n_streets="count_if(object_type = 'street')",
         n_buildings="count_if(object_type = 'building')",

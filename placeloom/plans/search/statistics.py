@@ -35,8 +35,10 @@ def importance_quantiles(objects: DataFrame) -> DataFrame:
     """Approximate percentiles of importance per country and type; each is a value that occurs."""
     shares = ", ".join(f"{percent / 100}D" for percent in PERCENTS)
     summaries = summarize(
-        objects.where("importance IS NOT NULL"), ["country_code", "object_type"],
-        n_objects="count(*)", found=f"percentile_approx(importance, array({shares}), {QUANTILE_ACCURACY})",
+        objects.where("importance IS NOT NULL"),
+        ["country_code", "object_type"],
+        n_objects="count(*)",
+        found=f"percentile_approx(importance, array({shares}), {QUANTILE_ACCURACY})",
     )
     return summaries.selectExpr("*", f"posexplode(array{PERCENTS}) AS (nth, percent)").selectExpr(
         "country_code", "object_type", "percent", "n_objects", "found[nth] AS importance"
@@ -62,6 +64,10 @@ def importance_ties(objects: DataFrame) -> DataFrame:
         objects.where("object_type = 'street' AND importance IS NOT NULL"), [*city, "importance"], n="count(*)"
     )
     return summarize(
-        values, city, n_streets="sum(n)", n_values="count(*)",
-        modal_importance="max(struct(n, importance)).importance", modal_share="max(n) / sum(n)",
+        values,
+        city,
+        n_streets="sum(n)",
+        n_values="count(*)",
+        modal_importance="max(struct(n, importance)).importance",
+        modal_share="max(n) / sum(n)",
     )

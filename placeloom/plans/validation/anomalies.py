@@ -100,7 +100,9 @@ def address_features(objects: DataFrame) -> DataFrame:
         objects, "length(name) AS street_name_length", "lon AS street_lon", "lat AS street_lat"
     )
     return lookup(count_within(houses, ["country_code"], BUILDING_REACH_M), streets, STREET_LINK).selectExpr(
-        "internal_id", "country_code", f"{housenumber_format('housenumber')} AS number_format",
+        "internal_id",
+        "country_code",
+        f"{housenumber_format('housenumber')} AS number_format",
         f"{great_circle('lon', 'lat', 'street_lon', 'street_lat')} AS street_distance_m",
         "street_name_length",
         "n_neighbours",

@@ -33,7 +33,10 @@ def translated_names(objects: DataFrame) -> DataFrame:
     tags = objects.where("object_type IN ('city', 'state')").selectExpr("internal_id", "country_code", "explode(tags)")
     checked = one_of("key", [f"name:{code}" for code in CHECKED_LANGUAGES])
     return tags.where(f"{checked} AND length(value) >= {MIN_TEXT_LENGTH}").selectExpr(
-        "internal_id", "key AS tag_key", "country_code", "substring_index(key, ':', -1) AS lang",
+        "internal_id",
+        "key AS tag_key",
+        "country_code",
+        "substring_index(key, ':', -1) AS lang",
         r"replace(value, '\n', ' ') AS tag_value",
     )
 
@@ -42,7 +45,10 @@ def flag_wrong_languages(objects: DataFrame, detector: LanguageDetector, flags:
     """Append and return the translated names that the detector firmly takes for another language."""
     judged = detector.detect(translated_names(objects), "tag_value")
     findings = materialize(judged.where(f"confidence >= {literal(MIN_CONFIDENCE)} AND detected != lang").selectExpr(
-        "internal_id", "tag_key AS old_value", "country_code", "'name_lang_mismatch' AS flag_type",
+        "internal_id",
+        "tag_key AS old_value",
+        "country_code",
+        "'name_lang_mismatch' AS flag_type",
         "format_string('%s (%.2f)', detected, confidence) AS new_value",
         "detected",
         "confidence",

@@ -38,7 +38,8 @@ def _compare_names(stored: DataFrame, arriving: DataFrame, how: str) -> DataFram
         f"{flag_type} AS flag_type",
         "old_value",
         "new_value",
-        f"'{RELOAD_SOURCE}' AS source", "updated_at",
+        f"'{RELOAD_SOURCE}' AS source",
+        "updated_at",
     )
 
 
@@ -86,7 +87,10 @@ def _diverging(pairs: DataFrame, source: str, limit: float) -> DataFrame:
 def wiki_mismatches(objects: DataFrame, wiki: DataFrame) -> DataFrame:
     """Cities whose name strays from a title of their item in the country's primary language."""
     cities = _cities(objects).where("name IS NOT NULL").selectExpr(
-        "internal_id", "country_code", "name AS new_value", f"{tag('wikidata')} AS wd_page_title",
+        "internal_id",
+        "country_code",
+        "name AS new_value",
+        f"{tag('wikidata')} AS wd_page_title",
         f"{case_of('country_code', countries.PRIMARY_LANGUAGE)} AS lang",
     )
     titles = wiki.where(one_of("lang", sorted(set(countries.PRIMARY_LANGUAGE.values()))))

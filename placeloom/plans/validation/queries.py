@@ -101,8 +101,13 @@ def validate_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         gazetteer=f"count_if(source = '{names.GAZETTEER_SOURCE}')",
     )
     return objects.join(counts, "internal_id", "left").selectExpr(
-        "internal_id", "country_code", "object_type", "validation_status", "validation_score",
-        "coalesce(wiki, 0) AS n_wiki_flags", "coalesce(gazetteer, 0) AS n_gazetteer_flags",
+        "internal_id",
+        "country_code",
+        "object_type",
+        "validation_status",
+        "validation_score",
+        "coalesce(wiki, 0) AS n_wiki_flags",
+        "coalesce(gazetteer, 0) AS n_gazetteer_flags",
     )
 
 
@@ -141,8 +146,12 @@ def translation_consistency(spark: SparkSession, data_dir: str, out_dir: str | N
     """Compare each city's names across languages, and flag those that disagree once translated."""
     compared = languages.compare_translations(read_table(spark, data_dir, "store_objects"))
     _flags(spark, out_dir).append(compared.where("flagged").selectExpr(
-        "internal_id", "country_code", "'transliteration' AS source", "'name_translation_mismatch' AS flag_type",
-        "concat('name:', source_lang) AS old_value", "concat('name:', target_lang) AS new_value",
+        "internal_id",
+        "country_code",
+        "'transliteration' AS source",
+        "'name_translation_mismatch' AS flag_type",
+        "concat('name:', source_lang) AS old_value",
+        "concat('name:', target_lang) AS new_value",
     ))
     return compared
 
@@ -160,8 +169,12 @@ def name_embedding_outliers(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     scored = anomalies.name_outliers(peers, encoder)
     _flags(spark, out_dir).append(scored.where("flagged").selectExpr(
-        "internal_id", "country_code", "'name_vectors' AS source", "'name_outlier' AS flag_type",
-        "CAST(NULL AS STRING) AS old_value", "format_string('%.3f', anomaly_score) AS new_value",
+        "internal_id",
+        "country_code",
+        "'name_vectors' AS source",
+        "'name_outlier' AS flag_type",
+        "CAST(NULL AS STRING) AS old_value",
+        "format_string('%.3f', anomaly_score) AS new_value",
     ))
     return scored
 

@@ -50,7 +50,8 @@ def _best_thresholds(histogram: DataFrame, scope: list[str], name: str) -> DataF
     steps = summarize(histogram, [*scope, "step"], hits="sum(hits)", misses="sum(misses)")
     by_scope = f"PARTITION BY {', '.join(scope)}"
     cut = steps.selectExpr(
-        *scope, "step",
+        *scope,
+        "step",
         f"sum(hits) OVER ({by_scope} ORDER BY step DESC) AS caught",
         f"sum(misses) OVER ({by_scope} ORDER BY step DESC) AS false_alarms",
         f"sum(hits) OVER ({by_scope}) AS all_hits",
@@ -88,14 +89,19 @@ def tune(objects: DataFrame, verdicts: DataFrame, encoder: NameEncoder) -> tuple
         histogram.join(_best_thresholds(histogram, ["region"], "regional"), "region", "left")
         .join(_best_thresholds(histogram, ["country_code"], "national"), "country_code", "left")
         .selectExpr(
-            "*", f"coalesce(regional, national, {round(DEFAULT_THRESHOLD * _SCORE_STEPS)}) AS cut",
+            "*",
+            f"coalesce(regional, national, {round(DEFAULT_THRESHOLD * _SCORE_STEPS)}) AS cut",
             "nvl2(regional, 'region', nvl2(national, 'country', 'default')) AS basis",
         )
     )
     report = summarize(
-        fitted, ["region", "basis", "cut"],
-        n_objects="sum(n)", n_flagged="sum(IF(step >= cut, n, 0))",
-        n_confirmed="sum(hits)", n_confirmed_flagged="sum(IF(step >= cut, hits, 0))",
-        n_false_positives="sum(misses)", n_false_positives_flagged="sum(IF(step >= cut, misses, 0))",
+        fitted,
+        ["region", "basis", "cut"],
+        n_objects="sum(n)",
+        n_flagged="sum(IF(step >= cut, n, 0))",
+        n_confirmed="sum(hits)",
+        n_confirmed_flagged="sum(IF(step >= cut, hits, 0))",
+        n_false_positives="sum(misses)",
+        n_false_positives_flagged="sum(IF(step >= cut, misses, 0))",
     )
     return refined, report.selectExpr("region.*", f"cut / {_SCORE_STEPS} AS threshold", "* EXCEPT (region, cut)")

@@ -17,8 +17,14 @@ from placeloom.storage.files import Files
 from placeloom.storage.scratch import stage_table
 
 ELEMENT = schemas.columns(
-    country_code=schemas.TEXT, kind=schemas.TEXT, element_id=schemas.LONG, lon=schemas.DOUBLE, lat=schemas.DOUBLE,
-    refs=schemas.WAYS["refs"].dataType, members=schemas.RELATIONS["members"].dataType, tags=schemas.TAGS,
+    country_code=schemas.TEXT,
+    kind=schemas.TEXT,
+    element_id=schemas.LONG,
+    lon=schemas.DOUBLE,
+    lat=schemas.DOUBLE,
+    refs=schemas.WAYS["refs"].dataType,
+    members=schemas.RELATIONS["members"].dataType,
+    tags=schemas.TAGS,
 )
 ARROW_ELEMENT = to_arrow_schema(ELEMENT)
 
@@ -75,9 +81,12 @@ def listing(elements: Elements) -> DataFrame:
     }
     return union_all(
         rows.selectExpr(
-            "country_code", f"'{kind}' AS kind", f"{kind}_id AS element_id",
+            "country_code",
+            f"'{kind}' AS kind",
+            f"{kind}_id AS element_id",
             *(axis if kind == "node" else f"CAST(NULL AS DOUBLE) AS {axis}" for axis in ("lon", "lat")),
-            f"{children[kind]} AS children", f"{tag_list()} AS tag_list",
+            f"{children[kind]} AS children",
+            f"{tag_list()} AS tag_list",
         )
         for kind, rows in elements.by_kind().items()
     )

@@ -14,8 +14,12 @@ from placeloom.streaming.arrivals import batch_name
 
 OUTCOMES = ("matched", "unmatched")
 ATTACHED = schemas.columns(
-    country_code=schemas.TEXT, osm_id=schemas.LONG, housenumber=schemas.TEXT,
-    road_osm_id=schemas.LONG, distance=schemas.DOUBLE, outcome=schemas.TEXT,
+    country_code=schemas.TEXT,
+    osm_id=schemas.LONG,
+    housenumber=schemas.TEXT,
+    road_osm_id=schemas.LONG,
+    distance=schemas.DOUBLE,
+    outcome=schemas.TEXT,
 )
 
 

@@ -7,9 +7,16 @@ from placeloom import schemas
 from placeloom.plans.validation.names import changes_on_arrival
 
 NAME_CHANGES = schemas.columns(
-    internal_id=schemas.LONG, country_code=schemas.TEXT, object_type=schemas.TEXT, osm_id=schemas.LONG,
-    flag_type=schemas.TEXT, old_value=schemas.TEXT, new_value=schemas.TEXT, updated_at=schemas.TIME,
-    source=schemas.TEXT, detected_at=schemas.TIME,
+    internal_id=schemas.LONG,
+    country_code=schemas.TEXT,
+    object_type=schemas.TEXT,
+    osm_id=schemas.LONG,
+    flag_type=schemas.TEXT,
+    old_value=schemas.TEXT,
+    new_value=schemas.TEXT,
+    updated_at=schemas.TIME,
+    source=schemas.TEXT,
+    detected_at=schemas.TIME,
 )
 
 

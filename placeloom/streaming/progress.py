@@ -8,7 +8,10 @@ from placeloom import schemas
 
 WINDOW = "10 minutes"
 PROGRESS = schemas.columns(
-    country_code=schemas.TEXT, object_type=schemas.TEXT, window_start=schemas.TIME, n_rows=schemas.LONG,
+    country_code=schemas.TEXT,
+    object_type=schemas.TEXT,
+    window_start=schemas.TIME,
+    n_rows=schemas.LONG,
     max_internal_id=schemas.LONG,
 )
 

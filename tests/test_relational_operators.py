@@ -34,6 +34,11 @@ def test_lookup_matches_no_nulls(spark):
     ) == [("hit",), ("miss",)]
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_first_per_key_discards_rows_before_the_shuffle(spark, capsys):
     assert "Partial" in final_plan(
         first_per_key(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], ["id DESC"]), capsys
@@ -56,8 +61,11 @@ def test_positions_run_on_across_partitions(spark, setting):
     numbered = with_position(rows, ["land", "kind"], ["-score", "id"], in_land=["land"], overall=[])
     order = "ORDER BY land, kind, score DESC, id"
     expected = rows.selectExpr(
-        "*", "count(*) OVER (PARTITION BY land, kind)", f"row_number() OVER (PARTITION BY land, kind {order})",
-        f"row_number() OVER (PARTITION BY land {order})", f"row_number() OVER ({order})",
+        "*",
+        "count(*) OVER (PARTITION BY land, kind)",
+        f"row_number() OVER (PARTITION BY land, kind {order})",
+        f"row_number() OVER (PARTITION BY land {order})",
+        f"row_number() OVER ({order})",
     )
     assert sorted(map(tuple, numbered.collect())) == sorted(map(tuple, expected.collect()))
 

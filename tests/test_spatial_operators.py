@@ -181,10 +181,10 @@ def test_hulls_across_batches_and_partitions(spark, setting):
     assert (hulls[None], hulls[9]) == ([(1, 1)], [(0, 0), (2, 2), (0, 0)])
 
 
-@pytest.fixture(params=[2000, 25], ids=["plain", "salted"])
+@pytest.fixture(params=[10**9, 2000], ids=["plain", "salted"])
 def globe(request, spark, monkeypatch):
     """Positions all over the globe, around the antimeridian and a pole, in a crowd and on one spot."""
-    monkeypatch.setattr(crowding, "ROWS_PER_SALT", request.param)
+    monkeypatch.setattr(crowding, "PAIRS_PER_SALT", request.param)
     rng = random.Random(7)
     spots = [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(80)]
     spots += [(rng.choice((-1, 1)) * rng.uniform(179.9, 180), rng.uniform(-0.1, 0.1)) for _ in range(40)]

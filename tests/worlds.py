@@ -54,8 +54,14 @@ def _road(osm_id, name, *way, kind="residential", code="DE", **tags):
 
 def _house(osm_id, number, x, y, street="Main", postcode=None, unit=None, size=10):
     return _shape(
-        osm_id, None, "yes", box(x, y, x + size, y + size), housenumber=number, addr_street=street,
-        addr_postcode=postcode, addr_unit=unit,
+        osm_id,
+        None,
+        "yes",
+        box(x, y, x + size, y + size),
+        housenumber=number,
+        addr_street=street,
+        addr_postcode=postcode,
+        addr_unit=unit,
     )
 
 
@@ -329,8 +335,13 @@ def _objects() -> dict[str, list[dict]]:
         row("CH", "postcode", -3, postcode=None),
         *(
             row(
-                "CH", "building", 5 + nth, lat=47 + nth // 2 * 0.0006, compact_id=nth,
-                street_id=(7, None, 404)[nth % 3], housenumber=number,
+                "CH",
+                "building",
+                5 + nth,
+                lat=47 + nth // 2 * 0.0006,
+                compact_id=nth,
+                street_id=(7, None, 404)[nth % 3],
+                housenumber=number,
             )
             for nth, number in enumerate(["12b/3", None, "", "٣Ж"] + ["1"] * 4)
         ),
