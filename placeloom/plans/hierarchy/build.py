@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeloom import schemas
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.relational import lookup, union_all
 from placeloom.plans.hierarchy import buildings, cities, ids, importance, natural, objects, postcodes, regions, streets
@@ -231,8 +230,12 @@ class AddressBuild(Steps):
             lambda: self.prepare("street_objects", "derived_postcodes"),
         ])
         houses = objects.from_plane(self.finished_buildings, "building", points="points", polygons="polygons")
-        unnumbered = union_all([self.surroundings, self.street_objects, houses])
-        numbered = unnumbered.drop("internal_id", "compact_id", "street_id").join(final, ids.IDENTITY)
-        finished = numbered.unionByName(self.derived_postcodes).selectExpr(*schemas.OBJECTS.names)
+        # One join per part, so that the small tables do not end up in as many files as the largest.
+        numbered = [
+            ids.attach(houses, final.where("object_type = 'building'")),
+            ids.attach(self.street_objects, final.where("object_type = 'street'")),
+            ids.attach(self.surroundings, final.where(f"NOT {ids.HAS_COMPACT_ID}")),
+        ]
+        finished = union_all([*numbered, self.derived_postcodes])
         stamped = finished.withColumn("updated_at", F.lit(run_time or datetime.now(UTC)))
         return AddressTables(stamped, ids.registry_of(drawn), ids.aliases_of(final))

@@ -58,6 +58,11 @@ def draw(objects: DataFrame, offset: int) -> tuple[DataFrame, DataFrame]:
     return drawn, final
 
 
+def attach(objects: DataFrame, final: DataFrame) -> DataFrame:
+    """Fill in the objects' ids from the final ones of `draw`."""
+    return objects.drop("internal_id", "compact_id", "street_id").join(final, IDENTITY).selectExpr(*objects.columns)
+
+
 def renumber_internally(objects: DataFrame, offset: int) -> DataFrame:
     """Add a `new_internal_id` from one counter that runs through all countries."""
     return _along_curve(objects, ["internal_id"], overall=[]).selectExpr(

@@ -6,27 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from placeloom import schemas
-from placeloom.plans.importing import assembly, mapping, rules
+from placeloom.operators.relational import conform
+from placeloom.plans.importing import assembly, mapping
 from placeloom.plans.importing.filtering import filter_elements, reject_tags
+from placeloom.plans.importing.rules import ImportRules, Layer
 from placeloom.sources.tables import Elements, Layers
 from placeloom.storage.scratch import materialize
 
 
-def _table(shapes: DataFrame, layers: Sequence[rules.Layer], schema: StructType) -> DataFrame:
+def _table(shapes: DataFrame, layers: Sequence[Layer], schema: StructType) -> DataFrame:
     return mapping.map_layers(shapes, layers, schema).selectExpr(*schema.names)
 
 
-def import_layers(elements: Elements) -> Layers:
+def import_layers(elements: Elements, rules: ImportRules = ImportRules()) -> Layers:
     """The five import tables of all countries in `elements`."""
-    kept = filter_elements(elements)
-    relations = reject_tags(kept.relations)
-    # A kept way keeps all its nodes, so lines need not wait for the node filter.
-    lines = materialize(assembly.assemble_lines(reject_tags(kept.ways), elements.nodes))
+    # A kept way keeps all its nodes, so only the few nodes that can become points need the filter.
+    possible_points = elements.nodes.where(mapping.in_any(rules.points))
+    kept = filter_elements(Elements(possible_points, elements.ways, elements.relations), rules.keep)
+    nodes, ways, relations = (reject_tags(rows, rules.rejected_tags) for rows in kept.by_kind().values())
+    lines = materialize(assembly.assemble_lines(ways, elements.nodes))
     polygons = materialize(assembly.assemble_polygons(lines, relations))
     return Layers(
-        areas=_table(polygons, rules.AREA_LAYERS, schemas.AREAS),
-        lines=_table(lines, rules.LINE_LAYERS, schemas.LINES),
-        points=_table(assembly.project_nodes(reject_tags(kept.nodes)), rules.POINT_LAYERS, schemas.POINTS),
-        buildings=_table(polygons, rules.BUILDING_LAYERS, schemas.BUILDINGS),
-        street_members=mapping.street_members(relations).selectExpr(*schemas.STREET_MEMBERS.names),
+        areas=_table(polygons, rules.areas, schemas.AREAS),
+        lines=_table(lines, rules.lines, schemas.LINES),
+        points=_table(assembly.project_nodes(nodes), rules.points, schemas.POINTS),
+        buildings=_table(polygons, rules.buildings, schemas.BUILDINGS),
+        street_members=conform(mapping.street_members(relations, rules.street_relation), schemas.STREET_MEMBERS),
     )

@@ -114,3 +114,16 @@ LINE_LAYERS = (
     Layer("man_made", Tagged("man_made", PIERS), unless=_SURFACE),
     Layer("waterway", Tagged("waterway", ("river", "canal"))),
 )
+
+
+@dataclass(frozen=True)
+class ImportRules:
+    """All the rules of one import."""
+
+    keep: tuple[Keep, ...] = ADDRESS_FILTER
+    rejected_tags: tuple[str, ...] = REJECTED_TAGS
+    areas: tuple[Layer, ...] = AREA_LAYERS
+    lines: tuple[Layer, ...] = LINE_LAYERS
+    points: tuple[Layer, ...] = POINT_LAYERS
+    buildings: tuple[Layer, ...] = BUILDING_LAYERS
+    street_relation: Tagged = STREET_RELATION

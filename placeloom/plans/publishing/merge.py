@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from placeloom import countries
-from placeloom.functions.sql import one_of
+from placeloom.functions.sql import literal, one_of
 from placeloom.operators.relational import first_per_key, lookup, summarize
 from placeloom.schemas import OBJECT_TYPES
 
@@ -25,6 +25,16 @@ class Rewrite:
     codes: list[str]
 
 
+def in_id_ranges_of(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The stored rows that could share an `internal_id` with the offered ones.
+
+    A country's ids are one range, so this lets Parquet skip nearly all of a large table.
+    """
+    ranges = summarize(offered, ["country_code"], low="min(internal_id)", high="max(internal_id)").collect()
+    within = (f"internal_id BETWEEN {literal(row.low)} AND {literal(row.high)}" for row in ranges)
+    return stored.where(" OR ".join(["internal_id IS NULL", *within]))
+
+
 def detach_features(features: DataFrame, parents: DataFrame) -> Rewrite:
     """Clear natural features' links to `parents`, the cities and states that are about to go."""
     marked = features

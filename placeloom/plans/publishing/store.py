@@ -103,7 +103,7 @@ class Store:
 
     def register(self, offered: DataFrame) -> None:
         """Add ids that the registry lacks. It never forgets or rewrites one, so repeating is safe."""
-        new = offered.join(self.registry(), "internal_id", "left_anti")
+        new = offered.join(merge.in_id_ranges_of(self.registry(), offered), "internal_id", "left_anti")
         new.write.parquet(self.path(REGISTRY_TABLE), "append", "country_code")
 
     def upsert_aliases(self, offered: DataFrame) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from placeloom import countries
 from placeloom.functions.sql import one_of
+from placeloom.plans.publishing.merge import in_id_ranges_of
 from placeloom.plans.publishing.store import Store
 from placeloom.storage.files import Files
 
@@ -14,6 +15,12 @@ STREAMED_TYPES = ("street", "building", "postcode")
 _ROW_IDENTITY = "struct(internal_id, country_code, object_type, state_osm_id, postcode) AS _identity"
 
 
+def _append_new(store: Store, objects: DataFrame) -> None:
+    offered = objects.where(one_of("object_type", STREAMED_TYPES))
+    stored = in_id_ranges_of(store.objects(STREAMED_TYPES), offered).selectExpr(_ROW_IDENTITY)
+    store.append_objects(offered.selectExpr("*", _ROW_IDENTITY).join(stored, "_identity", "left_anti"))
+
+
 def publish_arrivals(objects: DataFrame, store: Store, checkpoint_dir: str) -> DataStreamWriter:
     """Add arriving objects to the store. A country's first row, of any type, retires its old rows.
 
@@ -23,16 +30,12 @@ def publish_arrivals(objects: DataFrame, store: Store, checkpoint_dir: str) -> D
     files, retired_folder = Files(store.spark, checkpoint_dir), f"{checkpoint_dir}/retired"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        arrived, retired = countries.present_in(batch), set(files.names(retired_folder))
-        new, known = [code for code in arrived if code not in retired], [code for code in arrived if code in retired]
-        if new:
-            store.replace_objects(batch, STREAMED_TYPES, new)
-            for code in new:
-                files.write_text(f"{retired_folder}/{code}")
-        if known:
-            streamed = countries.only(batch, known).where(one_of("object_type", STREAMED_TYPES))
-            offered = streamed.selectExpr("*", _ROW_IDENTITY)
-            stored = countries.only(store.objects(STREAMED_TYPES), known).selectExpr(_ROW_IDENTITY)
-            store.append_objects(offered.join(stored, "_identity", "left_anti"))
+        retired = files.names(retired_folder)
+        first_seen = [code for code in countries.present_in(batch) if code not in retired]
+        store.replace_objects(batch, STREAMED_TYPES, first_seen)
+        for code in first_seen:
+            files.write_text(f"{retired_folder}/{code}")
+        if retired:
+            _append_new(store, countries.only(batch, retired))
 
     return objects.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
