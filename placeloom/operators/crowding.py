@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from placeloom.operators.relational import Names, first_per_key, listed, summarize
 from placeloom.storage.scratch import stage_table
 
-# A key is crowded if it gives more pairs than this, and many for each probe.
 PAIRS_PER_SALT = 200_000
 FEW_TARGETS = 32
 
@@ -17,34 +16,50 @@ _NARROWEST_REACH = 1e-3
 
 
 class Pairs(NamedTuple):
+    """Joined rows. They are `crowded` if a key with very many pairs also has many for each probe."""
+
     rows: DataFrame
     crowded: bool
 
 
 def salted_join(probes: DataFrame, targets: DataFrame, on: Names) -> Pairs:
-    """An inner join that spreads every crowded key over several tasks.
+    """An inner join that spreads every key with more than `PAIRS_PER_SALT` pairs over several tasks.
 
     Adaptive execution splits by bytes, and so overlooks a key that is light to read but heavy to
-    pair. Here the probes of such keys are dealt into shares, and each share gets all the targets.
+    pair. Here both sides of such a key are dealt into shares of about equal size, and every two
+    shares meet under a salt of their own.
     """
     on, n_tasks = list(on), 2 * int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sides = probes.selectExpr(*on, "true AS probing").unionByName(targets.selectExpr(*on, "false AS probing"))
-    loads = summarize(sides, on, n_probes="double(count_if(probing))", n_targets="count_if(NOT probing)")
-    crowded = loads.where(f"n_targets > {FEW_TARGETS} AND n_probes * n_targets > {PAIRS_PER_SALT}").selectExpr(
-        *on, f"least(ceil(n_probes * n_targets / {PAIRS_PER_SALT}), {n_tasks}) AS _shares"
-    )
-    if crowded.count() == 0:
+    heavy = _heavy_keys(probes, targets, on, n_tasks)
+    most_targets = heavy.selectExpr("max(IF(n_probes > 0, n_targets, 0))").first()[0]
+    if most_targets is None:
         return Pairs(probes.join(targets, on), crowded=False)
-    crowded = stage_table(crowded, "crowded-cells")
+    heavy = stage_table(heavy, "heavy-cells")
+    salts = ["_probe_share", "_target_share"]
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        marked = rows.join(heavy, on, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({listed(rows.columns)}), coalesce({own}_shares, 1)) AS _{own}_share",
+            f"explode(sequence(0, coalesce({other}_shares, 1) - 1)) AS _{other}_share",
+        )
         # A fixed number of partitions keeps the shares from being merged again for their few bytes.
-        marked = side.join(crowded, on, "left").selectExpr(*side.columns, f"{salt} AS _salt")
-        return marked.repartition(n_tasks, *on, "_salt")
+        return marked.repartition(n_tasks, *on, *salts)
+
+    joined = salted(probes, "probe", "target").join(salted(targets, "target", "probe").hint("merge"), [*on, *salts])
+    return Pairs(joined.drop(*salts), crowded=most_targets > FEW_TARGETS)
 
-    dealt = salted(probes, f"pmod(xxhash64({listed(probes.columns)}), coalesce(_shares, 1))")
-    repeated = salted(targets, "explode(sequence(0, coalesce(_shares, 1) - 1))")
-    return Pairs(dealt.join(repeated.hint("merge"), [*on, "_salt"]).drop("_salt"), crowded=True)
+
+def _heavy_keys(probes: DataFrame, targets: DataFrame, on: Names, n_tasks: int) -> DataFrame:
+    """The keys with too many pairs or rows, and into how many shares to deal each of their sides."""
+    sides = probes.selectExpr(*on, "true AS probing").unionByName(targets.selectExpr(*on, "false AS probing"))
+    loads = summarize(sides, on, n_probes="count_if(probing)", n_targets="count_if(NOT probing)")
+    return (
+        loads.selectExpr("*", f"least(ceil((n_probes + 1D) * (n_targets + 1) / {PAIRS_PER_SALT}), {n_tasks}) AS salts")
+        .where("salts > 1")
+        .selectExpr("*", "least(ceil(sqrt(salts * (n_probes + 1D) / (n_targets + 1))), salts) AS probe_shares")
+        .selectExpr("*", "ceil(salts / probe_shares) AS target_shares")
+    )
 
 
 def nearest_match(

@@ -19,7 +19,7 @@ from placeloom.functions.sql import literal
 from placeloom.operators.crowding import Pairs, nearest_match, salted_join
 from placeloom.operators.relational import Names, first_per_key, listed, lookup, summarize, top_per_key
 from placeloom.schemas import DOUBLE, columns
-from placeloom.storage.scratch import materialize
+from placeloom.storage.scratch import materialize, stage_table
 
 MEAN_EARTH_RADIUS = 6371008.8
 METRES_PER_DEGREE = MEAN_EARTH_RADIUS * pi / 180
@@ -127,8 +127,8 @@ def k_nearest(rows: DataFrame, on: Names, row_id: str, k: int) -> DataFrame:
     eligible = top_per_key(points.withColumnRenamed(row_id, "peer_id"), spot, ["peer_id"], k + 1, "_nth")
     bounded = materialize(_with_search_radius(eligible, k))
     queries = bounded.where("_nth = 1").select(*spot, "_radius", "_step")
-    steps = ", ".join(literal(row[0]) for row in queries.select("_step").distinct().collect())
-    targets = bounded.selectExpr(*spot, "peer_id", f"explode(CAST(array({steps}) AS ARRAY<DOUBLE>)) AS _step")
+    grids = stage_table(summarize(queries, ["_group"], steps="collect_set(_step)"), "grids")
+    targets = bounded.join(grids, "_group").selectExpr(*spot, "peer_id", "explode(steps) AS _step")
     found = _search(queries, targets, ["_step", "_group"], "_radius", "_step")
     pairs = found.rows.select(*spot, "distance_m", "peer_id")
     nearest = top_per_key(pairs, spot, ["distance_m", "peer_id"], k + 1, "_nth")
@@ -162,9 +162,8 @@ def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
             yield batch.append_column("_radius", pa.array(MEAN_EARTH_RADIUS * angle * 1.000001 + 1e-3))
 
     curve = ["_group", F.expr(geohash_number(precision=12))]
-    bounded = points.repartitionByRange(*curve).sortWithinPartitions(*curve).mapInArrow(
-        add_radius, columns(points.schema, _radius=DOUBLE)
-    )
+    ordered = points.repartitionByRange(*curve).sortWithinPartitions(*curve)
+    bounded = ordered.mapInArrow(add_radius, columns(points.schema, _radius=DOUBLE))
     return bounded.selectExpr(
         "*", f"pow({_GRID_RATIO}, ceil(log({_GRID_RATIO}, _radius / {literal(2 * METRES_PER_DEGREE)}))) AS _step"
     )

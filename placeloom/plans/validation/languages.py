@@ -77,7 +77,9 @@ def compare_translations(objects: DataFrame) -> DataFrame:
         "names[0].lang AS target_lang", "names[0].text AS target",
     ))
     rendered = transliteration.render(pairs, transliteration.learn_rules(pairs))
-    compared = materialize(rendered.selectExpr("*", f"{divergence('rendering', 'target')} AS divergence"))
+    # Many names are not respelled at all, so the name as it stands may fit instead.
+    closest = f"least({divergence('rendering', 'target')}, {divergence('source', 'target')})"
+    compared = materialize(rendered.selectExpr("*", f"{closest} AS divergence"))
     spread = summarize(
         compared, transliteration.LANGUAGES, n="count(*)", quartiles="percentile(divergence, array(0.25D, 0.75D))"
     )

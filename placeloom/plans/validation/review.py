@@ -76,14 +76,18 @@ def tune(objects: DataFrame, verdicts: DataFrame, encoder: NameEncoder) -> tuple
     refined = encoder.refined(
         peers.join(votes.where("vote != 0"), "internal_id").selectExpr("name", "peer_name", "vote > 0 AS apart")
     )
-    scored = anomalies.unlikeness(peers, refined).join(_with_region(objects), "internal_id").join(
-        votes, "internal_id", "left"
+    scored = (
+        anomalies.unlikeness(peers, refined)
+        .join(_with_region(objects), "internal_id")
+        .join(votes, "internal_id", "left")
+        .selectExpr("*", "struct(country_code, state_osm_id) AS region")
     )
     histogram = materialize(summarize(
-        scored.selectExpr(
-            "*", "struct(country_code, state_osm_id) AS region", f"floor(anomaly_score * {_SCORE_STEPS}) AS step"
-        ),
-        ["country_code", "region", "step"], n="count(*)", hits="count_if(vote > 0)", misses="count_if(vote < 0)",
+        scored.selectExpr("*", f"floor(anomaly_score * {_SCORE_STEPS}) AS step"),
+        ["country_code", "region", "step"],
+        n="count(*)",
+        hits="count_if(vote > 0)",
+        misses="count_if(vote < 0)",
     ))
     fitted = (
         histogram.join(_best_thresholds(histogram, ["region"], "regional"), "region", "left")

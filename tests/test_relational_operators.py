@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from placeloom.operators import crowding
 from placeloom.operators.graph import connected_components, reachable
 from placeloom.operators.numbering import flag_top_percent, with_position
 from placeloom.operators.relational import cheapest_per_key, first_per_key, lookup, summarize
@@ -39,6 +40,20 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
+@pytest.mark.parametrize(("n_probes", "n_targets"), [(300, 300), (1, 90_000), (90_000, 1)])
+def test_salting_spreads_a_heavy_key_whichever_side_is_large(spark, monkeypatch, n_probes, n_targets):
+    monkeypatch.setattr(crowding, "PAIRS_PER_SALT", 1000)
+    probes, targets = (
+        spark.range(n + 2).selectExpr(f"id AS {name}", "least(id, 2) AS key")
+        for name, n in (("probe", n_probes), ("target", n_targets))
+    )
+    pairs, crowded = crowding.salted_join(probes, targets, ["key"])
+    found = pairs.selectExpr("probe", "target", "spark_partition_id() AS task").toPandas()
+    assert len(found) == len(found.drop_duplicates(["probe", "target"])) == n_probes * n_targets + 2
+    assert found["task"].value_counts().max() < len(found) / 3
+    assert crowded == (n_targets > 1)
+
+
 def test_first_per_key_discards_rows_before_the_shuffle(spark, capsys):
     assert "Partial" in final_plan(
         first_per_key(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], ["id DESC"]), capsys
