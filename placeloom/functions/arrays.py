@@ -99,3 +99,17 @@ def sum_by(group: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     if np.iscomplexobj(values):
         return sum_by(group, values.real, n_groups) + 1j * sum_by(group, values.imag, n_groups)
     return np.bincount(group, values, n_groups).astype(float)
+
+
+def least_by(group: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    """The least value in each numbered group; infinity for an empty one."""
+    least = np.full(n_groups, np.inf)
+    np.minimum.at(least, group, values)
+    return least
+
+
+def first_by(group: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    """The first value in each numbered group, for groups that come in order; zero for an empty one."""
+    firsts, is_first = np.zeros(n_groups, dtype=values.dtype), run_starts(group)
+    firsts[group[is_first]] = values[is_first]
+    return firsts

@@ -1,12 +1,13 @@
 """Bounds, lengths, areas and centroids in the plane.
 
-A *mass* is struct<weight, x, y>: how much there is of a geometry, and where its centre is.
+A *mass* is struct<weight, x, y>: how much there is of a geometry, and where its centre is. Sums
+are taken about a geometry's first vertex, which keeps small shapes far from the origin precise.
 """
 
 import numpy as np
 import pyarrow as pa
 
-from placeloom.functions.arrays import positions, run_starts, structs, sum_by, unnest, vectorized
+from placeloom.functions.arrays import first_by, positions, run_starts, structs, sum_by, unnest, vectorized
 from placeloom.functions.segments import Segments, cross, norm
 from placeloom.functions.sql import record
 from placeloom.schemas import DOUBLE, columns
@@ -38,25 +39,18 @@ def box_within(inner: str, outer: str) -> str:
     )
 
 
-def _anchors(group: np.ndarray, points: np.ndarray, n_groups: int) -> np.ndarray:
-    """Each group's first point. Sums taken about it stay precise for small shapes far from the origin."""
-    anchors, first = np.zeros(n_groups, dtype=complex), run_starts(group)
-    anchors[group[first]] = points[first]
-    return anchors
-
-
 def _centres(anchors: np.ndarray, moments: np.ndarray, weights: np.ndarray) -> np.ndarray:
     divisors = np.where(weights == 0, np.nan, weights)
     return anchors + (moments.real / divisors + 1j * (moments.imag / divisors))
 
 
 def point_centres(points: np.ndarray, row: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    anchors, counts = _anchors(row, points, n_rows), sum_by(row, np.ones(len(row)), n_rows)
+    anchors, counts = first_by(row, points, n_rows), sum_by(row, np.ones(len(row)), n_rows)
     return counts, _centres(anchors, sum_by(row, points - anchors[row], n_rows), counts)
 
 
 def line_centres(legs: Segments) -> tuple[np.ndarray, np.ndarray]:
-    anchors, spans = _anchors(legs.row, legs.start, legs.n_rows), norm(legs.end - legs.start)
+    anchors, spans = first_by(legs.row, legs.start, legs.n_rows), norm(legs.end - legs.start)
     lengths = sum_by(legs.row, spans, legs.n_rows)
     moments = sum_by(legs.row, spans * (legs.start - anchors[legs.row] + (legs.end - anchors[legs.row])), legs.n_rows)
     return lengths, _centres(anchors, moments, 2 * lengths)
@@ -85,11 +79,11 @@ def area_mass(shapes: pa.Array) -> pa.Array:
     polygons, row_of_polygon = unnest(shapes)
     rings, polygon = unnest(polygons)
     walls, row = Segments.of(rings), row_of_polygon[polygon]
-    hubs = _anchors(walls.row, walls.start, len(rings))
+    hubs = first_by(walls.row, walls.start, len(rings))
     start, end = walls.start - hubs[walls.row], walls.end - hubs[walls.row]
     wedges = cross(start, end)
     doubled, moments = sum_by(walls.row, wedges, len(rings)), sum_by(walls.row, wedges * (start + end), len(rings))
-    sense, anchors = np.sign(doubled) * np.where(run_starts(polygon), 1, -1), _anchors(row, hubs, len(shapes))
+    sense, anchors = np.sign(doubled) * np.where(run_starts(polygon), 1, -1), first_by(row, hubs, len(shapes))
     areas = sum_by(row, sense * doubled, len(shapes)) / 2
     moments = sum_by(row, sense * (moments + 3 * doubled * (hubs - anchors[row])), len(shapes))
     return _as_mass(areas, _centres(anchors, moments, 6 * areas))

@@ -126,12 +126,15 @@ def tile_covers(outer_tile: pa.Array, inner_tile: pa.Array) -> pa.Array:
     outer, inner = _Tiles(outer_tile), _Tiles(inner_tile)
     covered = np.ones(len(outer_tile), dtype=bool)
     has_border = _occurs(outer.edges.row, len(outer_tile))
-    for legs, cutter in ((inner.edges, outer), (outer.edges, inner)):
-        legs = legs.take(has_border[legs.row] & (legs.start != legs.end))
-        points, leg = cutter.probes(legs)
+    astray_on = {outer: OUTSIDE, inner: INSIDE}
+    for own, other in ((inner, outer), (outer, inner)):
+        legs = own.edges.take(has_border[own.edges.row] & (own.edges.start != own.edges.end))
+        points, leg = other.probes(legs)
         step = (legs.end - legs.start)[leg]
         aside = 1j * step * (_SIDESTEP / norm(step))
         points, row = np.concatenate([points + aside, points - aside]), np.tile(legs.row[leg], 2)
-        astray = outer.sides(points, row) == OUTSIDE
-        covered[row[astray][inner.sides(points[astray], row[astray]) == INSIDE]] = False
+        for area in (other, own):
+            suspect = area.sides(points, row) == astray_on[area]
+            points, row = points[suspect], row[suspect]
+        covered[row] = False
     return pa.array(covered)

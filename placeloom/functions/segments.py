@@ -11,7 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql.types import BinaryType
 
-from placeloom.functions.arrays import expand, nest, offsets, positions, run_starts, structs, unnest, vectorized
+from placeloom.functions.arrays import (
+    expand,
+    first_by,
+    least_by,
+    nest,
+    offsets,
+    positions,
+    run_starts,
+    structs,
+    unnest,
+    vectorized,
+)
 from placeloom.schemas import DOUBLE
 
 PACKED = BinaryType()
@@ -122,10 +133,21 @@ def as_lines(segments: Segments) -> pa.Array:
     return nest(lines, np.bincount(segments.row, minlength=segments.n_rows))
 
 
+def _contenders(legs: Segments, walls: Segments) -> Segments:
+    """The legs that can be nearest to their row's walls, or lie within them, judged by bounding circles."""
+    hub = first_by(walls.row, walls.start, walls.n_rows)
+    spokes = np.maximum(norm(walls.start - hub[walls.row]), norm(walls.end - hub[walls.row]))
+    radius = -least_by(walls.row, -spokes, len(hub))
+    away = norm(legs.start - hub[legs.row])
+    limit = (least_by(legs.row, away, len(hub)) + np.maximum(radius, 0)) * (1 + 1e-9)
+    return legs.take(away - norm(legs.end - legs.start) <= limit[legs.row])
+
+
 @vectorized(DOUBLE)
 def distance(first: pa.Array, second: pa.Array, first_is_area: bool = False) -> pa.Array:
     """The least distance between two geometries; 0 if they touch or the second lies in the first."""
-    walls, legs = Segments.of(first), Segments.of(second)
+    walls = Segments.of(first)
+    legs = _contenders(Segments.of(second), walls)
     least, crossings = np.full(len(first), np.inf), np.zeros(len(legs.row), dtype=np.int64)
     for leg, start, end in walls.against(legs.row):
         np.minimum.at(least, legs.row[leg], gaps(start, end, legs.start[leg], legs.end[leg]))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql.types import ArrayType
 
-from placeloom.functions.arrays import expand, nest, positions, run_starts, structs, unnest, vectorized
+from placeloom.functions.arrays import expand, least_by, nest, positions, run_starts, structs, unnest, vectorized
 from placeloom.functions.planar import line_centres, point_centres
 from placeloom.functions.segments import Segments, norm
 from placeloom.schemas import DOUBLE, POINT, columns
@@ -22,19 +22,13 @@ DEGREE_TOLERANCE = 1e-11
 CANDIDATES = ArrayType(columns(cost=DOUBLE, x=DOUBLE, y=DOUBLE))
 
 
-def _least_by(group: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    least = np.full(n_groups, np.inf)
-    np.minimum.at(least, group, values)
-    return least
-
-
 class _Offers(NamedTuple):
     row: np.ndarray
     cost: np.ndarray
     point: np.ndarray
 
     def tying(self, n_rows: int, tolerance: float) -> "_Offers":
-        near_best = self.cost - _least_by(self.row, self.cost, n_rows)[self.row] <= tolerance
+        near_best = self.cost - least_by(self.row, self.cost, n_rows)[self.row] <= tolerance
         return _Offers(*(column[near_best] for column in self))
 
     def front_runners(self, n_rows: int, tolerance: float) -> pa.Array:
@@ -70,8 +64,8 @@ def _polygon_offers(shapes: pa.Array) -> _Offers:
     polygons, row = unnest(shapes)
     walls, n = Segments.of(polygons), len(polygons)
     y = walls.start.imag
-    above = y > ((_least_by(walls.row, y, n) - _least_by(walls.row, -y, n)) / 2)[walls.row]
-    scan = (_least_by(walls.row[above], y[above], n) - _least_by(walls.row[~above], -y[~above], n)) / 2
+    above = y > ((least_by(walls.row, y, n) - least_by(walls.row, -y, n)) / 2)[walls.row]
+    scan = (least_by(walls.row[above], y[above], n) - least_by(walls.row[~above], -y[~above], n)) / 2
     inside = _stretches(walls, scan[walls.row])
     return _Offers(row[inside.row], (inside.start - inside.end).real, (inside.start + inside.end) * 0.5)
 

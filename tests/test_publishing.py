@@ -14,6 +14,7 @@ from placeloom.storage.lease import LeaseError
 from tests.brute.objects import Objects
 from tests.brute.rows import grouped
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.worlds import as_frame
 
 
 class Stop(Exception):
@@ -62,6 +63,20 @@ def test_restore_survives_a_stop_after_every_step(spark, traps_dir, tmp_path):
     assert untouched and files_in(store.path("building"), "country_code=GB/*") == untouched
 
 
+def test_half_restored_country_is_completed_from_its_newer_dump(spark, traps_dir, tmp_path):
+    store, root, _ = queries.prepare_restore(spark, traps_dir, str(tmp_path))
+
+    def stop(code, step):
+        raise Stop
+
+    with pytest.raises(Stop):
+        restore.restore(spark, root, store.root, "CH", stop)
+    newer = read_table(spark, traps_dir, "dump_objects").where("country_code = 'CH' AND osm_id IN (-1, 5)")
+    dumps.export(AddressTables.of(newer), root, "CH")
+    restore.restore(spark, root, store.root, [])
+    assert_same_rows(store.objects().where("country_code = 'CH'").select(*newer.columns), rows_of(newer))
+
+
 def test_missing_or_unsealed_dump_and_busy_store_are_refused_untouched(spark, traps_dir, tmp_path):
     store, root, _ = queries.prepare_restore(spark, traps_dir, str(tmp_path))
     before = files_in(store.root)
@@ -115,6 +130,24 @@ def test_countries_are_numbered_on_from_the_store(spark, traps_dir, caplog):
     assert "skipping ZZ" in caplog.text
 
 
+def test_failure_leaves_finished_countries_published_and_a_restart_numbers_on(spark, tmp_path, monkeypatch):
+    broken, store_dir = {"BE"}, str(tmp_path / "store")
+
+    def extract_one_street(spark, source_dir, dumps_dir, code, offset, *options):
+        if code in broken:
+            raise Stop
+        street = {"internal_id": offset + 10, "country_code": code, "object_type": "street", "osm_id": 1}
+        return dumps.export(AddressTables.of(as_frame(spark, [street], schemas.OBJECT_CORE)), dumps_dir, code)
+
+    monkeypatch.setattr(extraction, "extract", extract_one_street)
+    with pytest.raises(Stop):
+        extraction.extract_and_publish(spark, "unused", str(tmp_path / "dumps"), store_dir, ["at", "be", "de"])
+    broken.clear()
+    assert extraction.extract_and_publish(spark, "unused", str(tmp_path / "dumps"), store_dir, "be") == {"BE": 10}
+    stored = Store(spark, store_dir).objects().select("country_code", "internal_id")
+    assert sorted(stored.collect()) == [("AT", 10), ("BE", 20)]
+
+
 def test_country_without_elements_does_not_get_an_empty_dump(spark, traps_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="FR"):
         extraction.extract_and_publish(

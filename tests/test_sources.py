@@ -1,9 +1,11 @@
 """The file readers, on files that are put together here byte by byte. Their damage is made up."""
 
 import gzip
+import lzma
 import zipfile
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from placeloom.sources import gazetteer
@@ -34,8 +36,8 @@ def message(*fields):
     return encoded
 
 
-def block(kind, payload, compress=True):
-    blob = message((2, len(payload)), (3, zlib.compress(payload))) if compress else message((1, payload))
+def block(kind, payload, field=3, compress=zlib.compress):
+    blob = message((2, len(payload)), (field, compress(payload)))
     header = message((1, kind), (3, len(blob)))
     return len(header).to_bytes(4, "big") + header + blob
 
@@ -65,7 +67,8 @@ PBF = (
     + block(
         b"OSMData",
         message(STRINGS, (2, message((1, PLAIN_NODE))), (17, 1000), (19, 10**9), (20, -(10**9))),
-        compress=False,
+        field=1,
+        compress=bytes,
     )
     + block(b"OSMData", message(STRINGS, (2, message((2, DENSE))), (2, WAYS), (2, message((4, RELATION)))))
 )
@@ -118,6 +121,15 @@ def test_binary_extract(spark, tmp_path):
     ) == ELEMENTS
 
 
+@pytest.mark.parametrize(("field", "codec"), [(4, "lzma"), (6, "lz4_raw"), (7, "zstd")])
+def test_other_block_compressions(spark, tmp_path, field, codec):
+    def compress(payload):
+        return lzma.compress(payload) if codec == "lzma" else pa.compress(payload, codec, asbytes=True)
+
+    content = PBF_HEADER + block(b"OSMData", message(STRINGS, (2, WAYS)), field, compress)
+    assert sorted(listing(read_pbf(spark, put(tmp_path, "AT/map.osm.pbf", content))).collect()) == ELEMENTS[-3:]
+
+
 @pytest.mark.parametrize("bytes_per_task", [1 << 20, 61])
 def test_xml_extract_whole_and_in_ranges(spark, tmp_path, bytes_per_task):
     assert sorted(
@@ -191,3 +203,11 @@ def test_gazetteer_keeps_text_as_it_is(spark, tmp_path):
     assert (tmp_path / "places" / "country_code=NO").is_dir()
     with pytest.raises(Exception, match="wrong number of fields"):
         gazetteer.load_gazetteer(spark, str(tmp_path), str(tmp_path / "places"), gazetteer.GEONAMES_LAYOUT)
+
+
+def test_gazetteer_in_the_public_layout(spark, tmp_path):
+    fields = "7|Ortsburg|Ortsburg|Oburg,Ort|47.5|9.25|P|PPL|AT||08|801|80101||1200||412|Europe/Vienna|2024-01-01"
+    with zipfile.ZipFile(tmp_path / "AT.zip", "w") as archive:
+        archive.writestr("AT.txt", fields.replace("|", "\t") + "\n")
+    places = gazetteer.read_gazetteer(spark, str(tmp_path), gazetteer.GEONAMES_LAYOUT)
+    assert places.collect() == [(7, "Ortsburg", 47.5, 9.25, "P", "PPL", "AT", 1200)]
