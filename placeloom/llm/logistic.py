@@ -36,10 +36,24 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> n
         predicted = sigmoid(features @ weights)
         gradient = (predicted - targets) @ features + penalty * weights
         scaled = features * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), gradient)
+        step = _conjugate_gradients(scaled.T @ scaled + penalty * np.eye(len(weights)), gradient)
         if gradient @ step <= _TOLERANCE * len(targets):
             break
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
     return weights
+
+
+def _conjugate_gradients(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve for a Newton step. `numpy.linalg.solve` can deadlock in a process that has forked, as PySpark's has."""
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient
+    for _ in range(len(gradient)):
+        remaining = residual @ residual
+        if remaining <= _TOLERANCE**2 * (gradient @ gradient):
+            break
+        pushed = hessian @ direction
+        length = remaining / (direction @ pushed)
+        step, residual = step + length * direction, residual - length * pushed
+        direction = residual + (residual @ residual) / remaining * direction
+    return step
