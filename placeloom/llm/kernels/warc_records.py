@@ -52,7 +52,7 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         fields, name = {}, ""
         while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
             if line[0] in " \t":
-                fields[name] += " " + line.strip()
+                fields[name] = f"{fields[name]} {line.strip()}".lstrip()
             else:
                 name, _, value = line.partition(":")
                 name = name.lower()
