@@ -29,6 +29,8 @@ WORD_BUCKETS = 256
 
 # How many documents of its own a group needs to count as much as its parent: at least, and at most.
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 1e6
+# No site is taken to be more uniform than this, so clear evidence from a text always prevails.
+MIN_EXCEPTIONS = 0.01
 
 _N_FEATURES = 256 + WORD_BUCKETS + 5
 _PENALTY = 0.1
@@ -129,8 +131,8 @@ def score_quality(
 
     `evidence` is a log-likelihood ratio, such as `TextClassifier.evidence`; null counts as none.
     With `good_share` it gives the probability by the text alone. A document's prior leaves that
-    document out, so no evidence counts twice. Without a host the prior is that of the corpus, and
-    a null path is the root. Every row is scored and counted, whatever its id and however often it
+    document out, so no evidence counts twice. Without a host, all three are the quality of the
+    corpus, and a null path is the root. Every row is scored and counted, whatever its id and however often it
     occurs. A probability right at `min_probability` is kept. Other columns are ignored, and no
     rows give no rows. Sites are aggregated within tasks first, so a hot one costs nothing extra.
     """
@@ -141,7 +143,7 @@ def score_quality(
         scored, ["host", "path"], n="count(*)", good="sum(text_probability)", squares="sum(pow(text_probability, 2))"
     )
     paths = stage_table(paths, "paths")
-    corpus = literal(paths.selectExpr("(coalesce(sum(good), 0) + 1) / (coalesce(sum(n), 0) + 2)").first()[0])
+    corpus, sharpness = map(literal, _corpus_moments(paths))
     paths = paths.where("host IS NOT NULL")
     hosts = stage_table(summarize(paths, ["host"], n="sum(n)", good="sum(good)", squares="sum(squares)"), "hosts")
     host_strength, path_strength = _prior_strength(hosts, []), _prior_strength(paths, ["host"])
@@ -149,23 +151,39 @@ def score_quality(
     def shrunk(good: str, n: str, towards: str, strength: float) -> str:
         return f"(greatest({good}, 0) + {literal(strength)} * {towards}) / ({n} + {literal(strength)})"
 
+    def as_share(mean: str) -> str:
+        share = f"{corpus} + ({mean} - {corpus}) / {sharpness}"
+        return f"least(greatest(coalesce({share}, {corpus}), {literal(MIN_EXCEPTIONS)}), {literal(1 - MIN_EXCEPTIONS)})"
+
     sites = join_measured(paths, hosts.selectExpr("host", "n AS host_n", "good AS host_good"), ["host"]).selectExpr(
         "host", "path", "n", "good",
-        f"{shrunk('host_good', 'host_n', corpus, host_strength)} AS host_quality",
+        f"{shrunk('host_good', 'host_n', corpus, host_strength)} AS host_mean",
         f"{shrunk('host_good - good', 'host_n - n', corpus, host_strength)} AS elsewhere",
     )
     located = join_measured(scored, stage_table(sites, "sites"), ["host", "path"]).selectExpr(
         "*",
-        f"{shrunk('good', 'n', 'elsewhere', path_strength)} AS path_quality",
-        f"coalesce({shrunk('good - text_probability', 'n - 1', 'elsewhere', path_strength)}, {corpus}) AS prior",
+        f"{as_share('host_mean')} AS host_quality",
+        f"{as_share(shrunk('good', 'n', 'elsewhere', path_strength))} AS path_quality",
+        f"{as_share(shrunk('good - text_probability', 'n - 1', 'elsewhere', path_strength))} AS prior",
     )
-    posterior = sigmoid_column(F.expr("evidence + ln(prior) - ln(greatest(1 - prior, 1e-16))"))
+    posterior = sigmoid_column(F.expr("evidence + ln(prior / (1 - prior))"))
     return located.select(
         F.col("id").alias(id_column), "host", "path", "text_probability", "host_quality", "path_quality", "prior",
         posterior.alias("quality_probability"), (posterior >= min_probability).alias("kept"),
     )
 
 
+def _corpus_moments(paths: DataFrame) -> tuple[float, float]:
+    """The share of good documents, and the classifier's sharpness: 1 if it is always sure, less if it hedges.
+
+    Hedged probabilities make sites seem more alike than they are, by just that factor.
+    """
+    n, good, squares = (total or 0 for total in paths.selectExpr("sum(n)", "sum(good)", "sum(squares)").first())
+    # One sure example of each class keeps both figures away from 0.
+    share = (good + 1) / (n + 2)
+    return share, ((squares + 1) / (n + 2) - share**2) / (share * (1 - share))
+
+
 def _prior_strength(groups: DataFrame, parent: Names) -> float:
     """The variance within groups over that between the groups of a parent, by the method of moments.
 
