@@ -38,13 +38,21 @@ class LabelModel:
     accuracies: dict[str, Accuracy]
 
     @classmethod
-    def fit(cls, items: DataFrame, voters: Sequence[str], assumed: Accuracy, assumed_share: float) -> "LabelModel":
+    def fit(
+        cls,
+        items: DataFrame,
+        voters: Sequence[str],
+        assumed: Accuracy,
+        assumed_share: float,
+        on_no_range: tuple[float, float] = (0, 1),
+    ) -> "LabelModel":
         """Expectation-maximisation over the `votes` arrays of all items.
 
         Spark counts the distinct vote patterns. There are at most 3 ** `MAX_VOTERS` however many
         items there are, and they are all that the rounds need. A lone vote agrees with nothing and
         is left out. The assumed values are the starting point and weigh as much as `PRIOR_VOTES`
-        votes, so they stand where there is little data. No voter is taken to be worse than chance.
+        votes, so they stand where there is little data. No voter is taken to be worse than chance,
+        and apart from that, accuracies on items whose truth is no stay within `on_no_range`.
         """
         if len(voters) > MAX_VOTERS:
             raise ValueError(f"at most {MAX_VOTERS} voters are supported")
@@ -66,7 +74,7 @@ class LabelModel:
             )
             yes_share = (counts @ posterior + PRIOR_VOTES * assumed_share) / (counts.sum() + PRIOR_VOTES)
             on_yes = share(counts * posterior, yes, assumed.on_yes)
-            on_no = np.maximum(share(counts * (1 - posterior), no, assumed.on_no), 1 - on_yes)
+            on_no = np.maximum(share(counts * (1 - posterior), no, assumed.on_no).clip(*on_no_range), 1 - on_yes)
             if np.allclose(posterior, before, rtol=0, atol=_TOLERANCE):
                 break
         return cls(float(yes_share), dict(zip(voters, map(Accuracy, on_yes.tolist(), on_no.tolist()))))

@@ -48,12 +48,16 @@ RULES = {
     ),
     "function_words": Rule("n_function_words >= 2", "n_function_words < 2 AND n_words >= 50"),
     "vocabulary": Rule("n_distinct_words > 3 * sqrt(n_words)", "n_distinct_words < 1.5 * sqrt(n_words) - 1"),
+    "stuttering": Rule("n_stutters <= 0.05 * n_words", "n_stutters > 0.2 * n_words + 2"),
     "repeated_lines": Rule("n_dup_lines <= 0.1 * n_lines AND n_lines >= 3", "n_dup_lines > 0.3 * n_lines + 1"),
     "repeated_passages": Rule("n_repeat_words <= 0.1 * n_words", "n_repeat_words > 0.2 * n_words"),
 }
 
 # Good documents pass nearly every rule, while a bad one is usually bad in only some ways.
 ASSUMED_ACCURACY, ASSUMED_GOOD_SHARE = Accuracy(on_yes=0.98, on_no=0.3), 0.8
+# The share of bad documents that one rule is taken to catch. Without these bounds the commonest kind
+# of junk would define what is bad, and passing its rules would excuse every rarer kind.
+CATCH_RANGE = (0.2, 0.5)
 
 
 def measure(texts: DataFrame) -> DataFrame:
@@ -69,6 +73,7 @@ def measure(texts: DataFrame) -> DataFrame:
         "n_repeat_words": F.col("n_repeat_words"),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
+        "n_stutters": F.expr("size(filter(words, (word, i) -> word = get(words, i - 1)))"),
         "n_function_words": F.expr(f"size(array_intersect(words, array({', '.join(map(literal, FUNCTION_WORDS))})))"),
         "n_letterless_words": F.size(F.filter("words", lambda word: ~word.rlike(r"\p{L}"))),
         "n_punctuation": count_matches(text, rf"[^\p{{L}}{SPACE}\p{{M}}\p{{N}}]"),
@@ -131,7 +136,7 @@ class RuleVerdicts:
             for good, bad in rules.values()
         )
         voted = stage_table(measure(texts), "text-measures").selectExpr("*", f"array({', '.join(votes)}) AS votes")
-        model = LabelModel.fit(voted, list(rules), ASSUMED_ACCURACY, ASSUMED_GOOD_SHARE)
+        model = LabelModel.fit(voted, list(rules), ASSUMED_ACCURACY, ASSUMED_GOOD_SHARE, CATCH_RANGE)
         judged = voted.withColumn("quality_probability", model.probability(F.col("votes"))).selectExpr(
             "* EXCEPT (votes)",
             f"array_join(filter(array({', '.join(map(literal, rules))}), (rule, i) -> votes[i] = {NO}), ',') AS against",
