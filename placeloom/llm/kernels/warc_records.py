@@ -7,7 +7,6 @@ from typing import BinaryIO
 Fields = dict[str, object]
 
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
-_LINE_END = re.compile(rb"\r?\n")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"(?im)^transfer-encoding:(?:.*,)?[ \t]*chunked[ \t]*\r?$")
 
@@ -26,13 +25,15 @@ def http_payload(message: bytes) -> bytes | None:
         return None
     if not _IS_CHUNKED.search(message, 0, head_end.end()):
         return message[head_end.end() :]
-    chunks, line_end = [], head_end
-    while line_end and (head := _CHUNK_HEAD.match(message, line_end.end())):
-        size = int(head[1], 16)
-        if size == 0:
+    chunks, at = [], head_end.end()
+    while head := _CHUNK_HEAD.match(message, at):
+        end = head.end() + int(head[1], 16)
+        if end == head.end():
             return b"".join(chunks)
-        chunks.append(message[head.end() : head.end() + size])
-        line_end = _LINE_END.match(message, min(head.end() + size, len(message)))
+        if message[end : end + 2] != b"\r\n":
+            break
+        chunks.append(message[head.end() : end])
+        at = end + 2
     return None
 
 
