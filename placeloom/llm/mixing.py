@@ -157,7 +157,8 @@ def _with_tilts(sources: DataFrame, histogram: DataFrame) -> DataFrame:
         if derivatives.where("NOT met").count() == 0:
             return derivatives.select(*fixed, "tilt")
         state = derivatives.selectExpr(
-            *fixed, "met", "tilt", "IF(expected < target, tilt, low) AS low", "IF(expected > target, tilt, high) AS high",
+            *fixed, "met", "tilt",
+            "IF(expected < target, tilt, low) AS low", "IF(expected > target, tilt, high) AS high",
             "tilt - try_divide(expected - target, curvature) AS newton",
         ).selectExpr(
             *fixed, "low", "high",
@@ -181,8 +182,8 @@ def _round_up(units: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
         f"pmod(xxhash64({seed}, 0, unit), ceil(n_documents / {BLOCK_DOCUMENTS})) AS block",
         f"shiftrightunsigned(xxhash64({seed}, 1, unit), 11) / pow(2, 53) AS draw",
     )
-    blocks = summarize(dealt, ["origin", "block"], docs="sort_array(collect_list(struct(words, draw, due, unit)), false)")
-    blocks = blocks.selectExpr(
+    longest_first = "sort_array(collect_list(struct(words, draw, due, unit)), false)"
+    blocks = summarize(dealt, ["origin", "block"], docs=longest_first).selectExpr(
         "docs", *(f"aggregate(docs, 0D, (total, doc) -> total + doc.{name}) AS {name}" for name in ("words", "due"))
     )
     # `gap` is what the block still has to take; `due` and `words` are those of the undecided documents.

@@ -54,7 +54,9 @@ class PiiDetector:
     min_probability: float = 0.5
 
     @classmethod
-    def fit(cls, docs: DataFrame, text_column: str = "text", examples_per_kind: int = EXAMPLES_PER_KIND) -> "PiiDetector":
+    def fit(
+        cls, docs: DataFrame, text_column: str = "text", examples_per_kind: int = EXAMPLES_PER_KIND
+    ) -> "PiiDetector":
         """Learn from unlabelled documents in one scan.
 
         Reliabilities come from all candidates. The classifier is trained on a sample by hash of at

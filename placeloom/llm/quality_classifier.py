@@ -137,8 +137,9 @@ def score_quality(
     rows give no rows. Sites are aggregated within tasks first, so a hot one costs nothing extra.
     """
     scored = docs.select(F.col(id_column), host.cast("string"), path.cast("string"), evidence.cast("double"))
-    scored = stage_table(scored.toDF("id", "host", "path", "evidence").fillna({"path": "", "evidence": 0.0}), "evidence")
-    scored = scored.withColumn("text_probability", sigmoid_column(F.col("evidence") + logit(good_share)))
+    scored = scored.toDF("id", "host", "path", "evidence").fillna({"path": "", "evidence": 0.0})
+    by_text_alone = sigmoid_column(F.col("evidence") + logit(good_share))
+    scored = stage_table(scored, "evidence").withColumn("text_probability", by_text_alone)
     paths = summarize(
         scored, ["host", "path"], n="count(*)", good="sum(text_probability)", squares="sum(pow(text_probability, 2))"
     )

@@ -102,7 +102,8 @@ class _Encoder:
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
         texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        return nest(np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, int), minlength=len(texts)))
+        n_ids = np.bincount(np.array(encoding.word_ids, int), minlength=len(texts))
+        return nest(np.array(encoding.ids, ID_TYPE), n_ids)
 
 
 def _ends_word(data: np.ndarray) -> np.ndarray:

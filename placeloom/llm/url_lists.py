@@ -111,6 +111,8 @@ def _as_of_join(visits: DataFrame, intervals: DataFrame) -> DataFrame:
         .toDF("visit", "pattern")
     )
     levels = stage_table(intervals.select("pattern", "level").distinct(), "levels")
-    probes = join_measured(scopes, levels, ["pattern"], "inner").selectExpr("*", "shiftright(visit.moment, level) AS cell")
+    probes = join_measured(scopes, levels, ["pattern"], "inner")
+    probes = probes.selectExpr("*", "shiftright(visit.moment, level) AS cell")
     filed = intervals.selectExpr("*", "explode(sequence(shiftright(first, level), shiftright(last, level))) AS cell")
-    return join_measured(probes, filed, ["pattern", "level", "cell"], "inner").where("visit.moment BETWEEN first AND last")
+    near = join_measured(probes, filed, ["pattern", "level", "cell"], "inner")
+    return near.where("visit.moment BETWEEN first AND last")

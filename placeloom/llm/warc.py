@@ -110,7 +110,9 @@ class WarcWriter:
         target = quote(page["url"], punctuation)
 
         def head(kind: str, record_id: uuid.UUID) -> Fields:
-            return {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id.urn}>", "WARC-Date": date, "WARC-Target-URI": target}
+            return {
+                "WARC-Type": kind, "WARC-Record-ID": f"<{record_id.urn}>", "WARC-Date": date, "WARC-Target-URI": target
+            }
 
         digest = base64.b32encode(bytes.fromhex(page["digest"])).decode()
         about = {"WARC-Payload-Digest": f"sha1:{digest}", PAGE_ID_FIELD: _escaped(page["id"])}
@@ -207,7 +209,8 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         WHEN total != length(block) THEN 'wrong_length'
         ELSE 'ok' END"""
     return joined.selectExpr(
-        "fields", "block", "size(numbers) AS n_segments", f"{status} AS status", "explode(sequence(1, n_copies)) AS copy"
+        "fields", "block", "size(numbers) AS n_segments", f"{status} AS status",
+        "explode(sequence(1, n_copies)) AS copy",
     ).drop("copy")
 
 
