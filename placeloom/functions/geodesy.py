@@ -1,4 +1,4 @@
-"""True lengths and areas on the WGS84 ellipsoid, for geometry given in the web mercator plane.
+"""True lengths and areas on the WGS84 ellipsoid, for imported and for finished geometry.
 
 A geodesic maps to a great circle on an auxiliary sphere, on which its length, its longitude and
 the area below it are smooth integrals (Karney, "Algorithms for geodesics", 2013). They are taken
@@ -9,10 +9,10 @@ antipodal points, longer than 19,900 km, come out approximate.
 import numpy as np
 import pyarrow as pa
 
-from placeloom.functions.arrays import run_starts, sum_by, unnest, vectorized
-from placeloom.functions.projection import EARTH_RADIUS
+from placeloom.functions.arrays import run_starts, structs, sum_by, unnest, vectorized
+from placeloom.functions.projection import EARTH_RADIUS, to_plane
 from placeloom.functions.segments import Segments
-from placeloom.schemas import DOUBLE
+from placeloom.schemas import DEGREES_SRID, DOUBLE, columns
 
 # The WGS84 ellipsoid.
 FLATTENING = 1 / 298.257223563
@@ -76,16 +76,14 @@ class _Geodesics:
         return _zone_area(1.0) * excess + self._sin_alpha0 * correction
 
 
-@vectorized(DOUBLE)
-def geodesic_length(lines: pa.Array) -> pa.Array:
-    """The length of lines or packed segments in metres; 0 for null."""
+def _length(lines: pa.Array) -> pa.Array:
+    """The length in metres of lines or packed segments in the plane; 0 for null."""
     legs = Segments.of(lines)
     return pa.array(sum_by(legs.row, _Geodesics(legs).lengths(), legs.n_rows))
 
 
-@vectorized(DOUBLE)
-def geodesic_area(shapes: pa.Array) -> pa.Array:
-    """The area of polygons without their holes in square metres; 0 for null."""
+def _area(shapes: pa.Array) -> pa.Array:
+    """The area in square metres of polygons in the plane, without their holes; 0 for null."""
     polygons, row = unnest(shapes)
     rings, polygon = unnest(polygons)
     walls = Segments.of(rings)
@@ -95,3 +93,16 @@ def geodesic_area(shapes: pa.Array) -> pa.Array:
     enclosed = np.where(circles_a_pole, 2 * np.pi * _zone_area(1.0) - enclosed, enclosed)
     signed = np.where(run_starts(polygon), enclosed, -enclosed)
     return pa.array(np.maximum(sum_by(row[polygon], signed, len(shapes)), 0.0))
+
+
+geodesic_length = vectorized(DOUBLE)(_length)
+geodesic_area = vectorized(DOUBLE)(_area)
+
+
+@vectorized(columns(length_m=DOUBLE, area_m2=DOUBLE))
+def measure_geometry(geometries: pa.Array) -> pa.Array:
+    """The length of a finished geometry's lines and the area of its polygons. It must be in degrees."""
+    _, lines, polygons, systems = geometries.flatten()
+    if foreign := set(systems.filter(geometries.is_valid()).unique().to_pylist()) - {DEGREES_SRID}:
+        raise ValueError(f"only reference system {DEGREES_SRID} can be measured, not {foreign}")
+    return structs(length_m=_length(to_plane(lines)), area_m2=_area(to_plane(polygons)))

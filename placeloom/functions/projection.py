@@ -1,5 +1,7 @@
 """Conversion between WGS84 degrees and the web mercator plane."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql.types import ArrayType
@@ -36,14 +38,25 @@ def lon_lat(x: str = "x", y: str = "y") -> tuple[str, str]:
     return f"{longitude(x)} AS lon", f"{latitude(y)} AS lat"
 
 
-def _to_degrees(geometry: pa.Array) -> pa.Array:
+def _converted(geometry: pa.Array, convert: Callable[[np.ndarray, np.ndarray], tuple]) -> pa.Array:
     if pa.types.is_list(geometry.type):
-        return pa.ListArray.from_arrays(
-            offsets(sizes(geometry)), _to_degrees(geometry.flatten()), mask=geometry.is_null()
-        )
-    x, y = fields(geometry)
-    degrees = [np.degrees(x / EARTH_RADIUS), np.degrees(2 * np.arctan(np.exp(y / EARTH_RADIUS)) - np.pi / 2)]
-    return pa.StructArray.from_arrays(degrees, ["x", "y"], mask=geometry.is_null())
+        items = _converted(geometry.flatten(), convert)
+        return pa.ListArray.from_arrays(offsets(sizes(geometry)), items, mask=geometry.is_null())
+    return pa.StructArray.from_arrays(convert(*fields(geometry)), ["x", "y"], mask=geometry.is_null())
+
+
+def _to_degrees(geometry: pa.Array) -> pa.Array:
+    return _converted(
+        geometry,
+        lambda x, y: (np.degrees(x / EARTH_RADIUS), np.degrees(2 * np.arctan(np.exp(y / EARTH_RADIUS)) - np.pi / 2)),
+    )
+
+
+def to_plane(geometry: pa.Array) -> pa.Array:
+    """Points in degrees, nested to any depth, in the plane."""
+    return _converted(
+        geometry, lambda lon, lat: (EARTH_RADIUS * np.radians(lon), EARTH_RADIUS * np.arcsinh(np.tan(np.radians(lat))))
+    )
 
 
 points_in_degrees = vectorized(LINE)(_to_degrees)

@@ -11,10 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql.types import BinaryType
 
 from placeloom.functions.arrays import fields, nest, sizes, structs, vectorized
-from placeloom.schemas import LINE, POINT, POLYGONS
+from placeloom.schemas import GEOMETRY, LINE, POINT, POLYGONS
 
 # Geometry type codes of the OGC simple features standard.
 WKB_POINT, WKB_LINESTRING, WKB_POLYGON, WKB_MULTIPOLYGON = 1, 2, 3, 6
+WKB_MULTIPOINT, WKB_MULTILINESTRING, WKB_COLLECTION = 4, 5, 7
+# The extended format sets this bit of a type code that a reference system follows.
+EWKB_HAS_SRID = 0x20000000
+
+_SINGLE_TYPES = (WKB_POINT, WKB_LINESTRING, WKB_POLYGON)
+_MULTI_TYPES = (WKB_MULTIPOINT, WKB_MULTILINESTRING, WKB_MULTIPOLYGON)
 
 
 def _binary_rows(matrix: np.ndarray) -> pa.Array:
@@ -62,6 +68,30 @@ def polygons_to_wkb(shapes: pa.Array) -> pa.Array:
     return pc.if_else(sizes(shapes) == 1, single, _headed(WKB_MULTIPOLYGON, shapes, _counted(shapes, encoded)))
 
 
+@vectorized(BinaryType())
+def geometry_to_ewkb(geometries: pa.Array) -> pa.Array:
+    """A finished geometry with its reference system, as the simplest type that holds all its parts."""
+    points, lines, shapes, systems = geometries.flatten()
+    dots, paths, polygons = points.flatten(), lines.flatten(), shapes.flatten()
+    encoded = (
+        _headed(WKB_POINT, dots, _coordinates(dots)),
+        _headed(WKB_LINESTRING, paths, _paths(paths)),
+        _headed(WKB_POLYGON, polygons, _counted(polygons, _paths(polygons.flatten()))),
+    )
+    counts = np.array([sizes(points), sizes(lines), sizes(shapes)])
+    parts = pc.binary_join_element_wise(*(pc.binary_join(nest(*kind), b"") for kind in zip(encoded, counts)), b"")
+    n_parts, main_kind = counts.sum(axis=0), counts.argmax(axis=0)
+    type_codes = np.select(
+        [n_parts == 1, np.count_nonzero(counts, axis=0) == 1],
+        [np.take(_SINGLE_TYPES, main_kind), np.take(_MULTI_TYPES, main_kind)],
+        WKB_COLLECTION,
+    )
+    heads = _binary_rows(np.column_stack([type_codes | EWKB_HAS_SRID, systems.fill_null(0)]).astype("<u4"))
+    several = pc.binary_join_element_wise(_binary_rows(n_parts.astype("<u4")[:, None]), parts, b"")
+    bodies = pc.if_else(n_parts == 1, pc.binary_replace_slice(parts, 0, struct.calcsize("<BI"), b""), several)
+    return pc.if_else(geometries.is_valid(), pc.binary_join_element_wise(b"\1", heads, bodies, b""), None)
+
+
 class _Decoder:
     """Walks over binary values, gathering their coordinates and the lengths of their parts."""
 
@@ -70,13 +100,15 @@ class _Decoder:
         self.path_sizes, self.polygon_sizes = [], []
 
     def open(self, value: bytes, *expected: int) -> int:
-        self._value, self._at = value, 0
+        self._value, self._at, self.srid = value, 0, 0
         return self.header(*expected)
 
     def header(self, *expected: int) -> int:
         self._order = "<" if self._value[self._at] else ">"
         self._at += 1
         type_code = self.count()
+        if type_code & EWKB_HAS_SRID:
+            type_code, self.srid = type_code ^ EWKB_HAS_SRID, self.count()
         if type_code not in expected:
             raise ValueError(f"well-known binary of type {type_code} where one of {expected} was expected")
         return type_code
@@ -135,3 +167,34 @@ def polygons_from_wkb(values: pa.Array) -> pa.Array:
             decoder.polygon()
     polygons = nest(nest(decoder.points(), decoder.path_sizes), decoder.polygon_sizes)
     return _with_nulls_of(values, nest(polygons, shape_sizes))
+
+
+@vectorized(GEOMETRY)
+def geometry_from_ewkb(values: pa.Array) -> pa.Array:
+    """Geometry of any type, sorted into points, lines and polygons. Without a reference system, `srid` is 0."""
+    decoder, any_type = _Decoder(), (*_SINGLE_TYPES, *_MULTI_TYPES, WKB_COLLECTION)
+    parts, path_types, systems = [], [], []
+
+    def read(type_code: int) -> None:
+        if type_code not in _SINGLE_TYPES:
+            for _ in range(decoder.count()):
+                read(decoder.header(*any_type))
+            return
+        if type_code == WKB_POLYGON:
+            decoder.polygon()
+        else:
+            decoder.path(1 if type_code == WKB_POINT else decoder.count())
+        parts.append((len(systems), type_code))
+        path_types.extend([type_code] * (len(decoder.path_sizes) - len(path_types)))
+
+    for value in values.drop_null().to_pylist():
+        read(decoder.open(value, *any_type))
+        systems.append(decoder.srid)
+    row, part_type = np.array(parts, np.int64).reshape(-1, 2).T
+    paths = nest(decoder.points(), decoder.path_sizes)
+    dots, lines, rings = (paths.filter(np.array(path_types) == type_code) for type_code in _SINGLE_TYPES)
+    members = [
+        nest(items, np.bincount(row[part_type == type_code], minlength=len(systems)))
+        for type_code, items in zip(_SINGLE_TYPES, (dots.flatten(), lines, nest(rings, decoder.polygon_sizes)))
+    ]
+    return _with_nulls_of(values, pa.StructArray.from_arrays([*members, pa.array(systems, pa.int32())], GEOMETRY.names))

@@ -29,7 +29,7 @@ def _with_geometry(rows: DataFrame, **plane_columns: str) -> DataFrame:
         (convert(plane_columns[part]) if part in plane_columns else F.array()).alias(part)
         for part, convert in _IN_DEGREES.items()
     )
-    return conform(rows.withColumn("geometry", F.struct(*parts)), schemas.OBJECTS)
+    return conform(rows.withColumn("geometry", F.struct(*parts, F.lit(schemas.DEGREES_SRID))), schemas.OBJECTS)
 
 
 def positions(rows: DataFrame, object_type: str) -> DataFrame:
@@ -51,7 +51,8 @@ def of_areas(**by_type: DataFrame) -> DataFrame:
 
 
 def of_features(features: DataFrame) -> DataFrame:
-    geometry = record(points=f"array({record(x='lon', y='lat')})", lines="array()", polygons="array()")
+    position = f"array({record(x='lon', y='lat')})"
+    geometry = record(points=position, lines="array()", polygons="array()", srid=str(schemas.DEGREES_SRID))
     return conform(_typed(features, "natural_feature", f"{geometry} AS geometry"), schemas.OBJECTS)
 
 
@@ -61,5 +62,6 @@ def of_outlines(outlines: DataFrame) -> DataFrame:
         points="IF(size(hull) = 1, hull, array())",
         lines="IF(size(hull) = 3, array(slice(hull, 1, 2)), array())",
         polygons="IF(size(hull) > 3, array(array(hull)), array())",
+        srid=str(schemas.DEGREES_SRID),
     )
     return conform(_typed(outlines, "postcode", f"{geometry} AS geometry"), schemas.OBJECTS)

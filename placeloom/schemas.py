@@ -25,7 +25,8 @@ TAGS = MapType(TEXT, TEXT)
 POINT = columns(x=DOUBLE, y=DOUBLE)
 LINE = ArrayType(POINT)
 POLYGONS = ArrayType(ArrayType(LINE))
-GEOMETRY = columns(points=LINE, lines=ArrayType(LINE), polygons=POLYGONS)
+# Finished geometry names its reference system, which is WGS84 degrees.
+GEOMETRY, DEGREES_SRID = columns(points=LINE, lines=ArrayType(LINE), polygons=POLYGONS, srid=INT), 4326
 MEMBER = columns(kind=TEXT, ref_id=LONG, member_role=TEXT)
 
 # Raw elements, with positions in degrees.
@@ -54,6 +55,8 @@ STREET_MEMBERS = columns(
 
 # Finished objects. All seven types share their columns; those that do not apply are null.
 OBJECT_TYPES = ("country", "state", "city", "street", "building", "natural_feature", "postcode")
+# The types whose names are validated.
+NAMED_TYPES = ("state", "city", "street", "natural_feature")
 OBJECT_CORE = columns(
     internal_id=LONG, country_code=TEXT, object_type=TEXT, osm_id=LONG, compact_id=LONG, street_id=LONG,
     name=TEXT, place=TEXT, admin_level=INT, kind=TEXT,
@@ -64,13 +67,14 @@ OBJECT_CORE = columns(
 OBJECTS = columns(
     OBJECT_CORE,
     street_osm_id=LONG, osm_ids=ArrayType(LONG), rel_osm_ids=ArrayType(LONG), city_area=DOUBLE,
-    postcodes=ArrayType(TEXT), geometry=GEOMETRY, deleted_at=TIME,
+    postcodes=ArrayType(TEXT), geometry=GEOMETRY, deleted_at=TIME, validation_status=INT, validation_score=DOUBLE,
 )
-REGISTRY = columns(internal_id=LONG, object_type=TEXT, deleted_at=TIME, country_code=TEXT)
+REGISTRY = columns(internal_id=LONG, object_type=TEXT, osm_id=LONG, deleted_at=TIME, country_code=TEXT)
 ALIASES = columns(osm_id=LONG, internal_id=LONG, country_code=TEXT)
 FLAGS = columns(
     id=TEXT, internal_id=LONG, country_code=TEXT, source=TEXT, flag_type=TEXT,
     old_value=TEXT, new_value=TEXT, detected_at=TIME, run_id=TEXT,
+    object_type=TEXT, osm_id=LONG, updated_at=TIME,
 )
 
 # Outside sources.

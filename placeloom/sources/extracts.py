@@ -62,6 +62,14 @@ def one_task_each(spark: SparkSession, work: list[dict], **types: pa.DataType) -
     return spark.createDataFrame(pa.Table.from_pylist(work, pa.schema(types))).repartition(max(len(work), 1))
 
 
+def element_batch(country_code: str, kind: str, columns: dict) -> pa.RecordBatch:
+    """Elements of one kind, with nulls in the columns of the other kinds."""
+    n_rows = len(columns["element_id"])
+    columns = columns | {"country_code": pa.repeat(country_code, n_rows), "kind": pa.repeat(kind, n_rows)}
+    arrays = [columns[field.name] if field.name in columns else pa.nulls(n_rows, field.type) for field in ARROW_ELEMENT]
+    return pa.record_batch(arrays, schema=ARROW_ELEMENT)
+
+
 def split_by_kind(decoded: DataFrame) -> Elements:
     """Decode once, and serve the three element tables from the stored result."""
     stored = stage_table(decoded, "elements")

@@ -13,7 +13,7 @@ from placeloom.functions.sql import one_of
 from placeloom.sources.extracts import one_task_each, opened
 from placeloom.storage import partitioned
 from placeloom.storage.files import Files
-from placeloom.storage.scratch import materialize
+from placeloom.storage.scratch import materialize, stage_table
 
 # Feature classes of populated places and of administrative areas.
 KEPT_CLASSES = ("P", "A")
@@ -47,7 +47,9 @@ def read_gazetteer(spark: SparkSession, folder: str, layout: Sequence[str] = PLA
     if not files.exists(folder):
         raise FileNotFoundError(folder)
     archives = [{"uri": uri} for uri in files.sizes(f"{folder}/*.zip")]
-    lines = one_task_each(spark, archives, uri=pa.string()).mapInArrow(_unzip_lines, "line STRING").where("line != ''")
+    unzipped = one_task_each(spark, archives, uri=pa.string()).mapInArrow(_unzip_lines, "line STRING")
+    # An archive can only be unpacked by one task, but its lines can be parsed by many.
+    lines = stage_table(unzipped, "gazetteer-lines").where("line != ''")
     checked = f"IF(size(fields) = {len(layout)}, fields, raise_error(concat('wrong number of fields: ', line)))"
     rows = lines.selectExpr("line", r"split(line, '\t') AS fields").selectExpr(f"explode(array({checked})) AS fields")
     values = {name: f"nullif(fields[{place}], '')" for place, name in enumerate(layout)}

@@ -8,14 +8,16 @@ import lzma
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from placeloom import countries
-from placeloom.functions.arrays import nest, offsets, structs
-from placeloom.sources.extracts import ARROW_ELEMENT, ELEMENT, find_extracts, one_task_each, opened, split_by_kind
+from placeloom.functions.arrays import expand, nest, offsets, structs
+from placeloom.sources.extracts import ELEMENT, element_batch, find_extracts, one_task_each, opened, split_by_kind
 from placeloom.sources.tables import Elements
 
 BYTES_PER_TASK = 16 << 20
@@ -45,7 +47,8 @@ def read_pbf(spark: SparkSession, folder: str, codes: countries.Codes | None = N
     blocks = one_task_each(spark, files, uri=pa.string(), country_code=pa.string()).mapInArrow(
         _index_files, "uri STRING, country_code STRING, start BIGINT, length BIGINT"
     )
-    return split_by_kind(blocks.repartition(n_tasks).mapInArrow(_decode_blocks, ELEMENT))
+    spread = blocks.repartition(n_tasks).sortWithinPartitions("uri", "start")
+    return split_by_kind(spread.mapInArrow(_decode_blocks, ELEMENT))
 
 
 def _index_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,13 +60,12 @@ def _index_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (row for batch in batches for row in batch.to_pylist()):
-        with opened(block["uri"]) as file:
-            decoded = [
-                _as_batch(block["country_code"], kind, columns)
-                for kind, columns in _elements(_inflate(file.read_at(block["length"], block["start"])))
-            ]
-        yield from decoded
+    blocks = (row for batch in batches for row in batch.to_pylist())
+    for uri, own_blocks in groupby(blocks, itemgetter("uri")):
+        with opened(uri) as file:
+            for block in own_blocks:
+                for kind, columns in _elements(_inflate(file.read_at(block["length"], block["start"]))):
+                    yield element_batch(block["country_code"], kind, columns)
 
 
 def _data_blocks(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
@@ -117,25 +119,57 @@ def _parse(data: bytes) -> Message:
 
 
 def _number(message: Message, field: int, default: int = 0) -> int:
-    return int(_numbers([message], field)[0][-1]) if message[field] else default
-
-
-def _numbers(messages: list[Message], field: int) -> tuple[np.ndarray, np.ndarray]:
-    """A field's numbers in all the messages, decoded at once, and how many each message has."""
-    encoded = [b"".join(message[field]) for message in messages]
-    octets = np.frombuffer(b"".join(encoded), dtype=np.uint8)
-    bounds = np.concatenate([[0], np.flatnonzero(octets < 0x80) + 1])
-    shifts = 7 * (np.arange(len(octets)) - np.repeat(bounds[:-1], np.diff(bounds)))
-    values = np.bitwise_or.reduceat((octets & 0x7F).astype(np.int64) << shifts, bounds[:-1])
-    return values, np.diff(np.searchsorted(bounds, np.cumsum([0, *map(len, encoded)])))
-
-
-def _deltas(messages: list[Message], field: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like `_numbers`, for signed steps that add up within each message."""
-    zigzag, counts = _numbers(messages, field)
-    running = np.cumsum((zigzag.view(np.uint64) >> 1).view(np.int64) ^ -(zigzag & 1))
-    before = np.concatenate([[0], running])[np.cumsum(counts) - counts]
-    return running - np.repeat(before, counts), counts
+    """A field's value as a signed 64-bit number."""
+    return (_varint(message[field][-1], 0)[0] + 2**63) % 2**64 - 2**63 if message[field] else default
+
+
+class _Messages:
+    """Many messages of one type, parsed in lockstep: each pass reads the next field of all of them."""
+
+    def __init__(self, encoded: list[bytes]):
+        self._octets, self._n_messages = np.frombuffer(b"".join(encoded), np.uint8), len(encoded)
+        lengths = np.fromiter(map(len, encoded), np.int64)
+        ends = np.cumsum(lengths)
+        at, passes = ends - lengths, [np.empty((4, 0), np.int64)]
+        while len(unread := np.flatnonzero(at < ends)):
+            key, start = self._varints(at[unread])
+            wire_type = key & 7
+            stop, is_varint = start + np.where(wire_type == 1, 8, 4), wire_type % 2 == 0
+            value = np.zeros(len(key), np.int64)
+            value[is_varint], stop[is_varint] = self._varints(start[is_varint])
+            start, stop = np.where(wire_type == 2, (stop, stop + value), (start, stop))
+            if np.any((stop > ends[unread]) | (stop < start) | ~np.isin(wire_type, (0, 1, 2, 5))):
+                raise ValueError("a message has a malformed field")
+            at[unread] = stop
+            passes.append((unread, key >> 3, start, stop))
+        fields = np.concatenate(passes, axis=1)
+        self._owner, self._field, self._start, self._stop = fields[:, np.argsort(fields[0], kind="stable")]
+
+    def _varints(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values, at, going, shift = np.zeros(len(at), np.int64), at.copy(), np.arange(len(at)), 0
+        while len(going):
+            octets = self._octets[at[going]]
+            values[going] |= (octets & 0x7F).astype(np.int64) << shift
+            at[going] += 1
+            going, shift = going[octets >= 0x80], shift + 7
+        return values, at
+
+    def numbers(self, field: int) -> tuple[np.ndarray, np.ndarray]:
+        """A field's numbers in all the messages, decoded at once, and how many each message has."""
+        chosen = self._field == field
+        occurrence, places = expand(self._start[chosen], self._stop[chosen])
+        octets = self._octets[places]
+        bounds = np.concatenate([[0], np.flatnonzero(octets < 0x80) + 1])
+        shifts = 7 * (np.arange(len(octets)) - np.repeat(bounds[:-1], np.diff(bounds)))
+        values = np.bitwise_or.reduceat((octets & 0x7F).astype(np.int64) << shifts, bounds[:-1])
+        return values, np.bincount(self._owner[chosen][occurrence[bounds[:-1]]], minlength=self._n_messages)
+
+    def deltas(self, field: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like `numbers`, for signed steps that add up within each message."""
+        zigzag, counts = self.numbers(field)
+        running = np.cumsum((zigzag.view(np.uint64) >> 1).view(np.int64) ^ -(zigzag & 1))
+        before = np.concatenate([[0], running])[np.cumsum(counts) - counts]
+        return running - np.repeat(before, counts), counts
 
 
 def _inflate(data: bytes) -> Message:
@@ -157,51 +191,44 @@ def _elements(block: Message) -> Iterator[tuple[str, dict]]:
     def tags(keys: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.Array:
         return pa.MapArray.from_arrays(offsets(counts), strings.take(keys), strings.take(values))
 
-    def own_tags(messages: list[Message]) -> pa.Array:
-        return tags(_numbers(messages, KEYS)[0], *_numbers(messages, VALUES))
+    def own_tags(messages: _Messages) -> pa.Array:
+        return tags(messages.numbers(KEYS)[0], *messages.numbers(VALUES))
 
-    def located(messages: list[Message]) -> dict:
+    def located(messages: _Messages) -> dict:
         degrees = {
-            name: (_number(block, origin) + _number(block, GRANULARITY, 100) * _deltas(messages, field)[0]) / 1e9
+            name: (_number(block, origin) + _number(block, GRANULARITY, 100) * messages.deltas(field)[0]) / 1e9
             for name, field, origin in (("lon", LON, LON_OFFSET), ("lat", LAT, LAT_OFFSET))
         }
-        return {"element_id": _deltas(messages, ID)[0], **degrees}
+        return {"element_id": messages.deltas(ID)[0], **degrees}
 
     for group in map(_parse, block[GROUPS]):
-        nodes, ways, relations = ([_parse(item) for item in group[field]] for field in (PLAIN_NODES, WAYS, RELATIONS))
-        for dense in map(_parse, group[DENSE_NODES]):
-            columns = located([dense])
+        for dense in (_Messages([encoded]) for encoded in group[DENSE_NODES]):
+            columns = located(dense)
             yield "node", columns | {"tags": tags(*_dense_tags(dense, len(columns["element_id"])))}
-        if nodes:
+        if group[PLAIN_NODES]:
+            nodes = _Messages(group[PLAIN_NODES])
             yield "node", located(nodes) | {"tags": own_tags(nodes)}
-        if ways:
-            yield "way", {
-                "element_id": _numbers(ways, ID)[0], "tags": own_tags(ways), "refs": nest(*_deltas(ways, REFS))
-            }
-        if relations:
-            member_ids, counts = _deltas(relations, MEMBER_IDS)
+        if group[WAYS]:
+            ways = _Messages(group[WAYS])
+            yield "way", {"element_id": ways.numbers(ID)[0], "tags": own_tags(ways), "refs": nest(*ways.deltas(REFS))}
+        if group[RELATIONS]:
+            relations = _Messages(group[RELATIONS])
+            member_ids, counts = relations.deltas(MEMBER_IDS)
             members = structs(
-                kind=pa.array(MEMBER_KINDS).take(_numbers(relations, MEMBER_TYPES)[0]),
+                kind=pa.array(MEMBER_KINDS).take(relations.numbers(MEMBER_TYPES)[0]),
                 ref_id=member_ids,
-                member_role=strings.take(_numbers(relations, MEMBER_ROLES)[0]),
+                member_role=strings.take(relations.numbers(MEMBER_ROLES)[0]),
             )
             yield "relation", {
-                "element_id": _numbers(relations, ID)[0], "tags": own_tags(relations), "members": nest(members, counts)
+                "element_id": relations.numbers(ID)[0], "tags": own_tags(relations), "members": nest(members, counts)
             }
 
 
-def _dense_tags(dense: Message, n_nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _dense_tags(dense: _Messages, n_nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys, values and their number per node. A zero in a key's place ends a node's tags."""
-    stream, _ = _numbers([dense], DENSE_TAGS)
+    stream, _ = dense.numbers(DENSE_TAGS)
     zeros = np.flatnonzero(stream == 0)
     ends = zeros[np.diff(zeros, prepend=-1) % 2 == 1]
     pairs = np.delete(stream, ends)
     counts = np.diff(ends, prepend=-1) // 2 if len(stream) else np.zeros(n_nodes, dtype=np.int64)
     return pairs[0::2], pairs[1::2], counts
-
-
-def _as_batch(country_code: str, kind: str, columns: dict) -> pa.RecordBatch:
-    n_rows = len(columns["element_id"])
-    columns = columns | {"country_code": pa.repeat(country_code, n_rows), "kind": pa.repeat(kind, n_rows)}
-    arrays = [columns[field.name] if field.name in columns else pa.nulls(n_rows, field.type) for field in ARROW_ELEMENT]
-    return pa.record_batch(arrays, schema=ARROW_ELEMENT)

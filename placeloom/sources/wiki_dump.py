@@ -1,94 +1,26 @@
-"""Article importances from gzip-compressed SQL text dumps.
+"""Article importances from gzip-compressed SQL text dumps."""
 
-Gzip can only be unpacked front to back, so that is all the first job does: it numbers the lines
-and stores them. The few lines that open and close COPY blocks then tell which line ranges hold
-articles, and the fields are parsed in parallel.
-"""
-
-import re
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import schemas
-from placeloom.functions.sql import literal
+from placeloom.sources.copy_text import CopyBlocks
 from placeloom.sources.extracts import UnreadableFile
-from placeloom.storage.files import Files
 from placeloom.storage.scratch import stage_table
 
 ARTICLE_TABLE = "wikipedia_article"
 # Names under which a dump may list a column, where they differ from ours.
-COLUMN_SYNONYMS = {"language": "lang"}
-# A dump has two such lines per table. Far more means that the input is something else.
-MAX_MARKERS = 100_000
-
-_BLOCK_START = r'COPY (?:[^\s.(]+\.)?"?([^\s.("]+)"? ?(?:\(([^\t]*)\) )?FROM stdin;'
-_BLOCK_END = "\\."
-_ESCAPES = {"t": "\t", "n": "\n", "r": "\r", "b": "\b", "f": "\f", "v": "\v"}
+COLUMN_SYNONYMS = {"lang": "language"}
 
 
 def read_wiki_dump(spark: SparkSession, folder: str, table: str = ARTICLE_TABLE) -> DataFrame:
     """Read the articles in `<folder>/*.sql.gz`. A corrupt or cut-off archive is an error here and now."""
-    archives = Files(spark, folder).sizes(f"{folder}/*.sql.gz")
-    if not archives or not all(archives.values()):
-        raise UnreadableFile(f"{folder} holds no dump, or an empty one")
-    text = spark.read.option("ignoreCorruptFiles", "false").text(f"{folder}/*.sql.gz", lineSep="\n")
-    lines = stage_table(
-        text.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS line", "value"), "dump-lines"
-    )
-    opens_block = f"startswith(value, 'COPY ') AND value RLIKE {literal(f'^{_BLOCK_START}$')}"
-    is_marker = f"value = {literal(_BLOCK_END)} OR ({opens_block})"
-    blocks = _article_blocks(lines.where(is_marker).limit(MAX_MARKERS + 1).collect(), table)
-    if not blocks:
+    dump = CopyBlocks.read(spark, f"{folder}/*.sql.gz")
+    if not dump.has(table):
         raise UnreadableFile(f"{folder} holds no rows of {table}")
-
-    # Fewer rows than MAX_MARKERS.
-    ranges = spark.createDataFrame(pa.Table.from_pylist(blocks)).hint("broadcast")
-    within = lines.join(ranges, "file").where("line > opening AND line < closing")
-    rows = within.selectExpr("file", "places", "width", r"split(value, '\t') AS fields")
-    checked = "IF(size(fields) = width, fields, raise_error(concat('wrong number of fields in ', file)))"
-    return rows.selectExpr("places", f"{checked} AS fields").selectExpr(*(
-        f"CAST({_unescaped(f'fields[places[{number}]]')} AS {column.dataType.simpleString()}) AS {column.name}"
-        for number, column in enumerate(schemas.WIKI_ARTICLES)
-    ))
+    return dump.rows([table], schemas.WIKI_ARTICLES, COLUMN_SYNONYMS)
 
 
 def load_wiki_dump(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Replace the typed article table at `target`, which a bad archive leaves untouched."""
     stage_table(read_wiki_dump(spark, folder), "articles").write.parquet(target, "overwrite")
     return spark.read.schema(schemas.WIKI_ARTICLES).parquet(target)
-
-
-def _article_blocks(markers: list[Row], table: str) -> list[dict]:
-    """Each article block's file, opening and closing line, width, and the places of our columns."""
-    if len(markers) > MAX_MARKERS:
-        raise UnreadableFile(f"more than {MAX_MARKERS} lines open or close a block")
-    blocks, opening = [], None
-    for marker in sorted(markers):
-        if opening and marker.file != opening.file:
-            break
-        if marker.value != _BLOCK_END:
-            opening = opening or marker
-        elif opening:
-            name, column_list = re.match(_BLOCK_START, opening.value).groups()
-            if name == table:
-                listed = re.findall(r'[^\s,"]+', column_list) if column_list else schemas.WIKI_ARTICLES.names
-                columns = [COLUMN_SYNONYMS.get(column, column) for column in listed]
-                blocks.append({
-                    "file": marker.file, "opening": opening.line, "closing": marker.line, "width": len(columns),
-                    "places": [columns.index(name) for name in schemas.WIKI_ARTICLES.names],
-                })
-            opening = None
-    if opening:
-        raise UnreadableFile(f"{opening.file} ends within a block")
-    return blocks
-
-
-def _unescaped(field: str) -> str:
-    """Splitting at escaped backslashes first keeps them from starting another escape."""
-    part = "part"
-    for letter, character in _ESCAPES.items():
-        part = rf"replace({part}, '\\{letter}', chr({ord(character)}))"
-    return rf"""CASE
-        WHEN NOT contains({field}, '\\') THEN {field}
-        WHEN {field} != '\\N' THEN array_join(transform(split({field}, r'\\\\'), part -> {part}), '\\') END"""

@@ -1,102 +1,167 @@
 """The OSM XML format, read in parallel within each file.
 
 Spark's own XML source gives a whole file to one task, once per element kind. Here a file is cut
-into byte ranges, each moved on to the next element's opening tag and parsed on its own. The ranges
-together cover every byte, so a malformed file cannot pass unnoticed.
+at opening tags into parts that are parsed on their own. The parts together cover every byte, so a
+malformed file cannot pass unnoticed.
+
+What looks like a tag may lie in a comment, a CDATA section or a processing instruction. So each
+byte range is first surveyed for every state that it could begin in, and chaining the answers tells
+which one it does begin in, and thereby where its first true element opens.
 """
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from placeloom import countries
-from placeloom.sources.extracts import ARROW_ELEMENT, ELEMENT, find_extracts, one_task_each, opened, split_by_kind
+from placeloom.sources.extracts import ELEMENT, element_batch, find_extracts, one_task_each, opened, split_by_kind
 from placeloom.sources.tables import Elements
 
 BYTES_PER_TASK = 32 << 20
 
 _CHUNK_BYTES = 1 << 20
+_KINDS = ("node", "way", "relation")
 _OPENING_TAG = re.compile(rb"<(?:node|way|relation)\s")
+# How each kind of section without markup opens and closes. A state is the pending closer, if any.
+_CLOSERS = {b"<!--": b"-->", b"<![CDATA[": b"]]>", b"<?": b"?>"}
+_OPENER = re.compile(b"|".join(map(re.escape, _CLOSERS)))
+_STATES = [b"", *_CLOSERS.values()]
+_RANGE = {"uri": pa.string(), "start": pa.int64(), "end": pa.int64()}
 
 
 def read_xml(
     spark: SparkSession, folder: str, codes: countries.Codes | None = None, bytes_per_task: int = BYTES_PER_TASK
 ) -> Elements:
     """Read `<folder>/<country code>/*.osm`, in UTF-8. A malformed file is an error that names it."""
-    ranges = [
-        file | {"start": start, "end": start + bytes_per_task}
-        for file in find_extracts(spark, folder, "*.osm", codes)
-        for start in range(0, max(file["size"], 1), bytes_per_task)
+    files = find_extracts(spark, folder, "*.osm", codes)
+    cuts = _find_cuts(spark, [file for file in files if file["size"] > bytes_per_task], bytes_per_task)
+    parts = [
+        file | {"start": start, "end": end}
+        for file in files
+        for start, end in pairwise([0, *cuts.get(file["uri"], []), file["size"]])
     ]
-    work = one_task_each(spark, ranges, uri=pa.string(), country_code=pa.string(), start=pa.int64(), end=pa.int64())
-    return split_by_kind(work.mapInArrow(_parse_ranges, ELEMENT))
-
-
-def _parse_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    work = one_task_each(spark, parts, **_RANGE, country_code=pa.string())
+    return split_by_kind(work.mapInArrow(_parse_parts, ELEMENT))
+
+
+def _find_cuts(spark: SparkSession, files: list[dict], step: int) -> dict[str, list[int]]:
+    """For each file, where an element opens, about every `step` bytes. One row per task is collected."""
+    if not files:
+        return {}
+    ranges = [file | {"start": at, "end": at + step} for file in files for at in range(0, file["size"], step)]
+    surveys = one_task_each(spark, ranges, **_RANGE).mapInArrow(
+        _survey_ranges, "uri STRING, start BIGINT, outcomes ARRAY<ARRAY<BIGINT>>"
+    )
+    cuts, state = {file["uri"]: [] for file in files}, 0
+    for uri, start, outcomes in sorted(surveys.collect()):
+        state, *first_element = outcomes[state if start else 0]
+        cuts[uri] += first_element if start else []
+    return cuts
+
+
+def _survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (row for batch in batches for row in batch.to_pylist()):
-        collector = _Collector(part["country_code"])
         with opened(part["uri"]) as file:
-            for chunk in _document(file, part["start"], part["end"]):
-                yield collector.feed(chunk)
-            yield collector.feed(b"", final=True)
+            start, end = _after_bracket(file, part["start"]) if part["start"] else 0, _after_bracket(file, part["end"])
+            data = file.read_at(end - start, start)
+        outcomes = [_survey(data, start, closer) for closer in _STATES]
+        yield pa.RecordBatch.from_pylist([{"uri": part["uri"], "start": part["start"], "outcomes": outcomes}])
 
 
-def _next_element(file: pa.NativeFile, at: int) -> int:
-    """Where the first element at or after a byte opens; the file's size if none does."""
+def _after_bracket(file: pa.NativeFile, at: int) -> int:
+    """Just after the next `>`, a place that no opener or closer reaches across."""
     for start in range(at, file.size(), _CHUNK_BYTES):
-        if found := _OPENING_TAG.search(file.read_at(_CHUNK_BYTES + len("<relation "), start)):
-            return start + found.start()
+        if (found := file.read_at(_CHUNK_BYTES, start).find(b">")) >= 0:
+            return start + found + 1
     return file.size()
 
 
-def _document(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
-    """The elements that open within a byte range, as a document of their own."""
-    first, last = _next_element(file, start) if start else 0, _next_element(file, end)
-    if start:
-        yield b"<osm>"
-    for at in range(first, last, _CHUNK_BYTES):
-        yield file.read_at(min(_CHUNK_BYTES, last - at), at)
-    if last < file.size() or (start and first == last):
-        yield b"</osm>"
+def _survey(data: bytes, offset: int, closer: bytes) -> list[int]:
+    """The number of the state that `data` ends in, followed by where its first element opens, if one does."""
+    at, first_element = 0, []
+    while (at := data.find(closer, at)) >= 0:
+        opener = _OPENER.search(data, at)
+        if not first_element and (tag := _OPENING_TAG.search(data, at, opener.start() if opener else len(data))):
+            first_element = [offset + tag.start()]
+        if not opener:
+            return [0, *first_element]
+        at, closer = opener.end(), _CLOSERS[opener[0]]
+    return [_STATES.index(closer), *first_element]
+
+
+def _parse_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        collector, start, end = _Collector(part["country_code"]), part["start"], part["end"]
+        with opened(part["uri"]) as file:
+            yield from collector.feed(b"<osm>" if start else b"")
+            for at in range(start, end, _CHUNK_BYTES):
+                yield from collector.feed(file.read_at(min(_CHUNK_BYTES, end - at), at))
+            yield from collector.feed(b"</osm>" if end < file.size() else b"", final=True)
 
 
 class _Collector:
-    """Turns the parser's events into element rows."""
+    """Notes the parser's events, and turns them into elements column by column."""
+
+    _ATTRIBUTES = pa.struct(dict.fromkeys(("id", "lon", "lat", "k", "v", "type", "ref", "role"), pa.string()))
 
     def __init__(self, country_code: str):
-        self._country_code, self._element, self._finished = country_code, None, []
+        self._country_code, self._opened, self._closed = country_code, [], []
         self._parser = expat.ParserCreate()
         self._parser.StartElementHandler, self._parser.EndElementHandler = self._open, self._close
 
-    def feed(self, chunk: bytes, final: bool = False) -> pa.RecordBatch:
-        self._parser.Parse(chunk, final)
-        finished, self._finished = self._finished, []
-        return pa.RecordBatch.from_pylist(finished, ARROW_ELEMENT)
-
     def _open(self, name: str, attributes: dict[str, str]) -> None:
-        if name in ("node", "way", "relation"):
-            if self._element:
-                raise ValueError(f"a {name} within a {self._element['kind']}")
-            self._element = {
-                "country_code": self._country_code, "kind": name, "element_id": int(attributes["id"]), "tags": {}
-            }
-            if name == "node":
-                self._element.update(lon=float(attributes["lon"]), lat=float(attributes["lat"]))
-            else:
-                self._element["refs" if name == "way" else "members"] = []
-        elif not self._element:
-            return
-        elif name == "tag":
-            self._element["tags"][attributes["k"]] = attributes["v"]
-        elif name == "nd":
-            self._element["refs"].append(int(attributes["ref"]))
-        elif name == "member":
-            self._element["members"].append((attributes["type"], int(attributes["ref"]), attributes.get("role", "")))
+        self._opened += name, attributes
 
     def _close(self, name: str) -> None:
-        if self._element and name == self._element["kind"]:
-            self._finished.append(self._element)
-            self._element = None
+        if name in _KINDS:
+            self._closed.append(len(self._opened))
+
+    def feed(self, chunk: bytes, final: bool = False) -> Iterator[pa.RecordBatch]:
+        """Parse on, and give the elements that are now complete."""
+        self._parser.Parse(chunk, final)
+        if not self._closed:
+            return
+        ends, n_done = np.array(self._closed) // 2, self._closed[-1]
+        done, self._opened, self._closed = self._opened[:n_done], self._opened[n_done:], []
+        names, attributes = np.array(done[0::2], object), pa.array(done[1::2], self._ATTRIBUTES)
+        starts = np.flatnonzero(np.isin(names, _KINDS))
+        if len(starts) != len(ends) or np.any(starts[1:] < ends[:-1]):
+            raise ValueError("an element within an element")
+        for kind in _KINDS:
+            if np.any(own := names[starts] == kind):
+                yield element_batch(self._country_code, kind, _columns(kind, names, attributes, starts[own], ends[own]))
+
+
+def _columns(kind: str, names: np.ndarray, attributes: pa.Array, starts: np.ndarray, ends: np.ndarray) -> dict:
+    """The elements of one kind, each of which spans the XML tags from its start up to its end."""
+
+    def values(places: np.ndarray, attribute: str, as_type: pa.DataType = pa.string()) -> pa.Array:
+        found = attributes.field(attribute).take(places)
+        if found.null_count:
+            raise ValueError(f"the attribute {attribute} is missing")
+        return found.cast(as_type)
+
+    def children(name: str) -> tuple[pa.Array, np.ndarray]:
+        places = starts[0] + np.flatnonzero(names[starts[0] :] == name)
+        places = places[places < ends[np.searchsorted(starts, places) - 1]]
+        return pa.array(np.append(np.searchsorted(places, starts), len(places)), pa.int32()), places
+
+    bounds, tags = children("tag")
+    columns = {
+        "element_id": values(starts, "id", pa.int64()),
+        "tags": pa.MapArray.from_arrays(bounds, values(tags, "k"), values(tags, "v")),
+    }
+    if kind == "node":
+        return columns | {axis: values(starts, axis, pa.float64()) for axis in ("lon", "lat")}
+    bounds, parts = children("nd" if kind == "way" else "member")
+    refs = values(parts, "ref", pa.int64())
+    if kind == "way":
+        return columns | {"refs": pa.ListArray.from_arrays(bounds, refs)}
+    fields = [values(parts, "type"), refs, attributes.field("role").take(parts).fill_null("")]
+    members = pa.StructArray.from_arrays(fields, ["kind", "ref_id", "member_role"])
+    return columns | {"members": pa.ListArray.from_arrays(bounds, members)}

@@ -131,10 +131,12 @@ def test_other_block_compressions(spark, tmp_path, field, codec):
 
 
 @pytest.mark.parametrize("bytes_per_task", [1 << 20, 61])
-def test_xml_extract_whole_and_in_ranges(spark, tmp_path, bytes_per_task):
-    assert sorted(
-        listing(read_xml(spark, put(tmp_path, "AT/map.osm", XML), bytes_per_task=bytes_per_task)).collect()
-    ) == ELEMENTS
+def test_xml_extract_whole_and_in_ranges_with_elements_that_are_only_text(spark, tmp_path, bytes_per_task):
+    decoys = b'<node id="99" lon="1" lat="1"/> ' * 5
+    asides = b"<!--> <![CDATA[ %b --><![CDATA[ <!-- ?> %b ]]><?note --> %b ?>" % (decoys, decoys, decoys)
+    content = XML.replace(b'<way id="10">', asides + b'<way id="10">') + b"<!-- %b -->" % decoys
+    read = read_xml(spark, put(tmp_path, "AT/map.osm", content), bytes_per_task=bytes_per_task)
+    assert sorted(listing(read).collect()) == ELEMENTS
 
 
 @pytest.mark.parametrize(
@@ -188,6 +190,12 @@ def test_article_dump_loads_and_bad_archives_leave_the_table_alone(spark, tmp_pa
     assert set(spark.read.parquet(target).collect()) == expected
 
 
+def test_article_dump_may_have_any_number_of_blocks(spark, tmp_path):
+    blocks = b"".join(b"COPY wikipedia_article FROM stdin;\nQ%d\tde\tOrt\t1\n\\.\n" % nth for nth in range(60_000))
+    loaded = load_wiki_dump(spark, put(tmp_path, "a.sql.gz", gzip.compress(blocks)), str(tmp_path / "articles"))
+    assert loaded.count() == loaded.distinct().count() == 60_000
+
+
 def test_gazetteer_keeps_text_as_it_is(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "NO.zip", "w") as archive:
         archive.writestr("readme.txt", "not data")
