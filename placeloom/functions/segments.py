@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from placeloom.functions.arrays import (
     expand,
@@ -23,7 +23,7 @@ from placeloom.functions.arrays import (
     unnest,
     vectorized,
 )
-from placeloom.schemas import DOUBLE
+from placeloom.schemas import DOUBLE, LINE
 
 PACKED = BinaryType()
 
@@ -97,6 +97,20 @@ class Segments:
     def take(self, chosen: np.ndarray) -> "Segments":
         return Segments(self.start[chosen], self.end[chosen], self.row[chosen], self.n_rows)
 
+    def first_drawn(self) -> np.ndarray:
+        """The numbers of the segments that did not come before in their row, in either direction."""
+        low, high = np.minimum(self.start, self.end), np.maximum(self.start, self.end)
+        order = np.lexsort((high, low, self.row))
+        return np.sort(order[run_starts(self.row[order], low[order], high[order])])
+
+    def chained(self, line: np.ndarray) -> pa.Array:
+        """Per row, its segments as lines. One goes on while they meet and have the same number in `line`."""
+        legs, line = self.take(self.start != self.end), line[self.start != self.end]
+        openers = np.flatnonzero(run_starts(line) | (legs.start != np.roll(legs.end, 1)))
+        vertices = np.insert(legs.end, openers, legs.start[openers])
+        lines = nest(structs(x=vertices.real, y=vertices.imag), np.diff(openers, append=len(line)) + 1)
+        return nest(lines, np.bincount(legs.row[openers], minlength=self.n_rows))
+
     def packed(self) -> pa.Array:
         bounds = offsets(np.bincount(self.row, minlength=self.n_rows) * _SEGMENT_BYTES)
         data = pa.py_buffer(np.column_stack([self.start, self.end]).tobytes())
@@ -121,9 +135,22 @@ def in_chunks(first: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray,
 def distinct_segments(lines: pa.Array) -> pa.Array:
     """The segments of lines; one drawn twice, in either direction, counts once."""
     drawn = Segments.of(lines)
-    turned = Segments(np.minimum(drawn.start, drawn.end), np.maximum(drawn.start, drawn.end), drawn.row, drawn.n_rows)
-    ordered = turned.take(np.lexsort((turned.end, turned.start, turned.row)))
-    return ordered.take(run_starts(ordered.row, ordered.start, ordered.end)).packed()
+    return drawn.take(drawn.first_drawn()).packed()
+
+
+@vectorized(ArrayType(LINE))
+def drawn_once(lines: pa.Array) -> pa.Array:
+    """Lines without the segments that came before, in either direction. A line breaks where one is left out."""
+    drawn = Segments.of(lines)
+    firsts = drawn.first_drawn()
+    return drawn.take(firsts).chained(Segments.of(lines.flatten()).row[firsts])
+
+
+@vectorized(ArrayType(LINE))
+def chained(lines: pa.Array) -> pa.Array:
+    """Join each line to the one before, if it starts where that one ends."""
+    legs = Segments.of(lines)
+    return legs.chained(legs.row)
 
 
 def as_lines(segments: Segments) -> pa.Array:

@@ -76,18 +76,29 @@ def on_polygons(shapes: pa.Array) -> pa.Array:
     return _polygon_offers(shapes).winners(len(shapes))
 
 
-@vectorized(POINT)
-def on_lines(line_lists: pa.Array, segments: pa.Array) -> pa.Array:
-    """The inner vertex nearest the centroid of `segments`; without inner vertices, the nearest end."""
+def _nearest_vertex(line_lists: pa.Array, weighed: Segments) -> pa.Array:
     lines, row_of_line = unnest(line_lists)
     points, line = unnest(lines)
     row, is_first = row_of_line[line], run_starts(line)
     is_inner = ~is_first & ~np.roll(is_first, -1)
     eligible = is_inner | (np.bincount(row[is_inner], minlength=len(line_lists)) == 0)[row]
-    row, point, (_, centres) = row[eligible], positions(points)[eligible], line_centres(Segments.of(segments))
+    row, point, (_, centres) = row[eligible], positions(points)[eligible], line_centres(weighed)
     return _Offers(row, norm(point - centres[row]), point).winners(len(line_lists))
 
 
+@vectorized(POINT)
+def on_lines(line_lists: pa.Array) -> pa.Array:
+    """The inner vertex nearest the centroid; without inner vertices, the nearest end."""
+    return _nearest_vertex(line_lists, Segments.of(line_lists))
+
+
+@vectorized(POINT)
+def on_network(line_lists: pa.Array) -> pa.Array:
+    """Like `on_lines`, but a segment that is drawn twice counts once towards the centroid."""
+    drawn = Segments.of(line_lists)
+    return _nearest_vertex(line_lists, drawn.take(drawn.first_drawn()))
+
+
 @vectorized(POINT)
 def among_points(point_lists: pa.Array) -> pa.Array:
     """The point nearest the mean."""

@@ -58,6 +58,12 @@ def divergence(a: str, b: str) -> str:
     return f"(levenshtein({a}, {b}) / greatest(length({a}), length({b}), 1))"
 
 
+def may_diverge_at_most(a: str, b: str, share: float) -> str:
+    """A quick test that all texts within that `divergence` pass: by their lengths, then by a banded edit distance."""
+    edits = f"INT(ceil({literal(share)} * greatest(length({a}), length({b}))))"
+    return f"(abs(length({a}) - length({b})) <= {edits} AND levenshtein({a}, {b}, {edits}) >= 0)"
+
+
 def tag_list(tags: str = "tags") -> str:
     """A tag map as sorted key=value texts."""
     return f"sort_array(transform(map_entries({tags}), entry -> concat(entry.key, '=', entry.value)))"

@@ -4,6 +4,7 @@ Groups are sized up first. An ordinary one is solved within a task, which takes
 One that is huge, or piled on one spot, is solved by the joins in `bundles`. Both ways are exact.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,8 @@ TASK_PAIRS = 5_000_000
 
 _CELL_PER_GAP = 2.0
 
+Merger = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -59,20 +62,21 @@ class Clustering:
         sized = lookup(solved, summarize(solved, cluster, cluster_size="count(*)"), cluster)
         return labelled.unionByName(sized.drop(GROUP))
 
-    def gather(self, shapes: DataFrame, split_by: str | None = None) -> DataFrame:
-        """One row per cluster: the keys, and all other columns as its `members` in order of id.
+    def merge(self, shapes: DataFrame, gathered: Merger, scattered: Merger, split_by: str | None = None) -> DataFrame:
+        """One row per cluster, made by one of two functions that must give the same columns.
 
-        With `split_by`, a finished cluster gives one row for each value of that column.
+        `gathered` gets ordinary clusters: the keys, and all other columns as `members` in order of
+        id. The members of the others are never brought together. `scattered` gets them as rows with
+        their `cluster`, a struct of the keys and the smallest id as `cluster_id`, to aggregate by.
+        With `split_by`, a finished cluster counts as one for each value of that column.
         """
         light, heavy = self._by_weight(shapes)
-        gathered = self._solve_in_tasks(light, split_by)
+        merged = gathered(self._solve_in_tasks(light, split_by))
         if heavy is None:
-            return gathered
-        by_id = f"(a, b) -> IF(a.{self.shape_id} < b.{self.shape_id}, -1, 1)"
-        members = f"array_sort(collect_list({self._member(shapes)}), {by_id})"
-        cluster = [*self.keys, "cluster_id", *filter(None, [split_by])]
-        collected = summarize(self._solve_by_joins(heavy), cluster, members=members)
-        return gathered.unionByName(collected.select(*self.keys, "members"))
+            return merged
+        cluster = f"struct({listed(self.keys, ['cluster_id'], filter(None, [split_by]))}) AS cluster"
+        members = stage_table(self._solve_by_joins(heavy).selectExpr(*shapes.columns, cluster), "heavy-clusters")
+        return merged.unionByName(scattered(members))
 
     def _member(self, shapes: DataFrame) -> str:
         return f"struct({listed(name for name in shapes.columns if name not in self.keys)})"

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 
 from placeloom.functions import grid, planar, predicates
 from placeloom.functions.sql import literal
+from placeloom.operators.crowding import salted_join
 from placeloom.operators.relational import Names, compute_once, summarize
 from placeloom.storage.scratch import materialize
 
 FINEST_CELL = 512.0
 GRID_RATIO = 8
-# An index that is measured to be smaller than this is broadcast; a larger one is shuffled.
+# An index that is measured to be smaller than this is broadcast; a larger one is shuffled and salted.
 MAX_BROADCAST_BYTES = 16 << 20
 
 _BYTES_PER_TILE = 256
@@ -137,7 +138,10 @@ class AreaIndex:
         return "broadcast" if self.n_bytes < MAX_BROADCAST_BYTES else "merge"
 
     def _meet(self, visits: DataFrame) -> DataFrame:
-        return visits.join(self.tiles.hint(self._strategy), _TILE_KEY)
+        tiles = self.tiles.hint(self._strategy)
+        if self._strategy == "broadcast":
+            return visits.join(tiles, _TILE_KEY)
+        return salted_join(visits, tiles, _TILE_KEY).rows
 
     def _near_points(self, points: DataFrame) -> DataFrame:
         visits = _on_grids(points, map(literal, self.grids)).selectExpr(

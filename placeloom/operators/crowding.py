@@ -38,9 +38,10 @@ def salted_join(probes: DataFrame, targets: DataFrame, on: Names) -> Pairs:
     salts = ["_probe_share", "_target_share"]
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
         marked = rows.join(heavy, on, "left").selectExpr(
             *rows.columns,
-            f"pmod(xxhash64({listed(rows.columns)}), coalesce({own}_shares, 1)) AS _{own}_share",
+            f"pmod(xxhash64({listed(hashable)}), coalesce({own}_shares, 1)) AS _{own}_share",
             f"explode(sequence(0, coalesce({other}_shares, 1) - 1)) AS _{other}_share",
         )
         # A fixed number of partitions keeps the shares from being merged again for their few bytes.

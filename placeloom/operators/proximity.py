@@ -46,12 +46,13 @@ class LineIndex:
         """Cut once, for an index that several joins use."""
         return replace(self, pieces=materialize(self.pieces))
 
-    def near(self, shapes: DataFrame, on: Names) -> DataFrame:
+    def near(self, shapes: DataFrame, on: Names, condition: str = "true") -> DataFrame:
         """Pair compact polygons with the lines in reach that agree with them `on` some columns.
 
         The polygons are in `way`. Their other columns identify them and are kept, along with the
         line's and their `distance`; copies of a row give one pair. The cell is part of the join
-        key, so a very common value of `on` is spread over all the places where it occurs.
+        key, so a very common value of `on` is spread over all the places where it occurs, and a
+        crowded cell is salted. Pairs that fail the SQL `condition` are not even measured.
         """
         pair = [
             name
@@ -59,9 +60,8 @@ class LineIndex:
             if name not in ("way", "segments", *grid.CELL)
         ]
         visits = with_box_cells(shapes, planar.bounds(planar.vertices("way")), CELL_PER_REACH * self.reach)
-        measured = visits.join(self.pieces, [*grid.CELL, *on]).withColumn(
-            "gap", distance("way", "segments", first_is_area=True)
-        )
+        candidates = salted_join(visits, self.pieces, [*grid.CELL, *on]).rows.where(condition)
+        measured = candidates.withColumn("gap", distance("way", "segments", first_is_area=True))
         return summarize(measured, pair, distance="min(gap)").where(f"distance <= {literal(self.reach)}")
 
 

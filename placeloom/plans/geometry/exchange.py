@@ -18,17 +18,17 @@ SHAPE_KEY = ["country_code", "layer", "osm_id"]
 
 
 def shapes_of(layers: Layers, source: str) -> DataFrame:
-    """One import table's geometry `way`, each once. Footprints count as the layer `building`."""
+    """One import table's geometry `way`, copies included. Footprints count as the layer `building`."""
     layer = "'building' AS layer" if source == "buildings" else "layer"
-    return without_copies(getattr(layers, source).selectExpr("country_code", layer, "osm_id", "way"))
+    return getattr(layers, source).selectExpr("country_code", layer, "osm_id", "way")
 
 
 def export_wkb(layers: Layers, path: str) -> DataFrame:
     """Write all geometry as the binary column `wkb`, split by `source`, and return it as read back."""
-    encoded = union_all(
+    encoded = without_copies(union_all(
         shapes_of(layers, source).select(*SHAPE_KEY, F.lit(source).alias("source"), encode("way").alias("wkb"))
         for source, (encode, _) in CODECS.items()
-    )
+    ))
     encoded.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "source")
     return partitioned.read(encoded.sparkSession, path, encoded.schema)
 

@@ -13,6 +13,7 @@ from placeloom.storage.scratch import materialize, new_folder
 
 
 def _polygons_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Copies are still there: dropping them after measuring spares shuffling the geometry."""
     layers = Layers.read(spark, data_dir)
     return shapes_of(layers, "areas").unionByName(shapes_of(layers, "buildings")), shapes_of(layers, "lines")
 
@@ -35,25 +36,24 @@ def planar_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     polygons, lines = _polygons_and_lines(spark, data_dir)
-    return measure(polygons, planar.area_mass("way"), planar.vertices("way"), "mass.weight", "0D").unionByName(
-        measure(lines, planar.line_mass("way"), "way", "0D", "mass.weight")
-    )
+    of_polygons = measure(polygons, planar.area_mass("way"), planar.vertices("way"), "mass.weight", "0D")
+    return without_copies(of_polygons.unionByName(measure(lines, planar.line_mass("way"), "way", "0D", "mass.weight")))
 
 
 def geodesic_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """True lengths of lines and areas of polygons on the WGS84 ellipsoid."""
-    areas, lines = (without_copies(read_table(spark, data_dir, name)) for name in ("imp_areas", "imp_lines"))
-    return areas.select(*SHAPE_KEY, F.lit(0.0).alias("length_m"), geodesic_area("way").alias("area_m2")).unionByName(
-        lines.select(*SHAPE_KEY, geodesic_length("way").alias("length_m"), F.lit(0.0).alias("area_m2"))
-    )
+    areas, lines = (read_table(spark, data_dir, name) for name in ("imp_areas", "imp_lines"))
+    of_areas = areas.select(*SHAPE_KEY, F.lit(0.0).alias("length_m"), geodesic_area("way").alias("area_m2"))
+    of_lines = lines.select(*SHAPE_KEY, geodesic_length("way").alias("length_m"), F.lit(0.0).alias("area_m2"))
+    return without_copies(of_areas.unionByName(of_lines))
 
 
 def surface_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A representative point on every polygon and line."""
     polygons, lines = _polygons_and_lines(spark, data_dir)
     on_polygons = polygons.withColumn("way", surface.on_polygons("way"))
-    on_lines = lines.withColumn("way", surface.on_lines("array(way)", "way"))
-    return on_polygons.unionByName(on_lines).selectExpr(*SHAPE_KEY, "way.*")
+    on_lines = lines.withColumn("way", surface.on_lines("array(way)"))
+    return without_copies(on_polygons.unionByName(on_lines).selectExpr(*SHAPE_KEY, "way.*"))
 
 
 def points_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:

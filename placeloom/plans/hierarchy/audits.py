@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from placeloom.functions import surface
 from placeloom.functions.sql import literal
-from placeloom.functions.text import divergence
+from placeloom.functions.text import divergence, may_diverge_at_most
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.proximity import LineIndex
 from placeloom.operators.relational import cheapest_per_key, summarize
@@ -12,6 +12,7 @@ from placeloom.plans.hierarchy.buildings import ADDRESS_KEY, DISTANCE_TOLERANCE,
 from placeloom.plans.hierarchy.postcodes import coded_areas
 from placeloom.plans.hierarchy.regions import OBJECT_KEY
 from placeloom.sources.tables import without_copies
+from placeloom.storage.scratch import materialize
 
 # The share of a street name that may differ for it to pass as a misspelling.
 MAX_MISSPELLING = 0.3
@@ -24,8 +25,13 @@ def suggest_streets(addresses: DataFrame, by_name: DataFrame, streets: DataFrame
     """
     lost = addresses.where("housenumber != '' AND addr_street != ''").join(by_name, ADDRESS_KEY, "left_anti")
     named = streets.selectExpr("country_code", "osm_id AS street_osm_id", "name AS street_name", "segments AS way")
-    near = LineIndex.of(named, STREET_REACH).near(lost.select(*ADDRESS_KEY, "addr_street", "way"), ["country_code"])
-    compared = near.selectExpr("*", f"{divergence('lower(addr_street)', 'lower(street_name)')} AS divergence")
+    names = "lower(addr_street)", "lower(street_name)"
+    near = LineIndex.of(named, STREET_REACH).materialized().near(
+        materialize(lost.select(*ADDRESS_KEY, "addr_street", "way")),
+        ["country_code"],
+        may_diverge_at_most(*names, MAX_MISSPELLING),
+    )
+    compared = near.selectExpr("*", f"{divergence(*names)} AS divergence")
     alike = compared.where(f"divergence <= {literal(MAX_MISSPELLING)}")
     return cheapest_per_key(
         alike, ADDRESS_KEY, "distance", DISTANCE_TOLERANCE, ties=["street_osm_id"], tiers=["divergence"]

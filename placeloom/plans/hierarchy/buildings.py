@@ -1,11 +1,12 @@
 """Buildings: footprints and address points, tied to a street and merged by address."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placeloom.functions import planar, surface
-from placeloom.functions.sql import case_of, one_of
+from placeloom.functions.sql import case_of, one_of, record
 from placeloom.functions.text import clean_housenumber, starts_with_digit
-from placeloom.operators.clustering import Clustering
+from placeloom.operators.clustering import TASK_VERTICES, Clustering
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.proximity import LineIndex
 from placeloom.operators.relational import cheapest_per_key, lookup, summarize
@@ -22,17 +23,22 @@ METHOD_PREFERENCE = {"name": 1, "relation": 2, "point": 3}
 FOOTPRINT_CELL = 128.0
 
 ADDRESS_KEY = [*OBJECT_KEY, "source"]
+_ADDRESS = ["street_osm_id", "housenumber", "unit", "country_code"]
 _RELATION_KEY = ["rel_osm_id", "country_code"]
 _IS_USABLE = starts_with_digit(clean_housenumber("housenumber"))
 
 
 def pool_addresses(footprints: DataFrame, points: DataFrame) -> DataFrame:
-    """Footprints and address points in one form, told apart by `source`. Copies are still there."""
+    """Footprints and address points in one form, told apart by `source`. Copies are still there.
+
+    A footprint without a number never becomes a building, so it goes on without its geometry.
+    """
     shared = (*OBJECT_KEY, "addr_street", "addr_unit AS unit", "addr_postcode AS postcode")
     dots = points.where("layer = 'housenumber'").selectExpr(
         *shared, "'point' AS source", "kind AS housenumber", f"{planar.as_polygons('way')} AS way"
     )
-    return footprints.selectExpr(*shared, "'building' AS source", "housenumber", "way").unionByName(dots)
+    outline = "IF(housenumber != '', way, NULL) AS way"
+    return footprints.selectExpr(*shared, "'building' AS source", "housenumber", outline).unionByName(dots)
 
 
 def match_by_name(addresses: DataFrame, streets: DataFrame) -> DataFrame:
@@ -42,7 +48,8 @@ def match_by_name(addresses: DataFrame, streets: DataFrame) -> DataFrame:
     )
     named = streets.selectExpr("country_code", "name AS addr_street", "osm_id AS street_osm_id", "segments AS way")
     shapes = numbered.select(*ADDRESS_KEY, "addr_street", "way")
-    return LineIndex.of(named, STREET_REACH).near(shapes, ["addr_street", "country_code"]).drop("addr_street")
+    index = LineIndex.of(named, STREET_REACH).materialized()
+    return index.near(shapes, ["addr_street", "country_code"]).drop("addr_street")
 
 
 def match_by_relation(addresses: DataFrame, members: DataFrame, street_relations: DataFrame) -> DataFrame:
@@ -98,21 +105,22 @@ def choose_streets(addresses: DataFrame, by_name: DataFrame, by_relation: DataFr
     )
 
 
-def merge_candidates(candidates: DataFrame) -> DataFrame:
+def merge_candidates(candidates: DataFrame, task_vertices: int = TASK_VERTICES) -> DataFrame:
     """One building per cluster of near candidates with one address, and per postcode within it.
 
     Numbers are compared as they were typed and cleaned only afterwards.
     """
-    address = ["street_osm_id", "housenumber", "unit", "country_code"]
-    clustering = Clustering(address, "osm_id", BUILDING_GAP, areas=True)
-    merged = clustering.gather(candidates.where(_IS_USABLE), split_by="postcode").selectExpr(
-        "country_code",
+    clustering = Clustering(_ADDRESS, "osm_id", BUILDING_GAP, areas=True, task_vertices=task_vertices)
+    merged = clustering.merge(candidates.where(_IS_USABLE), _merge_gathered, _merge_scattered, split_by="postcode")
+    return merged.withColumn("housenumber", F.expr(clean_housenumber("housenumber")))
+
+
+def _merge_gathered(clusters: DataFrame) -> DataFrame:
+    merged = clusters.selectExpr(
+        *_ADDRESS,
+        "members[0].postcode AS postcode",
         "members[0].osm_id AS osm_id",
         "members.osm_id AS osm_ids",
-        "street_osm_id",
-        f"{clean_housenumber('housenumber')} AS housenumber",
-        "unit",
-        "members[0].postcode AS postcode",
         "flatten(filter(members, member -> member.method != 'point').way) AS polygons",
         "transform(filter(members, member -> member.method = 'point'), member -> member.way[0][0][0]) AS points",
     )
@@ -121,6 +129,27 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
     return merged.withColumns(spots).selectExpr(*merged.columns, *position)
 
 
+def _merge_scattered(candidates: DataFrame) -> DataFrame:
+    """Find each building's position by aggregation. Only its ids and geometry are collected."""
+    members = candidates.selectExpr(
+        "cluster", "osm_id", "method = 'point' AS is_point",
+        "IF(is_point, array(), way) AS polygons", "IF(is_point, array(way[0][0][0]), array()) AS points",
+    )
+    means = summarize(members, ["cluster"], mean=record(x="avg(get(points, 0).x)", y="avg(get(points, 0).y)"))
+    offered = F.concat(
+        surface.polygon_candidates("polygons", tolerance=surface.PLANE_TOLERANCE),
+        surface.vertex_candidates("points", "mean", tolerance=surface.PLANE_TOLERANCE),
+    )
+    offers = lookup(members, means, ["cluster"]).select("cluster", "is_point", F.inline(offered))
+    spots = cheapest_per_key(offers, ["cluster"], "cost", surface.PLANE_TOLERANCE, ["x", "y"], ["is_point"])
+    shapes = summarize(members, ["cluster"], parts="sort_array(collect_list(struct(osm_id, polygons, points)))")
+    return shapes.join(spots, "cluster").selectExpr(
+        *(f"cluster.{column}" for column in (*_ADDRESS, "postcode")),
+        "parts[0].osm_id AS osm_id", "parts.osm_id AS osm_ids",
+        "flatten(parts.polygons) AS polygons", "flatten(parts.points) AS points", "x", "y",
+    )
+
+
 def points_in_footprints(points: DataFrame, footprints: DataFrame) -> DataFrame:
     """Pair address points with the footprints that cover them, and tell whether their numbers agree."""
     index = AreaIndex.of(

@@ -9,6 +9,7 @@ from placeloom.sources.tables import without_copies
 from placeloom.storage.scratch import stage_table
 
 OBJECT_KEY = ["osm_id", "country_code"]
+IS_TOP_LEVEL = "layer = 'admin' AND admin_level = 2"
 
 
 def measure_areas(areas: DataFrame) -> DataFrame:
@@ -19,8 +20,7 @@ def measure_areas(areas: DataFrame) -> DataFrame:
 
 def pick_countries(areas: DataFrame) -> DataFrame:
     """An extract holds slivers of its neighbours; its own country is the largest top-level boundary."""
-    outlines = areas.where("layer = 'admin' AND admin_level = 2")
-    return first_per_key(outlines, ["country_code"], ["plane_area DESC", "osm_id"])
+    return first_per_key(areas.where(IS_TOP_LEVEL), ["country_code"], ["plane_area DESC", "osm_id"])
 
 
 def state_candidates(areas: DataFrame) -> DataFrame:

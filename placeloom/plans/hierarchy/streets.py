@@ -1,14 +1,15 @@
 """Streets: road pieces, assigned to cities and merged by name."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from placeloom.functions import planar, projection, surface
-from placeloom.functions.segments import distinct_segments
-from placeloom.functions.sql import case_of, one_of
+from placeloom.functions.segments import chained, distinct_segments, drawn_once
+from placeloom.functions.sql import case_of, one_of, record
 from placeloom.functions.text import as_integer, tag
-from placeloom.operators.clustering import Clustering
+from placeloom.operators.clustering import TASK_VERTICES, Clustering
 from placeloom.operators.containment import AreaIndex
-from placeloom.operators.relational import first_per_key, lookup, summarize
+from placeloom.operators.relational import cheapest_per_key, first_per_key, lookup, summarize
 from placeloom.plans.hierarchy.cities import POLYGON_KEY
 from placeloom.plans.hierarchy.regions import OBJECT_KEY
 from placeloom.sources.tables import without_copies
@@ -29,6 +30,8 @@ PIECE_GAP = 1000.0
 BOROUGH_LEVEL = 9
 
 _IS_STREET_KIND = one_of("kind", STREET_KINDS)
+_STREET_KEYS = ["city_osm_id", "name", "country_code"]
+_FROM_FIRST_ROAD = ["osm_id", "polygon_osm_id", "tags"]
 
 
 def street_class_roads(lines: DataFrame) -> DataFrame:
@@ -63,17 +66,53 @@ def explain_dropped(lines: DataFrame, holders: DataFrame, polygons: AreaIndex) -
     )
 
 
-def merge_roads(roads: DataFrame) -> DataFrame:
-    """One street per run of same-name roads in a city. It takes the id and tags of its first road."""
-    keys = ["city_osm_id", "name", "country_code"]
-    runs = Clustering(keys, "osm_id", PIECE_GAP).gather(roads.select(*keys, "osm_id", "polygon_osm_id", "tags", "way"))
+def merge_roads(roads: DataFrame, task_vertices: int = TASK_VERTICES) -> DataFrame:
+    """One street per run of same-name roads in a city, with a position `x`, `y` on it.
+
+    It takes the id and tags of its first road. Its `lines` hold each segment once, and `segments`
+    is their packed form.
+    """
+    clustering = Clustering(_STREET_KEYS, "osm_id", PIECE_GAP, task_vertices=task_vertices)
+    return clustering.merge(roads.select(*_STREET_KEYS, *_FROM_FIRST_ROAD, "way"), _merge_gathered, _merge_scattered)
+
+
+def _merge_gathered(runs: DataFrame) -> DataFrame:
     merged = runs.selectExpr(
-        *keys,
-        *(f"members[0].{column} AS {column}" for column in ("osm_id", "polygon_osm_id", "tags")),
+        *_STREET_KEYS,
+        *(f"members[0].{column} AS {column}" for column in _FROM_FIRST_ROAD),
         "members.osm_id AS osm_ids",
-        "members.way AS lines",
+        "members.way AS roads",
+    )
+    return merged.withColumns({
+        "lines": drawn_once("roads"), "segments": distinct_segments("roads"), "spot": surface.on_network("roads")
+    }).selectExpr("* EXCEPT (roads, spot)", "spot.x", "spot.y")
+
+
+def _merge_scattered(roads: DataFrame) -> DataFrame:
+    """Find each street's distinct segments and position by aggregation. Only its ids and final lines are collected."""
+    legs = roads.selectExpr(
+        "cluster", "osm_id",
+        "posexplode(transform(slice(way, 2, size(way)), (head, i) -> array(way[i], head))) AS (nth, leg)",
+    ).selectExpr("*", "sort_array(leg) AS ends")
+    distinct = first_per_key(legs, ["cluster", "ends"], ["osm_id", "nth"])
+    remains = summarize(distinct, ["cluster", "osm_id"], legs="sort_array(collect_list(struct(nth, leg))).leg")
+    remains = materialize(remains.select(
+        "cluster", "osm_id", chained("legs").alias("lines"), planar.line_mass("legs").alias("mass")
+    ))
+    centre = record(**{axis: f"try_divide(sum(mass.weight * mass.{axis}), sum(mass.weight))" for axis in "xy"})
+    eligible = "IF(size(way) > 2, slice(way, 2, size(way) - 2), way)"
+    offers = lookup(roads, summarize(remains, ["cluster"], centre=centre), ["cluster"]).select(
+        "cluster",
+        F.expr("size(way) = 2 AS is_end"),
+        F.inline(surface.vertex_candidates(eligible, "centre", tolerance=surface.PLANE_TOLERANCE)),
+    )
+    spots = cheapest_per_key(offers, ["cluster"], "cost", surface.PLANE_TOLERANCE, ["x", "y"], ["is_end"])
+    ids = summarize(roads, ["cluster"], osm_ids="sort_array(collect_list(osm_id))")
+    lines = summarize(remains, ["cluster"], lines="flatten(sort_array(collect_list(struct(osm_id, lines))).lines)")
+    first_roads = roads.where("osm_id = cluster.cluster_id")
+    return first_roads.join(spots, "cluster").join(ids, "cluster").join(lines, "cluster").select(
+        *_STREET_KEYS, *_FROM_FIRST_ROAD, "osm_ids", "lines", distinct_segments("lines").alias("segments"), "x", "y"
     )
-    return merged.withColumn("segments", distinct_segments("lines"))
 
 
 def street_relations(streets: DataFrame, members: DataFrame) -> DataFrame:
@@ -84,16 +123,15 @@ def street_relations(streets: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def describe(streets: DataFrame, relations: DataFrame, city_polygons: DataFrame) -> DataFrame:
-    """Add `rel_osm_ids`, the `city_area` in square degrees, and a position `x`, `y` on the street."""
+    """Add `rel_osm_ids`, and the `city_area` in square degrees."""
     relation_lists = summarize(
         relations.withColumnRenamed("street_osm_id", "osm_id"), OBJECT_KEY, rels="sort_array(collect_list(rel_osm_id))"
     )
     areas = city_polygons.select(
         *POLYGON_KEY, planar.area_mass(projection.polygons_in_degrees("way")).alias("city_mass")
     )
-    placed = streets.withColumn("spot", surface.on_lines("lines", "segments")).join(relation_lists, OBJECT_KEY, "left")
-    return lookup(placed, areas, POLYGON_KEY).selectExpr(
-        *streets.columns, "coalesce(rels, array()) AS rel_osm_ids", "city_mass.weight AS city_area", "spot.x", "spot.y"
+    return lookup(streets.join(relation_lists, OBJECT_KEY, "left"), areas, POLYGON_KEY).selectExpr(
+        *streets.columns, "coalesce(rels, array()) AS rel_osm_ids", "city_mass.weight AS city_area"
     )
 
 

@@ -17,7 +17,8 @@ def project_nodes(nodes: DataFrame) -> DataFrame:
 def _resolve(owners: DataFrame, parts: DataFrame) -> DataFrame:
     """Replace each owner's `refs` by the `way` of those parts, in order, if all of them exist.
 
-    The tags ride along on the first reference only, which saves joining them back.
+    The tags ride along on the first reference only, which saves joining them back. Copies of a part
+    are dropped only once they are gathered, which saves shuffling all parts twice.
     """
     references = owners.selectExpr(
         "country_code", "osm_id", "tags", "size(refs) AS n_refs", "posexplode(refs) AS (nth, ref_id)"
@@ -32,17 +33,15 @@ def _resolve(owners: DataFrame, parts: DataFrame) -> DataFrame:
         found,
         ["osm_id", "country_code", "n_refs"],
         tags="any_value(tags, true)",
-        found="collect_list(struct(nth, part))",
-    )
-    return gathered.where("size(found) = n_refs").selectExpr(
-        "country_code", "osm_id", "tags", "sort_array(found).part AS parts"
+        found="sort_array(collect_list(struct(nth, part)))",
     )
+    once = F.expr("filter(found, (one, i) -> i = 0 OR one.nth != found[i - 1].nth).part")
+    return compute_once(gathered, "parts", once).where("size(parts) = n_refs").drop("n_refs", "found")
 
 
 def assemble_lines(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """Distinct ways as lines. Those with a missing node or without length are left out."""
-    positions = project_nodes(nodes.dropDuplicates(["node_id", "country_code"]))
-    resolved = _resolve(ways.withColumnRenamed("way_id", "osm_id"), positions)
+    resolved = _resolve(ways.withColumnRenamed("way_id", "osm_id"), project_nodes(nodes))
     lines = compute_once(resolved, "way", F.expr("filter(parts, (vertex, nth) -> nth = 0 OR vertex != parts[nth - 1])"))
     return lines.where("size(way) >= 2").drop("parts")
 

@@ -48,7 +48,7 @@ def geohash_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
     laid_out = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     return summarize(
-        partitioned.save(laid_out, f"{out_dir or new_folder(spark, 'search')}/objects_by_geohash"),
+        partitioned.save(laid_out, f"{out_dir or new_folder(spark, 'search')}/objects_by_geohash", arranged=True),
         order[:2],
         n_objects="count(*)",
         n_streets="count_if(object_type = 'street')",

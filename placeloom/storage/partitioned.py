@@ -34,6 +34,8 @@ def replace(rows: DataFrame, root: str, **levels: Sequence[str]) -> None:
         return
     old_entries = {folder: files.any_entry(folder) for folder in folders}
     wanted = rows.where(" AND ".join(one_of(column, values) for column, values in levels.items()))
+    if len(levels.get("country_code", ())) > 1:
+        wanted = wanted.hint("rebalance", *levels)
     wanted.write.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", list(levels))
     unwritten = [
         folder for folder, old in old_entries.items() if (files.exists(old) if old else not files.exists(folder))
@@ -42,15 +44,20 @@ def replace(rows: DataFrame, root: str, **levels: Sequence[str]) -> None:
     run_together(rows.sparkSession, (partial(nothing.write.parquet, folder, "overwrite") for folder in unwritten))
 
 
-def write(rows: DataFrame, path: str, codes: countries.Codes | None = None) -> None:
-    """Replace the whole table, or only the countries in `codes`."""
+def write(rows: DataFrame, path: str, codes: countries.Codes | None = None, arranged: bool = False) -> None:
+    """Replace the whole table, or only the countries in `codes`.
+
+    Rows of several countries are first brought together by country, or every task would write a
+    file for each. Rows that are already `arranged` keep their partitions and their order.
+    """
     if codes is None:
+        rows = rows if arranged else rows.hint("rebalance", "country_code")
         rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "country_code")
     else:
         replace(rows, path, country_code=countries.normalize(codes))
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, arranged: bool = False) -> DataFrame:
     """Replace the table and return it as read back from storage."""
-    write(rows, path)
+    write(rows, path, arranged=arranged)
     return read(rows.sparkSession, path, rows.schema)

@@ -6,12 +6,13 @@ from itertools import product
 
 import pytest
 
-from placeloom.operators import containment, crowding
+from placeloom.operators import containment, crowding, proximity
 from placeloom.operators.clustering import Clustering
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.hull import convex_hulls
 from placeloom.operators.neighbours import count_within, k_nearest, nearest_within, pairs_within
 from placeloom.operators.proximity import LineIndex, nearest_point
+from placeloom.operators.relational import summarize
 from placeloom.schemas import DOUBLE, INT, LINE, LONG, POLYGONS, TEXT, columns
 from placeloom.storage.scratch import materialize
 from tests.brute.geometry import Shape, chains, great_circle, hull_area, plain
@@ -82,6 +83,7 @@ def scene(request, spark, monkeypatch):
     seed, finest, broadcast_limit = request.param
     monkeypatch.setattr(containment, "MAX_BROADCAST_BYTES", broadcast_limit)
     monkeypatch.setattr(containment, "GRID_RATIO", 2)
+    monkeypatch.setattr(crowding, "PAIRS_PER_SALT", 200)
     areas = random_areas(rng := random.Random(seed))
     return rng, areas, AreaIndex.of(frame_of(spark, areas, "area"), ["area"], finest)
 
@@ -116,7 +118,9 @@ def test_areas_in_areas(spark, scene):
     ) == pairs_where(areas, areas, Shape.covers)
 
 
-def test_shapes_near_lines(spark):
+@pytest.mark.parametrize("pairs_per_salt", [10**9, 20], ids=["plain", "salted"])
+def test_shapes_near_lines(spark, monkeypatch, pairs_per_salt):
+    monkeypatch.setattr(crowding, "PAIRS_PER_SALT", pairs_per_salt)
     rng = random.Random(4)
     shapes, lines = random_areas(rng)[1:25], random_lines(rng, 30, span=12) + [
         Shape(lines=[[(-1e6, -1e6), (1e6, 1e6)]])
@@ -131,6 +135,25 @@ def test_shapes_near_lines(spark):
     )
 
 
+@pytest.mark.parametrize("module", [proximity, containment], ids=["near lines", "in areas"])
+def test_pairs_of_one_crowded_cell_are_spread_over_many_tasks(spark, monkeypatch, setting, module):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(containment, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(crowding, "PAIRS_PER_SALT", 1000)
+    joins = []
+    monkeypatch.setattr(module, "salted_join", lambda *sides: joins.append(crowding.salted_join(*sides)) or joins[-1])
+    houses = frame_of(spark, [Shape(box(9, 9, 10 + nth / 10, 20)) for nth in range(600)], "house")
+    if module is proximity:
+        lines = frame_of(spark, [Shape(lines=[[(1, nth), (90, nth)]]) for nth in range(1, 51)], "line")
+        found = LineIndex.of(lines.drop("plane_area"), 400.0).near(houses, ["country_code"])
+    else:
+        points = spark.range(50).selectExpr("id", "'DE' AS country_code", "9.5D AS x", "10D AS y", "map(1, 2) AS tags")
+        found = AreaIndex.of(houses, ["house"]).covering_points(points)
+    tasks = joins[0].rows.selectExpr("spark_partition_id() AS task")
+    loads = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert found.count() == sum(loads) == 600 * 50 and len(loads) >= 8 and max(loads) < sum(loads) / 3
+
+
 def crowd(rng, x, y, n):
     starts = [(x + rng.uniform(0, 90), y + rng.uniform(0, 90)) for _ in range(n)]
     return [Shape(lines=[[start, (start[0] + 1, start[1] + 1)]]) for start in starts + starts[:3]]
@@ -161,7 +184,13 @@ def test_clusters(spark, areas, task_vertices):
     labels = sorted((nth, run[0], len(run)) for run in runs for nth in run)
     assert pairs_of(clustering.label(frame), "id", "cluster_id", "cluster_size") == labels
     pieces = [[nth for nth in run if nth % 3 == colour] for run in runs for colour in range(3)]
-    assert pairs_of(clustering.gather(frame, "colour"), "members.id") == sorted((piece,) for piece in pieces if piece)
+    merged = clustering.merge(
+        frame,
+        lambda clusters: clusters.selectExpr("members.id AS ids"),
+        lambda members: summarize(members, ["cluster"], ids="sort_array(collect_list(id))").select("ids"),
+        split_by="colour",
+    )
+    assert pairs_of(merged, "ids") == sorted((piece,) for piece in pieces if piece)
 
 
 def test_hulls_across_batches_and_partitions(spark, setting):
