@@ -2,7 +2,7 @@
 
 Features are coarsened to a few levels each, and Spark counts the buildings per resulting pattern.
 Training on that weighted histogram equals training on every building, while its size is bounded
-by the encoding: 101 formats times 17 levels for each of three numbers.
+by the encoding: at most 132 format units, times the logarithmic levels of three numbers.
 """
 
 import numpy as np
@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 
 from placeloom.operators.relational import lookup, summarize
 
-# Formats of at least one building in this many get a unit of their own in the network.
+# Formats of at least one building in this many get a unit of their own in the network. The others
+# share a few more units by their hash.
 COMMON_ONE_IN = 100
-TOP_LEVEL = 15
+SHARED_UNITS = 32
+# This many levels weigh as much as a format.
+LEVEL_SCALE = 15
 # Each numeric feature, and how many levels a doubling of it spans.
 LEVELS_PER_DOUBLING = {"street_distance_m": 1, "street_name_length": 2, "n_neighbours": 2}
 HIDDEN_UNITS = (16, 3, 16)
@@ -29,21 +32,26 @@ _FORMAT = "coalesce(number_format, 'none')"
 
 def _with_pattern(features: DataFrame, vocabularies: DataFrame) -> DataFrame:
     levels = (
-        f"IF({feature} IS NULL, -1, least(int(rint({steps} * log2(1 + {feature}))), {TOP_LEVEL})) AS {feature}_level"
+        f"IF({feature} IS NULL, -1, int(rint({steps} * log2(1 + {feature})))) AS {feature}_level"
         for feature, steps in LEVELS_PER_DOUBLING.items()
     )
     # One row per country code, of at most a hundred formats.
     known = features.join(vocabularies.select("country_code", "formats").hint("broadcast"), "country_code")
+    own_unit = f"nullif(array_position(formats, {_FORMAT}), 0)"
+    shared_unit = f"size(formats) + 1 + pmod(xxhash64({_FORMAT}), {SHARED_UNITS})"
     return known.selectExpr(
-        *features.columns, "size(formats) AS n_formats", f"array_position(formats, {_FORMAT}) AS format_number", *levels
+        *features.columns,
+        f"size(formats) + {SHARED_UNITS} AS n_formats",
+        f"coalesce({own_unit}, {shared_unit}) AS format_number",
+        *levels,
     )
 
 
 def _inputs(patterns: pd.DataFrame) -> np.ndarray:
-    """One unit per common format, and per number its level and whether it is missing."""
+    """The format units, and per number its level and whether it is missing."""
     formats = patterns["format_number"].to_numpy()[:, None] == np.arange(1, patterns["n_formats"].iloc[0] + 1)
     levels = patterns[_LEVELS].to_numpy()
-    return np.hstack([formats, np.maximum(levels, 0) / TOP_LEVEL, levels < 0])
+    return np.hstack([formats, np.maximum(levels, 0) / LEVEL_SCALE, levels < 0])
 
 
 def _forward(weights: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
@@ -61,6 +69,7 @@ def _train(histogram: pd.DataFrame) -> pd.DataFrame:
     inputs, shares = _inputs(histogram), (histogram["n"] / histogram["n"].sum()).to_numpy()[:, None]
     widths, random = (inputs.shape[1], *HIDDEN_UNITS, inputs.shape[1]), np.random.default_rng(0)
     weights = [random.normal(0, fan_in**-0.5, (fan_in + 1, fan_out)) for fan_in, fan_out in zip(widths, widths[1:])]
+    weights[-1][:] = 0
     drift, spread = ([np.zeros_like(matrix) for matrix in weights] for _ in range(2))
     for step in range(1, TRAINING_STEPS + 1):
         layers = _forward(weights, inputs)
@@ -83,10 +92,7 @@ def _score(patterns: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         return patterns.assign(reconstruction_error=0.0)
     inputs = _inputs(patterns)
     outputs = _forward([np.stack(matrix) for matrix in model["weights"].iloc[0]], inputs)[-1]
-    # A rare format is a unit that the network lacks, so all of it is lost.
-    return patterns.assign(
-        reconstruction_error=((outputs - inputs) ** 2).sum(axis=1) + (patterns["format_number"] == 0)
-    )
+    return patterns.assign(reconstruction_error=((outputs - inputs) ** 2).sum(axis=1))
 
 
 def fit(features: DataFrame) -> DataFrame:

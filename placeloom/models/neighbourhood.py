@@ -54,7 +54,7 @@ def mean_vectors(edges: DataFrame, encoder: NameEncoder) -> DataFrame:
 
 
 def fit(nodes: DataFrame, encoder: NameEncoder) -> np.ndarray:
-    """The correction that best leads from each node's `context` to the vector of its own `name`."""
+    """The correction that best leads from each node's `context` to the vector of its `name`; empty without nodes."""
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = None
@@ -90,7 +90,7 @@ def prediction_errors(nodes: DataFrame, encoder: NameEncoder, correction: np.nda
     @vectorized(DOUBLE)
     def error(contexts: pa.Array, names: pa.Array) -> pa.Array:
         inputs = _with_bias(contexts)
-        predicted = inputs[:, :-1] + inputs @ correction
+        predicted = inputs[:, :-1] + (inputs @ correction if len(correction) else 0)
         cosine = (predicted * encoder.encode(names)).sum(axis=1) / np.maximum(np.linalg.norm(predicted, axis=1), 1e-12)
         return pa.array(np.around(1 - cosine, 9))
 

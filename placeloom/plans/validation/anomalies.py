@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from placeloom.functions.sql import literal
 from placeloom.functions.text import housenumber_format
 from placeloom.models import neighbourhood
 from placeloom.models.name_vectors import NameEncoder
@@ -15,8 +16,10 @@ N_PEERS = 10
 # How far an object's regional neighbourhood reaches, and a building's, in metres.
 REGION_REACH_M = {"city": 50_000.0, "street": 1_000.0}
 BUILDING_REACH_M = 100.0
-# Prediction errors this many standard deviations above their group's mean are anomalies.
+# Prediction errors this many standard deviations above the mean of undoubted objects are anomalies.
 ANOMALY_DEVIATIONS = 2
+# The limit where there are no such objects, and how many of them count as much as it does.
+DEFAULT_ERROR_LIMIT, PRIOR_OBJECTS = 0.8, 10
 
 IS_COMPARED = "object_type IN ('city', 'street')"
 _TABLE = ["country_code", "object_type"]
@@ -53,6 +56,18 @@ def name_outliers(peers: DataFrame, encoder: NameEncoder) -> DataFrame:
     return flag_top_percent(materialize(unlikeness(peers, encoder)), _TABLE, "anomaly_score", "internal_id")
 
 
+def outlier_findings(scored: DataFrame) -> DataFrame:
+    """The `flagged` rows of scored names, for the flags table."""
+    return scored.where("flagged").selectExpr(
+        "internal_id",
+        *_TABLE,
+        "'name_vectors' AS source",
+        "'name_outlier' AS flag_type",
+        "CAST(NULL AS STRING) AS old_value",
+        "format_string('%.3f', anomaly_score) AS new_value",
+    )
+
+
 def _edges(centres: DataFrame, objects: DataFrame, *carry: str) -> DataFrame:
     """An edge from each centre to every other object of its country and type within regional reach."""
     queries = centres.select("internal_id", *_TABLE, "lon", "lat")
@@ -73,23 +88,37 @@ def neighbour_edges(centres: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def regional_anomalies(centres: DataFrame, objects: DataFrame, encoder: NameEncoder) -> DataFrame:
-    """For named centres with named neighbours, how badly those predict the centre's name vector."""
-    edges = _edges(centres.where("name IS NOT NULL"), objects.where("name IS NOT NULL"), "name")
-    contexts = materialize(neighbourhood.mean_vectors(edges, encoder).join(compared_names(centres), "internal_id"))
-    errors = materialize(
-        neighbourhood.prediction_errors(contexts, encoder, neighbourhood.fit(contexts, encoder)).drop("context")
+    """For every centre, how badly its neighbours predict its name vector, and whether that `is_anomaly`.
+
+    Centres are under suspicion, so nothing is learned from them. Half of the other objects fit the
+    model, and the errors of the other half set the `error_limit` of each country and type. The
+    error is null for a centre without a name or without named neighbours.
+    """
+    named = objects.where(f"{IS_COMPARED} AND name IS NOT NULL")
+    roles = compared_names(named).join(centres.selectExpr("internal_id", "'centre' AS role"), "internal_id", "left")
+    contexts = materialize(
+        neighbourhood.mean_vectors(_edges(named, named, "name"), encoder).join(roles, "internal_id").selectExpr(
+            "* EXCEPT (role)", "coalesce(role, IF(xxhash64(internal_id) > 0, 'training', 'control')) AS role"
+        )
     )
-    usual = summarize(
-        errors, _TABLE, limit=f"avg(prediction_error) + {ANOMALY_DEVIATIONS} * stddev_pop(prediction_error)"
+    correction = neighbourhood.fit(contexts.where("role = 'training'"), encoder)
+    errors = materialize(
+        neighbourhood.prediction_errors(contexts.where("role != 'training'"), encoder, correction).drop("context")
     )
+    own = f"avg(prediction_error) + {ANOMALY_DEVIATIONS} * stddev(prediction_error)"
+    default = literal(DEFAULT_ERROR_LIMIT)
+    blend = f"(count(*) * ({own}) + {PRIOR_OBJECTS} * {default}) / (count(*) + {PRIOR_OBJECTS})"
     # Two rows per country code.
-    return errors.join(usual.hint("broadcast"), _TABLE).selectExpr(
+    limits = summarize(errors.where("role = 'control'"), _TABLE, fitted=f"round({blend}, 9)").hint("broadcast")
+    measured = centres.join(errors.select("internal_id", "n_neighbours", "prediction_error"), "internal_id", "left")
+    return measured.join(limits, _TABLE, "left").selectExpr(
         "internal_id",
         *_TABLE,
         "name",
-        "n_neighbours",
+        "coalesce(n_neighbours, 0) AS n_neighbours",
         "prediction_error",
-        "prediction_error > limit + 1e-9 AS is_anomaly",
+        f"coalesce(fitted, {default}) AS error_limit",
+        "coalesce(prediction_error > error_limit, false) AS is_anomaly",
     )
 
 

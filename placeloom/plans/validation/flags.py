@@ -10,6 +10,8 @@ from placeloom.storage import partitioned
 from placeloom.storage.files import Files, OwnFolder
 
 FINDING = ("internal_id", "country_code", "source", "flag_type", "old_value", "new_value")
+# What a finding may also tell about its object.
+DETAILS = ("object_type", "osm_id", "updated_at")
 
 
 class FlagTable:
@@ -23,6 +25,11 @@ class FlagTable:
         flags = partitioned.read(self._spark, self.path, schemas.FLAGS)
         return flags if run_id is None else flags.where(f"run_id = {literal(run_id)}")
 
+    def run_ids(self) -> list[str]:
+        files = Files(self._spark, self.path)
+        folders = (f"{self.path}/{name}" for name in files.names(self.path) if name.startswith("country_code="))
+        return sorted({run.removeprefix("run_id=") for folder in folders for run in files.names(folder)})
+
     def append(self, findings: DataFrame, run_id: str | None = None) -> str:
         """Give findings an id and a time, and add them as one run. Returns the run's id.
 
@@ -33,6 +40,7 @@ class FlagTable:
         stamped = findings.selectExpr(
             f"concat_ws('-', {literal(run_id)}, country_code, monotonically_increasing_id()) AS id",
             *FINDING,
+            *(detail for detail in DETAILS if detail in findings.columns),
             "current_timestamp() AS detected_at",
         )
         incoming = OwnFolder(self._spark, self.path, "_incoming")

@@ -8,7 +8,7 @@ from placeloom.functions.sql import literal, one_of
 from placeloom.functions.text import divergence
 from placeloom.models import transliteration
 from placeloom.models.language import MIN_TEXT_LENGTH, LanguageDetector
-from placeloom.operators.relational import summarize
+from placeloom.operators.relational import lookup, summarize
 from placeloom.plans.validation.flags import FlagTable
 from placeloom.storage.scratch import materialize
 
@@ -22,10 +22,13 @@ CHECKED_LANGUAGES = (
     "ro", "ru", "sr", "sk", "sl", "es", "sw", "sv", "ta", "te", "th", "tr", "uk", "ur", "vi",
 )
 MIN_CONFIDENCE = 0.7
-# A translation is only judged where its pair of languages has this many examples, and only flagged
-# if more than this share of it differs.
-MIN_TRANSLATION_EXAMPLES = 10
-MIN_TRANSLATION_DIVERGENCE = 0.5
+# The bounds of the share of a rendering that may differ before it is flagged.
+LOWEST_FENCE, HIGHEST_FENCE = 0.5, 0.9
+# With this many examples, the fence of a pair of languages counts as much as that of all pairs together.
+PRIOR_EXAMPLES = 10
+
+# A language code with optional script or region, unlike keys such as name:left or name:etymology.
+_LANGUAGE_KEY = r"\Aname:[a-z]{2,3}([-_][A-Za-z0-9]+)*\z"
 
 
 def translated_names(objects: DataFrame) -> DataFrame:
@@ -55,18 +58,27 @@ def flag_wrong_languages(objects: DataFrame, detector: LanguageDetector, flags:
         f"'{detector.name}' AS source",
     ))
     flags.append(findings)
-    counts = dict(sorted(findings.groupBy("country_code").count().collect()))
+    is_learned = one_of("old_value", [f"name:{code}" for code in detector.priors])
+    totals = summarize(findings, ["country_code"], n="count(*)", n_unlearned=f"count_if(NOT {is_learned})").collect()
+    counts = {row.country_code: row.n for row in sorted(totals)}
     log.info("language flags per country: %s; in total: %d", counts, sum(counts.values()))
+    if n_unlearned := sum(row.n_unlearned for row in totals):
+        log.warning("%d of these flags are on languages that the detector has not learned", n_unlearned)
     return findings
 
 
 def compare_translations(objects: DataFrame) -> DataFrame:
     """Render each city's names in one of its other languages, and compare with the tag there.
 
-    That language is English where the city has it. How far a good rendering is off depends on the
-    two languages, so a name is `flagged` if it is an outlier among the names of its pair.
+    Every non-empty name in any language takes part, and the target is English where the city has
+    it. How far a good rendering is off depends on the two languages, so a name is `flagged` beyond
+    the upper `fence` of its pair. The fewer `n_examples` the pair has, the closer that is to the
+    fence of all names.
     """
-    names = translated_names(objects.where("object_type = 'city'"))
+    tags = objects.where("object_type = 'city'").selectExpr("internal_id", "country_code", "explode(tags)")
+    names = tags.where(f"value != '' AND key RLIKE {literal(_LANGUAGE_KEY)}").selectExpr(
+        "*", "substring_index(key, ':', -1) AS lang", r"replace(value, '\n', ' ') AS tag_value"
+    )
     per_city = summarize(
         names,
         ["internal_id", "country_code"],
@@ -80,11 +92,11 @@ def compare_translations(objects: DataFrame) -> DataFrame:
     # Many names are not respelled at all, so the name as it stands may fit instead.
     closest = f"least({divergence('rendering', 'target')}, {divergence('source', 'target')})"
     compared = materialize(rendered.selectExpr("*", f"{closest} AS divergence"))
-    spread = summarize(
-        compared, transliteration.LANGUAGES, n="count(*)", quartiles="percentile(divergence, array(0.25D, 0.75D))"
-    )
-    fence = f"greatest(least(2 * quartiles[1] - quartiles[0], 0.9D), {literal(MIN_TRANSLATION_DIVERGENCE)})"
-    # One row per pair of checked languages.
-    return compared.join(spread.hint("broadcast"), transliteration.LANGUAGES).selectExpr(
-        *compared.columns, f"n >= {MIN_TRANSLATION_EXAMPLES} AND divergence > {fence} AS flagged"
+    upper_fence = "2 * percentile(divergence, 0.75D) - percentile(divergence, 0.25D)"
+    own = f"greatest(least({upper_fence}, {literal(HIGHEST_FENCE)}), {literal(LOWEST_FENCE)})"
+    pooled = literal(compared.selectExpr(own).first()[0])
+    blend = f"round((count(*) * {own} + {PRIOR_EXAMPLES} * {pooled}) / (count(*) + {PRIOR_EXAMPLES}), 9)"
+    fences = summarize(compared, transliteration.LANGUAGES, n_examples="count(*)", fence=blend)
+    return lookup(compared, fences, transliteration.LANGUAGES).selectExpr(
+        *compared.columns, "n_examples", "fence", "divergence > fence AS flagged"
     )

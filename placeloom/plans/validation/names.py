@@ -7,12 +7,13 @@ from placeloom.functions.sql import case_of, literal, one_of
 from placeloom.functions.text import divergence, tag
 from placeloom.operators.neighbours import nearest_within
 from placeloom.operators.relational import lookup
+from placeloom.schemas import NAMED_TYPES
 
-NAMED_TYPES = ("state", "city", "street", "natural_feature")
 IS_NAMED_TYPE = one_of("object_type", NAMED_TYPES)
 IDENTITY = ["country_code", "object_type", "osm_id"]
 
 FINE, SUSPECT, REJECTED = 0, 1, 2
+VERDICT = ("validation_status", "validation_score")
 MIN_NAME_LENGTH = 3
 # The share of a name that may differ from an outside source's before it is flagged.
 MAX_WIKI_DIVERGENCE = 0.30
@@ -27,7 +28,8 @@ def _cities(objects: DataFrame) -> DataFrame:
     return objects.where("object_type = 'city'")
 
 
-def _compare_names(stored: DataFrame, arriving: DataFrame, how: str) -> DataFrame:
+def compare_names(stored: DataFrame, arriving: DataFrame, how: str) -> DataFrame:
+    """The names that differ in a join of the given kind: `full` finds vanished objects too, `left` does not."""
     before = stored.where(IS_NAMED_TYPE).selectExpr(*IDENTITY, "internal_id AS stored_id", "name AS old_value")
     after = arriving.where(IS_NAMED_TYPE).selectExpr(*IDENTITY, "internal_id", "name AS new_value", "updated_at")
     flag_type = """CASE WHEN old_value IS NULL THEN 'name_added'
@@ -45,16 +47,17 @@ def _compare_names(stored: DataFrame, arriving: DataFrame, how: str) -> DataFram
 
 def changes_by_reload(stored: DataFrame, dumps: DataFrame) -> DataFrame:
     """The names that restoring the dumps would change, delete or add."""
-    return _compare_names(countries.only(stored, countries.present_in(dumps)), dumps, "full").drop("updated_at")
+    return compare_names(countries.only(stored, countries.present_in(dumps)), dumps, "full").drop("updated_at")
 
 
 def changes_on_arrival(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Changed and added names among rows that may be a stream. Deletions show only once all is in."""
-    return _compare_names(stored, arriving.where("name IS NOT NULL"), "left")
+    return compare_names(stored, arriving.where("name IS NOT NULL"), "left")
 
 
 def with_status(objects: DataFrame, status: str) -> DataFrame:
-    return objects.selectExpr("*", f"{status} AS validation_status").selectExpr(
+    unjudged = objects.drop(*VERDICT)
+    return unjudged.selectExpr("*", f"{status} AS validation_status").selectExpr(
         "*", "1 - validation_status / 2 AS validation_score"
     )
 
@@ -74,7 +77,7 @@ def apply_rules(objects: DataFrame) -> DataFrame:
         WHEN object_type = 'city' AND has_streets IS NULL THEN {SUSPECT}
         ELSE {FINE} END"""
     judged = with_status(objects.where(IS_NAMED_TYPE).join(with_streets.distinct(), IDENTITY[::-1], "left"), status)
-    return judged.selectExpr(*objects.columns, "validation_status", "validation_score")
+    return judged.select(*dict.fromkeys([*objects.columns, *VERDICT]))
 
 
 def _diverging(pairs: DataFrame, source: str, limit: float) -> DataFrame:
@@ -88,7 +91,7 @@ def wiki_mismatches(objects: DataFrame, wiki: DataFrame) -> DataFrame:
     """Cities whose name strays from a title of their item in the country's primary language."""
     cities = _cities(objects).where("name IS NOT NULL").selectExpr(
         "internal_id",
-        "country_code",
+        *IDENTITY,
         "name AS new_value",
         f"{tag('wikidata')} AS wd_page_title",
         f"{case_of('country_code', countries.PRIMARY_LANGUAGE)} AS lang",
@@ -101,7 +104,7 @@ def wiki_mismatches(objects: DataFrame, wiki: DataFrame) -> DataFrame:
 
 def nearest_places(objects: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The cities that have a gazetteer place of their country in reach, each with the nearest."""
-    cities = _cities(objects).select("internal_id", "country_code", "name", "lon", "lat")
+    cities = _cities(objects).select("internal_id", *IDENTITY, "name", "lon", "lat")
     places = gazetteer.where("feature_class IN ('P', 'A')").selectExpr(
         "country_code", "place_id", "name AS place_name", "lon", "lat"
     )
@@ -111,6 +114,12 @@ def nearest_places(objects: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def gazetteer_mismatches(objects: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Cities whose name strays from that of the nearest gazetteer place."""
     pairs = nearest_places(objects.where("name IS NOT NULL"), gazetteer).selectExpr(
-        "internal_id", "country_code", "place_id", "place_name AS old_value", "name AS new_value"
+        "internal_id", *IDENTITY, "place_id", "place_name AS old_value", "name AS new_value"
     )
     return _diverging(pairs, GAZETTEER_SOURCE, MAX_GAZETTEER_DIVERGENCE)
+
+
+def outside_mismatches(objects: DataFrame, wiki: DataFrame | None, gazetteer: DataFrame | None) -> list[DataFrame]:
+    """The findings of each outside source that is at hand."""
+    checks = (wiki_mismatches, wiki), (gazetteer_mismatches, gazetteer)
+    return [check(objects, source) for check, source in checks if source is not None]

@@ -24,13 +24,13 @@ def validate(
         findings = spark.createDataFrame([], schemas.FLAGS)
     else:
         judged = names.apply_rules(objects)
-        checks = names.wiki_mismatches(objects, wiki), names.gazetteer_mismatches(objects, gazetteer)
-        findings = union_all(check.select(*FINDING) for check in checks)
+        checks = names.outside_mismatches(objects, wiki, gazetteer)
+        findings = union_all(check.select(*FINDING, "object_type", "osm_id") for check in checks)
     flags, tables = FlagTable(spark, f"{out_dir}/flags"), f"{out_dir}/objects"
     routed = judged.selectExpr("*", "object_type AS table_name")
     run_id, _ = run_together(spark, [
         lambda: flags.append(findings),
-        lambda: partitioned.replace(routed, tables, table_name=names.NAMED_TYPES, country_code=codes),
+        lambda: partitioned.replace(routed, tables, table_name=schemas.NAMED_TYPES, country_code=codes),
     ])
     written = partitioned.read(spark, tables, schemas.columns(judged.schema, table_name=schemas.TEXT))
     return countries.only(written.drop("table_name"), codes), flags.read(run_id)

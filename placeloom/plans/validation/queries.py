@@ -15,6 +15,7 @@ from placeloom.models.name_vectors import NameEncoder
 from placeloom.operators.numbering import flag_top_percent
 from placeloom.operators.relational import summarize
 from placeloom.plans.validation import anomalies, integrity, languages, names, phase, review
+from placeloom.plans.validation.feedback import ReviewedModel
 from placeloom.plans.validation.flags import FlagTable
 from placeloom.session import run_together
 from placeloom.sources.tables import read_table
@@ -161,21 +162,22 @@ def nearest_peer_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.nearest_peers(_dumps(spark, data_dir))
 
 
-def name_embedding_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score how unlike its peers' each city and street name is, and flag the oddest percent."""
+def name_embedding_outliers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score how unlike its peers' each city and street name is, and flag the oddest percent.
+
+    The model is the `ReviewedModel` saved in `model_dir`, or else one learned from these names.
+    """
     objects = _dumps(spark, data_dir)
-    peers, encoder = run_together(
-        spark, [lambda: anomalies.named_peers(objects), lambda: NameEncoder.fit(anomalies.compared_names(objects))]
-    )
-    scored = anomalies.name_outliers(peers, encoder)
-    _flags(spark, out_dir).append(scored.where("flagged").selectExpr(
-        "internal_id",
-        "country_code",
-        "'name_vectors' AS source",
-        "'name_outlier' AS flag_type",
-        "CAST(NULL AS STRING) AS old_value",
-        "format_string('%.3f', anomaly_score) AS new_value",
-    ))
+
+    def encoder() -> NameEncoder:
+        if model_dir:
+            return ReviewedModel.load(spark, model_dir).encoder
+        return NameEncoder.fit(anomalies.compared_names(objects))
+
+    scored = anomalies.name_outliers(*run_together(spark, [lambda: anomalies.named_peers(objects), encoder]))
+    _flags(spark, out_dir).append(anomalies.outlier_findings(scored))
     return scored
 
 

@@ -1,19 +1,12 @@
-"""The queue of flagged objects for human review, and learning from the verdicts."""
+"""The queue of flagged objects for human review."""
 
 from pyspark.sql import DataFrame
 
-from placeloom.models.name_vectors import NameEncoder
 from placeloom.operators.numbering import with_position
-from placeloom.operators.relational import first_per_key, lookup, summarize, union_all
-from placeloom.plans.validation import anomalies, names
+from placeloom.operators.relational import summarize, union_all
+from placeloom.plans.validation import names
 from placeloom.storage.scratch import materialize
 
-CONFIRMED, FALSE_POSITIVE, UNCLEAR = "confirmed", "false_positive", "unclear"
-# A region or country gets a threshold of its own from this many clear verdicts on.
-MIN_VERDICTS = 10
-DEFAULT_THRESHOLD = 0.95
-_SCORE_STEPS = 200
-
 
 def flagged_objects(stored: DataFrame, dumps: DataFrame, wiki: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The dumps' objects that any check doubts, with the `reasons` in alphabetical order."""
@@ -33,79 +26,3 @@ def queue(flagged: DataFrame) -> DataFrame:
     entries = materialize(flagged.selectExpr(*shown, "importance"))
     ranked = with_position(entries, ["country_code"], ["importance IS NULL", "-importance", "internal_id"])
     return ranked.selectExpr(*shown, "position AS queue_position")
-
-
-def _with_region(objects: DataFrame) -> DataFrame:
-    """Cities and streets with their `state_osm_id`, which a street has through its city."""
-    city = ["city_osm_id", "country_code"]
-    cities = objects.where("object_type = 'city'").selectExpr("country_code", "osm_id AS city_osm_id", "state_osm_id")
-    located = lookup(
-        objects.where(anomalies.IS_COMPARED), summarize(cities, city, city_state="min(state_osm_id)"), city
-    )
-    return located.selectExpr("internal_id", "coalesce(state_osm_id, city_state) AS state_osm_id")
-
-
-def _best_thresholds(histogram: DataFrame, scope: list[str], name: str) -> DataFrame:
-    """Per scope with enough verdicts, the score from which flagging has the best F1 on them."""
-    steps = summarize(histogram, [*scope, "step"], hits="sum(hits)", misses="sum(misses)")
-    by_scope = f"PARTITION BY {', '.join(scope)}"
-    cut = steps.selectExpr(
-        *scope,
-        "step",
-        f"sum(hits) OVER ({by_scope} ORDER BY step DESC) AS caught",
-        f"sum(misses) OVER ({by_scope} ORDER BY step DESC) AS false_alarms",
-        f"sum(hits) OVER ({by_scope}) AS all_hits",
-        f"sum(hits + misses) OVER ({by_scope}) AS n_verdicts",
-    ).where(f"n_verdicts >= {MIN_VERDICTS} AND all_hits > 0")
-    best = first_per_key(cut, scope, ["caught / (caught + false_alarms + all_hits) DESC", "step DESC"])
-    return best.selectExpr(*scope, f"step AS {name}")
-
-
-def tune(objects: DataFrame, verdicts: DataFrame, encoder: NameEncoder) -> tuple[NameEncoder, DataFrame]:
-    """Refine the name model by `verdicts` (internal_id, verdict), and fit thresholds to its scores.
-
-    Returns the refined encoder and one row per country and state: its `threshold`, whether that is
-    the region's own, the country's or the default, and what flagging at it gives.
-    """
-    peers = materialize(anomalies.named_peers(objects))
-    votes = summarize(
-        verdicts,
-        ["internal_id"],
-        vote=f"signum(count_if(verdict = '{CONFIRMED}') - count_if(verdict = '{FALSE_POSITIVE}'))",
-    )
-    refined = encoder.refined(
-        peers.join(votes.where("vote != 0"), "internal_id").selectExpr("name", "peer_name", "vote > 0 AS apart")
-    )
-    scored = (
-        anomalies.unlikeness(peers, refined)
-        .join(_with_region(objects), "internal_id")
-        .join(votes, "internal_id", "left")
-        .selectExpr("*", "struct(country_code, state_osm_id) AS region")
-    )
-    histogram = materialize(summarize(
-        scored.selectExpr("*", f"floor(anomaly_score * {_SCORE_STEPS}) AS step"),
-        ["country_code", "region", "step"],
-        n="count(*)",
-        hits="count_if(vote > 0)",
-        misses="count_if(vote < 0)",
-    ))
-    fitted = (
-        histogram.join(_best_thresholds(histogram, ["region"], "regional"), "region", "left")
-        .join(_best_thresholds(histogram, ["country_code"], "national"), "country_code", "left")
-        .selectExpr(
-            "*",
-            f"coalesce(regional, national, {round(DEFAULT_THRESHOLD * _SCORE_STEPS)}) AS cut",
-            "nvl2(regional, 'region', nvl2(national, 'country', 'default')) AS basis",
-        )
-    )
-    report = summarize(
-        fitted,
-        ["region", "basis", "cut"],
-        n_objects="sum(n)",
-        n_flagged="sum(IF(step >= cut, n, 0))",
-        n_confirmed="sum(hits)",
-        n_confirmed_flagged="sum(IF(step >= cut, hits, 0))",
-        n_false_positives="sum(misses)",
-        n_false_positives_flagged="sum(IF(step >= cut, misses, 0))",
-    )
-    return refined, report.selectExpr("region.*", f"cut / {_SCORE_STEPS} AS threshold", "* EXCEPT (region, cut)")

@@ -9,15 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from placeloom import schemas
+from placeloom.models import autoencoder
 from placeloom.models.language import LanguageDetector
 from placeloom.models.name_vectors import NameEncoder
-from placeloom.plans.validation import anomalies, queries, review
+from placeloom.plans.validation import anomalies, feedback, languages, queries
 from placeloom.plans.validation.flags import FlagTable
 from placeloom.sources.tables import read_table
+from placeloom.storage.scratch import materialize
 from tests.brute.objects import Objects
 from tests.brute.rows import grouped, table, where
 from tests.compare import assert_same_rows, rows_of
-from tests.worlds import write_tables
+from tests.worlds import as_frame, write_tables
 
 CYRILLIC = str.maketrans("abdeiklmnorstu", "абдеиклмнорсту")
 PLANTED = range(0, 300, 12)
@@ -118,28 +121,76 @@ def test_neighbours_predict_usual_names_better_than_foreign_ones(spark, planted_
     assert found <= set(PLANTED) and len(found) > 0.8 * len(PLANTED)
 
 
+def test_odd_name_stands_out_among_three_centres_and_a_nameless_one_is_kept(spark, planted_dir):
+    objects = read_table(spark, planted_dir, "dump_objects").where("internal_id % 12 != 0 OR internal_id = 12")
+    encoder = NameEncoder.fit(anomalies.compared_names(objects))
+    found = anomalies.regional_anomalies(objects.where("internal_id IN (1, 12, 13)"), objects, encoder)
+    assert sorted(found.selectExpr("internal_id", "prediction_error IS NULL", "is_anomaly").collect()) == [
+        (1, True, False), (12, False, True), (13, False, False)
+    ]
+
+
+def test_short_names_and_rare_languages_are_compared_too(spark, planted_dir):
+    cases = [
+        ({"name:en": "Bern", "name:ru": "Владивосток"}, True),
+        ({"name:en": "Dortmund", "name:ru": "ЖЖЖ"}, True),
+        ({"name:en": "Dortmund", "name:fr": "Zzzzzzzzzz"}, True),
+        ({"name:en": "Ulm", "name:ru": "Улм", "name:etymology": "a marsh", "name:it": ""}, False),
+        ({"name:gsw": "Basel", "name:sr-Latn": "Bazel"}, False),
+    ]
+    cities = [
+        {"internal_id": 1000 + nth, "country_code": "CH", "object_type": "city", "tags": tags}
+        for nth, (tags, _) in enumerate(cases)
+    ]
+    objects = read_table(spark, planted_dir, "store_objects").union(as_frame(spark, cities, schemas.OBJECT_CORE))
+    compared = languages.compare_translations(objects).where("internal_id >= 1000").orderBy("internal_id")
+    assert [row.flagged for row in compared.collect()] == [is_wrong for _, is_wrong in cases]
+
+
 def test_translations_are_learned_and_unrelated_ones_flagged(spark, planted_dir):
     rows = rows_of(queries.translation_consistency(spark, planted_dir))
     assert {row["internal_id"] for row in where(rows, flagged=True)} == set(PLANTED)
     assert fmean(row["rendering"] == row["target"] for row in where(rows, flagged=False)) > 0.9
 
 
-def test_verdicts_sharpen_the_name_model_and_set_regional_thresholds(spark, planted_dir, tmp_path):
-    objects = read_table(spark, planted_dir, "dump_objects")
-    verdicts = [
-        (number, review.CONFIRMED if number in PLANTED else review.FALSE_POSITIVE) for number in range(3, 150)
-    ] + [(290, review.UNCLEAR)]
-    encoder = NameEncoder.fit(anomalies.compared_names(objects))
-    refined, report = review.tune(objects, spark.createDataFrame(verdicts, ["internal_id", "verdict"]), encoder)
-    reviewed, unreviewed = sorted(rows_of(report), key=lambda row: row["state_osm_id"])
+def test_verdicts_sharpen_the_name_model_and_set_thresholds_that_hold_on_unseen_names(spark, planted_dir, tmp_path):
+    objects, path = read_table(spark, planted_dir, "dump_objects"), str(tmp_path / "model")
+    given = [(number, feedback.CONFIRMED if number in PLANTED else feedback.FALSE_POSITIVE) for number in range(3, 150)]
+    verdicts = spark.createDataFrame([*given, (290, feedback.UNCLEAR)], ["internal_id", "verdict"])
+    peers = materialize(anomalies.named_peers(objects))
+    fitted = feedback.ReviewedModel.fit(objects, peers, verdicts, capacity=0.2)
+    model = fitted.save(path)
+    assert np.array_equal(model.encoder.weights, fitted.encoder.weights)
+
+    judged = materialize(model.judge(objects, peers))
+    report = rows_of(feedback.regional_report(judged, verdicts))
+    reviewed, unreviewed = sorted(report, key=lambda row: row["state_osm_id"])
     assert (reviewed["basis"], unreviewed["basis"], reviewed["n_confirmed"]) == ("region", "country", 12)
     assert reviewed["n_confirmed_flagged"] >= 9 and reviewed["n_false_positives_flagged"] <= 3
+    unseen = {row["internal_id"] for row in rows_of(judged.where("flagged AND internal_id >= 150"))}
+    assert len(unseen & set(PLANTED)) >= 8 and len(unseen - set(PLANTED)) <= 3
 
     vandalized, clean = pa.array(["kalemubad жщю"]), pa.array(["tarosibad"])
-    before, after = ((model.encode(vandalized) * model.encode(clean)).sum() for model in (encoder, refined))
+    encoders = NameEncoder.fit(anomalies.compared_names(objects)), model.encoder
+    before, after = ((encoder.encode(vandalized) * encoder.encode(clean)).sum() for encoder in encoders)
     assert after < before
-    refined.save(spark, str(tmp_path / "model"))
-    assert np.array_equal(NameEncoder.load(spark, str(tmp_path / "model")).weights, refined.weights)
+    rescored = queries.name_embedding_outliers(spark, planted_dir, model_dir=path)
+    assert_same_rows(rescored.select("internal_id", "anomaly_score"), rows_of(judged))
+
+
+def test_unseen_formats_and_ever_larger_distances_reconstruct_worse(spark):
+    def houses(n, number_format, distance):
+        return spark.range(n).selectExpr(
+            "id", "'CH' AS country_code", f"{number_format} AS number_format", f"{distance} AS street_distance_m",
+            "10 + id % 7 AS street_name_length", "id % 5 AS n_neighbours",
+        )
+
+    model = materialize(autoencoder.fit(houses(500, "IF(id % 4 = 0, '9a', '9')", "20D + id % 90")))
+    unseen = houses(141, "IF(id = 140, 'a-9', '9')", "IF(id = 140, 50D, 50 * pow(100, id / 35))").where("id % 35 = 0")
+    *by_distance, odd_format = (
+        row.reconstruction_error for row in autoencoder.reconstruction_errors(unseen, model).orderBy("id").collect()
+    )
+    assert by_distance == sorted(set(by_distance)) and odd_format > 10 * by_distance[0]
 
 
 def test_rare_number_formats_reconstruct_worst(spark, data_dir, tmp_path):
