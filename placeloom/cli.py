@@ -1,21 +1,25 @@
 """The command line for the recurring jobs. Cluster settings come from `spark-submit` as usual."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import countries, schemas
 from placeloom.models import language
-from placeloom.plans.publishing import dumps, extraction
+from placeloom.plans.publishing import database, dumps, extraction
+from placeloom.plans.publishing.checks import Checks
 from placeloom.plans.publishing.restore import restore
 from placeloom.plans.publishing.store import Store
-from placeloom.plans.validation import languages, names, phase
+from placeloom.plans.search import addresses
+from placeloom.plans.validation import anomalies, integrity, languages, names, phase
+from placeloom.plans.validation.feedback import ReviewedModel
 from placeloom.plans.validation.flags import FlagTable
 from placeloom.session import open_session
 from placeloom.sources import gazetteer, wiki_dump
 from placeloom.storage import partitioned
+from placeloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +31,8 @@ PATHS = {
     "wiki": "article table written by load-wiki",
     "gazetteer": "place table written by load-gazetteer",
     "checks": "folder of the flags table, the validated objects and the models",
+    "verdicts": "Parquet table of internal_id and verdict (confirmed, false_positive or unclear)",
+    "requests": "Parquet table with country_code, city_name, street_name and housenumber",
 }
 
 
@@ -34,6 +40,15 @@ def _wiki(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return partitioned.read(spark, args.wiki, schemas.WIKI_ARTICLES) if args.wiki else None
 
 
+def _gazetteer(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return partitioned.read(spark, args.gazetteer, schemas.GAZETTEER) if args.gazetteer else None
+
+
+def _checks(spark: SparkSession, args: Namespace) -> Checks:
+    flags = FlagTable(spark, f"{args.checks}/flags") if args.checks else None
+    return Checks(args.key_checks, args.validation, flags, _wiki(spark, args), _gazetteer(spark, args))
+
+
 def load_wiki(spark: SparkSession, args: Namespace) -> None:
     """Load article importances from *.sql.gz dumps."""
     log.info("loaded %d articles", wiki_dump.load_wiki_dump(spark, args.source, args.target).count())
@@ -47,16 +62,18 @@ def load_gazetteer(spark: SparkSession, args: Namespace) -> None:
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Turn countries' map extracts into dumps."""
-    extraction.extract(spark, args.source, args.dumps, args.countries, args.id_offset, _wiki(spark, args), args.format)
+    known = Store(spark, args.keep_ids_of).known_ids(args.countries) if args.keep_ids_of else None
+    extraction.extract(
+        spark, args.source, args.dumps, args.countries, args.id_offset, _wiki(spark, args), args.format, known
+    )
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
-    """Check the names in dumps against rules, the encyclopedia and the gazetteer."""
-    places = partitioned.read(spark, args.gazetteer, schemas.GAZETTEER)
-    _, flags = phase.validate(
-        dumps.read_objects(spark, args.dumps, args.countries), _wiki(spark, args), places, args.checks, args.skip
-    )
-    log.info("raised %d flags", flags.count())
+    """Check the keys of dumps, and their names against rules, the encyclopedia and the gazetteer."""
+    objects = dumps.read_objects(spark, args.dumps, args.countries)
+    _, flags = phase.validate(objects, _wiki(spark, args), _gazetteer(spark, args), args.checks, args.skip)
+    violations = partitioned.save(integrity.find_violations(objects), f"{args.checks}/violations")
+    log.info("raised %d flags and found %d violations of keys or references", flags.count(), violations.count())
 
 
 def flag_changes(spark: SparkSession, args: Namespace) -> None:
@@ -68,17 +85,39 @@ def flag_changes(spark: SparkSession, args: Namespace) -> None:
 
 
 def restore_dumps(spark: SparkSession, args: Namespace) -> None:
-    """Merge dumps into the store."""
-    restore(spark, args.dumps, args.store, args.countries)
+    """Check dumps and merge them into the store."""
+    restore(spark, args.dumps, args.store, args.countries, checks=_checks(spark, args))
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Extract and restore countries in turn."""
+    """Extract, check and restore countries in turn."""
+    checks = _checks(spark, args)
     extraction.extract_and_publish(
-        spark, args.source, args.dumps, args.store, args.countries, _wiki(spark, args), args.format
+        spark, args.source, args.dumps, args.store, args.countries, checks.wiki, args.format, checks, args.keep_ids
     )
 
 
+def export_sql(spark: SparkSession, args: Namespace) -> None:
+    """Write stored countries as SQL dump text for a spatial database, and verify it."""
+    tables = Store(spark, args.store).tables().only(args.countries)
+    database.verify(database.export(tables, args.target).only(args.countries), tables)
+
+
+def geocode(spark: SparkSession, args: Namespace) -> None:
+    """Find the stored positions of written addresses."""
+    addresses.geocode(spark.read.parquet(args.requests), Store(spark, args.store).objects()).write.parquet(args.target)
+
+
+def flag_outliers(spark: SparkSession, args: Namespace) -> None:
+    """Flag names that are unlike their neighbours', with the saved model or one refined by new verdicts."""
+    objects, path = dumps.read_objects(spark, args.dumps, args.countries), f"{args.checks}/name_model"
+    peers = materialize(anomalies.named_peers(objects))
+    if args.verdicts:
+        ReviewedModel.fit(objects, peers, spark.read.parquet(args.verdicts)).save(path)
+    judged = ReviewedModel.load(spark, path).judge(objects, peers)
+    FlagTable(spark, f"{args.checks}/flags").append(anomalies.outlier_findings(judged))
+
+
 def check_languages(spark: SparkSession, args: Namespace) -> None:
     """Flag stored name:XX tags that are in another language."""
     detector = language.load_or_train(f"{args.checks}/language_detector", _wiki(spark, args))
@@ -112,12 +151,23 @@ def _parser() -> ArgumentParser:
         options.add_argument("--format", choices=extraction.READERS, default="pbf")
         options.add_argument("--wiki", help=PATHS["wiki"])
     extracting.add_argument("--id-offset", type=int, default=0, help="ids start above this number")
+    extracting.add_argument("--keep-ids-of", metavar="STORE", help="objects that this store knows keep their ids")
+    running.add_argument("--keep-ids", action="store_true", help="objects that the store knows keep their ids")
+    restoring = command(restore_dumps, "dumps", "store")
+    restoring.add_argument("--wiki", help=PATHS["wiki"])
+    for options in (restoring, running):
+        options.add_argument("--gazetteer", help=PATHS["gazetteer"])
+        options.add_argument("--checks", help="folder of the flags table; without it no flags are raised")
+        options.add_argument("--validation", action=BooleanOptionalAction, default=True, help="validate names")
+        options.add_argument("--key-checks", action=BooleanOptionalAction, default=True, help="refuse colliding ids")
     command(validate, "dumps", "wiki", "gazetteer", "checks").add_argument(
         "--skip", action="store_true", help="mark all as fine"
     )
     command(flag_changes, "dumps", "store", "checks")
-    command(restore_dumps, "dumps", "store")
     command(check_languages, "store", "wiki", "checks")
+    command(flag_outliers, "dumps", "checks").add_argument("--verdicts", help=PATHS["verdicts"])
+    command(export_sql, "store", "target")
+    command(geocode, "requests", "store", "target", per_country=False)
     return parser
 
 

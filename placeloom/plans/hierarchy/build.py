@@ -214,19 +214,26 @@ class AddressBuild(Steps):
         outlines = postcodes.derive_outlines(self.finished_buildings, self.postal_areas, self.state_index)
         return materialize(objects.of_outlines(outlines))
 
-    def tables(self, id_offset: int = 0, run_time: datetime | None = None) -> AddressTables:
+    def finish_objects(self) -> None:
+        """Do all the work that comes before ids are drawn."""
+        self.prepare("finished_buildings", "finished_streets", "surroundings")
+
+    def tables(
+        self, id_offset: int = 0, run_time: datetime | None = None, known: ids.KnownIds | None = None
+    ) -> AddressTables:
         """Build everything, and number each country on from `id_offset`. Derived postcodes get no ids.
 
-        Ids are drawn on a few narrow columns and joined back, so that geometry is never range-sorted.
+        With `known`, objects of earlier editions keep their internal id. Ids are drawn on a few
+        narrow columns and joined back, so that geometry is never range-sorted.
         """
-        self.prepare("finished_buildings", "finished_streets", "surroundings")
+        self.finish_objects()
         positions = union_all([
             self.surroundings.selectExpr(*objects.POSITION.names),
             objects.positions(self.finished_streets, "street"),
             objects.positions(self.finished_buildings, "building"),
         ])
         (drawn, final), _ = run_together(self.spark, [
-            lambda: ids.draw(positions, id_offset),
+            lambda: ids.draw(positions, id_offset, known),
             lambda: self.prepare("street_objects", "derived_postcodes"),
         ])
         houses = objects.from_plane(self.finished_buildings, "building", points="points", polygons="polygons")

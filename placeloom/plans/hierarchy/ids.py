@@ -4,6 +4,8 @@ A `compact_id` numbers a country's streets, and separately its buildings. An `in
 from one counter over all types and is what the registry records.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from placeloom.functions.geohash import geohash_number, geohash_text
@@ -22,6 +24,13 @@ _TYPE_RANK = case_of("object_type", {name: rank for rank, name in enumerate(NUMB
 _TABLE = ["country_code", "object_type"]
 
 
+class KnownIds(NamedTuple):
+    """The `internal_id` that earlier editions gave to each identity, and the highest one ever given out."""
+
+    objects: DataFrame
+    highest: int
+
+
 def highest_id(rows: DataFrame) -> int:
     """The greatest `internal_id`, or 0: the offset from which the next extraction numbers on."""
     return rows.selectExpr("coalesce(max(internal_id), 0)").first()[0]
@@ -32,15 +41,18 @@ def _along_curve(objects: DataFrame, ties: Names, **wider: Names) -> DataFrame:
     return with_position(keyed, ["country_code", "type_rank"], ["curve", "osm_id", *ties], **wider)
 
 
-def draw(objects: DataFrame, offset: int) -> tuple[DataFrame, DataFrame]:
+def draw(objects: DataFrame, offset: int, known: KnownIds | None = None) -> tuple[DataFrame, DataFrame]:
     """Number new objects, each country on from `offset`. Returns all drawn ids, and each object's final ones.
 
     They differ for a postal area, which draws an id for every state that it is in and goes by the
-    lowest. Among a building's final ids is `street_id`, the compact id of its street.
+    lowest. Among a building's final ids is `street_id`, the compact id of its street. With `known`,
+    only compact ids start at `offset`, and internal ids are those of `keep_known_ids`.
     """
     drawn = _along_curve(objects, ["state_osm_id"], in_country=["country_code"]).selectExpr(
         *IDENTITY,
         "street_osm_id",
+        "lon",
+        "lat",
         f"{max(offset, 1)} + in_country AS internal_id",
         f"IF({HAS_COMPACT_ID}, {offset} + position, NULL) AS compact_id",
     )
@@ -53,9 +65,14 @@ def draw(objects: DataFrame, offset: int) -> tuple[DataFrame, DataFrame]:
         internal_id="min(internal_id)",
         compact_id="min(compact_id)",
         street_id="min(street_id)",
+        lon="min(lon)",
+        lat="min(lat)",
     ))
     require_unique_compact_ids(final)
-    return drawn, final
+    if known:
+        kept = keep_known_ids(final, known).drop("internal_id", "reused")
+        drawn = final = materialize(kept.withColumnRenamed("stable_id", "internal_id"))
+    return drawn, final.drop("lon", "lat")
 
 
 def attach(objects: DataFrame, final: DataFrame) -> DataFrame:
@@ -96,19 +113,16 @@ def renumber_compactly(objects: DataFrame, offset: int) -> DataFrame:
     return lookup(numbered, new_streets, street).drop("street_id", "compact_id")
 
 
-def keep_known_ids(objects: DataFrame, stored: DataFrame) -> DataFrame:
-    """A `stable_id` per object: the stored one if it is `reused`, else one never given out before."""
-    identity = [*_TABLE, "osm_id"]
-    known = summarize(stored, identity, stable_id="min(internal_id)")
-    matched = objects.select(*identity, "internal_id", "lon", "lat").join(known, identity, "left")
-    fresh = renumber_internally(matched.where("stable_id IS NULL"), highest_id(stored))
-    return matched.where("stable_id IS NOT NULL").selectExpr(*identity, "stable_id", "true AS reused").unionByName(
-        fresh.selectExpr(*identity, "new_internal_id AS stable_id", "false AS reused")
-    )
+def keep_known_ids(objects: DataFrame, known: KnownIds) -> DataFrame:
+    """Add a `stable_id`: the known one if it is `reused`, else one never given out before."""
+    matched = objects.join(summarize(known.objects, IDENTITY, stable_id="min(internal_id)"), IDENTITY, "left")
+    fresh = renumber_internally(matched.where("stable_id IS NULL"), known.highest)
+    reused = matched.where("stable_id IS NOT NULL").selectExpr(*objects.columns, "stable_id", "true AS reused")
+    return reused.unionByName(fresh.selectExpr(*objects.columns, "new_internal_id AS stable_id", "false AS reused"))
 
 
 def registry_of(objects: DataFrame) -> DataFrame:
-    return conform(objects.where("internal_id IS NOT NULL").select("internal_id", *_TABLE), REGISTRY)
+    return conform(objects.where("internal_id IS NOT NULL").select("internal_id", *IDENTITY), REGISTRY)
 
 
 def aliases_of(objects: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def build_address_tables(
 
 def build_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract's country: its largest top-level boundary."""
-    picked = regions.pick_countries(regions.measure_areas(read_table(spark, data_dir, "imp_areas")))
+    outlines = read_table(spark, data_dir, "imp_areas").where(regions.IS_TOP_LEVEL)
+    picked = regions.pick_countries(regions.measure_areas(outlines))
     return picked.selectExpr("country_code", "osm_id", "name", "plane_area", *lon_lat())
 
 
@@ -252,4 +253,7 @@ def assign_internal_ids(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def reuse_internal_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that survive a reload: known objects keep theirs, and only new ones draw fresh ids."""
-    return ids.keep_known_ids(read_table(spark, data_dir, "dump_objects"), read_table(spark, data_dir, "store_objects"))
+    stored, identity = read_table(spark, data_dir, "store_objects"), ("country_code", "object_type", "osm_id")
+    objects = read_table(spark, data_dir, "dump_objects").select(*identity, "internal_id", "lon", "lat")
+    kept = ids.keep_known_ids(objects, ids.KnownIds(stored, ids.highest_id(stored)))
+    return kept.select(*identity, "stable_id", "reused")

@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from placeloom import countries
 from placeloom.operators.relational import conform
 from placeloom.plans.hierarchy import ids
-from placeloom.schemas import OBJECT_TYPES, OBJECTS
+from placeloom.schemas import NAMED_TYPES, OBJECT_TYPES, OBJECTS
 
 REGISTRY_TABLE = "object_registry"
 ALIAS_TABLE = "alias_osm"
@@ -21,26 +23,42 @@ class AddressTables:
     registry: DataFrame
     aliases: DataFrame
 
+    NAMES = (OBJECT_TYPES, (REGISTRY_TABLE,), (ALIAS_TABLE,))
+
     @classmethod
     def of(cls, objects: DataFrame) -> "AddressTables":
         """The tables of objects that already have their ids."""
         return cls(conform(objects, OBJECTS), ids.registry_of(objects), ids.aliases_of(objects))
 
+    def only(self, codes: countries.Codes | None) -> "AddressTables":
+        return AddressTables(*(countries.only(rows, codes) for rows in vars(self).values()))
+
     def routed(self) -> list[tuple[DataFrame, tuple[str, ...]]]:
         """Each frame with the `table_name` that its rows go to, and the tables that it fills."""
-        return [
-            (self.objects.selectExpr("*", "object_type AS table_name"), OBJECT_TYPES),
-            (self.registry.selectExpr("*", f"'{REGISTRY_TABLE}' AS table_name"), (REGISTRY_TABLE,)),
-            (self.aliases.selectExpr("*", f"'{ALIAS_TABLE}' AS table_name"), (ALIAS_TABLE,)),
-        ]
+        frames = (
+            routed_objects(self.objects),
+            self.registry.selectExpr("*", f"'{REGISTRY_TABLE}' AS table_name"),
+            self.aliases.selectExpr("*", f"'{ALIAS_TABLE}' AS table_name"),
+        )
+        return list(zip(frames, self.NAMES))
+
+
+def routed_objects(objects: DataFrame) -> DataFrame:
+    """Objects as they are written, with their `table_name`. A name that was never validated counts as fine."""
+    is_named = F.col("object_type").isin(*NAMED_TYPES)
+    return conform(objects, OBJECTS).withColumns({
+        "validation_status": F.coalesce("validation_status", F.when(is_named, 0)),
+        "validation_score": F.coalesce("validation_score", F.when(is_named, 1.0)),
+        "table_name": F.col("object_type"),
+    })
 
 
-def overview(objects: DataFrame) -> DataFrame:
+def overview(objects: DataFrame, *more: str) -> DataFrame:
     """Finished objects in brief: each with its label, its parent in the hierarchy, ids and rank."""
     parent = """CASE object_type WHEN 'state' THEN country_osm_id WHEN 'street' THEN city_osm_id
         WHEN 'building' THEN street_osm_id ELSE state_osm_id END"""
     label = "CASE object_type WHEN 'building' THEN housenumber WHEN 'postcode' THEN postcode ELSE name END"
     return objects.selectExpr(
         "country_code", "object_type", "osm_id", f"{parent} AS parent_osm_id", f"{label} AS label",
-        "internal_id", "compact_id", "importance", "lon", "lat",
+        "internal_id", "compact_id", "importance", "lon", "lat", *more,
     )

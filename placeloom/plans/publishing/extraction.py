@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import countries
 from placeloom.plans.hierarchy.build import AddressBuild
+from placeloom.plans.hierarchy.ids import KnownIds
 from placeloom.plans.importing.job import import_layers
 from placeloom.plans.publishing import dumps
+from placeloom.plans.publishing.checks import Checks
 from placeloom.plans.publishing.restore import restoring
 from placeloom.plans.publishing.store import Store
 from placeloom.sources.pbf import read_pbf
@@ -33,9 +35,11 @@ def extract(
     id_offset: int = 0,
     wiki: DataFrame | None = None,
     source_format: str = "parquet",
+    known: KnownIds | None = None,
 ) -> list[dumps.Dump]:
     """Filter, import, build and export one or several countries, each numbered on from `id_offset`.
 
+    With `known`, from `Store.known_ids`, objects keep their internal ids and only new ones draw any.
     A country without nodes is an error, since its empty dump would clear it from the store.
     """
     codes = countries.normalize(codes)
@@ -45,7 +49,7 @@ def extract(
         raise FileNotFoundError(f"{source_dir} holds no nodes of {', '.join(absent)}")
     imported = temporary_folder(spark, "import")
     layers = import_layers(elements).write(imported.path)
-    written = dumps.export(AddressBuild(layers, wiki).tables(id_offset), dumps_dir, codes)
+    written = dumps.export(AddressBuild(layers, wiki).tables(id_offset, known=known), dumps_dir, codes)
     imported.discard()
     return written
 
@@ -58,20 +62,25 @@ def extract_and_publish(
     codes: countries.Codes,
     wiki: DataFrame | None = None,
     source_format: str = "parquet",
+    checks: Checks = Checks(),
+    keep_ids: bool = False,
 ) -> dict[str, int]:
-    """Extract and restore countries in turn, each numbered on from the registry's highest id.
+    """Extract, check and restore countries in turn, each numbered on from the registry's highest id.
 
+    With `keep_ids`, objects that the store knows keep their internal id. The registry then no
+    longer grows with every reload, so compact ids go on from the other countries' highest instead.
     Unsupported codes are reported and skipped. A failure ends the run and leaves the finished
     countries published. Returns the id offset that each processed country got.
     """
-    store, offsets = Store(spark, store_dir), {}
-    with restoring(store) as restorer:
-        for code in countries.upper_case(codes):
+    store, codes, offsets = Store(spark, store_dir), countries.upper_case(codes), {}
+    with restoring(store, codes, checks=checks) as restorer:
+        for code in codes:
             if code not in countries.PRIMARY_LANGUAGE:
                 log.warning("skipping %s, which is not a supported country", code)
                 continue
-            offsets[code] = store.next_offset()
+            known = store.known_ids(code) if keep_ids else None
+            offsets[code] = store.highest_compact_id(but_for=code) if keep_ids else store.next_offset()
             log.info("extracting %s with id offset %d", code, offsets[code])
-            (dump,) = extract(spark, source_dir, dumps_dir, code, offsets[code], wiki, source_format)
+            (dump,) = extract(spark, source_dir, dumps_dir, code, offsets[code], wiki, source_format, known)
             restorer.restore(dump)
     return offsets

@@ -25,14 +25,14 @@ class Rewrite:
     codes: list[str]
 
 
-def in_id_ranges_of(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The stored rows that could share an `internal_id` with the offered ones.
+def in_id_ranges_of(stored: DataFrame, offered: DataFrame, column: str = "internal_id") -> DataFrame:
+    """The stored rows that could share an id with the offered ones.
 
     A country's ids are one range, so this lets Parquet skip nearly all of a large table.
     """
-    ranges = summarize(offered, ["country_code"], low="min(internal_id)", high="max(internal_id)").collect()
-    within = (f"internal_id BETWEEN {literal(row.low)} AND {literal(row.high)}" for row in ranges)
-    return stored.where(" OR ".join(["internal_id IS NULL", *within]))
+    ranges = summarize(offered, ["country_code"], low=f"min({column})", high=f"max({column})").collect()
+    within = (f"{column} BETWEEN {literal(row.low)} AND {literal(row.high)}" for row in ranges)
+    return stored.where(" OR ".join([f"{column} IS NULL", *within]))
 
 
 def detach_features(features: DataFrame, parents: DataFrame) -> Rewrite:
@@ -57,17 +57,6 @@ def absent_from(stored: DataFrame, offered: DataFrame) -> DataFrame:
     return first_per_key(offered, SHARED_KEY, ["country_code", "internal_id"]).join(stored, SHARED_KEY, "left_anti")
 
 
-def upsert_aliases(stored: DataFrame, offered: DataFrame) -> Rewrite:
-    """Point each offered `osm_id` at its new id; of several offers, the last country's.
-
-    An alias is filed under the country that set it last, so only the offering countries and the
-    neighbours that lose a border object to them are rewritten.
-    """
-    latest = first_per_key(offered, ["osm_id"], ["country_code DESC"])
-    codes = countries.present_in(offered.unionByName(stored.join(offered, "osm_id", "left_semi")))
-    return Rewrite(latest.unionByName(countries.only(stored, codes).join(offered, "osm_id", "left_anti")), codes)
-
-
 def row_counts(objects: DataFrame) -> DataFrame:
     """For each of the seven types, its `n_rows` and `max_internal_id`; both 0 without rows."""
     every_type = objects.sparkSession.range(0, 1, 1, 1).selectExpr(

@@ -8,17 +8,22 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeloom import countries
+from placeloom import countries, schemas
+from placeloom.functions.geodesy import measure_geometry
 from placeloom.functions.sql import case_of, one_of
 from placeloom.operators.relational import first_per_key, lookup, summarize
 from placeloom.plans.hierarchy import ids
+from placeloom.plans.hierarchy.queries import start_build
 from placeloom.plans.hierarchy.tables import ALIAS_TABLE, REGISTRY_TABLE, AddressTables, overview
-from placeloom.plans.publishing import dumps, extraction, merge, preview
+from placeloom.plans.publishing import database, dumps, extraction, merge, preview
+from placeloom.plans.publishing.checks import Checks
 from placeloom.plans.publishing.restore import restore
 from placeloom.plans.publishing.store import Store
+from placeloom.plans.validation import names
+from placeloom.plans.validation.flags import FlagTable
 from placeloom.session import run_together
 from placeloom.sources.tables import read_optional_table, read_table
-from placeloom.storage.scratch import new_folder
+from placeloom.storage.scratch import new_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +67,52 @@ def restore_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def publish_validated_dumps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, validate: bool = True
+) -> DataFrame:
+    """Validate, compare and restore all dumps, and list each named object that is stored or flagged."""
+    out_dir = out_dir or new_folder(spark, "publishing")
+    store, root, codes = prepare_restore(spark, data_dir, out_dir)
+    flags = FlagTable(spark, f"{out_dir}/flags")
+    earlier_runs = flags.run_ids()
+    wiki, gazetteer = (read_table(spark, data_dir, name) for name in ("wiki_articles", "gazetteer"))
+    checks = Checks(validate=validate, flags=flags, wiki=wiki, gazetteer=gazetteer)
+    restore(spark, root, store.root, codes, checks=checks)
+    flagged = summarize(
+        flags.read().where(f"NOT {one_of('run_id', earlier_runs)}"),
+        _IDENTITY,
+        name_flag=f"max(IF(source = '{names.RELOAD_SOURCE}', flag_type, NULL))",
+        wiki=f"count_if(source = '{names.WIKI_SOURCE}')",
+        gazetteer=f"count_if(source = '{names.GAZETTEER_SOURCE}')",
+    )
+    return store.objects(schemas.NAMED_TYPES).join(flagged, list(_IDENTITY), "full").selectExpr(
+        *_IDENTITY, "internal_id IS NOT NULL AS stored", "internal_id", *names.VERDICT, "name_flag",
+        "coalesce(wiki, 0) AS n_wiki_flags", "coalesce(gazetteer, 0) AS n_gazetteer_flags",
+    )
+
+
+def export_database_dump(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, codes: countries.Codes | None = None
+) -> DataFrame:
+    """Build the hierarchy, write it as SQL dump text, and describe each object as decoded from those files."""
+    built = Store(spark, temporary_folder(spark, "address-tables").path)
+    built.write(start_build(spark, data_dir, codes).tables(), codes)
+    decoded = database.export(built.tables(), f"{out_dir or new_folder(spark, 'publishing')}/database")
+    decoded = decoded.only(countries.present_in(built.registry()))
+    database.verify(decoded, built.tables())
+    corners = "geometry.points || flatten(geometry.lines) || flatten(flatten(geometry.polygons))"
+    measured = decoded.objects.withColumn("true_size", measure_geometry("geometry"))
+    return overview(
+        measured,
+        "greatest(size(tags), 0) AS n_tags",
+        "postcodes",
+        f"array_min(({corners}).x) AS min_lon",
+        f"array_min(({corners}).y) AS min_lat",
+        "IF(object_type = 'street', true_size.length_m, 0) AS length_m",
+        "true_size.area_m2",
+    ).drop("compact_id", "importance", "lon", "lat")
+
+
 def run_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract and publish every supported country in turn, and report the ids that each was given."""
     out_dir = out_dir or new_folder(spark, "publishing")

@@ -8,6 +8,7 @@ Plain files have no transactions, so a country is restored in two repeatable pha
 
 A journal in the store notes where a run is. The next run first completes a country that was left
 halfway, from the start of the phase it was in, and skips the dumps that were already finished.
+If the dump of that country is gone by then, any other dump of it takes its place.
 """
 
 import json
@@ -15,14 +16,16 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import countries, schemas
-from placeloom.functions.sql import literal
+from placeloom.functions.sql import literal, one_of
 from placeloom.operators.relational import union_all
 from placeloom.plans.publishing import merge
-from placeloom.plans.publishing.dumps import Dump
-from placeloom.plans.publishing.store import Store
+from placeloom.plans.publishing.checks import Checks, DumpRefused
+from placeloom.plans.publishing.dumps import Dump, MissingDump
+from placeloom.plans.publishing.store import FILED_ALIASES, Store
+from placeloom.plans.validation import names
 from placeloom.session import run_together
 from placeloom.storage import partitioned
 from placeloom.storage.files import OwnFolder
@@ -47,7 +50,7 @@ class _Journal:
         runs = self._files.names(runs_folder)
         if not runs or self._files.exists(f"{runs_folder}/{runs[-1]}/finished"):
             runs.append(f"{int(runs[-1]) + 1 if runs else 1:08d}")
-        self.folder = f"{runs_folder}/{runs[-1]}"
+        self.run, self.folder = runs[-1], f"{runs_folder}/{runs[-1]}"
 
     def note(self, name: str, **facts: object) -> None:
         self._files.write_text(f"{self.folder}/{name}.draft", json.dumps(facts))
@@ -67,102 +70,133 @@ class _Journal:
 class Restorer:
     """Restores dumps one after another while holding the store's lease. See `restoring`."""
 
-    def __init__(self, store: Store, lease: Lease, progress: Progress):
-        self._store, self._lease, self._progress = store, lease, progress
+    def __init__(self, store: Store, lease: Lease, progress: Progress, checks: Checks):
+        self._store, self._lease, self._progress, self._checks = store, lease, progress, checks
         self._journal = _Journal(store)
 
     def restore(self, dump: Dump) -> dict[str, int]:
-        """Replace a country's rows by its dump, and report the row counts of the seven tables."""
+        """Check a dump, replace its country's rows by it, and report the row counts of the seven tables.
+
+        Raises `DumpRefused` before anything is changed.
+        """
         entry = f"{dump.code}-{dump.seal}"
+        if not self._journal.has(f"{entry}.begun"):
+            self._checks.admit(self._store, dump, f"{entry}-{self._journal.run}")
+            self._journal.note(f"{entry}.begun", root=dump.root, code=dump.code, validate=self._checks.validate)
+        for other in self._journal.left_halfway():
+            if other != entry and other.startswith(dump.code):
+                self._journal.note(f"{other}.done", superseded=True)
         if not self._journal.has(f"{entry}.done"):
-            self._lease.check()
-            if not self._journal.has(f"{entry}.begun"):
-                self._journal.note(f"{entry}.begun", root=dump.root, code=dump.code)
-            staging = OwnFolder(self._store.spark, self._journal.folder, dump.code)
-            try:
-                plan = self._load_and_stage(dump, staging)
-            except BaseException:
-                staging.discard()
-                raise
-            self._journal.note(f"{entry}.staged", **plan)
-            self._progress(dump.code, CHANGES_STAGED)
-            self._apply(entry, **plan)
-            staging.discard()
+            self._load_and_apply(entry, dump)
         counts = self._store.row_counts()
         log.info("rows after restoring %s: %s", dump.code, counts)
         return counts
 
-    def resume(self) -> None:
-        """Complete the country that a stopped run left halfway, if there is one."""
+    def resume(self, coming: list[str]) -> None:
+        """Complete the country that a stopped run left halfway. Without its dump, it must be one of those `coming`."""
         for entry in self._journal.left_halfway():
             if self._journal.has(f"{entry}.staged"):
                 self._apply(entry, **self._journal.facts(f"{entry}.staged"))
-        for entry in self._journal.left_halfway():
-            self.restore(Dump(self._store.spark, **self._journal.facts(f"{entry}.begun")))
-            if not self._journal.has(f"{entry}.done"):
-                self._journal.note(f"{entry}.done", superseded=True)
+        for begun in [self._journal.facts(f"{entry}.begun") for entry in self._journal.left_halfway()]:
+            try:
+                self.restore(Dump(self._store.spark, begun["root"], begun["code"]))
+            except (MissingDump, DumpRefused) as error:
+                if begun["code"] not in coming:
+                    error.add_note(f"{begun['code']} is half restored, so any run must offer a dump of it")
+                    raise
 
     def finish(self) -> None:
-        self._journal.note("finished")
+        if not self._journal.left_halfway():
+            self._journal.note("finished")
 
-    def _load_and_stage(self, dump: Dump, staging: OwnFolder) -> dict:
+    def _load_and_apply(self, entry: str, dump: Dump) -> None:
+        self._lease.check()
+        objects = dump.objects()
+        if self._journal.facts(f"{entry}.begun")["validate"]:
+            objects = names.apply_rules(objects).unionByName(objects.where(f"NOT {names.IS_NAMED_TYPE}"))
+        staging = OwnFolder(self._store.spark, self._journal.folder, dump.code)
+        try:
+            plan = self._load_and_stage(dump, objects, staging)
+        except BaseException:
+            staging.discard()
+            raise
+        self._journal.note(f"{entry}.staged", **plan)
+        self._progress(dump.code, CHANGES_STAGED)
+        self._apply(entry, **plan)
+        staging.discard()
+
+    def _load_and_stage(self, dump: Dump, objects: DataFrame, staging: OwnFolder) -> dict:
         store = self._store
+        shared, bulk, postcodes = (
+            objects.where(one_of("object_type", types))
+            for types in (merge.SHARED_TYPES, merge.BULK_TYPES, ["postcode"])
+        )
 
         def stage_objects() -> list[str]:
             features = store.features_without([dump.code])
             held_by_others = store.objects(merge.SHARED_TYPES).where(f"country_code != {literal(dump.code)}")
-            accepted = merge.absent_from(held_by_others, dump.objects(merge.SHARED_TYPES))
-            union_all([features.rows, accepted, dump.objects(["postcode"])]).write.parquet(f"{staging.path}/objects")
+            accepted = merge.absent_from(held_by_others, shared)
+            union_all([features.rows, accepted, postcodes]).write.parquet(f"{staging.path}/objects")
             return features.codes
 
-        def stage_aliases() -> list[str]:
-            change = merge.upsert_aliases(store.aliases(), dump.aliases())
-            change.rows.write.parquet(f"{staging.path}/aliases")
-            return change.codes
-
-        feature_codes, alias_codes, *_ = run_together(store.spark, [
+        feature_codes, *_ = run_together(store.spark, [
             stage_objects,
-            stage_aliases,
+            lambda: store.aliases_with(dump.aliases(), [dump.code]).write.parquet(f"{staging.path}/aliases"),
             lambda: store.register(dump.registry()),
-            lambda: store.replace_objects(dump.objects(merge.BULK_TYPES), merge.BULK_TYPES, [dump.code]),
+            lambda: store.replace_objects(bulk, merge.BULK_TYPES, [dump.code]),
         ])
         self._progress(dump.code, BULK_WRITTEN)
-        return {"code": dump.code, "staging": staging.name, "feature_codes": feature_codes, "alias_codes": alias_codes}
+        return {"code": dump.code, "staging": staging.name, "feature_codes": feature_codes}
 
-    def _apply(self, entry: str, code: str, staging: str, feature_codes: list[str], alias_codes: list[str]) -> None:
+    def _apply(self, entry: str, code: str, staging: str, feature_codes: list[str]) -> None:
         self._lease.check()
         store, folder = self._store, f"{self._journal.folder}/{staging}"
         objects = partitioned.read(store.spark, f"{folder}/objects", schemas.OBJECTS)
-        aliases = partitioned.read(store.spark, f"{folder}/aliases", schemas.ALIASES)
+        aliases = partitioned.read(store.spark, f"{folder}/aliases", FILED_ALIASES)
         run_together(store.spark, [
             lambda: store.replace_objects(objects, (*merge.SHARED_TYPES, "postcode"), [code]),
             lambda: store.replace_objects(objects, ["natural_feature"], feature_codes),
-            lambda: store.replace_aliases(aliases, alias_codes),
+            lambda: store.replace_aliases(aliases, [code]),
         ])
         self._progress(code, CHANGES_APPLIED)
         self._journal.note(f"{entry}.done")
 
 
 @contextmanager
-def restoring(store: Store, progress: Progress = log_progress) -> Iterator[Restorer]:
-    """Become the store's only writer and bring it to a whole state. Raises `LeaseError` if it is busy.
+def restoring(
+    store: Store, codes: countries.Codes, progress: Progress = log_progress, checks: Checks = Checks()
+) -> Iterator[Restorer]:
+    """Become the store's only writer, to restore the countries in `codes`. Raises `LeaseError` if it is busy.
 
     `progress` is called with a country code and a step each time that step is complete.
     """
     with store.lease() as lease:
-        restorer = Restorer(store, lease, progress)
-        restorer.resume()
+        restorer = Restorer(store, lease, progress, checks)
+        restorer.resume(countries.upper_case(codes))
         yield restorer
         restorer.finish()
 
 
 def restore(
-    spark: SparkSession, dumps_dir: str, store_dir: str, codes: countries.Codes, progress: Progress = log_progress
+    spark: SparkSession,
+    dumps_dir: str,
+    store_dir: str,
+    codes: countries.Codes,
+    progress: Progress = log_progress,
+    checks: Checks = Checks(),
 ) -> dict[str, dict[str, int]]:
     """Restore countries in the given order. Returns the store's row counts after each.
 
-    A missing dump is an error before anything is touched.
+    A missing dump is an error before anything is touched. Dumps that the `checks` refuse are passed
+    over, and reported together by `DumpRefused` once the others are restored.
     """
-    dumps = [Dump(spark, dumps_dir, code) for code in countries.normalize(codes)]
-    with restoring(Store(spark, store_dir), progress) as restorer:
-        return {dump.code: restorer.restore(dump) for dump in dumps}
+    dumps, counts, refused = {code: Dump(spark, dumps_dir, code) for code in countries.normalize(codes)}, {}, {}
+    with restoring(Store(spark, store_dir), dumps, progress, checks) as restorer:
+        for code, dump in dumps.items():
+            try:
+                counts[code] = restorer.restore(dump)
+            except DumpRefused as refusal:
+                refused |= refusal.clashes
+    if refused:
+        raise DumpRefused(refused)
+    return counts

@@ -2,20 +2,25 @@
 
 Every table can be read on its own. Naming the folders like partitions also lets one Spark job
 read or replace several of the seven object tables in a single pass.
+
+An alias is filed under the country that offered it, with the number of that load. Where a border
+object has several, the latest load's counts. So a reload neither reads nor rewrites other countries'
+aliases. Row counts are noted per partition for the same reason.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placeloom import countries, schemas
 from placeloom.functions.sql import one_of
-from placeloom.operators.relational import conform, first_per_key
+from placeloom.operators.relational import conform, first_per_key, summarize
 from placeloom.plans.hierarchy import ids
-from placeloom.plans.hierarchy.tables import ALIAS_TABLE, REGISTRY_TABLE, TABLE_NAMES, AddressTables
+from placeloom.plans.hierarchy.tables import ALIAS_TABLE, REGISTRY_TABLE, TABLE_NAMES, AddressTables, routed_objects
 from placeloom.plans.publishing import merge
 from placeloom.session import run_together
 from placeloom.storage import partitioned
@@ -23,6 +28,8 @@ from placeloom.storage.files import Files
 from placeloom.storage.lease import Lease
 from placeloom.storage.scratch import materialize
 
+FILED_ALIASES = schemas.columns(schemas.ALIASES, load_number=schemas.LONG)
+
 
 class Store:
     """Reads and single-step changes. `restore` combines them into reloads that survive a stop."""
@@ -48,14 +55,52 @@ class Store:
         return self._read([REGISTRY_TABLE], schemas.REGISTRY)
 
     def aliases(self) -> DataFrame:
-        return self._read([ALIAS_TABLE], schemas.ALIASES)
+        """Each source id with its most recently loaded internal id."""
+        latest = first_per_key(self.filed_aliases(), ["osm_id"], ["load_number DESC", "country_code DESC"])
+        return latest.drop("load_number")
+
+    def filed_aliases(self) -> DataFrame:
+        return self._read([ALIAS_TABLE], FILED_ALIASES)
+
+    def tables(self) -> AddressTables:
+        """All nine tables, with every country's own aliases."""
+        return AddressTables(self.objects(), self.registry(), self.filed_aliases().drop("load_number"))
 
     def next_offset(self) -> int:
         return ids.highest_id(self.registry())
 
+    def highest_compact_id(self, but_for: str) -> int:
+        others = self.objects(merge.BULK_TYPES).where(f"NOT {one_of('country_code', [but_for])}")
+        return others.selectExpr("coalesce(max(compact_id), 0)").first()[0]
+
+    def known_ids(self, codes: countries.Codes | None = None) -> ids.KnownIds:
+        """The ids to keep: a stored object's own, else the latest that the registry has for it.
+
+        So objects that were refused at a border, or that come back, keep their id too.
+        """
+        stored, registered = (
+            countries.only(rows, codes).selectExpr(*ids.IDENTITY, f"struct({rank} AS rank, internal_id) AS claim")
+            for rank, rows in ((2, self.objects()), (1, self.registry()))
+        )
+        known = summarize(stored.union(registered), ids.IDENTITY, internal_id="max(claim).internal_id")
+        return ids.KnownIds(known, self.next_offset())
+
     def row_counts(self) -> dict[str, int]:
-        counts = dict(merge.row_counts(self.objects()).select("object_type", "n_rows").collect())
-        return {table: counts[table] for table in schemas.OBJECT_TYPES}
+        """The rows of the seven tables. Only partitions that changed are counted again, so this needs the lease."""
+        notes = {
+            (table, code): self.files.read_text(self._count_path(table, code))
+            for table in schemas.OBJECT_TYPES
+            for column, _, code in (name.partition("=") for name in self.files.names(self.path(table)))
+            if column == "country_code"
+        }
+        if changed := [partition for partition, note in notes.items() if not note]:
+            is_changed = one_of("concat(table_name, country_code)", map("".join, changed))
+            rows = self._read(schemas.OBJECT_TYPES, schemas.OBJECTS, is_changed).groupBy("object_type", "country_code")
+            counts = {(table, code): n for table, code, n in rows.count().collect()}
+            for partition in changed:
+                notes[partition] = str(counts.get(partition, 0))
+                self.files.write_text(self._count_path(*partition), notes[partition])
+        return {table: sum(int(notes[one]) for one in notes if one[0] == table) for table in schemas.OBJECT_TYPES}
 
     def write(
         self, tables: AddressTables, codes: countries.Codes | None = None, only: Sequence[str] = TABLE_NAMES
@@ -65,6 +110,13 @@ class Store:
         parts = ((rows, [name for name in names if name in only]) for rows, names in tables.routed())
         run_together(self.spark, (partial(self._replace, rows, names, codes) for rows, names in parts if names))
 
+    def next_edition(self, root: str, tables: AddressTables) -> "Store":
+        """Write a newer build as a store of its own. Its registry goes on from this one's, which stays as it is."""
+        registry = self.registry().unionByName(tables.registry).dropDuplicates(["internal_id"])
+        edition = Store(self.spark, root)
+        edition.write(replace(tables, registry=registry))
+        return edition
+
     def load(self, objects: DataFrame, only: Sequence[str] = TABLE_NAMES) -> "Store":
         """Fill a new store from a snapshot of live objects. Each source id points at its newest object."""
         newest = first_per_key(objects.selectExpr(*schemas.ALIASES.names), ["osm_id"], ["internal_id DESC"])
@@ -73,13 +125,15 @@ class Store:
 
     def replace_objects(self, objects: DataFrame, types: Sequence[str], codes: Sequence[str]) -> None:
         """Swap in the given countries' objects of the given types. No other file is touched."""
-        self._replace(conform(objects, schemas.OBJECTS).selectExpr("*", "object_type AS table_name"), types, codes)
+        self._replace(routed_objects(objects), types, codes)
 
     def replace_aliases(self, aliases: DataFrame, codes: Sequence[str]) -> None:
         self._replace(aliases.selectExpr("*", f"'{ALIAS_TABLE}' AS table_name"), [ALIAS_TABLE], codes)
 
-    def append_objects(self, objects: DataFrame) -> None:
-        routed = conform(objects, schemas.OBJECTS).selectExpr("*", "object_type AS table_name")
+    def append_objects(self, objects: DataFrame, codes: Sequence[str]) -> None:
+        """Add the objects of the given countries."""
+        self._forget_counts(schemas.OBJECT_TYPES, codes)
+        routed = routed_objects(countries.only(objects, codes))
         routed.write.parquet(self.root, "append", ["table_name", "country_code"])
 
     def features_without(self, codes: Sequence[str]) -> merge.Rewrite:
@@ -98,7 +152,7 @@ class Store:
         """Add those shared objects that no country holds yet, and return them."""
         shared = offered.where(one_of("object_type", merge.SHARED_TYPES))
         accepted = materialize(merge.absent_from(self.objects(merge.SHARED_TYPES), shared))
-        self.append_objects(accepted)
+        self.append_objects(accepted, countries.present_in(accepted))
         return accepted
 
     def register(self, offered: DataFrame) -> None:
@@ -106,13 +160,30 @@ class Store:
         new = offered.join(merge.in_id_ranges_of(self.registry(), offered), "internal_id", "left_anti")
         new.write.parquet(self.path(REGISTRY_TABLE), "append", "country_code")
 
+    def aliases_with(self, offered: DataFrame, codes: Sequence[str]) -> DataFrame:
+        """Some countries' filed aliases as they must be once those that they offer outrank all earlier ones."""
+        number = 1 + max(map(int, self.files.names(f"{self.root}/_loads")), default=0)
+        self.files.write_text(f"{self.root}/_loads/{number}")
+        earlier = countries.only(self.filed_aliases(), codes).join(offered, "osm_id", "left_anti")
+        return conform(offered.selectExpr("*", f"{number} AS load_number"), FILED_ALIASES).unionByName(earlier)
+
     def upsert_aliases(self, offered: DataFrame) -> None:
-        change = merge.upsert_aliases(self.aliases(), offered)
-        self.replace_aliases(materialize(change.rows), change.codes)
+        """Point each offered `osm_id` at its new id; of several offers, the last country's."""
+        codes = countries.present_in(offered)
+        self.replace_aliases(materialize(self.aliases_with(offered, codes)), codes)
+
+    def _count_path(self, table: str, code: str) -> str:
+        return f"{self.root}/_counts/{table}-{code}"
+
+    def _forget_counts(self, tables: Sequence[str], codes: Sequence[str]) -> None:
+        for partition in product(tables, codes):
+            if self.files.exists(path := self._count_path(*partition)):
+                self.files.write_text(path)
 
-    def _read(self, tables: Sequence[str], schema: StructType) -> DataFrame:
+    def _read(self, tables: Sequence[str], schema: StructType, condition: str = "true") -> DataFrame:
         reader = self.spark.read.schema(schemas.columns(schema, table_name=schemas.TEXT)).option("basePath", self.root)
-        return reader.parquet(*map(self.path, tables)).selectExpr(*schema.names)
+        return reader.parquet(*map(self.path, tables)).where(condition).selectExpr(*schema.names)
 
     def _replace(self, routed: DataFrame, tables: Sequence[str], codes: Sequence[str]) -> None:
+        self._forget_counts(tables, codes)
         partitioned.replace(routed, self.root, table_name=tables, country_code=codes)

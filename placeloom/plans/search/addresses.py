@@ -93,6 +93,39 @@ def nearest_addresses(positions: DataFrame, objects: DataFrame, position_id: str
     )
 
 
+def geocode(requests: DataFrame, objects: DataFrame) -> DataFrame:
+    """The stored position of each request's `country_code`, `city_name`, `street_name` and `housenumber`.
+
+    Adds the `match_level`: building, or else street, city or none. Case is ignored, and null or
+    empty texts match nothing. Of a level's `n_candidates` the most important wins, then the smallest
+    id, and gives `internal_id`, `lon` and `lat`. Candidates are reduced to one row per text before
+    any join, so a common address costs no pairs.
+    """
+    streets = _of_type(objects, "street").withColumnRenamed("name", "street_name")
+    streets = _with_parent(streets, objects, "city", "city")
+    houses = _of_type(objects, "building").select("internal_id", *STREET_LINK, "housenumber", "lon", "lat")
+    houses = lookup(houses, streets_by_compact_id(streets, "street_name", "city_name", "importance"), STREET_LINK)
+    levels = {
+        "building": (houses, ["city_name", "street_name", "housenumber"]),
+        "street": (streets, ["city_name", "street_name"]),
+        "city": (_of_type(objects, "city").withColumnRenamed("name", "city_name"), ["city_name"]),
+    }
+    best = "min(struct(importance IS NULL AS is_unranked, -importance AS rank, internal_id, lon, lat))"
+    answered = requests
+    for level, (candidates, texts) in levels.items():
+        wording = f"array(country_code, {', '.join(f'lower({text})' for text in texts)}) AS _wording"
+        named = candidates.where(" AND ".join(f"{text} != ''" for text in texts)).selectExpr("*", wording)
+        answer = f"struct('{level}' AS level, count(*) AS n, {best} AS best)"
+        answers = summarize(named, ["_wording"], **{f"_{level}": answer})
+        answered = lookup(answered.selectExpr("*", wording), answers, ["_wording"]).drop("_wording")
+    return answered.selectExpr("*", "coalesce(_building, _street, _city) AS _answer").selectExpr(
+        *requests.columns,
+        "coalesce(_answer.level, 'none') AS match_level",
+        "coalesce(_answer.n, 0) AS n_candidates",
+        *(f"_answer.best.{column}" for column in ("internal_id", "lon", "lat")),
+    )
+
+
 def suggestions(objects: DataFrame) -> DataFrame:
     """Per country, the most important streets for each short beginning that someone has `typed`."""
     streets = _of_type(objects, "street").where("name != ''").selectExpr("*", "lower(name) AS lowered")

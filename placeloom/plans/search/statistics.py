@@ -25,10 +25,9 @@ def address_cardinalities(addresses: DataFrame) -> DataFrame:
         ["country_code"],
         **{name: f"hll_sketch_agg({value}, {SKETCH_BITS})" for name, value in counted.items()},
     )
-    scoped = sketches.selectExpr("explode(array(country_code, 'ALL')) AS country_code", *counted)
-    return summarize(
-        scoped, ["country_code"], **{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
-    )
+    own = sketches.selectExpr("country_code", *(f"hll_sketch_estimate({name}) AS {name}" for name in counted))
+    pooled = (f"coalesce(hll_sketch_estimate(hll_union_agg({name})), 0) AS {name}" for name in counted)
+    return own.unionByName(sketches.selectExpr("'ALL' AS country_code", *pooled))
 
 
 def importance_quantiles(objects: DataFrame) -> DataFrame:

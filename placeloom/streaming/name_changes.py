@@ -3,30 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from placeloom import schemas
+from placeloom import countries
+from placeloom.plans.validation.flags import FlagTable
 from placeloom.plans.validation.names import changes_on_arrival
+from placeloom.streaming.arrivals import batch_name
 
-NAME_CHANGES = schemas.columns(
-    internal_id=schemas.LONG,
-    country_code=schemas.TEXT,
-    object_type=schemas.TEXT,
-    osm_id=schemas.LONG,
-    flag_type=schemas.TEXT,
-    old_value=schemas.TEXT,
-    new_value=schemas.TEXT,
-    updated_at=schemas.TIME,
-    source=schemas.TEXT,
-    detected_at=schemas.TIME,
-)
 
-
-def flag_arrivals(objects: DataFrame, stored: DataFrame, flags_dir: str, checkpoint_dir: str) -> DataStreamWriter:
+def flag_arrivals(objects: DataFrame, stored: DataFrame, flags: FlagTable, checkpoint_dir: str) -> DataStreamWriter:
     """Append a flag for each arriving name that differs from the stored one.
 
-    The join keeps no state, so no row is ever too late, and the file sink's log makes each flag
-    appear exactly once.
+    Only the batch's own countries are read from the store. The join keeps no state, so no row is
+    ever too late, and each batch is one run of the flags table, so a replay adds nothing.
     """
-    flags = changes_on_arrival(stored, objects).selectExpr("*", "current_timestamp() AS detected_at")
-    return flags.writeStream.format("parquet").partitionBy("country_code").options(
-        path=flags_dir, checkpointLocation=checkpoint_dir
-    )
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        changes = changes_on_arrival(countries.only(stored, countries.present_in(batch)), batch)
+        flags.append(changes, batch_name(batch, batch_id))
+
+    return objects.writeStream.foreachBatch(flag).option("checkpointLocation", checkpoint_dir)

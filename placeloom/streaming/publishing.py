@@ -15,10 +15,10 @@ STREAMED_TYPES = ("street", "building", "postcode")
 _ROW_IDENTITY = "struct(internal_id, country_code, object_type, state_osm_id, postcode) AS _identity"
 
 
-def _append_new(store: Store, objects: DataFrame) -> None:
-    offered = objects.where(one_of("object_type", STREAMED_TYPES))
+def _append_new(store: Store, objects: DataFrame, codes: list[str]) -> None:
+    offered = countries.only(objects, codes).where(one_of("object_type", STREAMED_TYPES))
     stored = in_id_ranges_of(store.objects(STREAMED_TYPES), offered).selectExpr(_ROW_IDENTITY)
-    store.append_objects(offered.selectExpr("*", _ROW_IDENTITY).join(stored, "_identity", "left_anti"))
+    store.append_objects(offered.selectExpr("*", _ROW_IDENTITY).join(stored, "_identity", "left_anti"), codes)
 
 
 def publish_arrivals(objects: DataFrame, store: Store, checkpoint_dir: str) -> DataStreamWriter:
@@ -36,6 +36,6 @@ def publish_arrivals(objects: DataFrame, store: Store, checkpoint_dir: str) -> D
         for code in first_seen:
             files.write_text(f"{retired_folder}/{code}")
         if retired:
-            _append_new(store, countries.only(batch, retired))
+            _append_new(store, batch, retired)
 
     return objects.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)

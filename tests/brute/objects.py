@@ -209,6 +209,28 @@ class Objects:
             for row in self.name_rule_status
         ]
 
+    @property
+    def publish_validated_dumps(self):
+        identity = "country_code", "object_type", "osm_id"
+        judged, final, reloaded = (
+            {key: rows[0] for key, rows in grouped(where(objects, object_type=NAMED), *identity).items()}
+            for objects in (
+                self.validate_dumps,
+                self.restore_dumps,
+                where(self.store, country_code=tuple(grouped(self.dumps, "country_code"))),
+            )
+        )
+        found = []
+        for key in judged.keys() | final.keys() | reloaded.keys():
+            old, new = (side.get(key, {}).get("name") for side in (reloaded, judged))
+            change = "name_added" if old is None else "name_deleted" if new is None else "name_changed"
+            row = {"validation_status": 0, "validation_score": 1.0, "n_wiki_flags": 0, "n_gazetteer_flags": 0}
+            row |= judged.get(key, {}) | dict(zip(identity, key)) | {"name_flag": None if old == new else change}
+            row |= final.get(key, dict.fromkeys(words("internal_id validation_status validation_score")))
+            if key in final or row["name_flag"] or row["n_wiki_flags"] or row["n_gazetteer_flags"]:
+                found.append(row | {"stored": key in final})
+        return found
+
     @cached_property
     def review_queue(self):
         doubts = {

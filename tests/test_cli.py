@@ -3,7 +3,10 @@
 import gzip
 import zipfile
 
+import pytest
+
 from placeloom.cli import main
+from placeloom.plans.publishing import database
 from placeloom.plans.publishing.store import Store
 from placeloom.plans.search.addresses import flatten
 from placeloom.plans.validation.flags import FlagTable
@@ -24,7 +27,9 @@ BOUNDARY = """<relation id="{0}"><member type="way" ref="1" role="outer"/><tag k
 ARTICLES = "COPY wikipedia_article FROM stdin;\nQ1\tde\tLindenhausen\t0.5\nQ1\tru\tВерхний край\t0.5\n\\.\n"
 
 
-def test_from_source_files_to_a_checked_store(spark, tmp_path):
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command with some folders as options, once the source files are there and the outside sources loaded."""
     source = tmp_path / "source"
     (source / "AT").mkdir(parents=True)
     boundaries = [(2, "Testland", "Тест"), (4, "Oberland", "Верхний край"), (8, "Lindenhausen", "Lindenhausen")]
@@ -40,6 +45,10 @@ def test_from_source_files_to_a_checked_store(spark, tmp_path):
 
     run(f"load-wiki --target {tmp_path / 'wiki'}", "source")
     run(f"load-gazetteer --layout plain --target {tmp_path / 'gazetteer'}", "source")
+    return run
+
+
+def test_from_source_files_to_a_checked_store(spark, tmp_path, run):
     run("extract at --format xml --id-offset 100", "source", "dumps")
     run("validate at", "dumps", "wiki", "gazetteer", "checks")
     run("flag-changes at", "dumps", "store", "checks")
@@ -56,3 +65,34 @@ def test_from_source_files_to_a_checked_store(spark, tmp_path):
     assert dict(flags.groupBy("flag_type").count().collect()) == {
         "name_changed": 1, "name_added": 3, "name_lang_mismatch": 1
     }
+
+    asked = [("AT", "LINDENHAUSEN", "lindenweg", "7")]
+    requests = spark.createDataFrame(asked, ["country_code", "city_name", "street_name", "housenumber"])
+    requests.write.parquet(str(tmp_path / "requests"))
+    run("geocode", "requests", "store", "target")
+    assert spark.read.parquet(str(tmp_path / "target")).select("internal_id").collect() == [(102,)]
+    run(f"export-sql at --target {tmp_path / 'sql'}", "store")
+    assert database.read(spark, str(tmp_path / "sql")).objects.count() == 5
+    spark.createDataFrame([(101, "confirmed")], ["internal_id", "verdict"]).write.parquet(str(tmp_path / "verdicts"))
+    run("flag-outliers at", "dumps", "checks", "verdicts")
+    assert (tmp_path / "checks" / "name_model" / "thresholds").is_dir()
+
+
+def test_one_command_validates_and_publishes_and_a_second_run_keeps_ids(spark, tmp_path, run):
+    def publish(options):
+        run(f"run at --format xml {options}", "source", "dumps", "store", "wiki", "gazetteer", "checks")
+        stored = Store(spark, str(tmp_path / "store")).objects()
+        return {row.internal_id: (row.name or row.housenumber, row.validation_status) for row in stored.collect()}
+
+    first = publish("")
+    assert first == {
+        2: ("Lindenweg", 0), 3: ("7", None), 4: ("Lindenhausen", 0), 5: ("Oberland", 0), 6: ("Testland", None)
+    }
+    extract = tmp_path / "source" / "AT" / "map.osm"
+    extract.write_bytes(extract.read_bytes().replace(b'node id="7"', b'node id="8"').replace(b"Oberland", b"123"))
+    del first[3]
+    assert publish("--keep-ids") == first | {5: ("123", 2), 7: ("7", None)}
+    flags = FlagTable(spark, str(tmp_path / "checks" / "flags")).read()
+    assert sorted(flags.groupBy("source", "flag_type").count().collect()) == [
+        ("geonames", "name_changed", 2), ("reload", "name_added", 3), ("reload", "name_changed", 1)
+    ]

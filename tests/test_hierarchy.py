@@ -7,9 +7,10 @@ from functools import cache
 import pytest
 
 from placeloom import schemas
-from placeloom.plans.hierarchy import ids, importance, postcodes, queries
+from placeloom.plans.hierarchy import buildings, ids, importance, postcodes, queries, streets
 from placeloom.plans.hierarchy.tables import overview
 from placeloom.plans.publishing.store import Store
+from placeloom.storage.scratch import materialize
 from tests.brute.geometry import plain, to_degrees
 from tests.brute.hierarchy import LAYERS, Country, Hierarchy
 from tests.brute.objects import Objects
@@ -65,10 +66,10 @@ def test_only_points_in_unsettled_boundaries_become_cities(german):
 
 
 def test_pieces_chain_across_gaps_of_exactly_the_limit(german):
-    streets = german(queries.build_streets)
-    assert (streets[101]["osm_ids"], streets[104]["osm_ids"]) == ([101, 102, 103, 105], [104])
-    assert (streets[101]["rel_osm_ids"], streets[108]["rel_osm_ids"]) == ([7], [])
-    assert (streets[111]["city_osm_id"], streets[112]["city_osm_id"]) == (30, -28)
+    built = german(queries.build_streets)
+    assert (built[101]["osm_ids"], built[104]["osm_ids"]) == ([101, 102, 103, 105], [104])
+    assert (built[101]["rel_osm_ids"], built[108]["rel_osm_ids"]) == ([7], [])
+    assert (built[111]["city_osm_id"], built[112]["city_osm_id"]) == (30, -28)
 
 
 def test_roads_are_dropped_for_the_right_reason(german):
@@ -84,9 +85,21 @@ def test_buildings_are_clustered_before_they_are_split_by_postcode(german):
     assert not members.keys() & {7, 14, 15, 16, 17}
 
 
+def test_heavy_clusters_merge_by_aggregation_to_the_same_rows(spark, data_dir):
+    build = queries.start_build(spark, data_dir)
+    for merge, members in ((streets.merge_roads, build.roads), (buildings.merge_candidates, build.candidates)):
+        members = materialize(members)
+        assert_same_rows(merge(members, task_vertices=0).drop("segments"), rows_of(merge(members)))
+
+
+def test_only_top_level_boundaries_are_read_for_the_country(spark, traps_dir, setting):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    assert "EqualTo(admin_level,2)" in queries.build_country(spark, traps_dir)._jdf.queryExecution().toString()
+
+
 def test_own_postcode_leads_the_counted_ones(german):
-    streets = german(queries.street_postcodes)
-    assert [streets[osm_id]["postcodes"] for osm_id in (101, 112, 113)] == [
+    built = german(queries.street_postcodes)
+    assert [built[osm_id]["postcodes"] for osm_id in (101, 112, 113)] == [
         ["D", "C", "LINE", "A", "B", "R"], ["N"], None
     ]
 
@@ -121,9 +134,11 @@ def test_written_tables_of_one_country_with_an_offset(spark, traps_dir, tmp_path
     objects = rows_of(store.objects())
     street_ids = {row["osm_id"]: row["compact_id"] for row in where(objects, object_type="street")}
     assert all(row["street_id"] == street_ids[row["street_osm_id"]] for row in where(objects, object_type="building"))
-    assert all(
-        row["updated_at"] >= started and row["deleted_at"] is None and any(row["geometry"].values()) for row in objects
-    )
+    assert all(row["updated_at"] >= started and row["deleted_at"] is None for row in objects)
+    assert all(row["geometry"].pop("srid") == 4326 and any(row["geometry"].values()) for row in objects)
+    # Road 105 is road 101 drawn backwards.
+    main_street = plain(where(objects, object_type="street", osm_id=101)[0]["geometry"]["lines"])
+    assert [len(line) for line in main_street] == [2, 2, 3]
     outline = plain(where(objects, object_type="country")[0]["geometry"]["polygons"])
     assert outline[0][0][2] == pytest.approx(to_degrees(box(0, 0, 100_000, 100_000))[0][0][2])
 

@@ -8,11 +8,13 @@ from placeloom import schemas
 from placeloom.plans.hierarchy import ids
 from placeloom.plans.hierarchy.tables import TABLE_NAMES, AddressTables
 from placeloom.plans.publishing import dumps, extraction, queries, restore
+from placeloom.plans.publishing.checks import Checks, DumpRefused
 from placeloom.plans.publishing.store import Store
+from placeloom.plans.validation.flags import FlagTable
 from placeloom.sources.tables import read_table
 from placeloom.storage.lease import LeaseError
 from tests.brute.objects import Objects
-from tests.brute.rows import grouped
+from tests.brute.rows import grouped, where
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.worlds import as_frame
 
@@ -77,6 +79,77 @@ def test_half_restored_country_is_completed_from_its_newer_dump(spark, traps_dir
     assert_same_rows(store.objects().where("country_code = 'CH'").select(*newer.columns), rows_of(newer))
 
 
+def test_dump_from_elsewhere_takes_the_place_of_a_half_restored_one_that_is_gone(spark, traps_dir, tmp_path):
+    store, root, codes = queries.prepare_restore(spark, traps_dir, str(tmp_path))
+
+    def stop(code, step):
+        raise Stop
+
+    with pytest.raises(Stop):
+        restore.restore(spark, root, store.root, "CH", stop)
+    store.files.write_text(f"{root}/dump=CH/_seal")
+    with pytest.raises(dumps.MissingDump, match="CH is half restored"):
+        restore.restore(spark, root, store.root, "ES")
+    dumps.export(AddressTables.of(read_table(spark, traps_dir, "dump_objects")), str(tmp_path / "elsewhere"), codes)
+    restore.restore(spark, str(tmp_path / "elsewhere"), store.root, codes)
+    assert_fully_restored(store, traps_dir)
+
+
+def test_reload_neither_rewrites_nor_recounts_what_a_neighbour_holds(spark, traps_dir, tmp_path):
+    store, root, _ = queries.prepare_restore(spark, traps_dir, str(tmp_path))
+    n_buildings, aliases = store.row_counts()["building"], files_in(store.path("alias_osm"), "country_code=GB/*")
+    for file in files_in(store.path("building"), "country_code=GB/*.parquet"):
+        file.write_text("made-up damage, which any scan would trip over")
+    assert restore.restore(spark, root, store.root, "CH")["CH"]["building"] == n_buildings - 1 + 8
+    assert aliases and files_in(store.path("alias_osm"), "country_code=GB/*") == aliases
+    assert store.aliases().where("osm_id = -7").select("country_code").collect() == [("CH",)]
+
+
+def test_statuses_reach_the_store_and_flags_one_table(spark, data_dir, tmp_path):
+    result = queries.publish_validated_dumps(spark, data_dir, str(tmp_path))
+    assert_same_rows(result, Objects(data_dir).publish_validated_dumps)
+    assert_fully_restored(Store(spark, str(tmp_path / "store")), data_dir)
+
+
+def test_skipped_validation_leaves_only_the_name_comparison(spark, traps_dir):
+    rows = rows_of(queries.publish_validated_dumps(spark, traps_dir, validate=False))
+    assert grouped(where(rows, stored=True), "validation_status", "validation_score").keys() == {(0, 1.0)}
+    assert grouped(rows, "n_wiki_flags", "n_gazetteer_flags").keys() == {(0, 0)}
+    assert len(grouped(rows, "name_flag")) == 4
+
+
+def test_checked_restore_that_stops_still_validates_and_flags_once(spark, traps_dir, tmp_path):
+    store, root, _ = queries.prepare_restore(spark, traps_dir, str(tmp_path))
+    flags = FlagTable(spark, str(tmp_path / "flags"))
+
+    def stop(code, step):
+        raise Stop
+
+    with pytest.raises(Stop):
+        restore.restore(spark, root, store.root, "CH", stop, Checks(validate=True, flags=flags))
+    restore.restore(spark, root, store.root, "CH", checks=Checks(flags=flags))
+    expected = where(Objects(traps_dir).publish_validated_dumps, country_code="CH")
+    changes = flags.read().selectExpr("object_type", "osm_id", "flag_type AS name_flag")
+    assert_same_rows(changes, [row for row in expected if row["name_flag"]])
+    stored = store.objects(schemas.NAMED_TYPES).where("country_code = 'CH'")
+    assert_same_rows(stored.select("internal_id", "validation_status"), where(expected, stored=True))
+
+
+def test_dump_with_colliding_ids_is_refused_untouched_and_the_others_go_on(spark, tmp_path):
+    names = ("country_code", "object_type", "internal_id", "compact_id", "osm_id")
+    rows = [
+        ("AT", "street", 2, 1, 1), ("BE", "street", 2, 1, 1), ("BE", "street", 3, None, 2), ("BE", "building", 4, 1, 3),
+        ("CH", "street", 5, 2, 1),
+    ]
+    objects = as_frame(spark, [dict(zip(names, row)) for row in rows], schemas.OBJECT_CORE)
+    root, store, codes = str(tmp_path / "dumps"), Store(spark, str(tmp_path / "store")), ["AT", "BE", "CH"]
+    dumps.export(AddressTables.of(objects), root, codes)
+    with pytest.raises(DumpRefused, match="refused BE") as refusal:
+        restore.restore(spark, root, store.root, codes, checks=Checks(keys=True))
+    assert refusal.value.clashes == {"BE": (1, 2)}
+    assert not files_in(store.root, "country_code=BE/*") and store.row_counts()["street"] == 2
+
+
 def test_missing_or_unsealed_dump_and_busy_store_are_refused_untouched(spark, traps_dir, tmp_path):
     store, root, _ = queries.prepare_restore(spark, traps_dir, str(tmp_path))
     before = files_in(store.root)

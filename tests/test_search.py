@@ -2,7 +2,8 @@
 
 import pyarrow.parquet as pq
 
-from placeloom.plans.search import queries
+from placeloom.plans.search import addresses, queries
+from placeloom.sources.tables import read_table
 from tests.brute.objects import Objects
 from tests.brute.rows import grouped, table, where
 from tests.compare import assert_same_rows, rows_of
@@ -46,6 +47,24 @@ def test_cardinalities_are_close(spark, data_dir):
         assert all(abs(estimate[name] - len(distinct)) <= 0.03 * len(distinct) for name, distinct in values.items())
 
 
+def test_cardinalities_of_nothing_are_zero(spark, empty_dir):
+    assert queries.approx_address_cardinalities(spark, empty_dir).collect() == [("ALL", 0, 0, 0)]
+
+
+def test_geocoding_falls_back_from_house_to_street_to_city(spark, traps_dir):
+    expected = {
+        ("GB", "BORDERTOWN", "éé", "2"): ("building", 2, 26),
+        ("GB", "Bordertown", "ÉÉ", "10A"): ("building", 1, 25),
+        ("GB", "Bordertown", "ÉÉ", ""): ("street", 1, 11),
+        ("GB", "Bordertown", "", "2"): ("none", 0, None),
+        ("CH", "bordertown", None, None): ("city", 1, 3),
+        ("CH", "Bordertown ", "Old Street", "1"): ("none", 0, None),
+    }
+    requests = spark.createDataFrame(list(expected), ["country_code", "city_name", "street_name", "housenumber"])
+    answered = addresses.geocode(requests, read_table(spark, traps_dir, "store_objects"))
+    assert {row[:4]: row[4:7] for row in answered.collect()} == expected
+
+
 def test_quantiles_occur_and_are_close_in_rank(spark, data_dir):
     groups = grouped(
         [row for row in table(data_dir, "store_objects") if row["importance"] is not None],

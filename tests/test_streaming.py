@@ -7,6 +7,7 @@ import pytest
 
 from placeloom import schemas
 from placeloom.plans.publishing.store import Store
+from placeloom.plans.validation.flags import FlagTable
 from placeloom.sources.tables import SCHEMAS, read_table
 from placeloom.storage import partitioned
 from placeloom.streaming import address_matching, name_changes, progress, publishing
@@ -44,14 +45,16 @@ def test_countries_are_retired_once_and_no_row_is_doubled(spark, traps_dir, tmp_
 
 
 def test_each_name_change_is_flagged_once(spark, traps_dir, tmp_path, stream):
-    stored, flags, model = read_table(spark, traps_dir, "store_objects"), str(tmp_path / "flags"), Objects(traps_dir)
+    stored, model = read_table(spark, traps_dir, "store_objects"), Objects(traps_dir)
+    flags = FlagTable(spark, str(tmp_path / "flags"))
     stream("dump_objects", lambda rows, checkpoint: name_changes.flag_arrivals(rows, stored, flags, checkpoint))
     expected = [
         row | {"old_value": old, "new_value": row["name"], "flag_type": "name_added" if old is None else "name_changed"}
         for row in where(model.dumps, object_type=NAMED)
         if row["name"] not in (None, old := model.before(row).get("name"))
     ]
-    assert_same_rows(partitioned.read(spark, flags, name_changes.NAME_CHANGES).drop("source", "detected_at"), expected)
+    assert_same_rows(flags.read().drop("id", "run_id", "source", "detected_at"), expected)
+    assert flags.read().dropna(subset=["id", "detected_at"]).select("id").distinct().count() == len(expected)
 
 
 def test_points_are_attached_once_even_if_they_come_again(spark, traps_dir, tmp_path, stream):
@@ -60,6 +63,7 @@ def test_points_are_attached_once_even_if_they_come_again(spark, traps_dir, tmp_
     expected = Hierarchy.of(traps_dir).stream_address_matching
     assert grouped(expected, "outcome").keys() == set(address_matching.OUTCOMES)
     assert_same_rows(address_matching.read_attached(spark, out), expected)
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_late_rows_count_in_their_window(spark, traps_dir, tmp_path, stream):
