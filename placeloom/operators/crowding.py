@@ -35,20 +35,22 @@ def salted_join(probes: DataFrame, targets: DataFrame, on: Names) -> Pairs:
     if most_targets is None:
         return Pairs(probes.join(targets, on), crowded=False)
     heavy = stage_table(heavy, "heavy-cells")
-    salts = ["_probe_share", "_target_share"]
+    # Spark would shuffle again if it could fold a key away or had to convert one, so all keys become one text.
+    key = f"to_json(struct({listed(on)}, _probe_share, _target_share)) AS _salted"
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-        marked = rows.join(heavy, on, "left").selectExpr(
+        marked = rows.dropna(subset=on).join(heavy, on, "left").selectExpr(
             *rows.columns,
             f"pmod(xxhash64({listed(hashable)}), coalesce({own}_shares, 1)) AS _{own}_share",
             f"explode(sequence(0, coalesce({other}_shares, 1) - 1)) AS _{other}_share",
         )
         # A fixed number of partitions keeps the shares from being merged again for their few bytes.
-        return marked.repartition(n_tasks, *on, *salts)
+        return marked.selectExpr(*rows.columns, key).repartition(n_tasks, "_salted")
 
-    joined = salted(probes, "probe", "target").join(salted(targets, "target", "probe").hint("merge"), [*on, *salts])
-    return Pairs(joined.drop(*salts), crowded=most_targets > FEW_TARGETS)
+    partners = salted(targets, "target", "probe").drop(*on).hint("merge")
+    joined = salted(probes, "probe", "target").join(partners, "_salted")
+    return Pairs(joined.drop("_salted"), crowded=most_targets > FEW_TARGETS)
 
 
 def _heavy_keys(probes: DataFrame, targets: DataFrame, on: Names, n_tasks: int) -> DataFrame:
