@@ -14,6 +14,8 @@ def spark() -> SparkSession:
     session = open_session({
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     })
