@@ -1,4 +1,4 @@
-"""Learning from reviewers' verdicts: a refined name model, and thresholds by country and region."""
+"""Learning from the verdicts on flags: a refined name model, and thresholds by country and region."""
 
 from dataclasses import dataclass
 
@@ -17,7 +17,7 @@ CONFIRMED, FALSE_POSITIVE, UNCLEAR = "confirmed", "false_positive", "unclear"
 DEFAULT_THRESHOLD = 0.95
 # With this many clear verdicts, a region's own best threshold counts as much as its country's.
 PRIOR_VERDICTS = 10
-# The share of a country's unreviewed cities, or streets, that reviewers are able to look at.
+# The share of a country's unreviewed cities, or streets, that can be looked at by hand.
 REVIEW_CAPACITY = 0.04
 
 THRESHOLDS = schemas.columns(

@@ -5,7 +5,7 @@ at opening tags into parts that are parsed on their own. The parts together cove
 malformed file cannot pass unnoticed.
 
 What looks like a tag may lie in a comment, a CDATA section or a processing instruction. So each
-byte range is first surveyed for every state that it could begin in, and chaining the answers tells
+byte range is first scanned for every state that it could begin in, and chaining the answers tells
 which one it does begin in, and thereby where its first true element opens.
 """
 
@@ -54,22 +54,22 @@ def _find_cuts(spark: SparkSession, files: list[dict], step: int) -> dict[str, l
     if not files:
         return {}
     ranges = [file | {"start": at, "end": at + step} for file in files for at in range(0, file["size"], step)]
-    surveys = one_task_each(spark, ranges, **_RANGE).mapInArrow(
-        _survey_ranges, "uri STRING, start BIGINT, outcomes ARRAY<ARRAY<BIGINT>>"
+    scans = one_task_each(spark, ranges, **_RANGE).mapInArrow(
+        _scan_ranges, "uri STRING, start BIGINT, outcomes ARRAY<ARRAY<BIGINT>>"
     )
     cuts, state = {file["uri"]: [] for file in files}, 0
-    for uri, start, outcomes in sorted(surveys.collect()):
+    for uri, start, outcomes in sorted(scans.collect()):
         state, *first_element = outcomes[state if start else 0]
         cuts[uri] += first_element if start else []
     return cuts
 
 
-def _survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (row for batch in batches for row in batch.to_pylist()):
         with opened(part["uri"]) as file:
             start, end = _after_bracket(file, part["start"]) if part["start"] else 0, _after_bracket(file, part["end"])
             data = file.read_at(end - start, start)
-        outcomes = [_survey(data, start, closer) for closer in _STATES]
+        outcomes = [_scan(data, start, closer) for closer in _STATES]
         yield pa.RecordBatch.from_pylist([{"uri": part["uri"], "start": part["start"], "outcomes": outcomes}])
 
 
@@ -81,7 +81,7 @@ def _after_bracket(file: pa.NativeFile, at: int) -> int:
     return file.size()
 
 
-def _survey(data: bytes, offset: int, closer: bytes) -> list[int]:
+def _scan(data: bytes, offset: int, closer: bytes) -> list[int]:
     """The number of the state that `data` ends in, followed by where its first element opens, if one does."""
     at, first_element = 0, []
     while (at := data.find(closer, at)) >= 0:
