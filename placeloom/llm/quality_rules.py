@@ -86,16 +86,24 @@ def measure(texts: DataFrame) -> DataFrame:
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add how many `words` lie in a window that occurs twice or more.
 
-    Sorting a text's windows brings equal ones together; texts without any skip the sort. Each
-    repeated window then covers its words up to where the next one starts.
+    Sorting a text's windows brings equal ones together. They are sorted by hash first, unless all
+    hashes differ, and only those that share one are spelled out and sorted again. Each repeated
+    window then covers its words up to where the next one starts.
     """
-    window = f"concat_ws(' ', {', '.join(f'words[i + {place}]' for place in range(WINDOW_WORDS))})"
+
+    def twins(ordered: str) -> str:
+        neighbours = f"get({ordered}, i - 1).passage, get({ordered}, i + 1).passage"
+        return f"filter({ordered}, (one, i) -> one.passage IN ({neighbours})).start"
+
+    window = ", ".join(f"words[start + {place}]" for place in range(WINDOW_WORDS))
+    openers = f"slice(words, 1, greatest(size(words) - {WINDOW_WORDS - 1}, 0))"
     steps = {
-        "windows": f"transform(slice(words, 1, greatest(size(words) - {WINDOW_WORDS - 1}, 0)), (word, i) -> {window})",
-        "ordered": """IF(size(array_distinct(windows)) < size(windows),
-            sort_array(transform(windows, (passage, start) -> struct(passage, start))), array())""",
-        "starts": """sort_array(filter(ordered,
-            (one, i) -> one.passage IN (get(ordered, i - 1).passage, get(ordered, i + 1).passage)).start)""",
+        "hashes": f"transform({openers}, (word, start) -> xxhash64({window}))",
+        "by_hash": """IF(size(array_distinct(hashes)) < size(hashes),
+            sort_array(transform(hashes, (passage, start) -> struct(passage, start))), array())""",
+        "by_text": f"""sort_array(
+            transform({twins("by_hash")}, start -> struct(concat_ws(' ', {window}) AS passage, start)))""",
+        "starts": f"sort_array({twins('by_text')})",
         "n_repeat_words": f"""aggregate(
             transform(starts, (start, i) -> least({WINDOW_WORDS}, get(starts, i + 1) - start)), 0L, (a, b) -> a + b)""",
     }
@@ -137,9 +145,10 @@ class RuleVerdicts:
         )
         voted = stage_table(measure(texts), "text-measures").selectExpr("*", f"array({', '.join(votes)}) AS votes")
         model = LabelModel.fit(voted, list(rules), ASSUMED_ACCURACY, ASSUMED_GOOD_SHARE, CATCH_RANGE)
+        names = ", ".join(map(literal, rules))
         judged = voted.withColumn("quality_probability", model.probability(F.col("votes"))).selectExpr(
             "* EXCEPT (votes)",
-            f"array_join(filter(array({', '.join(map(literal, rules))}), (rule, i) -> votes[i] = {NO}), ',') AS against",
+            f"array_join(filter(array({names}), (rule, i) -> votes[i] = {NO}), ',') AS against",
             f"{BASE_FAILURE} AS base_failed",
             f"NOT base_failed AND quality_probability >= {literal(min_probability)} AS kept",
         )
