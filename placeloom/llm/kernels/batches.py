@@ -22,7 +22,10 @@ def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Whole texts in portions, which bounds a kernel's working memory whatever the batch size."""
-    return (texts[part] for part in slices(pc.binary_length(texts).to_numpy(), limit))
+    for part in slices(pc.binary_length(texts).to_numpy(), limit):
+        yield texts[part]
+        # Workers outlive their tasks, and Arrow's allocator would hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

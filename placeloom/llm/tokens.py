@@ -21,7 +21,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # Binary `ids` columns hold little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES, _MEMORY_BYTES, _PIECES_PER_CALL = 4 << 20, 16 << 20, 256
+_SLICE_BYTES, _MEMORY_BYTES, _PIECES_PER_CALL = 4 << 20, 16 << 20, 1024
+# Pieces that `_ends_word` would cut apart again if they stood in a row.
+_JOINABLE = r"(?s)^[ \n].*[!-~\x{C0}-\x{7FF}]$"
 
 
 @dataclass(frozen=True)
@@ -58,22 +60,26 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        splitter = tokenizer.pre_tokenizer
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+        tokens = tokenizer.get_vocab()
         self._may_cut = (
             isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and not any(
-                token.lstrip or token.rstrip or set(token.content) & set(" \n.,")
-                for token in tokenizer.get_added_tokens_decoder().values()
-            )
+            and tokens.keys() >= set(ByteLevel.alphabet())
+            and not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added.values())
         )
+        self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
         self._forget()
 
     def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         data, bounds = text_bytes(texts)
@@ -82,7 +88,7 @@ class _Encoder:
             is_cut[1:-1] = _ends_word(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:-1])])
@@ -91,19 +97,27 @@ class _Encoder:
         if self._known.nbytes > _MEMORY_BYTES:
             self._forget()
         places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        calls = range(0, len(new), _PIECES_PER_CALL)
-        new_ids = (self._tokenize(new[start : start + _PIECES_PER_CALL]) for start in calls)
-        self._known = pa.concat_arrays([self._known, new])
+        unknown = np.flatnonzero(places < 0)
+        is_joinable = pc.match_substring_regex(pieces.take(unknown), _JOINABLE).to_numpy(False) & self._may_cut
+        together, alone = unknown[is_joinable], unknown[~is_joinable]
+        portions = (together[start : start + _PIECES_PER_CALL] for start in range(0, len(together), _PIECES_PER_CALL))
+        new_ids = [self._tokenize_together(pieces.take(portion)) for portion in portions]
+        new_ids.append(pa.array(map(self._tokenize, pieces.take(alone)), self._known_ids.type))
+        new = np.concatenate([together, alone])
+        places[new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, pieces.take(new)])
         self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         return self._known_ids.take(places)
 
-    def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        n_ids = np.bincount(np.array(encoding.word_ids, int), minlength=len(texts))
-        return nest(np.array(encoding.ids, ID_TYPE), n_ids)
+    def _tokenize(self, text: pa.Scalar) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    def _tokenize_together(self, pieces: pa.Array) -> pa.Array:
+        """Encode pieces as one text, and deal the ids out by the number of bytes that each stands for."""
+        data, bounds = text_bytes(pieces)
+        ids = self._tokenize(pa.scalar(data.tobytes(), pa.string()))
+        return nest(ids, np.diff(np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")))
 
 
 def _ends_word(data: np.ndarray) -> np.ndarray:
