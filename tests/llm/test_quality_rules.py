@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from placeloom.llm import queries
+from placeloom.llm import quality_rules, queries
 from placeloom.llm.label_model import Accuracy, LabelModel
 from placeloom.llm.quality_rules import RULES, Rule, RuleVerdicts
 from tests.brute.rows import grouped, table
@@ -66,6 +66,12 @@ def test_odd_rows_agree_with_brute_force_without_python(spark, written_plans):
     assert not re.search("Python|Pandas|InArrow", "".join([*written_plans, plan_of(verdicts.kept())]))
 
 
+def test_only_ascii_white_space_parts_words_and_punctuation_is_counted_in_code_points(spark):
+    text = "a\tb\nc\vd\fe\rf  g\u00a0h\u2028i\x1fj 🙂 e\u0301 ½ <!#!>"
+    measured = quality_rules.measure(spark.createDataFrame(pa.table({"text": [text]}))).first()
+    assert (measured.n_words, measured.n_punctuation, measured.n_symbols, measured.n_exclamations) == (11, 9, 3, 2)
+
+
 @pytest.mark.parametrize("n_junk", [0, 60, 900])
 def test_clean_documents_outvote_a_noisy_rule_however_much_junk_there_is(spark, n_junk):
     rng = random.Random(2)
