@@ -17,8 +17,6 @@ CONFIRMED, FALSE_POSITIVE, UNCLEAR = "confirmed", "false_positive", "unclear"
 DEFAULT_THRESHOLD = 0.95
 # With this many clear verdicts, a region's own best threshold counts as much as its country's.
 PRIOR_VERDICTS = 10
-# The share of a country's unreviewed cities, or streets, that can be looked at by hand.
-REVIEW_CAPACITY = 0.04
 
 THRESHOLDS = schemas.columns(
     country_code=schemas.TEXT, object_type=schemas.TEXT, basis=schemas.TEXT, state_osm_id=schemas.LONG,
@@ -38,14 +36,12 @@ class ReviewedModel:
     thresholds: DataFrame
 
     @classmethod
-    def fit(
-        cls, objects: DataFrame, peers: DataFrame, verdicts: DataFrame, capacity: float = REVIEW_CAPACITY
-    ) -> "ReviewedModel":
+    def fit(cls, objects: DataFrame, peers: DataFrame, verdicts: DataFrame) -> "ReviewedModel":
         """Learn from `verdicts` (internal_id, verdict) on objects, whose `anomalies.named_peers` are `peers`.
 
         A region's threshold is the one with the best F1 on its verdicts, blended with its country's
-        by how many there are, and that with the default in the same way. None is so low that it
-        would flag more than the share `capacity` of the country's unreviewed objects.
+        by how many there are, and that with the default in the same way. Verdicts alone set
+        them, however many objects they flag, so a mass edit is flagged in full.
         """
         votes = materialize(_votes(verdicts))
         examples = peers.join(votes.where("vote != 0").selectExpr("internal_id", "vote > 0 AS apart"), "internal_id")
@@ -55,9 +51,9 @@ class ReviewedModel:
         histogram = materialize(summarize(
             scored.selectExpr("*", _REGION, f"ceil(anomaly_score * {_SCORE_STEPS}) - 1 AS step"),
             [*_COUNTRY, "region", "step"],
-            hits="count_if(vote > 0)", misses="count_if(vote < 0)", unreviewed="count_if(vote IS NULL)",
+            hits="count_if(vote > 0)", misses="count_if(vote < 0)",
         ))
-        start = _lowest_affordable(histogram, capacity).selectExpr("*", f"{literal(DEFAULT_THRESHOLD)} AS threshold")
+        start = histogram.select(*_COUNTRY).distinct().selectExpr("*", f"{literal(DEFAULT_THRESHOLD)} AS threshold")
         national = materialize(_blended(histogram, _COUNTRY, start))
         regional = _blended(histogram, [*_COUNTRY, "region"], national).where("n_verdicts > 0")
         thresholds = national.selectExpr("*", "'country' AS basis").unionByName(
@@ -126,14 +122,6 @@ def _scores(objects: DataFrame, peers: DataFrame, encoder: NameEncoder) -> DataF
     return anomalies.unlikeness(peers, encoder).join(regions, "internal_id")
 
 
-def _lowest_affordable(histogram: DataFrame, capacity: float) -> DataFrame:
-    """Per country and type, the `lowest` threshold that keeps to the capacity."""
-    steps, scope = summarize(histogram, [*_COUNTRY, "step"], n="sum(unreviewed)"), f"PARTITION BY {listed(_COUNTRY)}"
-    too_many = f"sum(n) OVER ({scope} ORDER BY step DESC) > {literal(float(capacity))} * sum(n) OVER ({scope})"
-    marked = steps.selectExpr("*", f"{too_many} AS too_many")
-    return summarize(marked, _COUNTRY, lowest=f"max(IF(too_many, step + 1, 0)) / {_SCORE_STEPS}")
-
-
 def _blended(histogram: DataFrame, scope: Names, wider: DataFrame) -> DataFrame:
     """Per scope, the threshold with the best F1, drawn towards the `wider` one the fewer verdicts it rests on.
 
@@ -151,6 +139,6 @@ def _blended(histogram: DataFrame, scope: Names, wider: DataFrame) -> DataFrame:
     best = first_per_key(cuts, scope, ["try_divide(caught, caught + false_alarms + all_hits) DESC", "cut DESC"])
     own = f"IF(all_hits > 0, cut, greatest(cut + 1 / {_SCORE_STEPS}, threshold))"
     blend = f"(n_verdicts * {own} + {PRIOR_VERDICTS} * threshold) / (n_verdicts + {PRIOR_VERDICTS})"
-    return lookup(best, wider.select(*_COUNTRY, "lowest", "threshold"), _COUNTRY).selectExpr(
-        *scope, "n_verdicts", "lowest", f"greatest({blend}, lowest) AS threshold"
+    return lookup(best, wider.select(*_COUNTRY, "threshold"), _COUNTRY).selectExpr(
+        *scope, "n_verdicts", f"{blend} AS threshold"
     )

@@ -158,7 +158,7 @@ def test_verdicts_sharpen_the_name_model_and_set_thresholds_that_hold_on_unseen_
     given = [(number, feedback.CONFIRMED if number in PLANTED else feedback.FALSE_POSITIVE) for number in range(3, 150)]
     verdicts = spark.createDataFrame([*given, (290, feedback.UNCLEAR)], ["internal_id", "verdict"])
     peers = materialize(anomalies.named_peers(objects))
-    fitted = feedback.ReviewedModel.fit(objects, peers, verdicts, capacity=0.2)
+    fitted = feedback.ReviewedModel.fit(objects, peers, verdicts)
     model = fitted.save(path)
     assert np.array_equal(model.encoder.weights, fitted.encoder.weights)
 
@@ -178,6 +178,17 @@ def test_verdicts_sharpen_the_name_model_and_set_thresholds_that_hold_on_unseen_
     assert_same_rows(rescored.select("internal_id", "anomaly_score"), rows_of(judged))
 
 
+def test_a_mass_edit_is_flagged_in_full(spark, planted_dir):
+    # The vandalism is made up for the test: every city without a verdict has its name blanked.
+    cities = read_table(spark, planted_dir, "dump_objects").where("internal_id < 170")
+    objects = cities.selectExpr("* EXCEPT (name)", "IF(internal_id < 150, name, '') AS name")
+    given = [(number, feedback.CONFIRMED if number in PLANTED else feedback.FALSE_POSITIVE) for number in range(150)]
+    verdicts = spark.createDataFrame(given, ["internal_id", "verdict"])
+    peers = materialize(anomalies.named_peers(objects))
+    judged = feedback.ReviewedModel.fit(objects, peers, verdicts).judge(objects, peers)
+    assert {row["internal_id"] for row in rows_of(anomalies.outlier_findings(judged))} >= set(range(150, 170))
+
+
 def test_unseen_formats_and_ever_larger_distances_reconstruct_worse(spark):
     def houses(n, number_format, distance):
         return spark.range(n).selectExpr(
