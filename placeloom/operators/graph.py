@@ -4,6 +4,7 @@ A graph is the links `a` -> `b` that share the values of some key columns. Tasks
 graphs, or slices of graphs, whose size has been checked against `task_links`.
 """
 
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -67,12 +68,35 @@ def _largest_graph(links: DataFrame, keys: Names) -> int:
     return links.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)").first()[0]
 
 
+def _solve_per_key(links: DataFrame, keys: Names) -> DataFrame:
+    graphs = summarize(links, keys, links="collect_list(struct(a, b))")
+    return graphs.select(*keys, F.inline(_label_components("links")))
+
+
+def _solve_in_slices(links: DataFrame) -> DataFrame:
+    """Solve hash slices of one graph, link their components where they share a node, and repeat until none do.
+
+    Every pass leaves fewer links. The first deals them evenly, which spreads stars. Later ones
+    deal them by the end with the lower hash, which shrinks chains by a constant factor.
+    """
+    n_slices = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels, draw = [], "xxhash64(a, b)"
+    while not levels or not links.isEmpty():
+        solved = _solve_per_key(links.selectExpr("a", "b", f"pmod({draw}, {n_slices}) AS slice"), ["slice"])
+        found = stage_table(summarize(solved, ["node"], components="collect_set(component)"), "slices")
+        levels.append(found.selectExpr("node", "array_min(components) AS component"))
+        links = found.selectExpr("array_min(components) AS a", "explode(components) AS b").where("a != b")
+        draw = f"least(xxhash64(a, {len(levels)}), xxhash64(b, {len(levels)}))"
+    return reduce(lambda labels, level: relabel(level, labels, [], "component"), reversed(levels))
+
+
 def connected_components(links: DataFrame, keys: Names, task_links: int = TASK_LINKS) -> DataFrame:
     """For each linked `node`, its `component`: the smallest node that chains of links lead to.
 
     While a graph is too large for a task, every node joins the neighbour with the lowest hash.
     That shrinks chains and stars alike by a constant factor per pass, with joins and partial
-    aggregates only. `links` is read several times and should be materialized.
+    aggregates only. Keys then spread the graphs over tasks; a graph without keys is spread in
+    slices. `links` is read several times and should be materialized.
     """
     members, passes = None, 0
     while _largest_graph(links, keys) > task_links:
@@ -84,8 +108,7 @@ def connected_components(links: DataFrame, keys: Names, task_links: int = TASK_L
         members = merges if members is None else stage_table(relabel(members, merges, keys, "merged"), "members")
         shrunk = relabel(relabel(links, merges, keys, "a"), merges, keys, "b").where("a != b")
         links = stage_table(shrunk.selectExpr(*keys, "least(a, b) AS a", "greatest(a, b) AS b").distinct(), "links")
-    graphs = summarize(links, keys, links="collect_list(struct(a, b))")
-    solved = graphs.select(*keys, F.inline(_label_components("links")))
+    solved = _solve_per_key(links, keys) if keys else _solve_in_slices(links)
     if members is None:
         return solved
     members = stage_table(relabel(members, solved, keys, "merged"), "members")

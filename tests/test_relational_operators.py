@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from placeloom.operators import crowding
+from placeloom.operators import crowding, graph
 from placeloom.operators.graph import connected_components, reachable
 from placeloom.operators.numbering import flag_top_percent, with_position
 from placeloom.operators.relational import cheapest_per_key, first_per_key, lookup, summarize
@@ -116,6 +116,20 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, task_links):
     ) == sorted(expected)
 
 
+@pytest.mark.parametrize("task_links", [10_000, 300], ids=["in slices", "contracted first"])
+def test_a_graph_without_keys_is_never_gathered_whole(spark, monkeypatch, task_links):
+    rng, label = random.Random(1), graph._label_components
+    chain, star = {(node, node + 1) for node in range(-300, -100)}, {(900, node) for node in range(300, 500)}
+    links = chain | star | {(rng.randrange(200), rng.randrange(200)) for _ in range(150)} | {(1000, 1000)}
+    at_most_half = f"IF(size(links) <= {len(links) // 2}, links, raise_error('too many links in one group'))"
+    monkeypatch.setattr(graph, "_label_components", lambda _: label(at_most_half))
+    components = chains({node for link in links for node in link}, lambda a, b: (a, b) in links or (b, a) in links)
+    found = connected_components(materialize(spark.createDataFrame(sorted(links), ["a", "b"])), [], task_links)
+    assert sorted(found.select("node", "component").collect()) == sorted(
+        (node, min(component)) for component in components for node in component
+    )
+
+
 @pytest.mark.parametrize(("depth", "task_links"), [(5000, 10_000), (5, 4)], ids=["deep within a task", "sliced"])
 def test_reach_follows_direction_and_survives_cycles(spark, depth, task_links):
     links = [("x", node, node + 1) for node in range(depth)] + [("x", depth, 2), ("x", -1, 0), ("y", 0, 1)]
