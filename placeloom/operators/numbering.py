@@ -11,8 +11,8 @@ def with_position(rows: DataFrame, groups: Names, order: Names, **wider: Names)
     """Add each row's `position` from 1 within its group, and the `group_size`.
 
     `order` holds expressions that sort ascending and leave no ties. Groups are not null and few,
-    such as countries, but may be of any size. Each keyword in `wider` adds another position, one
-    that counts on through all groups that agree in the given leading columns of `groups`.
+    such as countries, but may be of any size; without any, all rows are one. Each keyword in `wider`
+    adds a position that counts on through all groups that agree in the given leading columns of `groups`.
 
     The rows are sorted across range partitions and stored; then each partition's rows are shifted
     by the counts of the partitions before it.
@@ -24,14 +24,16 @@ def with_position(rows: DataFrame, groups: Names, order: Names, **wider: Names)
     )
     scopes, run = {"position": groups, **wider}, [*groups, "_range"]
 
+    def within(scope: Names) -> str:
+        return f"PARTITION BY {listed(scope)}" if scope else ""
+
     def shift(scope: Names) -> str:
-        within = f"PARTITION BY {listed(scope)} " if scope else ""
-        return f"sum(n) OVER ({within}ORDER BY {listed(run)}) - n + 1 - first_row"
+        return f"sum(n) OVER ({within(scope)} ORDER BY {listed(run)}) - n + 1 - first_row"
 
     # A group's rows are contiguous, so there are fewer runs than partitions and groups together.
     shifts = materialize(summarize(ordered, run, n="count(*)", first_row="min(_row)").selectExpr(
         *run,
-        f"sum(n) OVER (PARTITION BY {listed(groups)}) AS group_size",
+        f"sum(n) OVER ({within(groups)}) AS group_size",
         *(f"{shift(scope)} AS {name}" for name, scope in scopes.items()),
     ))
     return ordered.join(F.broadcast(shifts), run).selectExpr(
