@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeloom.functions.sql import one_of
 from placeloom.llm import exact_dedup, warc
 from placeloom.llm.kernels.pii_labelers import CERTAIN_KINDS
+from placeloom.llm.license_texts import BASE_PHRASES, TEMPLATES
+from placeloom.llm.licenses import LicenseScan
 from placeloom.llm.mixing import Mixture, cycled_weights
 from placeloom.llm.near_dedup import NearDuplicates
 from placeloom.llm.packing import Packer
@@ -103,6 +106,18 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return standard_mixture(read_documents(spark, sf_dir)).report()
 
 
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, where the base phrases stand in it, and the labels of these and of all other matches."""
+    is_base = one_of("one.template", map(TEMPLATES.index, BASE_PHRASES))
+    scanned = LicenseScan().scan(read_documents(spark, sf_dir))
+    return scanned.selectExpr("*", f"filter(matches, one -> {is_base}) AS base").selectExpr(
+        "doc_id", "n_words", "BIGINT(size(base)) AS n_base",
+        "array_min(base.start) AS first_word", "array_max(base.start) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels", "score",
+    )
+
+
 def pack_with_checksums(docs: DataFrame) -> DataFrame:
     return Packer(Vocabulary.load()).pieces(docs).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "row_id", "ids"
