@@ -1,8 +1,17 @@
-"""Putting linked items in order by pointer jumping, for all chains of a batch at once."""
+"""Grouping and ordering linked items by pointer jumping, for all links of a batch at once."""
 
 import numpy as np
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the sets of all nodes `a` and `b`, where `root` gives each node its set's lowest number."""
+    while np.any(root[a] != root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while np.any(root != root[root]):
+            root = root[root]
+    return root
+
+
 def along_chains(successor: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """For each item, the first item of its chain and the number, or summed `weights`, of those before it.
 

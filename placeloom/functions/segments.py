@@ -26,8 +26,8 @@ from placeloom.functions.arrays import (
 from placeloom.schemas import DOUBLE, LINE
 
 PACKED = BinaryType()
+SEGMENT_BYTES = 32
 
-_SEGMENT_BYTES = 32
 _PAIRS_PER_CHUNK = 1 << 15
 
 
@@ -76,7 +76,7 @@ class Segments:
 
     @classmethod
     def of(cls, geometry: pa.Array) -> "Segments":
-        """The segments of lines, arrays of lines, polygons or packed values. Null has none."""
+        """The segments of lines, polygons, packed values or arrays of these. Null has none."""
         if not pa.types.is_list(geometry.type):
             packed = geometry.cast(pa.binary()).fill_null(b"")
             bounds = np.frombuffer(packed.buffers()[1], np.int32, len(packed) + 1, 4 * packed.offset)
@@ -84,19 +84,36 @@ class Segments:
             return cls(
                 ends[0::2],
                 ends[1::2],
-                np.repeat(np.arange(len(packed)), np.diff(bounds) // _SEGMENT_BYTES),
+                np.repeat(np.arange(len(packed)), np.diff(bounds) // SEGMENT_BYTES),
                 len(packed),
             )
         items, row = unnest(geometry)
-        if pa.types.is_list(items.type):
+        if not pa.types.is_struct(items.type):
             inner = cls.of(items)
             return cls(inner.start, inner.end, row[inner.row], len(geometry))
         vertices, heads = positions(items), np.flatnonzero(~run_starts(row))
         return cls(vertices[heads - 1], vertices[heads], row[heads], len(geometry))
 
+    @classmethod
+    def together(cls, *parts: "Segments") -> "Segments":
+        """Segments of the same batch, one part after another. `by_row` puts them back in order."""
+        joined = (np.concatenate([getattr(part, name) for part in parts]) for name in ("start", "end", "row"))
+        return cls(*joined, parts[0].n_rows)
+
     def take(self, chosen: np.ndarray) -> "Segments":
         return Segments(self.start[chosen], self.end[chosen], self.row[chosen], self.n_rows)
 
+    def by_row(self) -> "Segments":
+        return self.take(np.argsort(self.row, kind="stable"))
+
+    def in_rows(self, row: np.ndarray, n_rows: int) -> "Segments":
+        return Segments(self.start, self.end, row, n_rows)
+
+    def turned(self, chosen: np.ndarray | bool) -> "Segments":
+        """The same segments, with the chosen ones running the other way."""
+        start, end = np.where(chosen, self.end, self.start), np.where(chosen, self.start, self.end)
+        return Segments(start, end, self.row, self.n_rows)
+
     def first_drawn(self) -> np.ndarray:
         """The numbers of the segments that did not come before in their row, in either direction."""
         low, high = np.minimum(self.start, self.end), np.maximum(self.start, self.end)
@@ -112,7 +129,7 @@ class Segments:
         return nest(lines, np.bincount(legs.row[openers], minlength=self.n_rows))
 
     def packed(self) -> pa.Array:
-        bounds = offsets(np.bincount(self.row, minlength=self.n_rows) * _SEGMENT_BYTES)
+        bounds = offsets(np.bincount(self.row, minlength=self.n_rows) * SEGMENT_BYTES)
         data = pa.py_buffer(np.column_stack([self.start, self.end]).tobytes())
         return pa.Array.from_buffers(pa.binary(), self.n_rows, [None, bounds.buffers()[1], data])
 
@@ -131,6 +148,11 @@ def in_chunks(first: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield source + low, value
 
 
+@vectorized(PACKED)
+def packed(geometry: pa.Array) -> pa.Array:
+    return Segments.of(geometry).packed()
+
+
 @vectorized(PACKED)
 def distinct_segments(lines: pa.Array) -> pa.Array:
     """The segments of lines; one drawn twice, in either direction, counts once."""

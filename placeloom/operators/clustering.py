@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from placeloom.functions.arrays import nest, run_starts, unnest, value_numbers, vectorized
+from placeloom.functions.chains import unite
 from placeloom.functions.grid import CELL, visits
 from placeloom.functions.planar import vertices
 from placeloom.functions.segments import Segments, as_lines, gaps, in_chunks
 from placeloom.functions.sql import literal
 from placeloom.functions.surface import hatched
 from placeloom.operators.bundles import GROUP, components_of_segments
-from placeloom.operators.graph import TASK_LINKS, relabel, unite
+from placeloom.operators.graph import TASK_LINKS, relabel
 from placeloom.operators.relational import Names, listed, lookup, summarize
 from placeloom.schemas import INT, LINE
 from placeloom.storage.scratch import materialize, stage_table

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from placeloom.functions.arrays import fields, nest, run_starts, structs, unnest, vectorized
+from placeloom.functions.chains import unite
 from placeloom.operators.relational import Names, lookup, summarize
 from placeloom.schemas import LONG, columns
 from placeloom.storage.scratch import materialize, stage_table
@@ -21,15 +22,6 @@ from placeloom.storage.scratch import materialize, stage_table
 TASK_LINKS = 1_000_000
 
 
-def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Merge the sets of all nodes `a` and `b`, where `root` gives each node its set's lowest number."""
-    while np.any(root[a] != root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while np.any(root != root[root]):
-            root = root[root]
-    return root
-
-
 def _number_nodes(graph: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
     """Number nodes by graph and id. Returns each node's graph and id, and the links' end numbers."""
     graphs, ids = np.tile(graph, 2), np.concatenate([a, b])
