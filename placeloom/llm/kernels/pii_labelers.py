@@ -37,6 +37,9 @@ _CARD = re.compile("[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _UPPER, _LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
 _CAPITALISED = f"{_UPPER}{_LOWER}++"
+_AFTER_TITLE = r"\.(?:(?<=Mr\.|Ms\.|Dr\.)|(?<=Mrs\.)|(?<=Prof\.))"
+_OPENING_WORD = re.compile(r"([^\W\d_]++)(?:\.? |\Z)")
+_ASSIGNMENT = re.compile(r"""[=:] ?["']\Z""")
 
 
 class Span(NamedTuple):
@@ -121,7 +124,7 @@ def _form(yes: str = "(?!)", no: str = "(?!)") -> Callable[[str], int]:
 UNCERTAIN_KINDS = {
     "name": _kind(
         "",
-        rf"{_UPPER}(?<!\w.){_LOWER}++(?: {_UPPER}\.)?(?:[ -]{_CAPITALISED})++",
+        rf"{_UPPER}(?<!\w.){_LOWER}++(?: {_UPPER}\.|{_AFTER_TITLE})?(?:[ -]{_CAPITALISED})++",
         _form(yes=rf"\w+ {_UPPER}\. \w+", no=r"(\w++) \1\b.*|(?:\S++ ){4}.*"),
         GIVEN_NAMES,
         "mr mrs ms dr prof dear name named signed regards sincerely herr frau mme monsieur madame señor señora",
@@ -174,18 +177,24 @@ UNCERTAIN_KINDS = {
 }
 _IMPERSONAL, _COUNTER_CUES = frozenset(IMPERSONAL_WORDS.split()), frozenset(COUNTER_CUES.split())
 
+# Pairs of a kind and a lower-case word that speaks for it.
+Gazetteer = frozenset[tuple[str, str]]
+GAZETTEER = frozenset((name, word) for name, kind in UNCERTAIN_KINDS.items() for word in kind.gazetteer)
+LABELERS = ("regex", "gazetteer", "context")
+
 
 class Candidate(NamedTuple):
-    """A proposed span with its text, its lower-case words and those just before it."""
+    """A proposed span with its text, its lower-case words, those just before it, and whether it is a quoted value."""
 
     span: Span
     text: str
     words: list[str]
     before: list[str]
+    is_assigned: bool
 
 
 def candidates(text: str, certain: list[Span]) -> Iterator[Candidate]:
-    """What the loose patterns find outside the `certain` spans."""
+    """What the loose patterns find outside the `certain` spans. A title or greeting is only a name's context."""
     covered = bytearray(len(text) if certain else 0)
     for _, start, end in certain:
         covered[start:end] = b"\1" * (end - start)
@@ -193,17 +202,22 @@ def candidates(text: str, certain: list[Span]) -> Iterator[Candidate]:
     for name, kind in UNCERTAIN_KINDS.items():
         for match in kind.pattern.finditer(text) if is_hinted[kind.hint] else ():
             start, end = match.span()
-            if covered.find(1, start, end) < 0:
-                before = _LETTERS.findall(text[max(start - CONTEXT_CHARS, 0) : start].lower())[-CONTEXT_WORDS:]
-                yield Candidate(Span(name, start, end), match[0], _LETTERS.findall(match[0].lower()), before)
+            while name == "name" and (word := _OPENING_WORD.match(text, start, end)) and word[1].lower() in kind.cues:
+                start = word.end()
+            if start < end and covered.find(1, start, end) < 0:
+                context, found = text[max(start - CONTEXT_CHARS, 0) : start], text[start:end]
+                words, before = _LETTERS.findall(found.lower()), _LETTERS.findall(context.lower())[-CONTEXT_WORDS:]
+                yield Candidate(Span(name, start, end), found, words, before, bool(_ASSIGNMENT.search(context[-3:])))
 
 
 def _regex_vote(candidate: Candidate) -> int:
-    return UNCERTAIN_KINDS[candidate.span.kind].form(candidate.text)
+    """By the span's form. Where that leaves a secret open, being assigned in quotes speaks for it."""
+    vote = UNCERTAIN_KINDS[candidate.span.kind].form(candidate.text)
+    return YES if vote == ABSTAIN and candidate.span.kind == "secret" and candidate.is_assigned else vote
 
 
-def _gazetteer_vote(candidate: Candidate) -> int:
-    if not UNCERTAIN_KINDS[candidate.span.kind].gazetteer.isdisjoint(candidate.words):
+def _gazetteer_vote(candidate: Candidate, gazetteer: Gazetteer) -> int:
+    if any((candidate.span.kind, word) in gazetteer for word in candidate.words):
         return YES
     return ABSTAIN if _IMPERSONAL.isdisjoint(candidate.words) else NO
 
@@ -215,4 +229,6 @@ def _context_vote(candidate: Candidate) -> int:
     return next(votes, ABSTAIN)
 
 
-LABELERS = {"regex": _regex_vote, "gazetteer": _gazetteer_vote, "context": _context_vote}
+def votes_on(candidate: Candidate, gazetteer: Gazetteer) -> list[int]:
+    """The votes of the `LABELERS`."""
+    return [_regex_vote(candidate), _gazetteer_vote(candidate, gazetteer), _context_vote(candidate)]

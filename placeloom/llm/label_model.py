@@ -1,21 +1,28 @@
-"""Learning how reliable voters are from their agreement alone (Dawid and Skene, 1979)."""
+"""Learning how reliable voters are from their votes alone (Dawid and Skene, 1979).
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from math import log
+Every item is of one hidden class, given which the voters are independent. The truth is yes for the
+first class and no for all others. Voters that tend to object together are a *family* and get a
+class of their own. Their agreement is then explained once, and does not count as independent
+evidence, and an item of a rare class is not excused for passing the voters of a common one.
+"""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeloom.llm.logistic import logit, sigmoid, sigmoid_column
+from placeloom.functions.sql import literal
 
 YES, ABSTAIN, NO = 1, 0, -1
 
 MAX_VOTERS = 12
 PRIOR_VOTES = 20
-_MAX_ROUNDS, _TOLERANCE = 500, 1e-9
+# Assumed at first: how often a voter objects to the class of another family, and how often it votes at all.
+STRAY_OBJECTIONS, TURNOUT = 0.1, 1 / 3
+_MAX_ROUNDS, _TOLERANCE = 2000, 1e-10
 
 
 class Accuracy(NamedTuple):
@@ -24,18 +31,16 @@ class Accuracy(NamedTuple):
     on_yes: float
     on_no: float
 
-    def evidence(self, vote: int) -> float:
-        """The log-likelihood ratio of a vote. An abstention says nothing."""
-        ratios = {YES: self.on_yes / (1 - self.on_no), NO: (1 - self.on_yes) / self.on_no, ABSTAIN: 1}
-        return log(ratios[vote])
-
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LabelModel:
-    """The share of items whose truth is yes, and each voter's accuracy, in the order of their votes."""
+    """The `shares` by kind of item and class, the `turnout` by these and voter, and the `assent` by class and voter."""
 
-    yes_share: float
-    accuracies: dict[str, Accuracy]
+    voters: tuple[str, ...]
+    kinds: tuple[str | None, ...]
+    shares: np.ndarray
+    turnout: np.ndarray
+    assent: np.ndarray
 
     @classmethod
     def fit(
@@ -44,52 +49,81 @@ class LabelModel:
         voters: Sequence[str],
         assumed: Accuracy,
         assumed_share: float,
-        on_no_range: tuple[float, float] = (0, 1),
+        families: Sequence[Collection[str]] = (),
+        kinds: Sequence[str] = (),
     ) -> "LabelModel":
         """Expectation-maximisation over the `votes` arrays of all items.
 
-        Spark counts the distinct vote patterns. There are at most 3 ** `MAX_VOTERS` however many
-        items there are, and they are all that the rounds need. A lone vote agrees with nothing and
-        is left out. The assumed values are the starting point and weigh as much as `PRIOR_VOTES`
-        votes, so they stand where there is little data. No voter is taken to be worse than chance,
-        and apart from that, accuracies on items whose truth is no stay within `on_no_range`.
+        Spark counts the distinct vote patterns. There are at most 3 ** `MAX_VOTERS` of a kind however
+        many items there are, and they are all that the rounds need. The assumed values are the
+        starting point and weigh as much as `PRIOR_VOTES` items of each class, so they stand where
+        there is little data. No voter is taken to be worse than chance.
+
+        Without `kinds`, an abstention says nothing. With them, items have a `kind`, each kind has its
+        own share of yes, and it is learned how often each voter abstains on its true and false items.
         """
         if len(voters) > MAX_VOTERS:
             raise ValueError(f"at most {MAX_VOTERS} voters are supported")
-        patterns = items.groupBy("votes").count().where(f"size(array_remove(votes, {ABSTAIN})) > 1")
-        patterns = sorted(patterns.collect())
-        votes = np.array([row["votes"] for row in patterns]).reshape(len(patterns), len(voters))
-        counts = np.array([row["count"] for row in patterns], float)
-        yes, no = votes == YES, votes == NO
-
-        def share(weights: np.ndarray, right: np.ndarray, start: float) -> np.ndarray:
-            return (weights @ right + PRIOR_VOTES * start) / (weights @ (yes | no) + PRIOR_VOTES)
-
-        yes_share, (on_yes, on_no) = assumed_share, (np.full(len(voters), start) for start in assumed)
-        posterior = np.zeros(len(counts))
+        families, names = families or [voters], tuple(kinds) or (None,)
+        dissent = [[assumed.on_no if voter in family else STRAY_OBJECTIONS for voter in voters] for family in families]
+        shares = np.tile([assumed_share, *[(1 - assumed_share) / len(families)] * len(families)], (len(names), 1))
+        assent = np.vstack([np.full(len(voters), assumed.on_yes), 1 - np.array(dissent)])
+        model = prior = cls(tuple(voters), names, shares, np.full((len(names), *assent.shape), TURNOUT), assent)
+
+        patterns = sorted(items.groupBy("votes", *["kind"] * bool(kinds)).count().collect())
+        votes = np.array([row["votes"] for row in patterns], int).reshape(len(patterns), len(voters))
+        kind = np.array([names.index(row["kind"]) if kinds else 0 for row in patterns], int)
+        counts = np.eye(len(names))[kind] * np.array([row["count"] for row in patterns])[:, None]
+        posterior = np.inf
         for _ in range(_MAX_ROUNDS):
-            before = posterior
-            posterior = sigmoid(
-                logit(yes_share) + yes @ np.log(on_yes / (1 - on_no)) + no @ np.log((1 - on_yes) / on_no)
-            )
-            yes_share = (counts @ posterior + PRIOR_VOTES * assumed_share) / (counts.sum() + PRIOR_VOTES)
-            on_yes = share(counts * posterior, yes, assumed.on_yes)
-            on_no = np.maximum(share(counts * (1 - posterior), no, assumed.on_no).clip(*on_no_range), 1 - on_yes)
-            if np.allclose(posterior, before, rtol=0, atol=_TOLERANCE):
+            joint, before = np.exp(model._log_joint(kind, votes)), posterior
+            posterior = joint / joint.sum(axis=1, keepdims=True)
+            if np.all(np.abs(posterior - before) <= _TOLERANCE):
                 break
-        return cls(float(yes_share), dict(zip(voters, map(Accuracy, on_yes.tolist(), on_no.tolist()))))
-
-    def evidence(self, votes: Column) -> Column:
-        """The log-likelihood ratio of an array of votes."""
-        return sum(
-            (
-                F.when(votes[place] == vote, accuracy.evidence(vote)).otherwise(0.0)
-                for place, accuracy in enumerate(self.accuracies.values())
-                for vote in (YES, NO)
-            ),
-            F.lit(0.0),
+            model = prior._updated(counts, posterior, votes)
+            model = model if kinds else replace(model, turnout=prior.turnout)
+        return model
+
+    @property
+    def yes_share(self) -> float:
+        return float(self.shares[:, 0].mean())
+
+    @property
+    def accuracies(self) -> dict[str, Accuracy]:
+        on_no = 1 - np.average(self.assent[1:], axis=0, weights=self.shares[:, 1:].mean(axis=0))
+        return dict(zip(self.voters, map(Accuracy, self.assent[0].tolist(), on_no.tolist())))
+
+    def log_odds(self, votes: Sequence[int], kind: str | None = None) -> float:
+        """The posterior log-odds that the truth is yes."""
+        (joint,) = self._log_joint(np.array([self.kinds.index(kind)]), np.array([votes]))
+        return float(joint[0] - np.logaddexp.reduce(joint[1:]))
+
+    def probability(self, votes: str, kind: str | None = None) -> Column:
+        """The posterior probability that the truth is yes, given a column of vote arrays."""
+        shares, chances = np.log(self.shares[self.kinds.index(kind)]), self._log_chances()[self.kinds.index(kind)]
+
+        def odds_of(other: int) -> str:
+            ratios = (", ".join(map(literal, by_vote)) for by_vote in (chances[other] - chances[0]).tolist())
+            terms = (f"array({by_vote})[{votes}[{place}] - {NO}]" for place, by_vote in enumerate(ratios))
+            return f"exp({' + '.join([literal(float(shares[other] - shares[0])), *terms])})"
+
+        return F.expr(f"1 / (1 + {' + '.join(map(odds_of, range(1, len(shares))))})")
+
+    def _log_chances(self) -> np.ndarray:
+        """By kind, class, voter and vote, from no to yes."""
+        return np.log(np.stack([self.turnout * (1 - self.assent), 1 - self.turnout, self.turnout * self.assent], -1))
+
+    def _log_joint(self, kind: np.ndarray, votes: np.ndarray) -> np.ndarray:
+        chances = self._log_chances()[kind[:, None], :, np.arange(len(self.voters)), votes - NO]
+        return np.log(self.shares[kind]) + chances.sum(axis=1)
+
+    def _updated(self, counts: np.ndarray, posterior: np.ndarray, votes: np.ndarray) -> "LabelModel":
+        """The maximisation step, with this model as the prior. `counts` are by pattern and kind."""
+        n_items = counts.T @ posterior
+        n_voted, n_yes = (np.einsum("pk,pc,pv->kcv", counts, posterior, cast) for cast in (votes != 0, votes == YES))
+        shares = n_items + PRIOR_VOTES * len(self.assent) * self.shares
+        assent = (n_yes.sum(axis=0) + PRIOR_VOTES * self.assent) / (n_voted.sum(axis=0) + PRIOR_VOTES)
+        return replace(
+            self, shares=shares / shares.sum(axis=1, keepdims=True), assent=np.minimum(assent, assent[0]),
+            turnout=(n_voted + PRIOR_VOTES * self.turnout) / (n_items[..., None] + PRIOR_VOTES),
         )
-
-    def probability(self, votes: Column) -> Column:
-        """The posterior probability that the truth is yes."""
-        return sigmoid_column(self.evidence(votes) + logit(self.yes_share))

@@ -21,19 +21,22 @@ def sigmoid_column(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, penalty: float, offsets: np.ndarray | float = 0
+) -> np.ndarray:
     """The weights that minimise cross-entropy plus a ridge `penalty`, by damped Newton steps.
 
-    Targets may be soft, anywhere from 0 to 1. Without examples all weights are 0.
+    Targets may be soft, anywhere from 0 to 1. `offsets` are log-odds that are known beforehand and
+    added to the scores. Without examples all weights are 0.
     """
 
     def loss(weights: np.ndarray) -> float:
-        scores = features @ weights
+        scores = offsets + features @ weights
         return np.sum(np.logaddexp(0, scores) - targets * scores) + penalty * (weights @ weights) / 2
 
     weights = np.zeros(features.shape[1])
     for _ in range(_MAX_STEPS):
-        predicted = sigmoid(features @ weights)
+        predicted = sigmoid(offsets + features @ weights)
         gradient = (predicted - targets) @ features + penalty * weights
         scaled = features * np.sqrt(predicted * (1 - predicted))[:, None]
         step = _conjugate_gradients(scaled.T @ scaled + penalty * np.eye(len(weights)), gradient)

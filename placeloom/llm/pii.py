@@ -2,9 +2,10 @@
 
 Well-formed emails, IP addresses, card numbers and international phone numbers are always reported.
 For names, addresses, secrets and other kinds that no pattern settles, regex, gazetteer and context
-labelers vote on candidate spans. Expectation-maximisation over all candidates of the corpus tells
-how reliable each labeler is, and the resulting soft labels train a span classifier, which also
-learns from shapes and neighbouring words that no labeler knows.
+labelers vote on candidate spans. Expectation-maximisation over all votes and abstentions in the
+corpus tells how reliable each labeler is. The resulting soft labels train a span classifier, which
+starts from the weighted votes and also learns from shapes and neighbouring words that no labeler
+knows. So where the corpus had no span of some sort, the votes still decide.
 """
 
 import re
@@ -19,9 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from placeloom.functions.arrays import vectorized
-from placeloom.llm.kernels.pii_labelers import LABELERS, Candidate, Span, candidates, certain_spans
+from placeloom.llm.kernels import pii_labelers
+from placeloom.llm.kernels.pii_labelers import GAZETTEER, Candidate, Gazetteer, Span, candidates, certain_spans
 from placeloom.llm.label_model import YES, Accuracy, LabelModel
-from placeloom.llm.logistic import fit_logistic, sigmoid, sigmoid_column
+from placeloom.llm.logistic import fit_logistic, sigmoid
 from placeloom.llm.text import whole_text
 from placeloom.operators.relational import top_per_key
 from placeloom.schemas import DOUBLE, INT, TEXT, columns
@@ -29,6 +31,8 @@ from placeloom.storage.scratch import stage_table
 
 N_FEATURES = 1024
 EXAMPLES_PER_KIND = 1000
+# Every task holds the gazetteer.
+MAX_GAZETTEER_WORDS = 1_000_000
 ASSUMED_ACCURACY = Accuracy(on_yes=0.85, on_no=0.85)
 
 # The label of a candidate that no labeler speaks for.
@@ -45,34 +49,42 @@ class PiiDetector:
 
     Texts are searched whole and each on its own, so ids, other columns and repeated rows have no
     effect beyond the fit, where a repeated row counts as often as it occurs. A null text counts as
-    empty and has no spans. A candidate right at `min_probability` is not reported, so a detector
-    that was fitted on no rows reports the certain kinds only.
+    empty and has no spans. A candidate right at `min_probability` is not reported. A detector
+    that was fitted on no candidates at all has learned nothing and reports the certain kinds only.
     """
 
     labelers: LabelModel
     weights: np.ndarray
     min_probability: float = 0.5
+    gazetteer: Gazetteer = GAZETTEER
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, text_column: str = "text", examples_per_kind: int = EXAMPLES_PER_KIND
+        cls,
+        docs: DataFrame,
+        text_column: str = "text",
+        examples_per_kind: int = EXAMPLES_PER_KIND,
+        gazetteer: DataFrame | None = None,
     ) -> "PiiDetector":
         """Learn from unlabelled documents in one scan.
 
         Reliabilities come from all candidates. The classifier is trained on a sample by hash of at
-        most `examples_per_kind` distinct candidates of each kind.
+        most `examples_per_kind` distinct candidates of each kind that a labeler speaks for, and as many
+        others. A `gazetteer` table of `kind` and `word`, such as a register of names, adds to the built-in one.
         """
-        found = stage_table(docs.select(F.inline(_examples(whole_text(text_column)))), "pii-candidates")
-        labelers = LabelModel.fit(found, list(LABELERS), ASSUMED_ACCURACY, assumed_share=0.5)
-        # Kinds differ too much in their share of true spans for one prior, so the votes alone speak.
-        supported = sigmoid_column(labelers.evidence(F.col("votes")))
-        label = F.when(F.array_contains("votes", YES), supported).otherwise(_UNSUPPORTED)
-        sample = top_per_key(found.distinct(), ["kind"], ["xxhash64(features)"], examples_per_kind, "rank")
-        examples = sorted(sample.select("features", label).collect())
-        features = np.zeros((len(examples), N_FEATURES), np.float32)
-        for row, (active, _) in zip(features, examples):
-            row[active] = 1
-        return cls(labelers, fit_logistic(features, np.array([target for _, target in examples]), _PENALTY))
+        known = GAZETTEER if gazetteer is None else GAZETTEER | _read_gazetteer(gazetteer)
+        found = stage_table(docs.select(F.inline(_examples(whole_text(text_column), gazetteer=known))), "pii-spans")
+        kinds = list(pii_labelers.UNCERTAIN_KINDS)
+        labelers = LabelModel.fit(found, pii_labelers.LABELERS, ASSUMED_ACCURACY, assumed_share=0.5, kinds=kinds)
+        strata = ["kind", f"array_contains(votes, {YES})"]
+        sample = top_per_key(found.distinct(), strata, ["xxhash64(features)"], examples_per_kind, "rank")
+        examples = sorted(sample.collect())
+        features, labels = np.zeros((len(examples), N_FEATURES), np.float32), np.zeros(len(examples))
+        for nth, (kind, votes, active, _) in enumerate(examples):
+            features[nth, active] = 1
+            labels[nth] = sigmoid(labelers.log_odds(votes, kind)) if YES in votes else _UNSUPPORTED
+        start = _vote_weights(labelers) * bool(examples)
+        return cls(labelers, start + fit_logistic(features, labels, _PENALTY, features @ start), gazetteer=known)
 
     def spans(self, text_column: str = "text") -> Column:
         """A text's spans as `kind`, `start`, `end` and `probability`, ordered by kind and then start.
@@ -90,18 +102,31 @@ class PiiDetector:
     def find(self, text: str) -> list[tuple[Span, float]]:
         certain = certain_spans(text)
         scored = (
-            (candidate.span, float(sigmoid(self.weights[_example(candidate)[2]].sum())))
+            (candidate.span, float(sigmoid(self.weights[_example(candidate, self.gazetteer)[2]].sum())))
             for candidate in candidates(text, certain)
         )
         return [(span, 1.0) for span in certain] + [found for found in scored if found[1] > self.min_probability]
 
 
-def _example(candidate: Candidate) -> tuple[str, list[int], list[int]]:
+def _read_gazetteer(table: DataFrame) -> Gazetteer:
+    entries = table.selectExpr("kind", "lower(word)").dropna().distinct().limit(MAX_GAZETTEER_WORDS + 1).collect()
+    if len(entries) > MAX_GAZETTEER_WORDS:
+        raise ValueError(f"a gazetteer may have {MAX_GAZETTEER_WORDS} words at most")
+    return frozenset(map(tuple, entries))
+
+
+def _vote_weights(labelers: LabelModel) -> np.ndarray:
+    """Weights that give each labeler's no, abstention and yes their log-likelihood ratio, and all else nothing."""
+    ratios = [((1 - on_yes) / on_no, 1, on_yes / (1 - on_no)) for on_yes, on_no in labelers.accuracies.values()]
+    return np.pad(np.log(ratios).ravel(), (0, N_FEATURES - 3 * len(ratios)))
+
+
+def _example(candidate: Candidate, gazetteer: Gazetteer) -> tuple[str, list[int], list[int]]:
     """A candidate's kind, the labelers' votes and the numbers of its hashed features."""
     kind, shape = candidate.span.kind, candidate.text
     for pattern, symbol in _SHAPES:
         shape = pattern.sub(symbol, shape)
-    votes = [labeler(candidate) for labeler in LABELERS.values()]
+    votes = pii_labelers.votes_on(candidate, gazetteer)
     traits = [
         "kind", f"votes {votes}", f"shape {shape}", f"length {len(candidate.text).bit_length()}",
         *(f"word {word}" for word in candidate.words[:1] + candidate.words[-1:]),
@@ -109,13 +134,18 @@ def _example(candidate: Candidate) -> tuple[str, list[int], list[int]]:
     ]
     # The first features are the single votes, which no hashed trait may share a weight with.
     n_reserved = 3 * len(votes)
-    hashed = {n_reserved + zlib.crc32(f"{kind} {trait}".encode()) % (N_FEATURES - n_reserved) for trait in traits}
-    return kind, votes, [3 * place + 1 + vote for place, vote in enumerate(votes)] + sorted(hashed)
+    # Candidates that no labeler speaks for are by far the most. With shared weights they would drown the rest.
+    is_supported, n_hashed = YES in votes, (N_FEATURES - n_reserved) // 2
+    hashed = {n_reserved + 2 * (zlib.crc32(f"{kind} {trait}".encode()) % n_hashed) + is_supported for trait in traits}
+    return kind, votes, [3 * place + 1 + vote for place, vote in enumerate(votes) if is_supported] + sorted(hashed)
 
 
 @vectorized(_EXAMPLES)
-def _examples(texts: pa.Array) -> pa.Array:
-    found = [list(map(_example, candidates(text, certain_spans(text)))) for text in map(pa.StringScalar.as_py, texts)]
+def _examples(texts: pa.Array, gazetteer: Gazetteer) -> pa.Array:
+    found = [
+        [_example(candidate, gazetteer) for candidate in candidates(text, certain_spans(text))]
+        for text in map(pa.StringScalar.as_py, texts)
+    ]
     return pa.array(found, to_arrow_type(_EXAMPLES))
 
 

@@ -1,8 +1,9 @@
 """Quality filtering by weak supervision, in DataFrame functions only.
 
 Each rule votes for a document, against it, or abstains. How far a rule is trusted is learned from
-the corpus, without labels, and the posterior probability of good quality decides. So one noisy
-rule cannot reject a document on its own, as it would if all rules had to pass.
+the corpus, without labels, and the posterior probability of good quality decides. So a rule that
+often objects to documents which pass all others is outvoted, while one that hardly ever does can
+reject a document alone. A rule abstains on languages and scripts that it cannot judge.
 """
 
 from collections.abc import Mapping
@@ -28,36 +29,49 @@ FUNCTION_WORDS = """
     de la le et les en un une du que est pour qui dans par sur au pas avec
     el y los del se las por con no para es al lo
 """.split()
+# Scripts that are written without spaces between words.
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
 
 
 class Rule(NamedTuple):
-    """SQL conditions on a document's measures. The rule abstains where neither holds."""
+    """SQL conditions on a document's measures. The rule abstains where neither holds.
+
+    Rules of one `family` look for the same kind of junk, so they are expected to object together.
+    """
 
     good: str
     bad: str
+    family: str | None = None
 
 
 RULES = {
-    "symbols": Rule("n_symbols <= 0.02 * n_words", "n_symbols > 0.1 * n_words"),
-    "punctuation": Rule("n_punctuation <= 0.08 * word_chars", "n_punctuation > 0.12 * word_chars + 5"),
-    "letterless_words": Rule("n_letterless_words <= 0.1 * n_words", "n_letterless_words > 0.2 * n_words + 3"),
-    "shouting": Rule("n_shouts <= 0.1 * n_words", "n_shouts > 0.4 * n_words"),
-    "exclamations": Rule("n_exclamations <= 0.05 * n_words", "n_exclamations > 0.3 * n_words"),
+    "symbols": Rule("n_symbols <= 0.02 * n_words", "n_symbols > 0.1 * n_words", "markup"),
+    "punctuation": Rule(
+        "n_punctuation <= 0.08 * word_chars", "n_punctuation > IF(is_unspaced, 0.3, 0.12) * word_chars + 5", "markup"
+    ),
+    "letterless_words": Rule("n_letterless_words <= 0.1 * n_words", "n_letterless_words > 0.2 * n_words + 3", "markup"),
+    "shouting": Rule("n_shouts <= 0.1 * n_words", "n_shouts > 0.4 * n_words AND NOT is_unspaced", "tone"),
+    "exclamations": Rule("n_exclamations <= 0.05 * n_words", "n_exclamations > 0.3 * n_words", "tone"),
     "word_length": Rule(
-        "word_chars BETWEEN 3 * n_words AND 10 * n_words", "word_chars NOT BETWEEN 2 * n_words AND 14 * n_words"
+        "word_chars BETWEEN 3 * n_words AND 10 * n_words",
+        "word_chars NOT BETWEEN 2 * n_words AND 14 * n_words AND NOT is_unspaced",
+        "word_salad",
+    ),
+    # A text without listed words may be in any other language. Prose in all of them has punctuation or recurring words.
+    "function_words": Rule(
+        "n_function_words >= 2",
+        "n_function_words < 2 AND n_words >= 50 AND n_punctuation = 0 AND n_distinct_words > 0.95 * n_words"
+        " AND NOT is_unspaced",
+        "word_salad",
     ),
-    "function_words": Rule("n_function_words >= 2", "n_function_words < 2 AND n_words >= 50"),
-    "vocabulary": Rule("n_distinct_words > 3 * sqrt(n_words)", "n_distinct_words < 1.5 * sqrt(n_words) - 1"),
-    "stuttering": Rule("n_stutters <= 0.05 * n_words", "n_stutters > 0.2 * n_words + 2"),
-    "repeated_lines": Rule("n_dup_lines <= 0.1 * n_lines AND n_lines >= 3", "n_dup_lines > 0.3 * n_lines + 1"),
-    "repeated_passages": Rule("n_repeat_words <= 0.1 * n_words", "n_repeat_words > 0.2 * n_words"),
+    "vocabulary": Rule("n_distinct_words > 3 * sqrt(n_words)", "n_distinct_words < 1.5 * sqrt(n_words) - 1", "loops"),
+    "stuttering": Rule("n_stutters <= 0.05 * n_words", "n_stutters > 0.2 * n_words + 2", "loops"),
+    "repeated_lines": Rule("n_dup_lines <= 0.1 * n_lines AND n_lines >= 3", "n_dup_lines > 0.3 * n_lines + 1", "loops"),
+    "repeated_passages": Rule("n_repeat_words <= 0.1 * n_words", "n_repeat_words > 0.2 * n_words", "loops"),
 }
 
-# Good documents pass nearly every rule, while a bad one is usually bad in only some ways.
-ASSUMED_ACCURACY, ASSUMED_GOOD_SHARE = Accuracy(on_yes=0.98, on_no=0.3), 0.8
-# The share of bad documents that one rule is taken to catch. Without these bounds the commonest kind
-# of junk would define what is bad, and passing its rules would excuse every rarer kind.
-CATCH_RANGE = (0.2, 0.5)
+# Good documents pass nearly every rule, and a rule catches most of the junk that its family looks for.
+ASSUMED_ACCURACY, ASSUMED_GOOD_SHARE = Accuracy(on_yes=0.98, on_no=0.7), 0.8
 
 
 def measure(texts: DataFrame) -> DataFrame:
@@ -80,7 +94,9 @@ def measure(texts: DataFrame) -> DataFrame:
         "n_shouts": count_matches(text, r"\p{Lu}\p{Lu}+"),
         "n_exclamations": count_matches(text, "!"),
     }
-    return parsed.select(*others, *(count.cast("long").alias(name) for name, count in counts.items()))
+    scripts = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS)
+    is_unspaced = ((F.octet_length(text) > 2 * F.length(text)) & text.rlike(f"[{scripts}]")).alias("is_unspaced")
+    return parsed.select(*others, *(count.cast("long").alias(name) for name, count in counts.items()), is_unspaced)
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
@@ -141,12 +157,16 @@ class RuleVerdicts:
         texts = docs.select(row_key(id_column, text_column).alias("key"), whole_text(text_column).alias("text"))
         votes = (
             f"CASE WHEN n_words = 0 THEN {ABSTAIN} WHEN {bad} THEN {NO} WHEN {good} THEN {YES} ELSE {ABSTAIN} END"
-            for good, bad in rules.values()
+            for good, bad, _ in rules.values()
         )
         voted = stage_table(measure(texts), "text-measures").selectExpr("*", f"array({', '.join(votes)}) AS votes")
-        model = LabelModel.fit(voted, list(rules), ASSUMED_ACCURACY, ASSUMED_GOOD_SHARE, CATCH_RANGE)
+        families = [
+            [name for name in rules if rules[name].family == family]
+            for family in sorted({rule.family for rule in rules.values()} - {None})
+        ]
+        model = LabelModel.fit(voted, list(rules), ASSUMED_ACCURACY, ASSUMED_GOOD_SHARE, families)
         names = ", ".join(map(literal, rules))
-        judged = voted.withColumn("quality_probability", model.probability(F.col("votes"))).selectExpr(
+        judged = voted.withColumn("quality_probability", model.probability("votes")).selectExpr(
             "* EXCEPT (votes)",
             f"array_join(filter(array({names}), (rule, i) -> votes[i] = {NO}), ',') AS against",
             f"{BASE_FAILURE} AS base_failed",

@@ -10,7 +10,7 @@ import pytest
 
 from placeloom.llm import queries
 from placeloom.llm.kernels.pii_labelers import certain_spans
-from placeloom.llm.pii import N_FEATURES, PiiDetector
+from placeloom.llm.pii import ASSUMED_ACCURACY, N_FEATURES, PiiDetector
 from tests.brute.rows import grouped, table
 from tests.compare import rows_of
 from tests.llm.corpora import assert_passes_columns_on, documents, frame, junk, odd_rows, odd_texts, prose
@@ -128,3 +128,16 @@ def test_without_rows_only_the_certain_kinds_are_reported(spark):
     detector = PiiDetector.fit(docs)
     assert docs.select(detector.spans()).count() == 0
     assert [span.kind for span, _ in detector.find("signed Mary Colgor, a@b.example")] == ["email"]
+
+
+def test_names_that_the_corpus_never_had_are_found_by_their_votes(spark, sample_dir):
+    register = spark.createDataFrame([("name", "Zofia"), ("name", None)], ["kind", "word"])
+    fitted = PiiDetector.fit(queries.read_documents(spark, sample_dir), gazetteer=register)
+    assert fitted.labelers.accuracies["context"].on_yes > ASSUMED_ACCURACY.on_yes + 0.03
+    cases = {
+        "signed Mary Brown": "Mary Brown", "Dear Xavier Kowalski": "Xavier Kowalski", "Mr Kowalski": "Kowalski",
+        "Dear Dr. Nowak, or Dr. Nowak": "Nowak", "with Zofia Nowak": "Zofia Nowak",
+    }
+    for text, name in cases.items():
+        assert {text[span.start : span.end] for span, _ in fitted.find(text)} == {name}
+    assert not fitted.find("with Xavier Kowalski under the General Public License")

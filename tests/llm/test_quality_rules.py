@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from math import prod
 from statistics import fmean
 
 import numpy as np
@@ -84,6 +85,62 @@ def test_clean_documents_outvote_a_noisy_rule_however_much_junk_there_is(spark,
     assert verdicts.model.accuracies["noise"].on_yes == pytest.approx(2 / 3, abs=0.08)
 
 
+# Made-up paragraphs in languages whose function words are not listed.
+OTHER_LANGUAGES = [
+    """Утром мы вышли из дома и пошли к реке, где уже собирались рыбаки. Вода была тихой, а над полем стоял лёгкий
+    туман. Старый мост давно требовал ремонта, поэтому жители деревни решили построить новый своими силами. Работа
+    заняла почти всё лето, но осенью по нему проехала первая машина. Теперь дети ходят в школу короткой дорогой, и
+    никто больше не опаздывает на уроки.""",
+    """Rano wyszliśmy z domu i poszliśmy nad rzekę, gdzie zbierali się już rybacy. Woda była spokojna, nad polem
+    unosiła się lekka mgła. Stary most od dawna wymagał remontu, więc mieszkańcy wsi postanowili zbudować nowy własnymi
+    siłami. Praca zajęła prawie całe lato, ale jesienią przejechał po nim pierwszy samochód. Teraz dzieci chodzą do
+    szkoły krótszą drogą i nikt się już nie spóźnia.""",
+    """Stamattina siamo usciti di casa e siamo andati verso il fiume, dove si radunavano già i pescatori. L'acqua era
+    calma e sui campi c'era ancora nebbia. Il vecchio ponte aveva bisogno di lavori da anni, così gli abitanti hanno
+    deciso di costruirne uno nuovo. Ci è voluta quasi tutta l'estate, ma d'autunno è passato il primo carro. Adesso i
+    bambini arrivano presto alla scuola e nessuno fa più tardi.""",
+    "\n".join(f"第{nth}天早上，我们从家里出发走到河边，看见渔民已经聚在一起，水面十分平静。" for nth in range(12)),
+]
+
+
+def plain_posteriors(patterns):
+    """The share of each vote pattern's items that are good, by expectation-maximisation in plain loops."""
+    families = sorted(set(family_of := [rule.family for rule in RULES.values()]))
+    assumed = [[0.98] * len(RULES)] + [[0.3 if own == family else 0.9 for own in family_of] for family in families]
+    assent, shares = assumed, (assumed_shares := [0.8] + [0.2 / len(families)] * len(families))
+    for _ in range(300):
+        members = {}
+        for votes, count in patterns.items():
+            joint = [
+                share * prod({1: p, 0: 1, -1: 1 - p}[vote] for vote, p in zip(votes, own))
+                for share, own in zip(shares, assent)
+            ]
+            members[votes] = [count * one / sum(joint) for one in joint]
+        shares = [sum(n[c] for n in members.values()) + 20 * len(shares) * a for c, a in enumerate(assumed_shares)]
+        assent = [
+            [
+                (sum(n[c] for votes, n in members.items() if votes[place] > 0) + 20 * p)
+                / (sum(n[c] for votes, n in members.items() if votes[place]) + 20)
+                for place, p in enumerate(own)
+            ]
+            for c, own in enumerate(assumed)
+        ]
+        assent = [list(map(min, own, assent[0])) for own in assent]
+    return {votes: n[0] / sum(n) for votes, n in members.items()}
+
+
+def test_other_languages_are_kept_and_posteriors_equal_a_plain_computation(spark, sample_dir):
+    sample = table(sample_dir, "documents")
+    rows = documents(3 * OTHER_LANGUAGES + [row["text"] for row in sample])
+    votes = ", ".join(f"IF({rule.bad}, -1, INT({rule.good}))" for rule in RULES.values())
+    report = RuleVerdicts.of(frame(spark, rows)).report().selectExpr("*", f"array({votes}) AS votes")
+    report = sorted(rows_of(report), key=lambda row: row["doc_id"])
+    assert all(row["kept"] and not row["against"] for row in report[: -len(sample)])
+    assert sum(not row["kept"] and not row["base_failed"] for row in report) > 0.05 * len(sample)
+    expected = plain_posteriors(Counter(tuple(row["votes"]) for row in report))
+    assert all(row["quality_probability"] == pytest.approx(expected[tuple(row["votes"])], abs=1e-6) for row in report)
+
+
 def test_expectation_maximisation_recovers_planted_accuracies(spark):
     rng, planted = np.random.default_rng(3), np.array([(0.95, 0.9), (0.8, 0.6), (0.6, 0.9), (0.9, 0.4), (0.7, 0.7)])
     truth = rng.random((40_000, 1)) < 0.7
