@@ -20,6 +20,8 @@ from placeloom.sources.tables import table_path
 from placeloom.storage.scratch import new_folder, stage_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
+# So small that the longer pages go on in continuation records.
+SEGMENT_BYTES = 8 << 10
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def archive_pages(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     A revisit reports the payload of the response that it refers to, and that response's page id.
     """
     out_dir = out_dir or new_folder(spark, "warc")
-    warc.WarcWriter().write(spark.read.parquet(table_path(sf_dir, "pages")), out_dir)
+    warc.WarcWriter(SEGMENT_BYTES).write(spark.read.parquet(table_path(sf_dir, "pages")), out_dir)
     records = warc.read_archives(spark, out_dir).selectExpr(
         f"BIGINT(fields['{warc.PAGE_ID_FIELD.lower()}']) AS page_id",
         "BIGINT(length(payload)) AS n_bytes", "sha1(payload) AS digest",
@@ -81,7 +83,10 @@ def site_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def store_token_ids(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all documents as a token store, and report each one as fetched through the store's index."""
+    """Write all documents as a token store, and report each one as fetched through the store's index.
+
+    Every row is reported with its own ids, also if it is repeated or its id is shared or null.
+    """
     store = TokenStore.write(read_documents(spark, sf_dir), out_dir or new_folder(spark, "tokens"), Vocabulary.load())
     return store.fetch(store.keys(spark)).selectExpr("key AS doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 

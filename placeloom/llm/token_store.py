@@ -3,11 +3,12 @@
     store.json       the width of an id and the number of index parts; written last
     shards/*.bin     nothing but little-endian ids; by file name, documents follow in key order
     index/*.mph      a key count, one pilot per bucket, and one slot per key
-    catalog/         a Parquet table of every document's key and place
+    catalog/         a Parquet table of every document's key, occurrence and place
 
 A key's SHA-256 gives its index part, bucket, slot and fingerprint. The slot holds the fingerprint,
 which turns away keys that were never stored, and the document's place. Finding a document takes
-three small reads and one of its ids, however large the store is.
+three small reads and one of its ids, however large the store is. Rows that share a key are told
+apart by their *occurrence*, counted from 0, which is hashed with it, so every row has its own slot.
 """
 
 import hashlib
@@ -34,7 +35,7 @@ from placeloom.llm.kernels.batches import slices, text_bytes
 from placeloom.llm.kernels.perfect_hash import PILOT, bucket_of, find_pilots, n_buckets, slot_of
 from placeloom.llm.text import whole_text
 from placeloom.llm.tokens import ID_TYPE, Vocabulary
-from placeloom.operators.relational import first_per_key, summarize
+from placeloom.operators.relational import summarize
 from placeloom.schemas import LONG, columns
 from placeloom.sources.extracts import opened
 from placeloom.storage.files import Files
@@ -48,6 +49,8 @@ _COUNT = np.dtype("<i8")
 _SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<u4"), ("n_tokens", "<u4"), ("start", "<i8")])
 _DIGEST = np.dtype([("part", ">u8"), ("address", ">u8"), ("probe", ">u8"), ("fingerprint", ">u8")])
 _SHARDS_PER_TASK, _ROWS_PER_BATCH, _TOKENS_PER_BATCH = 10**9, 10_000, 1 << 20
+# Bytes that no UTF-8 text holds.
+_NULL, _SEPARATOR = b"\xfe", b"\xff"
 
 
 @dataclass(frozen=True)
@@ -72,9 +75,9 @@ class TokenStore:
         """Encode all documents into `folder`, which must be new or empty.
 
         A shard is closed once it has `shard_tokens`; a document is never split, however long. A
-        null or empty text is just the end id. Every row is written. Rows with a null key come
-        first and are not indexed. Rows that share a key follow by the hash of their text, and the
-        index finds the first. Other columns are ignored, and no rows give an empty store.
+        null or empty text is just the end id. Every row is written and indexed. Rows with a null
+        key come first, and rows that share a key follow by the hash of their text. Other columns are
+        ignored, and no rows give an empty store.
         """
         if not 0 < shard_tokens <= 1 << 32:
             raise ValueError("offsets within a shard must fit into 32 bits")
@@ -85,7 +88,8 @@ class TokenStore:
         n_parts = max(shuffle_partitions(docs), ceil(docs.count() / keys_per_part))
         store = cls(uri, 2 if vocabulary.largest_id() < 1 << 16 else 4, n_parts)
         texts = docs.select(F.col(key_column).alias("key"), whole_text(text_column).alias("text"))
-        store._write_shards(texts, vocabulary, shard_tokens).write.parquet(f"{folder}/catalog")
+        places = stage_table(store._write_shards(texts, vocabulary, shard_tokens), "token-places")
+        _catalog(places).write.parquet(f"{folder}/catalog")
         n_keys = store._write_index(spark.read.parquet(f"{folder}/catalog"))
         description = {"id_bytes": store.id_bytes, "n_parts": n_parts, "n_keys": n_keys, "end_id": vocabulary.end_id}
         Files(spark, folder).write_text(f"{folder}/store.json", json.dumps(description))
@@ -98,9 +102,11 @@ class TokenStore:
             description = json.loads(file.read())
         return cls(uri, description["id_bytes"], description["n_parts"])
 
-    def get(self, key: int | str) -> np.ndarray | None:
-        """One document's ids, or None if the key is not stored."""
-        digest = np.frombuffer(hashlib.sha256(str(key).encode()).digest(), _DIGEST)
+    def get(self, key: int | str | None, occurrence: int = 0) -> np.ndarray | None:
+        """One document's ids, or None if the key is not stored that often."""
+        name = _NULL if key is None else str(key).encode()
+        name += _SEPARATOR + str(occurrence).encode() if occurrence else b""
+        digest = np.frombuffer(hashlib.sha256(name).digest(), _DIGEST)
         with opened(self._index_uri((int(digest["part"][0]) >> 32) % self.n_parts)) as file:
             n_keys = int(_read(file, _COUNT, 0)[0])
             if n_keys == 0:
@@ -113,16 +119,19 @@ class TokenStore:
             return self._read_ids(file, slot["offset"], slot["n_tokens"])
 
     def keys(self, spark: SparkSession) -> DataFrame:
-        """The `key` of every stored row."""
-        return spark.read.parquet(f"{unquote(self.uri)}/catalog").select("key")
+        """The `key` and `occurrence` of every stored row."""
+        return spark.read.parquet(f"{unquote(self.uri)}/catalog").select("key", "occurrence")
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """For each row's `key` that is stored: `start` (the ids before it), `n_tokens` and the binary `ids`.
 
-        Keys are grouped by index part to find their places, then by stretch of shard to read them.
+        Without a column `occurrence`, a key finds its first row and null finds nothing. Keys are
+        grouped by index part to find their places, then by stretch of shard to read them.
         """
+        if "occurrence" not in keys.columns:
+            keys = keys.where("key IS NOT NULL").selectExpr("key", "0L AS occurrence")
         found = columns(key=keys.schema["key"].dataType, n_rows=LONG, **dict.fromkeys(_PLACE, LONG))
-        wanted = self._with_digest(summarize(keys, ["key"], n_rows="count(*)"))
+        wanted = self._with_digest(summarize(keys, ["key", "occurrence"], n_rows="count(*)"))
         places = wanted.groupBy("part").applyInArrow(lambda part: self._locate(part), found)
         stretches = places.repartition(self.n_parts, "shard", F.expr(f"offset DIV {_TOKENS_PER_BATCH}"))
         read = stretches.sortWithinPartitions("shard", "offset").mapInArrow(
@@ -137,13 +146,15 @@ class TokenStore:
         return f"{self.uri}/index/{part:07d}.mph"
 
     def _with_digest(self, rows: DataFrame) -> DataFrame:
-        return rows.where("key IS NOT NULL").selectExpr("*", "sha2(STRING(key), 256) AS hex").selectExpr(
+        name = f"""coalesce(BINARY(STRING(key)), X'{_NULL.hex()}')
+            || IF(occurrence > 0, X'{_SEPARATOR.hex()}' || BINARY(STRING(occurrence)), X'')"""
+        return rows.selectExpr("*", f"sha2({name}, 256) AS hex").selectExpr(
             *rows.columns, "unhex(hex) AS digest", f"BIGINT(conv(left(hex, 8), 16, 10)) % {self.n_parts} AS part"
         )
 
     def _write_shards(self, texts: DataFrame, vocabulary: Vocabulary, shard_tokens: int) -> DataFrame:
-        """Sort the texts by key, and let each task encode and write its range. Returns the catalog."""
-        schema = columns(key=texts.schema["key"].dataType, shard=LONG, offset=LONG, n_tokens=LONG)
+        """Sort the texts by key, and let each task encode and write its range. Returns where each one is."""
+        schema = columns(key=texts.schema["key"].dataType, shard=LONG, nth=LONG, offset=LONG, n_tokens=LONG)
         row_type = pa.struct(to_arrow_schema(schema))
 
         def placed(documents: Iterable[tuple[object, np.ndarray]]) -> Iterator[tuple]:
@@ -155,9 +166,9 @@ class TokenStore:
         def written(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for shard, documents in groupby(placed(vocabulary.encode(batches)), itemgetter(0)):
                 with created(self._shard_uri(shard)) as file:
-                    for _, offset, key, ids in documents:
+                    for nth, (_, offset, key, ids) in enumerate(documents):
                         file.write(ids.astype(f"<u{self.id_bytes}"))
-                        yield key, shard, offset, len(ids)
+                        yield key, shard, nth, offset, len(ids)
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batched(written(batches), _ROWS_PER_BATCH):
@@ -167,11 +178,7 @@ class TokenStore:
         return ranges.sortWithinPartitions("key", "tie").mapInArrow(write_range, schema)
 
     def _write_index(self, catalog: DataFrame) -> int:
-        shards = summarize(catalog, ["shard"], n="sum(n_tokens)")
-        # The only sort in a single task is this one, of one row per shard file.
-        starts = stage_table(shards.selectExpr("shard", "sum(n) OVER (ORDER BY shard) - n AS before"), "shard-starts")
-        placed = join_measured(catalog, starts, ["shard"]).selectExpr("*", "before + offset AS start")
-        entries = self._with_digest(first_per_key(placed, ["key"], ["start"])).select("part", "digest", *_PLACE)
+        entries = self._with_digest(catalog).select("part", "digest", *_PLACE)
         # A row without a digest makes sure that a part without keys is written too.
         parts = entries.unionByName(catalog.sparkSession.range(self.n_parts).toDF("part"), allowMissingColumns=True)
         counts = parts.groupBy("part").applyInArrow(lambda part: self._write_part(part), "n_keys long")
@@ -216,6 +223,21 @@ class TokenStore:
         return _read(file, np.dtype(f"<u{self.id_bytes}"), offset, n_tokens).astype(ID_TYPE)
 
 
+def _catalog(places: DataFrame) -> DataFrame:
+    """Add each row's `start` and `occurrence`. Equal keys follow each other, so that is its distance from the first."""
+    shards = summarize(places, ["shard"], n_ids="sum(n_tokens)", n_rows="count(*)")
+    # The only sort in a single task is this one, of one row per shard file.
+    before = (f"sum({count}) OVER (ORDER BY shard) - {count} AS {count}_before" for count in ("n_ids", "n_rows"))
+    numbered = join_measured(places, stage_table(shards.selectExpr("shard", *before), "shard-starts"), ["shard"])
+    numbered = numbered.selectExpr(
+        "*", "n_ids_before + offset AS start", "n_rows_before + nth AS number", "struct(key) AS name"
+    )
+    shared = summarize(numbered, ["name"], first="min(number)", n="count(*)").where("n > 1").drop("n")
+    return join_measured(numbered, stage_table(shared, "shared-keys"), ["name"]).selectExpr(
+        "key", "coalesce(number - first, 0) AS occurrence", *_PLACE
+    )
+
+
 def _digests(rows: pa.Table) -> np.ndarray:
     return text_bytes(rows["digest"].combine_chunks())[0].view(_DIGEST)
 

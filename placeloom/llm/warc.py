@@ -50,7 +50,7 @@ class WarcWriter:
     `min_revisit_bytes`, the one with the largest id is stored and the others are revisits of it.
     """
 
-    segment_bytes: int = 8 << 10
+    segment_bytes: int = 16 << 20
     chunk_bytes: int = 4 << 10
     file_bytes: int = 256 << 20
     min_revisit_bytes: int = 1000

@@ -2,6 +2,7 @@
 
 import zlib
 from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -56,6 +57,21 @@ def test_odd_rows_round_trip_and_unknown_keys_are_turned_away(spark, tmp_path, v
     assert all(reopened.get(key) is None for key in range(1000, 1300))
 
 
+def test_repeated_rows_and_shared_or_null_ids_are_each_reported(spark, tmp_path, plain_ids):
+    rows = odd_rows() + [row | {"doc_id": 5} for row in documents([f"text {nth % 40}" for nth in range(300)])]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(queries.store_token_ids(spark, str(tmp_path), str(tmp_path / "out")))
+    found.sort(key=itemgetter("start"))
+    assert [row["start"] for row in found] == list(accumulate((row["n_tokens"] for row in found[:-1]), initial=0))
+    stream, store = all_ids(tmp_path / "out"), TokenStore.open(str(tmp_path / "out"))
+    stored = [(row["doc_id"], stream[row["start"] :][: row["n_tokens"]]) for row in found]
+    assert sorted(stored, key=repr) == sorted(((row["doc_id"], plain_ids(row["text"])) for row in rows), key=repr)
+    assert [row["ids_crc32"] for row in found] == [zlib.crc32(np.array(ids, "<u4").tobytes()) for _, ids in stored]
+    for key in (None, 2):
+        assert [store.get(key, nth).tolist() for nth in (0, 1)] == [ids for doc_id, ids in stored if doc_id == key]
+        assert store.get(key, 2) is None
+
+
 def test_text_keys_and_wide_ids_and_a_shard_that_was_cut(spark, tmp_path):
     docs = spark.createDataFrame([("b/é", "world"), ("a", "hello")], ["name", "body"])
     store = TokenStore.write(docs, str(tmp_path), Vocabulary.load(end_id=70_000), "name", "body")
