@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from placeloom.llm.text import whole_text
 from placeloom.operators.relational import Names, lookup
@@ -10,6 +11,8 @@ from placeloom.storage.scratch import stage_table
 BROADCAST_LIMIT = "spark.placeloom.corpus.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+_FIELD_BYTES = 24
+
 
 def join_measured(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> DataFrame:
     """Join a stored `table`: by broadcast if it measures small, else by a shuffle that splits hot keys.
@@ -17,10 +20,20 @@ def join_measured(rows: DataFrame, table: DataFrame, on: Names, how: str = "left
     The setting `spark.placeloom.corpus.broadcastBytes` says what is small.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
-    n_bytes = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    n_bytes = table.select(F.sum(_size(F.struct("*"), table.schema))).first()[0] or 0
     return lookup(rows, F.broadcast(table) if n_bytes <= limit else table, on, how)
 
 
+def _size(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in a hash table. Values of fixed width are not read to tell that."""
+    if isinstance(kind, StructType):
+        return sum(_size(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, (ArrayType, MapType)):
+        return _size(F.to_json(value), StringType())
+    is_long = isinstance(kind, (StringType, BinaryType))
+    return _FIELD_BYTES + (F.coalesce(F.octet_length(value), F.lit(0)) if is_long else F.lit(0))
+
+
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The given columns beside `row`, which holds all the others so that no name can clash."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))
