@@ -5,55 +5,15 @@ twice or more. The second probes those cells. A row with a cell missing is certa
 passes straight through; only the others are shuffled and compared by their full SHA-256.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeloom.llm.bloom import MAX_FILTER_WORDS, RepeatFilter
 from placeloom.llm.frames import boxed
 from placeloom.llm.text import ascii_lower, whole_text
 from placeloom.operators.relational import first_per_key, lookup, summarize
 from placeloom.storage.scratch import stage_table
 
-MAX_FILTER_WORDS = 1 << 22
-
-# The cells of a hash lie in one 64-bit word, so a probe is a single lookup. Only words that were
-# hit are stored, which makes a roomy filter free.
-_CELLS = [f"CAST(pmod(xxhash64({seed}, text_sha256), 64) AS INT)" for seed in (1, 2, 3)]
-_WORDS_PER_ROW = 8
-
-
-@dataclass(frozen=True)
-class RepeatFilter:
-    """The words of a Bloom filter that admits every `text_sha256` which occurs more than once."""
-
-    words: DataFrame
-    n_words: int
-
-    @classmethod
-    def of(cls, hashed: DataFrame, max_words: int = MAX_FILTER_WORDS) -> "RepeatFilter":
-        """Count in a distributed filter sized for all rows, then fold it to `max_words` or fewer.
-
-        That bounds the broadcast. A fuller filter lets more unique rows into the shuffle, but never
-        changes a result.
-        """
-        n_counting = 1 << (_WORDS_PER_ROW * hashed.count()).bit_length()
-        n_words = min(n_counting, 1 << (max_words.bit_length() - 1))
-        hits = hashed.selectExpr(
-            f"pmod(xxhash64(text_sha256), {n_counting}) AS word",
-            f"explode(array_distinct(array({', '.join(_CELLS)}))) AS cell",
-        )
-        repeated = hits.groupBy("word", "cell").count().where("count > 1")
-        folded = repeated.selectExpr(f"word % {n_words} AS word", "cell")
-        return cls(stage_table(summarize(folded, ["word"], bits="bit_or(shiftleft(1L, cell))"), "bloom"), n_words)
-
-    def split(self, hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that are certainly unique, and those that are possibly repeated. Neither is shuffled."""
-        addressed = hashed.selectExpr("*", f"pmod(xxhash64(text_sha256), {self.n_words}) AS word")
-        probed = addressed.join(F.broadcast(self.words), "word", "left")
-        admitted = F.expr(" AND ".join(f"getbit(coalesce(bits, 0), {cell}) = 1" for cell in _CELLS))
-        return probed.where(~admitted).select(hashed.columns), probed.where(admitted).select(hashed.columns)
-
 
 def text_sha256(text_column: str) -> Column:
     """The hash by which texts are equal: that of the whole text with A-Z lower-cased, null being empty."""
@@ -86,7 +46,13 @@ def drop_copies(
     """Exactly one row of each text, with all its columns: one that `label_copies` keeps.
 
     Each task passes on only its best row of a text, so a text with very many copies is no hot key.
+    Suspects are recognized again by a cheap hash of their spelling, so a unique text is lower-cased
+    and digested only once.
     """
-    hashed = boxed(docs, id=F.col(id_column), text_sha256=text_sha256(text_column), tie=F.xxhash64(text_column))
-    unique, suspects = RepeatFilter.of(hashed, max_filter_words).split(hashed)
-    return unique.unionByName(first_per_key(suspects, ["text_sha256"], ["id DESC", "tie"])).select("row.*")
+    spelling, digest = F.xxhash64(text_column), text_sha256(text_column)
+    hashed = stage_table(docs.select(spelling.alias("spelling"), digest.alias("text_sha256")), "text-hashes")
+    _, suspected = RepeatFilter.of(hashed, max_filter_words).split(hashed)
+    by_spelling = RepeatFilter.admitting(suspected, max_filter_words, "spelling")
+    unique, suspects = (rows.select("row.*") for rows in by_spelling.split(boxed(docs, spelling=spelling)))
+    suspects = boxed(suspects, id=F.col(id_column), text_sha256=digest, tie=spelling)
+    return unique.union(first_per_key(suspects, ["text_sha256"], ["id DESC", "tie"]).select("row.*"))

@@ -55,6 +55,27 @@ def test_filter_admits_all_repeats_and_few_others_without_a_shuffle(spark):
     assert "hashpartitioning" not in plan_of(unique)
 
 
+def shuffled_rows(spark, job) -> int:
+    context, statuses = spark.sparkContext, spark.sparkContext._jsc.sc().statusStore()
+    context.setJobGroup("counted", "")
+    job()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup("counted"))
+    return sum(statuses.lastStageAttempt(n).shuffleWriteRecords() for n in {n for one in jobs for n in one.stageIds})
+
+
+def test_counting_shuffles_far_fewer_rows_than_there_are(spark):
+    hashed = spark.range(0, 200_000, 1, 8).selectExpr("STRING(IF(id % 3 = 0, id % 600, id)) AS text_sha256")
+    assert 0 < shuffled_rows(spark, lambda: exact_dedup.RepeatFilter.of(hashed)) < 2000
+
+
+def test_a_filter_too_large_to_broadcast_is_probed_in_slices_and_as_selective(spark):
+    hashed = spark.range(120_000).selectExpr("id", "STRING(IF(id < 80000, id % 40000, id)) AS text_sha256")
+    unique, suspects = exact_dedup.RepeatFilter.of(hashed).split(hashed, slice_words=1 << 13)
+    assert suspects.where("id < 80000").count() == 80_000 and unique.count() == 120_000 - suspects.count() > 39_900
+
+
 def test_no_rows_give_no_rows(spark):
     docs = frame(spark, [])
     assert exact_dedup.label_copies(docs).count() == exact_dedup.drop_copies(docs).count() == 0
