@@ -7,8 +7,10 @@ bucket is ever expanded into its pairs, and none is capped:
 2. Each node of a bucket is compared with the bucket's first node. That joins nearly all groups.
 3. In buckets that still hold several groups, a node goes on only if enough of its shingles occur
    in other groups. That clears documents which merely share a passage, in linear time.
-4. The remaining nodes are compared in tiles of bounded size, which return spanning links only.
-   The largest group among them is never compared with itself.
+4. The remaining nodes are pooled by their buckets. A large pool, as of pages from one template, is
+   broken up by the exact `prefix_filter`.
+5. Pools are compared in tiles of bounded size, which return spanning links only. The largest group
+   of a pool is never compared with itself.
 """
 
 from dataclasses import dataclass
@@ -21,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from placeloom.functions.arrays import nest, sizes, structs, value_numbers, vectorized
+from placeloom.functions.arrays import expand, nest, structs, unnest, value_numbers, vectorized
+from placeloom.llm import prefix_filter
 from placeloom.llm.frames import join_measured, row_key, without_rows
 from placeloom.llm.kernels.batches import text_slices
 from placeloom.llm.kernels.minhash import CirculantMinHash, band_keys, shingle_sets
@@ -32,7 +35,9 @@ from placeloom.schemas import LONG, columns
 from placeloom.storage.scratch import stage_table
 
 # A node counts as this many shingles more than it has, which also bounds the nodes of a block.
-_NODE_WEIGHT = 200
+_NODE_WEIGHT = 20
+# A large group with few outsiders is cheap to spread, so its blocks shrink with them, down to this share.
+_LEAST_CORE_BLOCK = 0.1
 
 
 @dataclass(frozen=True)
@@ -157,19 +162,32 @@ class NearDuplicates:
         return stage_table(reduced.where(f"100L * size(shingles) >= {self.min_percent} * n_shingles"), "contenders")
 
     def _tiled(self, pooled: DataFrame) -> DataFrame:
-        """Deal each pool into blocks, its largest component last, and copy each node to its block's tiles."""
+        """Copy each node to the tiles of its block. Pools whose blocks would pair up are broken up first."""
+        layout = self._layout(pooled)
+        tiles = _in_tiles(prefix_filter.unfiltered(pooled), layout.where("n_rest <= 1"))
+        if (large := layout.where("n_rest > 1").select("pool")).isEmpty():
+            return tiles
+        large = join_measured(pooled, large, ["pool"], "left_semi")
+        smaller = prefix_filter.split_pools(large, self.min_percent, self.block_shingles)
+        return tiles.unionByName(_in_tiles(smaller, self._layout(smaller)))
+
+    def _layout(self, pooled: DataFrame) -> DataFrame:
+        """How many blocks each pool needs for its largest component, the `core`, and for the rest."""
         weights = summarize(pooled, ["pool", "component"], weight=f"sum(size(shingles) + {_NODE_WEIGHT})")
-        layout = summarize(
-            weights, ["pool"],
-            core="max(struct(weight, component)).component",
-            n_core=f"ceil(max(weight) / {self.block_shingles})",
-            n_rest=f"ceil((sum(weight) - max(weight)) / {self.block_shingles})",
+        parts = summarize(weights, ["pool"], top="max(struct(weight, component))", rest="sum(weight) - max(weight)")
+        layout = parts.where("rest > 0").selectExpr(
+            "pool", "top.component AS core", f"ceil(rest / {self.block_shingles}) AS n_rest",
+            f"ceil(top.weight / greatest(rest / n_rest, {_LEAST_CORE_BLOCK * self.block_shingles})) AS n_core",
         )
-        return join_measured(pooled, stage_table(layout, "tiling"), ["pool"], "inner").selectExpr(
-            "pool", "component", "n_shingles", "shingles",
-            "IF(component = core, n_rest + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_rest)) AS block",
-            "explode(sequence(0, n_rest - 1 + IF(component = core, 0, n_core))) AS partner",
-        ).selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
+        return stage_table(layout, "tiling")
+
+
+def _in_tiles(pooled: DataFrame, layout: DataFrame) -> DataFrame:
+    return join_measured(pooled, layout, ["pool"], "inner").selectExpr(
+        "pool", "component", "n_shingles", "shingles", "n_elided", "slack",
+        "IF(component = core, n_rest + pmod(xxhash64(node), n_core), pmod(xxhash64(node), n_rest)) AS block",
+        "explode(sequence(0, n_rest - 1 + IF(component = core, 0, n_core))) AS partner",
+    ).selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
 
 
 def _stored_components(links: DataFrame) -> DataFrame:
@@ -205,19 +223,25 @@ def _shingles(texts: pa.Array, settings: NearDuplicates) -> pa.Array:
 
 
 def _spanning_links(tile: pa.Table, settings: NearDuplicates) -> pa.Table:
-    """Compare the nodes of a tile's lower block with the whole tile. Each link joins two components."""
-    sets = tile["shingles"].combine_chunks()
-    shingles, bounds = value_numbers(sets.flatten()), np.concatenate([[0], np.cumsum(sizes(sets))])
-    n_shingles, component = tile["n_shingles"].to_numpy(), tile["component"].to_numpy().copy()
-    is_own, links = np.zeros(shingles.max() + 1, np.int32), []
-    for node in np.flatnonzero(tile["block"].to_numpy() == tile["low_block"].to_numpy()):
+    """Links that each join two components of a tile.
+
+    Every pair that the tile answers for has a node in its lower block, and one with slack of its own.
+    Those of which there are fewer are compared with all others.
+    """
+    shingles, owner = unnest(tile["shingles"].combine_chunks())
+    shingles, bounds = value_numbers(shingles), np.searchsorted(owner, np.arange(len(tile) + 1))
+    holders, first_holder = owner[np.argsort(shingles)], np.r_[0, np.cumsum(np.bincount(shingles))]
+    n_shingles, n_elided, slack, block, low_block = (
+        tile[name].to_numpy() for name in ("n_shingles", "n_elided", "slack", "block", "low_block")
+    )
+    component, links = tile["component"].to_numpy().copy(), []
+    for node in min(np.flatnonzero(block == low_block), np.flatnonzero(slack >= 0), key=len):
         own = shingles[bounds[node] : bounds[node + 1]]
-        is_own[own] = 1
-        common = np.add.reduceat(is_own.take(shingles), bounds[:-1])
-        is_own[own] = 0
+        sharers = holders[expand(first_holder[own], first_holder[own + 1])[1]]
+        common = np.bincount(sharers, minlength=len(tile)) + (n_elided + n_elided[node]) // 2
         similar = settings.is_similar(common, n_shingles + n_shingles[node])
-        joined = np.unique(component[similar & (component != component[node])])
-        links += [(component[node], other) for other in joined]
-        component[np.isin(component, joined)] = component[node]
+        if len(joined := component[similar & (component != component[node])]):
+            links += [(component[node], other) for other in np.unique(joined)]
+            component[np.isin(component, joined)] = component[node]
     a, b = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
