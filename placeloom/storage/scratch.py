@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.storage.files import OwnFolder
 
+# Set this to false where the session may not create tables in its catalog.
+BUCKETED_STAGES = "spark.placeloom.bucketedStages"
+
+_SCOPE = "placeloom.scratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
@@ -27,12 +34,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder in the shared folder, which is gone at the latest when the application ends."""
+    """A new folder in the shared folder, which is gone when its `scratch_scope` or else the application ends."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return OwnFolder(spark, scope, label)
     folder = OwnFolder(spark, f"{shared_folder(spark)}/placeloom", label)
     folder.discard_at_exit()
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, on leaving, all tables that were staged by this thread and by the jobs that it ran together."""
+    context, folder = spark.sparkContext, temporary_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that several steps read."""
     shared_folder(rows.sparkSession)
@@ -48,3 +70,22 @@ def stage_table(rows: DataFrame, label: str) -> DataFrame:
     path = temporary_folder(rows.sparkSession, label).path
     rows.write.parquet(path, "append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_bucketed(rows: DataFrame, label: str, keys: Sequence[str], distinct_on: Sequence[str] = ()) -> DataFrame:
+    """Like `stage_table`, in buckets sorted by `keys`, so that no join on those shuffles these rows again.
+
+    The one shuffle into the buckets also drops the copies that agree in the keys and `distinct_on`.
+    Buckets need a catalog table, which is dropped as soon as it has been read.
+    """
+    spark = rows.sparkSession
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.repartition(n_buckets, *keys).dropDuplicates([*keys, *distinct_on])
+    if spark.conf.get(BUCKETED_STAGES, "true") != "true":
+        return stage_table(placed, label)
+    folder, name = temporary_folder(spark, label), f"placeloom_stage_{uuid.uuid4().hex}"
+    placed.write.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name, "parquet", path=folder.path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
