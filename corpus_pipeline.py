@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes the session, the documents that its predecessor kept and the data folder. Its
-result is written as Parquet in the cluster's shared folder and read again by the next.
+result is written as Parquet in the cluster's shared folder and read again by the next. What it
+staged on the way is released as soon as that result is written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from placeloom.llm.exact_dedup import drop_copies
 from placeloom.llm.near_dedup import NearDuplicates
 from placeloom.llm.quality_rules import RuleVerdicts
 from placeloom.llm.queries import pack_with_checksums, read_documents, standard_mixture
-from placeloom.storage.scratch import stage_table
+from placeloom.storage.scratch import scratch_scope, temporary_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stage_table(stage(spark, docs, sf_dir), name)
+        path = temporary_folder(spark, name).path
+        with scratch_scope(spark):
+            (result := stage(spark, docs, sf_dir)).write.parquet(path, "append")
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
