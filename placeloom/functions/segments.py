@@ -19,10 +19,12 @@ from placeloom.functions.arrays import (
     offsets,
     positions,
     run_starts,
+    sizes,
     structs,
     unnest,
     vectorized,
 )
+from placeloom.functions.ball_tree import descend
 from placeloom.schemas import DOUBLE, LINE
 
 PACKED = BinaryType()
@@ -192,15 +194,52 @@ def _contenders(legs: Segments, walls: Segments) -> Segments:
     return legs.take(away - norm(legs.end - legs.start) <= limit[legs.row])
 
 
+def _leg_distances(walls: Segments, legs: Segments, walls_enclose: bool) -> np.ndarray:
+    """How far each leg is from the walls of its row; 0 if they touch or enclose it."""
+    least, crossings = np.full(len(legs.row), np.inf), np.zeros(len(legs.row), dtype=np.int64)
+    for leg, start, end in walls.against(legs.row):
+        np.minimum.at(least, leg, gaps(start, end, legs.start[leg], legs.end[leg]))
+        if walls_enclose:
+            np.add.at(crossings, leg[ray_crosses(start, end, legs.start[leg])], 1)
+    return np.where(crossings % 2 == 1, 0.0, least)
+
+
 @vectorized(DOUBLE)
 def distance(first: pa.Array, second: pa.Array, first_is_area: bool = False) -> pa.Array:
     """The least distance between two geometries; 0 if they touch or the second lies in the first."""
     walls = Segments.of(first)
     legs = _contenders(Segments.of(second), walls)
-    least, crossings = np.full(len(first), np.inf), np.zeros(len(legs.row), dtype=np.int64)
-    for leg, start, end in walls.against(legs.row):
-        np.minimum.at(least, legs.row[leg], gaps(start, end, legs.start[leg], legs.end[leg]))
-        if first_is_area:
-            np.add.at(crossings, leg[ray_crosses(start, end, legs.start[leg])], 1)
-    least[legs.row[crossings % 2 == 1]] = 0.0
+    least = least_by(legs.row, _leg_distances(walls, legs, first_is_area), len(first))
     return pa.array(least, mask=np.isinf(least))
+
+
+def _distances_by_tree(walls: Segments, legs: Segments, reach: float) -> np.ndarray:
+    """A node's segments lie within some width of a chord, so on a smooth road few nodes of a level can be nearest."""
+    ends, least = np.sort(np.column_stack([legs.start, legs.end]), axis=1), np.full(walls.n_rows, np.inf)
+
+    def strips(order: np.ndarray, node: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        own, node = ends[order].ravel(), np.repeat(node, 2)
+        across, upright = (
+            np.array([extreme.reduceat(own * turn, 2 * first) / turn for extreme in (np.minimum, np.maximum)])
+            for turn in (1, 1j)
+        )
+        chord = np.where(norm(across[1] - across[0]) > norm(upright[1] - upright[0]), across, upright).T
+        return chord, np.maximum.reduceat(gaps(own, own, *chord[node].T), 2 * first), ends[order[first]]
+
+    def measure(shape: np.ndarray, chord: np.ndarray, width: np.ndarray, one: np.ndarray) -> np.ndarray:
+        to_chord, to_one = (_leg_distances(walls, Segments(*leg.T, shape, walls.n_rows), True) for leg in (chord, one))
+        np.minimum.at(least, shape, to_one)
+        return (np.maximum(to_chord - width, 0) < least[shape]) & (to_chord - width <= reach)
+
+    descend(ends.view(float), strips, walls.n_rows, measure)
+    return least
+
+
+@vectorized(ArrayType(DOUBLE))
+def distances_from(shape_lists: pa.Array, lines: pa.Array, reach: float) -> pa.Array:
+    """`distance` for many polygons and one line of many segments. Beyond `reach` it may come out too large."""
+    found = [
+        _distances_by_tree(Segments.of(shape_lists[row : row + 1].flatten()), Segments.of(lines[row : row + 1]), reach)
+        for row in range(len(lines))
+    ]
+    return nest(np.concatenate(found), sizes(shape_lists))

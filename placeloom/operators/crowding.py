@@ -5,11 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from placeloom.operators.relational import Names, first_per_key, listed, summarize
+from placeloom.operators.relational import Names, first_per_key, listed, lookup, summarize
 from placeloom.storage.scratch import stage_table
 
 PAIRS_PER_SALT = 200_000
 FEW_TARGETS = 32
+# More targets than this in one cell are searched through a tree, by blocks of so many rows.
+TREE_TARGETS, BLOCK_ROWS = 256, 20_000
 
 _NARROWING = 16
 _NARROWEST_REACH = 1e-3
@@ -65,6 +67,19 @@ def _heavy_keys(probes: DataFrame, targets: DataFrame, on: Names, n_tasks: int)
     )
 
 
+def in_blocks(rows: DataFrame, on: Names, name: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Gather the other columns of each key's distinct rows into arrays `name` of about `block_rows` structs."""
+    others = listed(column for column in rows.columns if column not in on)
+    counted = lookup(rows, summarize(rows, on, _n_blocks=f"ceil(count(*) / {block_rows})"), on, "inner")
+    dealt = counted.selectExpr("*", f"pmod(xxhash64({others}), _n_blocks) AS _block")
+    return summarize(dealt, [*on, "_block"], **{name: f"collect_list(struct({others}))"}).drop("_block")
+
+
+def spread(blocks: DataFrame) -> DataFrame:
+    """Deal rows that are few but costly evenly over all tasks."""
+    return blocks.repartition(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def nearest_match(
     queries: DataFrame, query_id: str, reach: float, search: Callable[[DataFrame, float], Pairs], order: Names
 ) -> DataFrame:

@@ -12,13 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from placeloom.functions.arrays import run_starts, value_numbers
+from placeloom.functions.arrays import fields, nest, run_starts, sizes, value_numbers, vectorized
+from placeloom.functions.ball_tree import descend
 from placeloom.functions.geohash import geohash_number
 from placeloom.functions.sql import literal
-from placeloom.operators.crowding import Pairs, nearest_match, salted_join
+from placeloom.operators.crowding import TREE_TARGETS, Pairs, in_blocks, nearest_match, salted_join, spread
 from placeloom.operators.relational import Names, first_per_key, listed, lookup, summarize, top_per_key
-from placeloom.schemas import DOUBLE, columns
+from placeloom.schemas import DOUBLE, LONG, columns
 from placeloom.storage.scratch import materialize, stage_table
 
 MEAN_EARTH_RADIUS = 6371008.8
@@ -78,8 +80,12 @@ def _search(queries: DataFrame, targets: DataFrame, on: Names, metres: str, step
     return Pairs(measured.drop(*_CELL, "target_lon", "target_lat"), crowded)
 
 
+def _step(metres: float) -> str:
+    return literal(1.5 * max(metres, 0.01) / METRES_PER_DEGREE)
+
+
 def _search_radius(queries: DataFrame, targets: DataFrame, on: Names, metres: float) -> Pairs:
-    return _search(queries, targets, on, literal(float(metres)), literal(1.5 * max(metres, 0.01) / METRES_PER_DEGREE))
+    return _search(queries, targets, on, literal(float(metres)), _step(metres))
 
 
 def pairs_within(queries: DataFrame, targets: DataFrame, on: Names, metres: float) -> DataFrame:
@@ -105,11 +111,61 @@ def nearest_within(
 
 
 def count_within(rows: DataFrame, on: Names, metres: float) -> DataFrame:
-    """Add `n_neighbours`: how many other rows agree `on` some columns and are at most `metres` away."""
-    spot = [*_SPOT, *on]
-    piles = summarize(rows, spot, pile="count(*)")
-    pairs = pairs_within(piles.drop("pile"), piles, on, metres)
-    return lookup(rows, summarize(pairs, spot, n_neighbours="sum(pile) - 1"), spot)
+    """Add `n_neighbours`: how many other rows agree `on` some columns and are at most `metres` away.
+
+    Spots in crowded cells are not paired. They are counted through a tree, whose branches are added
+    up whole where they lie in reach and are opened only along its rim.
+    """
+    spot, place, step = [*_SPOT, *on], [*_CELL, *on], _step(metres)
+    piles = materialize(summarize(rows, spot, pile="count(*)"))
+    homes, queries = _at_home(piles, step), piles.drop("pile")
+    crowded = homes.groupBy(place).count().where(f"count > {TREE_TARGETS}").drop("count")
+    if crowded.count() == 0:
+        counts = pairs_within(queries, piles, on, metres)
+    else:
+        crowded = stage_table(crowded, "crowded-cells")
+        sparse = lookup(homes, crowded, place, "left_anti")
+        sparse = sparse.selectExpr(*on, "target_lon AS lon", "target_lat AS lat", "pile")
+        asking = lookup(_searching(queries, literal(float(metres)), step), crowded, place, "left_semi")
+        blocks = in_blocks(asking, place, "queries").join(
+            in_blocks(lookup(homes, crowded, place, "left_semi"), place, "targets"), place
+        )
+        found = _count_by_tree("queries", "targets", metres=float(metres))
+        counted = spread(blocks).withColumn("pile", found).selectExpr(*on, "inline(arrays_zip(queries, pile))")
+        counts = pairs_within(queries, sparse, on, metres).unionByName(counted.select(*on, "queries.*", "pile"), True)
+    return lookup(rows, summarize(counts, spot, n_neighbours="sum(pile) - 1"), spot)
+
+
+def _on_sphere(lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
+    lon, lat = np.radians(lon), np.radians(lat)
+    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _weight_within(queries: np.ndarray, targets: np.ndarray, weights: np.ndarray, chord: float) -> np.ndarray:
+    totals = np.zeros(len(queries))
+
+    def balls(order: np.ndarray, node: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        centre = (np.minimum.reduceat(targets[order], first) + np.maximum.reduceat(targets[order], first)) / 2
+        radius = np.maximum.reduceat(np.linalg.norm(targets[order] - centre[node], axis=1), first)
+        return centre, radius, np.add.reduceat(weights[order], first)
+
+    def count(query: np.ndarray, centre: np.ndarray, radius: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        apart = np.linalg.norm(queries[query] - centre, axis=1)
+        is_whole = apart + radius <= chord
+        np.add.at(totals, query[is_whole], weight[is_whole])
+        return ~is_whole & (apart - radius <= chord)
+
+    descend(targets, balls, len(queries), count)
+    return totals.astype(np.int64)
+
+
+@vectorized(ArrayType(LONG))
+def _count_by_tree(query_lists: pa.Array, target_lists: pa.Array, metres: float) -> pa.Array:
+    chord, found = 2 * np.sin(min(metres / MEAN_EARTH_RADIUS, pi) / 2), []
+    for queries, targets in zip(query_lists, target_lists):
+        piles, *spots = fields(targets.values)
+        found.append(_weight_within(_on_sphere(*fields(queries.values)), _on_sphere(*spots), piles, chord))
+    return nest(np.concatenate(found), sizes(query_lists))
 
 
 def k_nearest(rows: DataFrame, on: Names, row_id: str, k: int) -> DataFrame:
@@ -150,8 +206,7 @@ def _with_search_radius(points: DataFrame, k: int) -> DataFrame:
     def add_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             group = np.cumsum(run_starts(*map(value_numbers, batch["_group"].flatten())))
-            lon, lat = (np.radians(batch[axis].to_numpy()) for axis in _SPOT)
-            on_sphere = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+            on_sphere = _on_sphere(*(batch[axis].to_numpy() for axis in _SPOT))
             chords = np.full((4 * k, len(group)), 2.0)
             for lag in range(1, 2 * k + 1):
                 apart = np.where(

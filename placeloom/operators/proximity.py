@@ -1,19 +1,23 @@
 """Joins by distance in the plane, measured between nearest points and not only between vertices."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions import grid, planar
-from placeloom.functions.segments import distance
+from placeloom.functions.segments import SEGMENT_BYTES, distance, distances_from
 from placeloom.functions.sql import literal, record
-from placeloom.operators.crowding import Pairs, nearest_match, salted_join
-from placeloom.operators.relational import Names, summarize
-from placeloom.storage.scratch import materialize
+from placeloom.operators.crowding import TREE_TARGETS, Pairs, in_blocks, nearest_match, salted_join, spread
+from placeloom.operators.relational import Names, lookup, summarize
+from placeloom.storage.scratch import materialize, stage_table
 
 CELL_PER_REACH = 2.5
 
+_IS_DENSE = f"length(segments) > {TREE_TARGETS * SEGMENT_BYTES}"
+_BLOCK_SHAPES = 4000
+
 
 def with_box_cells(rows: DataFrame, box: str, size: float) -> DataFrame:
     """Repeat each row for every cell that the box given by an expression overlaps."""
@@ -52,7 +56,8 @@ class LineIndex:
         The polygons are in `way`. Their other columns identify them and are kept, along with the
         line's and their `distance`; copies of a row give one pair. The cell is part of the join
         key, so a very common value of `on` is spread over all the places where it occurs, and a
-        crowded cell is salted. Pairs that fail the SQL `condition` are not even measured.
+        crowded cell is salted. Pairs that fail the SQL `condition` are not even measured. Where a
+        line has very many segments in one cell, blocks of polygons search a tree of them.
         """
         pair = [
             name
@@ -60,10 +65,22 @@ class LineIndex:
             if name not in ("way", "segments", *grid.CELL)
         ]
         visits = with_box_cells(shapes, planar.bounds(planar.vertices("way")), CELL_PER_REACH * self.reach)
-        candidates = salted_join(visits, self.pieces, [*grid.CELL, *on]).rows.where(condition)
-        measured = candidates.withColumn("gap", distance("way", "segments", first_is_area=True))
+        place = [*grid.CELL, *on]
+        candidates = salted_join(visits, self.pieces.where(f"NOT {_IS_DENSE}"), place).rows.where(condition)
+        measured = candidates.select(*pair, distance("way", "segments", first_is_area=True).alias("gap"))
+        if (dense := self._dense_pieces) is not None:
+            blocks = in_blocks(lookup(visits, dense.select(place), place, "left_semi"), place, "shapes", _BLOCK_SHAPES)
+            gaps = distances_from("shapes.way", "segments", reach=self.reach)
+            searched = spread(blocks.join(dense, place)).withColumn("gap", gaps)
+            searched = searched.selectExpr("* EXCEPT (shapes, gap)", "inline(arrays_zip(shapes, gap))")
+            measured = measured.union(searched.select("*", "shapes.*").where(condition).select(*pair, "gap"))
         return summarize(measured, pair, distance="min(gap)").where(f"distance <= {literal(self.reach)}")
 
+    @cached_property
+    def _dense_pieces(self) -> DataFrame | None:
+        dense = self.pieces.where(_IS_DENSE)
+        return stage_table(dense, "dense-pieces") if dense.count() else None
+
 
 def nearest_point(queries: DataFrame, targets: DataFrame, query_id: str, target_id: str, reach: float) -> DataFrame:
     """For each query at `x`, `y`, the nearest target within `reach` and its `distance`.

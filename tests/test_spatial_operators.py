@@ -6,6 +6,8 @@ from itertools import product
 
 import pytest
 
+from placeloom.functions import segments
+from placeloom.functions.segments import Segments, gaps
 from placeloom.operators import containment, crowding, proximity
 from placeloom.operators.clustering import Clustering
 from placeloom.operators.containment import AreaIndex
@@ -16,8 +18,8 @@ from placeloom.operators.relational import summarize
 from placeloom.schemas import DOUBLE, INT, LINE, LONG, POLYGONS, TEXT, columns
 from placeloom.storage.scratch import materialize
 from tests.brute.geometry import Shape, chains, great_circle, hull_area, plain
-from tests.compare import assert_same_rows, rows_of
-from tests.worlds import as_frame, box, ring
+from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.worlds import as_frame, as_table, box, ring
 
 STEP = 256
 COMPASS = [(1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1)]
@@ -276,3 +278,48 @@ def test_nearest_target_on_the_sphere_and_in_the_plane(globe):
     in_plane = (side.withColumnsRenamed({"lon": "x", "lat": "y"}) for side in (queries, targets))
     found = pairs_of(nearest_point(*in_plane, "id", "target", 0.1), "id", "target")
     assert found == expected(lambda a, b: math.hypot(a["lon"] - b["lon"], a["lat"] - b["lat"]), 0.1)
+
+
+def winding_road(rng, n_segments):
+    """A spiral of short segments within one cell, and houses all over it."""
+    turns = (8 * math.pi * nth / n_segments for nth in range(n_segments + 1))
+    road = [(500 + 15 * turn * math.cos(turn), 500 + 15 * turn * math.sin(turn)) for turn in turns]
+    corners = [(rng.uniform(-300, 1300), rng.uniform(0, 990)) for _ in range(n_segments // 4)]
+    return road, [box(x, y, x + 10, y + 6) for x, y in corners]
+
+
+def test_a_street_with_very_many_segments_in_a_cell_is_searched_through_a_tree(spark):
+    road, houses = winding_road(random.Random(0), 400)
+    lines = [{"line": 1, "name": "A", "way": road}, {"line": 2, "name": "A", "way": road[::100]}]
+    shapes = [{"id": nth, "name": "A", "way": way} for nth, way in enumerate([*houses, box(0, 0, 999, 999)])]
+    index = LineIndex.of(as_frame(spark, lines, columns(line=LONG, name=TEXT, way=LINE)), 400).materialized()
+    found = index.near(as_frame(spark, shapes, columns(id=LONG, name=TEXT, way=POLYGONS)), ["name"], "id != 3")
+    pairs = [
+        shape | line | {"distance": Shape(shape["way"]).distance(Shape(lines=[line["way"]]))}
+        for shape, line in product(shapes, lines)
+    ]
+    assert "distances_from" in plan_of(found)
+    assert_same_rows(found, [pair for pair in pairs if pair["distance"] <= 400 and pair["id"] != 3])
+
+
+def test_the_tree_measures_about_as_many_more_segments_as_there_are_more_houses(monkeypatch):
+    def n_measured(n_segments):
+        road, houses = winding_road(random.Random(1), n_segments)
+        legs = as_table([{"road": road}], columns(road=LINE))
+        walls = as_table([{"house": house} for house in houses], columns(house=POLYGONS))
+        counted = []
+        monkeypatch.setattr(segments, "gaps", lambda *ends: counted.append(len(ends[0])) or gaps(*ends))
+        segments._distances_by_tree(*(Segments.of(one[0].combine_chunks()) for one in (walls, legs)), 400)
+        return sum(counted)
+
+    assert n_measured(16_000) < 5.5 * n_measured(4000)
+
+
+def test_neighbours_in_crowded_cells_are_counted_through_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(crowding.in_blocks, "__defaults__", (300,))
+    rng = random.Random(2)
+    spots = [(rng.gauss(180, 1e-3) % 360 - 180, rng.gauss(47, 5e-4)) for _ in range(1200)]
+    rows = [{"id": nth, "side": "a", "lon": lon, "lat": lat} for nth, (lon, lat) in enumerate(spots + spots[:50])]
+    counted = count_within(as_frame(spark, rows, columns(id=LONG, side=TEXT, lon=DOUBLE, lat=DOUBLE)), ["side"], 100)
+    assert "_count_by_tree" in plan_of(counted)
+    assert_same_rows(counted, [a | {"n_neighbours": sum(great_circle(a, b) <= 100 for b in rows) - 1} for a in rows])
