@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql.types import ArrayType
 
-from placeloom.functions.arrays import fields, offsets, sizes, vectorized
+from placeloom.functions.arrays import fields, offsets, sizes, structs, vectorized
 from placeloom.functions.sql import record
-from placeloom.schemas import LINE, POLYGONS
+from placeloom.schemas import GEOMETRY, LINE, POLYGONS
 
 EARTH_RADIUS = 6378137
 
@@ -62,3 +62,10 @@ def to_plane(geometry: pa.Array) -> pa.Array:
 points_in_degrees = vectorized(LINE)(_to_degrees)
 lines_in_degrees = vectorized(ArrayType(LINE))(_to_degrees)
 polygons_in_degrees = vectorized(POLYGONS)(_to_degrees)
+
+
+@vectorized(GEOMETRY[:3])
+def geometry_in_plane(geometries: pa.Array) -> pa.Array:
+    """The points, lines and polygons of a finished geometry."""
+    points, lines, polygons, _ = geometries.flatten()
+    return structs(points=to_plane(points), lines=to_plane(lines), polygons=to_plane(polygons))

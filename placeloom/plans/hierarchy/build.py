@@ -5,27 +5,32 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeloom.functions.geodesy import geodesic_length
 from placeloom.operators.containment import AreaIndex
 from placeloom.operators.relational import lookup, union_all
 from placeloom.plans.hierarchy import buildings, cities, ids, importance, natural, objects, postcodes, regions, streets
+from placeloom.plans.hierarchy.dissolving import Dissolved, dissolve_buildings, dissolve_streets
+from placeloom.plans.hierarchy.importance import Weights
 from placeloom.plans.hierarchy.tables import AddressTables
 from placeloom.plans.steps import Steps, step
 from placeloom.session import run_together
-from placeloom.sources.tables import Layers, without_copies
-from placeloom.storage.scratch import materialize
+from placeloom.sources.tables import Layers
+from placeloom.storage.scratch import materialize, stage_bucketed, stage_table
 
 
 class AddressBuild(Steps):
     """The steps of the build, for any number of countries at once.
 
     A step runs when it is first asked for, so a caller pays only for what it uses. Results that
-    several later steps read are materialized, and the large tables are prepared while the small
-    boundary steps wait for each other.
+    several later steps read are stored, and the large tables are prepared while the small boundary
+    steps wait for each other. Tables that grow with the roads and houses are stored as Parquet, so
+    that a step which needs no geometry reads none. Roads and addresses are also bucketed by id, so
+    that joining decisions back to them moves none.
     """
 
-    def __init__(self, layers: Layers, wiki: DataFrame | None = None):
+    def __init__(self, layers: Layers, wiki: DataFrame | None = None, weights: Weights = Weights()):
         super().__init__(layers.areas.sparkSession)
-        self.layers, self._wiki = layers, wiki
+        self.layers, self._wiki, self._weights = layers, wiki, weights
 
     @step
     def articles(self) -> DataFrame | None:
@@ -35,7 +40,7 @@ class AddressBuild(Steps):
 
     @step
     def areas(self) -> DataFrame:
-        return materialize(regions.measure_areas(self.layers.areas.where("layer != 'natural'")))
+        return stage_table(regions.measure_areas(self.layers.areas.where("layer != 'natural'")), "areas")
 
     @step
     def countries(self) -> DataFrame:
@@ -93,13 +98,13 @@ class AddressBuild(Steps):
 
     @step
     def scored_cities(self) -> DataFrame:
-        return importance.score_cities(self.cities, self.articles)
+        return importance.score_cities(self.cities, self.articles, self._weights)
 
     # Streets
 
     @step
     def all_roads(self) -> DataFrame:
-        return materialize(streets.street_class_roads(self.layers.lines))
+        return stage_bucketed(streets.street_class_roads(self.layers.lines), "roads", regions.OBJECT_KEY)
 
     @step
     def road_holders(self) -> DataFrame:
@@ -109,11 +114,15 @@ class AddressBuild(Steps):
     @step
     def roads(self) -> DataFrame:
         self.prepare("cities", "road_holders")
-        return streets.assign_roads(self.all_roads, self.road_holders, self.cities)
+        return stage_table(streets.assign_roads(self.all_roads, self.road_holders, self.cities), "city-roads")
 
     @step
     def streets(self) -> DataFrame:
-        return materialize(streets.merge_roads(materialize(self.roads)))
+        return stage_table(streets.merge_roads(self.roads), "streets")
+
+    @step
+    def street_members(self) -> DataFrame:
+        return stage_table(streets.street_members(self.roads), "street-members")
 
     @step
     def street_relations(self) -> DataFrame:
@@ -123,7 +132,8 @@ class AddressBuild(Steps):
 
     @step
     def addresses(self) -> DataFrame:
-        return materialize(without_copies(buildings.pool_addresses(self.layers.buildings, self.layers.points)))
+        pooled = buildings.pool_addresses(self.layers.buildings, self.layers.points)
+        return stage_bucketed(pooled, "addresses", regions.OBJECT_KEY, ["source"])
 
     @step
     def name_matches(self) -> DataFrame:
@@ -143,11 +153,16 @@ class AddressBuild(Steps):
     @step
     def candidates(self) -> DataFrame:
         self.prepare("name_matches", "best_relation_matches")
-        return buildings.choose_streets(self.addresses, self.name_matches, self.best_relation_matches)
+        chosen = buildings.choose_streets(self.addresses, self.name_matches, self.best_relation_matches)
+        return stage_table(chosen, "candidates")
 
     @step
     def buildings(self) -> DataFrame:
-        return buildings.merge_candidates(materialize(self.candidates))
+        return buildings.merge_candidates(self.candidates)
+
+    @step
+    def building_members(self) -> DataFrame:
+        return stage_table(buildings.building_members(self.candidates), "building-members")
 
     # Postcodes and natural features
 
@@ -157,7 +172,7 @@ class AddressBuild(Steps):
 
     @step
     def features(self) -> DataFrame:
-        return materialize(natural.collect_features(self.layers.points, self.layers.areas, self.layers.lines))
+        return stage_table(natural.collect_features(self.layers.points, self.layers.areas, self.layers.lines), "nature")
 
     @step
     def located_features(self) -> DataFrame:
@@ -172,7 +187,7 @@ class AddressBuild(Steps):
 
     @step
     def finished_cities(self) -> DataFrame:
-        return materialize(importance.score_cities(self.linked_cities, self.articles))
+        return materialize(importance.score_cities(self.linked_cities, self.articles, self._weights))
 
     @step
     def moved_streets(self) -> DataFrame:
@@ -181,15 +196,16 @@ class AddressBuild(Steps):
 
     @step
     def ranked_streets(self) -> DataFrame:
-        return importance.score_streets(self.moved_streets, self.finished_cities)
+        measured = self.moved_streets.withColumn("length_m", geodesic_length("segments"))
+        return importance.score_streets(measured.drop("segments"), self.finished_cities, self._weights)
 
     @step
     def finished_streets(self) -> DataFrame:
-        return materialize(streets.describe(self.ranked_streets, self.street_relations, self.city_polygons))
+        return stage_table(streets.describe(self.ranked_streets, self.street_relations, self.city_polygons), "ranked")
 
     @step
     def finished_buildings(self) -> DataFrame:
-        return materialize(self.buildings)
+        return stage_table(self.buildings, "buildings")
 
     @step
     def surroundings(self) -> DataFrame:
@@ -202,7 +218,7 @@ class AddressBuild(Steps):
             city=lookup(self.finished_cities, self.city_polygons, cities.POLYGON_KEY),
             postcode=self.postal_areas,
         )
-        return materialize(outlined.unionByName(objects.of_features(self.merged_features)))
+        return stage_table(outlined.unionByName(objects.of_features(self.merged_features)), "surroundings")
 
     @step
     def street_objects(self) -> DataFrame:
@@ -214,6 +230,21 @@ class AddressBuild(Steps):
         outlines = postcodes.derive_outlines(self.finished_buildings, self.postal_areas, self.state_index)
         return materialize(objects.of_outlines(outlines))
 
+    def dissolved_buildings(self, members: DataFrame | None = None) -> Dissolved:
+        """Every building with its address and the union of its `members`, by default `building_members`."""
+        dissolved = dissolve_buildings(self.building_members if members is None else members)
+        firsts = self.building_members.where("osm_id = member_osm_id").drop("member_osm_id", "method", "way")
+        return dissolved._replace(objects=dissolved.objects.join(firsts, regions.OBJECT_KEY))
+
+    def dissolved_streets(self, members: DataFrame | None = None) -> Dissolved:
+        """Every street with the network of its `members`, by default `street_members`, and ranked by that length."""
+        dissolved, _ = run_together(self.spark, [
+            lambda: dissolve_streets(self.street_members if members is None else members), lambda: self.finished_cities
+        ])
+        firsts = self.street_members.where("osm_id = member_osm_id").drop("member_osm_id", "way")
+        moved = streets.move_out_of_boroughs(dissolved.objects.join(firsts, regions.OBJECT_KEY), self.finished_cities)
+        return dissolved._replace(objects=importance.score_streets(moved, self.finished_cities, self._weights))
+
     def finish_objects(self) -> None:
         """Do all the work that comes before ids are drawn."""
         self.prepare("finished_buildings", "finished_streets", "surroundings")
@@ -227,6 +258,11 @@ class AddressBuild(Steps):
         narrow columns and joined back, so that geometry is never range-sorted.
         """
         self.finish_objects()
+        if known and known.members is not None:
+            known = ids.follow_members(known, union_all(
+                rows.selectExpr(*regions.OBJECT_KEY, f"'{object_type}' AS object_type", "osm_ids")
+                for object_type, rows in (("street", self.finished_streets), ("building", self.finished_buildings))
+            ))
         positions = union_all([
             self.surroundings.selectExpr(*objects.POSITION.names),
             objects.positions(self.finished_streets, "street"),

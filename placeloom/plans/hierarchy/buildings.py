@@ -60,7 +60,7 @@ def match_by_relation(addresses: DataFrame, members: DataFrame, street_relations
         relation_postcode="min(addr_postcode)",
     )
     tagged = addresses.where("source = 'building'").select(*OBJECT_KEY, "housenumber", "unit", "postcode")
-    return lookup(lookup(houses, tagged, OBJECT_KEY, "inner"), street_relations, _RELATION_KEY, "inner").selectExpr(
+    return lookup(houses.join(tagged, OBJECT_KEY), street_relations, _RELATION_KEY, "inner").selectExpr(
         "country_code",
         "osm_id",
         "rel_osm_id",
@@ -93,7 +93,9 @@ def choose_streets(addresses: DataFrame, by_name: DataFrame, by_relation: DataFr
         ties=["street_osm_id", "rel_osm_id"],
         tiers=["preference"],
     )
-    return addresses.join(winners, ADDRESS_KEY).selectExpr(
+    # With the source as a join key too, addresses that are bucketed by their id would be shuffled again.
+    is_own = "IF(method = 'point', source = 'point', source = 'building')"
+    return addresses.join(winners.drop("source"), OBJECT_KEY).where(is_own).selectExpr(
         "country_code",
         "osm_id",
         "method",
@@ -115,6 +117,22 @@ def merge_candidates(candidates: DataFrame, task_vertices: int = TASK_VERTICES)
     return merged.withColumn("housenumber", F.expr(clean_housenumber("housenumber")))
 
 
+def building_members(candidates: DataFrame, task_vertices: int = TASK_VERTICES) -> DataFrame:
+    """Each candidate as `member_osm_id`, under the `osm_id` of the building that `merge_candidates` puts it in."""
+
+    def of_gathered(clusters: DataFrame) -> DataFrame:
+        return clusters.selectExpr(*_ADDRESS, "members[0].osm_id AS first", "inline(members)")
+
+    def of_scattered(members: DataFrame) -> DataFrame:
+        return lookup(members, summarize(members, ["cluster"], first="min(osm_id)"), ["cluster"]).drop("cluster")
+
+    clustering = Clustering(_ADDRESS, "osm_id", BUILDING_GAP, areas=True, task_vertices=task_vertices)
+    return clustering.merge(candidates.where(_IS_USABLE), of_gathered, of_scattered, split_by="postcode").selectExpr(
+        "country_code", "first AS osm_id", "osm_id AS member_osm_id", "method", "street_osm_id",
+        f"{clean_housenumber('housenumber')} AS housenumber", "unit", "postcode", "way",
+    )
+
+
 def _merge_gathered(clusters: DataFrame) -> DataFrame:
     merged = clusters.selectExpr(
         *_ADDRESS,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from placeloom.functions.geohash import geohash_number, geohash_text
 from placeloom.functions.sql import case_of, one_of
+from placeloom.operators.matching import greedy_matching
 from placeloom.operators.numbering import with_position
 from placeloom.operators.relational import Names, conform, lookup, summarize
 from placeloom.schemas import ALIASES, REGISTRY
@@ -25,10 +26,15 @@ _TABLE = ["country_code", "object_type"]
 
 
 class KnownIds(NamedTuple):
-    """The `internal_id` that earlier editions gave to each identity, and the highest one ever given out."""
+    """The `internal_id` that earlier editions gave to each identity, and the highest one ever given out.
+
+    With `members`, the last edition's streets and buildings and their `osm_ids`, objects of these two
+    types are recognized by their members instead, so they keep their ids when their first member changes.
+    """
 
     objects: DataFrame
     highest: int
+    members: DataFrame | None = None
 
 
 def highest_id(rows: DataFrame) -> int:
@@ -121,6 +127,34 @@ def keep_known_ids(objects: DataFrame, known: KnownIds) -> DataFrame:
     return reused.unionByName(fresh.selectExpr(*objects.columns, "new_internal_id AS stable_id", "false AS reused"))
 
 
+def follow_members(known: KnownIds, later: DataFrame) -> KnownIds:
+    """Hand the ids of `known.members` on to the `later` streets and buildings that share most `osm_ids` with them.
+
+    Pairs are taken by most shared members, then by the earlier and the later `osm_id`, and every
+    object at most once. So the larger part of a split street keeps its id, and a merged street
+    takes that of its larger part.
+    """
+    before = known.members.selectExpr(*_TABLE, "internal_id", "osm_id AS earlier_osm_id", "explode(osm_ids) AS member")
+    after = later.selectExpr(*IDENTITY, "explode(osm_ids) AS member")
+    shared = before.join(after, ["member", *_TABLE])
+    pairs = summarize(shared, [*IDENTITY, "earlier_osm_id", "internal_id"], n_shared="count(*)")
+    heirs = greedy_matching(pairs, _TABLE, "earlier_osm_id", "osm_id", ["-n_shared", "earlier_osm_id", "osm_id"])
+    others = known.objects.where(f"NOT {HAS_COMPACT_ID}").select(*IDENTITY, "internal_id")
+    return KnownIds(others.union(heirs.select(others.columns)), known.highest)
+
+
+def lineage(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per internal id of two editions' streets and buildings: its `change`, both source ids and `n_shared` members."""
+    before, after = (
+        rows.where(HAS_COMPACT_ID).selectExpr("internal_id", *_TABLE, f"osm_id AS {side}_osm_id", f"osm_ids AS {side}")
+        for side, rows in (("earlier", earlier), ("later", later))
+    )
+    return before.join(after, ["internal_id", *_TABLE], "full").selectExpr(
+        "internal_id", *_TABLE, "nvl2(earlier_osm_id, nvl2(later_osm_id, 'kept', 'gone'), 'new') AS change",
+        "earlier_osm_id", "later_osm_id", "coalesce(array_size(array_intersect(earlier, later)), 0L) AS n_shared",
+    )
+
+
 def registry_of(objects: DataFrame) -> DataFrame:
     return conform(objects.where("internal_id IS NOT NULL").select("internal_id", *IDENTITY), REGISTRY)
 

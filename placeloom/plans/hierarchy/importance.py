@@ -1,10 +1,12 @@
 """Importance from 0 to 1, by which a search ranks cities, streets and natural features."""
 
 import logging
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from placeloom.functions.geodesy import geodesic_area, geodesic_length
+from placeloom.functions.geodesy import geodesic_area
 from placeloom.functions.sql import case_of, literal, one_of
 from placeloom.functions.text import decimal_as_number, digits_as_number, tag
 from placeloom.operators.relational import lookup, summarize
@@ -33,6 +35,16 @@ OTHER_FEATURE_SCORE = 0.2
 WATERWAYS = ("river", "canal")
 
 
+class Weights(NamedTuple):
+    """The tables by which cities and streets are ranked."""
+
+    typical_population: Mapping[str, int] = TYPICAL_POPULATION
+    other_population: int = OTHER_POPULATION
+    road_class: Mapping[str, float] = ROAD_CLASS_WEIGHT
+    other_road: float = OTHER_ROAD_WEIGHT
+    state_floor: float = STATE_FLOOR
+
+
 def best_articles(wiki: DataFrame | None) -> DataFrame | None:
     """Each item's greatest article importance over all languages."""
     if wiki is None:
@@ -54,10 +66,10 @@ def _overridden(rows: DataFrame, own_score: str, articles: DataFrame | None) ->
     )
 
 
-def score_cities(cities: DataFrame, articles: DataFrame | None) -> DataFrame:
+def score_cities(cities: DataFrame, articles: DataFrame | None, weights: Weights = Weights()) -> DataFrame:
     """Add `population`, its logarithmic `population_score`, and the final `importance`."""
     fewest, most = POPULATION_RANGE
-    typical = case_of("place", TYPICAL_POPULATION, OTHER_POPULATION)
+    typical = case_of("place", weights.typical_population, weights.other_population)
     population = f"coalesce({digits_as_number(tag('population'))}, {typical})"
     scored = cities.selectExpr("*", f"{population} AS population").selectExpr(
         "*", f"least(1D, ln(greatest({fewest}, population)) / ln({most})) AS population_score"
@@ -65,19 +77,18 @@ def score_cities(cities: DataFrame, articles: DataFrame | None) -> DataFrame:
     return _overridden(scored, "population_score", articles)
 
 
-def score_streets(streets: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add `importance`: the city's, lifted to the state's floor, then graded by class and length.
+def score_streets(streets: DataFrame, cities: DataFrame, weights: Weights = Weights()) -> DataFrame:
+    """Add `importance`: the city's, lifted to the state's floor, then graded by class and `length_m`.
 
     Grading comes last so that the streets of one city do not all tie.
     """
-    state = ["state_osm_id", "country_code"]
+    state, floor = ["state_osm_id", "country_code"], literal(float(weights.state_floor))
     bases = lookup(cities, summarize(cities, state, state_best="max(importance)"), state).selectExpr(
-        "country_code", "osm_id AS city_osm_id", f"greatest(importance, {literal(STATE_FLOOR)} * state_best) AS base"
+        "country_code", "osm_id AS city_osm_id", f"greatest(importance, {floor} * state_best) AS base"
     )
-    class_weight = case_of(f"lower({tag('highway')})", ROAD_CLASS_WEIGHT, OTHER_ROAD_WEIGHT)
+    class_weight = case_of(f"lower({tag('highway')})", weights.road_class, float(weights.other_road))
     nudge = "least(0.1D, greatest(0D, ln(greatest(length_m, 50) / 100) / ln(50) * 0.1D))"
-    measured = streets.withColumn("length_m", geodesic_length("segments"))
-    graded = measured.selectExpr("*", f"{class_weight} AS class_weight")
+    graded = streets.selectExpr("*", f"{class_weight} AS class_weight")
     return lookup(graded, bases, ["city_osm_id", "country_code"]).selectExpr(
         "*", f"base * least(1D, class_weight + {nudge}) AS importance"
     )

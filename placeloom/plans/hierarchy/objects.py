@@ -1,6 +1,6 @@
 """Bringing the results of the build into the common columns of finished objects, in degrees."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom import schemas
@@ -24,12 +24,24 @@ def _typed(rows: DataFrame, object_type: str, *more: str) -> DataFrame:
     return rows.selectExpr("*", f"'{object_type}' AS object_type", *more).withColumnRenamed("postal_code", "postcode")
 
 
-def _with_geometry(rows: DataFrame, **plane_columns: str) -> DataFrame:
+def geometry_in_degrees(**plane_columns: str) -> Column:
+    """A finished geometry of the `points`, `lines` or `polygons` in the named columns."""
     parts = (
         (convert(plane_columns[part]) if part in plane_columns else F.array()).alias(part)
         for part, convert in _IN_DEGREES.items()
     )
-    return conform(rows.withColumn("geometry", F.struct(*parts, F.lit(schemas.DEGREES_SRID))), schemas.OBJECTS)
+    return F.struct(*parts, F.lit(schemas.DEGREES_SRID)).cast(schemas.GEOMETRY)
+
+
+def in_plane(finished: DataFrame) -> DataFrame:
+    """Finished objects with `points`, `lines` and `polygons` in the plane in place of their geometry."""
+    return finished.withColumn("geometry", projection.geometry_in_plane("geometry")).selectExpr(
+        "* EXCEPT (geometry)", "geometry.*"
+    )
+
+
+def _with_geometry(rows: DataFrame, **plane_columns: str) -> DataFrame:
+    return conform(rows.withColumn("geometry", geometry_in_degrees(**plane_columns)), schemas.OBJECTS)
 
 
 def positions(rows: DataFrame, object_type: str) -> DataFrame:

@@ -35,7 +35,8 @@ _FROM_FIRST_ROAD = ["osm_id", "polygon_osm_id", "tags"]
 
 
 def street_class_roads(lines: DataFrame) -> DataFrame:
-    return without_copies(lines.where(f"layer = 'highway' AND {_IS_STREET_KIND}").drop("layer"))
+    """The roads that can be part of a street. Copies are still there."""
+    return lines.where(f"layer = 'highway' AND {_IS_STREET_KIND}").drop("layer")
 
 
 def assign_roads(roads: DataFrame, holders: DataFrame, cities: DataFrame) -> DataFrame:
@@ -76,6 +77,12 @@ def merge_roads(roads: DataFrame, task_vertices: int = TASK_VERTICES) -> DataFra
     return clustering.merge(roads.select(*_STREET_KEYS, *_FROM_FIRST_ROAD, "way"), _merge_gathered, _merge_scattered)
 
 
+def street_members(roads: DataFrame) -> DataFrame:
+    """Each road as `member_osm_id`, under the `osm_id` of the street that `merge_roads` makes it part of."""
+    labelled = Clustering(_STREET_KEYS, "osm_id", PIECE_GAP).label(roads.select(*_STREET_KEYS, "osm_id", "tags", "way"))
+    return labelled.selectExpr(*_STREET_KEYS, "cluster_id AS osm_id", "osm_id AS member_osm_id", "tags", "way")
+
+
 def _merge_gathered(runs: DataFrame) -> DataFrame:
     merged = runs.selectExpr(
         *_STREET_KEYS,

@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from functools import cached_property
+from functools import cache, cached_property
 
 from tests.brute.geometry import (
     Shape,
@@ -426,6 +426,7 @@ class Country:
             | position((shape := Shape.together([member["shape"] for member in members])).surface_point())
             | {
                 "shape": shape,
+                "members": members,
                 "housenumber": cleaned(number),
                 "osm_ids": sorted(member["osm_id"] for member in members),
             }
@@ -573,6 +574,7 @@ class Hierarchy:
         self.countries = [Country(code, layers, wiki) for code in sorted(codes)]
 
     @classmethod
+    @cache
     def of(cls, folder):
         return cls({name: table(folder, f"imp_{name}") for name in LAYERS}, table(folder, "wiki_articles"))
 

@@ -182,6 +182,16 @@ class Import:
             if (shape := Shape(row["way"])).area > 0
         ]
 
+    @property
+    def area_candidates(self):
+        lines = {(row["country_code"], row["way_id"]): row["way"] for row in self.assemble_lines}
+        return [row | {"lines": [row["way"]]} for row in self.assemble_lines if row["closed"]] + [
+            row | {"osm_id": -row["relation_id"], "lines": [lines.get((row["country_code"], ref)) for ref in refs]}
+            for row in self.of_kind("relation")
+            if row["tags"].get("type") in ("multipolygon", "boundary")
+            for refs in [{member["ref_id"] for member in row["members"] if member["kind"] == "way"} or {None}]
+        ]
+
     @property
     def map_street_members(self):
         return [
@@ -268,9 +278,13 @@ class Import:
             if tags.get(key) in values and (key == "waterway" or tags.get("area") != "yes")
         ]
 
+    @cached_property
+    def slim(self):
+        return Import({key: self.elements[key] | {"tags": remaining(self.elements[key]["tags"])} for key in self.kept})
+
     @cached_property
     def layers(self):
-        slim = Import({key: self.elements[key] | {"tags": remaining(self.elements[key]["tags"])} for key in self.kept})
+        slim = self.slim
         return {
             "areas": slim.map_area_layers, "lines": slim.map_line_layers, "points": slim.map_point_layers,
             "buildings": [row | {"tags": None} for row in slim.map_buildings],

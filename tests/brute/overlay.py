@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 
-from tests.brute.geometry import Shape, box_holds, box_of, boxes_near, chains, exact
+from tests.brute.geometry import Shape, box_holds, box_of, boxes_near, chains, exact, to_degrees
 
 _HAIR = Fraction(1, 10**40)
 
@@ -49,7 +49,7 @@ def network(lines):
     return {
         "n_junctions": sum(degree > 2 for degree in degrees), "n_ends": sum(degree == 1 for degree in degrees),
         "plane_length": math.fsum(_length(*edge) for edge in edges),
-        "edges": [[tuple(map(float, end)) for end in edge] for edge in edges],
+        "shape": Shape(lines=[[tuple(map(float, end)) for end in edge] for edge in edges]),
     }
 
 
@@ -69,6 +69,23 @@ def even_odd(lines):
     return _area(edges, lambda p: _encloses(segments, p)) | {"is_sound": is_sound}
 
 
+def dissolved_building(members):
+    shapes = [member["shape"] for member in members]
+    area = union([shape.polygons for shape in shapes if shape.polygons], Shape.together(shapes).points)
+    return area | {"n_loose_points": len(area["points"])} | dict(zip(("lon", "lat"), to_degrees(area["spot"])))
+
+
+def repaired(lines):
+    nothing = dict.fromkeys(("n_shells", "n_holes", "plane_area", "perimeter"))
+    if not all(lines):
+        return nothing | {"status": "missing_member"}
+    if any(n % 2 for n in Counter(end for line in lines for end in (line[0], line[-1])).values()):
+        return nothing | {"status": "open_ring"}
+    if not (area := even_odd(lines))["n_shells"]:
+        return nothing | {"status": "no_area"}
+    return area | {"status": "sound" if area["is_sound"] else "repaired"}
+
+
 def _area(edges, is_inside):
     def beside(a, b, side):
         return (a[0] + b[0]) / 2 - side * (b[1] - a[1]), (a[1] + b[1]) / 2 + side * (b[0] - a[0])

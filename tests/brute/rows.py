@@ -35,6 +35,17 @@ def first(rows, *keys):
     return min(rows, key=lambda row: [row[key] for key in keys], default={})
 
 
+def accepted_in_turn(pairs, *sides):
+    """The pairs that find both their ends free, each end being given by some columns."""
+    taken, accepted = set(), []
+    for pair in pairs:
+        ends = {(side, *(pair[column] for column in side)) for side in sides}
+        if not ends & taken:
+            taken |= ends
+            accepted.append(pair)
+    return accepted
+
+
 def words(text):
     return tuple(text.split())
 
