@@ -6,9 +6,12 @@ Queries that write take an `out_dir`; without one they use a new folder in share
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.functions.geohash import geohash_number, geohash_text
+from placeloom.functions.sql import literal
 from placeloom.operators.relational import summarize
 from placeloom.plans.hierarchy.buildings import pool_addresses
+from placeloom.plans.hierarchy.queries import start_build
 from placeloom.plans.search import addresses, statistics
+from placeloom.plans.search.map_index import BOX, MapIndex
 from placeloom.sources.tables import read_table
 from placeloom.storage import partitioned
 from placeloom.storage.scratch import new_folder
@@ -76,3 +79,21 @@ def approx_importance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def frequent_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street names that dominate a country's addresses."""
     return statistics.frequent_street_names(read_table(spark, data_dir, "imp_buildings"))
+
+
+def lookup_map_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reach: float = 500.0
+) -> DataFrame:
+    """Index all streets and buildings, and find from that index those in the square of `reach` around each place."""
+    build, root = start_build(spark, data_dir), out_dir or new_folder(spark, "map-index")
+    build.prepare("streets", "finished_buildings")
+    streets = build.streets.selectExpr("*", "'street' AS object_type")
+    houses = build.finished_buildings.selectExpr("*", "'building' AS object_type")
+    index = MapIndex.write(streets.unionByName(houses, allowMissingColumns=True), root)
+    windows = read_table(spark, data_dir, "imp_points").where("layer = 'place'").selectExpr(
+        "country_code AS window_country_code", "osm_id AS window_osm_id",
+        *(f"way.{side[0]} {'-' if side.endswith('min') else '+'} {literal(reach)} AS {side}" for side in BOX),
+    )
+    return index.in_windows(windows).select(
+        "window_country_code", "window_osm_id", "country_code", "object_type", "osm_id", *BOX, "n_buildings"
+    )
