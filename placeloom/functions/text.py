@@ -17,6 +17,16 @@ def as_integer(text: str) -> str:
     return rf"IF({text} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({text} AS INT), NULL)"
 
 
+def as_number(text: str) -> str:
+    """The value of a plain decimal number, which may be negative; null for anything else, such as "840 m"."""
+    return rf"IF({text} RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z', try_cast({text} AS DOUBLE), NULL)"
+
+
+def as_boolean(text: str) -> str:
+    """True for yes, true and 1, false for no, false and 0, and null for anything else."""
+    return f"CASE WHEN {text} IN ('yes', 'true', '1') THEN true WHEN {text} IN ('no', 'false', '0') THEN false END"
+
+
 def digits_as_number(text: str) -> str:
     """The number that the digits spell once all else is removed; null without digits."""
     return f"try_cast(regexp_replace({text}, '[^0-9]', '') AS DOUBLE)"

@@ -8,10 +8,12 @@ from placeloom.functions.rings import MIN_RING_POINTS, polygons_from_lines
 from placeloom.operators.relational import compute_once, lookup, summarize
 from placeloom.plans.importing.rules import POLYGON_RELATION
 
+WAY_MEMBERS = "sort_array(array_distinct(filter(members, member -> member.kind = 'way').ref_id))"
+
 
 def project_nodes(nodes: DataFrame) -> DataFrame:
-    """Nodes as shapes: `country_code`, `osm_id`, `tags`, and the geometry in the plane as `way`."""
-    return nodes.selectExpr("country_code", "node_id AS osm_id", "tags", f"{projection.plane_point()} AS way")
+    """Nodes as shapes: `country_code`, `osm_id`, any `tags`, and the geometry in the plane as `way`."""
+    return nodes.selectExpr("* EXCEPT (node_id, lon, lat)", "node_id AS osm_id", f"{projection.plane_point()} AS way")
 
 
 def _resolve(owners: DataFrame, parts: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def assemble_polygons(lines: DataFrame, relations: DataFrame) -> DataFrame:
         "country_code",
         "-relation_id AS osm_id",
         "tags",
-        "sort_array(array_distinct(filter(members, member -> member.kind = 'way').ref_id)) AS refs",
+        f"{WAY_MEMBERS} AS refs",
     )
     stitched = _resolve(outlined, lines).withColumn("way", polygons_from_lines("parts")).drop("parts")
     shapes = closed.selectExpr("* EXCEPT (way)", "array(array(way)) AS way").unionByName(stitched)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from placeloom.functions.sql import literal, one_of
 from placeloom.operators.graph import reachable
-from placeloom.plans.importing.rules import ADDRESS_FILTER, POLYGON_RELATION, REJECTED_TAGS, Keep
+from placeloom.plans.importing.mapping_file import ADDRESS_RULES
+from placeloom.plans.importing.rules import POLYGON_RELATION, Keep
 from placeloom.sources.tables import Elements
 from placeloom.storage.scratch import materialize
 
 
-def matches(kind: str, rules: Sequence[Keep] = ADDRESS_FILTER) -> str:
+def matches(kind: str, rules: Sequence[Keep] = ADDRESS_RULES.keep) -> str:
     """The condition under which a node, way or relation is kept for its own tags."""
     options = [rule.tagged.condition() for rule in rules if kind in rule.kinds]
     if kind == "relation":
@@ -26,7 +27,7 @@ def _members(relations: DataFrame, kind: str) -> DataFrame:
     return listed.where(f"kind = '{kind}'").select("country_code", "relation_id", "ref_id")
 
 
-def filter_elements(elements: Elements, rules: Sequence[Keep] = ADDRESS_FILTER) -> Elements:
+def filter_elements(elements: Elements, rules: Sequence[Keep] = ADDRESS_RULES.keep) -> Elements:
     """The matching elements and everything that they refer to, at any depth, each once."""
 
     def keep(rows: DataFrame, kind: str, wanted: DataFrame) -> DataFrame:
@@ -46,12 +47,12 @@ def filter_elements(elements: Elements, rules: Sequence[Keep] = ADDRESS_FILTER)
     return Elements(keep(once.nodes, "node", used_nodes), ways, relations)
 
 
-def remaining_tags(rejected: Sequence[str] = REJECTED_TAGS) -> str:
+def remaining_tags(rejected: Sequence[str] = ADDRESS_RULES.dropped_tags) -> str:
     """The `tags` without those whose key is rejected."""
     exact = one_of("key", [pattern for pattern in rejected if not pattern.endswith("*")])
     prefixes = [f"startswith(key, {literal(pattern[:-1])})" for pattern in rejected if pattern.endswith("*")]
     return f"map_filter(tags, (key, value) -> NOT ({' OR '.join([exact, *prefixes])}))"
 
 
-def reject_tags(rows: DataFrame, rejected: Sequence[str] = REJECTED_TAGS) -> DataFrame:
+def reject_tags(rows: DataFrame, rejected: Sequence[str] = ADDRESS_RULES.dropped_tags) -> DataFrame:
     return rows.selectExpr("* EXCEPT (tags)", f"{remaining_tags(rejected)} AS tags")

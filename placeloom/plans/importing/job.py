@@ -1,35 +1,71 @@
 """The import as a whole: filter, clean, assemble and map."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from placeloom import schemas
+from placeloom import countries
 from placeloom.operators.relational import conform
-from placeloom.plans.importing import assembly, mapping
+from placeloom.plans.importing import assembly, mapping, mapping_file
 from placeloom.plans.importing.filtering import filter_elements, reject_tags
-from placeloom.plans.importing.rules import ImportRules, Layer
-from placeloom.sources.tables import Elements, Layers
-from placeloom.storage.scratch import materialize
+from placeloom.plans.importing.mapping_file import ADDRESS_RULES, MappingError
+from placeloom.plans.importing.repair import repaired_polygons
+from placeloom.plans.importing.rules import ImportRules
+from placeloom.session import run_together
+from placeloom.sources.pbf_source import read_pbf
+from placeloom.sources.tables import SCHEMAS, Elements, Layers, table_path
+from placeloom.sources.xml import read_xml
+from placeloom.storage import partitioned
+from placeloom.storage.scratch import materialize, scratch_scope
 
+READERS: dict[str, Callable[[SparkSession, str, countries.Codes | None], Elements]] = {
+    "parquet": lambda spark, folder, codes: Elements.read(spark, folder).only(codes),
+    "pbf": read_pbf,
+    "xml": read_xml,
+}
 
-def _table(shapes: DataFrame, layers: Sequence[Layer], schema: StructType) -> DataFrame:
-    return mapping.map_layers(shapes, layers, schema).selectExpr(*schema.names)
 
-
-def import_layers(elements: Elements, rules: ImportRules = ImportRules()) -> Layers:
-    """The five import tables of all countries in `elements`."""
+def import_tables(elements: Elements, rules: ImportRules = ADDRESS_RULES) -> dict[str, DataFrame]:
+    """The declared tables of all countries in `elements`. Geometry that no table needs is not assembled."""
+    needed = {table.geometry for table in rules.tables.values()}
+    point_tables = [table for table in rules.tables.values() if table.geometry == "point"]
+    point_keys = {layer.tagged.key for table in point_tables for layer in table.layers}
     # A kept way keeps all its nodes, so only the few nodes that can become points need the filter.
-    possible_points = elements.nodes.where(mapping.in_any(rules.points))
-    kept = filter_elements(Elements(possible_points, elements.ways, elements.relations), rules.keep)
-    nodes, ways, relations = (reject_tags(rows, rules.rejected_tags) for rows in kept.by_kind().values())
-    lines = materialize(assembly.assemble_lines(ways, elements.nodes))
-    polygons = materialize(assembly.assemble_polygons(lines, relations))
-    return Layers(
-        areas=_table(polygons, rules.areas, schemas.AREAS),
-        lines=_table(lines, rules.lines, schemas.LINES),
-        points=_table(assembly.project_nodes(nodes), rules.points, schemas.POINTS),
-        buildings=_table(polygons, rules.buildings, schemas.BUILDINGS),
-        street_members=conform(mapping.street_members(relations, rules.street_relation), schemas.STREET_MEMBERS),
-    )
+    kept = filter_elements(Elements(elements.nodes_with(point_keys), elements.ways, elements.relations), rules.keep)
+    nodes, ways, relations = (reject_tags(rows, rules.dropped_tags) for rows in kept.by_kind().values())
+    shapes = {"point": assembly.project_nodes(nodes), "member": mapping.relation_members(relations)}
+    if needed & {"line", "polygon"}:
+        shapes["line"] = materialize(assembly.assemble_lines(ways, elements.positions()))
+    if "polygon" in needed:
+        assemble = repaired_polygons if rules.repair_polygons else assembly.assemble_polygons
+        shapes["polygon"] = materialize(assemble(shapes["line"], relations))
+    return {name: mapping.map_table(shapes[table.geometry], table) for name, table in rules.tables.items()}
+
+
+def import_layers(elements: Elements, rules: ImportRules = ADDRESS_RULES) -> Layers:
+    """The five tables that the address build reads."""
+    if missing := Layers.__dataclass_fields__.keys() - rules.tables.keys():
+        raise MappingError(f"the address build needs the tables {', '.join(sorted(missing))}")
+    tables = import_tables(elements, rules)
+    return Layers(*(conform(tables[name], SCHEMAS[f"imp_{name}"]) for name in Layers.__dataclass_fields__))
+
+
+def import_files(
+    spark: SparkSession,
+    source_dir: str,
+    mapping_path: str | None,
+    target_dir: str,
+    codes: countries.Codes | None = None,
+    source_format: str = "pbf",
+) -> dict[str, DataFrame]:
+    """Import extracts by a mapping file, or else by the address rules, and return the tables as read back.
+
+    Each declared table replaces `<target_dir>/imp_<table>.parquet`, or only its countries in `codes`.
+    """
+    rules = mapping_file.load(spark, mapping_path) if mapping_path else ADDRESS_RULES
+    paths = {name: table_path(target_dir, f"imp_{name}") for name in rules.tables}
+    with scratch_scope(spark):
+        tables = import_tables(READERS[source_format](spark, source_dir, codes), rules)
+        run_together(spark, (partial(partitioned.write, tables[name], path, codes) for name, path in paths.items()))
+    return {name: partitioned.read(spark, path, rules.tables[name].schema) for name, path in paths.items()}

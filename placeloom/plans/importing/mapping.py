@@ -1,53 +1,52 @@
-"""Sorting tagged shapes into layers, and lifting their tags into typed columns."""
-
-from collections.abc import Sequence
+"""Sorting tagged shapes into the layers of a table, and lifting their tags into its typed columns."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
 
-from placeloom import schemas
-from placeloom.functions.sql import literal, record
-from placeloom.functions.text import as_integer, tag
-from placeloom.plans.importing.rules import COLUMN_TAGS, STREET_RELATION, Layer, Tagged
+from placeloom.functions.planar import vertices
+from placeloom.functions.sql import literal
+from placeloom.operators.relational import listed, summarize, union_all
+from placeloom.plans.importing.rules import Field, Table
 
-_FROM_SHAPE = ("osm_id", "country_code", "way")
+_N_POINTS = {"point": "1", "line": "size({})", "polygon": f"size({vertices('{}')})"}
 
 
-def in_any(layers: Sequence[Layer]) -> str:
-    return " OR ".join(layer.condition() for layer in layers)
+def map_table(shapes: DataFrame, table: Table, *more: str) -> DataFrame:
+    """One row per shape and layer that takes it in, with the table's columns and `more` of the shape's."""
 
+    def value(field: Field) -> str:
+        values = [field.compiled(table.geometry, layer)[1] for layer in table.layers]
+        branches = " ".join(f"WHEN {nth} THEN {one}" for nth, one in enumerate(values))
+        return f"{values[0] if len(set(values)) == 1 else f'CASE _layer {branches} END'} AS `{field.name}`"
 
-def _value(layer: Layer, column: StructField) -> str:
-    if column.name == "layer":
-        return literal(layer.name)
-    if column.name not in layer.fills:
-        return f"CAST(NULL AS {column.dataType.simpleString()})"
-    if column.name == "tags":
-        return "tags"
-    text = tag(layer.tagged.key if column.name == "kind" else COLUMN_TAGS.get(column.name, column.name))
-    return as_integer(text) if column.dataType == schemas.INT else text
+    fitting = listed(f"IF({layer.condition()}, {nth}, NULL)" for nth, layer in enumerate(table.layers))
+    taken = shapes.where(table.condition()).selectExpr("*", f"explode(array({fitting})) AS _layer")
+    return taken.where("_layer IS NOT NULL").selectExpr("country_code", *map(value, table.fields), *more)
 
 
-def map_layers(shapes: DataFrame, layers: Sequence[Layer], schema: StructType) -> DataFrame:
-    """One row per shape and layer that it matches, with the columns of `schema` and the shape's own."""
-    derived = [column for column in schema if column.name not in _FROM_SHAPE]
-    options = (
-        record(fits=layer.condition(), **{column.name: _value(layer, column) for column in derived}) for layer in layers
+def relation_members(relations: DataFrame) -> DataFrame:
+    """The shapes of a member table: one per entry in the member list of each distinct relation."""
+    return relations.selectExpr(
+        "country_code", "relation_id AS osm_id", "tags", "posexplode(members) AS (member_index, member)"
     )
-    expanded = shapes.where(in_any(layers)).selectExpr("* EXCEPT (tags)", f"inline(array({', '.join(options)}))")
-    return expanded.where("fits").drop("fits")
-
-
-def street_members(relations: DataFrame, rule: Tagged = STREET_RELATION) -> DataFrame:
-    """One row per entry in the member list of each distinct street relation."""
-    entries = relations.where(rule.condition()).selectExpr("*", "posexplode(members) AS (member_index, member)")
-    return entries.selectExpr(
-        "country_code",
-        "relation_id AS rel_osm_id",
-        "member_index",
-        "member.ref_id AS member_osm_id",
-        "member.member_role",
-        f"{tag('name')} AS name",
-        f"{tag('addr:postcode')} AS addr_postcode",
-        "tags",
+
+
+def describe(imported: dict[str, DataFrame], tables: dict[str, Table], *shown: str) -> DataFrame:
+    """Per table (`target`), layer and element: its rows, vertices and stored tags, and the columns `shown`.
+
+    A table without a layer column is its own layer.
+    """
+
+    def measured(name: str, rows: DataFrame) -> DataFrame:
+        layer, osm_id, way, tags = map(tables[name].column_of, ("layer", "id", "geometry", "tags"))
+        return rows.selectExpr(
+            "country_code", f"{literal(name)} AS target", f"{layer or literal(name)} AS layer",
+            f"{osm_id or 'NULL'} AS osm_id",
+            f"{_N_POINTS[tables[name].geometry].format(way) if way else 0} AS n_points",
+            f"coalesce({f'array_size(map_keys({tags}))' if tags else 'NULL'}, 0) AS n_tags",
+            *(column if column in rows.columns else f"NULL AS {column}" for column in shown),
+        )
+
+    return summarize(
+        union_all(map(measured, imported, imported.values())), ["country_code", "target", "layer", "osm_id"],
+        n_rows="count(*)", **{column: f"max({column})" for column in ("n_points", "n_tags", *shown)},
     )

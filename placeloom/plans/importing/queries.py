@@ -4,19 +4,26 @@ Queries that write take an `out_dir`; without one they use a new folder in share
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeloom import schemas
 from placeloom.functions import planar
 from placeloom.functions.text import tag_list
-from placeloom.operators.relational import summarize, union_all
-from placeloom.plans.importing import assembly, filtering, mapping, rules
+from placeloom.operators.relational import union_all
+from placeloom.plans.importing import assembly, filtering, mapping
 from placeloom.plans.importing.job import import_layers
+from placeloom.plans.importing.mapping_file import ADDRESS_RULES
+from placeloom.plans.importing.rules import Layer, Table
 from placeloom.sources.tables import Elements, read_table
 from placeloom.storage.scratch import new_folder
 
 
+def _table(name: str, layers: Sequence[Layer] = ()) -> Table:
+    table = ADDRESS_RULES.tables[name]
+    return replace(table, layers=tuple(layers) or table.layers)
+
+
 def _distinct(spark: SparkSession, data_dir: str, kind: str, condition: str = "true") -> DataFrame:
     return read_table(spark, data_dir, f"map_{kind}s").where(condition).dropDuplicates([f"{kind}_id", "country_code"])
 
@@ -34,20 +41,7 @@ def _polygons(spark: SparkSession, data_dir: str, condition: str = "true") -> Da
 def import_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five import tables, and count each written element's rows, vertices and tags."""
     layers = import_layers(Elements.read(spark, data_dir)).write(out_dir or new_folder(spark, "import"))
-    n_vertices, n_tags = f"size({planar.vertices('way')})", "IF(tags IS NULL, 0, size(tags))"
-    measures = {
-        "buildings": ("'buildings'", "osm_id", n_vertices, "0"),
-        "points": ("layer", "osm_id", "1", n_tags),
-        "areas": ("layer", "osm_id", n_vertices, n_tags),
-        "lines": ("layer", "osm_id", "size(way)", n_tags),
-        "street_members": ("'street_members'", "rel_osm_id", "0", n_tags),
-    }
-    element = ["country_code", "target", "layer", "osm_id"]
-    written = union_all(
-        getattr(layers, target).selectExpr("country_code", f"'{target}'", *columns).toDF(*element, "points", "tags")
-        for target, columns in measures.items()
-    )
-    return summarize(written, element, n_rows="count(*)", n_points="max(points)", n_tags="max(tags)")
+    return mapping.describe(vars(layers), ADDRESS_RULES.tables)
 
 
 def filter_elements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,40 +93,44 @@ def assemble_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_street_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of street relations, which tie houses to roads."""
-    relations = _distinct(spark, data_dir, "relation", rules.STREET_RELATION.condition())
-    return mapping.street_members(relations).drop("tags")
+    table = _table("street_members")
+    members = mapping.relation_members(_distinct(spark, data_dir, "relation", table.condition()))
+    return mapping.map_table(members, table, "member_index").select(
+        "country_code", "rel_osm_id", "member_index", "member_osm_id", "member_role", "name", "addr_postcode"
+    )
 
 
 def map_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Building footprints with their address tags."""
-    layers = rules.BUILDING_LAYERS
-    return mapping.map_layers(_polygons(spark, data_dir, mapping.in_any(layers)), layers, schemas.BUILDINGS).selectExpr(
+    table = _table("buildings")
+    return mapping.map_table(_polygons(spark, data_dir, table.condition()), table, "plane_area").selectExpr(
         "country_code", "osm_id", "kind", "name", "housenumber", "addr_street", "addr_postcode", "addr_unit",
         "plane_area",
     )
 
 
-def map_point_layers(
-    spark: SparkSession, data_dir: str, layers: Sequence[rules.Layer] = rules.POINT_LAYERS
-) -> DataFrame:
-    """Tagged nodes, sorted into the place, natural and house number layers."""
-    shapes = assembly.project_nodes(_distinct(spark, data_dir, "node", mapping.in_any(layers)))
-    return mapping.map_layers(shapes, layers, schemas.POINTS).selectExpr(
+def map_point_layers(spark: SparkSession, data_dir: str, layers: Sequence[Layer] = ()) -> DataFrame:
+    """Tagged nodes, sorted into the given layers or else the place, natural and house number layers."""
+    table = _table("points", layers)
+    shapes = assembly.project_nodes(_distinct(spark, data_dir, "node", table.condition()))
+    return mapping.map_table(shapes, table).selectExpr(
         "country_code", "layer", "osm_id", "kind", "name", "addr_street", "addr_postcode", "addr_city",
         "addr_unit", "way.x", "way.y",
     )
 
 
-def map_area_layers(spark: SparkSession, data_dir: str, layers: Sequence[rules.Layer] = rules.AREA_LAYERS) -> DataFrame:
-    """Polygons, sorted into the administrative, place, postal and natural layers."""
-    return mapping.map_layers(_polygons(spark, data_dir, mapping.in_any(layers)), layers, schemas.AREAS).selectExpr(
+def map_area_layers(spark: SparkSession, data_dir: str, layers: Sequence[Layer] = ()) -> DataFrame:
+    """Polygons, sorted into the given layers or else the administrative, place, postal and natural layers."""
+    table = _table("areas", layers)
+    return mapping.map_table(_polygons(spark, data_dir, table.condition()), table, "plane_area").selectExpr(
         "country_code", "layer", "osm_id", "kind", "name", "place", "postal_code", "admin_level", "plane_area"
     )
 
 
-def map_line_layers(spark: SparkSession, data_dir: str, layers: Sequence[rules.Layer] = rules.LINE_LAYERS) -> DataFrame:
-    """Named ways, sorted into road, rail, pier and waterway lines."""
-    lines = mapping.map_layers(_lines(spark, data_dir, mapping.in_any(layers)), layers, schemas.LINES)
+def map_line_layers(spark: SparkSession, data_dir: str, layers: Sequence[Layer] = ()) -> DataFrame:
+    """Named ways, sorted into the given layers or else road, rail, pier and waterway lines."""
+    table = _table("lines", layers)
+    lines = mapping.map_table(_lines(spark, data_dir, table.condition()), table)
     return lines.withColumn("mass", planar.line_mass("way")).selectExpr(
         "country_code", "layer", "osm_id", "kind", "name", "mass.weight AS plane_length"
     )

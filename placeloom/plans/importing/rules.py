@@ -1,12 +1,34 @@
-"""Which elements are kept, which tags are dropped, and which layer an element goes to.
+"""The rules of an import: which elements are kept, which tags are dropped, and which tables are filled how.
 
-These are the defaults; every step takes its rules as a parameter.
+Each rule knows the SQL condition or expression that it stands for. `mapping_file` reads them from text.
 """
 
 from dataclasses import dataclass
 
-from placeloom.functions.sql import one_of
-from placeloom.functions.text import tag
+from pyspark.sql.types import BooleanType, DataType, StructType
+
+from placeloom import schemas
+from placeloom.functions.sql import literal, one_of
+from placeloom.functions.text import as_boolean, as_integer, as_number, tag
+
+ELEMENT_KINDS = ("node", "way", "relation", "area")
+# The type of each geometry's column. Members of relations have none.
+GEOMETRIES = {"point": schemas.POINT, "line": schemas.LINE, "polygon": schemas.POLYGONS, "member": None}
+
+# Column types: those that tell of the element or its member, and those that convert one of its tags.
+OF_ELEMENT = {"id": (schemas.LONG, "osm_id"), "tags": (schemas.TAGS, "tags")}
+OF_MEMBER = {
+    "member_id": (schemas.LONG, "member.ref_id"), "member_kind": (schemas.TEXT, "member.kind"),
+    "member_role": (schemas.TEXT, "member.member_role"), "member_index": (schemas.INT, "member_index"),
+}
+OF_TAG = {
+    "text": (schemas.TEXT, str), "integer": (schemas.INT, as_integer), "number": (schemas.DOUBLE, as_number),
+    "boolean": (BooleanType(), as_boolean),
+}
+
+
+def column_types(geometry: str) -> list[str]:
+    return [*OF_ELEMENT, "layer", "value", *OF_TAG, *(OF_MEMBER if geometry == "member" else ["geometry"])]
 
 
 @dataclass(frozen=True)
@@ -22,6 +44,9 @@ class Tagged:
         return f"coalesce({one_of(tag(self.key), self.values)}, false)"
 
 
+POLYGON_RELATION = Tagged("type", ("multipolygon", "boundary"))
+
+
 @dataclass(frozen=True)
 class Keep:
     """Keeps tagged elements of some `kinds`: node, way, relation, or area for polygon relations."""
@@ -32,98 +57,59 @@ class Keep:
 
 @dataclass(frozen=True)
 class Layer:
-    """Takes in tagged elements. `kind` is the matching value; columns not in `fills` stay null."""
+    """Takes in `tagged` elements with all that it `requires` and nothing it `rejects`, and `omits` some columns."""
 
     name: str
     tagged: Tagged
-    fills: tuple[str, ...] = ("name", "kind", "tags")
-    requires: Tagged | None = Tagged("name")
-    unless: Tagged | None = None
+    requires: tuple[Tagged, ...] = ()
+    rejects: tuple[Tagged, ...] = ()
+    omits: tuple[str, ...] = ()
 
     def condition(self) -> str:
-        needed = [rule.condition() for rule in (self.tagged, self.requires) if rule]
-        return "(" + " AND ".join(needed + ([f"NOT {self.unless.condition()}"] if self.unless else [])) + ")"
-
-
-# Tag values, as the map's tagging conventions spell them.
-RAILWAYS = ("rail", "tram", "light_rail", "subway", "narrow_gauge", "preserved", "funicular", "monorail", "disused")
-PIERS = ("pier", "groyne")
-HIGHWAYS = (
-    "motorway", "motorway_link", "trunk", "trunk_link", "primary", "primary_link",
-    "secondary", "secondary_link", "tertiary", "tertiary_link", "road", "path", "track", "service",
-    "footway", "bridleway", "cycleway", "steps", "pedestrian", "living_street", "unclassified",
-    "residential", "raceway", "construction", "proposed", "unknown",
-)
-PLACES = ("country", "state", "region", "county", "city", "town", "village", "hamlet", "suburb", "locality")
-KEPT_NATURE = ("peak", "volcano", "spring", "cape", "bay", "water", "island", "wood", "wetland", "glacier")
-NATURAL_POINTS = (
-    "peak", "volcano", "glacier", "cliff", "cave_entrance", "spring",
-    "hot_spring", "geyser", "saddle", "rock", "stone", "sinkhole",
-)
-NATURAL_AREAS = ("water", "bay", "strait", "island", "islet", "glacier", "beach", "wetland", "peninsula", "cape")
+        needed = [rule.condition() for rule in (self.tagged, *self.requires)]
+        return "(" + " AND ".join(needed + [f"NOT ({rule.condition()})" for rule in self.rejects]) + ")"
 
-POLYGON_RELATION = Tagged("type", ("multipolygon", "boundary"))
-STREET_RELATION = Tagged("type", ("associatedStreet", "street"))
-
-ADDRESS_FILTER = (
-    Keep(("relation",), STREET_RELATION),
-    Keep(("node", "way", "relation"), Tagged("place")),
-    Keep(("node", "way", "relation"), Tagged("boundary", ("postal_code",))),
-    Keep(("node",), Tagged("addr:housenumber")),
-    Keep(("way",), Tagged("highway")),
-    Keep(("way",), Tagged("man_made", PIERS)),
-    Keep(("way",), Tagged("railway", RAILWAYS)),
-    Keep(("way", "area"), Tagged("building")),
-    Keep(("way", "area"), Tagged("boundary", ("administrative",))),
-    Keep(("way", "area"), Tagged("waterway", ("river", "canal", "stream", "drain"))),
-    Keep(("node", "way", "area"), Tagged("natural", KEPT_NATURE)),
-)
-
-# Keys of editors' notes and import bookkeeping; a closing * stands for any ending.
-REJECTED_TAGS = (
-    "source", "source:*", "fixme", "FIXME", "note", "todo", "created_by", "tiger:*", "gnis:*", "nhd:*", "is_in:*"
-)
-
-# Columns whose tag is not spelled like the column.
-COLUMN_TAGS = {
-    "housenumber": "addr:housenumber", "addr_street": "addr:street", "addr_postcode": "addr:postcode",
-    "addr_city": "addr:city", "addr_unit": "addr:unit",
-}
-_ADDRESS = ("name", "kind", *COLUMN_TAGS)
-
-BUILDING_LAYERS = (Layer("building", Tagged("building"), _ADDRESS, requires=None),)
-POINT_LAYERS = (
-    Layer("place", Tagged("place", PLACES)),
-    Layer("natural", Tagged("natural", NATURAL_POINTS)),
-    Layer("housenumber", Tagged("addr:housenumber"), _ADDRESS, requires=None),
-)
-AREA_LAYERS = (
-    Layer(
-        "admin",
-        Tagged("boundary", ("administrative",)),
-        ("name", "kind", "place", "postal_code", "admin_level", "tags"),
-    ),
-    Layer("place", Tagged("place", ("city", "town", "village", "hamlet"))),
-    Layer("natural", Tagged("natural", NATURAL_AREAS)),
-    Layer("postal", Tagged("boundary", ("postal_code",)), ("postal_code", "tags"), requires=None),
-)
-_SURFACE = Tagged("area", ("yes",))
-LINE_LAYERS = (
-    Layer("highway", Tagged("highway", HIGHWAYS), unless=_SURFACE),
-    Layer("railway", Tagged("railway", RAILWAYS), unless=_SURFACE),
-    Layer("man_made", Tagged("man_made", PIERS), unless=_SURFACE),
-    Layer("waterway", Tagged("waterway", ("river", "canal"))),
-)
+
+@dataclass(frozen=True)
+class Field:
+    """A column, of one of the `column_types`. Those that convert a tag read the one with `tag_key`."""
+
+    name: str
+    type: str
+    tag_key: str
+
+    def compiled(self, geometry: str, layer: Layer) -> tuple[DataType, str]:
+        """The column's Spark type, and its value in a layer."""
+        of_tag = {name: (kind, read(tag(self.tag_key))) for name, (kind, read) in OF_TAG.items()}
+        of_layer = {"layer": (schemas.TEXT, literal(layer.name)), "value": (schemas.TEXT, tag(layer.tagged.key))}
+        kind, value = (OF_ELEMENT | OF_MEMBER | of_tag | of_layer).get(self.type, (GEOMETRIES[geometry], "way"))
+        return kind, f"CAST(NULL AS {kind.simpleString()})" if self.name in layer.omits else value
+
+
+@dataclass(frozen=True)
+class Table:
+    geometry: str
+    fields: tuple[Field, ...]
+    layers: tuple[Layer, ...]
+
+    @property
+    def schema(self) -> StructType:
+        kinds = {field.name: field.compiled(self.geometry, self.layers[0])[0] for field in self.fields}
+        return schemas.columns(country_code=schemas.TEXT, **kinds)
+
+    def condition(self) -> str:
+        return " OR ".join(layer.condition() for layer in self.layers)
+
+    def column_of(self, column_type: str) -> str | None:
+        """The first column of a type, quoted for SQL."""
+        return next((f"`{field.name}`" for field in self.fields if field.type == column_type), None)
 
 
 @dataclass(frozen=True)
 class ImportRules:
     """All the rules of one import."""
 
-    keep: tuple[Keep, ...] = ADDRESS_FILTER
-    rejected_tags: tuple[str, ...] = REJECTED_TAGS
-    areas: tuple[Layer, ...] = AREA_LAYERS
-    lines: tuple[Layer, ...] = LINE_LAYERS
-    points: tuple[Layer, ...] = POINT_LAYERS
-    buildings: tuple[Layer, ...] = BUILDING_LAYERS
-    street_relation: Tagged = STREET_RELATION
+    keep: tuple[Keep, ...]
+    dropped_tags: tuple[str, ...]
+    tables: dict[str, Table]
+    repair_polygons: bool = False

@@ -44,6 +44,7 @@ class Checks:
     """With `keys`, a dump whose ids collide is refused. With `validate`, its objects get the statuses of
     the name rules. `flags` receives the names that it changes and, with `validate`, those that stray
     from `wiki` or `gazetteer`. Neither statuses nor flags keep an object from being published.
+    With `ids_follow_members`, a street or building may bring its id back under another `osm_id`.
     """
 
     keys: bool = False
@@ -51,10 +52,11 @@ class Checks:
     flags: FlagTable | None = None
     wiki: DataFrame | None = None
     gazetteer: DataFrame | None = None
+    ids_follow_members: bool = False
 
     def admit(self, store: Store, dump: Dump, run_id: str) -> None:
         """Raise `DumpRefused`, or append the dump's flags. The country's stored rows must still be whole."""
-        if self.keys and any(clashes := key_clashes(store, dump)):
+        if self.keys and any(clashes := key_clashes(store, dump, self.ids_follow_members)):
             refusal = DumpRefused({dump.code: clashes})
             log.warning("%s", refusal)
             raise refusal
@@ -64,13 +66,14 @@ class Checks:
             self.flags.append(union_all(rows.select(*FINDING, "object_type", "osm_id") for rows in findings), run_id)
 
 
-def key_clashes(store: Store, dump: Dump) -> KeyClashes:
+def key_clashes(store: Store, dump: Dump, ids_follow_members: bool = False) -> KeyClashes:
     """Count the objects whose internal id is stored for another object, and the streets and buildings
     whose compact id is missing, or is also that of another of their type in the dump or in another country.
     """
 
     def count_internal() -> int:
-        offered, holder = dump.objects(), "struct(country_code, object_type, osm_id)"
+        may_change = one_of("object_type", BULK_TYPES if ids_follow_members else ())
+        offered, holder = dump.objects(), f"struct(country_code, object_type, IF({may_change}, NULL, osm_id))"
         stored = in_id_ranges_of(store.objects(), offered).selectExpr("internal_id AS taken", f"{holder} AS holder")
         claims = offered.selectExpr("internal_id", f"{holder} AS claimant")
         return claims.join(stored, F.expr("internal_id = taken AND claimant != holder"), "left_semi").count()

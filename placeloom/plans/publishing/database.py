@@ -1,24 +1,21 @@
 """The finished tables as SQL dump text that PostgreSQL with PostGIS and hstore can load.
 
-`<root>/_schema.sql` creates the tables, and `<root>/country_code=<country>/*.gz` hold their rows as
-COPY blocks. The files are independent of each other, so they can be loaded in parallel.
+`<root>/_schema.sql` creates the extensions and the tables with their keys, and
+`<root>/country_code=<country>/*.gz` hold their rows as COPY blocks. These files are independent of
+each other, so they can be loaded in parallel. `<root>/_indexes.sql` comes last. Countries are
+exported one by one here; `standalone` exports a whole store and sets apart what its keys would refuse.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from placeloom import schemas
 from placeloom.operators.relational import listed, summarize, union_all
 from placeloom.plans.hierarchy.tables import AddressTables
+from placeloom.plans.publishing import ddl
 from placeloom.sources.copy_text import CopyBlocks, as_blocks
 from placeloom.storage.files import Files
 
 _SCHEMAS = (schemas.OBJECTS, schemas.REGISTRY, schemas.ALIASES)
-_SQL_TYPES = {
-    schemas.TEXT: "text", schemas.INT: "integer", schemas.LONG: "bigint", schemas.DOUBLE: "double precision",
-    schemas.TIME: "timestamptz", schemas.TAGS: "hstore",
-    schemas.GEOMETRY: f"geometry(Geometry, {schemas.DEGREES_SRID})",
-}
 
 
 def export(tables: AddressTables, root: str) -> AddressTables:
@@ -27,8 +24,9 @@ def export(tables: AddressTables, root: str) -> AddressTables:
     blocks = union_all(as_blocks(rows, schema) for (rows, _), schema in parts)
     writer = blocks.write.options(partitionOverwriteMode="dynamic", compression="gzip").mode("overwrite")
     writer.partitionBy("country_code").text(root)
-    statements = (_create_table(name, schema) for (_, names), schema in parts for name in names)
-    Files(spark, root).write_text(f"{root}/_schema.sql", "".join(statements))
+    files = Files(spark, root)
+    files.write_text(f"{root}/_schema.sql", ddl.creation(ddl.sql_tables()) + ddl.primary_keys(ddl.sql_tables()))
+    files.write_text(f"{root}/_indexes.sql", ddl.references_and_indexes())
     return read(spark, root)
 
 
@@ -58,10 +56,3 @@ def verify(decoded: AddressTables, tables: AddressTables) -> None:
     n_different, example = different.selectExpr("count(*)", "min(struct(table_name, internal_id))").first()
     if n_different:
         raise ValueError(f"{n_different} exported rows differ from the tables, such as {example}")
-
-
-def _create_table(name: str, schema: StructType) -> str:
-    def sql_type(kind: DataType) -> str:
-        return f"{_SQL_TYPES[kind.elementType]}[]" if isinstance(kind, ArrayType) else _SQL_TYPES[kind]
-
-    return f"CREATE TABLE IF NOT EXISTS {name} ({listed(f'{one.name} {sql_type(one.dataType)}' for one in schema)});\n"

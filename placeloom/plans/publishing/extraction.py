@@ -1,30 +1,32 @@
 """From raw elements to dumps, and on into the store."""
 
 import logging
-from collections.abc import Callable
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import countries
 from placeloom.plans.hierarchy.build import AddressBuild
 from placeloom.plans.hierarchy.ids import KnownIds
-from placeloom.plans.importing.job import import_layers
+from placeloom.plans.hierarchy.importance import Weights
+from placeloom.plans.importing.job import READERS, import_layers
+from placeloom.plans.importing.mapping_file import ADDRESS_RULES
+from placeloom.plans.importing.rules import ImportRules
 from placeloom.plans.publishing import dumps
 from placeloom.plans.publishing.checks import Checks
 from placeloom.plans.publishing.restore import restoring
 from placeloom.plans.publishing.store import Store
-from placeloom.sources.pbf import read_pbf
-from placeloom.sources.tables import Elements
-from placeloom.sources.xml import read_xml
-from placeloom.storage.scratch import temporary_folder
+from placeloom.storage.scratch import scratch_scope, temporary_folder
 
 log = logging.getLogger(__name__)
 
-READERS: dict[str, Callable[[SparkSession, str, countries.Codes], Elements]] = {
-    "parquet": lambda spark, folder, codes: Elements.read(spark, folder).only(codes),
-    "pbf": read_pbf,
-    "xml": read_xml,
-}
+
+class Recipe(NamedTuple):
+    """What an extraction imports, and how it ranks."""
+
+    rules: ImportRules = ADDRESS_RULES
+    weights: Weights = Weights()
 
 
 def extract(
@@ -36,6 +38,7 @@ def extract(
     wiki: DataFrame | None = None,
     source_format: str = "parquet",
     known: KnownIds | None = None,
+    recipe: Recipe = Recipe(),
 ) -> list[dumps.Dump]:
     """Filter, import, build and export one or several countries, each numbered on from `id_offset`.
 
@@ -43,15 +46,12 @@ def extract(
     A country without nodes is an error, since its empty dump would clear it from the store.
     """
     codes = countries.normalize(codes)
-    elements = READERS[source_format](spark, source_dir, codes)
-    absent = sorted(set(codes) - set(countries.present_in(elements.nodes)))
-    if absent:
-        raise FileNotFoundError(f"{source_dir} holds no nodes of {', '.join(absent)}")
-    imported = temporary_folder(spark, "import")
-    layers = import_layers(elements).write(imported.path)
-    written = dumps.export(AddressBuild(layers, wiki).tables(id_offset, known=known), dumps_dir, codes)
-    imported.discard()
-    return written
+    with scratch_scope(spark):
+        elements = READERS[source_format](spark, source_dir, codes)
+        if absent := sorted(set(codes) - set(countries.present_in(elements.positions()))):
+            raise FileNotFoundError(f"{source_dir} holds no nodes of {', '.join(absent)}")
+        layers = import_layers(elements, recipe.rules).write(temporary_folder(spark, "import").path)
+        return dumps.export(AddressBuild(layers, wiki, recipe.weights).tables(id_offset, known=known), dumps_dir, codes)
 
 
 def extract_and_publish(
@@ -64,23 +64,27 @@ def extract_and_publish(
     source_format: str = "parquet",
     checks: Checks = Checks(),
     keep_ids: bool = False,
+    follow_members: bool = False,
+    recipe: Recipe = Recipe(),
 ) -> dict[str, int]:
     """Extract, check and restore countries in turn, each numbered on from the registry's highest id.
 
     With `keep_ids`, objects that the store knows keep their internal id. The registry then no
     longer grows with every reload, so compact ids go on from the other countries' highest instead.
+    `follow_members` does the same, but recognizes streets and buildings by their members.
     Unsupported codes are reported and skipped. A failure ends the run and leaves the finished
     countries published. Returns the id offset that each processed country got.
     """
     store, codes, offsets = Store(spark, store_dir), countries.upper_case(codes), {}
-    with restoring(store, codes, checks=checks) as restorer:
+    keep_ids = keep_ids or follow_members
+    with restoring(store, codes, checks=replace(checks, ids_follow_members=follow_members)) as restorer:
         for code in codes:
             if code not in countries.PRIMARY_LANGUAGE:
                 log.warning("skipping %s, which is not a supported country", code)
                 continue
-            known = store.known_ids(code) if keep_ids else None
+            known = store.known_ids(code, follow_members) if keep_ids else None
             offsets[code] = store.highest_compact_id(but_for=code) if keep_ids else store.next_offset()
             log.info("extracting %s with id offset %d", code, offsets[code])
-            (dump,) = extract(spark, source_dir, dumps_dir, code, offsets[code], wiki, source_format, known)
+            (dump,) = extract(spark, source_dir, dumps_dir, code, offsets[code], wiki, source_format, known, recipe)
             restorer.restore(dump)
     return offsets

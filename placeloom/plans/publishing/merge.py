@@ -8,6 +8,7 @@ from placeloom import countries
 from placeloom.functions.sql import literal, one_of
 from placeloom.operators.relational import first_per_key, lookup, summarize
 from placeloom.schemas import OBJECT_TYPES
+from placeloom.storage.partitioned import among
 
 # Objects of these types are stored once, however many extracts reach them across a border.
 SHARED_TYPES = ("country", "state", "city", "natural_feature")
@@ -16,6 +17,10 @@ BULK_TYPES = ("street", "building")
 
 SHARED_KEY = ["osm_id", "object_type"]
 
+# Aliases are filed by country and by a range of source ids. Relations, which most shared objects are, have their own.
+ALIAS_LEVELS = ["country_code", "bucket"]
+ALIAS_BUCKET = "INT(pmod(shiftright(osm_id, 28), 64)) AS bucket"
+
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -57,6 +62,15 @@ def absent_from(stored: DataFrame, offered: DataFrame) -> DataFrame:
     return first_per_key(offered, SHARED_KEY, ["country_code", "internal_id"]).join(stored, SHARED_KEY, "left_anti")
 
 
+def upsert_aliases(stored: DataFrame, offered: DataFrame) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """The new content of the alias partitions that gain or lose a row when distinct `offered` ids overwrite others."""
+    offered = offered.selectExpr("*", ALIAS_BUCKET)
+    superseded = stored.join(offered, "osm_id", "left_semi")
+    changed = sorted(map(tuple, superseded.unionByName(offered).select(ALIAS_LEVELS).distinct().collect()))
+    remaining = stored.where(among(ALIAS_LEVELS, changed)).join(offered, "osm_id", "left_anti")
+    return remaining.unionByName(offered), changed
+
+
 def row_counts(objects: DataFrame) -> DataFrame:
     """For each of the seven types, its `n_rows` and `max_internal_id`; both 0 without rows."""
     every_type = objects.sparkSession.range(0, 1, 1, 1).selectExpr(

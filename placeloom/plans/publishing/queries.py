@@ -5,6 +5,7 @@ Everything is written under `out_dir`; without one, under a new folder in shared
 """
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from placeloom.plans.hierarchy.tables import ALIAS_TABLE, REGISTRY_TABLE, Addres
 from placeloom.plans.publishing import database, dumps, extraction, merge, preview
 from placeloom.plans.publishing.checks import Checks
 from placeloom.plans.publishing.restore import restore
+from placeloom.plans.publishing.standalone import StandaloneDump
 from placeloom.plans.publishing.store import Store
 from placeloom.plans.validation import names
 from placeloom.plans.validation.flags import FlagTable
@@ -113,6 +115,28 @@ def export_database_dump(
     ).drop("compact_id", "importance", "lon", "lat")
 
 
+def export_store_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restore all dumps, write the store as SQL text that stands on its own, and list every row as decoded from it."""
+    out_dir = out_dir or new_folder(spark, "publishing")
+    store, root, codes = prepare_restore(spark, data_dir, out_dir)
+    restore(spark, root, store.root, codes)
+    dump = StandaloneDump.write(store.tables(), f"{out_dir}/database")
+    position = ("get(geometry.points, 0).x AS lon", "get(geometry.points, 0).y AS lat")
+    decoded = (
+        rows.selectExpr("internal_id", f"{is_rejected} AS rejected", *shown)
+        for is_rejected, tables in ((False, dump.accepted), (True, dump.rejected))
+        for rows, *shown in (
+            (tables.objects, "object_type AS table_name", "osm_id", "country_code", "id", "name", *position),
+            (tables.registry, f"'{REGISTRY_TABLE}' AS table_name"),
+            (tables.aliases, f"'{ALIAS_TABLE}' AS table_name", "osm_id"),
+        )
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), decoded).selectExpr(
+        "table_name", "internal_id", "osm_id", "country_code", f"{case_of('table_name', dump.keys)} AS key_column",
+        "rejected", "id AS compact_id", "name", "lon", "lat",
+    )
+
+
 def run_countries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract and publish every supported country in turn, and report the ids that each was given."""
     out_dir = out_dir or new_folder(spark, "publishing")

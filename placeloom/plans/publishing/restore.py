@@ -139,16 +139,21 @@ class Restorer:
             union_all([features.rows, accepted, postcodes]).write.parquet(f"{staging.path}/objects")
             return features.codes
 
-        feature_codes, *_ = run_together(store.spark, [
+        def stage_aliases() -> list[tuple[str, int]]:
+            aliases, partitions = merge.upsert_aliases(store.filed_aliases(), dump.aliases())
+            aliases.write.parquet(f"{staging.path}/aliases")
+            return partitions
+
+        feature_codes, alias_buckets, *_ = run_together(store.spark, [
             stage_objects,
-            lambda: store.aliases_with(dump.aliases(), [dump.code]).write.parquet(f"{staging.path}/aliases"),
+            stage_aliases,
             lambda: store.register(dump.registry()),
             lambda: store.replace_objects(bulk, merge.BULK_TYPES, [dump.code]),
         ])
         self._progress(dump.code, BULK_WRITTEN)
-        return {"code": dump.code, "staging": staging.name, "feature_codes": feature_codes}
+        return {"code": dump.code, "staging": staging.name, "feature_codes": feature_codes, "buckets": alias_buckets}
 
-    def _apply(self, entry: str, code: str, staging: str, feature_codes: list[str]) -> None:
+    def _apply(self, entry: str, code: str, staging: str, feature_codes: list[str], buckets: list[tuple]) -> None:
         self._lease.check()
         store, folder = self._store, f"{self._journal.folder}/{staging}"
         objects = partitioned.read(store.spark, f"{folder}/objects", schemas.OBJECTS)
@@ -156,7 +161,7 @@ class Restorer:
         run_together(store.spark, [
             lambda: store.replace_objects(objects, (*merge.SHARED_TYPES, "postcode"), [code]),
             lambda: store.replace_objects(objects, ["natural_feature"], feature_codes),
-            lambda: store.replace_aliases(aliases, [code]),
+            lambda: store.replace_aliases(aliases, buckets),
         ])
         self._progress(code, CHANGES_APPLIED)
         self._journal.note(f"{entry}.done")

@@ -3,9 +3,9 @@
 Every table can be read on its own. Naming the folders like partitions also lets one Spark job
 read or replace several of the seven object tables in a single pass.
 
-An alias is filed under the country that offered it, with the number of that load. Where a border
-object has several, the latest load's counts. So a reload neither reads nor rewrites other countries'
-aliases. Row counts are noted per partition for the same reason.
+A source id has one alias, filed under the country that loaded it last and there in a bucket of near
+ids. So a reload rewrites, of other countries, only the buckets that lose a border object to it.
+Row counts are noted per partition, so that it need not count those countries either.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from placeloom import countries, schemas
 from placeloom.functions.sql import one_of
-from placeloom.operators.relational import conform, first_per_key, summarize
+from placeloom.operators.relational import first_per_key, summarize
 from placeloom.plans.hierarchy import ids
 from placeloom.plans.hierarchy.tables import ALIAS_TABLE, REGISTRY_TABLE, TABLE_NAMES, AddressTables, routed_objects
 from placeloom.plans.publishing import merge
@@ -28,7 +28,7 @@ from placeloom.storage.files import Files
 from placeloom.storage.lease import Lease
 from placeloom.storage.scratch import materialize
 
-FILED_ALIASES = schemas.columns(schemas.ALIASES, load_number=schemas.LONG)
+FILED_ALIASES = schemas.columns(schemas.ALIASES, bucket=schemas.INT)
 
 
 class Store:
@@ -56,15 +56,13 @@ class Store:
 
     def aliases(self) -> DataFrame:
         """Each source id with its most recently loaded internal id."""
-        latest = first_per_key(self.filed_aliases(), ["osm_id"], ["load_number DESC", "country_code DESC"])
-        return latest.drop("load_number")
+        return self.filed_aliases().drop("bucket")
 
     def filed_aliases(self) -> DataFrame:
         return self._read([ALIAS_TABLE], FILED_ALIASES)
 
     def tables(self) -> AddressTables:
-        """All nine tables, with every country's own aliases."""
-        return AddressTables(self.objects(), self.registry(), self.filed_aliases().drop("load_number"))
+        return AddressTables(self.objects(), self.registry(), self.aliases())
 
     def next_offset(self) -> int:
         return ids.highest_id(self.registry())
@@ -73,17 +71,22 @@ class Store:
         others = self.objects(merge.BULK_TYPES).where(f"NOT {one_of('country_code', [but_for])}")
         return others.selectExpr("coalesce(max(compact_id), 0)").first()[0]
 
-    def known_ids(self, codes: countries.Codes | None = None) -> ids.KnownIds:
-        """The ids to keep: a stored object's own, else the latest that the registry has for it.
+    def known_ids(self, codes: countries.Codes | None = None, follow_members: bool = False) -> ids.KnownIds:
+        """The ids to keep: a stored object's own, else the latest free one that the registry has for it.
 
-        So objects that were refused at a border, or that come back, keep their id too.
+        So objects that were refused at a border, or that come back, keep their id too. With
+        `follow_members`, streets and buildings take the id of the stored one that had their members.
         """
+        objects, registry = (countries.only(rows, codes) for rows in (self.objects(), self.registry()))
         stored, registered = (
-            countries.only(rows, codes).selectExpr(*ids.IDENTITY, f"struct({rank} AS rank, internal_id) AS claim")
-            for rank, rows in ((2, self.objects()), (1, self.registry()))
+            rows.selectExpr(*ids.IDENTITY, f"struct({rank} AS rank, internal_id) AS claim")
+            for rank, rows in ((2, objects), (1, registry.join(objects, ["internal_id", "country_code"], "left_anti")))
         )
         known = summarize(stored.union(registered), ids.IDENTITY, internal_id="max(claim).internal_id")
-        return ids.KnownIds(known, self.next_offset())
+        members = countries.only(self.objects(merge.BULK_TYPES), codes).selectExpr(
+            *ids.IDENTITY, "internal_id", "coalesce(osm_ids, array(osm_id)) AS osm_ids"
+        )
+        return ids.KnownIds(known, self.next_offset(), members if follow_members else None)
 
     def row_counts(self) -> dict[str, int]:
         """The rows of the seven tables. Only partitions that changed are counted again, so this needs the lease."""
@@ -112,9 +115,9 @@ class Store:
 
     def next_edition(self, root: str, tables: AddressTables) -> "Store":
         """Write a newer build as a store of its own. Its registry goes on from this one's, which stays as it is."""
-        registry = self.registry().unionByName(tables.registry).dropDuplicates(["internal_id"])
+        registry = self.registry().unionByName(tables.registry.join(self.registry(), "internal_id", "left_anti"))
         edition = Store(self.spark, root)
-        edition.write(replace(tables, registry=registry))
+        edition.write(replace(tables, registry=registry, aliases=_last_offers(tables.aliases)))
         return edition
 
     def load(self, objects: DataFrame, only: Sequence[str] = TABLE_NAMES) -> "Store":
@@ -127,8 +130,8 @@ class Store:
         """Swap in the given countries' objects of the given types. No other file is touched."""
         self._replace(routed_objects(objects), types, codes)
 
-    def replace_aliases(self, aliases: DataFrame, codes: Sequence[str]) -> None:
-        self._replace(aliases.selectExpr("*", f"'{ALIAS_TABLE}' AS table_name"), [ALIAS_TABLE], codes)
+    def replace_aliases(self, filed: DataFrame, partitions: Sequence[tuple[str, int]]) -> None:
+        partitioned.replace_listed(filed, self.path(ALIAS_TABLE), merge.ALIAS_LEVELS, partitions)
 
     def append_objects(self, objects: DataFrame, codes: Sequence[str]) -> None:
         """Add the objects of the given countries."""
@@ -160,17 +163,10 @@ class Store:
         new = offered.join(merge.in_id_ranges_of(self.registry(), offered), "internal_id", "left_anti")
         new.write.parquet(self.path(REGISTRY_TABLE), "append", "country_code")
 
-    def aliases_with(self, offered: DataFrame, codes: Sequence[str]) -> DataFrame:
-        """Some countries' filed aliases as they must be once those that they offer outrank all earlier ones."""
-        number = 1 + max(map(int, self.files.names(f"{self.root}/_loads")), default=0)
-        self.files.write_text(f"{self.root}/_loads/{number}")
-        earlier = countries.only(self.filed_aliases(), codes).join(offered, "osm_id", "left_anti")
-        return conform(offered.selectExpr("*", f"{number} AS load_number"), FILED_ALIASES).unionByName(earlier)
-
     def upsert_aliases(self, offered: DataFrame) -> None:
         """Point each offered `osm_id` at its new id; of several offers, the last country's."""
-        codes = countries.present_in(offered)
-        self.replace_aliases(materialize(self.aliases_with(offered, codes)), codes)
+        filed, partitions = merge.upsert_aliases(self.filed_aliases(), materialize(_last_offers(offered)))
+        self.replace_aliases(materialize(filed), partitions)
 
     def _count_path(self, table: str, code: str) -> str:
         return f"{self.root}/_counts/{table}-{code}"
@@ -185,5 +181,20 @@ class Store:
         return reader.parquet(*map(self.path, tables)).where(condition).selectExpr(*schema.names)
 
     def _replace(self, routed: DataFrame, tables: Sequence[str], codes: Sequence[str]) -> None:
-        self._forget_counts(tables, codes)
-        partitioned.replace(routed, self.root, table_name=tables, country_code=codes)
+        if ALIAS_TABLE in tables:
+            self._replace_country_aliases(countries.only(routed.drop("table_name"), codes), codes)
+        else:
+            self._forget_counts(tables, codes)
+            partitioned.replace(routed, self.root, table_name=tables, country_code=codes)
+
+    def _replace_country_aliases(self, aliases: DataFrame, codes: Sequence[str]) -> None:
+        filed, folder = aliases.selectExpr("*", merge.ALIAS_BUCKET), self.path(ALIAS_TABLE)
+        if any(self.files.exists(f"{folder}/country_code={code}") for code in codes):
+            buckets = countries.only(self.filed_aliases(), codes).unionByName(filed).select(merge.ALIAS_LEVELS)
+            self.replace_aliases(filed, buckets.distinct().collect())
+        else:
+            filed.hint("rebalance", *merge.ALIAS_LEVELS).write.parquet(folder, "append", merge.ALIAS_LEVELS)
+
+
+def _last_offers(aliases: DataFrame) -> DataFrame:
+    return first_per_key(aliases, ["osm_id"], ["country_code DESC"])

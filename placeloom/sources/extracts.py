@@ -33,11 +33,15 @@ class UnreadableFile(ValueError):
     """A source file is truncated, corrupt or not in the expected format."""
 
 
+def file_system_of(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 @contextmanager
 def opened(uri: str) -> Iterator[pa.NativeFile]:
     """Open a file for random access from within a task. Any failure while reading names the file."""
     try:
-        file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        file_system, path = file_system_of(uri)
         with file_system.open_input_file(path) as file:
             yield file
     except Exception as error:

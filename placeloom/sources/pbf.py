@@ -1,34 +1,34 @@
-"""The OSM PBF format, read in parallel within each file.
+"""Decoding the OSM PBF format into Arrow, from any byte range of a file.
 
-A file is a chain of independently compressed blocks. One job hops from block header to block
-header to index them; a second spreads the blocks over the cluster and decodes them into Arrow.
+A file is a chain of independently compressed blocks. A range owns the blocks that begin in it, and
+finds the first by the bytes that open a block's header. Compressed data could hold those by chance,
+so each range checks that the next one will start just where its own chain of blocks ends.
 """
 
 import lzma
+import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Collection, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
-from placeloom import countries
 from placeloom.functions.arrays import expand, nest, offsets, structs
-from placeloom.sources.extracts import ELEMENT, element_batch, find_extracts, one_task_each, opened, split_by_kind
-from placeloom.sources.tables import Elements
 
-BYTES_PER_TASK = 16 << 20
-KNOWN_FEATURES = {b"OsmSchema-V0.6", b"DenseNodes"}
-MEMBER_KINDS = ("node", "way", "relation")
+KNOWN_FEATURES, SORTED_BY_KIND = {b"OsmSchema-V0.6", b"DenseNodes"}, b"Sort.Type_then_ID"
+KINDS = ("node", "way", "relation")
 MAX_HEADER_BYTES = 64 << 10
 
+# The length of a data block's header, and its first field.
+_BLOCK_OPENING, _OPENING_BYTES = re.compile(rb"\x00\x00..\x0a\x07OSMData", re.DOTALL), 13
+_SEARCH_BYTES = 256 << 10
+
 # Field numbers of the format's protocol buffer messages.
 HEADER_TYPE, HEADER_DATA_SIZE = 1, 3
 BLOB_RAW, BLOB_RAW_SIZE, BLOB_ZLIB, BLOB_LZMA, BLOB_LZ4, BLOB_ZSTD = 1, 2, 3, 4, 6, 7
-REQUIRED_FEATURES = 4
+REQUIRED_FEATURES, OPTIONAL_FEATURES = 4, 5
 STRING_TABLE, GROUPS, GRANULARITY, LAT_OFFSET, LON_OFFSET = 1, 2, 17, 19, 20
 STRINGS = 1
 PLAIN_NODES, DENSE_NODES, WAYS, RELATIONS = 1, 2, 3, 4
@@ -40,57 +40,64 @@ MEMBER_ROLES, MEMBER_IDS, MEMBER_TYPES = 8, 9, 10
 Message = dict[int, list[bytes]]
 
 
-def read_pbf(spark: SparkSession, folder: str, codes: countries.Codes | None = None) -> Elements:
-    """Read `<folder>/<country code>/*.pbf`. A truncated or corrupt file is an error that names it."""
-    files = find_extracts(spark, folder, "*.pbf", codes)
-    n_tasks = max(spark.sparkContext.defaultParallelism, sum(file["size"] for file in files) // BYTES_PER_TASK)
-    blocks = one_task_each(spark, files, uri=pa.string(), country_code=pa.string()).mapInArrow(
-        _index_files, "uri STRING, country_code STRING, start BIGINT, length BIGINT"
-    )
-    spread = blocks.repartition(n_tasks).sortWithinPartitions("uri", "start")
-    return split_by_kind(spread.mapInArrow(_decode_blocks, ELEMENT))
-
-
-def _index_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for source in (row for batch in batches for row in batch.to_pylist()):
-        with opened(source["uri"]) as file:
-            blocks = [source | {"start": start, "length": length} for start, length in _data_blocks(file)]
-        if blocks:
-            yield pa.RecordBatch.from_pylist(blocks)
-
-
-def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (row for batch in batches for row in batch.to_pylist())
-    for uri, own_blocks in groupby(blocks, itemgetter("uri")):
-        with opened(uri) as file:
-            for block in own_blocks:
-                for kind, columns in _elements(_inflate(file.read_at(block["length"], block["start"]))):
-                    yield element_batch(block["country_code"], kind, columns)
-
-
-def _data_blocks(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
-    """The byte range of each data block, after checking the file's header block."""
-    at, size, announced = 0, file.size(), False
-    while at < size:
-        header_length = int.from_bytes(file.read_at(4, at), "big")
-        if not 0 < header_length <= min(MAX_HEADER_BYTES, size - at - 4):
-            raise ValueError(f"no block header at byte {at}")
-        header = _parse(file.read_at(header_length, at + 4))
-        start, length = at + 4 + header_length, _number(header, HEADER_DATA_SIZE)
-        at = start + length
-        if at > size:
-            raise EOFError("the file ends within a block")
-        if header[HEADER_TYPE] == [b"OSMHeader"]:
-            unknown = set(_inflate(file.read_at(length, start))[REQUIRED_FEATURES]) - KNOWN_FEATURES
-            if unknown:
-                raise ValueError(f"unsupported features {unknown}")
-            announced = True
-        elif header[HEADER_TYPE] == [b"OSMData"] and announced:
-            yield start, length
-        else:
-            raise ValueError(f"unexpected block {header[HEADER_TYPE]} at byte {start}")
-    if not announced:
-        raise EOFError("the file has no header block")
+def blocks_in(file: pa.NativeFile, start: int, stop: int) -> Iterator[Message]:
+    """The inflated data blocks that begin within a byte range. The first range checks the file's header block."""
+    at, size = _find_block(file, start, stop) if start else _file_header(file)[1], file.size()
+    if at is None:
+        return
+    while at < size and (at < stop or not _BLOCK_OPENING.match(file.read_at(_OPENING_BYTES, at))):
+        content, at = _extent(file, at, b"OSMData")
+        yield _inflate(file.read_at(at - content, content))
+    if _find_block(file, stop, at) is not None:
+        raise ValueError(f"the block that ends at byte {at} holds what looks like another; read the file in one range")
+
+
+def is_sorted_by_kind(file: pa.NativeFile) -> bool:
+    return SORTED_BY_KIND in _file_header(file)[0][OPTIONAL_FEATURES]
+
+
+def first_kind_from(file: pa.NativeFile, start: int) -> int:
+    """The place in `KINDS` of the first element in the blocks from a byte on; one past the last if there is none."""
+    for group in (_parse(group) for block in blocks_in(file, start, file.size()) for group in block[GROUPS]):
+        for rank, field in ((0, PLAIN_NODES), (0, DENSE_NODES), (1, WAYS), (2, RELATIONS)):
+            if group[field]:
+                return rank
+    return len(KINDS)
+
+
+def has_any_string(block: Message, texts: Collection[str]) -> bool:
+    """False only if no key, value or role in the block is one of the texts."""
+    return any(text.encode() in block[STRING_TABLE][0] for text in texts)
+
+
+def _extent(file: pa.NativeFile, at: int, block_type: bytes) -> tuple[int, int]:
+    """Where the content of the block at a byte starts and stops."""
+    header_length = int.from_bytes(file.read_at(4, at), "big")
+    if not 0 < header_length <= min(MAX_HEADER_BYTES, file.size() - at - 4):
+        raise ValueError(f"no block header at byte {at}")
+    header, start = _parse(file.read_at(header_length, at + 4)), at + 4 + header_length
+    if header[HEADER_TYPE] != [block_type]:
+        raise ValueError(f"unexpected block {header[HEADER_TYPE]} at byte {at}")
+    if not start < (stop := start + _number(header, HEADER_DATA_SIZE)) <= file.size():
+        raise EOFError("the file ends within a block")
+    return start, stop
+
+
+def _file_header(file: pa.NativeFile) -> tuple[Message, int]:
+    start, stop = _extent(file, 0, b"OSMHeader")
+    header = _inflate(file.read_at(stop - start, start))
+    if unknown := set(header[REQUIRED_FEATURES]) - KNOWN_FEATURES:
+        raise ValueError(f"unsupported features {unknown}")
+    return header, stop
+
+
+def _find_block(file: pa.NativeFile, start: int, stop: int) -> int | None:
+    for at in range(start, min(stop, file.size()), _SEARCH_BYTES):
+        for opening in _BLOCK_OPENING.finditer(file.read_at(min(_SEARCH_BYTES, stop - at) + _OPENING_BYTES - 1, at)):
+            with suppress(ValueError, EOFError, LookupError):
+                _extent(file, at + opening.start(), b"OSMData")
+                return at + opening.start()
+    return None
 
 
 def _varint(data: bytes, at: int) -> tuple[int, int]:
@@ -184,15 +191,15 @@ def _inflate(data: bytes) -> Message:
     return _parse(blob[BLOB_RAW][0])
 
 
-def _elements(block: Message) -> Iterator[tuple[str, dict]]:
-    """The kind and the columns of each run of elements in a data block."""
+def elements(block: Message, kinds: Collection[str], with_tags: bool) -> Iterator[tuple[str, dict]]:
+    """The kind and the columns of each run of elements in a data block that is of one of the `kinds`."""
     strings = pa.array(_parse(block[STRING_TABLE][0])[STRINGS], pa.binary()).cast(pa.string())
 
-    def tags(keys: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.Array:
-        return pa.MapArray.from_arrays(offsets(counts), strings.take(keys), strings.take(values))
+    def tags(keys: np.ndarray, values: np.ndarray, counts: np.ndarray) -> dict:
+        return {"tags": pa.MapArray.from_arrays(offsets(counts), strings.take(keys), strings.take(values))}
 
-    def own_tags(messages: _Messages) -> pa.Array:
-        return tags(messages.numbers(KEYS)[0], *messages.numbers(VALUES))
+    def own_tags(messages: _Messages) -> dict:
+        return tags(messages.numbers(KEYS)[0], *messages.numbers(VALUES)) if with_tags else {}
 
     def located(messages: _Messages) -> dict:
         degrees = {
@@ -202,26 +209,25 @@ def _elements(block: Message) -> Iterator[tuple[str, dict]]:
         return {"element_id": messages.deltas(ID)[0], **degrees}
 
     for group in map(_parse, block[GROUPS]):
-        for dense in (_Messages([encoded]) for encoded in group[DENSE_NODES]):
+        for dense in (_Messages([encoded]) for encoded in group[DENSE_NODES] if "node" in kinds):
             columns = located(dense)
-            yield "node", columns | {"tags": tags(*_dense_tags(dense, len(columns["element_id"])))}
-        if group[PLAIN_NODES]:
+            yield "node", columns | (tags(*_dense_tags(dense, len(columns["element_id"]))) if with_tags else {})
+        if group[PLAIN_NODES] and "node" in kinds:
             nodes = _Messages(group[PLAIN_NODES])
-            yield "node", located(nodes) | {"tags": own_tags(nodes)}
-        if group[WAYS]:
+            yield "node", located(nodes) | own_tags(nodes)
+        if group[WAYS] and "way" in kinds:
             ways = _Messages(group[WAYS])
-            yield "way", {"element_id": ways.numbers(ID)[0], "tags": own_tags(ways), "refs": nest(*ways.deltas(REFS))}
-        if group[RELATIONS]:
+            yield "way", {"element_id": ways.numbers(ID)[0], "refs": nest(*ways.deltas(REFS))} | own_tags(ways)
+        if group[RELATIONS] and "relation" in kinds:
             relations = _Messages(group[RELATIONS])
             member_ids, counts = relations.deltas(MEMBER_IDS)
             members = structs(
-                kind=pa.array(MEMBER_KINDS).take(relations.numbers(MEMBER_TYPES)[0]),
+                kind=pa.array(KINDS).take(relations.numbers(MEMBER_TYPES)[0]),
                 ref_id=member_ids,
                 member_role=strings.take(relations.numbers(MEMBER_ROLES)[0]),
             )
-            yield "relation", {
-                "element_id": relations.numbers(ID)[0], "tags": own_tags(relations), "members": nest(members, counts)
-            }
+            columns = {"element_id": relations.numbers(ID)[0], "members": nest(members, counts)}
+            yield "relation", columns | own_tags(relations)
 
 
 def _dense_tags(dense: _Messages, n_nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,11 +1,13 @@
 """The Parquet tables of a data folder, each at `<folder>/<name>.parquet`."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import countries, schemas
+from placeloom.functions.text import tag
 from placeloom.session import run_together
 from placeloom.storage import partitioned
 from placeloom.storage.files import Files
@@ -54,17 +56,25 @@ class Elements:
     ways: DataFrame
     relations: DataFrame
 
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Elements":
-        return cls(*(read_table(spark, folder, f"map_{name}") for name in cls.__dataclass_fields__))
+    @staticmethod
+    def read(spark: SparkSession, folder: str) -> "Elements":
+        return Elements(*(read_table(spark, folder, f"map_{name}") for name in Elements.__dataclass_fields__))
 
     def write(self, folder: str, codes: countries.Codes | None = None) -> "Elements":
         """Replace the tables in `folder`, or only some countries of them, and read them back."""
-        _write_tables(vars(self), "map_", folder, codes)
+        _write_tables({f"{kind}s": rows for kind, rows in self.by_kind().items()}, "map_", folder, codes)
         return self.read(self.nodes.sparkSession, folder).only(codes)
 
     def only(self, codes: countries.Codes | None) -> "Elements":
-        return Elements(*(countries.only(rows, codes) for rows in vars(self).values()))
+        return Elements(*(countries.only(rows, codes) for rows in self.by_kind().values()))
+
+    def nodes_with(self, keys: Collection[str]) -> DataFrame:
+        """The nodes that have a tag with one of the keys."""
+        return self.nodes.where(" OR ".join(["false", *(f"{tag(key)} IS NOT NULL" for key in sorted(keys))]))
+
+    def positions(self) -> DataFrame:
+        """All nodes, without their tags."""
+        return self.nodes.drop("tags")
 
     def by_kind(self) -> dict[str, DataFrame]:
         """The three tables by the kind of their elements, whose id column is `<kind>_id`."""

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
+from math import prod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placeloom import countries
-from placeloom.functions.sql import one_of
+from placeloom.functions.sql import Value, one_of
 from placeloom.session import run_together
 from placeloom.storage.files import Files
 
@@ -24,17 +25,27 @@ def replace(rows: DataFrame, root: str, **levels: Sequence[str]) -> None:
     A partition without rows ends up as an empty table, where Spark alone would leave the old rows
     in place. `rows` must not be read from these partitions.
     """
+    replace_listed(rows, root, list(levels), list(product(*levels.values())))
+
+
+def among(levels: Sequence[str], partitions: Sequence[Sequence[Value]]) -> str:
+    """The condition that the partition columns `levels` have one of the given combinations of values."""
+    values = [list(dict.fromkeys(partition[nth] for partition in partitions)) for nth in range(len(levels))]
+    if len(partitions) == prod(map(len, values)):
+        return " AND ".join(map(one_of, levels, values))
+    return one_of(f"concat_ws('/', {', '.join(levels)})", ("/".join(map(str, partition)) for partition in partitions))
+
+
+def replace_listed(rows: DataFrame, root: str, levels: Sequence[str], partitions: Sequence[Sequence[Value]]) -> None:
+    """Like `replace`, for just the given distinct combinations of values of the partition columns `levels`."""
     files = Files(rows.sparkSession, root)
-    folders = [
-        "/".join([root, *(f"{column}={value}" for column, value in zip(levels, values))])
-        for values in product(*levels.values())
-    ]
+    folders = ["/".join([root, *map("{}={}".format, levels, partition)]) for partition in partitions]
     files.make_folder(root)
     if not folders:
         return
     old_entries = {folder: files.any_entry(folder) for folder in folders}
-    wanted = rows.where(" AND ".join(one_of(column, values) for column, values in levels.items()))
-    if len(levels.get("country_code", ())) > 1:
+    wanted = rows.where(among(levels, partitions))
+    if "bucket" in levels or len({dict(zip(levels, partition)).get("country_code") for partition in partitions}) > 1:
         wanted = wanted.hint("rebalance", *levels)
     wanted.write.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", list(levels))
     unwritten = [

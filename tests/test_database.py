@@ -11,10 +11,13 @@ from placeloom.functions import wkb
 from placeloom.functions.geodesy import measure_geometry
 from placeloom.plans.hierarchy.tables import AddressTables
 from placeloom.plans.publishing import database, queries
+from placeloom.plans.publishing.standalone import StandaloneDump
 from tests.brute.geometry import Shape, geodesic_areas, geodesic_lengths
 from tests.brute.hierarchy import Hierarchy
-from tests.brute.rows import where
-from tests.compare import assert_same_rows, rows_of
+from tests.brute.objects import Objects
+from tests.brute.rows import grouped, where
+from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.test_publishing import files_in, statement
 from tests.worlds import as_frame, ring
 
 AWKWARD = ['a"b', "c,d", "{e}", "back\\slash\\", '"=>"', "", "\\N", "NULL", "tab\tline\nend\r", "\\.", "🏠 $1"]
@@ -69,7 +72,9 @@ def test_awkward_values_survive_and_a_second_export_replaces_its_country_only(sp
     database.verify(decoded, tables)
     text = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("country_code=AT/*.gz")).decode()
     assert r'"a\\"b"=>"🏠 $1"' in text and r'{"a\\"b"}' + "\t0101000020E6100000" in text
-    assert "geometry geometry(Geometry, 4326)" in (tmp_path / "_schema.sql").read_text()
+    statements = (tmp_path / "_schema.sql").read_text()
+    assert "geometry geometry(Geometry, 4326)" in statements and "EXTENSION IF NOT EXISTS postgis" in statements
+    assert "alias_osm ADD PRIMARY KEY (osm_id)" in statements
 
     again = database.export(AddressTables.of(tables.objects.where("internal_id = 0")), root)
     assert sorted(row.internal_id for row in again.registry.collect()) == [0, *range(1, len(rows), 2)]
@@ -77,6 +82,43 @@ def test_awkward_values_survive_and_a_second_export_replaces_its_country_only(sp
         database.verify(again, tables)
 
 
+def test_the_exported_store_agrees_with_brute_force(spark, data_dir):
+    result = queries.export_store_database(spark, data_dir)
+    keys, expected = {"street": "id", "building": "id", "postcode": None}, []
+    for name, rows in grouped(Objects(data_dir).restore_dumps, "object_type").items():
+        key = keys.get(name, "osm_id")
+        for value, sharing in grouped(rows, "compact_id" if key == "id" else key or "internal_id").items():
+            own = {"table_name": name, "key_column": key, "rejected": value is None or len(sharing) > 1}
+            expected += [row | own for row in sharing]
+    others = ("object_registry", "internal_id", "merge_registry"), ("alias_osm", "osm_id", "upsert_aliases")
+    for name, key, query in others:
+        own = dict.fromkeys(result.columns) | {"table_name": name, "key_column": key, "rejected": False}
+        expected += [own | row for row in run_sql(statement(query), data_dir)]
+    assert_same_rows(result, expected)
+
+
+def test_rows_that_a_key_would_refuse_are_set_apart_and_a_second_export_leaves_nothing(spark, tmp_path):
+    given = [("street", 1, 7), ("street", 2, 7), ("building", 3, 7), ("building", 4, None)]
+    given += 2 * [("postcode", 5, None)]
+    rows = [
+        {"internal_id": nth, "country_code": "AT", "object_type": kind, "osm_id": osm_id, "compact_id": compact_id}
+        for nth, (kind, osm_id, compact_id) in enumerate(given)
+    ]
+    objects = as_frame(spark, rows, schemas.OBJECTS)
+    dump = StandaloneDump.write(AddressTables.of(objects), str(tmp_path))
+    assert dict(dump.rejected.objects.select("osm_id", "reason").collect()) == {
+        1: "shared_key", 2: "shared_key", 4: "null_key"
+    }
+    assert [rows.count() for rows in vars(dump.accepted).values()] == [3, 6, 5]
+    creation, keys = ((tmp_path / name).read_text() for name in ("1_tables.sql", "3_keys.sql"))
+    assert (creation.count("CREATE EXTENSION"), creation.count("CREATE TABLE"), keys.count("PRIMARY KEY")) == (2, 9, 8)
+    assert all(part in keys for part in ("REFERENCES object_registry", "building (street_id)", "building USING gist"))
+
+    earlier = files_in(tmp_path, "*.gz")
+    assert StandaloneDump.write(AddressTables.of(objects.limit(0)), str(tmp_path)).accepted.objects.count() == 0
+    assert not earlier & files_in(tmp_path, "*.gz")
+
+
 def test_geometry_of_other_tools_is_read_but_measured_only_in_degrees(spark):
     in_plane, unlabelled = "002000000100000F113FF00000000000004000000000000000", "0101000000" + "0" * 32
     decoded = spark.createDataFrame([(in_plane,), (unlabelled,)], ["hex"]).select(

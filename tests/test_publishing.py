@@ -36,7 +36,8 @@ def assert_fully_restored(store, folder):
     assert_same_rows(
         store.registry().select("internal_id", "object_type"), run_sql(statement("merge_registry"), folder)
     )
-    assert_same_rows(store.aliases().drop("country_code"), run_sql(statement("upsert_aliases"), folder))
+    written = store.spark.read.parquet(store.path("alias_osm")).select("osm_id", "internal_id")
+    assert_same_rows(written, run_sql(statement("upsert_aliases"), folder))
 
 
 def test_restore_agrees_with_brute_force(spark, data_dir, tmp_path):
@@ -95,13 +96,13 @@ def test_dump_from_elsewhere_takes_the_place_of_a_half_restored_one_that_is_gone
     assert_fully_restored(store, traps_dir)
 
 
-def test_reload_neither_rewrites_nor_recounts_what_a_neighbour_holds(spark, traps_dir, tmp_path):
+def test_reload_neither_rewrites_nor_recounts_what_a_neighbour_keeps(spark, traps_dir, tmp_path):
     store, root, _ = queries.prepare_restore(spark, traps_dir, str(tmp_path))
-    n_buildings, aliases = store.row_counts()["building"], files_in(store.path("alias_osm"), "country_code=GB/*")
+    n_buildings, aliases = store.row_counts()["building"], files_in(store.path("alias_osm"), "*=GB/bucket=0/*")
     for file in files_in(store.path("building"), "country_code=GB/*.parquet"):
         file.write_text("made-up damage, which any scan would trip over")
     assert restore.restore(spark, root, store.root, "CH")["CH"]["building"] == n_buildings - 1 + 8
-    assert aliases and files_in(store.path("alias_osm"), "country_code=GB/*") == aliases
+    assert aliases and files_in(store.path("alias_osm"), "*=GB/bucket=0/*") == aliases
     assert store.aliases().where("osm_id = -7").select("country_code").collect() == [("CH",)]
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from placeloom.sources import gazetteer
 from placeloom.sources.extracts import UnreadableFile, listing
-from placeloom.sources.pbf import read_pbf
+from placeloom.sources.pbf_source import read_pbf
 from placeloom.sources.wiki_dump import load_wiki_dump
 from placeloom.sources.xml import read_xml
 
