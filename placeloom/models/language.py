@@ -98,19 +98,29 @@ class LanguageDetector:
         """Add the language `detected` in the column `text`, and the `confidence` in it from 0 to 1."""
         if not self.priors:
             return rows.selectExpr("*", "CAST(NULL AS STRING) AS detected", "0D AS confidence")
-        evidence = lookup(_with_grams(rows.select(text).distinct(), text), self.grams, ["gram"], "inner")
+        return lookup(rows, self.answers(rows, text), [text]).selectExpr(*rows.columns, "detected", "confidence")
+
+    def answers(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each distinct text with `detected` and `confidence`, and how well it fits that language.
+
+        That is its `n_grams`, of which `n_unseen` are in no example, and the `log_likelihood` of the others.
+        """
+        evidence = lookup(_with_grams(rows.select(text).dropna().distinct(), text), self.grams, ["gram"])
+        sums = ", ".join(f"sum(likelihoods[{nth}])" for nth in range(len(self.priors)))
         totals = ", ".join(
-            f"{literal(prior)} + sum(likelihoods[{nth}]) / {literal(TEMPERATURE)}"
-            for nth, prior in enumerate(self.priors.values())
+            f"{literal(prior)} + sums[{nth}] / {literal(TEMPERATURE)}" for nth, prior in enumerate(self.priors.values())
+        )
+        summed = summarize(
+            evidence, [text], sums=f"array({sums})", n_grams="count(*)", n_unseen="count_if(likelihoods IS NULL)"
+        )
+        scored = summed.selectExpr(
+            "*", f"array({totals}) AS scores", "array_max(scores) AS best", "INT(array_position(scores, best)) AS nth"
         )
-        languages = f"array({', '.join(map(literal, self.priors))})"
-        scored = summarize(evidence, [text], scores=f"array({totals})").selectExpr("*", "array_max(scores) AS best")
-        answers = scored.selectExpr(
-            text,
-            f"element_at({languages}, CAST(array_position(scores, best) AS INT)) AS detected",
+        return scored.selectExpr(
+            text, f"element_at(array({', '.join(map(literal, self.priors))}), nth) AS detected",
             "round(1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - best)), 9) AS confidence",
+            "n_grams", "n_unseen", "element_at(sums, nth) AS log_likelihood",
         )
-        return lookup(rows, answers, [text]).selectExpr(*rows.columns, "detected", "confidence")
 
 
 def load_or_train(path: str, articles: DataFrame) -> LanguageDetector:

@@ -8,12 +8,15 @@ from placeloom.functions.sql import literal, one_of
 from placeloom.functions.text import divergence
 from placeloom.models import transliteration
 from placeloom.models.language import MIN_TEXT_LENGTH, LanguageDetector
+from placeloom.models.open_set import OpenSetDetector
 from placeloom.operators.relational import lookup, summarize
 from placeloom.plans.validation.flags import FlagTable
 from placeloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+Detector = LanguageDetector | OpenSetDetector
+
 # The languages (ISO 639-1) whose name tags are checked.
 CHECKED_LANGUAGES = (
     "af", "sq", "ar", "hy", "az", "eu", "be", "bn", "bs", "bg", "ca", "zh", "hr", "cs", "da", "nl",
@@ -44,10 +47,21 @@ def translated_names(objects: DataFrame) -> DataFrame:
     )
 
 
-def flag_wrong_languages(objects: DataFrame, detector: LanguageDetector, flags: FlagTable) -> DataFrame:
+def judge_languages(objects: DataFrame, detector: Detector) -> DataFrame:
+    """The translated names with what is detected in them, and the `outcome`: unknown, match, mismatch or unsure."""
+    outcome = f"""CASE WHEN detected IS NULL THEN 'unknown' WHEN detected = lang THEN 'match'
+        WHEN confidence >= {literal(MIN_CONFIDENCE)} THEN 'mismatch' ELSE 'unsure' END"""
+    return detector.detect(translated_names(objects), "tag_value").selectExpr("*", f"{outcome} AS outcome")
+
+
+def flag_wrong_languages(objects: DataFrame, detector: Detector, flags: FlagTable) -> DataFrame:
     """Append and return the translated names that the detector firmly takes for another language."""
-    judged = detector.detect(translated_names(objects), "tag_value")
-    findings = materialize(judged.where(f"confidence >= {literal(MIN_CONFIDENCE)} AND detected != lang").selectExpr(
+    return flag_mismatches(judge_languages(objects, detector), detector, flags)
+
+
+def flag_mismatches(judged: DataFrame, detector: Detector, flags: FlagTable) -> DataFrame:
+    """`flag_wrong_languages`, for names that the detector has already judged."""
+    findings = materialize(judged.where("outcome = 'mismatch'").selectExpr(
         "internal_id",
         "tag_key AS old_value",
         "country_code",

@@ -5,6 +5,7 @@ Those that raise flags append them to `<out_dir>/flags`, so one `out_dir` gather
 """
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from placeloom import countries
 from placeloom.models import autoencoder, language
 from placeloom.models.language import LanguageDetector
 from placeloom.models.name_vectors import NameEncoder
+from placeloom.models.open_set import OpenSetDetector
 from placeloom.operators.numbering import flag_top_percent
 from placeloom.operators.relational import summarize
 from placeloom.plans.validation import anomalies, integrity, languages, names, phase, review
@@ -143,6 +145,21 @@ def validate_name_languages(
     return languages.flag_wrong_languages(objects, detector, _flags(spark, out_dir)).drop("source")
 
 
+def detect_unknown_languages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, withheld: Collection[str] = ("uk",)
+) -> DataFrame:
+    """Judge all translated names by a detector that never learns the `withheld` languages, and flag the mismatches.
+
+    Names in a language that it does not know come back as unknown and raise no flag.
+    """
+    out_dir = _folder(spark, out_dir)
+    articles, objects = (read_table(spark, data_dir, name) for name in ("wiki_articles", "store_objects"))
+    detector = OpenSetDetector.train(articles, f"{out_dir}/open_set_detector", withheld)
+    judged = materialize(languages.judge_languages(objects, detector).drop("tag_value"))
+    languages.flag_mismatches(judged, detector, _flags(spark, out_dir))
+    return judged
+
+
 def translation_consistency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare each city's names across languages, and flag those that disagree once translated."""
     compared = languages.compare_translations(read_table(spark, data_dir, "store_objects"))
