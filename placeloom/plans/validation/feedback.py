@@ -125,7 +125,9 @@ def _scores(objects: DataFrame, peers: DataFrame, encoder: NameEncoder) -> DataF
 def _blended(histogram: DataFrame, scope: Names, wider: DataFrame) -> DataFrame:
     """Per scope, the threshold with the best F1, drawn towards the `wider` one the fewer verdicts it rests on.
 
-    False alarms alone can only raise a threshold.
+    False alarms alone can only raise a threshold. Confirmed names alone cannot lower one either,
+    since they do not tell how high sound names score. So a lower cut rests on the cleared names that
+    stay below it, and on at most as many other verdicts.
     """
     steps = summarize(histogram, [*scope, "step"], hits="sum(hits)", misses="sum(misses)")
     by_scope = f"PARTITION BY {listed(scope)}"
@@ -138,7 +140,8 @@ def _blended(histogram: DataFrame, scope: Names, wider: DataFrame) -> DataFrame:
     )
     best = first_per_key(cuts, scope, ["try_divide(caught, caught + false_alarms + all_hits) DESC", "cut DESC"])
     own = f"IF(all_hits > 0, cut, greatest(cut + 1 / {_SCORE_STEPS}, threshold))"
-    blend = f"(n_verdicts * {own} + {PRIOR_VERDICTS} * threshold) / (n_verdicts + {PRIOR_VERDICTS})"
+    support = f"IF({own} < threshold, least(n_verdicts, 2 * (n_verdicts - all_hits - false_alarms)), n_verdicts)"
+    blend = f"threshold + ({own} - threshold) * {support} / ({support} + {PRIOR_VERDICTS})"
     return lookup(best, wider.select(*_COUNTRY, "threshold"), _COUNTRY).selectExpr(
         *scope, "n_verdicts", f"{blend} AS threshold"
     )

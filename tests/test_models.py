@@ -13,6 +13,7 @@ from placeloom import schemas
 from placeloom.models import autoencoder
 from placeloom.models.language import LanguageDetector
 from placeloom.models.name_vectors import NameEncoder
+from placeloom.models.open_set import OpenSetDetector
 from placeloom.plans.validation import anomalies, feedback, languages, queries
 from placeloom.plans.validation.flags import FlagTable
 from placeloom.sources.tables import read_table
@@ -178,6 +179,31 @@ def test_verdicts_sharpen_the_name_model_and_set_thresholds_that_hold_on_unseen_
     assert_same_rows(rescored.select("internal_id", "anomaly_score"), rows_of(judged))
 
 
+def test_confirmed_names_alone_do_not_lower_a_threshold(spark, planted_dir):
+    objects = read_table(spark, planted_dir, "dump_objects")
+    verdicts = spark.range(3, 60).selectExpr("id AS internal_id", f"'{feedback.CONFIRMED}' AS verdict")
+    model = feedback.ReviewedModel.fit(objects, materialize(anomalies.named_peers(objects)), verdicts)
+    assert {row.threshold for row in model.thresholds.collect()} == {feedback.DEFAULT_THRESHOLD}
+
+
+@pytest.mark.parametrize("withheld", ["uk", "es"])
+def test_a_withheld_language_comes_back_as_unknown(spark, sample_dir, tmp_path, withheld):
+    rows = rows_of(queries.detect_unknown_languages(spark, sample_dir, str(tmp_path), [withheld]))
+    loaded = OpenSetDetector.load(spark, str(tmp_path / "open_set_detector"))
+    assert fmean(row["outcome"] == "unknown" for row in where(rows, lang=withheld)) > 0.85
+    assert fmean(row["outcome"] == "match" for row in where(rows, lang=tuple(loaded.priors))) > 0.85
+    assert where(rows, detected=None) == where(rows, confidence=None) == where(rows, outcome="unknown")
+    flags = FlagTable(spark, str(tmp_path / "flags")).read().selectExpr("internal_id", "old_value AS tag_key")
+    assert_same_rows(flags, where(rows, outcome="mismatch"))
+    foreign = spark.createDataFrame([("Θεσσαλονίκη",), ("東京都千代田区",), ("თბილისი",), ("",), (None,)], ["name"])
+    assert withheld not in loaded.priors and loaded.detect(foreign, "name").where("detected IS NULL").count() == 5
+
+
+def test_without_titles_every_language_is_unknown(spark, empty_dir, tmp_path):
+    detector = OpenSetDetector.train(read_table(spark, empty_dir, "wiki_articles"), str(tmp_path))
+    assert detector.detect(spark.sql("SELECT 'Lindenau' AS name"), "name").collect() == [("Lindenau", None, None)]
+
+
 def test_a_mass_edit_is_flagged_in_full(spark, planted_dir):
     # The vandalism is made up for the test: every city without a verdict has its name blanked.
     cities = read_table(spark, planted_dir, "dump_objects").where("internal_id < 170")
