@@ -8,7 +8,7 @@ from placeloom.models import neighbourhood
 from placeloom.models.name_vectors import NameEncoder
 from placeloom.operators.neighbours import count_within, great_circle, k_nearest, pairs_within
 from placeloom.operators.numbering import flag_top_percent
-from placeloom.operators.relational import lookup, summarize, union_all
+from placeloom.operators.relational import lookup, summarize, top_per_key, union_all
 from placeloom.plans.search.addresses import STREET_LINK, streets_by_compact_id
 from placeloom.storage.scratch import materialize
 
@@ -20,6 +20,7 @@ BUILDING_REACH_M = 100.0
 ANOMALY_DEVIATIONS = 2
 # The limit where there are no such objects, and how many of them count as much as it does.
 DEFAULT_ERROR_LIMIT, PRIOR_OBJECTS = 0.8, 10
+EXAMPLES_PER_TABLE = 1000
 
 IS_COMPARED = "object_type IN ('city', 'street')"
 _TABLE = ["country_code", "object_type"]
@@ -87,20 +88,24 @@ def neighbour_edges(centres: DataFrame, objects: DataFrame) -> DataFrame:
     return _edges(centres, marked, "is_centre IS NOT NULL AS to_centre")
 
 
-def regional_anomalies(centres: DataFrame, objects: DataFrame, encoder: NameEncoder) -> DataFrame:
+def regional_anomalies(
+    centres: DataFrame, objects: DataFrame, encoder: NameEncoder, n_examples: int = EXAMPLES_PER_TABLE
+) -> DataFrame:
     """For every centre, how badly its neighbours predict its name vector, and whether that `is_anomaly`.
 
-    Centres are under suspicion, so nothing is learned from them. Half of the other objects fit the
-    model, and the errors of the other half set the `error_limit` of each country and type. The
-    error is null for a centre without a name or without named neighbours.
+    Centres are under suspicion, so nothing is learned from them. Of the other objects of each
+    country and type, up to `n_examples` are drawn by hash. Half of them fit the model, and the errors
+    of the other half set the `error_limit`. Only these and the centres have their neighbours looked
+    up, but all of those. The error is null for a centre without a name or without named neighbours.
     """
     named = objects.where(f"{IS_COMPARED} AND name IS NOT NULL")
-    roles = compared_names(named).join(centres.selectExpr("internal_id", "'centre' AS role"), "internal_id", "left")
-    contexts = materialize(
-        neighbourhood.mean_vectors(_edges(named, named, "name"), encoder).join(roles, "internal_id").selectExpr(
-            "* EXCEPT (role)", "coalesce(role, IF(xxhash64(internal_id) > 0, 'training', 'control')) AS role"
-        )
-    )
+    placed = named.select("internal_id", *_TABLE, "name", "lon", "lat")
+    doubted, undoubted = (placed.join(centres, "internal_id", how) for how in ("left_semi", "left_anti"))
+    examples = top_per_key(undoubted, _TABLE, ["xxhash64(internal_id)"], n_examples, "nth")
+    nodes = materialize(doubted.selectExpr("*", "'centre' AS role").unionByName(
+        examples.selectExpr("* EXCEPT (nth)", "IF(nth % 2 = 1, 'training', 'control') AS role")
+    ))
+    contexts = materialize(neighbourhood.mean_vectors(_edges(nodes, named, "name"), encoder).join(nodes, "internal_id"))
     correction = neighbourhood.fit(contexts.where("role = 'training'"), encoder)
     errors = materialize(
         neighbourhood.prediction_errors(contexts.where("role != 'training'"), encoder, correction).drop("context")
