@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from placeloom import countries, schemas
+from placeloom import schemas
 from placeloom.functions import planar
 from placeloom.operators.proximity import LineIndex
 from placeloom.operators.relational import cheapest_per_key, summarize
 from placeloom.plans.hierarchy.buildings import DISTANCE_TOLERANCE, STREET_REACH
 from placeloom.plans.hierarchy.regions import OBJECT_KEY
-from placeloom.plans.publishing.merge import in_id_ranges_of
 from placeloom.storage import partitioned
 from placeloom.storage.files import Files
 from placeloom.storage.scratch import materialize
 from placeloom.streaming.arrivals import batch_name
 
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 OUTCOMES = ("matched", "unmatched")
 ATTACHED = schemas.columns(
     country_code=schemas.TEXT,
@@ -52,23 +56,25 @@ def attach(addresses: DataFrame, roads: LineIndex) -> DataFrame:
 def attach_arrivals(points: DataFrame, roads: LineIndex, out_dir: str, checkpoint_dir: str) -> DataStreamWriter:
     """Write arriving address points to `<out_dir>/outcome=matched` and `outcome=unmatched`.
 
-    A point may come again at any time. The stream keeps no state for that: the written points are
-    the record of what has been seen, and only their ids within the batch's countries and range are read.
+    A point may come again at any time. The ids that have been seen are the stream's state, so a
+    batch costs one lookup per point however many came before. That state only grows, so unless the
+    session names a state store, it is set to RocksDB, which keeps it off the heap.
     """
-    Files(points.sparkSession, out_dir).make_folder(out_dir)
+    spark = points.sparkSession
+    Files(spark, out_dir).make_folder(out_dir)
+    for key, value in ON_DISK_STATE.items():
+        spark.conf.set(key, spark.conf.get(key, value))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch, batch_id)
-        written = partitioned.read(batch.sparkSession, out_dir, schemas.columns(ATTACHED, batch=schemas.TEXT))
-        seen = countries.only(written.where(f"batch != '{name}'"), countries.present_in(batch))
-        new = batch.dropDuplicates(OBJECT_KEY).join(in_id_ranges_of(seen, batch, "osm_id"), OBJECT_KEY, "left_anti")
-        attached = attach(materialize(new), roads).selectExpr("*", f"'{name}' AS batch")
+        attached = attach(materialize(batch), roads).selectExpr("*", f"'{name}' AS batch")
         partitioned.replace(attached, out_dir, outcome=OUTCOMES, batch=[name])
 
     addresses = points.where("layer = 'housenumber'").selectExpr(
         *OBJECT_KEY, "kind AS housenumber", "addr_street", "way AS point"
     )
-    return addresses.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    first_arrivals = addresses.dropDuplicates(OBJECT_KEY)
+    return first_arrivals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
 
 
 def read_attached(spark: SparkSession, out_dir: str) -> DataFrame:

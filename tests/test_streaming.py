@@ -63,7 +63,7 @@ def test_points_are_attached_once_even_if_they_come_again(spark, traps_dir, tmp_
     expected = Hierarchy.of(traps_dir).stream_address_matching
     assert grouped(expected, "outcome").keys() == set(address_matching.OUTCOMES)
     assert_same_rows(address_matching.read_attached(spark, out), expected)
-    assert not (tmp_path / "checkpoint" / "state").exists()
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "1").read_text()
 
 
 def test_late_rows_count_in_their_window(spark, traps_dir, tmp_path, stream):
