@@ -1,6 +1,7 @@
 """The command line for the recurring jobs. Cluster settings come from `spark-submit` as usual."""
 
 import logging
+import tomllib
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 
@@ -8,17 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeloom import countries, schemas
 from placeloom.models import language
+from placeloom.models.open_set import OpenSetDetector
+from placeloom.plans.hierarchy import dissolving
+from placeloom.plans.hierarchy.importance import Weights
+from placeloom.plans.hierarchy.objects import in_plane
+from placeloom.plans.importing import assembly, mapping_file, repair
+from placeloom.plans.importing.job import READERS, import_files
 from placeloom.plans.publishing import database, dumps, extraction
 from placeloom.plans.publishing.checks import Checks
+from placeloom.plans.publishing.merge import BULK_TYPES
 from placeloom.plans.publishing.restore import restore
+from placeloom.plans.publishing.standalone import StandaloneDump
 from placeloom.plans.publishing.store import Store
 from placeloom.plans.search import addresses
+from placeloom.plans.search.map_index import MapIndex
 from placeloom.plans.validation import anomalies, integrity, languages, names, phase
 from placeloom.plans.validation.feedback import ReviewedModel
 from placeloom.plans.validation.flags import FlagTable
 from placeloom.session import open_session
 from placeloom.sources import gazetteer, wiki_dump
 from placeloom.storage import partitioned
+from placeloom.storage.files import Files
 from placeloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -33,6 +44,10 @@ PATHS = {
     "checks": "folder of the flags table, the validated objects and the models",
     "verdicts": "Parquet table of internal_id and verdict (confirmed, false_positive or unclear)",
     "requests": "Parquet table with country_code, city_name, street_name and housenumber",
+    "mapping": "TOML file of the import's filter, tables and columns; by default the one for addresses",
+    "weights": f"TOML file with any of {', '.join(Weights._fields)}",
+    "index": "folder written by index-map",
+    "windows": "Parquet table with xmin, ymin, xmax and ymax in the web mercator plane",
 }
 
 
@@ -49,6 +64,15 @@ def _checks(spark: SparkSession, args: Namespace) -> Checks:
     return Checks(args.key_checks, args.validation, flags, _wiki(spark, args), _gazetteer(spark, args))
 
 
+def _recipe(spark: SparkSession, args: Namespace) -> extraction.Recipe:
+    if args.weights and not Files(spark, args.weights).exists(args.weights):
+        raise FileNotFoundError(args.weights)
+    return extraction.Recipe(
+        mapping_file.load(spark, args.mapping) if args.mapping else mapping_file.ADDRESS_RULES,
+        Weights(**tomllib.loads(Files(spark, args.weights).read_text(args.weights)) if args.weights else {}),
+    )
+
+
 def load_wiki(spark: SparkSession, args: Namespace) -> None:
     """Load article importances from *.sql.gz dumps."""
     log.info("loaded %d articles", wiki_dump.load_wiki_dump(spark, args.source, args.target).count())
@@ -60,11 +84,27 @@ def load_gazetteer(spark: SparkSession, args: Namespace) -> None:
     log.info("loaded %d places", gazetteer.load_gazetteer(spark, args.source, args.target, layout).count())
 
 
+def import_map(spark: SparkSession, args: Namespace) -> None:
+    """Import countries' map extracts into the tables that a mapping file declares."""
+    tables = import_files(spark, args.source, args.mapping, args.target, args.countries, args.format)
+    log.info("the tables now hold %s", {name: rows.count() for name, rows in tables.items()})
+
+
+def repair_areas(spark: SparkSession, args: Namespace) -> None:
+    """Write all areas of map extracts as valid polygons, and those that cannot be built with their reason."""
+    elements = READERS[args.format](spark, args.source, args.countries)
+    lines = materialize(assembly.assemble_lines(elements.distinct().ways, elements.positions()))
+    repairs = repair.repair(repair.candidate_lines(lines, elements.distinct().relations))
+    repairs.save(args.target)
+    log.info("areas by status: %s", dict(repairs.report.groupBy("status").count().collect()))
+
+
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Turn countries' map extracts into dumps."""
-    known = Store(spark, args.keep_ids_of).known_ids(args.countries) if args.keep_ids_of else None
+    known = Store(spark, args.keep_ids_of).known_ids(args.countries, args.follow_members) if args.keep_ids_of else None
     extraction.extract(
-        spark, args.source, args.dumps, args.countries, args.id_offset, _wiki(spark, args), args.format, known
+        spark, args.source, args.dumps, args.countries, args.id_offset, _wiki(spark, args), args.format, known,
+        _recipe(spark, args),
     )
 
 
@@ -93,7 +133,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
     """Extract, check and restore countries in turn."""
     checks = _checks(spark, args)
     extraction.extract_and_publish(
-        spark, args.source, args.dumps, args.store, args.countries, checks.wiki, args.format, checks, args.keep_ids
+        spark, args.source, args.dumps, args.store, args.countries, checks.wiki, args.format, checks, args.keep_ids,
+        args.follow_members, _recipe(spark, args),
     )
 
 
@@ -103,6 +144,29 @@ def export_sql(spark: SparkSession, args: Namespace) -> None:
     database.verify(database.export(tables, args.target).only(args.countries), tables)
 
 
+def export_database(spark: SparkSession, args: Namespace) -> None:
+    """Write the whole store as SQL text that sets up an empty spatial database, with keys and indexes."""
+    rejected = StandaloneDump.write(Store(spark, args.store).tables(), args.target).rejected
+    log.info("set apart for their keys: %s", {name: rows.count() for name, rows in vars(rejected).items()})
+
+
+def dissolve(spark: SparkSession, args: Namespace) -> None:
+    """Write stored buildings as one valid outline each, and stored streets as networks with their true length."""
+    stored = in_plane(countries.only(Store(spark, args.store).objects(BULK_TYPES), args.countries))
+    dissolving.dissolve_buildings(dissolving.members_of(stored, "building")).save(f"{args.target}/buildings")
+    dissolving.dissolve_streets(dissolving.members_of(stored, "street")).save(f"{args.target}/streets")
+
+
+def index_map(spark: SparkSession, args: Namespace) -> None:
+    """Index all stored streets and buildings for lookups by position and by street."""
+    MapIndex.write(in_plane(Store(spark, args.store).objects(BULK_TYPES)), args.index)
+
+
+def search_windows(spark: SparkSession, args: Namespace) -> None:
+    """Find the indexed streets and buildings in each of a table of map windows."""
+    MapIndex.open(spark, args.index).in_windows(spark.read.parquet(args.windows)).write.parquet(args.target)
+
+
 def geocode(spark: SparkSession, args: Namespace) -> None:
     """Find the stored positions of written addresses."""
     addresses.geocode(spark.read.parquet(args.requests), Store(spark, args.store).objects()).write.parquet(args.target)
@@ -120,7 +184,11 @@ def flag_outliers(spark: SparkSession, args: Namespace) -> None:
 
 def check_languages(spark: SparkSession, args: Namespace) -> None:
     """Flag stored name:XX tags that are in another language."""
-    detector = language.load_or_train(f"{args.checks}/language_detector", _wiki(spark, args))
+    if args.open_set:
+        path = f"{args.checks}/open_set_detector"
+        detector = OpenSetDetector.load(spark, path) or OpenSetDetector.train(_wiki(spark, args), path)
+    else:
+        detector = language.load_or_train(f"{args.checks}/language_detector", _wiki(spark, args))
     stored = countries.only(Store(spark, args.store).objects(), args.countries)
     languages.flag_wrong_languages(stored, detector, FlagTable(spark, f"{args.checks}/flags"))
 
@@ -147,9 +215,16 @@ def _parser() -> ArgumentParser:
         "--layout", choices=("geonames", "plain"), default="geonames"
     )
     extracting, running = command(extract, "source", "dumps"), command(run, "source", "dumps", "store")
+    importing = command(import_map, "source", "target")
+    importing.add_argument("--mapping", help=PATHS["mapping"])
+    for options in (extracting, running, importing, command(repair_areas, "source", "target")):
+        options.add_argument("--format", choices=READERS, default="pbf")
     for options in (extracting, running):
-        options.add_argument("--format", choices=extraction.READERS, default="pbf")
-        options.add_argument("--wiki", help=PATHS["wiki"])
+        for path in ("wiki", "mapping", "weights"):
+            options.add_argument(f"--{path}", help=PATHS[path])
+        options.add_argument(
+            "--follow-members", action="store_true", help="keep ids through splits, merges and new source ids"
+        )
     extracting.add_argument("--id-offset", type=int, default=0, help="ids start above this number")
     extracting.add_argument("--keep-ids-of", metavar="STORE", help="objects that this store knows keep their ids")
     running.add_argument("--keep-ids", action="store_true", help="objects that the store knows keep their ids")
@@ -164,9 +239,15 @@ def _parser() -> ArgumentParser:
         "--skip", action="store_true", help="mark all as fine"
     )
     command(flag_changes, "dumps", "store", "checks")
-    command(check_languages, "store", "wiki", "checks")
+    command(check_languages, "store", "wiki", "checks").add_argument(
+        "--open-set", action=BooleanOptionalAction, default=True, help="leave names in unlearned languages alone"
+    )
     command(flag_outliers, "dumps", "checks").add_argument("--verdicts", help=PATHS["verdicts"])
     command(export_sql, "store", "target")
+    command(export_database, "store", "target", per_country=False)
+    command(dissolve, "store", "target")
+    command(index_map, "store", "index", per_country=False)
+    command(search_windows, "index", "windows", "target", per_country=False)
     command(geocode, "requests", "store", "target", per_country=False)
     return parser
 

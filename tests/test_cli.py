@@ -1,14 +1,17 @@
 """The commands in the order in which an operator runs them, from source files to a checked store."""
 
 import gzip
+import re
 import zipfile
 
 import pytest
 
 from placeloom.cli import main
 from placeloom.plans.publishing import database
+from placeloom.plans.publishing.standalone import StandaloneDump
 from placeloom.plans.publishing.store import Store
 from placeloom.plans.search.addresses import flatten
+from placeloom.plans.search.map_index import BOX
 from placeloom.plans.validation.flags import FlagTable
 
 # A made-up country that is also its only state and town, with one road and one address.
@@ -96,3 +99,29 @@ def test_one_command_validates_and_publishes_and_a_second_run_keeps_ids(spark, t
     assert sorted(flags.groupBy("source", "flag_type").count().collect()) == [
         ("geonames", "name_changed", 2), ("reload", "name_added", 3), ("reload", "name_changed", 1)
     ]
+
+
+def test_a_renumbered_street_keeps_its_id_and_the_store_is_delivered_in_every_form(spark, tmp_path, run):
+    def written(*path):
+        return spark.read.parquet(str(tmp_path.joinpath(*path)))
+
+    (tmp_path / "weights").write_text("road_class.residential = 0\nstate_floor = 0")
+    run("run at --format xml", "source", "dumps", "store")
+    extract = tmp_path / "source" / "AT" / "map.osm"
+    road = re.search('<way id="2">.*', extract.read_text("utf-8"))[0]
+    extract.write_text(extract.read_text("utf-8").replace(road, road + road.replace('"2"', '"0"')), "utf-8")
+    run("run at --format xml --follow-members", "source", "dumps", "store", "weights")
+    (street,) = Store(spark, str(tmp_path / "store")).objects(["street"]).collect()
+    assert (street.internal_id, street.osm_ids) == (2, [0, 2]) and street.importance < 0.1
+
+    run("dissolve at", "store", "target")
+    assert written("target", "streets").first().n_ends == 2 * written("target", "buildings").first().n_loose_points == 2
+    spark.createDataFrame([(1.1e6, 5.9e6, 1.2e6, 6e6)], BOX).write.parquet(str(tmp_path / "windows"))
+    run("index-map", "store", "index")
+    run(f"search-windows --target {tmp_path / 'found'}", "index", "windows")
+    assert sorted(row.internal_id for row in written("found").collect()) == [2, 3]
+    run(f"export-database --target {tmp_path / 'sql'}", "store")
+    assert StandaloneDump.read(spark, str(tmp_path / "sql")).accepted.objects.count() == 5
+    run(f"import-map at --format xml --target {tmp_path / 'layers'}", "source")
+    run(f"repair-areas at --format xml --target {tmp_path / 'repairs'}", "source")
+    assert (written("layers", "imp_lines.parquet").count(), written("repairs", "areas").count()) == (2, 4)
