@@ -98,11 +98,12 @@ def test_dump_from_elsewhere_takes_the_place_of_a_half_restored_one_that_is_gone
 
 def test_reload_neither_rewrites_nor_recounts_what_a_neighbour_keeps(spark, traps_dir, tmp_path):
     store, root, _ = queries.prepare_restore(spark, traps_dir, str(tmp_path))
-    n_buildings, aliases = store.row_counts()["building"], files_in(store.path("alias_osm"), "*=GB/bucket=0/*")
+    store.upsert_aliases(spark.createDataFrame([(1 << 28, 1, "GB")], schemas.ALIASES))
+    n_buildings, aliases = store.row_counts()["building"], files_in(store.path("alias_osm"), "*=GB/bucket=1/*")
     for file in files_in(store.path("building"), "country_code=GB/*.parquet"):
         file.write_text("made-up damage, which any scan would trip over")
     assert restore.restore(spark, root, store.root, "CH")["CH"]["building"] == n_buildings - 1 + 8
-    assert aliases and files_in(store.path("alias_osm"), "*=GB/bucket=0/*") == aliases
+    assert aliases and files_in(store.path("alias_osm"), "*=GB/bucket=1/*") == aliases
     assert store.aliases().where("osm_id = -7").select("country_code").collect() == [("CH",)]
 
 
