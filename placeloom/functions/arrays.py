@@ -1,7 +1,7 @@
 """Moving between nested Arrow arrays and flat numpy arrays without a loop over rows."""
 
-from collections.abc import Callable
-from functools import wraps
+from collections.abc import Callable, Sequence
+from functools import partial, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+Kernel = Callable[..., pa.Array]
+
 
 class _UdfCache(dict):
     """UDFs by the context that they are tied to. It stays behind when a kernel is shipped to executors."""
@@ -19,16 +21,29 @@ class _UdfCache(dict):
         return dict, ()
 
 
-def vectorized(returns: DataType) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
-    """Turn a function of Arrow arrays into one of Columns or SQL text. Keywords pass through as constants."""
+def _in_portions(function: Kernel, arrays: Sequence[pa.Array], max_bytes: int) -> list[pa.Array]:
+    if len(arrays[0]) == 1 or arrays[0].nbytes <= max_bytes:
+        return [function(*arrays)]
+    middle = len(arrays[0]) // 2
+    halves = ([array[part] for array in arrays] for part in (slice(middle), slice(middle, None)))
+    return [result for half in halves for result in _in_portions(function, half, max_bytes)]
+
+
+def vectorized(returns: DataType, max_bytes: int | None = None) -> Callable[[Kernel], Callable[..., Column]]:
+    """Turn a function of Arrow arrays into one of Columns or SQL text. Keywords pass through as constants.
+
+    A function that needs much working memory is given `max_bytes` of its first array at a time, or a single row.
+    """
 
-    def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
+    def decorate(function: Kernel) -> Callable[..., Column]:
         udfs = _UdfCache()
 
         @wraps(function, assigned=("__name__", "__doc__"))
         def call(*columns: Column | str, **constants: object) -> Column:
             def on_batch(*arrays: pa.Array) -> pa.Array:
-                return function(*arrays, **constants)
+                if max_bytes is None:
+                    return function(*arrays, **constants)
+                return pa.concat_arrays(_in_portions(partial(function, **constants), arrays, max_bytes))
 
             on_batch.__name__ = function.__name__
             udf = udfs.setdefault((SparkContext.getOrCreate(), *constants.items()), F.arrow_udf(on_batch, returns))

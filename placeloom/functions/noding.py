@@ -15,6 +15,8 @@ from placeloom.functions.clipping import Tiles
 from placeloom.functions.segments import Segments, cross, dot, in_chunks, norm
 
 TOLERANCE = 1e-6
+# Noding needs some thirty times the memory of the packed segments, so it takes only so many at a time.
+PORTION_BYTES = 1 << 20
 
 _MAX_PASSES = 50
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from placeloom.functions.arrays import first_by, run_starts, structs, sum_by, unnest, vectorized
 from placeloom.functions.clipping import Tiles
-from placeloom.functions.noding import TOLERANCE, near_pairs, node, number_vertices
+from placeloom.functions.noding import PORTION_BYTES, TOLERANCE, near_pairs, node, number_vertices
 from placeloom.functions.segments import PACKED, Segments, cross, gaps, in_chunks
 from placeloom.schemas import POINT, columns
 
@@ -72,7 +72,7 @@ def outline_of(shapes: pa.Array) -> pa.Array:
     return oriented.in_rows(row[polygon[walls.row]], len(shapes)).packed()
 
 
-@vectorized(PACKED)
+@vectorized(PACKED, PORTION_BYTES)
 def united(outline_lists: pa.Array) -> pa.Array:
     """The outline of what any of several outlines covers."""
     outlines, owner = unnest(outline_lists)
@@ -85,13 +85,13 @@ def united(outline_lists: pa.Array) -> pa.Array:
     return _union(legs.in_rows(owner[legs.row], len(outline_lists)), Tiles.uncut(len(outline_lists))).packed()
 
 
-@vectorized(PACKED)
+@vectorized(PACKED, PORTION_BYTES)
 def united_in_tile(pieces: pa.Array, tiles: pa.Array, windings: pa.Array) -> pa.Array:
     """One tile's share of `united`, from the pieces of the outlines within it."""
     return _union(Segments.of(pieces), Tiles.of(tiles, windings)).packed()
 
 
-@vectorized(columns(segments=PACKED, fault=POINT))
+@vectorized(columns(segments=PACKED, fault=POINT), PORTION_BYTES)
 def filled(lines: pa.Array, *tile_and_winding: pa.Array) -> pa.Array:
     """The outline of what closed lines enclose an odd number of times, or a tile's share of it.
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from placeloom.functions.arrays import nest, run_starts, sizes, structs, sum_by, vectorized
 from placeloom.functions.chains import along_chains, unite
 from placeloom.functions.clipping import Tiles
-from placeloom.functions.noding import TOLERANCE, node, number_vertices
+from placeloom.functions.noding import PORTION_BYTES, TOLERANCE, node, number_vertices
 from placeloom.functions.overlay import spanning
 from placeloom.functions.segments import PACKED, Segments, cross, norm
 from placeloom.schemas import DOUBLE, LINE, LONG, POLYGONS, columns
@@ -70,7 +70,7 @@ def _rings(walls: Segments, is_needed: np.ndarray | bool = False) -> pa.Array:
     return _point_lists(closed, np.r_[kept.row, kept.row[is_first]], walls.n_rows)
 
 
-@vectorized(AREA)
+@vectorized(AREA, PORTION_BYTES)
 def polygons_of(outlines: pa.Array) -> pa.Array:
     """The valid polygons that an outline bounds, with its loose points and its measures.
 
@@ -114,7 +114,7 @@ def corners_only(shapes: pa.Array) -> pa.Array:
     return nest(nest(_rings(Segments.of(shapes.flatten().flatten())), sizes(shapes.flatten())), sizes(shapes))
 
 
-@vectorized(ArrayType(columns(segments=PACKED, contacts=LINE)))
+@vectorized(ArrayType(columns(segments=PACKED, contacts=LINE)), PORTION_BYTES)
 def fragments(outlines: pa.Array, tile_boxes: pa.Array, windings: pa.Array, anchors: pa.Array) -> pa.Array:
     """Split a tile's share of an outline so that fragments which share a contact make up whole polygons.
 
@@ -147,7 +147,7 @@ def fragments(outlines: pa.Array, tile_boxes: pa.Array, windings: pa.Array, anch
     return nest(parts, np.bincount(row[first], minlength=edges.n_rows))
 
 
-@vectorized(NETWORK)
+@vectorized(NETWORK, PORTION_BYTES)
 def network_of(lines: pa.Array, *tile: pa.Array) -> pa.Array:
     """Every stretch of some lines once, as lines from one junction or end to the next, with the network's measures.
 
