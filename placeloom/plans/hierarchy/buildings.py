@@ -169,10 +169,11 @@ def _merge_scattered(candidates: DataFrame) -> DataFrame:
 
 
 def points_in_footprints(points: DataFrame, footprints: DataFrame) -> DataFrame:
-    """Pair address points with the footprints that cover them, and tell whether their numbers agree."""
-    index = AreaIndex.of(
-        without_copies(footprints), ["osm_id AS building_osm_id", "housenumber AS building_number"], FOOTPRINT_CELL
-    )
+    """Pair address points with the footprints that cover them, and tell whether their numbers agree.
+
+    Copies of a footprint are dropped from the narrow result, which spares shuffling all outlines.
+    """
+    index = AreaIndex.of(footprints, ["osm_id AS building_osm_id", "housenumber AS building_number"], FOOTPRINT_CELL)
     numbers = without_copies(points.where("layer = 'housenumber'")).selectExpr(
         "country_code", "osm_id AS point_osm_id", "kind AS housenumber", "way.x", "way.y"
     )
@@ -180,7 +181,7 @@ def points_in_footprints(points: DataFrame, footprints: DataFrame) -> DataFrame:
         WHEN building_number = housenumber THEN 'same' ELSE 'differs' END"""
     return index.covering_points(numbers).selectExpr(
         "country_code", "point_osm_id", "building_osm_id", "housenumber", f"{agreement} AS agreement"
-    )
+    ).distinct()
 
 
 def match_report(addresses: DataFrame, by_name: DataFrame, by_relation: DataFrame, streets: DataFrame) -> DataFrame:
