@@ -70,6 +70,7 @@ def _recipe(spark: SparkSession, args: Namespace) -> extraction.Recipe:
     return extraction.Recipe(
         mapping_file.load(spark, args.mapping) if args.mapping else mapping_file.ADDRESS_RULES,
         Weights(**tomllib.loads(Files(spark, args.weights).read_text(args.weights)) if args.weights else {}),
+        args.dissolve,
     )
 
 
@@ -222,6 +223,7 @@ def _parser() -> ArgumentParser:
     for options in (extracting, running):
         for path in ("wiki", "mapping", "weights"):
             options.add_argument(f"--{path}", help=PATHS[path])
+        options.add_argument("--dissolve", action="store_true", help="unite the members of streets and buildings")
         options.add_argument(
             "--follow-members", action="store_true", help="keep ids through splits, merges and new source ids"
         )

@@ -26,11 +26,16 @@ class AddressBuild(Steps):
     steps wait for each other. Tables that grow with the roads and houses are stored as Parquet, so
     that a step which needs no geometry reads none. Roads and addresses are also bucketed by id, so
     that joining decisions back to them moves none.
+
+    With `dissolve`, finished streets and buildings have the union of their members as geometry, and
+    streets are ranked by its length. Otherwise members lie side by side, and overlaps count twice.
     """
 
-    def __init__(self, layers: Layers, wiki: DataFrame | None = None, weights: Weights = Weights()):
+    def __init__(
+        self, layers: Layers, wiki: DataFrame | None = None, weights: Weights = Weights(), dissolve: bool = False
+    ):
         super().__init__(layers.areas.sparkSession)
-        self.layers, self._wiki, self._weights = layers, wiki, weights
+        self.layers, self._wiki, self._weights, self._dissolve = layers, wiki, weights, dissolve
 
     @step
     def articles(self) -> DataFrame | None:
@@ -197,6 +202,8 @@ class AddressBuild(Steps):
     @step
     def ranked_streets(self) -> DataFrame:
         measured = self.moved_streets.withColumn("length_m", geodesic_length("segments"))
+        if self._dissolve:
+            measured = dissolve_streets(self.street_members).applied_to(measured)
         return importance.score_streets(measured.drop("segments"), self.finished_cities, self._weights)
 
     @step
@@ -205,6 +212,8 @@ class AddressBuild(Steps):
 
     @step
     def finished_buildings(self) -> DataFrame:
+        if self._dissolve:
+            return stage_table(dissolve_buildings(self.building_members).applied_to(self.buildings), "buildings")
         return stage_table(self.buildings, "buildings")
 
     @step

@@ -18,7 +18,7 @@ from placeloom.storage.scratch import stage_table
 
 
 class Dissolved(NamedTuple):
-    """The `objects` with their measures, and the `parts` of their `geometry` in degrees.
+    """The `objects` with their measures, and the `parts` of their `points`, `lines` or `polygons` in the plane.
 
     An ordinary object has one part. One that is too large for a task has several, which do not overlap.
     """
@@ -27,28 +27,38 @@ class Dissolved(NamedTuple):
     parts: DataFrame
 
     def save(self, path: str) -> DataFrame:
-        """Write every part with its object's columns, split by country. Returns the objects as read back.
+        """Write every part as `geometry` in degrees with its object's columns, split by country.
 
-        One part of each object is its `is_main_part`.
+        One part of each object `is_main_part`. Returns the objects as read back.
         """
-        parts = lookup(self.parts, self.objects, OBJECT_KEY).selectExpr(
+        geometry = geometry_in_degrees(**{kind: kind for kind in self._kinds})
+        drawn = self.parts.select(*OBJECT_KEY, "part", geometry.alias("geometry"))
+        parts = lookup(drawn, self.objects.drop("x", "y"), OBJECT_KEY).selectExpr(
             "* EXCEPT (part, main_part)", "part = main_part AS is_main_part"
         )
         return partitioned.save(parts, path).where("is_main_part").drop("is_main_part", "geometry")
 
+    def applied_to(self, merged: DataFrame) -> DataFrame:
+        """Undissolved streets or buildings with this geometry, position and measures instead, each still one row."""
+        whole = {kind: f"flatten(sort_array(collect_list({kind})))" for kind in self._kinds}
+        dissolved = summarize(self.parts, OBJECT_KEY, **whole).join(self.objects.drop("main_part"), OBJECT_KEY)
+        return merged.drop(*dissolved.drop(*OBJECT_KEY).columns).join(dissolved, OBJECT_KEY)
+
+    @property
+    def _kinds(self) -> list[str]:
+        return self.parts.drop(*OBJECT_KEY, "part").columns
+
 
 def dissolve_buildings(members: DataFrame, task_edges: int = TASK_EDGES) -> Dissolved:
     """Unite the footprints and points in `way` of each building, which is `country_code` and `osm_id`.
 
     Shared walls vanish and covered points are absorbed. Each building gets the `AREA_MEASURES`,
-    `n_loose_points`, and as `lon`, `lat` the surface point of its outline's corners or, without any
+    `n_loose_points`, and as position the surface point of its outline's corners or, without any
     footprint, the distinct point nearest the mean.
     """
     areas = Overlay(OBJECT_KEY, task_edges).union_areas(members)
-    parts = _numbered(areas.withColumns({
-        "geometry": geometry_in_degrees(points="points", polygons="polygons"),
-        "offers": surface.polygon_candidates(corners_only("polygons"), tolerance=surface.PLANE_TOLERANCE),
-    }).drop("polygons"))
+    stretches = surface.polygon_candidates(corners_only("polygons"), tolerance=surface.PLANE_TOLERANCE)
+    parts = _numbered(areas.withColumn("offers", stretches))
     totals = _totals(parts, AREA_MEASURES, n_loose_points="sum(size(points))")
 
     points = parts.select(*OBJECT_KEY, F.inline("points"))
@@ -59,16 +69,15 @@ def dissolve_buildings(members: DataFrame, task_edges: int = TASK_EDGES) -> Diss
         )
     )
     spots = cheapest_per_key(offers, OBJECT_KEY, "cost", surface.PLANE_TOLERANCE, ["x", "y"], ["is_point"])
-    objects = totals.join(spots.selectExpr(*OBJECT_KEY, *projection.lon_lat()), OBJECT_KEY)
-    return Dissolved(objects, parts.select(*OBJECT_KEY, "part", "geometry"))
+    objects = totals.join(spots.selectExpr(*OBJECT_KEY, "x", "y", *projection.lon_lat()), OBJECT_KEY)
+    return Dissolved(objects, parts.select(*OBJECT_KEY, "part", "points", "polygons"))
 
 
 def dissolve_streets(members: DataFrame, task_edges: int = TASK_EDGES) -> Dissolved:
     """Unite the lines in `way` of each street into a network, with the `NETWORK_MEASURES` and its true `length_m`."""
     networks = Overlay(OBJECT_KEY, task_edges).union_lines(members)
-    measured = {"geometry": geometry_in_degrees(lines="lines"), "length_m": geodesic_length("lines")}
-    parts = _numbered(networks.withColumns(measured).drop("lines"))
-    return Dissolved(_totals(parts, (*NETWORK_MEASURES, "length_m")), parts.select(*OBJECT_KEY, "part", "geometry"))
+    parts = _numbered(networks.withColumn("length_m", geodesic_length("lines")))
+    return Dissolved(_totals(parts, (*NETWORK_MEASURES, "length_m")), parts.select(*OBJECT_KEY, "part", "lines"))
 
 
 def members_of(finished: DataFrame, object_type: str) -> DataFrame:

@@ -23,10 +23,11 @@ log = logging.getLogger(__name__)
 
 
 class Recipe(NamedTuple):
-    """What an extraction imports, and how it ranks."""
+    """What an extraction imports, how it ranks, and whether it dissolves streets and buildings."""
 
     rules: ImportRules = ADDRESS_RULES
     weights: Weights = Weights()
+    dissolve: bool = False
 
 
 def extract(
@@ -51,7 +52,8 @@ def extract(
         if absent := sorted(set(codes) - set(countries.present_in(elements.positions()))):
             raise FileNotFoundError(f"{source_dir} holds no nodes of {', '.join(absent)}")
         layers = import_layers(elements, recipe.rules).write(temporary_folder(spark, "import").path)
-        return dumps.export(AddressBuild(layers, wiki, recipe.weights).tables(id_offset, known=known), dumps_dir, codes)
+        build = AddressBuild(layers, wiki, recipe.weights, recipe.dissolve)
+        return dumps.export(build.tables(id_offset, known=known), dumps_dir, codes)
 
 
 def extract_and_publish(

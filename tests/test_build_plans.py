@@ -1,9 +1,11 @@
 """How the address build stages its steps, and its parameters."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from placeloom.plans.hierarchy import buildings, queries, streets
 from placeloom.plans.hierarchy.build import AddressBuild
@@ -87,3 +89,21 @@ def test_dissolved_objects_are_written_with_their_attributes_and_geometry_in_deg
     (written,) = where(rows_of(spark.read.parquet(str(tmp_path / "streets" / "country_code=DE"))), osm_id=104)
     (drawn,) = where(built.build_streets, country_code="DE", osm_id=104)[0]["shape"].lines
     assert plain(written["geometry"]["lines"]) == [[pytest.approx(point) for point in sorted(to_degrees(drawn))]]
+
+
+def test_a_build_can_finish_with_dissolved_geometry_and_true_lengths(spark, traps_dir):
+    layers = Layers.read(spark, traps_dir).only("DE")
+    # Made-up overlaps: the first half of a road and a whole footprint are drawn once more.
+    halfway = "named_struct('x', (way[0].x + way[1].x) / 2, 'y', (way[0].y + way[1].y) / 2)"
+    road = layers.lines.where("osm_id = 104").withColumn("way", F.expr(f"array(way[0], {halfway})"))
+    lines, footprints = (
+        rows.union(added.withColumn("osm_id", F.lit(9000)))
+        for rows, added in ((layers.lines, road), (layers.buildings, layers.buildings.where("osm_id = 4")))
+    )
+    build = AddressBuild(replace(layers, lines=lines, buildings=footprints), dissolve=True)
+    build.prepare("finished_streets", "finished_buildings")
+    (street,) = build.finished_streets.where("osm_id = 104").collect()
+    (house,) = build.finished_buildings.where("osm_id = 4").collect()
+    (expected,) = where(Hierarchy.of(traps_dir).street_importance, country_code="DE", osm_id=104)
+    assert (street.osm_ids, len(street.lines), street.length_m) == ([104, 9000], 1, pytest.approx(expected["length_m"]))
+    assert (house.osm_ids, len(house.polygons)) == ([4, 9000], 1)
