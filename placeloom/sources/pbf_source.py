@@ -37,7 +37,7 @@ from pyspark.sql.types import StructType
 
 from placeloom import countries, schemas
 from placeloom.sources import pbf
-from placeloom.sources.extracts import ELEMENT, element_batch, file_system_of, find_extracts, opened
+from placeloom.sources.extracts import ELEMENT, element_batch, file_system_of, find_extracts, one_task_each, opened
 from placeloom.sources.tables import SCHEMAS, Elements
 from placeloom.storage.files import Files
 from placeloom.storage.scratch import stage_table
@@ -45,6 +45,7 @@ from placeloom.storage.scratch import stage_table
 BYTES_PER_TASK, FEWEST_BYTES_PER_TASK = 16 << 20, 1 << 20
 
 _ALWAYS = "spark_partition_id() >= 0"
+_RANGE_COLUMNS = {"uri": pa.string(), "country_code": pa.string(), "start": pa.int64(), "stop": pa.int64()}
 
 
 @dataclass
@@ -119,6 +120,9 @@ class PbfReader(DataSourceReader):
                     for kind, columns in pbf.elements(block, self.allowed["kind"], with_tags):
                         yield self._selected(element_batch(part.country_code, kind, columns))
 
+    def read_ranges(self, ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (found for batch in ranges for row in batch.to_pylist() for found in self.read(ByteRange(**row)))
+
     def _prune(self, uri: str, starts: range) -> range:
         """In a sorted file, a range holds the kinds from that of its first block to that of the next range's."""
         wanted = [rank for rank, kind in enumerate(pbf.KINDS) if kind in self.allowed["kind"]]
@@ -172,6 +176,7 @@ def read_pbf(spark: SparkSession, folder: str, codes: countries.Codes | None = N
     """The elements of some countries, or of all. A truncated or corrupt file is an error that names it.
 
     Only relations are decoded at once, since they are few and an import reads them several times.
+    The reader is planned in this process, because Spark would start new ones for every scan.
     """
     files = find_extracts(spark, folder, "*.pbf", codes)
     share = sum(file["size"] for file in files) // spark.sparkContext.defaultParallelism
@@ -180,12 +185,12 @@ def read_pbf(spark: SparkSession, folder: str, codes: countries.Codes | None = N
         "countries": json.dumps(sorted({file["country_code"] for file in files})),
         "bytes_per_task": min(max(share, FEWEST_BYTES_PER_TASK), BYTES_PER_TASK),
     }
-    register(spark)
 
     def scan(kind: str, without: str | None = None, **options: str) -> DataFrame:
         names = [name for name in SCHEMAS[f"map_{kind}s"].names if name != without]
         schema = StructType([ELEMENT["element_id" if name == f"{kind}_id" else name] for name in names])
-        reader = spark.read.format(PbfSource.name()).schema(schema).option("kinds", json.dumps([kind]))
-        return reader.options(**shared_options, **options).load().toDF(*names)
+        reader = PbfReader(shared_options | options | {"kinds": json.dumps([kind])}, schema)
+        ranges = one_task_each(spark, list(map(vars, reader.partitions())), **_RANGE_COLUMNS)
+        return ranges.mapInArrow(reader.read_ranges, schema).toDF(*names)
 
     return PbfElements(scan("node"), scan("way"), stage_table(scan("relation"), "relations"), scan)
