@@ -23,7 +23,7 @@ from placeloom.storage.scratch import materialize
 
 # The share of each learned language's texts that are recognized as known.
 COVERAGE = 0.93
-# A language with fewer texts to calibrate on goes by the limit of all together.
+# A language with fewer titles learns from all of them. With fewer to calibrate on, it goes by the pooled limit.
 FEWEST_TEXTS = 20
 
 
@@ -47,7 +47,9 @@ class OpenSetDetector:
         """
         files = Files(articles.sparkSession, path)
         files.write_text(f"{path}/calibration.json")
-        examples = materialize(examples_from(articles.where(f"NOT {one_of('lang', withheld)}")))
+        examples = examples_from(articles.where(f"NOT {one_of('lang', withheld)}"))
+        counted = lookup(examples, summarize(examples, ["lang"], n="count(*)"), ["lang"])
+        examples = materialize(counted.selectExpr("title", "lang", f"held_out AND n >= {FEWEST_TEXTS} AS held_out"))
         closed = LanguageDetector.train(examples.where("NOT held_out"), path)
         if not closed.priors:
             return cls(closed, {}, {})
