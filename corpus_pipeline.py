@@ -13,6 +13,13 @@ from placeloom.llm.quality_rules import RuleVerdicts
 from placeloom.llm.queries import pack_with_checksums, read_documents, standard_mixture
 from placeloom.storage.scratch import scratch_scope, temporary_folder
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A batch of texts is held several times over, by the JVM and by Python. A session's own setting stands."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES))
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep. Null and empty texts go; repeated rows share their verdict."""
@@ -29,6 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without words or without an id are linked with nothing and stay. Repeated rows share their verdict.
     """
+    _use_small_batches(spark)
     return NearDuplicates(shingle_words=5, min_percent=80).drop(docs)
 
 
@@ -45,6 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every copy of a document is packed, and `row_id` tells them apart. A null or empty text is one end id.
     """
+    _use_small_batches(spark)
     return pack_with_checksums(docs)
 
 
