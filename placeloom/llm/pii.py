@@ -23,7 +23,7 @@ from placeloom.functions.arrays import vectorized
 from placeloom.llm.kernels import pii_labelers
 from placeloom.llm.kernels.pii_labelers import GAZETTEER, Candidate, Gazetteer, Span, candidates, certain_spans
 from placeloom.llm.label_model import YES, Accuracy, LabelModel
-from placeloom.llm.logistic import fit_logistic, sigmoid
+from placeloom.llm.logistic import fit_logistic, logit, sigmoid
 from placeloom.llm.text import whole_text
 from placeloom.operators.relational import top_per_key
 from placeloom.schemas import DOUBLE, INT, TEXT, columns
@@ -116,9 +116,10 @@ def _read_gazetteer(table: DataFrame) -> Gazetteer:
 
 
 def _vote_weights(labelers: LabelModel) -> np.ndarray:
-    """Weights that give each labeler's no, abstention and yes their log-likelihood ratio, and all else nothing."""
+    """The log-likelihood ratios of each labeler's no, abstention and yes, then the log-odds without support."""
     ratios = [((1 - on_yes) / on_no, 1, on_yes / (1 - on_no)) for on_yes, on_no in labelers.accuracies.values()]
-    return np.pad(np.log(ratios).ravel(), (0, N_FEATURES - 3 * len(ratios)))
+    reserved = np.append(np.log(ratios), logit(_UNSUPPORTED))
+    return np.pad(reserved, (0, N_FEATURES - len(reserved)))
 
 
 def _example(candidate: Candidate, gazetteer: Gazetteer) -> tuple[str, list[int], list[int]]:
@@ -132,12 +133,13 @@ def _example(candidate: Candidate, gazetteer: Gazetteer) -> tuple[str, list[int]
         *(f"word {word}" for word in candidate.words[:1] + candidate.words[-1:]),
         *(f"before {word}" for word in candidate.before),
     ]
-    # The first features are the single votes, which no hashed trait may share a weight with.
-    n_reserved = 3 * len(votes)
+    # The first features are the single votes and the lack of any yes, which no hashed trait may share a weight with.
+    n_reserved = 3 * len(votes) + 1
     # Candidates that no labeler speaks for are by far the most. With shared weights they would drown the rest.
     is_supported, n_hashed = YES in votes, (N_FEATURES - n_reserved) // 2
     hashed = {n_reserved + 2 * (zlib.crc32(f"{kind} {trait}".encode()) % n_hashed) + is_supported for trait in traits}
-    return kind, votes, [3 * place + 1 + vote for place, vote in enumerate(votes) if is_supported] + sorted(hashed)
+    reserved = [3 * place + 1 + vote for place, vote in enumerate(votes)] if is_supported else [n_reserved - 1]
+    return kind, votes, reserved + sorted(hashed)
 
 
 @vectorized(_EXAMPLES)

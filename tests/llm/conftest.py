@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from placeloom.llm.tokens import Vocabulary
-from tests.llm.corpora import plan_of
+from tests.compare import plan_of
 
 
 @pytest.fixture(scope="session")

@@ -89,7 +89,3 @@ def assert_passes_columns_on(result: DataFrame, docs: DataFrame) -> pa.Table:
     assert result.dtypes == docs.dtypes
     assert all(set(table[name].to_pylist()) <= {"extra"} for name in CLASHING)
     return table
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -9,8 +9,8 @@ import pytest
 
 from placeloom.llm import exact_dedup, queries
 from tests.brute.rows import grouped
-from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import ascii_lower, assert_passes_columns_on, documents, frame, odd_rows, odd_texts, plan_of
+from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.llm.corpora import ascii_lower, assert_passes_columns_on, documents, frame, odd_rows, odd_texts
 
 
 def brute_force(rows):

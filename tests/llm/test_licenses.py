@@ -8,8 +8,8 @@ from placeloom.llm.license_texts import BASE_PHRASES, NAMES, NOTICES, TEMPLATES,
 from placeloom.llm.licenses import LicenseScan
 from placeloom.llm.queries import license_labels
 from tests.brute.rows import table
-from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import ascii_lower, documents, frame, odd_rows, odd_texts, plan_of, prose
+from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.llm.corpora import ascii_lower, documents, frame, odd_rows, odd_texts, prose
 
 
 def words_of(text: str | None) -> list[str]:

@@ -11,8 +11,8 @@ from placeloom.llm import queries
 from placeloom.llm.frames import BROADCAST_LIMIT
 from placeloom.llm.mixing import Mixture
 from tests.brute.rows import grouped, table
-from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import assert_passes_columns_on, documents, frame, odd_rows, odd_texts, plan_of, words_of
+from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.llm.corpora import assert_passes_columns_on, documents, frame, odd_rows, odd_texts, words_of
 
 
 def brute_force(rows):

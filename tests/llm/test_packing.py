@@ -14,8 +14,8 @@ from placeloom.llm.kernels.differencing import balanced_windows
 from placeloom.llm.packing import Packer
 from placeloom.llm.tokens import id_array
 from tests.brute.rows import grouped, table
-from tests.compare import rows_of
-from tests.llm.corpora import documents, frame, odd_rows, odd_texts, plan_of
+from tests.compare import plan_of, rows_of
+from tests.llm.corpora import documents, frame, odd_rows, odd_texts
 
 
 def textbook_loads(lengths, n_windows):

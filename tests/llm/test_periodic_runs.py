@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from placeloom.llm.kernels.text_index import SuffixArray, WaveletTree
 from placeloom.llm.periodic_runs import PeriodicRuns
-from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import assert_passes_columns_on, documents, frame, odd_rows, odd_texts, plan_of, words_of
+from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.llm.corpora import assert_passes_columns_on, documents, frame, odd_rows, odd_texts, words_of
 
 LETTERS = st.lists(st.integers(0, 2), min_size=1, max_size=40)
 

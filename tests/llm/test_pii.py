@@ -13,7 +13,7 @@ from placeloom.llm.kernels.pii_labelers import certain_spans
 from placeloom.llm.pii import ASSUMED_ACCURACY, N_FEATURES, PiiDetector
 from tests.brute.rows import grouped, table
 from tests.compare import rows_of
-from tests.llm.corpora import assert_passes_columns_on, documents, frame, junk, odd_rows, odd_texts, prose
+from tests.llm.corpora import assert_passes_columns_on, documents, frame, junk, odd_rows, odd_texts, prose, words_of
 
 
 def digits_in(text):
@@ -141,3 +141,4 @@ def test_names_that_the_corpus_never_had_are_found_by_their_votes(spark, sample_
     for text, name in cases.items():
         assert {text[span.start : span.end] for span, _ in fitted.find(text)} == {name}
     assert not fitted.find("with Xavier Kowalski under the General Public License")
+    assert not fitted.find(" ".join(f"{word} {day}.3.2019," for day, word in enumerate(words_of(odd_texts()[13]))))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from placeloom.storage.scratch import stage_table
+from placeloom.storage.scratch import materialize
 from tests.brute.rows import grouped
 from tests.compare import rows_of
 from tests.llm.corpora import DOCUMENTS, assert_passes_columns_on, documents, frame, junk, odd_rows, prose, words_of
@@ -23,10 +23,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, plain_ids,
     docs = frame(spark, rows + odd_rows())
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     stages = {}
-    monkeypatch.setattr(
-        corpus_pipeline, "stage_table", lambda rows, name: stages.setdefault(name, stage_table(rows, name))
-    )
 
+    def watched(name, stage):
+        return name, lambda *arguments: stages.setdefault(name, materialize(stage(*arguments)))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
     pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
     assert list(stages) == ["quality_rules", "exact_dedup", "near_dedup", "mixing", "packing"]
     fit, distinct, unlike, mixed = (
