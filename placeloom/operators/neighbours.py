@@ -116,26 +116,28 @@ def count_within(rows: DataFrame, on: Names, metres: float) -> DataFrame:
     Spots in crowded cells are not paired. They are counted through a tree, whose branches are added
     up whole where they lie in reach and are opened only along its rim.
     """
-    spot, place, step = [*_SPOT, *on], [*_CELL, *on], _step(metres)
-    piles = materialize(summarize(rows, spot, pile="count(*)"))
-    homes, queries = _at_home(piles, step), piles.drop("pile")
-    crowded = homes.groupBy(place).count().where(f"count > {TREE_TARGETS}").drop("count")
-    if crowded.count() == 0:
-        counts = pairs_within(queries, piles, on, metres)
-    else:
-        crowded = stage_table(crowded, "crowded-cells")
-        sparse = lookup(homes, crowded, place, "left_anti")
-        sparse = sparse.selectExpr(*on, "target_lon AS lon", "target_lat AS lat", "pile")
-        asking = lookup(_searching(queries, literal(float(metres)), step), crowded, place, "left_semi")
-        blocks = in_blocks(asking, place, "queries").join(
-            in_blocks(lookup(homes, crowded, place, "left_semi"), place, "targets"), place
-        )
-        found = _count_by_tree("queries", "targets", metres=float(metres))
-        counted = spread(blocks).withColumn("pile", found).selectExpr(*on, "inline(arrays_zip(queries, pile))")
-        counts = pairs_within(queries, sparse, on, metres).unionByName(counted.select(*on, "queries.*", "pile"), True)
+    spot = [*_SPOT, *on]
+    piles = summarize(rows, spot, pile="count(*)")
+    counts, is_crowded = _search_radius(piles.drop("pile"), piles, on, metres)
+    if is_crowded:
+        counts = _counts_in_crowds(stage_table(piles, "piles"), on, float(metres))
     return lookup(rows, summarize(counts, spot, n_neighbours="sum(pile) - 1"), spot)
 
 
+def _counts_in_crowds(piles: DataFrame, on: Names, metres: float) -> DataFrame:
+    """Rows of a spot and a `pile` that add up to all that is in its reach."""
+    place, homes, queries = [*_CELL, *on], _at_home(piles, _step(metres)), piles.drop("pile")
+    crowded = stage_table(homes.groupBy(place).count().where(f"count > {TREE_TARGETS}").drop("count"), "crowded-cells")
+    asking, dense = (
+        in_blocks(lookup(rows, crowded, place, "left_semi"), place, name)
+        for name, rows in (("queries", _searching(queries, literal(metres), _step(metres))), ("targets", homes))
+    )
+    counted = spread(asking.join(dense, place)).withColumn("pile", _count_by_tree("queries", "targets", metres=metres))
+    counted = counted.selectExpr(*on, "inline(arrays_zip(queries, pile))").select(*on, "queries.*", "pile")
+    sparse = lookup(homes, crowded, place, "left_anti").selectExpr(*on, "target_lon lon", "target_lat lat", "pile")
+    return counted.unionByName(pairs_within(queries, sparse, on, metres).drop("distance_m"))
+
+
 def _on_sphere(lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
     lon, lat = np.radians(lon), np.radians(lat)
     return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
