@@ -62,6 +62,7 @@ def import_files(
     """Import extracts by a mapping file, or else by the address rules, and return the tables as read back.
 
     Each declared table replaces `<target_dir>/imp_<table>.parquet`, or only its countries in `codes`.
+    Whatever else lies in that folder is left alone.
     """
     rules = mapping_file.load(spark, mapping_path) if mapping_path else ADDRESS_RULES
     paths = {name: table_path(target_dir, f"imp_{name}") for name in rules.tables}

@@ -49,7 +49,7 @@ def extract(
     codes = countries.normalize(codes)
     with scratch_scope(spark):
         elements = READERS[source_format](spark, source_dir, codes)
-        if absent := sorted(set(codes) - set(countries.present_in(elements.positions()))):
+        if absent := [code for code in codes if countries.only(elements.positions(), code).isEmpty()]:
             raise FileNotFoundError(f"{source_dir} holds no nodes of {', '.join(absent)}")
         layers = import_layers(elements, recipe.rules).write(temporary_folder(spark, "import").path)
         build = AddressBuild(layers, wiki, recipe.weights, recipe.dissolve)

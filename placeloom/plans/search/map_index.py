@@ -90,9 +90,9 @@ class MapIndex:
     def in_windows(self, windows: DataFrame) -> DataFrame:
         """Answer `window` for many rows with the `BOX` columns, of any sizes. Files that none touches stay unread.
 
-        Returns a window's other columns with those of each object but its geometry, once for each
-        distinct pair. Lines and polygons are joined one by one, so a long street is not copied
-        whole to every window along it, and only those on a window's edge are tested exactly.
+        Returns a window's other columns, which need names of their own, with those of each object but
+        its geometry, once for each distinct pair. Lines and polygons are joined one by one, so a long
+        street is not copied whole to every window along it, and only those on an edge are tested exactly.
         """
         asked = stage_table(windows.selectExpr("*", f"{_box(*BOX)} AS _window").drop(*BOX), "windows")
         span = _box("xmin_low", "ymin_low", "xmax_high", "ymax_high")
