@@ -8,6 +8,19 @@ from pyspark.sql import SparkSession
 from placeloom.session import open_session
 from tests import worlds
 
+CLUSTER_SETTINGS = r"^(yarn|mapreduce|dfs|ipc|ha|ftp|fs\.(s3a|azure|ftp)|hadoop\.security)\."
+
+
+def forget_cluster_defaults(session: SparkSession) -> None:
+    """Every scan and write serializes Hadoop's thousand default settings, which takes longer than a tiny job."""
+    settings = session._jsc.hadoopConfiguration()
+    # Loading these classes would bring all defaults back.
+    for name in ("mapred.JobConf", "mapreduce.Job", "hdfs.HdfsConfiguration"):
+        session._jvm.Class.forName(f"org.apache.hadoop.{name}")
+    session._jvm.org.apache.hadoop.fs.FileSystem.getLocal(settings)
+    for name in list(settings.getValByRegex(CLUSTER_SETTINGS)):
+        settings.unset(name)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -15,11 +28,12 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("OFF")
+    forget_cluster_defaults(session)
     return session
 
 
