@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from placeloom.functions.sql import Value, literal
 from placeloom.operators.relational import Names, summarize
 from placeloom.storage.files import Files
+from placeloom.storage.scratch import fixed_partitions
 
 ROWS_PER_FILE = 500_000
 ROW_GROUP_BYTES = 4 << 20
@@ -41,7 +42,7 @@ class ClusteredTable:
         control.write_text(f"{path}/_schema")
         keyed = rows.withColumns(dict(zip(sort_key, map(F.expr, order))))
         # A fixed number of ranges keeps those of a small table from being merged into one file.
-        n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_ranges = fixed_partitions(rows)
         ordered = keyed.repartitionByRange(n_ranges, *sort_key).sortWithinPartitions(*sort_key).drop(*sort_key)
         sizes = {"maxRecordsPerFile": rows_per_file, "parquet.block.size": ROW_GROUP_BYTES}
         ordered.write.options(**sizes).parquet(f"{path}/rows", "overwrite")

@@ -13,6 +13,7 @@ from placeloom.storage.files import OwnFolder
 BUCKETED_STAGES = "spark.placeloom.bucketedStages"
 
 _SCOPE = "placeloom.scratch"
+_FEWEST_PARTITION_BYTES = 4 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,14 +73,21 @@ def stage_table(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def fixed_partitions(rows: DataFrame) -> int:
+    """For a shuffle that Spark cannot coalesce: the session's number of partitions, or fewer for few bytes."""
+    spark = rows.sparkSession
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    enough = max(spark.sparkContext.defaultParallelism, n_bytes // _FEWEST_PARTITION_BYTES)
+    return min(enough, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def stage_bucketed(rows: DataFrame, label: str, keys: Sequence[str], distinct_on: Sequence[str] = ()) -> DataFrame:
     """Like `stage_table`, in buckets sorted by `keys`, so that no join on those shuffles these rows again.
 
     The one shuffle into the buckets also drops the copies that agree in the keys and `distinct_on`.
     Buckets need a catalog table, which is dropped as soon as it has been read.
     """
-    spark = rows.sparkSession
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark, n_buckets = rows.sparkSession, fixed_partitions(rows)
     placed = rows.repartition(n_buckets, *keys).dropDuplicates([*keys, *distinct_on])
     if spark.conf.get(BUCKETED_STAGES, "true") != "true":
         return stage_table(placed, label)

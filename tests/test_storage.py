@@ -54,3 +54,10 @@ def test_killed_holder_only_delays_the_next_and_its_files_are_left_alone(spark,
     with Lease(spark, str(tmp_path), lifetime=3):
         assert time.monotonic() - started > 2.5
     assert heartbeat.exists()
+
+
+def test_only_large_tables_get_all_shuffle_partitions(spark, setting):
+    setting("spark.sql.shuffle.partitions", "5000")
+    small, large = spark.range(10), spark.range(10**15)
+    assert scratch.fixed_partitions(small) == spark.sparkContext.defaultParallelism
+    assert scratch.fixed_partitions(large) == scratch.fixed_partitions(large.join(large, "id")) == 5000
