@@ -53,20 +53,7 @@ class Overlay:
 
         Points, given as by `planar.as_polygons`, remain as distinct `points` unless they are covered.
         """
-        pending, light, spread = self._staged(shapes, overlay.outline_of("way")), [], []
-        earlier_size = None
-        while True:
-            few, many = self._by_weight(pending)
-            light.append(few.select(GROUP, "segments"))
-            if many is None:
-                break
-            if earlier_size:
-                spread.append(many.where(f"n_edges > {_WORTHWHILE_SHARE} * {earlier_size}").select(GROUP, "segments"))
-                many = many.where(f"n_edges <= {_WORTHWHILE_SHARE} * {earlier_size}")
-            salted = many.selectExpr("*", f"pmod(xxhash64(segments), ceil(n_edges / {self.task_edges})) AS salt")
-            batches, earlier_size = summarize(salted, [GROUP, "n_edges", "salt"], outlines=_EACH_ONCE), "n_before"
-            merged = batches.select(GROUP, "n_edges", overlay.united("outlines")).toDF(GROUP, earlier_size, "segments")
-            pending = stage_table(merged, "batch-outlines")
+        light, spread = self._melted(self._staged(shapes, overlay.outline_of("way")))
         gathered = summarize(union_all(light), [GROUP], outlines=_EACH_ONCE)
         areas = [gathered.select(GROUP, tracing.polygons_of(overlay.united("outlines")).alias("area"))]
         if spread:
@@ -124,6 +111,24 @@ class Overlay:
         heavy = stage_table(heavy, "heavy-groups")
         return lookup(rows, heavy, [GROUP], "left_anti"), lookup(rows, heavy, [GROUP], "inner")
 
+    def _melted(self, outlines: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+        """Unite heavy groups in salted batches. Returns the outlines of light groups, and of those that stay heavy."""
+        outlines, light, spread = outlines.selectExpr("*", "DOUBLE('inf') AS n_before"), [], []
+        has_shrunk = f"n_edges <= {_WORTHWHILE_SHARE} * n_before"
+        while True:
+            few, many = self._by_weight(outlines)
+            light.append(few.select(GROUP, "segments"))
+            if many is None:
+                # Before the first pass no group has failed to shrink.
+                return light, spread[1:]
+            spread.append(many.where(f"NOT {has_shrunk}").select(GROUP, "segments"))
+            salted = many.where(has_shrunk).selectExpr(
+                GROUP, "segments", "n_edges AS n_before",
+                f"pmod(xxhash64(segments), ceil(n_edges / {self.task_edges})) AS salt",
+            )
+            batches = summarize(salted, [GROUP, "n_before", "salt"], segments=_EACH_ONCE)
+            outlines = stage_table(batches.withColumn("segments", overlay.united("segments")), "batch-outlines")
+
     def _tiled(self, rows: DataFrame, gather: str) -> DataFrame:
         """The `segments` in each `tile` of the coarsest grid that, by a sample, overfills none of a group's tiles."""
         stride = max(self.task_edges // _SAMPLES_PER_TILE, 1)
