@@ -13,14 +13,18 @@ from pyspark.sql import Column, DataFrame
 from placeloom.functions import grid, planar, predicates
 from placeloom.functions.sql import literal
 from placeloom.operators.crowding import salted_join
-from placeloom.operators.relational import Names, compute_once, summarize
+from placeloom.operators.relational import Names, compute_once, lookup, summarize
 from placeloom.storage.scratch import materialize
 
 FINEST_CELL = 512.0
 GRID_RATIO = 8
-# An index that is measured to be smaller than this is broadcast; a larger one is shuffled and salted.
+# An index that is measured to be smaller than this is broadcast; a larger one is shuffled.
 MAX_BROADCAST_BYTES = 16 << 20
+# With no more tiles in any cell, work follows bytes, and adaptive execution spreads it without salting.
+MAX_UNSALTED_TILES = 256
 
+# Cells share so many counters per grid, which bounds the fullest without a pass of its own.
+_COUNTERS = 2048
 _BYTES_PER_TILE = 256
 _TILE_KEY = [*grid.CELL, "cell_size", "country_code"]
 _INTERNAL = {*grid.CELL, "cell_size", "area_box", "tile", "n_tiles", "way"}
@@ -56,12 +60,14 @@ def _own_columns(*frames: DataFrame) -> list[str]:
 class AreaIndex:
     """Tiled areas, ready to be joined with points, lines and areas of the same `country_code`.
 
-    `grids` maps each cell size in use to the most tiles that one area has on it.
+    `grids` maps each cell size in use to the most tiles that one area has on it. No cell holds more
+    than `most_per_cell` tiles.
     """
 
     tiles: DataFrame
     grids: dict[float, int]
     n_bytes: int
+    most_per_cell: int
 
     @classmethod
     def of(cls, areas: DataFrame, carry: Names, finest: float = FINEST_CELL) -> "AreaIndex":
@@ -76,8 +82,11 @@ class AreaIndex:
         # With twice the other side's slack, whatever lies in an area finds a tile in each of its cells.
         tiles = materialize(_cut(sized, grid.tiles("way", "cell_size", margin=grid.SLACK), "tile"))
         n_bytes = f"sum(length(tile.segments) + {_BYTES_PER_TILE})"
-        grids = summarize(tiles, ["cell_size"], most="max(n_tiles)", n_bytes=n_bytes).collect()
-        return cls(tiles, {row.cell_size: row.most for row in sorted(grids)}, sum(row.n_bytes for row in grids))
+        hashed = tiles.selectExpr("*", f"pmod(xxhash64(cell_x, cell_y), {_COUNTERS}) AS counter")
+        counts = summarize(hashed, ["cell_size", "counter"], most="max(n_tiles)", n_bytes=n_bytes, n="count(*)")
+        counts = sorted(counts.drop("counter").collect())
+        grids = {size: most for size, most, *_ in counts}
+        return cls(tiles, grids, sum(n_bytes for _, _, n_bytes, _ in counts), max((n for *_, n in counts), default=0))
 
     def labelled(self, labels: DataFrame, on: Names) -> "AreaIndex":
         """Keep some of the areas, given as one row each in `labels`, and carry its columns along."""
@@ -141,6 +150,8 @@ class AreaIndex:
         tiles = self.tiles.hint(self._strategy)
         if self._strategy == "broadcast":
             return visits.join(tiles, _TILE_KEY)
+        if self.most_per_cell <= MAX_UNSALTED_TILES:
+            return lookup(visits, tiles, _TILE_KEY, "inner")
         return salted_join(visits, tiles, _TILE_KEY).rows
 
     def _near_points(self, points: DataFrame) -> DataFrame:

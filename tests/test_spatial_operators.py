@@ -79,10 +79,12 @@ def pairs_where(lefts, rights, test):
 
 
 @pytest.fixture(
-    params=[(1, 128.0, 1 << 30), (2, 512.0, 0), (3, 333.3, 1 << 30)], ids=["fine", "shuffled", "off-lattice"]
+    params=[(1, 128.0, 1 << 30, 0), (2, 512.0, 0, 0), (3, 333.3, 1 << 30, 0), (4, 512.0, 0, 1000)],
+    ids=["fine", "salted", "off-lattice", "shuffled"],
 )
 def scene(request, spark, monkeypatch):
-    seed, finest, broadcast_limit = request.param
+    seed, finest, broadcast_limit, unsalted_limit = request.param
+    monkeypatch.setattr(containment, "MAX_UNSALTED_TILES", unsalted_limit)
     monkeypatch.setattr(containment, "MAX_BROADCAST_BYTES", broadcast_limit)
     monkeypatch.setattr(containment, "GRID_RATIO", 2)
     monkeypatch.setattr(crowding, "PAIRS_PER_SALT", 200)
