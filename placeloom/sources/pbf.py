@@ -48,6 +48,9 @@ def blocks_in(file: pa.NativeFile, start: int, stop: int) -> Iterator[Message]:
     while at < size and (at < stop or not _BLOCK_OPENING.match(file.read_at(_OPENING_BYTES, at))):
         content, at = _extent(file, at, b"OSMData")
         yield _inflate(file.read_at(at - content, content))
+    if at < size:
+        # The next range would pass over a block that is cut off, taking it for chance bytes.
+        _extent(file, at, b"OSMData")
     if _find_block(file, stop, at) is not None:
         raise ValueError(f"the block that ends at byte {at} holds what looks like another; read the file in one range")
 

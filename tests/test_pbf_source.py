@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.datasource import EqualTo
 
 from placeloom.sources import pbf_source
-from placeloom.sources.extracts import ELEMENT
+from placeloom.sources.extracts import ELEMENT, UnreadableFile
 from tests.test_sources import PBF_HEADER, block, message, put, steps
 
 SORTED_HEADER = block(b"OSMHeader", message((4, b"OsmSchema-V0.6"), (5, b"Sort.Type_then_ID")))
@@ -88,3 +88,11 @@ def test_a_block_inside_a_tag_is_an_error_and_never_data(read):
     nested = way(1, "note", NODES[1].decode("latin-1"), field=1, compress=bytes)
     with pytest.raises(Exception, match="cannot read"):
         read(nested, kinds=["node"], header=PBF_HEADER, bytes_per_task=len(PBF_HEADER) + 5).collect()
+
+
+@pytest.mark.parametrize("n_bytes", [1, 29, 300])
+def test_a_cut_off_block_is_an_error_in_whichever_range_it_begins(tmp_path, n_bytes):
+    folder = put(tmp_path, "AT/map.osm.pbf", b"".join([SORTED_HEADER, *NODES[:5], *WAYS[:2], RELATIONS[0][:-1]]))
+    reader = pbf_source.PbfReader({"path": folder, "bytes_per_task": n_bytes, "kinds": '["relation"]'}, ELEMENT)
+    with pytest.raises(UnreadableFile, match="ends within a block"):
+        [batch for part in reader.partitions() for batch in reader.read(part)]
