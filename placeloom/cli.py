@@ -61,7 +61,8 @@ def _gazetteer(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _checks(spark: SparkSession, args: Namespace) -> Checks:
     flags = FlagTable(spark, f"{args.checks}/flags") if args.checks else None
-    return Checks(args.key_checks, args.validation, flags, _wiki(spark, args), _gazetteer(spark, args))
+    outside = _wiki(spark, args), _gazetteer(spark, args)
+    return Checks(args.key_checks, args.validation, flags, *outside, args.follow_members)
 
 
 def _recipe(spark: SparkSession, args: Namespace) -> extraction.Recipe:
@@ -224,14 +225,13 @@ def _parser() -> ArgumentParser:
         for path in ("wiki", "mapping", "weights"):
             options.add_argument(f"--{path}", help=PATHS[path])
         options.add_argument("--dissolve", action="store_true", help="unite the members of streets and buildings")
-        options.add_argument(
-            "--follow-members", action="store_true", help="keep ids through splits, merges and new source ids"
-        )
     extracting.add_argument("--id-offset", type=int, default=0, help="ids start above this number")
     extracting.add_argument("--keep-ids-of", metavar="STORE", help="objects that this store knows keep their ids")
     running.add_argument("--keep-ids", action="store_true", help="objects that the store knows keep their ids")
     restoring = command(restore_dumps, "dumps", "store")
     restoring.add_argument("--wiki", help=PATHS["wiki"])
+    for options in (extracting, restoring, running):
+        options.add_argument("--follow-members", action="store_true", help="kept ids survive splits and merges")
     for options in (restoring, running):
         options.add_argument("--gazetteer", help=PATHS["gazetteer"])
         options.add_argument("--checks", help="folder of the flags table; without it no flags are raised")
