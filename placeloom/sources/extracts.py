@@ -1,18 +1,20 @@
 """What the readers of map extract files share. Files lie at `<folder>/<country code>/<any name>`."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from placeloom import countries, schemas
 from placeloom.functions.text import tag_list
 from placeloom.operators.relational import union_all
-from placeloom.sources.tables import Elements
+from placeloom.sources.tables import SCHEMAS, Elements
 from placeloom.storage.files import Files
 from placeloom.storage.scratch import stage_table
 
@@ -28,6 +30,9 @@ ELEMENT = schemas.columns(
 )
 ARROW_ELEMENT = to_arrow_schema(ELEMENT)
 
+# Reads some columns of `ELEMENT` for one kind: of all its elements, or of those with one of some tag keys.
+Scan = Callable[[str, StructType, Collection[str] | None], DataFrame]
+
 
 class UnreadableFile(ValueError):
     """A source file is truncated, corrupt or not in the expected format."""
@@ -74,14 +79,28 @@ def element_batch(country_code: str, kind: str, columns: dict) -> pa.RecordBatch
     return pa.record_batch(arrays, schema=ARROW_ELEMENT)
 
 
-def split_by_kind(decoded: DataFrame) -> Elements:
-    """Decode once, and serve the three element tables from the stored result."""
-    stored = stage_table(decoded, "elements")
-    kinds = {"node": schemas.NODES, "way": schemas.WAYS, "relation": schemas.RELATIONS}
-    return Elements(*(
-        stored.where(f"kind = '{kind}'").withColumnRenamed("element_id", f"{kind}_id").selectExpr(*schema.names)
-        for kind, schema in kinds.items()
-    ))
+@dataclass(frozen=True)
+class ElementsInFiles(Elements):
+    """Elements that are still in their files, so that asking for fewer nodes, or for less of them, decodes less."""
+
+    scan: Scan
+
+    @classmethod
+    def of(cls, scan: Scan) -> "ElementsInFiles":
+        """Only relations are decoded at once, since they are few and an import reads them several times."""
+        return cls(_table(scan, "node"), _table(scan, "way"), stage_table(_table(scan, "relation"), "relations"), scan)
+
+    def nodes_with(self, keys: Collection[str]) -> DataFrame:
+        return _table(self.scan, "node", any_tag=sorted(keys))
+
+    def positions(self) -> DataFrame:
+        return _table(self.scan, "node", without="tags")
+
+
+def _table(scan: Scan, kind: str, without: str | None = None, any_tag: Collection[str] | None = None) -> DataFrame:
+    names = [name for name in SCHEMAS[f"map_{kind}s"].names if name != without]
+    schema = StructType([ELEMENT["element_id" if name == f"{kind}_id" else name] for name in names])
+    return scan(kind, schema, any_tag).toDF(*names)
 
 
 def listing(elements: Elements) -> DataFrame:

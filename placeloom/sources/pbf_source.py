@@ -21,8 +21,8 @@ that the loaded frame is always filtered alike. `read_where` makes sure of that.
 import json
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Collection, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from functools import partial
 from pathlib import PurePosixPath
 from urllib.parse import quote
@@ -37,10 +37,17 @@ from pyspark.sql.types import StructType
 
 from placeloom import countries, schemas
 from placeloom.sources import pbf
-from placeloom.sources.extracts import ELEMENT, element_batch, file_system_of, find_extracts, one_task_each, opened
-from placeloom.sources.tables import SCHEMAS, Elements
+from placeloom.sources.extracts import (
+    ELEMENT,
+    ElementsInFiles,
+    element_batch,
+    file_system_of,
+    find_extracts,
+    one_task_each,
+    opened,
+)
+from placeloom.sources.tables import Elements
 from placeloom.storage.files import Files
-from placeloom.storage.scratch import stage_table
 
 BYTES_PER_TASK, FEWEST_BYTES_PER_TASK = 16 << 20, 1 << 20
 
@@ -159,23 +166,9 @@ def read_where(spark: SparkSession, folder: str, condition: str, **options: list
     return reader.load(Files(spark, folder).uri(folder), single_scan=True).where(condition).where(_ALWAYS)
 
 
-@dataclass(frozen=True)
-class PbfElements(Elements):
-    """Elements that are still in their files, so that asking for fewer nodes, or for less of them, decodes less."""
-
-    scan: Callable[..., DataFrame] = field(repr=False)
-
-    def nodes_with(self, keys: Collection[str]) -> DataFrame:
-        return self.scan("node", any_tag=json.dumps(sorted(keys)))
-
-    def positions(self) -> DataFrame:
-        return self.scan("node", without="tags")
-
-
 def read_pbf(spark: SparkSession, folder: str, codes: countries.Codes | None = None) -> Elements:
     """The elements of some countries, or of all. A truncated or corrupt file is an error that names it.
 
-    Only relations are decoded at once, since they are few and an import reads them several times.
     The reader is planned in this process, because Spark would start new ones for every scan.
     """
     files = find_extracts(spark, folder, "*.pbf", codes)
@@ -186,11 +179,10 @@ def read_pbf(spark: SparkSession, folder: str, codes: countries.Codes | None = N
         "bytes_per_task": min(max(share, FEWEST_BYTES_PER_TASK), BYTES_PER_TASK),
     }
 
-    def scan(kind: str, without: str | None = None, **options: str) -> DataFrame:
-        names = [name for name in SCHEMAS[f"map_{kind}s"].names if name != without]
-        schema = StructType([ELEMENT["element_id" if name == f"{kind}_id" else name] for name in names])
-        reader = PbfReader(shared_options | options | {"kinds": json.dumps([kind])}, schema)
+    def scan(kind: str, schema: StructType, any_tag: Collection[str] | None) -> DataFrame:
+        wanted = {"kinds": [kind]} | ({} if any_tag is None else {"any_tag": list(any_tag)})
+        reader = PbfReader(shared_options | {name: json.dumps(one) for name, one in wanted.items()}, schema)
         ranges = one_task_each(spark, list(map(vars, reader.partitions())), **_RANGE_COLUMNS)
-        return ranges.mapInArrow(reader.read_ranges, schema).toDF(*names)
+        return ranges.mapInArrow(reader.read_ranges, schema)
 
-    return PbfElements(scan("node"), scan("way"), stage_table(scan("relation"), "relations"), scan)
+    return ElementsInFiles.of(scan)

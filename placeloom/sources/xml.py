@@ -7,61 +7,76 @@ malformed file cannot pass unnoticed.
 What looks like a tag may lie in a comment, a CDATA section or a processing instruction. So each
 byte range is first scanned for every state that it could begin in, and chaining the answers tells
 which one it does begin in, and thereby where its first true element opens.
+
+That scan also notes the kinds of elements in each range. Extracts list their nodes, ways and
+relations in turn, so the table of one kind opens little more than its own share of a file.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import partial
 from itertools import pairwise
-from xml.parsers import expat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from placeloom import countries
-from placeloom.sources.extracts import ELEMENT, element_batch, find_extracts, one_task_each, opened, split_by_kind
+from placeloom.functions.arrays import expand, offsets
+from placeloom.sources.extracts import ElementsInFiles, element_batch, find_extracts, one_task_each, opened
+from placeloom.sources.markup import CLOSERS, Tags, checked_markup
 from placeloom.sources.tables import Elements
 
 BYTES_PER_TASK = 32 << 20
 
 _CHUNK_BYTES = 1 << 20
 _KINDS = ("node", "way", "relation")
-_OPENING_TAG = re.compile(rb"<(?:node|way|relation)\s")
-# How each kind of section without markup opens and closes. A state is the pending closer, if any.
-_CLOSERS = {b"<!--": b"-->", b"<![CDATA[": b"]]>", b"<?": b"?>"}
-_OPENER = re.compile(b"|".join(map(re.escape, _CLOSERS)))
-_STATES = [b"", *_CLOSERS.values()]
+_OPENING_TAG = re.compile(rb"<(?:node|way|relation)[\s/>]")
+_OPENER = re.compile(b"|".join(map(re.escape, CLOSERS)))
+# A state is the closer of the section without markup that is pending, if any.
+_STATES = [b"", *CLOSERS.values()]
 _RANGE = {"uri": pa.string(), "start": pa.int64(), "end": pa.int64()}
 
 
 def read_xml(
     spark: SparkSession, folder: str, codes: countries.Codes | None = None, bytes_per_task: int = BYTES_PER_TASK
 ) -> Elements:
-    """Read `<folder>/<country code>/*.osm`, in UTF-8. A malformed file is an error that names it."""
-    files = find_extracts(spark, folder, "*.osm", codes)
-    cuts = _find_cuts(spark, [file for file in files if file["size"] > bytes_per_task], bytes_per_task)
-    parts = [
-        file | {"start": start, "end": end}
+    """Read `<folder>/<country code>/*.osm`, in UTF-8 and without a document type.
+
+    A malformed part is an error that names its file, raised when a table with rows in that part is read.
+    """
+    parts = _plan_parts(spark, find_extracts(spark, folder, "*.osm", codes), bytes_per_task)
+
+    def scan(kind: str, schema: StructType, any_tag: Collection[str] | None) -> DataFrame:
+        own = [part for part in parts if kind in part["kinds"]]
+        read = partial(_read_parts, kind=kind, names=schema.names, any_tag=any_tag)
+        return one_task_each(spark, own, **_RANGE, country_code=pa.string()).mapInArrow(read, schema)
+
+    return ElementsInFiles.of(scan)
+
+
+def _plan_parts(spark: SparkSession, files: list[dict], step: int) -> list[dict]:
+    """Cut files where an element opens, about every `step` bytes, and tell the `kinds` that a part may hold.
+
+    One row per task is collected. A part without elements has all kinds, so that it is still checked.
+    """
+    kinds_from = {file["uri"]: {0: _KINDS} for file in files}
+    large = [file for file in files if file["size"] > step]
+    if ranges := [file | {"start": at, "end": at + step} for file in large for at in range(0, file["size"], step)]:
+        scans = one_task_each(spark, ranges, **_RANGE).mapInArrow(
+            _scan_ranges, "uri STRING, start BIGINT, outcomes ARRAY<ARRAY<BIGINT>>, kinds ARRAY<STRING>"
+        )
+        state = 0
+        for uri, start, outcomes, kinds in sorted(scans.collect()):
+            state, *first_element = outcomes[state if start else 0]
+            kinds_from[uri] |= dict.fromkeys(first_element if start else [0], kinds)
+    return [
+        file | {"start": start, "end": end, "kinds": kinds_from[file["uri"]][start]}
         for file in files
-        for start, end in pairwise([0, *cuts.get(file["uri"], []), file["size"]])
+        for start, end in pairwise([*kinds_from[file["uri"]], file["size"]])
     ]
-    work = one_task_each(spark, parts, **_RANGE, country_code=pa.string())
-    return split_by_kind(work.mapInArrow(_parse_parts, ELEMENT))
-
-
-def _find_cuts(spark: SparkSession, files: list[dict], step: int) -> dict[str, list[int]]:
-    """For each file, where an element opens, about every `step` bytes. One row per task is collected."""
-    if not files:
-        return {}
-    ranges = [file | {"start": at, "end": at + step} for file in files for at in range(0, file["size"], step)]
-    scans = one_task_each(spark, ranges, **_RANGE).mapInArrow(
-        _scan_ranges, "uri STRING, start BIGINT, outcomes ARRAY<ARRAY<BIGINT>>"
-    )
-    cuts, state = {file["uri"]: [] for file in files}, 0
-    for uri, start, outcomes in sorted(scans.collect()):
-        state, *first_element = outcomes[state if start else 0]
-        cuts[uri] += first_element if start else []
-    return cuts
 
 
 def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +85,13 @@ def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, end = _after_bracket(file, part["start"]) if part["start"] else 0, _after_bracket(file, part["end"])
             data = file.read_at(end - start, start)
         outcomes = [_scan(data, start, closer) for closer in _STATES]
-        yield pa.RecordBatch.from_pylist([{"uri": part["uri"], "start": part["start"], "outcomes": outcomes}])
+        kinds = [kind for kind in _KINDS if _mentions(data, kind)] or _KINDS
+        found = {"uri": part["uri"], "start": part["start"], "outcomes": outcomes, "kinds": kinds}
+        yield pa.RecordBatch.from_pylist([found])
+
+
+def _mentions(data: bytes, kind: str) -> bool:
+    return f"<{kind}".encode() in data
 
 
 def _after_bracket(file: pa.NativeFile, at: int) -> int:
@@ -90,78 +111,76 @@ def _scan(data: bytes, offset: int, closer: bytes) -> list[int]:
             first_element = [offset + tag.start()]
         if not opener:
             return [0, *first_element]
-        at, closer = opener.end(), _CLOSERS[opener[0]]
+        at, closer = opener.end(), CLOSERS[opener[0]]
     return [_STATES.index(closer), *first_element]
 
 
-def _parse_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_parts(
+    batches: Iterator[pa.RecordBatch], kind: str, names: list[str], any_tag: Collection[str] | None
+) -> Iterator[pa.RecordBatch]:
     for part in (row for batch in batches for row in batch.to_pylist()):
-        collector, start, end = _Collector(part["country_code"]), part["start"], part["end"]
+        start, end = part["start"], part["end"]
         with opened(part["uri"]) as file:
-            yield from collector.feed(b"<osm>" if start else b"")
-            for at in range(start, end, _CHUNK_BYTES):
-                yield from collector.feed(file.read_at(min(_CHUNK_BYTES, end - at), at))
-            yield from collector.feed(b"</osm>" if end < file.size() else b"", final=True)
-
+            head, tail = b"<osm>" if start else b"", b"</osm>" if end < file.size() else b""
+            for portion in _portions(checked_markup(b"".join([head, file.read_at(end - start, start), tail]))):
+                if _mentions(portion, kind):
+                    columns = element_columns(Tags(portion), kind, "tags" in names, any_tag)
+                    yield element_batch(part["country_code"], kind, columns).select(names)
 
-class _Collector:
-    """Notes the parser's events, and turns them into elements column by column."""
 
-    _ATTRIBUTES = pa.struct(dict.fromkeys(("id", "lon", "lat", "k", "v", "type", "ref", "role"), pa.string()))
+def _portions(markup: bytes) -> Iterator[bytes]:
+    """Whole elements, about as many at a time as stay in the processor's cache."""
+    start = 0
+    while opening := _OPENING_TAG.search(markup, start + _CHUNK_BYTES):
+        yield markup[start : opening.start()]
+        start = opening.start()
+    yield markup[start:]
 
-    def __init__(self, country_code: str):
-        self._country_code, self._opened, self._closed = country_code, [], []
-        self._parser = expat.ParserCreate()
-        self._parser.StartElementHandler, self._parser.EndElementHandler = self._open, self._close
 
-    def _open(self, name: str, attributes: dict[str, str]) -> None:
-        self._opened += name, attributes
-
-    def _close(self, name: str) -> None:
-        if name in _KINDS:
-            self._closed.append(len(self._opened))
-
-    def feed(self, chunk: bytes, final: bool = False) -> Iterator[pa.RecordBatch]:
-        """Parse on, and give the elements that are now complete."""
-        self._parser.Parse(chunk, final)
-        if not self._closed:
-            return
-        ends, n_done = np.array(self._closed) // 2, self._closed[-1]
-        done, self._opened, self._closed = self._opened[:n_done], self._opened[n_done:], []
-        names, attributes = np.array(done[0::2], object), pa.array(done[1::2], self._ATTRIBUTES)
-        starts = np.flatnonzero(np.isin(names, _KINDS))
-        if len(starts) != len(ends) or np.any(starts[1:] < ends[:-1]):
-            raise ValueError("an element within an element")
-        for kind in _KINDS:
-            if np.any(own := names[starts] == kind):
-                yield element_batch(self._country_code, kind, _columns(kind, names, attributes, starts[own], ends[own]))
-
-
-def _columns(kind: str, names: np.ndarray, attributes: pa.Array, starts: np.ndarray, ends: np.ndarray) -> dict:
-    """The elements of one kind, each of which spans the XML tags from its start up to its end."""
+def element_columns(tags: Tags, kind: str, with_tags: bool = True, any_tag: Collection[str] | None = None) -> dict:
+    """The elements of one kind, or only those with a key in `any_tag`. Of the others nothing is decoded but keys."""
+    starts, ends = _spans(tags, kind)
 
     def values(places: np.ndarray, attribute: str, as_type: pa.DataType = pa.string()) -> pa.Array:
-        found = attributes.field(attribute).take(places)
+        found = tags.values(places, attribute)
         if found.null_count:
             raise ValueError(f"the attribute {attribute} is missing")
         return found.cast(as_type)
 
-    def children(name: str) -> tuple[pa.Array, np.ndarray]:
-        places = starts[0] + np.flatnonzero(names[starts[0] :] == name)
-        places = places[places < ends[np.searchsorted(starts, places) - 1]]
-        return pa.array(np.append(np.searchsorted(places, starts), len(places)), pa.int32()), places
-
-    bounds, tags = children("tag")
-    columns = {
-        "element_id": values(starts, "id", pa.int64()),
-        "tags": pa.MapArray.from_arrays(bounds, values(tags, "k"), values(tags, "v")),
-    }
+    def children(name: str) -> tuple[np.ndarray, np.ndarray]:
+        named = tags.named(name)
+        owner, nth = expand(np.searchsorted(named, starts), np.searchsorted(named, ends))
+        return owner, named[nth]
+
+    def bounds(owner: np.ndarray) -> pa.Array:
+        return offsets(np.bincount(owner, minlength=len(starts)))
+
+    if any_tag is not None:
+        owner, pairs = children("tag")
+        is_wanted = pc.is_in(values(pairs, "k"), pa.array(list(any_tag), pa.string()))
+        wanted = np.unique(owner[is_wanted.to_numpy(zero_copy_only=False)])
+        starts, ends = starts[wanted], ends[wanted]
+    columns = {"element_id": values(starts, "id", pa.int64())}
+    if with_tags:
+        owner, pairs = children("tag")
+        columns["tags"] = pa.MapArray.from_arrays(bounds(owner), values(pairs, "k"), values(pairs, "v"))
     if kind == "node":
         return columns | {axis: values(starts, axis, pa.float64()) for axis in ("lon", "lat")}
-    bounds, parts = children("nd" if kind == "way" else "member")
+    owner, parts = children("nd" if kind == "way" else "member")
     refs = values(parts, "ref", pa.int64())
     if kind == "way":
-        return columns | {"refs": pa.ListArray.from_arrays(bounds, refs)}
-    fields = [values(parts, "type"), refs, attributes.field("role").take(parts).fill_null("")]
+        return columns | {"refs": pa.ListArray.from_arrays(bounds(owner), refs)}
+    fields = [values(parts, "type"), refs, tags.values(parts, "role").fill_null("")]
     members = pa.StructArray.from_arrays(fields, ["kind", "ref_id", "member_role"])
-    return columns | {"members": pa.ListArray.from_arrays(bounds, members)}
+    return columns | {"members": pa.ListArray.from_arrays(bounds(owner), members)}
+
+
+def _spans(tags: Tags, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The tags that open the elements of a kind, and those that close them."""
+    openings, closings = {name: tags.named(name) for name in _KINDS}, tags.named(f"/{kind}")
+    starts, every = openings[kind], np.sort(np.concatenate(list(openings.values())))
+    ends, has_body = starts.copy(), ~tags.close_themselves(starts)
+    if not np.array_equal(np.searchsorted(every, starts[has_body]) + 1, np.searchsorted(every, closings)):
+        raise ValueError("an element within an element")
+    ends[has_body] = closings
+    return starts, ends

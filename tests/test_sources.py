@@ -163,7 +163,7 @@ def test_bad_binary_extract_is_named(spark, tmp_path, content):
 )
 def test_bad_xml_extract_is_named(spark, tmp_path, content):
     with pytest.raises(Exception, match=r"cannot read \S*damaged.osm"):
-        read_xml(spark, put(tmp_path, "AT/damaged.osm", content), bytes_per_task=200)
+        listing(read_xml(spark, put(tmp_path, "AT/damaged.osm", content), bytes_per_task=200)).collect()
 
 
 def test_country_without_an_extract_is_an_error(spark, tmp_path):
