@@ -4,7 +4,7 @@ Between Spark stages segments travel *packed*: as one binary value of four doubl
 JVM moves without looking inside.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +25,14 @@ from placeloom.functions.arrays import (
     vectorized,
 )
 from placeloom.functions.ball_tree import descend
-from placeloom.schemas import DOUBLE, LINE
+from placeloom.schemas import DOUBLE, LINE, LONG, columns
 
 PACKED = BinaryType()
 SEGMENT_BYTES = 32
 
 _PAIRS_PER_CHUNK = 1 << 15
+# More than a distance in the plane can be off by.
+_ROUNDING = 1e-7
 
 
 def cross(u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -213,9 +215,13 @@ def distance(first: pa.Array, second: pa.Array, first_is_area: bool = False) ->
     return pa.array(least, mask=np.isinf(least))
 
 
-def _distances_by_tree(walls: Segments, legs: Segments, reach: float) -> np.ndarray:
-    """A node's segments lie within some width of a chord, so on a smooth road few nodes of a level can be nearest."""
-    ends, least = np.sort(np.column_stack([legs.start, legs.end]), axis=1), np.full(walls.n_rows, np.inf)
+def _search_tree(walls: Segments, legs: Segments, visit: Callable[..., np.ndarray]) -> None:
+    """A node's segments lie within some width of a chord, so on a smooth road few nodes of a level can be nearest.
+
+    `visit` tells which nodes to open. It is given a shape, how near to it a node's legs can be at
+    best, the number of the first of them, and that one's distance.
+    """
+    ends = np.sort(np.column_stack([legs.start, legs.end]), axis=1)
 
     def strips(order: np.ndarray, node: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
         own, node = ends[order].ravel(), np.repeat(node, 2)
@@ -224,17 +230,44 @@ def _distances_by_tree(walls: Segments, legs: Segments, reach: float) -> np.ndar
             for turn in (1, 1j)
         )
         chord = np.where(norm(across[1] - across[0]) > norm(upright[1] - upright[0]), across, upright).T
-        return chord, np.maximum.reduceat(gaps(own, own, *chord[node].T), 2 * first), ends[order[first]]
+        width = np.maximum.reduceat(gaps(own, own, *chord[node].T), 2 * first)
+        return chord, width, np.minimum.reduceat(order, first)
 
-    def measure(shape: np.ndarray, chord: np.ndarray, width: np.ndarray, one: np.ndarray) -> np.ndarray:
-        to_chord, to_one = (_leg_distances(walls, Segments(*leg.T, shape, walls.n_rows), True) for leg in (chord, one))
-        np.minimum.at(least, shape, to_one)
-        return (np.maximum(to_chord - width, 0) < least[shape]) & (to_chord - width <= reach)
+    def measure(shape: np.ndarray, chord: np.ndarray, width: np.ndarray, leg: np.ndarray) -> np.ndarray:
+        to_chord, to_leg = (
+            _leg_distances(walls, Segments(*one.T, shape, walls.n_rows), True) for one in (chord, ends[leg])
+        )
+        return visit(shape, np.maximum(to_chord - width, 0), leg, to_leg)
 
     descend(ends.view(float), strips, walls.n_rows, measure)
+
+
+def _distances_by_tree(walls: Segments, legs: Segments, reach: float) -> np.ndarray:
+    least = np.full(walls.n_rows, np.inf)
+
+    def visit(shape: np.ndarray, at_best: np.ndarray, _: np.ndarray, gap: np.ndarray) -> np.ndarray:
+        np.minimum.at(least, shape, gap)
+        return (at_best < least[shape]) & (at_best <= reach + _ROUNDING)
+
+    _search_tree(walls, legs, visit)
     return least
 
 
+def _first_within(walls: Segments, legs: Segments, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each shape, the first leg within its `limit` and how far that is; infinitely far if there is none."""
+    first, first_gap = np.full(walls.n_rows, len(legs.row)), np.full(walls.n_rows, np.inf)
+
+    def visit(shape: np.ndarray, at_best: np.ndarray, leg: np.ndarray, gap: np.ndarray) -> np.ndarray:
+        is_within = gap <= limit[shape]
+        np.minimum.at(first, shape[is_within], leg[is_within])
+        is_first = leg == first[shape]
+        first_gap[shape[is_first]] = gap[is_first]
+        return (at_best <= limit[shape] + _ROUNDING) & (leg < first[shape])
+
+    _search_tree(walls, legs, visit)
+    return first, first_gap
+
+
 @vectorized(ArrayType(DOUBLE))
 def distances_from(shape_lists: pa.Array, lines: pa.Array, reach: float) -> pa.Array:
     """`distance` for many polygons and one line of many segments. Beyond `reach` it may come out too large."""
@@ -243,3 +276,28 @@ def distances_from(shape_lists: pa.Array, lines: pa.Array, reach: float) -> pa.A
         for row in range(len(lines))
     ]
     return nest(np.concatenate(found), sizes(shape_lists))
+
+
+@vectorized(ArrayType(columns(nth_shape=LONG, nth_line=LONG, distance=DOUBLE)))
+def nearest_lines(shape_lists: pa.Array, line_lists: pa.Array, reach: float, tolerance: float) -> pa.Array:
+    """For many polygons and many lines, the pairs in `reach` that can win if ties go to the earlier line.
+
+    Those are the first line within `tolerance` of the nearest, the first that is nearer than that
+    one, and so on. So the winner is among them even if another list of lines has a nearer one.
+    """
+
+    def of_row(walls: Segments, legs: Segments) -> pa.Array:
+        least, found = _distances_by_tree(walls, legs, reach), []
+        limit = np.where(least <= reach, np.minimum(least + tolerance, reach), -np.inf)
+        while not found or np.any(limit >= 0):
+            leg, gap = _first_within(walls, legs, limit)
+            shape = np.flatnonzero(gap <= limit)
+            found.append(structs(nth_shape=shape, nth_line=legs.row[leg[shape]], distance=gap[shape]))
+            limit = np.where((gap <= limit) & (gap > least), np.nextafter(gap, 0), -np.inf)
+        return pa.concat_arrays(found)
+
+    pairs = [
+        of_row(*(Segments.of(lists[row : row + 1].flatten()) for lists in (shape_lists, line_lists)))
+        for row in range(len(line_lists))
+    ]
+    return nest(pa.concat_arrays(pairs), np.array([len(of_one) for of_one in pairs]))

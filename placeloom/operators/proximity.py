@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions import grid, planar
-from placeloom.functions.segments import SEGMENT_BYTES, distance, distances_from
+from placeloom.functions.segments import SEGMENT_BYTES, distance, distances_from, nearest_lines
 from placeloom.functions.sql import literal, record
 from placeloom.operators.crowding import TREE_TARGETS, Pairs, in_blocks, nearest_match, salted_join, spread
-from placeloom.operators.relational import Names, lookup, summarize
+from placeloom.operators.relational import Names, cheapest_per_key, lookup, summarize
 from placeloom.storage.scratch import materialize, stage_table
 
 CELL_PER_REACH = 2.5
+# More lines than this in one cell are a crowd, which is searched in blocks of so many segments.
+FEW_LINES, BLOCK_SEGMENTS = 64, 50_000
 
 _IS_DENSE = f"length(segments) > {TREE_TARGETS * SEGMENT_BYTES}"
 _BLOCK_SHAPES = 4000
@@ -64,8 +66,7 @@ class LineIndex:
             for name in dict.fromkeys(shapes.columns + self.pieces.columns)
             if name not in ("way", "segments", *grid.CELL)
         ]
-        visits = with_box_cells(shapes, planar.bounds(planar.vertices("way")), CELL_PER_REACH * self.reach)
-        place = [*grid.CELL, *on]
+        visits, place = self.in_cells(shapes), [*grid.CELL, *on]
         candidates = salted_join(visits, self.pieces.where(f"NOT {_IS_DENSE}"), place).rows.where(condition)
         measured = candidates.select(*pair, distance("way", "segments", first_is_area=True).alias("gap"))
         if (dense := self._dense_pieces) is not None:
@@ -76,12 +77,63 @@ class LineIndex:
             measured = measured.union(searched.select("*", "shapes.*").where(condition).select(*pair, "gap"))
         return summarize(measured, pair, distance="min(gap)").where(f"distance <= {literal(self.reach)}")
 
+    def in_cells(self, shapes: DataFrame) -> DataFrame:
+        """Repeat each row for every cell of the index that the box of its polygons overlaps."""
+        return with_box_cells(shapes, planar.bounds(planar.vertices("way")), CELL_PER_REACH * self.reach)
+
     @cached_property
     def _dense_pieces(self) -> DataFrame | None:
         dense = self.pieces.where(_IS_DENSE)
         return stage_table(dense, "dense-pieces") if dense.count() else None
 
 
+@dataclass(frozen=True)
+class NearestLine:
+    """Lines, indexed once to find the nearest in reach among those that agree with a shape `on` some columns.
+
+    Where a cell has `few` such lines, each is measured. Its `crowds` are gathered into blocks and
+    searched through a tree, so a shape is measured against little more than the lines that tie for it.
+    """
+
+    on: Names
+    line_id: str
+    few: LineIndex
+    crowds: DataFrame | None
+
+    @classmethod
+    def of(cls, lines: DataFrame, on: Names, line_id: str, reach: float) -> "NearestLine":
+        """Index the lines in `way`. Of exact twins only the first can win, so the others are left out."""
+        index = LineIndex.of(summarize(lines, [*on, "way"], **{line_id: f"min({line_id})"}), reach).materialized()
+        place, n_blocks = [*grid.CELL, *on], f"ceil(sum(length(segments)) / {BLOCK_SEGMENTS * SEGMENT_BYTES})"
+        crowded = summarize(index.pieces, place, _n="count(*)", _n_blocks=n_blocks).where(f"_n > {FEW_LINES}")
+        if crowded.count() == 0:
+            return cls(on, line_id, index, None)
+        crowded = stage_table(crowded, "crowded-cells")
+        dealt = lookup(index.pieces, crowded, place, "inner").selectExpr(
+            "*", f"pmod(xxhash64({line_id}, segments), _n_blocks) AS _block"
+        )
+        crowds = summarize(dealt, [*place, "_block"], lines=f"sort_array(collect_list(struct({line_id}, segments)))")
+        few = replace(index, pieces=lookup(index.pieces, crowded, place, "left_anti")).materialized()
+        return cls(on, line_id, few, stage_table(crowds.drop("_block"), "line-crowds"))
+
+    def to(self, shapes: DataFrame, tolerance: float) -> DataFrame:
+        """Each distinct row that has a line in reach, with its polygons in `way` replaced by that line's id.
+
+        The `distance` is the least one, and of all lines within `tolerance` of it the smallest id wins.
+        """
+        own, place = shapes.drop("way").columns, [*grid.CELL, *self.on]
+        pairs = self.few.near(shapes, self.on)
+        if self.crowds is not None:
+            visits = lookup(self.few.in_cells(shapes), self.crowds.select(place), place, "left_semi")
+            blocks = spread(lookup(in_blocks(visits, place, "shapes"), self.crowds, place, "inner"))
+            found = nearest_lines("shapes.way", "lines.segments", reach=self.few.reach, tolerance=tolerance)
+            chosen = blocks.select("*", F.inline(found)).selectExpr(
+                *self.on, "shapes[nth_shape] AS shape", f"lines[nth_line].{self.line_id} AS {self.line_id}", "distance"
+            )
+            pairs = pairs.union(chosen.select("*", "shape.*").select(pairs.columns))
+        return cheapest_per_key(pairs, own, "distance", tolerance, [self.line_id])
+
+
 def nearest_point(queries: DataFrame, targets: DataFrame, query_id: str, target_id: str, reach: float) -> DataFrame:
     """For each query at `x`, `y`, the nearest target within `reach` and its `distance`.
 

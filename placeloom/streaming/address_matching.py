@@ -5,8 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from placeloom import schemas
 from placeloom.functions import planar
-from placeloom.operators.proximity import LineIndex
-from placeloom.operators.relational import cheapest_per_key, summarize
+from placeloom.operators.proximity import NearestLine
 from placeloom.plans.hierarchy.buildings import DISTANCE_TOLERANCE, STREET_REACH
 from placeloom.plans.hierarchy.regions import OBJECT_KEY
 from placeloom.storage import partitioned
@@ -30,19 +29,17 @@ ATTACHED = schemas.columns(
 )
 
 
-def index_roads(lines: DataFrame) -> LineIndex:
-    """The named highways, cut into cells once for all batches. Of exact twins only the first can win."""
-    named = lines.where("layer = 'highway' AND name != ''").withColumnRenamed("name", "addr_street")
-    roads = summarize(named, ["country_code", "addr_street", "way"], road_osm_id="min(osm_id)")
-    return LineIndex.of(roads, STREET_REACH).materialized()
+def index_roads(lines: DataFrame) -> NearestLine:
+    """The named highways, indexed once for all batches."""
+    named = lines.where("layer = 'highway' AND name != ''")
+    roads = named.selectExpr("country_code", "name AS addr_street", "osm_id AS road_osm_id", "way")
+    return NearestLine.of(roads, ["addr_street", "country_code"], "road_osm_id", STREET_REACH)
 
 
-def attach(addresses: DataFrame, roads: LineIndex) -> DataFrame:
+def attach(addresses: DataFrame, roads: NearestLine) -> DataFrame:
     """Each distinct address point with its nearest road of that name in reach, or nulls."""
     shapes = addresses.selectExpr(*OBJECT_KEY, "addr_street", f"{planar.as_polygons('point')} AS way")
-    nearest = cheapest_per_key(
-        roads.near(shapes, ["addr_street", "country_code"]), OBJECT_KEY, "distance", DISTANCE_TOLERANCE, ["road_osm_id"]
-    )
+    nearest = roads.to(shapes, DISTANCE_TOLERANCE)
     return addresses.join(nearest.select(*OBJECT_KEY, "road_osm_id", "distance"), OBJECT_KEY, "left").selectExpr(
         "country_code",
         "osm_id",
@@ -53,7 +50,7 @@ def attach(addresses: DataFrame, roads: LineIndex) -> DataFrame:
     )
 
 
-def attach_arrivals(points: DataFrame, roads: LineIndex, out_dir: str, checkpoint_dir: str) -> DataStreamWriter:
+def attach_arrivals(points: DataFrame, roads: NearestLine, out_dir: str, checkpoint_dir: str) -> DataStreamWriter:
     """Write arriving address points to `<out_dir>/outcome=matched` and `outcome=unmatched`.
 
     A point may come again at any time. The ids that have been seen are the stream's state, so a
