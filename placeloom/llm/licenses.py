@@ -3,7 +3,8 @@
 1. The hash of every k-gram of a document's words is joined to the places where templates have it.
 2. Each hit votes for its *diagonal*: its position in the document less that in the template. A
    verbatim copy puts all its votes on one diagonal.
-3. A word that is added or left out moves the votes to a neighbouring diagonal, so those are merged.
+3. A word that is added or left out moves the votes to a neighbouring diagonal, so those are merged
+   around each *peak*, the diagonal with the most votes in its surroundings.
 4. A merged span is verified: enough of the template's words must stand in it, in their order.
 
 Texts are read once and never shuffled. Only hits are, and a row of counts per document.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from placeloom.llm.frames import join_measured
 from placeloom.llm.license_texts import TEMPLATES, Template
 from placeloom.llm.text import ascii_lower, whole_text
+from placeloom.operators.numbering import with_position
 from placeloom.operators.relational import listed, summarize
 from placeloom.storage.scratch import stage_table
 
@@ -32,9 +34,11 @@ class LicenseScan:
     """Looks for `templates` by their k-grams of `gram_words` words, or of all their words if they have fewer.
 
     A template that may be edited is followed across up to `max_drift` words added or left out at a time.
+    A catalogue of whole licenses is given as a table, as by `read_templates`. It is best searched
+    with longer k-grams, since ordinary prose shares many short ones with it.
     """
 
-    templates: Sequence[Template] = TEMPLATES
+    templates: Sequence[Template] | DataFrame = TEMPLATES
     gram_words: int = 3
     max_drift: int = 6
 
@@ -51,7 +55,7 @@ class LicenseScan:
         """
         hits = stage_table(self._hits(docs, id_column, text_column), "license-hits")
         matches = summarize(
-            self._verified(self._spans(hits.where("is_hit"))), ["row"],
+            self._verified(self._spans(self._bands(hits.where("is_hit")))), ["row"],
             matches="sort_array(collect_list(struct(start, end, template, label, similarity)))",
         )
         rows = hits.where("is_first").select("row", "id", "n_words").join(matches, "row", "left")
@@ -63,12 +67,9 @@ class LicenseScan:
 
     def _template_grams(self, spark: SparkSession) -> DataFrame:
         """Every k-gram of every template, with its `place` there. One row of each hash `is_leading`."""
-        entries = F.array(*(
-            F.struct(F.lit(number), F.lit(label), F.lit(float(similarity)), F.lit(text))
-            for number, (label, text, similarity) in enumerate(self.templates)
-        ))
-        worded = spark.range(0, 1, 1, 1).select(F.inline(entries)).toDF("template", "label", "min_similarity", "text")
-        grams = worded.withColumn("words", _words(F.col("text"))).selectExpr(
+        templates = self.templates if isinstance(self.templates, DataFrame) else template_table(spark, self.templates)
+        worded = templates.select("template", "label", "min_similarity", _words(F.col("text")).alias("words"))
+        grams = worded.selectExpr(
             "*", "size(words) AS template_words", f"least(size(words), {self.gram_words}) AS k"
         ).selectExpr("*", "posexplode(words) AS (place, word)").where("place + k <= template_words")
         hashes = listed(_hash("place", k) for k in range(1, self.gram_words + 1))
@@ -76,7 +77,7 @@ class LicenseScan:
             *_OF_TEMPLATE, "place", "slice(words, place + 1, k) AS spelled", f"array({hashes})[k - 1] AS gram"
         )
         leading = "row_number() OVER (PARTITION BY gram ORDER BY template, place) = 1 AS is_leading"
-        return stage_table(hashed.selectExpr("*", leading).repartition(1), "license-grams")
+        return stage_table(hashed.selectExpr("*", leading).hint("rebalance"), "license-grams")
 
     def _hits(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         """The k-grams that a template shares, word for word, and of every document one row that `is_first`."""
@@ -97,11 +98,11 @@ class LicenseScan:
             "coalesce(position, 0) + nth_size = 0 AND coalesce(is_leading, true) AS is_first",
         ).where("is_hit OR is_first")
 
-    def _spans(self, hits: DataFrame) -> DataFrame:
-        """The `hits` of each group of neighbouring diagonals, in the template's order.
+    def _bands(self, hits: DataFrame) -> DataFrame:
+        """The `votes` and `hits` of each diagonal. Neighbouring diagonals get the same `band`.
 
         A diagonal needs two votes, unless its template has only one to give. The drift stays well
-        below a template's length, so that two copies in a row remain two spans.
+        below a template's length, so that two copies in a row remain apart.
         """
         diagonals = summarize(
             hits.selectExpr("*", "position - place AS diagonal"), ["row", *_OF_TEMPLATE, "diagonal"],
@@ -110,10 +111,29 @@ class LicenseScan:
         in_order = "OVER (PARTITION BY row, template ORDER BY diagonal)"
         drift = f"IF(min_similarity < 1, least({self.max_drift}, template_words DIV 3), 0)"
         marked = diagonals.selectExpr("*", f"diagonal - lag(diagonal) {in_order} > {drift} AS is_apart")
-        return summarize(
-            marked.selectExpr("*", f"count_if(is_apart) {in_order} AS span"), ["row", *_OF_TEMPLATE, "span"],
-            hits="sort_array(flatten(collect_list(hits)))",
+        return marked.selectExpr("*", f"count_if(is_apart) {in_order} AS band")
+
+    def _spans(self, diagonals: DataFrame) -> DataFrame:
+        """For each peak of a band, the best supported of the `hits` at each place of the template, in that order.
+
+        Text that repeats a fragment of a template makes a band of any width. So a peak gathers only
+        the diagonals that a similar copy could drift to, and no span has more hits than its template.
+        """
+        leeway = "greatest(least(try_divide(template_words, min_similarity) - template_words, template_words - 1), 1)"
+        band, peak = "PARTITION BY row, template, band", "IF(strength = strongest, diagonal, NULL)"
+        around = f"{band} ORDER BY diagonal / leeway RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+        rated = diagonals.selectExpr("*", f"{leeway} AS leeway", "struct(votes, -diagonal) AS strength")
+        flanked = rated.selectExpr("*", f"max(strength) OVER ({around}) AS strongest").selectExpr(
+            "*",
+            f"max({peak}) OVER ({band} ORDER BY diagonal) AS below",
+            f"min({peak}) OVER ({band} ORDER BY diagonal DESC) AS above",
         )
+        gathered = flanked.selectExpr(
+            "*", "IF(above - diagonal < diagonal - below, above, coalesce(below, above)) AS peak", "inline(hits)"
+        ).where("abs(diagonal - peak) <= leeway")
+        span = ["row", *_OF_TEMPLATE, "peak"]
+        best = summarize(gathered, [*span, "place"], position="max_by(position, strength)")
+        return summarize(best, span, hits="sort_array(collect_list(struct(place, position)))")
 
     def _verified(self, spans: DataFrame) -> DataFrame:
         """Chain the hits that advance in both document and template, and count the words that they add."""
@@ -133,6 +153,29 @@ class LicenseScan:
         ).where("similarity >= min_similarity")
 
 
+def template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """Templates as rows of `template`, their number from 0, with `label`, `min_similarity` and `text`."""
+    entries = F.array(*(
+        F.struct(F.lit(number), F.lit(label), F.lit(float(similarity)), F.lit(text))
+        for number, (label, text, similarity) in enumerate(templates)
+    ))
+    typed = entries.cast("ARRAY<STRUCT<template: INT, label: STRING, min_similarity: DOUBLE, text: STRING>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(typed))
+
+
+def read_templates(spark: SparkSession, folder: str, min_similarity: float = 0.8) -> DataFrame:
+    """Every `<label>.txt` of a folder in the columns of `template_table`, numbered by label.
+
+    A file without words matches nothing.
+    """
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt").select(
+        F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("label"),
+        F.lit(float(min_similarity)).alias("min_similarity"),
+        F.col("value").alias("text"),
+    )
+    return with_position(files, [], ["label"]).selectExpr("INT(position - 1) AS template", *files.columns)
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
 

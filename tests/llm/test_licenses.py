@@ -5,7 +5,7 @@ import re
 
 from placeloom.llm.frames import BROADCAST_LIMIT
 from placeloom.llm.license_texts import BASE_PHRASES, NAMES, NOTICES, TEMPLATES, Template
-from placeloom.llm.licenses import LicenseScan
+from placeloom.llm.licenses import LicenseScan, read_templates
 from placeloom.llm.queries import license_labels
 from tests.brute.rows import table
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -86,3 +86,30 @@ def test_edited_notices_are_found_across_diagonals_and_shuffled_ones_are_not(spa
         assert edited["similarity"] == n_common(words, span) / len(span)
         assert [(match["start"], match["similarity"]) for match in twice] == [(30, 1.0), (30 + len(words), 1.0)]
         assert reordered == begun == []
+
+
+def test_notices_are_found_amid_repeats_of_their_own_fragments(spark):
+    texts, expected = [], []
+    for number, notice in enumerate(NOTICES):
+        words = words_of(notice.text)
+        for fragment in (words[:4], words[9:13], words[-4:]):
+            loop, starts = 60 * fragment, (240, 480 + len(words))
+            texts.append(" ".join([*loop, *words, *loop, *words, *loop]))
+            expected.append([(start, start + len(words), number, notice.label, 1.0) for start in starts])
+    found = LicenseScan(NOTICES).scan(frame(spark, documents(texts))).orderBy("doc_id").collect()
+    assert [row.matches for row in found] == expected
+
+
+def test_whole_licenses_are_read_from_a_folder_and_followed_through_many_edits(spark, tmp_path):
+    # These licenses are made up, and share their first half.
+    rng = random.Random(4)
+    preamble, lax, strict = ([f"w{rng.randrange(300)}" for _ in range(1000)] for _ in range(3))
+    files = {"lax.txt": preamble + lax, "strict-1.0.txt": preamble + strict, "void.txt": [], "notes.md": preamble}
+    for name, words in files.items():
+        (tmp_path / name).write_text("\n".join(words))
+    whole = preamble + strict
+    edited = [word for at in range(0, len(whole), 50) for word in ["inserted", "here", *whole[at : at + 50]]]
+    docs = frame(spark, documents([" ".join(words) for words in (preamble + lax, edited, preamble)]))
+    found = LicenseScan(read_templates(spark, str(tmp_path)), gram_words=5).scan(docs).orderBy("doc_id").collect()
+    assert [row.matches for row in found] == [[(0, 2000, 0, "lax", 1)], [(2, 2080, 1, "strict-1.0", 2000 / 2078)], []]
+    assert [row.matches for row in LicenseScan(()).scan(docs).collect()] == [[], [], []]
