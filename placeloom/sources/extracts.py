@@ -67,8 +67,14 @@ def find_extracts(spark: SparkSession, folder: str, pattern: str, codes: countri
 
 
 def one_task_each(spark: SparkSession, work: list[dict], **types: pa.DataType) -> DataFrame:
-    """A list of files or byte ranges, spread over as many partitions."""
-    return spark.createDataFrame(pa.Table.from_pylist(work, pa.schema(types))).repartition(max(len(work), 1))
+    """A list of files or byte ranges, spread over as many partitions.
+
+    Spark takes whatever is decoded from a list to be as small as the list, and would broadcast it in a
+    join. An RDD has no estimated size, so joins go by the size that their shuffles measure.
+    """
+    rows = spark.createDataFrame(pa.Table.from_pylist(work, pa.schema(types))).repartition(max(len(work), 1))._jdf
+    # An RDD of Python's own would cost every task a second worker process.
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
 
 
 def element_batch(country_code: str, kind: str, columns: dict) -> pa.RecordBatch:

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql.datasource import EqualTo
 
+from placeloom.plans.importing.assembly import assemble_lines
 from placeloom.sources import pbf_source
 from placeloom.sources.extracts import ELEMENT, UnreadableFile
+from tests.compare import plan_of
 from tests.test_sources import PBF_HEADER, block, message, put, steps
 
 SORTED_HEADER = block(b"OSMHeader", message((4, b"OsmSchema-V0.6"), (5, b"Sort.Type_then_ID")))
@@ -96,3 +98,9 @@ def test_a_cut_off_block_is_an_error_in_whichever_range_it_begins(tmp_path, n_by
     reader = pbf_source.PbfReader({"path": folder, "bytes_per_task": n_bytes, "kinds": '["relation"]'}, ELEMENT)
     with pytest.raises(UnreadableFile, match="ends within a block"):
         [batch for part in reader.partitions() for batch in reader.read(part)]
+
+
+def test_decoded_elements_are_not_broadcast_for_the_small_size_of_their_file_list(spark, tmp_path):
+    elements = pbf_source.read_pbf(spark, put(tmp_path, "AT/map.osm.pbf", SORTED_HEADER + b"".join(NODES + WAYS)))
+    assert "Broadcast" not in plan_of(assemble_lines(elements.ways, elements.positions()))
+    assert (elements.nodes.count(), elements.ways.count()) == (len(NODES), len(WAYS))
