@@ -325,3 +325,17 @@ def test_neighbours_in_crowded_cells_are_counted_through_a_tree(spark, monkeypat
     counted = count_within(as_frame(spark, rows, columns(id=LONG, side=TEXT, lon=DOUBLE, lat=DOUBLE)), ["side"], 100)
     assert "_count_by_tree" in plan_of(counted)
     assert_same_rows(counted, [a | {"n_neighbours": sum(great_circle(a, b) <= 100 for b in rows) - 1} for a in rows])
+
+
+def test_a_long_narrow_area_gets_tiles_with_few_edges(spark):
+    south, north = ([(1000 * nth, y + 100 * (nth % 2)) for nth in range(4000)] for y in (0, 10_000))
+    outline = [*south, *north[::-1], south[0]]
+    rows = [{"area": 1, "country_code": "DE", "way": [[outline]]}]
+    index = AreaIndex.of(as_frame(spark, rows, columns(area=LONG, country_code=TEXT, way=POLYGONS)), ["area"])
+    n_tiles, most_bytes = index.tiles.selectExpr("count(*)", "max(length(tile.segments))").first()
+    assert n_tiles <= len(outline) and most_bytes <= 16 * segments.SEGMENT_BYTES
+    points = spark.range(3999).selectExpr(
+        "'DE' AS country_code", "1000D * id + 500 AS x", "explode(array(49D, 50D, 51D, 10049D, 10051D)) AS y"
+    )
+    counts = index.covering_points(points).groupBy("y", "on_boundary").count()
+    assert pairs_of(counts, *counts.columns) == [(50, True, 3999), (51, False, 3999), (10049, False, 3999)]
