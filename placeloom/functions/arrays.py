@@ -13,6 +13,9 @@ from pyspark.sql.types import DataType
 
 Kernel = Callable[..., pa.Array]
 
+# A geometry kernel's working arrays are tens of times as large as its input.
+PORTION_BYTES = 1 << 20
+
 
 class _UdfCache(dict):
     """UDFs by the context that they are tied to. It stays behind when a kernel is shipped to executors."""
@@ -22,17 +25,18 @@ class _UdfCache(dict):
 
 
 def _in_portions(function: Kernel, arrays: Sequence[pa.Array], max_bytes: int) -> list[pa.Array]:
-    if len(arrays[0]) == 1 or arrays[0].nbytes <= max_bytes:
+    if len(arrays[0]) <= 1 or sum(array.nbytes for array in arrays) <= max_bytes:
         return [function(*arrays)]
     middle = len(arrays[0]) // 2
     halves = ([array[part] for array in arrays] for part in (slice(middle), slice(middle, None)))
     return [result for half in halves for result in _in_portions(function, half, max_bytes)]
 
 
-def vectorized(returns: DataType, max_bytes: int | None = None) -> Callable[[Kernel], Callable[..., Column]]:
+def vectorized(returns: DataType, max_bytes: int = PORTION_BYTES) -> Callable[[Kernel], Callable[..., Column]]:
     """Turn a function of Arrow arrays into one of Columns or SQL text. Keywords pass through as constants.
 
-    A function that needs much working memory is given `max_bytes` of its first array at a time, or a single row.
+    The function is given `max_bytes` of input at a time, or a single row, so that its working memory
+    does not grow with the batches that Spark sends.
     """
 
     def decorate(function: Kernel) -> Callable[..., Column]:
@@ -41,8 +45,6 @@ def vectorized(returns: DataType, max_bytes: int | None = None) -> Callable[[Ker
         @wraps(function, assigned=("__name__", "__doc__"))
         def call(*columns: Column | str, **constants: object) -> Column:
             def on_batch(*arrays: pa.Array) -> pa.Array:
-                if max_bytes is None:
-                    return function(*arrays, **constants)
                 return pa.concat_arrays(_in_portions(partial(function, **constants), arrays, max_bytes))
 
             on_batch.__name__ = function.__name__
