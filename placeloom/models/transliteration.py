@@ -7,8 +7,9 @@ counted into rules: this letter, between these neighbours, becomes those letters
 
 from pyspark.sql import DataFrame
 
-from placeloom.operators.relational import first_per_key, listed, lookup, summarize
-from placeloom.storage.scratch import materialize
+from placeloom.functions.sql import record
+from placeloom.operators.relational import Names, first_per_key, listed, lookup, summarize
+from placeloom.storage.scratch import fixed_partitions, materialize
 
 LANGUAGES = ["source_lang", "target_lang"]
 ALIGNMENT_PASSES = 3
@@ -16,56 +17,78 @@ ALIGNMENT_PASSES = 3
 ALIGNMENT_BAND = 3
 # A rule needs this many examples, so that no single name can vouch for itself.
 MIN_RULE_SUPPORT = 2
+# Odds and rules grow with the alphabets, not with the names. Up to this many are broadcast; more are shuffled.
+MAX_BROADCAST_ROWS = 500_000
 
 _PAIR = [*LANGUAGES, "source", "target"]
 _LETTER = [*LANGUAGES, "letter"]
 
 
-def _contexts() -> str:
+def _contexts() -> list[str]:
     """What a rule for the source letter at `place` may depend on, the most specific first."""
     letter, neighbours = "substr(source, place, 1)", "substr(concat('^', source, '$'), place, 3)"
     both = "concat(source_lang, '>', target_lang, ':')"
-    return f"array(concat({both}, {neighbours}), concat({both}, {letter}), concat(target_lang, ':', {letter}))"
+    return [f"concat({both}, {neighbours})", f"concat({both}, {letter})", f"concat(target_lang, ':', {letter})"]
 
 
 def _letters(texts: DataFrame) -> DataFrame:
     return texts.selectExpr("*", "explode(sequence(1, length(source))) AS place")
 
 
+def _measured(table: DataFrame) -> DataFrame:
+    """Spark would judge a learned table by the size of the names that it came from, so joins follow its count."""
+    return table.hint("broadcast" if table.count() <= MAX_BROADCAST_ROWS else "merge")
+
+
+def _distinct(rows: DataFrame, names: Names) -> DataFrame:
+    """In a fixed number of partitions, since names are few bytes but their letters are much work."""
+    return rows.select(*names).repartition(fixed_partitions(rows), *names).distinct()
+
+
 def _align(pairs: DataFrame) -> DataFrame:
-    """For each target letter, the `place` of the source letter that it most likely stems from."""
-    diagonal = "(target_place - 0.5D) * length(source) / length(target) + 0.5D"
-    first = f"greatest(floor(diagonal) - {ALIGNMENT_BAND}, 1)"
-    band = f"sequence({first}, least(ceil(diagonal) + {ALIGNMENT_BAND}, length(source)))"
-    options = (
-        pairs.selectExpr("*", "explode(sequence(1, length(target))) AS target_place")
-        .selectExpr("*", "substr(target, target_place, 1) AS output", f"{diagonal} AS diagonal")
-        .selectExpr("*", f"explode(CAST({band} AS ARRAY<INT>)) AS place")
-        .selectExpr(
-            "* EXCEPT (diagonal)", "substr(source, place, 1) AS letter", "exp(-abs(place - diagonal) / 2) AS nearness"
-        )
+    """For each target letter, the `place` of the source letter that it most likely stems from.
+
+    A target letter is one row, with a column for each place in its band, so weighing these against
+    each other takes no shuffle.
+    """
+    band = range(2 * ALIGNMENT_BAND + 2)
+    slots = pairs.selectExpr("*", "explode(sequence(1, length(target))) AS target_place").selectExpr(
+        "*",
+        "substr(target, target_place, 1) AS output",
+        "(target_place - 0.5D) * length(source) / length(target) + 0.5D AS diagonal",
+        f"INT(greatest(floor(diagonal) - {ALIGNMENT_BAND}, 1)) AS low",
+        f"least(ceil(diagonal) + {ALIGNMENT_BAND}, length(source)) AS high",
     )
-    slot = [*_PAIR, "target_place"]
-    weighted = options.selectExpr("*", "nearness AS weight")
+    nearness = [f"IF(low + {nth} <= high, exp(-abs(low + {nth} - diagonal) / 2), NULL)" for nth in band]
+    letters = [f"substr(source, low + {nth}, 1)" for nth in band]
+    weighted = slots.selectExpr("*", *(f"{nearness[nth]} AS weight_{nth}" for nth in band))
+    total = " + ".join(f"coalesce(weight_{nth}, 0)" for nth in band)
+    options = listed(record(letter=letters[nth], share=f"weight_{nth} / total") for nth in band)
     for _ in range(ALIGNMENT_PASSES):
-        shares = weighted.selectExpr("*", f"weight / sum(weight) OVER (PARTITION BY {listed(slot)}) AS share")
-        odds = summarize(shares, [*_LETTER, "output"], expected="sum(share)").selectExpr(
+        shares = weighted.selectExpr("*", f"{total} AS total").selectExpr(
+            *LANGUAGES, "output", f"inline(array({options}))"
+        )
+        odds = summarize(shares.where("share IS NOT NULL"), [*_LETTER, "output"], expected="sum(share)").selectExpr(
             *_LETTER, "output", f"expected / (1 + sum(expected) OVER (PARTITION BY {listed(_LETTER)})) AS odds"
         )
-        weighted = lookup(options, odds, [*_LETTER, "output"], "inner").selectExpr("*", "nearness * odds AS weight")
-    return first_per_key(weighted, slot, ["CAST(weight AS FLOAT) DESC", "place"])
+        weighted, odds = slots, _measured(materialize(odds))
+        for nth in band:
+            found = lookup(weighted.selectExpr("*", f"{letters[nth]} AS letter"), odds, [*_LETTER, "output"])
+            weighted = found.selectExpr("* EXCEPT (letter, odds)", f"{nearness[nth]} * odds AS weight_{nth}")
+    ranks = listed(record(weight=f"FLOAT(weight_{nth})", earliness=f"-(low + {nth})") for nth in band)
+    return weighted.selectExpr(*_PAIR, "target_place", "output", f"-greatest({ranks}).earliness AS place")
 
 
 def learn_rules(pairs: DataFrame) -> DataFrame:
     """From non-empty `source` and `target` texts and their languages, each `context`'s `spelling`."""
     links = summarize(
-        _align(pairs.select(*_PAIR).distinct()),
+        _align(_distinct(pairs, _PAIR)),
         _PAIR,
         links="sort_array(collect_list(struct(target_place, place, output)))",
     )
     examples = _letters(links).selectExpr(
         "array_join(filter(links, link -> link.place = place).output, '') AS spelling",
-        f"explode({_contexts()}) AS context",
+        f"explode(array({listed(_contexts())})) AS context",
     )
     supported = summarize(examples, ["context", "spelling"], n="count(*)").where(f"n >= {MIN_RULE_SUPPORT}")
     return materialize(first_per_key(supported, ["context"], ["n DESC", "spelling"]).drop("n"))
@@ -74,14 +97,10 @@ def learn_rules(pairs: DataFrame) -> DataFrame:
 def render(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the `rendering` of each `source` in its `target_lang`. Letters without a rule stay."""
     text = [*LANGUAGES, "source"]
-    asked = _letters(rows.select(*text).distinct()).selectExpr(
-        "*", f"posexplode({_contexts()}) AS (vagueness, context)"
-    )
-    spelled = summarize(
-        lookup(asked, rules, ["context"]),
-        [*text, "place"],
-        spelling="min_by(spelling, vagueness) FILTER (WHERE spelling IS NOT NULL)",
-    )
+    spelled, rules = _letters(_distinct(rows, text)).selectExpr("*", "STRING(NULL) AS spelling"), _measured(rules)
+    for context in _contexts():
+        asked = spelled.selectExpr(*text, "place", "spelling AS closer", f"{context} AS context")
+        spelled = lookup(asked, rules, ["context"]).selectExpr(*text, "place", "coalesce(closer, spelling) AS spelling")
     parts = "sort_array(collect_list(struct(place, coalesce(spelling, substr(source, place, 1)) AS letters))).letters"
     renderings = summarize(spelled, text, rendering=f"array_join({parts}, '')")
     return lookup(rows, renderings, text).selectExpr(*rows.columns, "rendering")
