@@ -7,6 +7,7 @@ exported one by one here; `standalone` exports a whole store and sets apart what
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from placeloom import schemas
 from placeloom.operators.relational import listed, summarize, union_all
@@ -16,6 +17,11 @@ from placeloom.sources.copy_text import CopyBlocks, as_blocks
 from placeloom.storage.files import Files
 
 _SCHEMAS = (schemas.OBJECTS, schemas.REGISTRY, schemas.ALIASES)
+# Printing coordinates is slow, so they are hashed as they are. A hash does not see where lists end; the sizes do.
+_GEOMETRY_DIGEST = """struct(
+    xxhash64(geometry), geometry IS NULL, array_size(geometry.points), transform(geometry.lines, line -> size(line)),
+    transform(geometry.polygons, rings -> transform(rings, ring -> size(ring)))
+)"""
 
 
 def export(tables: AddressTables, root: str) -> AddressTables:
@@ -39,15 +45,17 @@ def read(spark: SparkSession, root: str) -> AddressTables:
     return AddressTables(*(dump.rows(names, schema) for names, schema in zip(AddressTables.NAMES, _SCHEMAS)))
 
 
+def _digest(schema: StructType) -> str:
+    values = (_GEOMETRY_DIGEST if name == "geometry" else name for name in schema.names)
+    return f"xxhash64(to_json(struct({listed(values)})))"
+
+
 def verify(decoded: AddressTables, tables: AddressTables) -> None:
     """Fail unless both hold the same rows, compared by a hash of all their values."""
 
     def hashed(side: AddressTables, sign: int) -> DataFrame:
         return union_all(
-            rows.selectExpr(
-                "table_name", "internal_id", f"{sign} AS n",
-                f"xxhash64(to_json(struct({listed(schema.names)}))) AS hash",
-            )
+            rows.selectExpr("table_name", "internal_id", f"{sign} AS n", f"{_digest(schema)} AS hash")
             for (rows, _), schema in zip(side.routed(), _SCHEMAS)
         )
 

@@ -129,3 +129,17 @@ def test_geometry_of_other_tools_is_read_but_measured_only_in_degrees(spark):
     ]
     with pytest.raises(Exception, match="only reference system 4326"):
         decoded.select(measure_geometry("geometry")).collect()
+
+
+def test_digests_tell_geometries_apart_by_last_bits_and_by_where_their_parts_end(spark):
+    a, b, c, d = ((nth / 7, 1.0) for nth in range(4))
+    shell, hole = ring(0, 0, 3, 3), ring(1, 1, 2, 2)
+    shapes = [
+        None, geometry(), geometry(srid=3857), geometry([a]), geometry([(0.0, 1 + 2**-52)]), geometry([a, b, c, d]),
+        geometry([b, a, c, d]), geometry(lines=[[a, b, c, d]]), geometry(lines=[[a, b], [c, d]]),
+        geometry([a, b], [[c, d]]), geometry(lines=[shell, hole]), geometry(polygons=[[shell, hole]]),
+        geometry(polygons=[[shell], [hole]]), geometry(polygons=[[shell + hole]]),
+    ]
+    schema = schemas.columns(geometry=schemas.GEOMETRY)
+    twice = as_frame(spark, [{"geometry": shape} for shape in shapes * 2], schema)
+    assert twice.selectExpr(database._digest(schema)).distinct().count() == len(shapes)
