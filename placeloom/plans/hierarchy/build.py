@@ -13,7 +13,7 @@ from placeloom.plans.hierarchy.dissolving import Dissolved, dissolve_buildings,
 from placeloom.plans.hierarchy.importance import Weights
 from placeloom.plans.hierarchy.tables import AddressTables
 from placeloom.plans.steps import Steps, step
-from placeloom.session import run_together
+from placeloom.session import run_together, use_small_batches
 from placeloom.sources.tables import Layers
 from placeloom.storage.scratch import materialize, stage_bucketed, stage_table
 
@@ -35,6 +35,7 @@ class AddressBuild(Steps):
         self, layers: Layers, wiki: DataFrame | None = None, weights: Weights = Weights(), dissolve: bool = False
     ):
         super().__init__(layers.areas.sparkSession)
+        use_small_batches(self.spark)
         self.layers, self._wiki, self._weights, self._dissolve = layers, wiki, weights, dissolve
 
     @step

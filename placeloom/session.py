@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 12
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -30,6 +31,14 @@ def open_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark cut Arrow batches by bytes well before they reach their row limit. A session's own setting stands.
+
+    A Python worker holds a whole batch and its result, and rows of geometry widen as groups and cells fill up.
+    """
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that small ones fill the slots large ones leave idle.
 
