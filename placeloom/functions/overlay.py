@@ -18,6 +18,8 @@ from placeloom.schemas import POINT, columns
 
 # Shapes are united so many at a time. Walls inside a pile then vanish before most of their crossings are computed.
 _FAN_IN = 8
+# An overlay's working arrays are several times those of other kernels, so it is given less at a time.
+_OVERLAY_BYTES = PORTION_BYTES // 4
 
 
 def spanning(edges: Segments, points: np.ndarray, row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,7 +74,7 @@ def outline_of(shapes: pa.Array) -> pa.Array:
     return oriented.in_rows(row[polygon[walls.row]], len(shapes)).packed()
 
 
-@vectorized(PACKED, PORTION_BYTES)
+@vectorized(PACKED, _OVERLAY_BYTES)
 def united(outline_lists: pa.Array) -> pa.Array:
     """The outline of what any of several outlines covers."""
     outlines, owner = unnest(outline_lists)
@@ -85,13 +87,13 @@ def united(outline_lists: pa.Array) -> pa.Array:
     return _union(legs.in_rows(owner[legs.row], len(outline_lists)), Tiles.uncut(len(outline_lists))).packed()
 
 
-@vectorized(PACKED, PORTION_BYTES)
+@vectorized(PACKED, _OVERLAY_BYTES)
 def united_in_tile(pieces: pa.Array, tiles: pa.Array, windings: pa.Array) -> pa.Array:
     """One tile's share of `united`, from the pieces of the outlines within it."""
     return _union(Segments.of(pieces), Tiles.of(tiles, windings)).packed()
 
 
-@vectorized(columns(segments=PACKED, fault=POINT), PORTION_BYTES)
+@vectorized(columns(segments=PACKED, fault=POINT), _OVERLAY_BYTES)
 def filled(lines: pa.Array, *tile_and_winding: pa.Array) -> pa.Array:
     """The outline of what closed lines enclose an odd number of times, or a tile's share of it.
 
