@@ -24,6 +24,7 @@ from placeloom.operators.bundles import GROUP, components_of_segments
 from placeloom.operators.graph import TASK_LINKS, relabel
 from placeloom.operators.relational import Names, listed, lookup, summarize
 from placeloom.schemas import INT, LINE
+from placeloom.session import use_small_batches
 from placeloom.storage.scratch import materialize, stage_table
 
 # The most vertices, and pairs of vertices in one cell, of a group that a task solves on its own.
@@ -98,6 +99,7 @@ class Clustering:
         return tuple(hashed.join(heavy, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
 
     def _solve_in_tasks(self, shapes: DataFrame, split_by: str | None) -> DataFrame:
+        use_small_batches(shapes.sparkSession)
         groups = summarize(shapes, self.keys, everyone=f"collect_list({self._member(shapes)})")
         # Most groups are a single shape, whose geometry need not leave the JVM.
         needed = (f"IF(size(everyone) > 1, everyone.{name}, NULL)" for name in ("way", self.shape_id, split_by) if name)

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from placeloom.operators.clustering import Clustering
 from placeloom.plans.hierarchy.build import AddressBuild
 from placeloom.sources.tables import Layers
 
@@ -39,3 +40,11 @@ def test_a_build_keeps_the_batch_size_that_a_session_asks_for(spark, setting, em
     setting(BATCH_BYTES, "8m")
     AddressBuild(Layers.read(spark, empty_dir))
     assert 7 << 20 < largest_batch(spark) < 9 << 20
+
+
+def test_clustering_has_its_groups_sent_in_small_batches(plain_session):
+    way = "array(named_struct('x', 10D * id, 'y', 0D), named_struct('x', 10D * id + 5, 'y', 0D)) AS way"
+    lines = plain_session.range(4).selectExpr("id", "id DIV 2 AS name", way)
+    labelled = Clustering(["name"], "id", 6.0).label(lines)
+    assert dict(labelled.select("id", "cluster_id").collect()) == {0: 0, 1: 0, 2: 2, 3: 2}
+    assert largest_batch(plain_session) < 3 << 20
