@@ -7,6 +7,7 @@ from placeloom.functions import planar, projection
 from placeloom.functions.rings import MIN_RING_POINTS, polygons_from_lines
 from placeloom.operators.relational import compute_once, lookup, summarize
 from placeloom.plans.importing.rules import POLYGON_RELATION
+from placeloom.session import use_small_batches
 
 WAY_MEMBERS = "sort_array(array_distinct(filter(members, member -> member.kind = 'way').ref_id))"
 
@@ -55,6 +56,7 @@ def assemble_polygons(lines: DataFrame, relations: DataFrame) -> DataFrame:
     alone tells shells from holes. Shapes without area are left out, since nothing downstream is
     defined for them.
     """
+    use_small_batches(lines.sparkSession)
     closed = lines.where(f"size(way) >= {MIN_RING_POINTS} AND way[0] = element_at(way, -1)")
     outlined = relations.where(POLYGON_RELATION.condition()).selectExpr(
         "country_code",

@@ -13,7 +13,7 @@ from placeloom.operators.relational import lookup, summarize
 from placeloom.operators.union import AREA_MEASURES, TASK_EDGES, Overlay
 from placeloom.plans.importing.assembly import WAY_MEMBERS
 from placeloom.plans.importing.rules import POLYGON_RELATION
-from placeloom.session import run_together
+from placeloom.session import run_together, use_small_batches
 from placeloom.storage import partitioned
 from placeloom.storage.scratch import stage_table
 
@@ -59,6 +59,7 @@ def repair(candidates: DataFrame, task_edges: int = TASK_EDGES) -> Repairs:
 
     Only the last two have the `AREA_MEASURES`.
     """
+    use_small_batches(candidates.sparkSession)
     candidates = stage_table(candidates, "area-lines")
     ends = candidates.where("way[0] != element_at(way, -1)").selectExpr(
         *AREA_KEY, "explode(array(way[0], element_at(way, -1))) AS fault"

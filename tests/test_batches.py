@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from placeloom.operators.clustering import Clustering
 from placeloom.plans.hierarchy.build import AddressBuild
-from placeloom.sources.tables import Layers
+from placeloom.plans.importing.assembly import assemble_polygons
+from placeloom.plans.importing.repair import repaired_polygons
+from placeloom.sources.tables import Elements, Layers
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -48,3 +50,14 @@ def test_clustering_has_its_groups_sent_in_small_batches(plain_session):
     labelled = Clustering(["name"], "id", 6.0).label(lines)
     assert dict(labelled.select("id", "cluster_id").collect()) == {0: 0, 1: 0, 2: 2, 3: 2}
     assert largest_batch(plain_session) < 3 << 20
+
+
+@pytest.mark.parametrize("assemble", [assemble_polygons, repaired_polygons])
+def test_an_import_has_its_polygons_sent_in_small_batches(plain_session, empty_dir, assemble):
+    corners = ", ".join(f"named_struct('x', {x}D, 'y', {y}D)" for x, y in [(0, 0), (4, 0), (0, 3), (0, 0)])
+    lines = plain_session.range(1, 3).selectExpr(
+        "'AT' AS country_code", "id AS osm_id", "map('building', 'yes') AS tags", f"array({corners}) AS way"
+    )
+    polygons = assemble(lines, Elements.read(plain_session, empty_dir).relations)
+    assert sorted((row.osm_id, len(row.way[0][0])) for row in polygons.collect()) == [(1, 4), (2, 4)]
+    assert largest_batch(plain_session) < 3 << 20
