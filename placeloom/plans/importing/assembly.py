@@ -32,8 +32,9 @@ def _resolve(owners: DataFrame, parts: DataFrame) -> DataFrame:
         ["ref_id", "country_code"],
         "inner",
     )
+    # An owner's parts are found all over the tasks, so gathering before the shuffle would only sort them twice.
     gathered = summarize(
-        found,
+        found.repartition("osm_id", "country_code"),
         ["osm_id", "country_code", "n_refs"],
         tags="any_value(tags, true)",
         found="sort_array(collect_list(struct(nth, part)))",

@@ -51,7 +51,7 @@ def extract(
         elements = READERS[source_format](spark, source_dir, codes)
         if absent := [code for code in codes if countries.only(elements.positions(), code).isEmpty()]:
             raise FileNotFoundError(f"{source_dir} holds no nodes of {', '.join(absent)}")
-        layers = import_layers(elements, recipe.rules).write(temporary_folder(spark, "import").path)
+        layers = import_layers(elements, recipe.rules).write(temporary_folder(spark, "import").path, codes)
         build = AddressBuild(layers, wiki, recipe.weights, recipe.dissolve)
         return dumps.export(build.tables(id_offset, known=known), dumps_dir, codes)
 
