@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from placeloom import schemas
+from placeloom.operators import containment
 from placeloom.operators.relational import conform
 from placeloom.plans.hierarchy.build import AddressBuild
 from placeloom.plans.importing.assembly import assemble_lines
@@ -23,6 +24,10 @@ def n_files(folder: str) -> int:
     return len(list(Path(folder).rglob("*.parquet")))
 
 
+def line_through(*corners: tuple[object, object]) -> str:
+    return "array(" + ", ".join(f"named_struct('x', DOUBLE({x}), 'y', DOUBLE({y}))" for x, y in corners) + ")"
+
+
 def test_a_large_country_is_stored_by_several_tasks_and_a_small_one_in_one_file(spark, tmp_path):
     n = 200_000
     houses = spark.range(0, n, 1, 8).selectExpr(
@@ -65,3 +70,15 @@ def test_a_build_ranks_the_articles_once(spark, empty_dir):
     wiki = spark.range(4).selectExpr("concat('Q', id % 2) AS wd_page_title", "id / 4 AS importance")
     articles = AddressBuild(Layers.read(spark, empty_dir), wiki).articles
     assert "Aggregate" not in plan_of(articles) and dict(articles.collect()) == {"Q0": 0.5, "Q1": 0.75}
+
+
+@pytest.mark.parametrize(("n_cells", "most_per_cell"), [(600, 1), (2, 300)])
+def test_many_sparse_cells_are_not_taken_for_a_crowd(spark, monkeypatch, n_cells, most_per_cell):
+    monkeypatch.setattr(containment, "_COUNTERS", 1)
+    west = f"512 * (id % {n_cells}) + 100"
+    ring = line_through((west, 100), (f"{west} + 90", 100), (west, 190), (west, 100))
+    plots = spark.range(600).selectExpr("'AT' AS country_code", "id", f"array(array({ring})) AS way")
+    index = containment.AreaIndex.of(plots, ["id"])
+    found = index.containing_points(spark.sql("SELECT 'AT' AS country_code, 110D AS x, 110D AS y"))
+    assert index.most_per_cell == most_per_cell
+    assert sorted(row.id for row in found.collect()) == list(range(0, 600, n_cells))
