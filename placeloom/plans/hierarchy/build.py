@@ -40,8 +40,7 @@ class AddressBuild(Steps):
 
     @step
     def articles(self) -> DataFrame | None:
-        best = importance.best_articles(self._wiki)
-        return None if best is None else stage_table(best, "articles")
+        return importance.staged_articles(self._wiki)
 
     # Countries and states
 

@@ -10,6 +10,7 @@ from placeloom.functions.geodesy import geodesic_area
 from placeloom.functions.sql import case_of, literal, one_of
 from placeloom.functions.text import decimal_as_number, digits_as_number, tag
 from placeloom.operators.relational import lookup, summarize
+from placeloom.storage.scratch import stage_table
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +55,14 @@ def best_articles(wiki: DataFrame | None) -> DataFrame | None:
     return summarize(rated, ["wd_page_title"], wiki_importance="max(importance)")
 
 
+def staged_articles(wiki: DataFrame | None) -> DataFrame | None:
+    """`best_articles`, stored for several readers. Its result can stand in for `wiki`, and is not ranked again."""
+    if wiki is not None and wiki.columns == ["wd_page_title", "wiki_importance"]:
+        return wiki
+    best = best_articles(wiki)
+    return None if best is None else stage_table(best, "articles")
+
+
 def _overridden(rows: DataFrame, own_score: str, articles: DataFrame | None) -> DataFrame:
     """Add `importance`: the encyclopedia's where it knows the object, even if that is lower."""
     if articles is None:

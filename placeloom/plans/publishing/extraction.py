@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placeloom import countries
 from placeloom.plans.hierarchy.build import AddressBuild
 from placeloom.plans.hierarchy.ids import KnownIds
-from placeloom.plans.hierarchy.importance import Weights
+from placeloom.plans.hierarchy.importance import Weights, staged_articles
 from placeloom.plans.importing.job import READERS, import_layers
 from placeloom.plans.importing.mapping_file import ADDRESS_RULES
 from placeloom.plans.importing.rules import ImportRules
@@ -79,7 +79,10 @@ def extract_and_publish(
     """
     store, codes, offsets = Store(spark, store_dir), countries.upper_case(codes), {}
     keep_ids = keep_ids or follow_members
-    with restoring(store, codes, checks=replace(checks, ids_follow_members=follow_members)) as restorer:
+    checks = replace(checks, ids_follow_members=follow_members)
+    with restoring(store, codes, checks=checks) as restorer, scratch_scope(spark):
+        # The encyclopedia covers the whole world, so all countries share one ranking of it.
+        articles = None if wiki is None else staged_articles(wiki)
         for code in codes:
             if code not in countries.PRIMARY_LANGUAGE:
                 log.warning("skipping %s, which is not a supported country", code)
@@ -87,6 +90,6 @@ def extract_and_publish(
             known = store.known_ids(code, follow_members) if keep_ids else None
             offsets[code] = store.highest_compact_id(but_for=code) if keep_ids else store.next_offset()
             log.info("extracting %s with id offset %d", code, offsets[code])
-            (dump,) = extract(spark, source_dir, dumps_dir, code, offsets[code], wiki, source_format, known, recipe)
+            (dump,) = extract(spark, source_dir, dumps_dir, code, offsets[code], articles, source_format, known, recipe)
             restorer.restore(dump)
     return offsets

@@ -6,12 +6,13 @@ import pytest
 
 from placeloom import schemas
 from placeloom.plans.hierarchy import ids
+from placeloom.plans.hierarchy.build import AddressBuild
 from placeloom.plans.hierarchy.tables import TABLE_NAMES, AddressTables
 from placeloom.plans.publishing import dumps, extraction, queries, restore
 from placeloom.plans.publishing.checks import Checks, DumpRefused
 from placeloom.plans.publishing.store import Store
 from placeloom.plans.validation.flags import FlagTable
-from placeloom.sources.tables import read_table
+from placeloom.sources.tables import Layers, read_table
 from placeloom.storage.lease import LeaseError
 from tests.brute.objects import Objects
 from tests.brute.rows import grouped, where
@@ -229,3 +230,20 @@ def test_country_without_elements_does_not_get_an_empty_dump(spark, traps_dir, t
             spark, traps_dir, str(tmp_path / "dumps"), str(tmp_path / "store"), ["atlantis", "fr"]
         )
     assert not files_in(tmp_path)
+
+
+def test_all_countries_of_a_run_share_one_ranking_of_the_articles(spark, empty_dir, tmp_path, monkeypatch):
+    wiki, rankings = spark.range(4).selectExpr("concat('Q', id % 2) AS wd_page_title", "id / 4 AS importance"), []
+
+    def rank_only(spark, source_dir, dumps_dir, code, offset, wiki, *options):
+        articles = AddressBuild(Layers.read(spark, source_dir), wiki).articles
+        assert dict(articles.collect()) == {"Q0": 0.5, "Q1": 0.75}
+        rankings.append(sorted(articles.inputFiles()))
+        street = {"internal_id": offset + 10, "country_code": code, "object_type": "street", "osm_id": 1}
+        return dumps.export(AddressTables.of(as_frame(spark, [street], schemas.OBJECT_CORE)), dumps_dir, code)
+
+    monkeypatch.setattr(extraction, "extract", rank_only)
+    dumps_dir, store_dir = str(tmp_path / "dumps"), str(tmp_path / "store")
+    extraction.extract_and_publish(spark, empty_dir, dumps_dir, store_dir, ["at", "be"], wiki)
+    first, second = rankings
+    assert first and first == second
